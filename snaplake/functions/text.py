@@ -61,3 +61,24 @@ def folder_key(text: Column) -> Column:
     slug = F.btrim(F.regexp_replace(F.lower(text), "[^a-z0-9]+", "-"), F.lit("-"))
     key = F.concat(F.left(slug, F.lit(40)), F.lit("-"), F.left(F.sha2(text, 256), F.lit(20)))
     return F.coalesce(key, F.lit("none"))
+
+
+def trigrams(text: Column) -> Column:
+    """The sorted set of a text's runs of three code points, each packed exactly into a long."""
+
+    def packed(codes: Column) -> Column:
+        def run_from(first: Column, index: Column) -> Column:
+            second, third = F.get(codes, index + 1), F.get(codes, index + 2)
+            return F.shiftleft(first, 42) + F.shiftleft(second, 21) + third
+
+        return F.sort_array(F.array_distinct(F.array_compact(F.transform(codes, run_from))))
+
+    codes = F.transform(F.split(text, ""), lambda character: F.ascii(character).cast("long"))
+    # The outer transform binds the code points to a variable, so they are worked out once.
+    return F.get(F.transform(F.array(codes), packed), 0)
+
+
+def jaccard(a: Column | str, b: Column | str) -> Column:
+    """The share of two sets' elements that both have; null if both are empty."""
+    shared = F.size(F.array_intersect(a, b))
+    return F.try_divide(shared, F.size(a) + F.size(b) - shared)

@@ -1,5 +1,7 @@
 """Cleaning, checking and profiling snapshots, and comparing them with their raw extracts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
@@ -21,9 +23,9 @@ REQUIRED_TEXT = {
 }
 
 
-def clean_listings(df: DataFrame) -> DataFrame:
+def clean_listings(df: DataFrame, untouched: Sequence[str] = ()) -> DataFrame:
     """Uniform text, types, phone numbers and coordinates, row by row. Safe to apply twice."""
-    text_columns = [field.name for field in df.schema if isinstance(field.dataType, StringType)]
+    text_columns = [name for name, kind in df.dtypes if kind == "string" and name not in untouched]
     text = {name: squeezed(composed(F.col(name))) for name in text_columns}
     # Lower-casing can leave a letter beside an accent that now composes with it.
     text |= {"brewery_type": F.lower(text["brewery_type"]), "phone": digits("phone")}

@@ -1,0 +1,49 @@
+"""Sketches, samples and learned models."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from snaplake.operators import estimates, learning
+from snaplake.queries.tables import newest_listings, newest_rows, page_responses, silver_history
+from snaplake.sources.dated import lay_out
+from snaplake.sources.files import scratch_folder
+from snaplake.sources.inputs import read_table
+
+PROFILED_COLUMNS = ("name", "phone", "website_url", "postal_code", "city", "country")
+
+
+def approx_weekly_distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct listings per country, by week and for all time, from stored daily sketches."""
+    summaries = estimates.id_summaries(silver_history(spark, data_dir))
+    stored = lay_out(summaries, scratch_folder(spark, "summaries"))
+    return estimates.weekly_distinct_ids(stored.read())
+
+
+def approx_snapshot_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far any two snapshots share their listings, to spot partial or foreign pulls."""
+    return estimates.snapshot_overlap(silver_history(spark, data_dir))
+
+
+def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median and tail response times of each extract date."""
+    return estimates.latency_quantiles(page_responses(spark, data_dir))
+
+
+def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values that dominate a column, such as placeholder phone numbers or hot locations."""
+    return estimates.frequent_values(silver_history(spark, data_dir), PROFILED_COLUMNS)
+
+
+def stratified_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five listings from every country, drawn fairly, for checking by hand."""
+    return estimates.stratified_sample(newest_rows(spark, data_dir))
+
+
+def brewery_type_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's type as learned from the others, to fill gaps and flag doubtful types."""
+    return learning.predict_types(newest_listings(spark, data_dir))
+
+
+def duplicate_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that a pair of listings is one place, learned from the other pairs' verdicts."""
+    reviews = read_table(spark, data_dir, "match_reviews")
+    return learning.score_reviews(reviews, silver_history(spark, data_dir))

@@ -1,0 +1,78 @@
+"""Where listings are, and which of them are the same place."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from snaplake.operators import locations, matching, proximity, regions
+from snaplake.plans.places import publish_places
+from snaplake.queries.tables import newest_listings, newest_rows, silver_history
+from snaplake.sources.dated import DatedTable
+from snaplake.sources.files import scratch_folder
+from snaplake.sources.inputs import read_table
+
+MIN_DISTRICT_SIZE = 3
+
+
+def geo_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings on a one-degree world grid, for a density map."""
+    return locations.grid_counts(_points(spark, data_dir))
+
+
+def nearest_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each located listing's nearest neighbour, and how many lie within two kilometres."""
+    return proximity.nearest_neighbours(_points(spark, data_dir), radius_km=2.0)
+
+
+def coordinate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give listings without usable coordinates the middle of their city."""
+    return locations.repair_coordinates(newest_listings(spark, data_dir))
+
+
+def brewery_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of at least three listings that are connected by walks of up to 500 metres."""
+    groups = proximity.walkable_clusters(_points(spark, data_dir), radius_km=0.5)
+    districts = groups.where(F.col("cluster_size") >= MIN_DISTRICT_SIZE)
+    return districts.toDF("id", "district_id", "district_size")
+
+
+def service_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divide the located listings into 32 compact regions, whatever the borders."""
+    return regions.compact_regions(_points(spark, data_dir), count=32)
+
+
+def similar_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely double entries: listings of one city whose names differ by at most two edits."""
+    return matching.similar_names(newest_listings(spark, data_dir))
+
+
+def approx_similar_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-identical listings anywhere in the directory, by name, street and city."""
+    text = F.lower(F.concat_ws(" ", "name", "street", "city"))
+    named = newest_listings(spark, data_dir).dropna(subset="name")
+    return matching.similar_texts(named.select("id", text.alias("text")))
+
+
+def duplicate_listing_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids of all time that stand for one place, by shared phone numbers and addresses."""
+    return matching.contact_clusters(silver_history(spark, data_dir))
+
+
+def merged_place_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the newest snapshot's listings into places and recount Gold; return the places."""
+    places, _ = _publish_places(spark, data_dir)
+    return places.read()
+
+
+def gold_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Gold of :func:`merged_place_records`: places, not rows, by type and country."""
+    _, gold = _publish_places(spark, data_dir)
+    return gold.read()
+
+
+def _points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return locations.points(newest_rows(spark, data_dir))
+
+
+def _publish_places(spark: SparkSession, data_dir: str) -> tuple[DatedTable, DatedTable]:
+    reviews, folder = read_table(spark, data_dir, "match_reviews"), scratch_folder(spark, "places")
+    return publish_places(newest_rows(spark, data_dir), reviews, f"{folder}/places", f"{folder}/gold")

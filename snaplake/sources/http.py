@@ -67,7 +67,7 @@ class Client:
         self._next_start = time.monotonic() + worker / policy.requests_per_second
 
     def attempts(self, url: str, expected: type) -> Iterator[dict]:
-        """Ask until the body is JSON of the ``expected`` type, logging every attempt."""
+        """Ask until the body is the ``expected`` dict, or list of dicts, logging every attempt."""
         for attempt in range(1, self._policy.attempts + 1):
             answer = self._request(url)
             yield {"attempt": attempt, **answer}
@@ -123,9 +123,11 @@ def fetch(
 
 def _holds(body: str | None, expected: type) -> bool:
     try:
-        return isinstance(json.loads(body or ""), expected)
+        value = json.loads(body or "")
     except (ValueError, RecursionError):
         return False
+    objects = value if isinstance(value, list) else [value]
+    return isinstance(value, expected) and all(isinstance(item, dict) for item in objects)
 
 
 def _now() -> datetime:
