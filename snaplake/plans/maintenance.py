@@ -18,8 +18,8 @@ MAX_ROWS_PER_FILE = 1_000_000
 
 def file_sizes(df: DataFrame, date_column: str = PROCESS_DATE) -> DataFrame:
     """The ``rows`` of each ``_file`` behind a frame that was read from files."""
-    file = F.col("_metadata.file_path").alias("_file")
-    return df.groupBy(date_column, file).agg(F.count("*").alias("rows"))
+    placed = df.select(date_column, F.input_file_name().alias("_file"))
+    return placed.groupBy(date_column, "_file").agg(F.count("*").alias("rows"))
 
 
 def compact(table: DatedTable, max_rows: int = MAX_ROWS_PER_FILE) -> None:
@@ -41,9 +41,7 @@ def compact(table: DatedTable, max_rows: int = MAX_ROWS_PER_FILE) -> None:
         earlier = Window.partitionBy(day).orderBy("_file")
         first_number = F.sum("rows").over(earlier) - F.col("rows")
         offsets = file_sizes(rows, day).select(day, "_file", first_number.alias("_offset"))
-        placed = rows.withColumns(
-            {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
-        )
+        placed = rows.withColumns({"_file": F.input_file_name(), "_row": F.col("_metadata.row_index")})
         target = floor_div(F.col("_offset") + F.col("_row"), max_rows)
         numbered = placed.join(files.staged(offsets), [day, "_file"])
         return numbered.repartition(day, target).drop("_file", "_row", "_offset")

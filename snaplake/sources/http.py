@@ -81,7 +81,7 @@ class Client:
 
     def _request(self, url: str) -> dict:
         time.sleep(max(0.0, self._next_start - time.monotonic()))
-        started, requested_at = time.monotonic(), _now()
+        requested_at, started = _now(), time.monotonic()
         self._next_start = started + self._policy.workers / self._policy.requests_per_second
         try:
             status, body = self._transport(url, self._policy.timeout_s)

@@ -5,7 +5,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -17,9 +16,8 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(table: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows in any order; doubles may differ in their last digits."""
-    table = actual.toArrow()
     assert _columns(table) == _columns(expected)
     assert table.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(table), _sorted_rows(expected)):
