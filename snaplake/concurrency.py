@@ -1,7 +1,8 @@
 """Submitting independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,10 +14,24 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_JOBS = 5
 
 
+@contextmanager
+def started(
+    spark: SparkSession, items: Iterable[Item], job: Callable[[Item], Result]
+) -> Iterator[list[Future[Result]]]:
+    """Start ``job`` for each item, a few at a time, so that one's tail overlaps another's start.
+
+    On leaving the block, jobs that are running are awaited and those still queued are dropped.
+    """
+    pool = ThreadPoolExecutor(MAX_CONCURRENT_JOBS)
+    try:
+        yield [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def for_each(
     spark: SparkSession, items: Iterable[Item], job: Callable[[Item], Result]
 ) -> list[Result]:
-    """Run ``job`` for each item, a few at a time, so that one's tail overlaps another's start."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-        return [future.result() for future in running]
+    """Run ``job`` for each item as in :func:`started`, and return the results in order."""
+    with started(spark, items, job) as jobs:
+        return [running.result() for running in jobs]

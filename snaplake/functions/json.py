@@ -30,7 +30,7 @@ _NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 _INTEGER = r"\A-?[0-9]+\z"
 _LINE_BREAK = r"[\r\n][ \t\r\n]*"
 # Group 1 is an escaped non-ASCII character, group 2 any other use of the backslash.
-_ESCAPE = r"(?i)(\\ud[89ab]..\\ud[c-f]..|\\u(?!00[0-7]|d[89a-f]))|(\\\\?)"
+_ESCAPE = r"(?=\\)(?i:(\\ud[89ab]..\\ud[c-f]..|\\u(?!00[0-7]|d[89a-f]))|(\\\\?))"
 
 # Reads an object as it is: every key, with its string or else its JSON text.
 ANY_OBJECT = MapType(StringType(), StringType())
@@ -114,12 +114,9 @@ def one_line(text: Column) -> Column:
     survive. To decode only the non-ASCII escapes, every other backslash is doubled and the
     whole text is read as one JSON string.
     """
-    joined = F.regexp_replace(text, _LINE_BREAK, "")
-    protected = F.regexp_replace(F.translate(joined, "\t", " "), _ESCAPE, "$1$2$2")
+    is_broken = text.contains("\n") | text.contains("\r")
+    joined = F.when(is_broken, F.regexp_replace(text, _LINE_BREAK, "")).otherwise(text)
+    protected = F.regexp_replace(F.replace(joined, F.lit("\t"), F.lit(" ")), _ESCAPE, "$1$2$2")
     quoted = F.concat(F.lit('["'), F.replace(protected, F.lit('"'), F.lit('\\"')), F.lit('"]'))
     decoded = F.get(F.from_json(quoted, ArrayType(StringType())), 0)
-    return (
-        F.when(text.contains("\\u"), decoded)
-        .when(text.contains("\n") | text.contains("\r"), joined)
-        .otherwise(text)
-    )
+    return F.when(text.contains("\\u"), decoded).otherwise(joined)

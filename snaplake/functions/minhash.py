@@ -1,4 +1,4 @@
-"""MinHash sketches of integer sets, computed on Arrow batches."""
+"""MinHash sketches of the trigrams of texts, computed on Arrow batches."""
 
 import math
 import sys
@@ -15,13 +15,17 @@ BANDS = 40
 HASHES_PER_BAND = 8
 _HASHES = BANDS * HASHES_PER_BAND
 _WORDS = _HASHES // 64
-_ODD_FACTORS = np.random.default_rng(0).integers(2**64, size=_HASHES, dtype=np.uint64) | np.uint64(1)
+_FACTORS = np.random.default_rng(0).integers(2**64, size=_HASHES, dtype=np.uint64) | 1
 
 
-def sketch(elements: Column | str) -> Column:
-    """For a non-empty set, its ``bands`` for bucketing and one of its ``bits`` per hash."""
-    mixed = F.transform(elements, lambda element: F.xxhash64(element))
-    return F.arrow_udf(_sketches, "bands array<bigint>, bits array<bigint>")(mixed)
+def sketch(text: Column | str) -> Column:
+    """For a text of three or more code points: its ``trigrams``, ``bands`` and ``bits``.
+
+    Trigrams are distinct and packed exactly into longs. Texts that share a band are candidates,
+    and there is one bit per hash for :func:`may_reach`.
+    """
+    fields = "trigrams array<bigint>, bands array<bigint>, bits array<bigint>"
+    return F.arrow_udf(_sketches, fields)(text)
 
 
 def may_reach(bits: Column, other_bits: Column, similarity: float) -> Column:
@@ -36,17 +40,31 @@ def may_reach(bits: Column, other_bits: Column, similarity: float) -> Column:
     return sum(differing) <= most
 
 
-def _sketches(sets: pa.Array) -> pa.Array:
-    elements = sets.flatten().to_numpy().view(np.uint64)
-    sizes = sets.value_lengths().to_numpy()
-    starts = np.cumsum(sizes) - sizes
-    least = np.column_stack([np.minimum.reduceat(elements * factor, starts) for factor in _ODD_FACTORS])
+def _sketches(texts: pa.Array) -> pa.Array:
+    sets = [_trigrams(text) for text in texts.to_pylist()]
+    offsets = np.cumsum([0, *map(len, sets)])
+    elements = np.concatenate(sets)
+    mixed = _scrambled(elements)
+    least = np.column_stack([np.minimum.reduceat(mixed * odd, offsets[:-1]) for odd in _FACTORS])
     bands = least.reshape(len(sets), BANDS, HASHES_PER_BAND).sum(axis=2)
-    bits = np.packbits((least >> np.uint64(32)).astype(np.uint8) & 1, axis=1)
-    return pa.StructArray.from_arrays([_rows(bands), _rows(bits)], ["bands", "bits"])
+    bits = np.packbits((least >> 32).astype(np.uint8) & 1, axis=1)
+    trigrams = pa.ListArray.from_arrays(offsets, elements.view(np.int64))
+    columns = [trigrams, _rows(bands), _rows(bits)]
+    return pa.StructArray.from_arrays(columns, ["trigrams", "bands", "bits"])
+
+
+def _trigrams(text: str) -> np.ndarray:
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
+    return np.unique(codes[:-2] << 42 | codes[1:-1] << 21 | codes[2:])
+
+
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    """Mix the bits, since multiplying alone would keep similar trigrams close together."""
+    for odd in _FACTORS[:3]:
+        values = (values ^ values >> 31) * odd
+    return values
 
 
 def _rows(matrix: np.ndarray) -> pa.Array:
     words = matrix.view(np.int64)
-    offsets = np.arange(len(words) + 1, dtype=np.int32) * words.shape[1]
-    return pa.ListArray.from_arrays(offsets, words.ravel())
+    return pa.ListArray.from_arrays(np.arange(len(words) + 1) * words.shape[1], words.ravel())

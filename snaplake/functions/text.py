@@ -64,18 +64,8 @@ def folder_key(text: Column) -> Column:
 
 
 def trigrams(text: Column) -> Column:
-    """The sorted set of a text's runs of three code points, each packed exactly into a long."""
-
-    def packed(codes: Column) -> Column:
-        def run_from(first: Column, index: Column) -> Column:
-            second, third = F.get(codes, index + 1), F.get(codes, index + 2)
-            return F.shiftleft(first, 42) + F.shiftleft(second, 21) + third
-
-        return F.sort_array(F.array_distinct(F.array_compact(F.transform(codes, run_from))))
-
-    codes = F.transform(F.split(text, ""), lambda character: F.ascii(character).cast("long"))
-    # The outer transform binds the code points to a variable, so they are worked out once.
-    return F.get(F.transform(F.array(codes), packed), 0)
+    """The distinct runs of three characters."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
 
 
 def jaccard(a: Column | str, b: Column | str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from snaplake.functions.columns import names_where, sortable_row
 from snaplake.functions.text import folded
-from snaplake.operators.skew import pair_join
+from snaplake.operators.skew import hot_keys, pair_join
 from snaplake.operators.snapshots import (
     PROCESS_DATE,
     compared_with_previous,
@@ -22,13 +22,25 @@ from snaplake.operators.snapshots import (
 from snaplake.sources.files import staged
 
 
+def _chosen_by_id(history: DataFrame, fields: Sequence[str], key: str) -> DataFrame:
+    """One row per id and snapshot, ready for a window or an aggregate over the id.
+
+    Shuffling by id first serves both steps with one shuffle of the whole rows. That is safe
+    only if no id is hot; otherwise each id is first trimmed within its snapshots.
+    """
+    rows = history.where(F.col(key).isNotNull())
+    if hot_keys(rows, [key]) is None:
+        rows = rows.repartition(key)
+    return one_row_per_id(rows, fields, key)
+
+
 def _timeline(history: DataFrame, fields: Sequence[str], key: str) -> DataFrame:
     """One row per id and snapshot, with the id's row in the snapshot before and its fate after.
 
     ``before`` is null if the id was absent there; ``leaves`` says that it is absent from the
     next snapshot, or that there is none.
     """
-    rows = with_calendar(one_row_per_id(history, fields, key), history)
+    rows = with_calendar(_chosen_by_id(history, fields, key), history)
     by_id, number = Window.partitionBy(key).orderBy("snapshot_no"), F.col("snapshot_no")
     was_there = F.lag(number).over(by_id) == number - 1
     return rows.withColumns(
@@ -206,7 +218,7 @@ def relistings(history: DataFrame, fields: Sequence[str]) -> DataFrame:
     identity = ["name", "city", "country"]
     sighting = F.struct(PROCESS_DATE, *identity)
     lives = staged(
-        one_row_per_id(history, fields)
+        _chosen_by_id(history, fields, "id")
         .groupBy("id")
         .agg(F.min(sighting).alias("first"), F.max(sighting).alias("last"))
     )

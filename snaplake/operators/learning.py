@@ -1,12 +1,12 @@
 """Models of listings, each applied only to rows whose labels it has not seen."""
 
-import math
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +34,10 @@ MAX_VOCABULARY = 2000
 MIN_WORD_COUNT = 5
 
 PAIR = ["a", "b"]
+_COMPARED_LOOSELY = ("name", "street")
+_COMPARED_EXACTLY = ("street", "city", "postal_code", "phone", "host")
+_HALVING_DISTANCES_KM = (0.1, 5.0)
+_EVIDENCE_SIZE = len(_COMPARED_LOOSELY + _COMPARED_EXACTLY + _HALVING_DISTANCES_KM)
 
 
 def predict_types(listings: DataFrame) -> DataFrame:
@@ -121,28 +125,29 @@ def with_evidence(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     return described.select(*pairs.columns, F.array(*evidence).alias("evidence"))
 
 
-def fit_match_model(reviewed: DataFrame) -> LogisticRegressionModel:
+def fit_match_model(reviewed: DataFrame) -> GeneralizedLinearRegressionModel:
     """Logistic regression on pairs with ``evidence`` and their ``yes`` and ``no`` counts.
 
     One imagined pair that agrees in everything and one that agrees in nothing act as a prior,
     which keeps the model sensible while there are few verdicts or only one kind.
     """
-    examples = reviewed.unpivot("evidence", ["yes", "no"], "verdict", "weight").select(
-        "evidence", (F.col("verdict") == "yes").cast("long").alias("label"), "weight"
+    weight = F.col("yes") + F.col("no")
+    examples = reviewed.where(weight > 0).select(
+        "evidence", (F.col("yes") / weight).alias("label"), weight.alias("weight")
     )
     prior = reviewed.sparkSession.range(0, 2, 1, 1).select(
-        F.array_repeat(2.0 * F.col("id") - 1, len(_agreements())), "id", F.lit(1)
+        F.array_repeat(2.0 * F.col("id") - 1, _EVIDENCE_SIZE), "id", F.lit(1)
     )
-    training = examples.where(F.col("weight") > 0).union(prior)
-    learner = LogisticRegression(regParam=0.02, maxIter=20, tol=1e-3, weightCol="weight")
-    return learner.fit(training.withColumn("features", array_to_vector(F.col("evidence"))))
+    learner = GeneralizedLinearRegression(
+        family="binomial", regParam=0.05, maxIter=8, tol=1e-2, weightCol="weight"
+    )
+    return learner.fit(_with_features(examples.union(prior)))
 
 
-def with_score(pairs: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+def with_score(pairs: DataFrame, model: GeneralizedLinearRegressionModel) -> DataFrame:
     """Add the chance that a pair with ``evidence`` is one place, as ``score``."""
-    scored = model.transform(pairs.withColumn("features", array_to_vector(F.col("evidence"))))
-    chance = F.round(vector_to_array(F.col("probability"))[1], 9)
-    return scored.select(*pairs.columns, chance.alias("score"))
+    scored = model.transform(_with_features(pairs))
+    return scored.select(*pairs.columns, F.round("prediction", 9).alias("score"))
 
 
 def score_reviews(reviews: DataFrame, history: DataFrame) -> DataFrame:
@@ -160,12 +165,16 @@ def _agreements() -> list[Column]:
     left, right = F.col("left"), F.col("right")
     km = great_circle_km(left.latitude, left.longitude, right.latitude, right.longitude)
     return [
-        *[jaccard(trigrams(left[name]), trigrams(right[name])) for name in ("name", "street")],
-        *[left[name] == right[name] for name in ("street", "city", "postal_code", "phone", "host")],
-        *[F.exp(-math.log(2) * km / half_at_km) for half_at_km in (0.1, 5.0)],
+        *[jaccard(trigrams(left[name]), trigrams(right[name])) for name in _COMPARED_LOOSELY],
+        *[left[name] == right[name] for name in _COMPARED_EXACTLY],
+        *[F.pow(0.5, km / halving_km) for halving_km in _HALVING_DISTANCES_KM],
     ]
 
 
+def _with_features(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("features", array_to_vector(F.col("evidence")))
+
+
 def _as_pairs(reviews: DataFrame) -> DataFrame:
     ids = "left_id", "right_id"
     return reviews.withColumns({"a": F.least(*ids), "b": F.greatest(*ids)})

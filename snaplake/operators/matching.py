@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from snaplake.functions import minhash
 from snaplake.functions.columns import floor_div
-from snaplake.functions.text import folded, jaccard, match_key, phone_key, trigrams
+from snaplake.functions.text import folded, jaccard, match_key, phone_key
 from snaplake.operators.components import clusters
 from snaplake.operators.skew import lookup_join, pair_join, spread
 from snaplake.sources.files import staged
@@ -102,11 +102,10 @@ def similar_texts(texts: DataFrame, threshold: float = 0.75) -> DataFrame:
     Candidates come from MinHash bands and every one is verified exactly, so no wrong pair is
     returned. A pair at 0.75 is found with a chance of 98%, and equal trigram sets always are.
     """
-    members = texts.select("id", trigrams(F.col("text")).alias("trigrams"))
-    members = staged(members.withColumn("group", _digest(F.col("trigrams").cast("string"))))
-    members = members.where(F.size("trigrams") > 0)
-    groups = spread(members.drop("id").dropDuplicates(["group"]), "group")
-    groups = staged(groups.withColumn("sketch", minhash.sketch("trigrams")))
+    members = texts.select("id", "text").where(F.length("text") >= 3)
+    members = staged(members.withColumn("group", _digest(F.col("text"))))
+    groups = spread(members.select("group", "text").distinct(), "group")
+    groups = staged(groups.select("group", minhash.sketch("text").alias("sketch")))
 
     banded = groups.select(F.explode("sketch.bands").alias("band"), "group", "sketch.bits")
     candidates = (
@@ -116,7 +115,7 @@ def similar_texts(texts: DataFrame, threshold: float = 0.75) -> DataFrame:
         .select("group", "other")
         .distinct()
     )
-    sets = groups.select("group", "trigrams")
+    sets = groups.select("group", "sketch.trigrams")
     links = (
         candidates.join(sets, "group")
         .join(sets.toDF("other", "other_trigrams"), "other")

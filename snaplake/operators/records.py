@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from snaplake.functions import json
 from snaplake.functions.columns import named, names_where
@@ -49,11 +49,10 @@ def records(
 ) -> DataFrame:
     """One row per object of each ``line``: its other columns, ``pos`` and the schema's fields.
 
-    Keys are case-sensitive and an absent one gives null. A value that does not convert becomes
-    null without affecting its neighbours; ``flag_bad_values`` names those in ``bad_fields``.
-    ``extra_columns`` maps further keys to the text columns that carry them. A line that is
-    neither blank nor a page is skipped, or with ``keep_corrupt`` gives one row of nulls whose
-    ``pos`` is null.
+    Keys are case-sensitive and an absent one gives null. Values are read as text and then passed
+    to :func:`conform`, so a bad one never affects its neighbours. ``extra_columns`` maps further
+    keys to the text columns that carry them. A line that is neither blank nor a page is skipped,
+    or with ``keep_corrupt`` gives one row of nulls whose ``pos`` is null.
     """
     extra_columns = extra_columns or {}
     keys = [*schema.names, *extra_columns]
@@ -63,22 +62,14 @@ def records(
         corrupt = F.col("objects").isNull() & ~json.is_blank_line(F.col("line"))
         pages, explode = pages.where(corrupt | (F.size("objects") > 0)), F.posexplode_outer
 
-    # Fields are addressed by position, because keys may differ only in case.
-    slots = json.text_fields(f"slot_{index}" for index in range(len(keys)))
-    carried = [name for name in lines.columns if name != "line"]
-    rows = pages.select(
-        *carried, explode(F.col("objects").cast(ArrayType(slots))).alias("pos", "_record")
-    )
-    text = {key: F.col("_record")[slot] for key, slot in zip(keys, slots.names)}
-    typed = {field.name: json.converted(text[field.name], field.dataType) for field in schema}
-
-    columns = [value.alias(name) for name, value in typed.items()]
+    # The cast renames by position, because keys that differ only in case cannot be selected.
+    columns = json.text_fields(schema.names)
     for key, name in extra_columns.items():
-        columns.append(text[key].alias(name, metadata={SOURCE_KEY: key}))
-    if flag_bad_values:
-        lost = [(name, text[name].isNotNull() & value.isNull()) for name, value in typed.items()]
-        columns.append(names_where(lost).alias("bad_fields"))
-    return rows.select(*carried, "pos", *columns)
+        columns.add(name, StringType(), metadata={SOURCE_KEY: key})
+    carried = [name for name in lines.columns if name != "line"]
+    objects = explode(F.col("objects").cast(ArrayType(columns))).alias("pos", "_record")
+    rows = pages.select(*carried, objects).select(*carried, "pos", "_record.*")
+    return conform(rows, schema, flag_bad_values=flag_bad_values)
 
 
 def extra_column_names(keys: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
@@ -95,13 +86,18 @@ def extra_column_names(keys: Iterable[str], taken: Iterable[str]) -> dict[str, s
     }
 
 
-def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Bring the declared columns of any frame to their declared types, keeping the others."""
+def conform(df: DataFrame, schema: StructType, *, flag_bad_values: bool = False) -> DataFrame:
+    """Bring the declared columns to their declared types, keeping the others as they are.
+
+    A value that does not convert becomes null; ``flag_bad_values`` names those in ``bad_fields``.
+    """
     actual = {field.name: field.dataType for field in df.schema}
-    return df.withColumns(
-        {
-            field.name: json.converted(named(field.name).cast("string"), field.dataType)
-            for field in schema
-            if actual[field.name] != field.dataType
-        }
-    )
+    typed = {
+        field.name: json.converted(named(field.name).cast("string"), field.dataType)
+        for field in schema
+        if actual[field.name] != field.dataType
+    }
+    if flag_bad_values:
+        lost = [(name, named(name).isNotNull() & value.isNull()) for name, value in typed.items()]
+        df = df.withColumn("bad_fields", names_where(lost))
+    return df.withColumns(typed)

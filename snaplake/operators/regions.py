@@ -78,15 +78,12 @@ def _first_centres(points: DataFrame, count: int) -> np.ndarray:
 
 def _assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add the nearest centre's ``region`` and the squared distance to it, ``gap``."""
-
-    def squared_distance(_: Column, index: Column) -> Column:
-        parts = [F.col(a) - F.get(_doubles(values), index) for a, values in zip(AXES, centres.T)]
-        return sum(part * part for part in parts)
-
-    gaps = F.col("gaps")
-    measured = points.withColumn("gaps", F.transform(_doubles(centres[:, 0]), squared_distance))
-    nearest = (F.array_position(gaps, F.array_min(gaps)) - 1).cast("int")
-    return measured.withColumns({"region": nearest, "gap": F.array_min(gaps)}).drop("gaps")
+    # Written as one SQL expression, which compiles to straight-line code.
+    candidates = ["named_struct('gap', double('inf'), 'region', 0)"] * 2
+    for region, centre in enumerate(centres.tolist()):
+        gap = " + ".join(f"pow({axis} - {value!r}D, 2)" for axis, value in zip(AXES, centre))
+        candidates.append(f"named_struct('gap', {gap}, 'region', {region})")
+    return points.select("*", F.inline(F.array(F.expr(f"least({', '.join(candidates)})"))))
 
 
 def _farthest(assigned: DataFrame, count: int) -> np.ndarray:

@@ -16,7 +16,7 @@ from snaplake.sources.inputs import small_frame
 
 # Bounds what is broadcast. A key beyond the top thousand holds under 0.1% of the rows.
 MAX_HOT_KEYS = 1000
-HOT_LOOKUP_ROWS = 200_000
+HOT_ROWS = 20_000
 HOT_PAIR_ROWS = 500
 NUMBERS_PER_BLOCK = 10_000
 
@@ -31,7 +31,7 @@ def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
     return df.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame | None:
+def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int = HOT_ROWS) -> DataFrame | None:
     """The ``MAX_HOT_KEYS`` most frequent keys with over ``min_rows`` rows; None if none has."""
     sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > min_rows)
     hottest = sizes.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).drop("_rows")
@@ -44,7 +44,7 @@ def lookup_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    hot_rows: int = HOT_LOOKUP_ROWS,
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """An inner or left join to a ``lookup`` that has at most one row per key.
 

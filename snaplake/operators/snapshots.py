@@ -101,18 +101,18 @@ def one_row_per_id(df: DataFrame, fields: Sequence[str], key: str = "id") -> Dat
 
 
 def deduplicate(df: DataFrame, fields: Sequence[str], key: str = "id") -> DataFrame:
-    """As :func:`one_row_per_id`, with the number of ``copies`` and distinct ``versions``."""
-    values = [name for name in fields if name != key]
-    versions = df.where(F.col(key).isNotNull()).groupBy(PROCESS_DATE, key, *values).count()
-    return (
-        versions.groupBy(PROCESS_DATE, key)
-        .agg(
-            F.min(sortable_row(values)).alias("least"),
-            F.sum("count").alias("copies"),
-            F.count("*").alias("versions"),
-        )
-        .select(PROCESS_DATE, key, *[f"least.{name}" for name in values], "copies", "versions")
+    """As :func:`one_row_per_id`, with the number of ``copies`` and distinct ``versions``.
+
+    Versions are told apart by a 64-bit hash, so whole rows are shuffled only once.
+    """
+    rows = df.where(F.col(key).isNotNull()).select(PROCESS_DATE, *fields)
+    tallies = (
+        rows.groupBy(PROCESS_DATE, key, F.xxhash64(sortable_row(fields)))
+        .count()
+        .groupBy(PROCESS_DATE, key)
+        .agg(F.sum("count").alias("copies"), F.count("*").alias("versions"))
     )
+    return one_row_per_id(rows, fields, key).join(tallies, [PROCESS_DATE, key])
 
 
 def sizes(df: DataFrame, key: str = "id", by: str = PROCESS_DATE) -> DataFrame:

@@ -48,6 +48,7 @@ def land_pages(
         landed = pagination.due_only(answers.where(F.col("record_count") > 0), totals)
     else:
         landed = pagination.walked_pages(pagination.walk(totals, answers), answers)
+    landed = staged(landed)
     lines = pagination.with_line(landed, responses).select("extract_date", "line")
     bronze_table(meta.sparkSession, destination).replace(lines)
     return landed.drop("attempt")

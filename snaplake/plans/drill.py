@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 from contextlib import suppress
-from dataclasses import replace
+from dataclasses import dataclass
 from datetime import date
 
 from py4j.protocol import Py4JJavaError
@@ -10,9 +10,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snaplake.operators.column_check import MissingColumnsError
 from snaplake.operators.snapshots import distinct_dates
-from snaplake.plans.refresh import Lake, Refresh
+from snaplake.plans.refresh import Refresh
+from snaplake.plans.silver import SilverLoader
 from snaplake.sources.dated import DatedTable
 
 _STOP_MESSAGE = "Stopped by the restart drill"
@@ -25,7 +25,7 @@ class Stopped(BaseException):
 class _BreakingTable(DatedTable):
     def replace(self, df: DataFrame, dates: Iterable[date | str] = (), **options) -> None:
         """Break off a real write, in each task after its first row."""
-        row_in_task = F.monotonically_increasing_id() % 2**33
+        row_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
         doomed = df.where(F.assert_true(row_in_task < 1, _STOP_MESSAGE).isNull())
         try:
             super().replace(doomed, dates, **options)
@@ -35,29 +35,30 @@ class _BreakingTable(DatedTable):
         raise Stopped
 
 
-class StopsWritingSilver(Lake):
-    @property
-    def silver(self) -> DatedTable:
-        return _BreakingTable(**vars(super().silver))
+@dataclass(frozen=True)
+class InterruptedRefresh(Refresh):
+    """Stops while writing the Silver of one extract date, or before the Gold of one."""
 
+    in_silver_of: date | None = None
+    before_gold_of: date | None = None
 
-class StopsBeforeGold(Lake):
-    @property
-    def gold(self) -> DatedTable:
-        raise Stopped
+    def _silver(self, extract_date: date, day: date) -> None:
+        if extract_date != self.in_silver_of:
+            return super()._silver(extract_date, day)
+        loader = SilverLoader(_BreakingTable(**vars(self.lake.silver)), self.lake.collection)
+        loader.load(self.lake.bronze.read([extract_date]), extract_date, day)
+
+    def _gold(self, extract_date: date, day: date) -> None:
+        if extract_date == self.before_gold_of:
+            raise Stopped
+        super()._gold(extract_date, day)
 
 
 def run_with_stops(refresh: Refresh) -> None:
     """Run all days, stopping within the first day's Silver and before the last day's Gold."""
     days = distinct_dates(refresh.meta, "extract_date")
-
-    def start(last_day_in: type[Lake], through: list[date]) -> None:
+    first, last = min(days, default=None), max(days, default=None)
+    for stop in ({"in_silver_of": first}, {"before_gold_of": last}):
         with suppress(Stopped):
-            for day in through:
-                lake = last_day_in(**vars(refresh.lake)) if day == through[-1] else refresh.lake
-                with suppress(MissingColumnsError):
-                    replace(refresh, lake=lake).run_day(day)
-
-    start(StopsWritingSilver, days[:1])
-    start(StopsBeforeGold, days)
-    start(Lake, days)
+            InterruptedRefresh(**vars(refresh), **stop).run_all_days()
+    refresh.run_all_days()

@@ -48,14 +48,19 @@ def resolve_places(listings: DataFrame, reviews: DataFrame, min_score: float = 0
 def best_records(listings: DataFrame, places: DataFrame) -> DataFrame:
     """One record per place: its fullest listing, with gaps filled from the next fullest."""
     values = [name for name in BREWERIES.fields if name != "id"]
-    rank = F.struct(sum(F.isnull(name).cast("int") for name in values), "id")
-    best = [F.min_by(name, F.when(F.col(name).isNotNull(), rank)).alias(name) for name in values]
-    return (
-        listings.join(places, "id")
-        .groupBy(F.col("cluster_id").alias("place_id"), PROCESS_DATE)
+    placed = listings.join(places, "id").withColumn("place_id", F.col("cluster_id"))
+    alone = F.col("cluster_size") == 1
+    gaps = sum(F.isnull(name).cast("int") for name in values)
+    best = [F.min_by(name, F.when(F.isnotnull(name), F.col("rank"))).alias(name) for name in values]
+    merged = (
+        placed.where(~alone)
+        .withColumn("rank", F.concat(F.lpad(gaps.cast("string"), 3, "0"), "id"))
+        .groupBy("place_id", PROCESS_DATE)
         .agg(F.count("*").alias("listing_count"), *best)
-        .select("place_id", "listing_count", *values, PROCESS_DATE)
     )
+    single = placed.where(alone).withColumnRenamed("cluster_size", "listing_count")
+    columns = ["place_id", "listing_count", *values, PROCESS_DATE]
+    return single.select(*columns).union(merged.select(*columns))
 
 
 def publish_places(

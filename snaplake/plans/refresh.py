@@ -7,11 +7,13 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake.collection import BREWERIES, Collection
+from snaplake.concurrency import started
 from snaplake.functions.dates import EXTRACT_LAG, as_date
 from snaplake.operators.column_check import MissingColumnsError
 from snaplake.operators.snapshots import distinct_dates
@@ -87,41 +89,49 @@ class Refresh:
         """Refresh all layers for one extract; ``process_date`` defaults to the day before."""
         extract_date = as_date(extract_date)
         day = extract_date - EXTRACT_LAG if process_date is None else as_date(process_date)
-        lake, collection = self.lake, self.lake.collection
+        self._run(self._bronze, extract_date)
+        self._run(self._silver, extract_date, day)
+        self._run(self._gold, extract_date, day)
 
-        def bronze() -> None:
-            self.land(self.meta, self.responses, lake.bronze.root, extract_date, collection)
-
-        def silver() -> None:
-            loader = SilverLoader(lake.silver, collection)
-            loader.load(lake.bronze.read([extract_date]), extract_date, day)
+    def run_all_days(self) -> dict[date, MissingColumnsError]:
+        """Refresh every extract date of the logs, oldest first; return the rejected ones.
+
+        Landing one date does not depend on another, so later dates are landed in the meantime.
+        """
+        days, rejected = distinct_dates(self.meta, "extract_date"), {}
+        with started(self.lake.spark, days, partial(self._run, self._bronze)) as landings:
+            for extract_date, landing in zip(days, landings):
+                landing.result()
+                try:
+                    self.run_day(extract_date)
+                except MissingColumnsError as problem:
+                    log.warning("The extract of %s was rejected. %s", extract_date, problem)
+                    rejected[extract_date] = problem
+        return rejected
 
-        def gold() -> None:
-            silver_to_gold(lake.spark, lake.silver.root, lake.gold.root, day, collection)
+    def _bronze(self, extract_date: date) -> None:
+        lake = self.lake
+        self.land(self.meta, self.responses, lake.bronze.root, extract_date, lake.collection)
 
-        for stage in (bronze, silver, gold):
-            marker = f"{lake.root}/_runs/{self.run_id}/{extract_date}_{day}_{stage.__name__}"
-            if not files.exists(lake.spark, marker):
-                self._with_retries(stage)
-                files.touch(lake.spark, marker)
+    def _silver(self, extract_date: date, day: date) -> None:
+        loader = SilverLoader(self.lake.silver, self.lake.collection)
+        loader.load(self.lake.bronze.read([extract_date]), extract_date, day)
 
-    def run_all_days(self) -> dict[date, MissingColumnsError]:
-        """Refresh every extract date of the logs, oldest first; return the rejected ones."""
-        rejected = {}
-        for extract_date in distinct_dates(self.meta, "extract_date"):
-            try:
-                self.run_day(extract_date)
-            except MissingColumnsError as problem:
-                log.warning("The extract of %s was rejected. %s", extract_date, problem)
-                rejected[extract_date] = problem
-        return rejected
+    def _gold(self, _: date, day: date) -> None:
+        lake = self.lake
+        silver_to_gold(lake.spark, lake.silver.root, lake.gold.root, day, lake.collection)
 
-    def _with_retries(self, stage: Callable[[], None]) -> None:
-        for retries_left in range(self.retries, -1, -1):
+    def _run(self, stage: Callable[..., None], *dates: date) -> None:
+        name = "_".join(map(str, dates)) + stage.__name__
+        marker = f"{self.lake.root}/_runs/{self.run_id}/{name}"
+        retries_left = self.retries
+        while not files.exists(self.lake.spark, marker):
             try:
-                return stage()
+                stage(*dates)
+                files.touch(self.lake.spark, marker)
             except Exception as error:
                 if isinstance(error, MissingColumnsError) or not retries_left:
                     raise
-                log.warning("Stage %s failed and will be tried again: %s", stage.__name__, error)
+                retries_left -= 1
+                log.warning("Stage %s failed and will be tried again: %s", name, error)
                 time.sleep(self.retry_delay_s)

@@ -28,7 +28,6 @@ from snaplake.sources.inputs import read_table, small_frame
 
 GOLD_RUN_DATE = date(2025, 7, 7)
 SNAPSHOT_DATE = date(2025, 7, 1)
-SMALL_FILES_PER_DATE = 4
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +163,7 @@ def snapshot_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite snapshots that lie in many small files as the fewest files the size limit allows."""
     history = silver_history(spark, data_dir)
     table = DatedTable(spark, scratch_folder(spark, "silver"), schema=history.schema)
-    table.replace(history.repartition(max(SMALL_FILES_PER_DATE, len(history.inputFiles()))))
+    table.replace(history, maxRecordsPerFile=_small_file_rows(history))
     maintenance.compact(table)
     compacted = table.read()
     file_counts = maintenance.file_sizes(compacted).groupBy(PROCESS_DATE).count()
@@ -193,6 +192,12 @@ def silver_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _small_file_rows(history: DataFrame) -> int:
+    """A file size that splits even the smallest snapshot, without pulverising the largest."""
+    sizes = [size for _, size in history.groupBy(PROCESS_DATE).count().collect()] or [0]
+    return max(min(sizes) // 2, max(sizes) // 20) + 1
+
+
 def _new_loader(spark: SparkSession, **options) -> SilverLoader:
     return SilverLoader(silver.silver_table(spark, scratch_folder(spark, "silver")), **options)
 

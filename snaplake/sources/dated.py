@@ -149,11 +149,11 @@ def bronze_table(spark: SparkSession, root: str) -> DatedTable:
 def lay_out(df: DataFrame, root: str, date_column: str = "process_date") -> DatedTable:
     """Store a flat table as dated Parquet folders. Rows without a date are not stored.
 
-    Rebalancing gives files of even size: a large date is split, and a small one is not
-    scattered over every task.
+    Nothing is shuffled, which suits rows that lie roughly in date order. Otherwise pass
+    ``df.hint("rebalance", date_column)``, or every task writes a small file for every date.
     """
     table = DatedTable(df.sparkSession, root, date_column, df.schema)
-    table.replace(df.hint("rebalance", date_column))
+    table.replace(df)
     return table
 
 

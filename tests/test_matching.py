@@ -89,6 +89,10 @@ def test_places_merge_double_entries_and_obey_verdicts(spark, root):
     ]
     verdicts = [("owl-2", "owl-1", False), ("wren", "moved", True), ("fox-1", "wren", False)]
     verdicts += [("fox-1", "unknown", True), ("owl-1", "wren", None)]
+    # Ordinary verdicts for the model to learn from; the first two above are its exceptions.
+    rows += [brewery(f"twin-{n}", "Twin", 5) for n in range(5)]
+    verdicts += [(f"twin-{a}", f"twin-{b}", True) for a, b in combinations(range(5), 2)]
+    verdicts += [(f"twin-{n}", other, False) for n in range(5) for other in ("wren", "owl-1")]
     reviews = [dict(zip(("left_id", "right_id", "same_place"), verdict)) for verdict in verdicts]
     places, gold = publish_places(
         listings(spark, rows), table(spark, "match_reviews", reviews), f"{root}/p", f"{root}/g"
@@ -98,5 +102,6 @@ def test_places_merge_double_entries_and_obey_verdicts(spark, root):
         ("owl-1", 1, "Owl Ales", None, None): 1,
         ("owl-2", 1, "Owl Ales", None, None): 1,
         ("moved", 2, "Heron Ales", None, None): 1,
+        ("twin-0", 5, "Twin Ales", None, None): 1,
     }
-    assert bag(gold.read()) == {("micro", "Ay", 4, DAY_1): 1}
+    assert bag(gold.read()) == {("micro", "Ay", 5, DAY_1): 1}

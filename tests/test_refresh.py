@@ -1,4 +1,3 @@
-from contextlib import suppress
 from dataclasses import replace
 
 import pytest
@@ -41,14 +40,14 @@ def test_a_stage_is_retried_twice_and_then_stops_the_later_ones(refresh):
     assert bag(refresh.lake.gold.read()) == {(None, "Ay", 2, DAY_1): 1}
 
 
-def test_a_restart_resumes_at_the_first_unfinished_stage(spark, root, refresh):
+def test_a_restart_resumes_at_the_first_unfinished_stage(refresh):
     lake = refresh.lake
-    with suppress(drill.Stopped):
-        replace(refresh, lake=drill.StopsWritingSilver(spark, root)).run_day(DAY_2)
+    with pytest.raises(drill.Stopped):
+        drill.InterruptedRefresh(**vars(refresh), in_silver_of=DAY_2).run_day(DAY_2)
     assert (lake.bronze.dates(), lake.silver.dates()) == ([DAY_2], [])
 
-    with suppress(drill.Stopped):
-        replace(refresh, lake=drill.StopsBeforeGold(spark, root)).run_day(DAY_2)
+    with pytest.raises(drill.Stopped):
+        drill.InterruptedRefresh(**vars(refresh), before_gold_of=DAY_2).run_day(DAY_2)
     assert (lake.silver.dates(), lake.gold.dates()) == ([DAY_1], [])
 
     silver_files = data_files(lake.silver.folder(DAY_1))
