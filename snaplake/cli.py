@@ -7,15 +7,19 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
+from snaplake.collection import BREWERIES
 from snaplake.functions.dates import as_date
+from snaplake.operators.records import records
+from snaplake.operators.snapshots import preview
 from snaplake.plans import bronze, maintenance
 from snaplake.plans.extract import pull_feeds
 from snaplake.plans.gold import silver_to_gold
 from snaplake.plans.refresh import Lake, Refresh
 from snaplake.plans.silver import bronze_to_silver
 from snaplake.queries.catalog import all_queries
-from snaplake.sources.dated import DatedTable
+from snaplake.sources.dated import DatedTable, bronze_table
 from snaplake.sources.http import FetchPolicy
+from snaplake.sources.inputs import small_frame
 
 # What to do with an extract in which a page failed.
 LANDING = {
@@ -35,7 +39,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _pull(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fetch every feed from its API into response logs."""
     policy = FetchPolicy(args.rate, args.workers, args.timeout, args.attempts)
-    pull_feeds(spark.read.parquet(args.feeds), args.logs, args.extract_date, policy=policy)
+    if args.feeds:
+        feeds = spark.read.parquet(args.feeds)
+    else:
+        feeds = small_frame(spark, enumerate(args.base_url), "feed_id bigint, base_url string")
+    pull_feeds(feeds, args.logs, args.extract_date, policy=policy)
 
 
 def _bronze(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -75,6 +83,18 @@ def _retain(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.apply_retention(table, args.archive, args.recent_days).show()
 
 
+def _show(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print a layer's dates, its columns and the first rows of its newest date."""
+    raw = bronze_table(spark, args.table)
+    table = raw if raw.dates() else DatedTable(spark, args.table)
+    rows = table.latest(args.as_of)
+    if table is raw:
+        rows = records(rows, BREWERIES.schema, keep_corrupt=True).drop("pos")
+    print(f"{table.date_column}: {', '.join(map(str, table.dates()))}")
+    rows.printSchema()
+    preview(rows, column=table.date_column).show()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of tables, and show or store its result."""
     result = all_queries()[args.name](spark, args.data)
@@ -95,7 +115,10 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(flag, required=True, type=as_date if flag.endswith("date") else str)
         return sub
 
-    pull = command(_pull, "--feeds", "--logs", "--extract-date")
+    pull = command(_pull, "--logs", "--extract-date")
+    feeds = pull.add_mutually_exclusive_group(required=True)
+    feeds.add_argument("--feeds", help="a Parquet table of feed_id and base_url")
+    feeds.add_argument("--base-url", action="append", help="one feed's host; may be repeated")
     policy = FetchPolicy()
     pull.add_argument("--rate", type=float, default=policy.requests_per_second, help="per second")
     pull.add_argument("--workers", type=int, default=policy.workers)
@@ -123,6 +146,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_retain, "--table", "--archive").add_argument("--recent-days", type=int, default=7)
 
+    command(_show, "--table").add_argument("--as-of", type=as_date, help="ignore later dates")
+
     query = command(_query, "--data")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name")
     query.add_argument("--out", help="a new folder for the result, as Parquet")

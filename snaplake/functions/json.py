@@ -95,15 +95,30 @@ def converted(text: Column, data_type: DataType) -> Column:
     return text.try_cast(data_type)
 
 
-def kind_of(value: Column) -> Column:
-    """The JSON kind of a variant: array, boolean, number, object or string; null for null."""
-    spark_type = F.schema_of_variant(value)
+def with_marked_strings(text: Column) -> Column:
+    """JSON in which every string starts with a space, so that "1" and 1 differ when read as text.
+
+    A space goes after each quote. After a closing quote it is mere white space, so valid JSON
+    stays valid and invalid JSON invalid.
+    """
+    return F.replace(text, F.lit('"'), F.lit('" '))
+
+
+def unmarked(marked: Column) -> Column:
+    """A key or a value's text as it was before :func:`with_marked_strings`."""
+    text = F.when(marked.startswith(" "), F.substr(marked, F.lit(2))).otherwise(marked)
+    return F.replace(text, F.lit('" '), F.lit('"'))
+
+
+def kind_of(marked: Column) -> Column:
+    """A marked value's JSON kind: array, boolean, number, object or string; null for null."""
+    first = F.left(marked, F.lit(1))
     return (
-        F.when(spark_type == "STRING", "string")
-        .when(spark_type == "BOOLEAN", "boolean")
-        .when(spark_type.startswith("ARRAY"), "array")
-        .when(spark_type.startswith("OBJECT"), "object")
-        .when(spark_type != "VOID", "number")
+        F.when(first == " ", "string")
+        .when(first.isin("t", "f"), "boolean")
+        .when(first == "[", "array")
+        .when(first == "{", "object")
+        .when(first.isNotNull(), "number")
     )
 
 

@@ -63,12 +63,13 @@ def folder_key(text: Column) -> Column:
     return F.coalesce(key, F.lit("none"))
 
 
-def trigrams(text: Column) -> Column:
-    """The distinct runs of three characters."""
-    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
+def jaccard(a: Column | str, b: Column | str) -> Column:
+    """The share of two sets' elements that both have; null if either is null or both are empty."""
+    shared = F.array_size(F.array_intersect(a, b))
+    return F.try_divide(shared, F.array_size(a) + F.array_size(b) - shared)
 
 
-def jaccard(a: Column | str, b: Column | str) -> Column:
-    """The share of two sets' elements that both have; null if both are empty."""
-    shared = F.size(F.array_intersect(a, b))
-    return F.try_divide(shared, F.size(a) + F.size(b) - shared)
+def trigram_similarity(a: Column, b: Column) -> Column:
+    """The :func:`jaccard` share of two texts' runs of three characters."""
+    runs = F.lit("(?s)(?=(...)).")
+    return jaccard(*[F.array_distinct(F.regexp_extract_all(text, runs, 1)) for text in (a, b)])

@@ -104,7 +104,8 @@ def advance_versions(
     same = F.col("old").eqNullSafe(F.col("new"))
 
     def version(row: Column, valid_from: Column, valid_to: Column) -> Column:
-        return F.struct(row.alias("row"), valid_from.alias("valid_from"), valid_to.alias("valid_to"))
+        period = valid_from.alias("valid_from"), valid_to.alias("valid_to")
+        return F.struct(row.alias("row"), *period)
 
     outcomes = F.array(
         version(F.col("old"), F.col("valid_from"), F.when(~same, day)),

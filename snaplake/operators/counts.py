@@ -48,7 +48,7 @@ def counts_for_every_day(history: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def size_verdicts(history: DataFrame, lookback: int = 3, min_percent: int = 90) -> DataFrame:
-    """Judge each snapshot's size against the largest of the ``lookback`` before it.
+    """Check each snapshot's size against the largest of the ``lookback`` before it.
 
     ``source_date`` is the newest snapshot that ``passed``, up to and including this one. The
     windows run over one row per snapshot.

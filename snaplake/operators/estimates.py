@@ -76,10 +76,8 @@ def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float = 0.
     most = int(1 / min_share) + 2
     if 10 * most > _TRACKED_VALUES:
         raise ValueError(f"A share of {min_share} is too small to be estimated reliably")
-    tops = [
-        F.call_function("approx_top_k", F.col(name), F.lit(most), F.lit(_TRACKED_VALUES)).alias(name)
-        for name in columns
-    ]
+    sizes = F.lit(most), F.lit(_TRACKED_VALUES)
+    tops = [F.call_function("approx_top_k", F.col(name), *sizes).alias(name) for name in columns]
     return (
         df.agg(F.count("*").alias("_rows"), *tops)
         .unpivot("_rows", list(columns), "column_name", "top")
@@ -95,8 +93,8 @@ def stratified_sample(
     """Up to ``size`` ids per stratum: those with the least hashes, so the draw is repeatable."""
     ids = snapshot.dropna(subset="id").select(stratum, "id").distinct()
     sizes = ids.groupBy(F.col(stratum).alias("_stratum")).agg(F.count("*").alias("stratum_size"))
-    luck = F.xxhash64("id", stratum, F.lit(seed))
-    drawn = top_per_group(ids.withColumn("_luck", luck), [stratum], [F.asc("_luck"), F.asc("id")], size)
+    lots = ids.withColumn("_lot", F.xxhash64("id", stratum, F.lit(seed)))
+    drawn = top_per_group(lots, [stratum], [F.asc("_lot"), F.asc("id")], size)
     return drawn.join(sizes, F.col(stratum).eqNullSafe(F.col("_stratum"))).select(
         stratum, "id", "stratum_size"
     )

@@ -11,17 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaplake.concurrency import for_each
-from snaplake.functions.geo import great_circle_km, valid_position
-from snaplake.functions.text import (
-    composed,
-    folded,
-    host_of,
-    jaccard,
-    null_if_empty,
-    phone_key,
-    squeezed,
-    trigrams,
-)
+from snaplake.functions import text
+from snaplake.functions.geo import POSITION, great_circle_km, valid_position
 from snaplake.operators.ranking import top_per_group
 from snaplake.operators.skew import lookup_join
 from snaplake.operators.snapshots import PROCESS_DATE
@@ -41,88 +32,52 @@ _EVIDENCE_SIZE = len(_COMPARED_LOOSELY + _COMPARED_EXACTLY + _HALVING_DISTANCES_
 
 
 def predict_types(listings: DataFrame) -> DataFrame:
-    """Each listing's ``known_type`` beside the type that naive Bayes predicts from its name.
+    """Each listing's ``known_type`` beside the type that naive Bayes predicts for it.
 
-    Listings are dealt to folds by id, and each fold is predicted from the others.
+    The model reads the words of the name, and which contact details are missing. Listings are
+    dealt to folds by id, and each fold is predicted from the others.
     """
-    words = F.regexp_extract_all(F.lower("name"), F.lit(r"[\p{L}\p{M}\p{N}&]+"), 0)
-    gaps = [
-        F.when(F.col(name).isNull(), f"no:{name}").otherwise(f"has:{name}")
-        for name in ("street", "phone", "website_url")
-    ]
-    rows = listings.select(
-        "id",
-        null_if_empty(folded("brewery_type")).alias("known_type"),
-        F.coalesce(words, F.array()).alias("words"),
-        _fold("id").alias("fold"),
-        F.array(*gaps).alias("gaps"),
+    rows = staged(
+        _with_tokens(listings).select(
+            "id",
+            text.null_if_empty(text.folded("brewery_type")).alias("known_type"),
+            _fold("id").alias("fold"),
+            "tokens",
+        )
     )
-    word_pairs = F.transform("words", lambda word, i: F.concat(word, F.lit(" "), F.get("words", i + 1)))
-    tokens = F.array_distinct(F.array_compact(F.concat("words", word_pairs, "gaps")))
-    rows = staged(rows.select("id", "known_type", "fold", tokens.alias("tokens")))
-
     vocabulary = _commonest(rows, F.explode("tokens"), MAX_VOCABULARY, MIN_WORD_COUNT)
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary or [""], "tokens", "features")
-    rows = vectorizer.transform(rows)
-
-    def predict(training: DataFrame, held_out: DataFrame) -> DataFrame:
-        types = _commonest(training, F.col("known_type"), MAX_TYPES)
-        names = F.lit(types).cast("array<string>")
-        if types:
-            labelled = training.withColumn("label", F.array_position(names, F.col("known_type")) - 1)
-            model = NaiveBayes(smoothing=0.5).fit(labelled.where(F.col("label") >= 0))
-            beliefs = vector_to_array(F.col("probability"))
-            held_out = model.transform(held_out).withColumn("confidence", F.array_max(beliefs))
-        else:
-            held_out = held_out.withColumns({"prediction": F.lit(0), "confidence": F.lit(None)})
-        return held_out.select(
-            "id",
-            "known_type",
-            F.get(names, F.col("prediction").cast("int")).alias("predicted_type"),
-            F.round(F.col("confidence").cast("double"), 9).alias("confidence"),
-        )
-
-    return _out_of_fold(rows, predict)
-
+    return _out_of_fold(vectorizer.transform(rows), _predicted_types)
 
-def match_profiles(history: DataFrame) -> DataFrame:
-    """What the match model compares, from each id's newest and then fullest row."""
 
-    def plain(name: str) -> Column:
-        return null_if_empty(F.lower(squeezed(name)))
-
-    texts = ["name", "street", "city", "postal_code", "phone", "website_url"]
-    compared = [*texts, "latitude", "longitude"]
-    rows = history.dropna(subset="id").select("id", PROCESS_DATE, *compared)
-    newest = top_per_group(rows, ["id"], [F.desc(PROCESS_DATE), *map(F.asc_nulls_last, compared)], 1)
-    newest = newest.withColumns({name: composed(F.col(name)) for name in ("name", "street", "city")})
-    located = valid_position(F.col("latitude"), F.col("longitude"))
-    profile = F.struct(
-        *[plain(name).alias(name) for name in ("name", "street", "city", "postal_code")],
-        phone_key("phone").alias("phone"),
-        host_of("website_url").alias("host"),
-        *[F.when(located, F.col(name)).alias(name) for name in ("latitude", "longitude")],
+def score_reviews(reviews: DataFrame, history: DataFrame) -> DataFrame:
+    """Each review's ``score`` from a model that saw no verdict on its pair, in either order."""
+    pairs = with_evidence(verdict_counts(reviews), history).withColumn("fold", _fold(*PAIR))
+    scores = _out_of_fold(
+        pairs, lambda training, held_out: with_score(held_out, fit_match_model(training))
     )
-    return staged(newest.select("id", profile.alias("profile")))
+    scored = lookup_join(_as_pairs(reviews), scores.select(*PAIR, "score"), PAIR, "left")
+    return scored.select("review_id", "same_place", "score")
 
 
 def verdict_counts(reviews: DataFrame) -> DataFrame:
     """Per reviewed pair of ids ``a`` <= ``b``, how many verdicts said ``yes`` and ``no``."""
     verdict = F.col("same_place")
-    return _as_pairs(reviews).groupBy(*PAIR).agg(
-        F.count_if(verdict).alias("yes"), F.count_if(~verdict).alias("no")
-    )
+    counts = F.count_if(verdict).alias("yes"), F.count_if(~verdict).alias("no")
+    return _as_pairs(reviews).groupBy(*PAIR).agg(*counts)
 
 
-def with_evidence(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add ``evidence`` to the pairs whose ids both have a profile.
+def with_evidence(pairs: DataFrame, history: DataFrame) -> DataFrame:
+    """Add ``evidence`` to the pairs whose ids both occur in ``history``.
 
     Each entry runs from -1 (the listings disagree) through 0 (unknown) to 1 (they agree).
     """
+    pairs = staged(pairs)
+    profiles = staged(_profiles(history, pairs.select(F.explode(F.array(*PAIR)).alias("id"))))
     described = lookup_join(pairs, profiles.toDF("a", "left"), ["a"])
     described = lookup_join(described, profiles.toDF("b", "right"), ["b"])
-    evidence = [F.coalesce(2 * agreement.cast("double") - 1, F.lit(0.0)) for agreement in _agreements()]
-    return described.select(*pairs.columns, F.array(*evidence).alias("evidence"))
+    evidence = [F.coalesce(2 * share.cast("double") - 1, F.lit(0.0)) for share in _agreements()]
+    return staged(described.select(*pairs.columns, F.array(*evidence).alias("evidence")))
 
 
 def fit_match_model(reviewed: DataFrame) -> GeneralizedLinearRegressionModel:
@@ -150,22 +105,63 @@ def with_score(pairs: DataFrame, model: GeneralizedLinearRegressionModel) -> Dat
     return scored.select(*pairs.columns, F.round("prediction", 9).alias("score"))
 
 
-def score_reviews(reviews: DataFrame, history: DataFrame) -> DataFrame:
-    """Each review's ``score`` from a model that saw no verdict on its pair, in either order."""
-    pairs = with_evidence(staged(verdict_counts(reviews)), match_profiles(history))
-    scores = _out_of_fold(
-        staged(pairs.withColumn("fold", _fold(*PAIR))),
-        lambda training, held_out: with_score(held_out, fit_match_model(training)),
+def _with_tokens(listings: DataFrame) -> DataFrame:
+    def with_next(word: Column, index: Column) -> Column:
+        return F.concat(word, F.lit(" "), F.get("words", index + 1))
+
+    name = F.lower(F.coalesce("name", F.lit("")))
+    words = F.regexp_extract_all(name, F.lit(r"[\p{L}\p{M}\p{N}&]+"), 0)
+    details = [
+        F.when(F.isnull(detail), f"no:{detail}").otherwise(f"has:{detail}")
+        for detail in ("street", "phone", "website_url")
+    ]
+    tokens = F.concat("words", F.transform("words", with_next), F.array(*details))
+    return listings.withColumn("words", words).withColumn(
+        "tokens", F.array_distinct(F.array_compact(tokens))
     )
-    scored = lookup_join(_as_pairs(reviews), scores.select(*PAIR, "score"), PAIR, "left")
-    return scored.select("review_id", "same_place", "score")
+
+
+def _predicted_types(training: DataFrame, held_out: DataFrame) -> DataFrame:
+    types = _commonest(training, F.col("known_type"), MAX_TYPES)
+    names = F.lit(types).cast("array<string>")
+    if types:
+        label = F.array_position(names, F.col("known_type")) - 1
+        model = NaiveBayes(smoothing=0.5).fit(training.withColumn("label", label).where(label >= 0))
+        belief = F.array_max(vector_to_array(F.col("probability")))
+        held_out = model.transform(held_out).withColumn("confidence", belief)
+    else:
+        held_out = held_out.withColumns({"prediction": F.lit(0), "confidence": F.lit(None)})
+    return held_out.select(
+        "id",
+        "known_type",
+        F.get(names, F.col("prediction").cast("int")).alias("predicted_type"),
+        F.round(F.col("confidence").cast("double"), 9).alias("confidence"),
+    )
+
+
+def _profiles(history: DataFrame, ids: DataFrame) -> DataFrame:
+    """What the match model compares, from the least row of each id's newest snapshot."""
+    plain = ["name", "street", "city", "postal_code"]
+    columns = [*plain, "phone", "website_url", *POSITION]
+    order_by = [F.desc(PROCESS_DATE), *map(F.asc_nulls_last, columns)]
+    rows = history.dropna(subset="id").select("id", PROCESS_DATE, *columns)
+    newest = top_per_group(rows, ["id"], order_by, 1).join(ids, "id", "semi")
+    tidy = {name: F.lower(text.squeezed(text.composed(F.col(name)))) for name in plain}
+    located = valid_position(*map(F.col, POSITION))
+    profile = F.struct(
+        *[text.null_if_empty(F.col(name)).alias(name) for name in plain],
+        text.phone_key("phone").alias("phone"),
+        text.host_of("website_url").alias("host"),
+        *[F.when(located, F.col(name)).alias(name) for name in POSITION],
+    )
+    return newest.withColumns(tidy).select("id", profile.alias("profile"))
 
 
 def _agreements() -> list[Column]:
     left, right = F.col("left"), F.col("right")
     km = great_circle_km(left.latitude, left.longitude, right.latitude, right.longitude)
     return [
-        *[jaccard(trigrams(left[name]), trigrams(right[name])) for name in _COMPARED_LOOSELY],
+        *[text.trigram_similarity(left[name], right[name]) for name in _COMPARED_LOOSELY],
         *[left[name] == right[name] for name in _COMPARED_EXACTLY],
         *[F.pow(0.5, km / halving_km) for halving_km in _HALVING_DISTANCES_KM],
     ]
@@ -184,7 +180,11 @@ def _fold(*keys: str) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(FOLDS))
 
 
-def _out_of_fold(rows: DataFrame, predict: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+def _out_of_fold(
+    rows: DataFrame, predict: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Unite ``predict(training, held_out)`` over all folds, fitting the models side by side."""
+
     def one_fold(fold: int) -> DataFrame:
         return predict(rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold))
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaplake.functions import json
@@ -15,9 +15,9 @@ _NO_FIELDS = json.text_fields([])
 _EMPTY_LINE = r"\A[ \t\r\n]*(\[[ \t\r\n]*\][ \t\r\n]*)?\z"
 
 
-def with_content(lines: DataFrame) -> DataFrame:
-    """The lines that are neither blank nor an empty array. Nothing is parsed."""
-    return lines.where(~F.col("line").rlike(_EMPTY_LINE))
+def has_content() -> Column:
+    """Whether a ``line`` is neither blank nor an empty array. Nothing is parsed."""
+    return ~F.col("line").rlike(_EMPTY_LINE)
 
 
 def filled_pages(lines: DataFrame) -> DataFrame:

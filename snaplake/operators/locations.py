@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snaplake.functions.geo import valid_position
+from snaplake.functions.geo import POSITION, valid_position
 from snaplake.operators.ranking import lower_median
 from snaplake.operators.skew import lookup_join
 from snaplake.sources.files import staged
 
-POSITION = ["latitude", "longitude"]
-
 
 def points(snapshot: DataFrame) -> DataFrame:
     """One row per id with usable coordinates: its least valid pair, latitude first."""
@@ -28,16 +26,14 @@ def grid_counts(located: DataFrame) -> DataFrame:
 
 
 def repair_coordinates(listings: DataFrame) -> DataFrame:
-    """Give each listing without usable coordinates its city's median ones, noting the ``origin``."""
+    """Give listings without usable coordinates their city's medians, noting each ``origin``."""
     city = ["country", "city"]
     valid = valid_position(*map(F.col, POSITION))
     listings = staged(listings.select("id", *city, *POSITION))
-    values = listings.where(valid).dropna(subset=city).unpivot(["id", *city], POSITION, "axis", "value")
-    middles = (
-        lower_median(values, [*city, "axis"], "value", "id")
-        .groupBy(*city)
-        .agg(*[F.max(F.when(F.col("axis") == name, F.col("value"))).alias(name) for name in POSITION])
-    )
+    located = listings.where(valid).dropna(subset=city)
+    values = located.unpivot(["id", *city], POSITION, "axis", "value")
+    medians = lower_median(values, [*city, "axis"], "value", "id")
+    middles = medians.groupBy(*city).pivot("axis", POSITION).max("value")
     repaired = lookup_join(listings.where(~valid).drop(*POSITION), middles, city, "left")
     origin = F.when(F.col("latitude").isNotNull(), "city").otherwise("none")
     return (

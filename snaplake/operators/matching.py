@@ -26,15 +26,15 @@ _CITY = ["country", "city"]
 
 
 def star_edges(listings: DataFrame, keys: Sequence[Column]) -> DataFrame:
-    """Link each id ``a`` to the least id ``b`` that shares one of its non-null ``keys``.
+    """Link each id ``b`` to the least id ``a`` that shares one of its non-null ``keys``.
 
     That connects the same ids as all pairs would, with one edge per id and key.
     """
     keyed = listings.select("id", F.posexplode(F.array(*keys)).alias("kind", "key"))
     keyed = staged(keyed.dropna().distinct())
-    hubs = keyed.groupBy("kind", "key").agg(F.min("id").alias("b"), F.count("*").alias("ids"))
+    hubs = keyed.groupBy("kind", "key").agg(F.min("id").alias("a"), F.count("*").alias("ids"))
     edges = lookup_join(keyed, hubs.where(F.col("ids") > 1), ["kind", "key"])
-    return edges.select(F.col("id").alias("a"), "b").where(F.col("a") != F.col("b")).distinct()
+    return edges.select("a", F.col("id").alias("b")).where(F.col("a") != F.col("b")).distinct()
 
 
 def contact_clusters(history: DataFrame) -> DataFrame:
@@ -57,38 +57,14 @@ def similar_names(listings: DataFrame, crowded: int = CROWDED_BUCKET) -> DataFra
     members = listings.select("id", *texts).dropna().where(F.col("name") != "")
     members = staged(members.withColumn("group", _digest(F.to_json(F.struct(*_CITY, "name")))))
 
-    # Each name is indexed once, and probes for names of its own length or a little shorter.
-    surplus = F.explode(F.array(F.lit(None), *map(F.lit, range(MAX_EDITS + 1))))
-    entries = (
-        members.drop("id")
-        .distinct()
-        .withColumn("surplus", surplus)
-        .withColumns({"rest": F.col("name"), "bucket": F.xxhash64(*_CITY)})
-    )
-    is_probe = F.col("surplus").isNotNull()
-    settled = []
-    while True:
-        entries = _by_segment(entries)
-        sides = entries.where(_indexed_length() >= _SEGMENTS).groupBy("bucket").agg(
-            F.least(F.count_if(is_probe), F.count_if(~is_probe)).alias("smaller_side")
-        )
-        # Splitting multiplies the entries, so it has to save more at each level.
-        full = staged(sides.where(F.col("smaller_side") > crowded * 2 ** len(settled)))
-        if full.isEmpty():
-            settled.append(entries)
-            break
-        marked = staged(lookup_join(entries, full, ["bucket"], "left"))
-        settled.append(marked.where(F.col("smaller_side").isNull()).drop("smaller_side"))
-        entries = marked.dropna(subset="smaller_side").drop("smaller_side")
-
-    entries = reduce(DataFrame.unionByName, settled)
-    keys = ["bucket", *_CITY]
+    entries = _bucketed_names(members.drop("id").distinct(), crowded)
+    keys, is_probe = ["bucket", *_CITY], F.col("surplus").isNotNull()
     indexed = entries.where(~is_probe).select(*keys, "group", "name")
-    probes = entries.where(is_probe).select(*keys, "group", "name").toDF(*keys, "other", "other_name")
+    probes = entries.where(is_probe).select(*keys, "group", "name")
     in_order = F.struct(F.length("name"), "group") < F.struct(F.length("other_name"), "other")
     distance = F.levenshtein("name", "other_name", MAX_EDITS)
     links = (
-        pair_join(indexed, probes, keys)
+        pair_join(indexed, probes.toDF(*keys, "other", "other_name"), keys)
         .where(in_order & (distance >= 0))
         .select("group", "other", distance.alias("distance"))
         .distinct()
@@ -125,6 +101,30 @@ def similar_texts(texts: DataFrame, threshold: float = 0.75) -> DataFrame:
     return _id_pairs(members, links, "similarity", F.lit(1.0))
 
 
+def _bucketed_names(names: DataFrame, crowded: int) -> DataFrame:
+    """Entries such that any two similar names meet in a ``bucket``, as an index and a probe.
+
+    A name's index entry has no ``surplus``. Its probes look for names shorter by that much.
+    """
+    surplus = F.explode(F.array(F.lit(None), *map(F.lit, range(MAX_EDITS + 1))))
+    entries = names.withColumn("surplus", surplus).withColumns(
+        {"rest": F.col("name"), "bucket": F.xxhash64(*_CITY)}
+    )
+    is_probe = F.col("surplus").isNotNull()
+    smaller_side = F.least(F.count_if(is_probe), F.count_if(~is_probe)).alias("crowd")
+    settled = []
+    while True:
+        entries = _by_segment(entries)
+        sizes = entries.where(_indexed_length() >= _SEGMENTS).groupBy("bucket").agg(smaller_side)
+        # Splitting multiplies the entries, so it has to save more at each level.
+        full = staged(sizes.where(F.col("crowd") > crowded * 2 ** len(settled)))
+        if full.isEmpty():
+            return reduce(DataFrame.unionByName, settled, entries)
+        marked = staged(lookup_join(entries, full, ["bucket"], "left"))
+        settled.append(marked.where(F.isnull("crowd")).drop("crowd"))
+        entries = marked.where(F.isnotnull("crowd")).drop("crowd")
+
+
 def _indexed_length() -> Column:
     return F.length("rest") - F.coalesce("surplus", F.lit(0))
 
@@ -147,16 +147,13 @@ def _by_segment(entries: DataFrame) -> DataFrame:
     start = floor_div(length * segment, _SEGMENTS) + shift
     end = floor_div(length * (segment + 1), _SEGMENTS) + shift
     rest = F.col("rest")
+    bucket = F.xxhash64("bucket", length, segment, F.substr(rest, start + 1, end - start))
+    remainder = F.concat(F.left(rest, start), F.substr(rest, end + 1))
     return (
         entries.where(length > 0)
         .select("*", F.inline(F.array(*moves)))
         .where(possible & (start >= 0) & (end <= F.length(rest)))
-        .withColumns(
-            {
-                "bucket": F.xxhash64("bucket", length, segment, F.substr(rest, start + 1, end - start)),
-                "rest": F.concat(F.left(rest, start), F.substr(rest, end + 1)),
-            }
-        )
+        .withColumns({"bucket": bucket, "rest": remainder})
         .drop("segment", "shift")
     )
 
@@ -170,9 +167,8 @@ def _id_pairs(members: DataFrame, links: DataFrame, score: str, same_group: Colu
     return (
         pair_join(halves, members.toDF("other", "other_id"), ["other"])
         .where((F.col("group") != F.col("other")) | (F.col("id") < F.col("other_id")))
-        .select(
-            F.least("id", "other_id").alias("id_a"), F.greatest("id", "other_id").alias("id_b"), score
-        )
+        .select(F.least("id", "other_id"), F.greatest("id", "other_id"), score)
+        .toDF("id_a", "id_b", score)
     )
 
 

@@ -171,7 +171,8 @@ def refetch_plan(totals: DataFrame, responses: DataFrame) -> DataFrame:
     return (
         wanted.join(pages, PAGE, "left")
         .where(F.col("record_count").isNull())
-        .select(*PAGE, F.coalesce("attempts", F.lit(0)).cast("int").alias("attempts"), "last_status")
+        .select(*PAGE, F.col("attempts").cast("int"), "last_status")
+        .fillna(0, "attempts")
     )
 
 

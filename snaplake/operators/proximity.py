@@ -1,183 +1,46 @@
-"""Which points lie within a distance of each other, without comparing all pairs of a crowd.
+"""Neighbours and clusters of points, exact by great-circle distance.
 
-Points at one position are merged into a site, and sites are binned in a grid over their unit
-vectors. Pairs of cells are judged by their bounding boxes: those out of range are dropped,
-those wholly in range are accounted for wholesale, small ones are compared site by site, and
-the rest are split into finer cells and judged again (Gray and Moore, "'N-body' problems in
-statistical learning", 2000). Only crowded areas reach the finer levels.
+Points at one position are merged into a site first, so copies cost nothing in the search.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snaplake.functions.geo import AXES, chord, great_circle_km, unit_vector
+from snaplake.functions.geo import POSITION, chord, unit_vector
 from snaplake.operators.components import clusters
-from snaplake.operators.locations import POSITION
+from snaplake.operators.grid import (
+    MAX_DIRECT_COMPARISONS,
+    SLACK,
+    Grid,
+    cell_contents,
+    site_distance_km,
+)
 from snaplake.operators.ranking import top_per_group
-from snaplake.operators.skew import lookup_join, spread
+from snaplake.operators.skew import lookup_join
 from snaplake.sources.files import staged
 
-# A pair of cells is compared site by site once that takes at most this many comparisons.
-MAX_DIRECT_COMPARISONS = 50_000
-# The side of a top-level cell in radii, and how many times finer each level is per axis.
-_TOP_CELL_RADII = 4
-_FINER = 4
-# Cells at this level are under a micrometre wide, so they hold a handful of sites at most.
-_LAST_LEVEL = 17
-# Relative slack that keeps rounding in the box arithmetic from deciding a borderline pair.
-_SLACK = 1e-7
-
-
-@dataclass(frozen=True)
-class _Grid:
-    """The staged ``sites``, each with a ``weight`` and a ``label``, and the search radius."""
-
-    sites: DataFrame
-    radius_km: float
-    max_direct: int
-
-    @property
-    def radius(self) -> float:
-        return chord(self.radius_km)
-
-    def cell(self, level: int) -> Column:
-        side = self.radius * _TOP_CELL_RADII / _FINER**level
-        return F.struct(F.lit(level).alias("level"), *[F.floor(F.col(a) / side).alias(a) for a in AXES])
-
-    def cells(self, level: int) -> DataFrame:
-        """One ``box`` per occupied cell, beside the cell's ``parent``."""
-        box = F.struct(
-            F.count("*").alias("sites"),
-            F.sum("weight").alias("weight"),
-            F.min("label").alias("label"),
-            F.max("label").alias("last_label"),
-            *[F.min(axis).alias(f"low_{axis}") for axis in AXES],
-            *[F.max(axis).alias(f"high_{axis}") for axis in AXES],
-        )
-        keys = self.cell(level).alias("cell"), self.cell(max(level - 1, 0)).alias("parent")
-        return staged(self.sites.groupBy(*keys).agg(box.alias("box")))
-
-    def top_pairs(self) -> DataFrame:
-        """Each top-level cell with itself and with the neighbours that its box can reach."""
-        cells = self.cells(0)
-        pairs = cells.select(F.col("cell").alias("cell_a"), F.col("box").alias("a"))
-        side, reach = self.radius * _TOP_CELL_RADII, self.radius * (1 + _SLACK)
-        for axis in AXES:
-            low, high = F.col(f"a.low_{axis}") - reach, F.col(f"a.high_{axis}") + reach
-            steps = F.sequence(F.floor(low / side), F.floor(high / side))
-            pairs = pairs.withColumn(axis, F.explode(steps))
-        reached = F.struct(F.lit(0).alias("level"), *AXES).alias("cell_b")
-        others = cells.select(F.col("cell").alias("cell_b"), F.col("box").alias("b"))
-        return pairs.select("cell_a", "a", reached).join(others, "cell_b")
-
-    def child_pairs(self, pairs: DataFrame, level: int) -> DataFrame:
-        cells = self.cells(level).select("parent", "cell", "box")
-        return (
-            spread(pairs.select(F.col("cell_a").alias("parent_a"), F.col("cell_b").alias("parent_b")), "parent_a")
-            .join(cells.toDF("parent_a", "cell_a", "a"), "parent_a")
-            .join(cells.toDF("parent_b", "cell_b", "b"), "parent_b")
-            .drop("parent_a", "parent_b")
-        )
-
-    def descend(self, review: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
-        """The ordered cell pairs that are ``wholesale`` or else small, and each site's cells.
-
-        ``review`` sees each level's pairs in range, with the least and the greatest distance
-        between their boxes in ``near`` and ``far``. It may drop pairs or deny them ``wholesale``.
-        """
-        finished, pairs = [], self.top_pairs()
-        for level in range(_LAST_LEVEL + 1):
-            measured = pairs.withColumns(_box_distances()).where(
-                F.col("near") <= self.radius * (1 + _SLACK)
-            )
-            inside = F.col("far") <= self.radius * (1 - _SLACK)
-            small = F.col("a.sites").cast("double") * F.col("b.sites") <= self.max_direct
-            judged = staged(
-                review(measured.withColumn("wholesale", inside))
-                .withColumn("split", ~F.col("wholesale") & ~small & F.lit(level < _LAST_LEVEL))
-                .withColumns({side: _without_bounds(side) for side in "ab"})
-            )
-            finished.append(judged.where(~F.col("split")))
-            if judged.where("split").isEmpty():
-                break
-            pairs = self.child_pairs(judged.where("split"), level + 1)
-        levels = F.array(*[self.cell(level) for level in range(len(finished))])
-        return reduce(DataFrame.unionByName, finished), self.sites.withColumn("cell", F.explode(levels))
-
-    def site_pairs(self, pairs: DataFrame, contents: DataFrame) -> DataFrame:
-        """The ordered pairs of a ``site`` and an ``other`` in range within the given cell pairs."""
-        filled = pairs.join(contents.toDF("cell_a", "sites_a"), "cell_a").join(
-            contents.toDF("cell_b", "sites_b"), "cell_b"
-        )
-        both = (
-            spread(filled, "cell_a", "cell_b")
-            .withColumn("site", F.explode("sites_a"))
-            .withColumn("other", F.explode("sites_b"))
-        )
-        gaps = [F.col(f"site.{axis}") - F.col(f"other.{axis}") for axis in AXES]
-        apart = F.col("apart")
-        surely = apart <= self.radius * (1 - _SLACK)
-        borderline = (apart <= self.radius * (1 + _SLACK)) & (_site_km() <= self.radius_km)
-        return both.withColumn("apart", _length(gaps)).where(surely | borderline)
-
 
 def nearest_neighbours(
     points: DataFrame, radius_km: float = 2.0, max_direct: int = MAX_DIRECT_COMPARISONS
 ) -> DataFrame:
     """Per point, the number of others within the radius and the nearest one, ties by least id."""
     points = staged(points)
-    first_two = top_per_group(points, POSITION, [F.asc("id")], 2).groupBy(*POSITION).agg(
-        F.min("id").alias("first_id"), F.max("id").alias("second_id")
-    )
-    sites = _sites(points).join(first_two, POSITION).withColumn("label", F.lit(0))
-    grid = _Grid(staged(sites), radius_km, max_direct)
-
-    def keep_open_if_nearest(pairs: DataFrame) -> DataFrame:
-        has_other = (F.col("cell_a") != F.col("cell_b")) | (F.col("a.sites") > 1)
-        bound = F.min(F.when(has_other, F.col("far"))).over(Window.partitionBy("cell_a"))
-        return (
-            pairs.withColumn("bound", bound * (1 + _SLACK) + 1e-15)
-            .withColumn("nearest", has_other & (F.col("near") <= F.col("bound")))
-            .withColumn("wholesale", F.col("wholesale") & ~F.col("nearest"))
-        )
-
-    pairs, placed = grid.descend(keep_open_if_nearest)
-    direct = pairs.where(~F.col("wholesale"))
-    contents = _contents(placed, direct, "weight", "first_id")
-    wholesale = pairs.where("wholesale").groupBy(F.col("cell_a").alias("cell")).agg(
-        F.sum("b.weight").alias("in_range")
-    )
-    site = [F.col(f"site.{name}").alias(name) for name in POSITION]
-    counted = grid.site_pairs(direct, contents).groupBy(*site).agg(
-        F.sum("other.weight").alias("in_range")
-    )
-    closest = (
-        grid.site_pairs(direct.where("nearest"), contents)
-        .where((F.col("apart") <= F.col("bound")) & (F.col("site") != F.col("other")))
-        .select(*site, _neighbour(_site_km(), F.col("other.first_id")).alias("closest"))
+    least_ids = (
+        top_per_group(points, POSITION, [F.asc("id")], 2)
         .groupBy(*POSITION)
-        .agg(F.min("closest").alias("closest"))
-    )
-    per_site = (
-        lookup_join(placed, wholesale, ["cell"])
-        .select(*POSITION, "in_range")
-        .unionByName(counted)
-        .unionByName(closest, allowMissingColumns=True)
-        .groupBy(*POSITION)
-        .agg(F.sum("in_range").alias("in_range"), F.min("closest").alias("closest"))
-        .join(grid.sites.select(*POSITION, "weight", "first_id", "second_id"), POSITION)
+        .agg(F.min("id").alias("first_id"), F.max("id").alias("second_id"))
     )
-    housemate = F.when(F.col("id") == F.col("first_id"), F.col("second_id")).otherwise(F.col("first_id"))
-    best = F.least("closest", F.when(F.col("weight") > 1, _neighbour(F.lit(0.0), housemate)))
-    return lookup_join(points, per_site, POSITION).select(
+    sites = staged(_sites(points.withColumn("label", F.lit(0))).join(least_ids, POSITION))
+    around = _surroundings(Grid(sites, radius_km, max_direct)).join(sites, POSITION)
+
+    first, second = F.col("first_id"), F.col("second_id")
+    at_own_site = _neighbour(F.lit(0.0), F.when(F.col("id") == first, second).otherwise(first))
+    nearest = F.least("closest", F.when(F.col("weight") > 1, at_own_site))
+    return lookup_join(points, around, POSITION).select(
         "id",
         (F.col("in_range") - 1).alias("neighbour_count"),
-        best["id"].alias("nearest_id"),
-        best["km"].alias("distance_km"),
+        nearest["id"].alias("nearest_id"),
+        nearest["km"].alias("distance_km"),
     )
 
 
@@ -186,73 +49,89 @@ def walkable_clusters(
 ) -> DataFrame:
     """Cluster points that are connected by steps of at most the radius.
 
-    The graph's nodes are cells half a radius wide, whose points are all linked with each other,
-    so its size follows the area covered and not the number of points.
+    The graph's nodes are blocks half a radius wide, whose points are all linked with each
+    other, so its size follows the area covered and not the number of points.
     """
-    side = chord(radius_km) / 2
-    width = 2 * int(1 / side) + 3
-    if width**3 >= 2**63:
-        raise ValueError(f"A radius of {radius_km} km is too small")
-    position = unit_vector(F.col("latitude"), F.col("longitude"))
-    node = reduce(lambda code, axis: code * width + F.floor(axis / side), position.values(), F.lit(0))
-    points = staged(points.withColumn("label", node))
-    grid = _Grid(staged(_sites(points, "label")), radius_km, max_direct)
-    link = ["a.label", "b.label"]
-
-    def drop_if_linked(pairs: DataFrame) -> DataFrame:
-        single = (F.col("a.label") == F.col("a.last_label")) & (F.col("b.label") == F.col("b.last_label"))
-        linked = F.bool_or("wholesale").over(Window.partitionBy(*link))
-        known = single & ~F.col("wholesale") & (linked | (F.col("a.label") == F.col("b.label")))
-        return pairs.withColumn("known", known).where(~F.col("known"))
-
-    pairs, placed = grid.descend(drop_if_linked)
-    direct, wholesale = pairs.where(~F.col("wholesale")), pairs.where("wholesale")
+    points = staged(points.withColumn("label", _block(radius_km)))
+    grid = Grid(staged(_sites(points)), radius_km, max_direct)
+    pairs, placed = grid.cell_pairs(_drop_linked_blocks)
+    direct, wholesale = pairs.where("not wholesale"), pairs.where("wholesale")
+    # A wholesale pair connects everything in both cells, through each cell's least block.
     anchors = wholesale.select(F.col("cell_a").alias("cell"), F.col("a.label").alias("anchor"))
     edges = (
-        grid.site_pairs(direct, _contents(placed, direct, "label"))
+        grid.site_pairs(direct, cell_contents(placed, direct, "label"))
         .select("site.label", "other.label")
-        .union(wholesale.select(*link))
-        .union(lookup_join(placed, anchors.distinct(), ["cell"]).select("label", "anchor"))
-        .toDF("x", "y")
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+        .union(wholesale.select("a.label", "b.label"))
+        .union(lookup_join(placed, anchors.distinct(), ["cell"]).select("anchor", "label"))
+        .toDF("a", "b")
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
     return clusters(points.select("id", F.col("label").alias("node")), edges)
 
 
-def _sites(points: DataFrame, *columns: str) -> DataFrame:
-    sites = points.groupBy(*POSITION, *columns).agg(F.count("*").alias("weight"))
-    return sites.withColumns(unit_vector(F.col("latitude"), F.col("longitude")))
+def _sites(points: DataFrame) -> DataFrame:
+    sites = points.groupBy(*POSITION, "label").agg(F.count("*").alias("weight"))
+    return sites.withColumns(unit_vector(*map(F.col, POSITION)))
 
 
-def _contents(placed: DataFrame, direct: DataFrame, *columns: str) -> DataFrame:
-    """The sites of each cell that is compared directly, which bounds their number."""
-    wanted = direct.select(F.explode(F.array("cell_a", "cell_b")).alias("cell")).distinct()
-    site = F.struct(*POSITION, *AXES, *columns)
-    return lookup_join(placed, wanted, ["cell"]).groupBy("cell").agg(F.collect_list(site))
+def _surroundings(grid: Grid) -> DataFrame:
+    """Per site, the points ``in_range`` (its own too) and the ``closest`` at another site."""
+    pairs, placed = grid.cell_pairs(_keep_nearest_open)
+    direct = pairs.where("not wholesale")
+    contents = cell_contents(placed, direct, "weight", "first_id")
+    site = [F.col("site")[name].alias(name) for name in POSITION]
 
+    by_cell = pairs.where("wholesale").groupBy(F.col("cell_a").alias("cell"))
+    wholesale = lookup_join(placed, by_cell.agg(F.sum("b.weight").alias("in_range")), ["cell"])
+    counted = grid.site_pairs(direct, contents).groupBy(*site)
+    counted = counted.agg(F.sum("other.weight").alias("in_range"))
+    candidates = (
+        grid.site_pairs(direct.where("may_hold_nearest"), contents)
+        .where((F.col("apart") <= F.col("bound")) & (F.col("site") != F.col("other")))
+        .select(*site, _neighbour(site_distance_km(), F.col("other.first_id")).alias("closest"))
+    )
+    return (
+        wholesale.select(*POSITION, "in_range")
+        .unionByName(counted)
+        .unionByName(candidates, allowMissingColumns=True)
+        .groupBy(*POSITION)
+        .agg(F.sum("in_range").alias("in_range"), F.min("closest").alias("closest"))
+    )
 
-def _box_distances() -> dict[str, Column]:
-    gaps, spans = [], []
-    for axis in AXES:
-        a_over_b = F.col(f"a.low_{axis}") - F.col(f"b.high_{axis}")
-        b_over_a = F.col(f"b.low_{axis}") - F.col(f"a.high_{axis}")
-        gaps.append(F.greatest(a_over_b, b_over_a, F.lit(0.0)))
-        spans.append(F.least(a_over_b, b_over_a))
-    return {"near": _length(gaps), "far": _length(spans)}
 
+def _keep_nearest_open(pairs: DataFrame) -> DataFrame:
+    """Deny ``wholesale`` to the pairs that may hold a nearest neighbour.
 
-def _without_bounds(box: str) -> Column:
-    return F.struct(f"{box}.weight", f"{box}.label")
+    No site of a cell has to look farther than ``bound``, the far end of its best partner cell.
+    """
+    has_other = (F.col("cell_a") != F.col("cell_b")) | (F.col("a.sites") > 1)
+    bound = F.min(F.when(has_other, F.col("far"))).over(Window.partitionBy("cell_a"))
+    return (
+        pairs.withColumn("bound", bound * (1 + SLACK) + 1e-15)
+        .withColumn("may_hold_nearest", has_other & (F.col("near") <= F.col("bound")))
+        .withColumn("wholesale", F.col("wholesale") & ~F.col("may_hold_nearest"))
+    )
 
 
-def _length(parts: list[Column]) -> Column:
-    return F.sqrt(sum(part * part for part in parts))
+def _neighbour(distance_km: Column, neighbour_id: Column) -> Column:
+    return F.struct(distance_km.alias("km"), neighbour_id.alias("id"))
 
 
-def _site_km() -> Column:
-    return great_circle_km(*[F.col(f"{end}.{name}") for end in ("site", "other") for name in POSITION])
+def _block(radius_km: float) -> Column:
+    """One number for the cube, half a radius wide, that holds a point's unit vector."""
+    side = chord(radius_km) / 2
+    width = 2 * int(1 / side) + 3
+    if width**3 >= 2**63:
+        raise ValueError(f"A radius of {radius_km} km is too small")
+    x, y, z = (F.floor(axis / side) for axis in unit_vector(*map(F.col, POSITION)).values())
+    return (x * width + y) * width + z
 
 
-def _neighbour(distance_km: Column, neighbour_id: Column) -> Column:
-    return F.struct(distance_km.alias("km"), neighbour_id.alias("id"))
+def _drop_linked_blocks(pairs: DataFrame) -> DataFrame:
+    """Drop the pairs that could only link two blocks which are linked already."""
+    block_a, block_b = F.col("a.label"), F.col("b.label")
+    single_blocks = (block_a == F.col("a.last_label")) & (block_b == F.col("b.last_label"))
+    linked = F.bool_or("wholesale").over(Window.partitionBy(block_a, block_b))
+    redundant = single_blocks & ~F.col("wholesale") & (linked | (block_a == block_b))
+    return pairs.withColumn("redundant", redundant).where("not redundant")

@@ -25,18 +25,21 @@ def with_json(df: DataFrame, text: Column, value_type: DataType, name: str) -> D
     return parsed.withColumn(name, json.opened(F.col(name)))
 
 
-def with_page(
-    df: DataFrame, object_type: DataType, text: Column | None = None, name: str = "objects"
-) -> DataFrame:
-    """Add the objects of ``text`` (the column ``line`` by default); null if it is not a page.
+def with_page(df: DataFrame, object_type: DataType, text: Column | None = None) -> DataFrame:
+    """Add the ``objects`` of ``text`` (the column ``line`` by default); null if it is no page.
 
     A page is a JSON array of objects, possibly empty.
     """
     text = F.col("line") if text is None else text
-    objects = F.col(name)
+    objects = F.col("objects")
     only_objects = ~F.exists(objects, lambda element: element.isNull())
-    parsed = with_json(df, text, ArrayType(object_type), name)
-    return parsed.withColumn(name, F.when(only_objects, objects))
+    parsed = with_json(df, text, ArrayType(object_type), "objects")
+    return parsed.withColumn("objects", F.when(only_objects, objects))
+
+
+def is_corrupt() -> Column:
+    """Whether a ``line`` that went through :func:`with_page` is neither a page nor blank."""
+    return F.col("objects").isNull() & ~json.is_blank_line(F.col("line"))
 
 
 def records(
@@ -59,8 +62,7 @@ def records(
     pages = with_page(lines, json.text_fields(keys))
     explode = F.posexplode
     if keep_corrupt:
-        corrupt = F.col("objects").isNull() & ~json.is_blank_line(F.col("line"))
-        pages, explode = pages.where(corrupt | (F.size("objects") > 0)), F.posexplode_outer
+        pages, explode = pages.where(is_corrupt() | (F.size("objects") > 0)), F.posexplode_outer
 
     # The cast renames by position, because keys that differ only in case cannot be selected.
     columns = json.text_fields(schema.names)

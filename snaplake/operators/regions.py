@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaplake.functions.geo import AXES, chord, unit_vector
+from snaplake.functions.geo import AXES, POSITION, chord, unit_vector
 from snaplake.sources.files import staged
 
 # Cells along the points' longest extent. A sphere crosses at most 6 * 65 ** 2 of them.
@@ -23,7 +23,7 @@ def compact_regions(points: DataFrame, count: int = 32, tolerance_km: float = 10
     There are ``count`` regions, or one per position if there are fewer, and none is empty. Each
     centre lies within ``tolerance_km`` of the mean direction of its points.
     """
-    points = staged(points.select("id", *_aliased(unit_vector(F.col("latitude"), F.col("longitude")))))
+    points = staged(points.withColumns(unit_vector(*map(F.col, POSITION))).select("id", *AXES))
     centres = _first_centres(points, count)
     while len(centres):
         assigned = _assign(points, centres)
@@ -109,7 +109,3 @@ def _vectors(rows: list) -> np.ndarray:
 
 def _doubles(values: np.ndarray) -> Column:
     return F.lit(np.ascontiguousarray(values))
-
-
-def _aliased(columns: dict[str, Column]) -> list[Column]:
-    return [column.alias(name) for name, column in columns.items()]

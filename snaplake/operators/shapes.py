@@ -1,16 +1,16 @@
 """What keys and kinds of values raw extracts hold, before any schema is imposed on them."""
 
+import dataclasses
 from collections.abc import Sequence
-from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructType, VariantType
+from pyspark.sql.types import StringType, StructType
 
 from snaplake.functions import json
 from snaplake.operators.pagination import EXTRACT
-from snaplake.operators.records import with_page
+from snaplake.operators.records import is_corrupt, with_page
 from snaplake.sources.files import staged
 
 # A snapshot gets one column per key; far beyond this, the keys are data and not a schema.
@@ -18,13 +18,13 @@ MAX_KEYS_PER_EXTRACT = 10_000
 KINDS = ("array", "boolean", "number", "object", "string")
 
 
-@dataclass
+@dataclasses.dataclass
 class ExtractProfile:
     """What one date's lines hold."""
 
     records: int = 0
     corrupt_lines: int = 0
-    keys: set[str] = field(default_factory=set)
+    keys: set[str] = dataclasses.field(default_factory=set)
 
 
 def _key_counts(lines: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -34,7 +34,7 @@ def _key_counts(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     per_line = with_page(lines, json.ANY_OBJECT).select(
         *by,
         F.coalesce(F.array_size(objects), F.lit(0)).alias("records"),
-        (objects.isNull() & ~json.is_blank_line(F.col("line"))).alias("corrupt"),
+        is_corrupt().alias("corrupt"),
         F.posexplode_outer(keys).alias("index", "key"),
     )
     once_per_line = F.coalesce("index", F.lit(0)) == 0
@@ -82,23 +82,24 @@ def column_check_report(lines: DataFrame, required: Sequence[str]) -> DataFrame:
 def _values(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per key of every record: ``column_name``, its JSON ``kind`` and its ``text``.
 
-    A record without keys gives one row of nulls, and ``is_first`` marks one row per record.
-    Lines are read twice over, as text and as variants, since text alone cannot tell 1 from "1".
+    A record without keys gives one row of nulls, and ``is_first`` marks one row per record. Of
+    a key that a record repeats, the last value counts.
     """
-    pages = with_page(lines, json.ANY_OBJECT, name="texts")
-    pages = with_page(pages, MapType(StringType(), VariantType()), name="variants")
-    objects = pages.select(*by, F.inline(F.arrays_zip("texts", "variants")))
-    entries = F.arrays_zip(
-        F.map_keys("texts").alias("key"),
-        F.map_values("texts").alias("text"),
-        F.map_values("variants").alias("variant"),
-    )
-    return objects.select(*by, F.posexplode_outer(entries).alias("index", "entry")).select(
+    pages = with_page(lines, json.ANY_OBJECT, json.with_marked_strings(F.col("line")))
+    objects = pages.select(*by, F.explode("objects").alias("record"))
+    keys, entries = F.map_keys("record"), F.map_entries("record")
+
+    def is_last(entry: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"])
+
+    all_distinct = F.size(F.array_distinct(keys)) == F.size(keys)
+    final = F.when(all_distinct, entries).otherwise(F.filter(entries, is_last))
+    return objects.select(*by, F.posexplode_outer(final).alias("index", "entry")).select(
         *by,
         (F.coalesce("index", F.lit(0)) == 0).alias("is_first"),
-        F.col("entry.key").alias("column_name"),
-        json.kind_of(F.col("entry.variant")).alias("kind"),
-        F.col("entry.text").alias("text"),
+        json.unmarked(F.col("entry.key")).alias("column_name"),
+        json.kind_of(F.col("entry.value")).alias("kind"),
+        json.unmarked(F.col("entry.value")).alias("text"),
     )
 
 
@@ -129,7 +130,7 @@ def conformance_report(lines: DataFrame, schema: StructType) -> DataFrame:
     """Per extract date and declared field, how values arrive and how many fail to convert."""
     name, kind, text = F.col("column_name"), F.col("kind"), F.col("text")
     lost = F.lit(False)
-    for declared in schema:
+    for declared in (field for field in schema if field.dataType != StringType()):
         lost |= (name == declared.name) & json.converted(text, declared.dataType).isNull()
     counts = {
         "null_count": kind.isNull(),

@@ -131,10 +131,13 @@ def retention_actions(dates: DataFrame, recent_days: int = 7) -> DataFrame:
 
 
 def preview(df: DataFrame, n: int = 20, column: str = PROCESS_DATE) -> DataFrame:
-    """The first ``n`` rows, newest date first and then by every other column, with ``position``.
+    """The first ``n`` dated rows, newest first and then by every other column, numbered.
 
-    Each task keeps only its own first ``n``, so nothing is sorted whole.
+    The date column alone tells how far back those rows reach, so older snapshots are pruned.
+    Each task then keeps only its own first ``n``, and nothing is sorted whole.
     """
-    order_by = [F.desc(column), *[F.asc_nulls_last(name) for name in df.columns if name != column]]
-    first = df.orderBy(*order_by).limit(n)
+    day = F.col(column)
+    oldest_needed = df.select(day).orderBy(day.desc()).limit(n).agg(F.min(day)).scalar()
+    order_by = [day.desc(), *[F.asc_nulls_last(name) for name in df.columns if name != column]]
+    first = df.where(day >= oldest_needed).orderBy(*order_by).limit(n)
     return first.select(F.row_number().over(Window.orderBy(*order_by)).alias("position"), "*")

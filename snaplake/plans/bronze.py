@@ -106,7 +106,8 @@ def _replace_extracts(destination: str, published: DataFrame, lines: DataFrame)
         earlier = lookup_join(store.read(dates), published, EXTRACT, "left")
         kept = earlier.where(F.col("outcome").isNull()).drop("outcome")
         store.rewrite(kept.unionByName(lines), dates)
-    bronze_table(spark, destination).replace(store.read(dates).select("extract_date", "line"), dates)
+    published_lines = store.read(dates).select("extract_date", "line")
+    bronze_table(spark, destination).replace(published_lines, dates)
 
 
 def _of_date(log: DataFrame, extract_date: date | str | None) -> DataFrame:

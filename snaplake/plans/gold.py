@@ -80,7 +80,8 @@ def publish_guarded(history: DataFrame, destination: str, keys: Sequence[str]) -
     gold = counted.withColumnRenamed(PROCESS_DATE, "source_date").join(
         F.broadcast(verdicts.select(PROCESS_DATE, "source_date")), "source_date"
     )
-    written = write_gold(gold.select(*keys, "count", "source_date", PROCESS_DATE), destination, keys)
+    gold = gold.select(*keys, "count", "source_date", PROCESS_DATE)
+    written = write_gold(gold, destination, keys)
     sizes = written.read().groupBy(PROCESS_DATE).agg(F.count("*").alias("gold_rows"))
     return verdicts.join(sizes, PROCESS_DATE)
 

@@ -11,7 +11,7 @@ from snaplake.collection import BREWERIES, Collection
 from snaplake.operators import changes
 from snaplake.operators.snapshots import PROCESS_DATE, at_date, distinct_dates
 from snaplake.sources.dated import DatedTable
-from snaplake.sources.files import staged
+from snaplake.sources.files import staged_briefly
 from snaplake.sources.state import StateTable
 
 
@@ -57,10 +57,8 @@ class VersionHistory:
             self._store(changes.versions(snapshots, fields, key), days)
             return
         for day in days:
-            snapshot = at_date(snapshots, day)
-            self._store(
-                changes.advance_versions(self._open.read(), snapshot, F.lit(day), fields, key), [day]
-            )
+            current, snapshot = self._open.read(), at_date(snapshots, day)
+            self._store(changes.advance_versions(current, snapshot, F.lit(day), fields, key), [day])
 
     def read(self) -> DataFrame:
         merged = self.merged_through() or date.min
@@ -70,9 +68,9 @@ class VersionHistory:
 
     def _store(self, versions: DataFrame, days: list[date]) -> None:
         # Readers ignore the newly closed versions until the open ones have been switched too.
-        versions = staged(versions)
-        self._closed.replace(versions, days)
-        self._open.write(versions.where(F.col("valid_to").isNull()), days[-1].toordinal())
+        with staged_briefly(versions) as rows:
+            self._closed.replace(rows, days)
+            self._open.write(rows.where(F.col("valid_to").isNull()), days[-1].toordinal())
 
 
 @dataclass(frozen=True)

@@ -30,9 +30,9 @@ def compact(table: DatedTable, max_rows: int = MAX_ROWS_PER_FILE) -> None:
     """
     table.recover()
     day = table.date_column
-    folders = file_sizes(table.read(), day).groupBy(day).agg(
-        ((F.count("*") > ceil_div(F.sum("rows"), max_rows)) | (F.max("rows") > max_rows)).alias("due")
-    )
+    fewest = ceil_div(F.sum("rows"), max_rows)
+    is_due = (F.count("*") > fewest) | (F.max("rows") > max_rows)
+    folders = file_sizes(table.read(), day).groupBy(day).agg(is_due.alias("due"))
     due = [row[day] for row in folders.where("due").collect()]
     if not due:
         return
@@ -41,9 +41,9 @@ def compact(table: DatedTable, max_rows: int = MAX_ROWS_PER_FILE) -> None:
         earlier = Window.partitionBy(day).orderBy("_file")
         first_number = F.sum("rows").over(earlier) - F.col("rows")
         offsets = file_sizes(rows, day).select(day, "_file", first_number.alias("_offset"))
-        placed = rows.withColumns({"_file": F.input_file_name(), "_row": F.col("_metadata.row_index")})
+        origin = {"_file": F.input_file_name(), "_row": F.col("_metadata.row_index")}
         target = floor_div(F.col("_offset") + F.col("_row"), max_rows)
-        numbered = placed.join(files.staged(offsets), [day, "_file"])
+        numbered = rows.withColumns(origin).join(files.staged(offsets), [day, "_file"])
         return numbered.repartition(day, target).drop("_file", "_row", "_offset")
 
     table.rewrite(table.read(due, all_columns=True), arrange=pack, maxRecordsPerFile=max_rows)
@@ -53,7 +53,8 @@ def apply_retention(table: DatedTable, archive: str, recent_days: int = 7) -> Da
     """Thin out the history, keeping recent days and the last snapshot of each earlier week.
 
     Dropped folders are moved under ``archive``, so a wrong policy can be undone; expiring the
-    archive is left to the storage. Kept folders are not touched.
+    archive is left to the storage. A date that the archive already holds is an error. Kept
+    folders are not touched.
 
     Returns each snapshot's ``action`` and its ``rows_before``.
     """

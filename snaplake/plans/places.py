@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaplake.collection import BREWERIES
+from snaplake.functions.geo import POSITION
 from snaplake.functions.text import match_key, phone_key
 from snaplake.operators import counts, learning, snapshots
 from snaplake.operators.components import clusters
 from snaplake.operators.learning import PAIR
-from snaplake.operators.locations import POSITION
 from snaplake.operators.matching import star_edges
 from snaplake.operators.quality import clean_listings
 from snaplake.operators.snapshots import PROCESS_DATE
@@ -24,24 +24,19 @@ def resolve_places(listings: DataFrame, reviews: DataFrame, min_score: float = 0
     candidates, and a model trained on the reviewed pairs decides on them. Where a pair has
     been reviewed, the majority of its verdicts overrules the model.
     """
-    profiles = learning.match_profiles(listings)
-    reviewed = staged(learning.with_evidence(staged(learning.verdict_counts(reviews)), profiles))
     keys = [
         phone_key("phone"),
         match_key("street", "city"),
         match_key("name", "city"),
         match_key(*[F.round(name, 4).cast("string") for name in POSITION]),
     ]
-    # A star edge leads to the lesser id, and a reviewed pair starts with it.
-    candidates = staged(star_edges(listings, keys).select("b", "a").toDF(*PAIR))
-    model = learning.fit_match_model(reviewed)
-    scored = learning.with_score(learning.with_evidence(candidates, profiles), model)
-    edges = (
-        scored.where(F.col("score") >= min_score)
-        .join(reviewed.where(F.col("no") > F.col("yes")), PAIR, "anti")
-        .select(*PAIR)
-        .unionByName(reviewed.where(F.col("yes") > F.col("no")).select(*PAIR))
-    )
+    candidates = star_edges(listings, keys).withColumn("is_candidate", F.lit(True))
+    pairs = candidates.join(learning.verdict_counts(reviews), PAIR, "full").fillna(0)
+    pairs = learning.with_evidence(pairs, listings)
+    scored = learning.with_score(pairs, learning.fit_match_model(pairs))
+    yes, no = F.col("yes"), F.col("no")
+    likely = F.col("is_candidate") & (F.col("score") >= min_score)
+    edges = scored.where((yes > no) | ((yes == no) & likely))
     return clusters(listings.select("id", F.col("id").alias("node")), edges)
 
 

@@ -50,9 +50,9 @@ class Lake:
         """Per layer and dated folder, the rows it holds and the records they stand for."""
 
         def measure(layer: str, table: DatedTable, records_per_row: Column) -> DataFrame:
-            return table.read().groupBy(
-                F.lit(layer).alias("layer"), F.col(table.date_column).alias("folder_date")
-            ).agg(F.count("*").alias("row_count"), F.sum(records_per_row).alias("record_count"))
+            keys = F.lit(layer).alias("layer"), F.col(table.date_column).alias("folder_date")
+            sizes = F.count("*").alias("row_count"), F.sum(records_per_row).alias("record_count")
+            return table.read().groupBy(*keys).agg(*sizes)
 
         return (
             measure("bronze", self.bronze, F.json_array_length("line"))
@@ -105,7 +105,6 @@ class Refresh:
                 try:
                     self.run_day(extract_date)
                 except MissingColumnsError as problem:
-                    log.warning("The extract of %s was rejected. %s", extract_date, problem)
                     rejected[extract_date] = problem
         return rejected
 

@@ -4,6 +4,7 @@ The declared fields have the same types on every date. Further keys are carried
 so they cannot clash in type from one day to the next either.
 """
 
+import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -26,6 +27,8 @@ from snaplake.sources.dated import DatedTable, bronze_table
 from snaplake.sources.files import staged
 from snaplake.sources.inputs import small_frame
 
+log = logging.getLogger(__name__)
+
 _RESERVED = (PROCESS_DATE, "extract_date", "pos")
 
 
@@ -50,8 +53,7 @@ class SilverLoader:
 
     def load(self, lines: DataFrame, extract_date: date, process_date: date) -> None:
         """Replace one snapshot, or raise the reason for rejecting it before any write."""
-        for problem in self.load_all(lines, {process_date: extract_date}).values():
-            raise problem
+        _raise_first(self.load_all(lines, {process_date: extract_date}))
 
     def load_all(
         self,
@@ -63,7 +65,10 @@ class SilverLoader:
         if profiles is None:
             profiles = extract_profiles(lines, sorted(set(runs.values())))
         problems = {day: self.problem_with(profiles[source]) for day, source in runs.items()}
-        accepted = [day for day, problem in problems.items() if problem is None]
+        rejected = {day: problem for day, problem in problems.items() if problem is not None}
+        for day, problem in rejected.items():
+            log.warning("The extract of %s is rejected. %s", runs[day], problem)
+        accepted = [day for day in runs if day not in rejected]
         fields = self.collection.fields
         keys = set().union(*(profiles[runs[day]].keys for day in accepted))
         names = extra_column_names(keys.difference(fields), [*fields, *_RESERVED])
@@ -78,7 +83,7 @@ class SilverLoader:
             self.silver.replace_date(rows.drop("pos"), day)
 
         for_each(self.silver.spark, accepted, write)
-        return {day: problem for day, problem in problems.items() if problem is not None}
+        return rejected
 
     def problem_with(self, profile: ExtractProfile) -> ValueError | None:
         """Why an extract may not become a snapshot, if there is a reason."""
@@ -187,8 +192,7 @@ def load_with_quarantine(loader: SilverLoader, lines: DataFrame, quarantine: str
     set_aside = lines.join(unsound, LINE)
     table = DatedTable(lines.sparkSession, quarantine, "extract_date", set_aside.schema)
     table.replace(set_aside, dates)
-    for problem in loader.load_all(lines.join(unsound, LINE, "anti"), scheduled_runs(dates)).values():
-        raise problem
+    _raise_first(loader.load_all(lines.join(unsound, LINE, "anti"), scheduled_runs(dates)))
     return table
 
 
@@ -209,3 +213,8 @@ def extra_column_usage(silver: DatedTable, declared: StructType) -> DataFrame:
         .select(PROCESS_DATE, "row_count", F.inline("entries"))
         .select(PROCESS_DATE, "column_name", "row_count", "filled_count")
     )
+
+
+def _raise_first(rejected: Mapping[date, ValueError]) -> None:
+    if rejected:
+        raise rejected[min(rejected)]

@@ -14,7 +14,7 @@ PROFILED_COLUMNS = ("name", "phone", "website_url", "postal_code", "city", "coun
 def approx_weekly_distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct listings per country, by week and for all time, from stored daily sketches."""
     summaries = estimates.id_summaries(silver_history(spark, data_dir))
-    stored = lay_out(summaries.hint("rebalance", "process_date"), scratch_folder(spark, "summaries"))
+    stored = lay_out(summaries.hint("rebalance", "process_date"), scratch_folder(spark, "sketches"))
     return estimates.weekly_distinct_ids(stored.read())
 
 

@@ -6,7 +6,7 @@ from snaplake.collection import BREWERIES
 from snaplake.operators import pagination, traffic
 from snaplake.operators.records import records
 from snaplake.plans import bronze
-from snaplake.queries.tables import FIELDS, page_responses, response_logs
+from snaplake.queries.tables import page_responses, response_logs
 from snaplake.sources.files import scratch_folder
 from snaplake.sources.inputs import read_table
 
@@ -32,7 +32,7 @@ def paged_scan_skip_failed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed records with their page and position, passing over pages that failed."""
     responses = page_responses(spark, data_dir)
     lines = pagination.scan_skipping_failures(_totals(spark, data_dir), responses)
-    return records(lines, BREWERIES.schema).select("feed_id", "extract_date", "page", "pos", *FIELDS)
+    return _feed_first(records(lines, BREWERIES.schema))
 
 
 def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:

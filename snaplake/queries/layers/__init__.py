@@ -146,8 +146,8 @@ def layer_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counts_at_latest_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of the snapshot dated like Bronze's latest extract, numbered in report order."""
-    extracts = lines.with_content(bronze_layer(spark, data_dir).read())
-    snapshot = snapshots.at_latest_of(silver_layer(spark, data_dir).read(), extracts, "extract_date")
+    latest = bronze_layer(spark, data_dir).latest_date(matching=lines.has_content())
+    snapshot = silver_layer(spark, data_dir).read([latest] if latest else [])
     counted = counts.count_by(snapshot, [*GOLD_KEYS, PROCESS_DATE])
     return with_position(counted, counts.report_order(GOLD_KEYS)).select(
         "position", *GOLD_KEYS, "count", F.col(PROCESS_DATE).alias("latest_date")
@@ -166,8 +166,8 @@ def snapshot_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     table.replace(history, maxRecordsPerFile=_small_file_rows(history))
     maintenance.compact(table)
     compacted = table.read()
-    file_counts = maintenance.file_sizes(compacted).groupBy(PROCESS_DATE).count()
-    return file_counts.toDF(PROCESS_DATE, "file_count").join(snapshots.sizes(compacted), PROCESS_DATE)
+    files = maintenance.file_sizes(compacted).groupBy(PROCESS_DATE).count()
+    return files.toDF(PROCESS_DATE, "file_count").join(snapshots.sizes(compacted), PROCESS_DATE)
 
 
 def snapshot_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,9 +175,8 @@ def snapshot_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     table = silver_layer(spark, data_dir)
     plan = maintenance.apply_retention(table, scratch_folder(spark, "archive"))
     after = table.read().groupBy(PROCESS_DATE).agg(F.count("*").alias("rows_after"))
-    return plan.join(after, PROCESS_DATE, "left").select(
-        PROCESS_DATE, "action", "rows_before", F.coalesce("rows_after", F.lit(0)).alias("rows_after")
-    )
+    report = plan.join(after, PROCESS_DATE, "left").fillna(0)
+    return report.select(PROCESS_DATE, "action", "rows_before", "rows_after")
 
 
 def silver_by_country(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,4 +8,5 @@ WITH extras AS (
     SELECT extract_date, column_name, count(kind) AS filled FROM raw_values GROUP BY ALL
 )
 SELECT extract_date - 1 AS process_date, column_name, row_count, coalesce(filled, 0) AS filled_count
-FROM sizes CROSS JOIN extras LEFT JOIN filled USING (extract_date, column_name)
+FROM (SELECT *, unnest((SELECT list(column_name) FROM extras)) AS column_name FROM sizes)
+LEFT JOIN filled USING (extract_date, column_name)

@@ -75,4 +75,5 @@ def _points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _publish_places(spark: SparkSession, data_dir: str) -> tuple[DatedTable, DatedTable]:
     reviews, folder = read_table(spark, data_dir, "match_reviews"), scratch_folder(spark, "places")
-    return publish_places(newest_rows(spark, data_dir), reviews, f"{folder}/places", f"{folder}/gold")
+    snapshot = newest_rows(spark, data_dir)
+    return publish_places(snapshot, reviews, f"{folder}/places", f"{folder}/gold")

@@ -12,7 +12,8 @@ from snaplake.sources.files import scratch_folder
 
 def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the newest snapshot with uniform text, types, phone numbers and coordinates."""
-    return curation.publish_clean(newest_rows(spark, data_dir), scratch_folder(spark, "clean")).read()
+    snapshot, destination = newest_rows(spark, data_dir), scratch_folder(spark, "clean")
+    return curation.publish_clean(snapshot, destination).read()
 
 
 def listing_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ SELECT extract_date, field AS column_name,
        count(*) FILTER (type <> 'NULL' AND ((field = 'latitude' AND latitude IS NULL)
                                             OR (field = 'longitude' AND longitude IS NULL))) AS lost_count
 FROM (
-    SELECT extract_date, field, latitude, longitude, json_type(object, '$.' || field) AS type
-    FROM raw_records CROSS JOIN record_fields
+    SELECT *, json_type(object, '$.' || field) AS type
+    FROM (SELECT *, unnest((SELECT list(field) FROM record_fields)) AS field FROM raw_records)
 )
 GROUP BY extract_date, field

@@ -2,10 +2,10 @@ WITH groups AS (
     SELECT *, row_number() OVER (ORDER BY brewery_type, country) AS number
     FROM (SELECT DISTINCT brewery_type, country FROM silver_listings)
 ), series AS MATERIALIZED (
-    SELECT number, d.process_date - max(d.process_date) OVER () AS x, CAST(coalesce(count, 0) AS DOUBLE) AS y
-    FROM groups g CROSS JOIN snapshot_dates d
+    SELECT number, day - max(day) OVER () AS x, CAST(coalesce(count, 0) AS DOUBLE) AS y
+    FROM (SELECT *, unnest((SELECT list(process_date) FROM snapshot_dates)) AS day FROM groups) g
     LEFT JOIN snapshot_counts c
-      ON c.process_date = d.process_date
+      ON c.process_date = day
      AND c.brewery_type IS NOT DISTINCT FROM g.brewery_type AND c.country IS NOT DISTINCT FROM g.country
 ), slopes AS (
     SELECT number, coalesce(median((b.y - a.y) / (b.x - a.x)) FILTER (a.x < b.x), 0) AS slope

@@ -36,7 +36,8 @@ def stream_page_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn raw lines into Silver rows as files land, each exactly once."""
-    job = SilverAppender(spark, scratch_folder(spark, "silver"), scratch_folder(spark, "quarantine"))
+    folder = scratch_folder(spark, "lake")
+    job = SilverAppender(spark, f"{folder}/silver", f"{folder}/quarantine")
     rows = replay(job, raw_lines(spark, data_dir))
     return rows.select(PROCESS_DATE, "feed_id", "line_no", "pos", *FIELDS)
 

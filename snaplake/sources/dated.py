@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
@@ -59,23 +59,24 @@ class DatedTable:
             reader = reader.schema(self._dated(self.schema))
         return reader.load(paths)
 
-    def latest_date(self, as_of: date | str | None = None) -> date | None:
-        """The newest date that holds rows, at most ``as_of``. Older folders are not opened."""
+    def latest_date(
+        self, as_of: date | str | None = None, matching: Column | None = None
+    ) -> date | None:
+        """The newest date up to ``as_of`` that holds any row, or one ``matching`` a condition.
+
+        Folders are tried from the newest back, so older ones are not even listed.
+        """
         limit = date.max if as_of is None else as_date(as_of)
-        candidates = (day for day in reversed(self.dates()) if day <= limit)
-        return next((day for day in candidates if self.has_rows(day)), None)
+        for day in reversed(self.dates()):
+            if day <= limit and not self._probe(day, matching).isEmpty():
+                return day
+        return None
 
     def latest(self, as_of: date | str | None = None) -> DataFrame:
         """Every row of :meth:`latest_date`."""
         newest = self.latest_date(as_of)
         return self.read([] if newest is None else [newest])
 
-    def has_rows(self, day: date | str) -> bool:
-        if not files.exists(self.spark, self.folder(day)):
-            return False
-        no_columns = self.spark.read.format(self.file_format).schema(StructType())
-        return not no_columns.load(self.folder(day)).isEmpty()
-
     def append(self, df: DataFrame) -> None:
         self._writer(df).mode("append").save(self.root)
 
@@ -127,6 +128,11 @@ class DatedTable:
                 self.replace(self.spark.read.parquet(f"{pending}/rows"))
                 files.touch(self.spark, f"{pending}/done")
 
+    def _probe(self, day: date, matching: Column | None) -> DataFrame:
+        if matching is not None:
+            return self.read([day]).where(matching)
+        return self.spark.read.format(self.file_format).schema(StructType()).load(self.folder(day))
+
     def _writer(self, df: DataFrame) -> DataFrameWriter:
         dated = df.where(F.col(self.date_column).isNotNull())
         return dated.write.format(self.file_format).partitionBy(self.date_column)

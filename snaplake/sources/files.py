@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,12 +82,25 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder.path
 
 
-def staged(df: DataFrame, label: str = "stage") -> DataFrame:
+def staged(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, into shared storage, and read it from there.
 
     Unlike a cache, the copy survives lost executors and cuts the lineage. It also tells the
     planner the true size, so that a small result is broadcast and a large one is not.
     """
-    path = f"{scratch_folder(df.sparkSession, label)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _copied(df, scratch_folder(df.sparkSession, "stage"))
+
+
+@contextmanager
+def staged_briefly(df: DataFrame) -> Iterator[DataFrame]:
+    """As :func:`staged`, but removing the copy after the block, as long-running jobs must."""
+    folder = OwnFolder(df.sparkSession, shared_folder(df.sparkSession), "stage")
+    try:
+        yield _copied(df, folder.path)
+    finally:
+        folder.remove()
+
+
+def _copied(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(f"{folder}/rows")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")

@@ -20,7 +20,7 @@ from snaplake.operators.pagination import EXTRACT, PAGE
 from snaplake.operators.snapshots import distinct_dates
 from snaplake.plans.bronze import page_table
 from snaplake.sources.dated import DatedTable
-from snaplake.sources.files import staged
+from snaplake.sources.files import staged_briefly
 
 
 @dataclass(frozen=True)
@@ -41,22 +41,23 @@ class PageLanding:
         table.recover()
         stored = table.read(distinct_dates(responses, "extract_date"))
         good = pagination.judged(responses).where(F.col("record_count") > 0)
-        winners = staged(
+        late = F.col("stored").isNotNull()
+        improvements = (
             good.groupBy(*PAGE)
             .agg(F.min("attempt").alias("attempt"))
             .join(stored.select(*PAGE, F.col("attempt").alias("stored")), PAGE, "left")
-            .where(F.col("stored").isNull() | (F.col("attempt") < F.col("stored")))
+            .where(~late | (F.col("attempt") < F.col("stored")))
         )
-        late = F.col("stored").isNotNull()
-        outdated = dict(winners.groupBy("extract_date").agg(F.bool_or(late)).collect())
-        to_rewrite = [day for day, is_outdated in outdated.items() if is_outdated]
-        rewritten = F.col("extract_date").isin(to_rewrite)
-        lines = pagination.with_line(winners, responses)
-        if to_rewrite:
-            kept = stored.where(rewritten).join(winners, PAGE, "anti")
-            table.rewrite(kept.unionByName(lines.where(rewritten)))
-        if len(to_rewrite) < len(outdated):
-            table.append(lines.where(~rewritten))
+        with staged_briefly(improvements) as winners:
+            outdated = dict(winners.groupBy("extract_date").agg(F.bool_or(late)).collect())
+            to_rewrite = [day for day, is_outdated in outdated.items() if is_outdated]
+            rewritten = F.col("extract_date").isin(to_rewrite)
+            lines = pagination.with_line(winners, responses)
+            if to_rewrite:
+                kept = stored.where(rewritten).join(winners, PAGE, "anti")
+                table.rewrite(kept.unionByName(lines.where(rewritten)))
+            if len(to_rewrite) < len(outdated):
+                table.append(lines.where(~rewritten))
 
     def read(self) -> DataFrame:
         return page_table(self.spark, self.root).read()
@@ -80,13 +81,11 @@ class ExtractProgress:
 
     def apply(self, arrivals: DataFrame) -> None:
         seen, dates = _remember(arrivals, f"{self.root}/_arrivals", "extract_date")
+        due_pages = ceil_div(F.min_by("total", "attempt"), self.collection.page_size)
         totals = (
             seen.dropna(subset="total")
             .groupBy(*EXTRACT)
-            .agg(
-                ceil_div(F.min_by("total", "attempt"), self.collection.page_size).alias("due_pages"),
-                F.min_by("logged_at", "attempt").alias("sized_at"),
-            )
+            .agg(due_pages.alias("due_pages"), F.min_by("logged_at", "attempt").alias("sized_at"))
             .where(F.col("due_pages") > 0)
         )
         pages = seen.dropna(subset="page").groupBy(*PAGE).agg(F.min("logged_at").alias("arrival"))

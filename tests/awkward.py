@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from snaplake import BREWERIES
 
 TEXT, LONG, INT, DAY, MOMENT = pa.string(), pa.int64(), pa.int32(), pa.date32(), pa.timestamp("us")
+FLAG = pa.bool_()
 _EXTRACT = {"feed_id": LONG, "extract_date": DAY}
 _ANSWER = {"attempt": LONG, "status": INT, "body": TEXT}
 _TIMES = {"requested_at": MOMENT, "logged_at": MOMENT}
@@ -23,7 +24,7 @@ SCHEMAS = {
     "page_responses": _EXTRACT | {"page": LONG} | _ANSWER | {"elapsed_ms": INT} | _TIMES,
     "bronze_lines": _EXTRACT | {"line_no": LONG, "line": TEXT},
     "silver_listings": _LISTING | {"process_date": DAY},
-    "match_reviews": {"review_id": LONG, "left_id": TEXT, "right_id": TEXT, "same_place": pa.bool_()},
+    "match_reviews": {"review_id": LONG, "left_id": TEXT, "right_id": TEXT, "same_place": FLAG},
     "run_requests": {
         "run_id": LONG,
         "requested_at": MOMENT,
@@ -41,13 +42,16 @@ API_DATES = [date(2025, 6, 29), date(2025, 7, 3)]
 BEFORE_CLOCK_CHANGE = datetime(2025, 3, 9, 1, 59, 57)
 
 _IDS = [f"id-{number:02}" for number in range(45)] + ["", " ", "ID-01", "\U0001f37a", "\uffee"]
+_TWO_SPELLINGS = ["\u00cele/d'O", "I\u0302le/d'O"]
+_SIMILAR_NAMES = ["Fox Ales", "fox ale", "Fix Ales", "F\u00f6x Al\u00e9s", "Fox\tAles\n"]
+_UNUSABLE_PHONES = ["0000000", "123456", "n/a", "\u0661\u0662" * 4]
 _VALUES = {
     "brewery_type": ["micro", "Micro", " micro ", "micro\u00a0", "closed", "bar", "", " ", None],
-    "country": ["Ay", "Ay", "ay", "Ay ", "Île/d'O", "I\u0302le/d'O", "..", "a=b%20", "x" * 300, "", None],
+    "country": ["Ay", "Ay", "ay", "Ay ", *_TWO_SPELLINGS, "..", "a=b%20", "x" * 300, "", None],
     "city": ["Oak", "Oak", " oak", "Elm  Bay", "Elm Bay", "", None],
-    "name": ["Fox Ales", "fox ale", "Fix Ales", "Föx Älés", "Fox\tAles\n", "F", "\U0001f37a", " ", None],
+    "name": [*_SIMILAR_NAMES, "F", "\U0001f37a", " ", None],
     "street": ["1 High St", "1  high st ", "2 Low Rd", "", None, *[f"{n} Lane" for n in range(40)]],
-    "phone": ["(012) 345-6789", "0123456789", "0000000", "123456", "n/a", "\u0661\u0662\u0663\u0664\u0665\u0666\u0667\u0668", *[None] * 30],
+    "phone": ["(012) 345-6789", "0123456789", *_UNUSABLE_PHONES, *[None] * 30],
     "website_url": [
         " HTTP://WWW.a.example:80/x",
         "a.example?q",
@@ -74,12 +78,14 @@ _POSITIONS = [
     (None, 5.0),
     (None, None),
 ]
-_RAW_COORDINATES = [12.5, -7, "12.5", "-1e1", "", "N/A", "1,5", " 1.5", "NaN", "1d", "+1", True, None]
+_NOT_NUMBERS = ["", "N/A", "1,5", " 1.5", "NaN", "1d", "+1", True]
+_RAW_COORDINATES = [12.5, -7, "12.5", "-1e1", *_NOT_NUMBERS, None]
 _EXTRAS = {
     "rating": [4, 4.5, None],
     "Rating": ["good", ""],
     "a.b `c`": [[1, 2], []],
     "owner": [{"name": "x"}, None],
+    'say " ': ["true", "[", " ", '" '],
     "pos": [1, ""],
     "process_date": [True],
 }

@@ -8,7 +8,7 @@ def run(command: str) -> None:
     main(command.split())
 
 
-def test_the_three_stages_equal_a_refresh(spark, root):
+def test_the_three_stages_equal_a_refresh(spark, root, capsys):
     for name, log in zip(("meta", "pages"), api(spark, {1: [page("a", "b", country="Ay")]})):
         log.write.parquet(f"{root}/{name}")
     logs = f"--meta {root}/meta --responses {root}/pages --extract-date 2025-07-02"
@@ -20,6 +20,15 @@ def test_the_three_stages_equal_a_refresh(spark, root):
     run(f"refresh {logs} --lake {root}/lake --on-failed-page withhold")
     for gold in ("gold", "lake/gold"):
         assert bag(spark.read.parquet(f"{root}/{gold}")) == {(None, "Ay", 2, DAY_1): 1}
+    for layer, dates in (("bronze", "extract_date: 2025-07-02"), ("gold", "process_date: 2025-07")):
+        run(f"show --table {root}/{layer}")
+        shown = capsys.readouterr().out
+        assert dates in shown and "Ay|" in shown
+
+
+def test_a_pull_that_gets_no_answer_logs_its_attempts(spark, root):
+    run(f"pull --base-url ftp://a.example --logs {root} --extract-date 2025-07-02 --attempts 1")
+    assert bag(spark.read.parquet(f"{root}/meta_responses"), "attempt", "status") == {(1, None): 1}
 
 
 def test_a_query_result_can_be_stored(spark, root, sample_dir):

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
 from snaplake.functions import json as json_functions
+from snaplake.functions.json import ANY_OBJECT, text_fields
+from snaplake.operators import shapes
 from snaplake.operators.records import conform, extra_column_names, records, with_page
 from snaplake.sources.inputs import small_frame
 from tests.builders import bag, lines
@@ -39,9 +41,11 @@ def strict_loads(text: str):
         return None
 
 
-@pytest.mark.parametrize("object_type", [json_functions.ANY_OBJECT, json_functions.text_fields("a")])
-def test_pages_are_recognised_like_a_strict_parser_would(spark, object_type):
-    parsed = with_page(lines(spark, damaged_texts(3000)), object_type)
+@pytest.mark.parametrize("marked", [False, True])
+@pytest.mark.parametrize("object_type", [ANY_OBJECT, text_fields(["a"]), text_fields([])])
+def test_pages_are_recognised_like_a_strict_parser_would(spark, object_type, marked):
+    line = json_functions.with_marked_strings(F.col("line")) if marked else F.col("line")
+    parsed = with_page(lines(spark, damaged_texts(3000)), object_type, line)
     verdicts = parsed.select("line", F.array_size("objects"), json_functions.is_json(F.col("line")))
     for text, size, is_json in verdicts.collect():
         wrapped = strict_loads(text)
@@ -82,6 +86,15 @@ def test_a_bad_value_affects_no_other_field_or_record(spark):
     }
 
 
+def test_the_last_value_of_a_repeated_key_counts_once(spark):
+    raw = lines(spark, ['[{"n": "x", "big": 123456789012345678901234567890123456789012, "n": 1}]'])
+    assert bag(records(raw, text_fields(["n"])), "n") == {"1": 1}
+    assert bag(shapes.inferred_schema(raw).drop("extract_date")) == {
+        ("n", "bigint", 1): 1,
+        ("big", "bigint", 1): 1,
+    }
+
+
 def test_records_take_any_declared_type(spark):
     schema = StructType.fromDDL("n bigint, ok boolean, day date, tags array<string>")
     text = '[{"n": "12", "ok": true, "day": "2025-07-01", "tags": ["a"]}, {"n": "x", "tags": 1}]'
@@ -91,7 +104,8 @@ def test_records_take_any_declared_type(spark):
 
 
 def test_conform_converts_declared_columns_and_keeps_the_others(spark):
-    loose = small_frame(spark, [(7, "1.5", "x"), (8, "1,5", "y")], "id int, lat string, more string")
+    rows = [(7, "1.5", "x"), (8, "1,5", "y")]
+    loose = small_frame(spark, rows, "id int, lat string, more string")
     conformed = conform(loose, StructType.fromDDL("id string, lat double"))
     assert bag(conformed) == {("7", 1.5, "x"): 1, ("8", None, "y"): 1}
 

@@ -41,7 +41,8 @@ def test_retention_archives_what_it_drops_and_is_stable(spark, root):
 
 
 def test_every_country_gets_its_own_folder_and_comes_back_unchanged(spark, root):
-    names = ["Ay", "ay", " Ay", "a/b", "007", "Île", "I\u0302le", "x" * 400, "__HIVE_DEFAULT_PARTITION__"]
+    names = ["Ay", "ay", " Ay", "a/b", "007", "Île", "I\u0302le", "x" * 400]
+    names.append("__HIVE_DEFAULT_PARTITION__")
     snapshot = listings(spark, [record("a", country=name) for name in [*names, "", None]])
     table = maintenance.LocationTable(spark, root, snapshot.schema)
     table.write(snapshot)
@@ -54,8 +55,9 @@ def test_every_country_gets_its_own_folder_and_comes_back_unchanged(spark, root)
 
 
 def test_cleaning_twice_changes_nothing(spark):
-    dirty = record(" a ", name="Cafe\u0301\u00a0 \tX\n", brewery_type="J\u030c", phone="+0 (1) \u0662")
-    once = clean_listings(listings(spark, [dirty | {"latitude": 0.0, "longitude": 0.0}]))
+    dirty = record(" a ", name="Cafe\u0301\u00a0 \tX\n", brewery_type="J\u030c")
+    dirty |= {"phone": "+0 (1) \u0662", "latitude": 0.0, "longitude": 0.0}
+    once = clean_listings(listings(spark, [dirty]))
     assert bag(once, "id", "name", "phone", "latitude") == {("a", "Café X", "01", None): 1}
     assert bag(clean_listings(once)) == bag(once)
 

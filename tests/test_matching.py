@@ -66,7 +66,8 @@ def test_similar_texts_are_exact_and_nearly_complete(spark):
         if sets[a] and sets[b]
     }
     wanted = {(*pair, value) for pair, value in similarity.items() if value >= 0.75}
-    found = bag(matching.similar_texts(small_frame(spark, zip(sets, texts), "id string, text string")))
+    df = small_frame(spark, zip(sets, texts), "id string, text string")
+    found = bag(matching.similar_texts(df))
     assert set(found) <= wanted and set(found.values()) == {1}
     assert all(pair in found for pair in wanted if pair[2] == 1)
     assert len(found) >= 0.97 * len(wanted) > 300

@@ -46,7 +46,7 @@ def test_a_hot_id_is_trimmed_before_the_shuffle(silver, plan_of):
 
 
 @pytest.mark.parametrize("keep_corrupt", [False, True])
-def test_lines_are_parsed_once_in_the_jvm_without_a_shuffle(spark, sample_dir, plan_of, keep_corrupt):
+def test_lines_are_parsed_once_without_a_shuffle(spark, sample_dir, plan_of, keep_corrupt):
     lines = raw_lines(spark, sample_dir)
     plan = plan_of(records.records(lines, BREWERIES.schema, keep_corrupt=keep_corrupt))
     assert plan.count("from_json") == 1

@@ -36,6 +36,19 @@ def test_lookup_join(spark, rows, how):
     assert bag(joined) == bag(rows.join(lookup, "key", how))
 
 
+def test_hot_keys_of_any_type(rows):
+    keys = {
+        "cell": F.struct(F.col("key").alias("x")),
+        "digest": F.col("key").cast("string").cast("binary"),
+        "day": F.date_add(F.lit(DAY_1), "key"),
+        "degrees": F.when(F.col("key") == 0, float("nan")).otherwise(F.col("key") / 3),
+    }
+    keyed = rows.withColumns(keys).drop("key")
+    sizes = keyed.groupBy(*keys).count()
+    joined = skew.lookup_join(keyed, sizes, list(keys), hot_rows=10)
+    assert bag(joined, "count") == {100: 100, 3: 150}
+
+
 def test_pair_join_shares_a_hot_key_among_tasks(rows):
     other = rows.toDF("key", "other")
     joined = skew.pair_join(rows, other, ["key"], hot_rows=10, tiles=4)
@@ -47,7 +60,8 @@ def test_count_up_crosses_blocks(spark):
     last = 2 * skew.NUMBERS_PER_BLOCK + 1
     sizes = small_frame(spark, [(last,), (1,), (0,), (-1,), (None,)], "size bigint")
     numbers = skew.count_up(sizes, F.col("size"), "n")
-    summary = numbers.groupBy("size").agg(F.count("*"), F.count_distinct("n"), F.min("n"), F.max("n"))
+    measures = [measure("n") for measure in (F.count, F.count_distinct, F.min, F.max)]
+    summary = numbers.groupBy("size").agg(*measures)
     assert bag(summary) == {(last, last, last, 1, last): 1, (1, 1, 1, 1, 1): 1}
 
 
