@@ -12,7 +12,7 @@ from snaplake.functions.dates import as_date
 from snaplake.operators.records import records
 from snaplake.operators.snapshots import preview
 from snaplake.plans import bronze, maintenance
-from snaplake.plans.extract import pull_feeds
+from snaplake.plans.extract import Extractor
 from snaplake.plans.gold import silver_to_gold
 from snaplake.plans.refresh import Lake, Refresh
 from snaplake.plans.silver import bronze_to_silver
@@ -43,7 +43,11 @@ def _pull(spark: SparkSession, args: argparse.Namespace) -> None:
         feeds = spark.read.parquet(args.feeds)
     else:
         feeds = small_frame(spark, enumerate(args.base_url), "feed_id bigint, base_url string")
-    pull_feeds(feeds, args.logs, args.extract_date, policy=policy)
+    extractor = Extractor(feeds, args.logs, policy=policy)
+    if args.missing_only:
+        extractor.refetch(args.extract_date)
+    else:
+        extractor.pull(args.extract_date)
 
 
 def _bronze(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -119,6 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     feeds = pull.add_mutually_exclusive_group(required=True)
     feeds.add_argument("--feeds", help="a Parquet table of feed_id and base_url")
     feeds.add_argument("--base-url", action="append", help="one feed's host; may be repeated")
+    pull.add_argument("--missing-only", action="store_true", help="complete an earlier pull")
     policy = FetchPolicy()
     pull.add_argument("--rate", type=float, default=policy.requests_per_second, help="per second")
     pull.add_argument("--workers", type=int, default=policy.workers)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from snaplake.functions.text import folded, host_of, null_if_empty, squeezed
 from snaplake.operators.ranking import top_per_group
-from snaplake.operators.skew import lookup_join
+from snaplake.operators.skew import lookup_join, spread
 from snaplake.operators.snapshots import (
     PROCESS_DATE,
     compared_with_previous,
@@ -170,7 +170,8 @@ def trend_forecast(history: DataFrame, keys: Sequence[str], horizon_days: int =
     ahead = F.transform("points", lambda at: at.y + F.col("slope") * (horizon_days - at.x))
     forecast = _median(F.col("ahead"))
     return (
-        series.withColumn("points", F.transform(xs, point))
+        spread(series, *keys)
+        .withColumn("points", F.transform(xs, point))
         .withColumn("slopes", F.sort_array(F.flatten(F.transform("points", slopes_to))))
         .withColumn("slope", F.coalesce(_median(F.col("slopes")), F.lit(0.0)))
         .withColumn("ahead", F.sort_array(ahead))

@@ -48,14 +48,19 @@ def collection_url(collection: Collection) -> Column:
     return F.concat(base, F.lit(collection.endpoint))
 
 
+def page_url(collection: Collection) -> Column:
+    """The address of ``page`` on the host ``base_url``."""
+    size = F.lit(f"&per_page={collection.page_size}")
+    return F.concat(collection_url(collection), F.lit("?page="), "page", size)
+
+
 def page_manifest(totals: DataFrame, feeds: DataFrame, collection: Collection) -> DataFrame:
     """One row per page to request, with its ``url`` and ``expected_records``."""
     extracts = totals.join(feeds.select("feed_id", "base_url"), "feed_id", "left")
-    size, page = collection.page_size, F.col("page")
-    url = F.concat(collection_url(collection), F.lit("?page="), page, F.lit(f"&per_page={size}"))
-    expected = F.least(F.col("total") - (page - 1) * size, F.lit(size)).cast("int")
+    size = collection.page_size
+    expected = F.least(F.col("total") - (F.col("page") - 1) * size, F.lit(size)).cast("int")
     return count_up(extracts, F.col("due_pages"), "page").select(
-        *PAGE, url.alias("url"), expected.alias("expected_records")
+        *PAGE, page_url(collection).alias("url"), expected.alias("expected_records")
     )
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snaplake.concurrency import for_each
 from snaplake.operators.quality import clean_listings, with_violations
 from snaplake.operators.snapshots import PROCESS_DATE, distinct_dates
 from snaplake.sources.dated import DatedTable
@@ -16,16 +15,21 @@ def publish_clean(snapshots: DataFrame, destination: str) -> DatedTable:
     return table
 
 
-def quality_gate(history: DataFrame, passed: str, quarantine: str) -> tuple[DatedTable, DatedTable]:
-    """Split every snapshot into its passing rows and the others, which keep their violations."""
+def quality_gate(history: DataFrame, destination: str) -> tuple[DatedTable, DatedTable]:
+    """Split every snapshot into its passing rows and the others, which keep their violations.
+
+    The two tables lie under ``verdict=passed`` and ``verdict=quarantined``, so that one pass
+    writes both. Every date of ``history`` is replaced in both.
+    """
     spark, dates = history.sparkSession, distinct_dates(history)
     checked = with_violations(history)
-    sound = F.col("violations") == ""
-    parts = {passed: checked.where(sound).drop("violations"), quarantine: checked.where(~sound)}
-
-    def write(root: str) -> DatedTable:
-        table = DatedTable(spark, root, PROCESS_DATE, parts[root].schema)
-        table.replace(parts[root], dates)
-        return table
-
-    return tuple(for_each(spark, parts, write))
+    passed = DatedTable(spark, f"{destination}/verdict=passed", schema=history.schema)
+    quarantine = DatedTable(spark, f"{destination}/verdict=quarantined", schema=checked.schema)
+    verdict = F.when(F.col("violations") == "", "passed").otherwise("quarantined")
+    writer = checked.withColumn("verdict", verdict).write.partitionBy("verdict", PROCESS_DATE)
+    with (
+        passed.emptying_unwritten(dates, checked.schema),
+        quarantine.emptying_unwritten(dates, checked.schema),
+    ):
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(destination)
+    return passed, quarantine

@@ -1,54 +1,78 @@
 """Pulling every feed from the live API into response logs, and on into Bronze."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from snaplake.collection import BREWERIES, Collection
 from snaplake.functions.dates import as_date
 from snaplake.operators import pagination
+from snaplake.operators.skew import lookup_join
 from snaplake.plans.bronze import publish_complete_extracts
 from snaplake.sources.dated import DatedTable
-from snaplake.sources.http import FetchPolicy, Transport, fetch, http_get
+from snaplake.sources.http import LOG_FIELDS, FetchPolicy, Transport, fetch, http_get
 
 
-def pull_feeds(
-    feeds: DataFrame,
-    log_root: str,
-    extract_date: date | str,
-    collection: Collection = BREWERIES,
-    policy: FetchPolicy = FetchPolicy(),
-    transport: Transport = http_get,
-) -> tuple[DataFrame, DataFrame]:
-    """Size and fetch every feed; return the written logs of sizing and of page requests.
+@dataclass(frozen=True)
+class Extractor:
+    """Fetches the ``feeds`` (``feed_id``, ``base_url``) and logs every answer under ``log_root``.
 
     The API may answer differently each time it is asked, so all later steps read these logs.
     A task that is lost fetches its share again, and only one of its attempts is committed.
     """
-    day = as_date(extract_date)
-
-    def logged(name: str, requests: DataFrame, expected: type) -> DataFrame:
-        answers = fetch(requests, expected, policy, transport)
-        table = DatedTable(feeds.sparkSession, f"{log_root}/{name}", "extract_date", answers.schema)
-        table.replace_date(answers, day)
-        return table.read([day])
-
-    meta_url = F.concat(pagination.collection_url(collection), F.lit("/meta"))
-    meta = logged("meta_responses", feeds.select("feed_id", meta_url.alias("url")), dict)
-    totals = pagination.extract_totals(meta, collection.page_size)
-    manifest = pagination.page_manifest(totals, feeds, collection)
-    return meta, logged("page_responses", manifest.select("feed_id", "page", "url"), list)
-
-
-def extract_to_bronze(
-    feeds: DataFrame,
-    destination: str,
-    extract_date: date | str,
-    collection: Collection = BREWERIES,
-    policy: FetchPolicy = FetchPolicy(),
-    transport: Transport = http_get,
-) -> DataFrame:
-    """Pull every feed and publish the complete extracts; return each feed's outcome."""
-    logs = pull_feeds(feeds, f"{destination}/_log", extract_date, collection, policy, transport)
-    return publish_complete_extracts(*logs, destination, extract_date, collection)
+
+    feeds: DataFrame
+    log_root: str
+    collection: Collection = BREWERIES
+    policy: FetchPolicy = FetchPolicy()
+    transport: Transport = http_get
+
+    def pull(self, extract_date: date | str) -> None:
+        """Size every feed and fetch all its pages, replacing the date's logs."""
+        day = as_date(extract_date)
+        url = F.concat(pagination.collection_url(self.collection), F.lit("/meta"))
+        sizings = self.feeds.select("feed_id", url.alias("url"))
+        self._meta_log.replace_date(fetch(sizings, dict, self.policy, self.transport), day)
+        manifest = pagination.page_manifest(self._totals(day), self.feeds, self.collection)
+        requests = manifest.select("feed_id", "page", "url")
+        self._page_log.replace_date(fetch(requests, list, self.policy, self.transport), day)
+
+    def refetch(self, extract_date: date | str) -> None:
+        """Fetch only the pages of an earlier pull that still lack an answer, as later attempts."""
+        day = as_date(extract_date)
+        missing = pagination.refetch_plan(self._totals(day), self._page_log.read([day]))
+        hosts = self.feeds.select("feed_id", "base_url")
+        requests = lookup_join(missing, hosts, ["feed_id"], "left").select(
+            *pagination.PAGE, "attempts", pagination.page_url(self.collection).alias("url")
+        )
+        answers = fetch(requests, list, self.policy, self.transport)
+        numbered = answers.withColumn("attempt", F.col("attempts") + F.col("attempt"))
+        self._page_log.append(numbered.drop("attempts"))
+
+    def logs(self, extract_date: date | str) -> tuple[DataFrame, DataFrame]:
+        """One date's answers to sizing requests and to page requests."""
+        return self._meta_log.read([extract_date]), self._page_log.read([extract_date])
+
+    def to_bronze(self, destination: str, extract_date: date | str) -> DataFrame:
+        """Pull every feed and publish the complete extracts; return each feed's outcome."""
+        self.pull(extract_date)
+        logs = self.logs(extract_date)
+        return publish_complete_extracts(*logs, destination, extract_date, self.collection)
+
+    def _totals(self, day: date) -> DataFrame:
+        return pagination.extract_totals(self._meta_log.read([day]), self.collection.page_size)
+
+    @property
+    def _meta_log(self) -> DatedTable:
+        return self._log("meta_responses", "feed_id bigint")
+
+    @property
+    def _page_log(self) -> DatedTable:
+        return self._log("page_responses", "feed_id bigint, page bigint")
+
+    def _log(self, name: str, keys: str) -> DatedTable:
+        spark, schema = self.feeds.sparkSession, StructType.fromDDL(f"{keys}, {LOG_FIELDS}")
+        return DatedTable(spark, f"{self.log_root}/{name}", "extract_date", schema)

@@ -129,7 +129,7 @@ class Refresh:
                 stage(*dates)
                 files.touch(self.lake.spark, marker)
             except Exception as error:
-                if isinstance(error, MissingColumnsError) or not retries_left:
+                if isinstance(error, ValueError) or not retries_left:
                     raise
                 retries_left -= 1
                 log.warning("Stage %s failed and will be tried again: %s", name, error)

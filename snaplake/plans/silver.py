@@ -4,9 +4,9 @@ The declared fields have the same types on every date. Further keys are carried
 so they cannot clash in type from one day to the next either.
 """
 
+import dataclasses
 import logging
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
 from datetime import date
 from typing import Literal
 
@@ -36,7 +36,7 @@ class CorruptLinesError(ValueError):
     """An extract holds lines that are not pages, and the job was told not to accept any."""
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class SilverLoader:
     """Turns extracts into snapshots of ``silver``.
 
@@ -192,7 +192,10 @@ def load_with_quarantine(loader: SilverLoader, lines: DataFrame, quarantine: str
     set_aside = lines.join(unsound, LINE)
     table = DatedTable(lines.sparkSession, quarantine, "extract_date", set_aside.schema)
     table.replace(set_aside, dates)
-    _raise_first(loader.load_all(lines.join(unsound, LINE, "anti"), scheduled_runs(dates)))
+    # Unsound lines have no keys that the sound ones lack, so the profile can do without the join.
+    sound, profiles = lines.join(unsound, LINE, "anti"), extract_profiles(lines, dates)
+    lenient = dataclasses.replace(loader, corrupt_lines="skip")
+    _raise_first(lenient.load_all(sound, scheduled_runs(dates), profiles))
     return table
 
 

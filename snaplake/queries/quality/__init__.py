@@ -18,8 +18,8 @@ def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every snapshot by basic checks; return the quarantined rows and their violations."""
-    history, folder = silver_history(spark, data_dir), scratch_folder(spark, "gate")
-    _, quarantine = curation.quality_gate(history, f"{folder}/passed", f"{folder}/quarantine")
+    history, destination = silver_history(spark, data_dir), scratch_folder(spark, "gate")
+    _, quarantine = curation.quality_gate(history, destination)
     return quarantine.read().select(PROCESS_DATE, "id", "name", "violations")
 
 

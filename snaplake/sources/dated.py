@@ -1,6 +1,7 @@
 """Tables stored as one folder per date: the shape of Bronze, Silver and Gold."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -86,12 +87,21 @@ class DatedTable:
         The files are staged out of sight and moved in only once every task has succeeded, so
         a write that fails leaves the table as it was.
         """
-        before = {day: files.children(self.spark, self.folder(day)) for day in dates}
         writer = self._writer(df).options(partitionOverwriteMode="dynamic", **options)
-        writer.mode("overwrite").save(self.root)
+        with self.emptying_unwritten(dates, df.schema):
+            writer.mode("overwrite").save(self.root)
+
+    @contextmanager
+    def emptying_unwritten(self, dates: Iterable[date | str], schema: StructType) -> Iterator[None]:
+        """After a successful write in the block, empty those of ``dates`` that it left alone.
+
+        A dynamic overwrite skips the dates for which it has no rows, which would keep stale ones.
+        """
+        before = {day: files.children(self.spark, self.folder(day)) for day in dates}
+        yield
         for day, names in before.items():
             if names and names == files.children(self.spark, self.folder(day)):
-                nothing = empty_frame(self.spark, df.drop(self.date_column).schema)
+                nothing = empty_frame(self.spark, schema).drop(self.date_column)
                 nothing.write.format(self.file_format).mode("overwrite").save(self.folder(day))
 
     def replace_date(self, df: DataFrame, day: date | str) -> None:

@@ -22,7 +22,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Takes a URL and a timeout in seconds, gives status and body, and raises OSError on no answer.
 Transport = Callable[[str, float], tuple[int, str | None]]
 
-_LOG_FIELDS = (
+LOG_FIELDS = (
     "attempt bigint, status int, body string, elapsed_ms int, "
     "requested_at timestamp_ntz, logged_at timestamp_ntz"
 )
@@ -104,7 +104,7 @@ def fetch(
     Requests are dealt out by all their columns, so a large feed is shared by all workers.
     Evaluating the result sends the requests: write it once and work from the copy.
     """
-    schema = StructType([*requests.drop("url").schema, *StructType.fromDDL(_LOG_FIELDS)])
+    schema = StructType([*requests.drop("url").schema, *StructType.fromDDL(LOG_FIELDS)])
     arrow_schema = to_arrow_schema(schema)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snaplake.functions.dates import epoch_micros
-from snaplake.plans.extract import extract_to_bronze
+from snaplake.plans.extract import Extractor
 from snaplake.sources.http import Client, FetchPolicy, fetch, http_get
 from tests.builders import DAY_2, bag, landed_lines, table
 
@@ -76,10 +76,30 @@ def test_feeds_are_fetched_into_bronze(spark, root):
 
     hosts = ["https://a.example", None, "https://down.example"]
     feeds = table(spark, "feeds", [{"feed_id": n, "base_url": url} for n, url in enumerate(hosts)])
-    outcomes = extract_to_bronze(feeds, root, DAY_2, policy=EAGER, transport=made_up_api)
+    extractor = Extractor(feeds, f"{root}/logs", policy=EAGER, transport=made_up_api)
+    outcomes = extractor.to_bronze(f"{root}/bronze", DAY_2)
     assert bag(outcomes, "outcome", "pages_landed") == {("published", 2): 2, ("no_total", 0): 1}
-    assert [json.loads(line)[0]["id"] for line in landed_lines(root)] == [
+    assert [json.loads(line)[0]["id"] for line in landed_lines(f"{root}/bronze")] == [
         f"https://{host}.example/v1/breweries?page={number}&per_page=50"
         for host in ("a", "api.directory")
         for number in (1, 2)
     ]
+
+
+def test_a_refetch_asks_only_for_what_is_missing(spark, root):
+    def made_up_outage(url, timeout_s):
+        if url.endswith("/meta"):
+            return 200, '{"total": 150}'
+        return (503, "") if "?page=2&" in url else (200, "[{}]")
+
+    feeds = table(spark, "feeds", [{"feed_id": 1}])
+    Extractor(feeds, root, policy=EAGER, transport=made_up_outage).pull(DAY_2)
+    recovered = Extractor(feeds, root, policy=EAGER, transport=lambda *_: (200, "[{}]"))
+    for _ in range(2):
+        recovered.refetch(DAY_2)
+    _, responses = recovered.logs(DAY_2)
+    assert bag(responses.where("status = 200"), "page", "attempt") == {
+        (1, 1): 1,
+        (2, 4): 1,
+        (3, 1): 1,
+    }

@@ -66,6 +66,6 @@ def test_the_gate_splits_its_input_exactly_also_on_a_rerun(spark, root):
     sound = record("a", name="n", brewery_type="micro", country="Ay")
     for rows in ([sound, record("b"), record(None)], [sound]):
         history = listings(spark, rows)
-        passed, quarantine = curation.quality_gate(history, f"{root}/passed", f"{root}/quarantine")
+        passed, quarantine = curation.quality_gate(history, root)
         assert bag(passed.read(), "id") == {"a": 1}
         assert bag(passed.read()) + bag(quarantine.read(), *history.columns) == bag(history)
