@@ -14,7 +14,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BANDS = 40
 HASHES_PER_BAND = 8
 _HASHES = BANDS * HASHES_PER_BAND
-_WORDS = _HASHES // 64
+_BITS = 128
 _FACTORS = np.random.default_rng(0).integers(2**64, size=_HASHES, dtype=np.uint64) | 1
 
 
@@ -22,9 +22,9 @@ def sketch(text: Column | str) -> Column:
     """For a text of three or more code points: its ``trigrams``, ``bands`` and ``bits``.
 
     Trigrams are distinct and packed exactly into longs. Texts that share a band are candidates,
-    and there is one bit per hash for :func:`may_reach`.
+    and the bits serve :func:`may_reach`.
     """
-    fields = "trigrams array<bigint>, bands array<bigint>, bits array<bigint>"
+    fields = "trigrams array<bigint>, bands array<bigint>, bits struct<low: bigint, high: bigint>"
     return F.arrow_udf(_sketches, fields)(text)
 
 
@@ -35,9 +35,9 @@ def may_reach(bits: Column, other_bits: Column, similarity: float) -> Column:
     hashing", 2010); four standard deviations are allowed for.
     """
     chance = (1 - similarity) / 2
-    most = _HASHES * chance + 4 * math.sqrt(_HASHES * chance * (1 - chance))
-    differing = [F.bit_count(bits[word].bitwiseXOR(other_bits[word])) for word in range(_WORDS)]
-    return sum(differing) <= most
+    most = _BITS * chance + 4 * math.sqrt(_BITS * chance * (1 - chance))
+    low, high = (F.bit_count(bits[word].bitwiseXOR(other_bits[word])) for word in ("low", "high"))
+    return low + high <= most
 
 
 def _sketches(texts: pa.Array) -> pa.Array:
@@ -46,11 +46,14 @@ def _sketches(texts: pa.Array) -> pa.Array:
     elements = np.concatenate(sets)
     mixed = _scrambled(elements)
     least = np.column_stack([np.minimum.reduceat(mixed * odd, offsets[:-1]) for odd in _FACTORS])
-    bands = least.reshape(len(sets), BANDS, HASHES_PER_BAND).sum(axis=2)
-    bits = np.packbits((least >> 32).astype(np.uint8) & 1, axis=1)
-    trigrams = pa.ListArray.from_arrays(offsets, elements.view(np.int64))
-    columns = [trigrams, _rows(bands), _rows(bits)]
-    return pa.StructArray.from_arrays(columns, ["trigrams", "bands", "bits"])
+    bands = least.reshape(-1, HASHES_PER_BAND).sum(axis=1).view(np.int64)
+    words = np.packbits((least[:, :_BITS] >> 32).astype(np.uint8) & 1, axis=1).view(np.int64)
+    columns = {
+        "trigrams": pa.ListArray.from_arrays(offsets, elements.view(np.int64)),
+        "bands": pa.ListArray.from_arrays(np.arange(len(sets) + 1) * BANDS, bands),
+        "bits": pa.StructArray.from_arrays(list(words.T), ["low", "high"]),
+    }
+    return pa.StructArray.from_arrays(columns.values(), list(columns))
 
 
 def _trigrams(text: str) -> np.ndarray:
@@ -63,8 +66,3 @@ def _scrambled(values: np.ndarray) -> np.ndarray:
     for odd in _FACTORS[:3]:
         values = (values ^ values >> 31) * odd
     return values
-
-
-def _rows(matrix: np.ndarray) -> pa.Array:
-    words = matrix.view(np.int64)
-    return pa.ListArray.from_arrays(np.arange(len(words) + 1) * words.shape[1], words.ravel())

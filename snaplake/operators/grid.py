@@ -73,7 +73,7 @@ class Grid:
             spread(filled, "cell_a", "cell_b")
             .withColumn("site", F.explode("sites_a"))
             .withColumn("other", F.explode("sites_b"))
-            .withColumn("apart", _length([F.col("site")[a] - F.col("other")[a] for a in AXES]))
+            .withColumn("apart", chord_between(F.col("site"), F.col("other")))
             .where((apart <= self._inner) | borderline)
         )
 
@@ -127,11 +127,14 @@ class Grid:
 
 
 def cell_contents(placed: DataFrame, direct: DataFrame, *columns: str) -> DataFrame:
-    """The sites of each cell that takes part in a small pair, which bounds their number."""
+    """The sorted ``sites`` of each cell that is in a small pair, which bounds their number."""
     wanted = direct.select(F.explode(F.array("cell_a", "cell_b")).alias("cell")).distinct()
-    site = F.struct(*POSITION, *AXES, *columns)
-    contents = lookup_join(placed, wanted, ["cell"]).groupBy("cell").agg(F.collect_list(site))
-    return staged(contents.toDF("cell", "sites"))
+    sites = F.sort_array(F.collect_list(F.struct(*POSITION, *AXES, *columns)))
+    return staged(lookup_join(placed, wanted, ["cell"]).groupBy("cell").agg(sites.alias("sites")))
+
+
+def chord_between(site: Column, other: Column) -> Column:
+    return _length([site[axis] - other[axis] for axis in AXES])
 
 
 def site_distance_km() -> Column:

@@ -81,20 +81,22 @@ def similar_texts(texts: DataFrame, threshold: float = 0.75) -> DataFrame:
     members = texts.select("id", "text").where(F.length("text") >= 3)
     members = staged(members.withColumn("group", _digest(F.col("text"))))
     groups = spread(members.select("group", "text").distinct(), "group")
-    groups = staged(groups.select("group", minhash.sketch("text").alias("sketch")))
+    # Every text enters all of its bands, so there it goes by a number instead of its digest.
+    number = F.monotonically_increasing_id().alias("number")
+    groups = staged(groups.select("group", number, minhash.sketch("text").alias("sketch")))
 
-    banded = groups.select(F.explode("sketch.bands").alias("band"), "group", "sketch.bits")
+    banded = groups.select(F.explode("sketch.bands").alias("band"), "number", "sketch.bits")
     candidates = (
-        pair_join(banded, banded.toDF("band", "other", "other_bits"), ["band"])
-        .where(F.col("group") < F.col("other"))
+        pair_join(banded, banded.toDF("band", "other_number", "other_bits"), ["band"])
+        .where(F.col("number") < F.col("other_number"))
         .where(minhash.may_reach(F.col("bits"), F.col("other_bits"), threshold))
-        .select("group", "other")
+        .select("number", "other_number")
         .distinct()
     )
-    sets = groups.select("group", "sketch.trigrams")
+    sets = groups.select("number", "group", "sketch.trigrams")
     links = (
-        candidates.join(sets, "group")
-        .join(sets.toDF("other", "other_trigrams"), "other")
+        candidates.join(sets, "number")
+        .join(sets.toDF("other_number", "other", "other_trigrams"), "other_number")
         .select("group", "other", jaccard("trigrams", "other_trigrams").alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )

@@ -13,6 +13,7 @@ from snaplake.operators.grid import (
     SLACK,
     Grid,
     cell_contents,
+    chord_between,
     site_distance_km,
 )
 from snaplake.operators.ranking import top_per_group
@@ -87,8 +88,9 @@ def _surroundings(grid: Grid) -> DataFrame:
     counted = grid.site_pairs(direct, contents).groupBy(*site)
     counted = counted.agg(F.sum("other.weight").alias("in_range"))
     candidates = (
-        grid.site_pairs(direct.where("may_hold_nearest"), contents)
-        .where((F.col("apart") <= F.col("bound")) & (F.col("site") != F.col("other")))
+        grid.site_pairs(direct.where("may_hold_nearest"), _with_site_bounds(contents))
+        .where(F.col("apart") <= _padded(F.least("bound", "site.bound")))
+        .where(F.col("site") != F.col("other"))
         .select(*site, _neighbour(site_distance_km(), F.col("other.first_id")).alias("closest"))
     )
     return (
@@ -108,12 +110,26 @@ def _keep_nearest_open(pairs: DataFrame) -> DataFrame:
     has_other = (F.col("cell_a") != F.col("cell_b")) | (F.col("a.sites") > 1)
     bound = F.min(F.when(has_other, F.col("far"))).over(Window.partitionBy("cell_a"))
     return (
-        pairs.withColumn("bound", bound * (1 + SLACK) + 1e-15)
-        .withColumn("may_hold_nearest", has_other & (F.col("near") <= F.col("bound")))
+        pairs.withColumn("bound", bound)
+        .withColumn("may_hold_nearest", has_other & (F.col("near") <= _padded(F.col("bound"))))
         .withColumn("wholesale", F.col("wholesale") & ~F.col("may_hold_nearest"))
     )
 
 
+def _with_site_bounds(contents: DataFrame) -> DataFrame:
+    """Give each site a tighter ``bound``: the least distance to the sites listed around it."""
+
+    def bounded(site: Column, index: Column) -> Column:
+        beside = [F.get("sites", index + step) for step in (-2, -1, 1, 2)]
+        return site.withField("bound", F.least(*[chord_between(site, other) for other in beside]))
+
+    return contents.withColumn("sites", F.transform("sites", bounded))
+
+
+def _padded(distance: Column) -> Column:
+    return distance * (1 + SLACK) + 1e-15
+
+
 def _neighbour(distance_km: Column, neighbour_id: Column) -> Column:
     return F.struct(distance_km.alias("km"), neighbour_id.alias("id"))
 

@@ -19,6 +19,7 @@ MAX_HOT_KEYS = 1000
 HOT_ROWS = 20_000
 HOT_PAIR_ROWS = 500
 NUMBERS_PER_BLOCK = 10_000
+_SAMPLED_PER_HOT_KEY = 40
 
 
 def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
@@ -32,9 +33,15 @@ def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int = HOT_ROWS) -> DataFrame | None:
-    """The ``MAX_HOT_KEYS`` most frequent keys with over ``min_rows`` rows; None if none has."""
-    sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > min_rows)
-    hottest = sizes.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).drop("_rows")
+    """Up to ``MAX_HOT_KEYS`` keys with more than about ``min_rows`` rows; None if there are none.
+
+    Counting a thin sample is enough to spot them. It only decides which way a row is routed,
+    never whether it is in a result.
+    """
+    share = min(1.0, _SAMPLED_PER_HOT_KEY / min_rows)
+    sizes = df.select(*keys).sample(share, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
+    hot = sizes.where(F.col("_rows") > min_rows * share)
+    hottest = hot.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).drop("_rows")
     rows = hottest.collect()
     return small_frame(df.sparkSession, rows, hottest.schema) if rows else None
 
@@ -94,18 +101,12 @@ def pair_join(
 
 def count_up(df: DataFrame, last: Column, name: str) -> DataFrame:
     """Repeat each row for the numbers 1 to ``last``, in blocks that different tasks fill."""
-    blocks = (
-        df.withColumn("_last", last.cast("long"))
-        .where(F.col("_last") > 0)
-        .withColumn(
-            "_block", F.explode(F.sequence(F.lit(1), ceil_div(F.col("_last"), NUMBERS_PER_BLOCK)))
-        )
-    )
+    rows = df.withColumn("_last", last.cast("long")).where(F.col("_last") > 0)
+    every_block = F.sequence(F.lit(1), ceil_div(F.col("_last"), NUMBERS_PER_BLOCK))
+    blocks = rows.withColumn("_block", F.explode(every_block))
     end = F.col("_block") * NUMBERS_PER_BLOCK
     numbers = F.sequence(end - NUMBERS_PER_BLOCK + 1, F.least(end, F.col("_last")))
-    return spread(blocks, *blocks.columns).withColumn(name, F.explode(numbers)).drop(
-        "_last", "_block"
-    )
+    return spread(blocks, *blocks.columns).select(*df.columns, F.explode(numbers).alias(name))
 
 
 def _among(df: DataFrame, hot: DataFrame, how: str) -> DataFrame:
