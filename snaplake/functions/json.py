@@ -134,4 +134,5 @@ def one_line(text: Column) -> Column:
     protected = F.regexp_replace(F.replace(joined, F.lit("\t"), F.lit(" ")), _ESCAPE, "$1$2$2")
     quoted = F.concat(F.lit('["'), F.replace(protected, F.lit('"'), F.lit('\\"')), F.lit('"]'))
     decoded = F.get(F.from_json(quoted, ArrayType(StringType())), 0)
-    return F.when(text.contains("\\u"), decoded).otherwise(joined)
+    # A page beyond the parser's limit for one string keeps its escapes.
+    return F.coalesce(F.when(text.contains("\\u"), decoded), joined)

@@ -49,13 +49,14 @@ def records(
     *,
     keep_corrupt: bool = False,
     flag_bad_values: bool = False,
+    position: str = "pos",
 ) -> DataFrame:
-    """One row per object of each ``line``: its other columns, ``pos`` and the schema's fields.
+    """One row per object of each ``line``: its other columns, ``position`` and the fields.
 
     Keys are case-sensitive and an absent one gives null. Values are read as text and then passed
     to :func:`conform`, so a bad one never affects its neighbours. ``extra_columns`` maps further
     keys to the text columns that carry them. A line that is neither blank nor a page is skipped,
-    or with ``keep_corrupt`` gives one row of nulls whose ``pos`` is null.
+    or with ``keep_corrupt`` gives one row of nulls whose position is null.
     """
     extra_columns = extra_columns or {}
     keys = [*schema.names, *extra_columns]
@@ -69,8 +70,8 @@ def records(
     for key, name in extra_columns.items():
         columns.add(name, StringType(), metadata={SOURCE_KEY: key})
     carried = [name for name in lines.columns if name != "line"]
-    objects = explode(F.col("objects").cast(ArrayType(columns))).alias("pos", "_record")
-    rows = pages.select(*carried, objects).select(*carried, "pos", "_record.*")
+    objects = explode(F.col("objects").cast(ArrayType(columns))).alias(position, "_record")
+    rows = pages.select(*carried, objects).select(*carried, position, "_record.*")
     return conform(rows, schema, flag_bad_values=flag_bad_values)
 
 

@@ -58,6 +58,7 @@ def apply_retention(table: DatedTable, archive: str, recent_days: int = 7) -> Da
 
     Returns each snapshot's ``action`` and its ``rows_before``.
     """
+    table.recover()
     sizes = table.read().groupBy(PROCESS_DATE).agg(F.count("*").alias("rows_before"))
     plan = retention_actions(sizes, recent_days)
     decided = plan.collect()

@@ -29,7 +29,8 @@ from snaplake.sources.inputs import small_frame
 
 log = logging.getLogger(__name__)
 
-_RESERVED = (PROCESS_DATE, "extract_date", "pos")
+_POSITION = "_position"
+_RESERVED = (PROCESS_DATE, "extract_date", _POSITION)
 
 
 class CorruptLinesError(ValueError):
@@ -75,13 +76,9 @@ class SilverLoader:
 
         def write(day: date) -> None:
             extras = {key: name for key, name in names.items() if key in profiles[runs[day]].keys}
-            extract = at_date(lines, runs[day], "extract_date").select("line")
-            keep_corrupt = self.corrupt_lines == "keep"
-            rows = records(extract, self.collection.schema, extras, keep_corrupt=keep_corrupt)
-            if self.stamp:
-                rows = rows.withColumn("extract_date", F.lit(day))
-            self.silver.replace_date(rows.drop("pos"), day)
+            self._write(at_date(lines, runs[day], "extract_date"), extras, day)
 
+        self.silver.recover()
         for_each(self.silver.spark, accepted, write)
         return rejected
 
@@ -95,6 +92,18 @@ class SilverLoader:
             return CorruptLinesError(f"{profile.corrupt_lines} lines are not JSON pages")
         return None
 
+    def _write(self, lines: DataFrame, extra_columns: Mapping[str, str], day: date) -> None:
+        rows = records(
+            lines.select("line"),
+            self.collection.schema,
+            extra_columns,
+            keep_corrupt=self.corrupt_lines == "keep",
+            position=_POSITION,
+        )
+        if self.stamp:
+            rows = rows.withColumn("extract_date", F.lit(day))
+        self.silver.replace_date(rows.drop(_POSITION), day)
+
 
 def silver_table(spark: SparkSession, root: str, collection: Collection = BREWERIES) -> DatedTable:
     """Silver as its declared fields; read it with ``all_columns`` to see the further ones."""
@@ -137,6 +146,7 @@ def backfill(loader: SilverLoader, lines: DataFrame) -> dict[date, str]:
 
     A snapshot appears whole or not at all, so a restart simply finds fewer dates missing.
     """
+    loader.silver.recover()
     stored = distinct_dates(loader.silver.read())
     runs = scheduled_runs(distinct_dates(lines, "extract_date"))
     missing = {day: source for day, source in runs.items() if day not in stored}

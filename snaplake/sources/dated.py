@@ -119,7 +119,8 @@ class DatedTable:
 
         Swapping a folder takes two steps, and a stop between them would lose the only copy.
         So the rows are first written to ``_pending``, from where :meth:`recover` can finish the
-        job; call it before reading the rows to rewrite. ``arrange`` shapes the final files.
+        job. A rewrite needs the table to itself, and every job that writes to such a table must
+        recover it first. ``arrange`` shapes the final files.
         """
         pending = files.OwnFolder(self.spark, f"{self.root}/_pending", "rewrite")
         df.write.parquet(f"{pending.path}/rows")

@@ -75,6 +75,12 @@ def test_one_line_leaves_numbers_and_lone_surrogates_as_written(spark):
     assert line == '[{"a": 1.50, "b": 1E2, "c": "\\ud83d É"}]'
 
 
+def test_one_line_never_loses_a_huge_page(spark):
+    huge = F.concat(F.lit('[{"a": "\\u00e9"}'), F.repeat(F.lit(", {}"), 6_000_000), F.lit("]"))
+    page = spark.range(1).select(F.concat(huge, F.repeat(F.lit(" "), "id")).alias("body"))
+    assert page.select(F.length(json_functions.one_line(F.col("body")))).first()[0] > 24_000_000
+
+
 def test_a_bad_value_affects_no_other_field_or_record(spark):
     schema = StructType().add("id", StringType()).add("latitude", DoubleType())
     text = '[{"id": 7, "latitude": "N/A"}, {"id": [1, true], "latitude": "-1.5"}, {"ID": "x"}]'

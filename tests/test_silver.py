@@ -1,13 +1,15 @@
 import json
 
 import pytest
+from pyspark.sql.types import StructType
 
-from snaplake import BREWERIES
+from snaplake import BREWERIES, Collection
 from snaplake.operators import shapes
 from snaplake.operators.column_check import MissingColumnsError
 from snaplake.plans import silver
+from snaplake.plans.maintenance import compact
 from snaplake.plans.silver import CorruptLinesError, SilverLoader, bronze_to_silver, silver_table
-from snaplake.sources.dated import lay_out_lines
+from snaplake.sources.dated import DatedTable, lay_out_lines
 from tests.builders import DAY_1, DAY_2, DAY_3, DAY_4, bag, data_files, lines, page, record, table
 
 # Made up for the tests: a page that breaks off.
@@ -77,6 +79,30 @@ def test_types_are_stable_and_further_keys_are_kept(spark, loader):
     assert oldest.columns == [*BREWERIES.fields, "rating", "extract_date"]
 
 
+def test_a_key_that_changes_its_case_between_runs_stays_one_column(spark, loader):
+    loader.load(lines(spark, [page("a", rating=1)]), DAY_2, DAY_1)
+    loader.load(lines(spark, [page("b", Rating=2)], DAY_3), DAY_3, DAY_2)
+    history = loader.silver.read(all_columns=True)
+    assert bag(history, "id", "rating") == {("a", "1"): 1, ("b", "2"): 1}
+
+
+def test_declared_fields_may_have_any_name(spark, root):
+    odd = Collection(StructType.fromDDL("pos int, line string, `a.b` double"), ("line",))
+    loader = SilverLoader(silver_table(spark, root, odd), odd)
+    loader.load(lines(spark, ['[{"pos": 7, "line": "x", "a.b": 1}]']), DAY_2, DAY_1)
+    assert [tuple(row) for row in loader.silver.read().collect()] == [(7, "x", 1.0, DAY_1)]
+
+
+def test_an_interrupted_compaction_never_undoes_a_later_load(spark, loader, monkeypatch):
+    loader.load(lines(spark, [page("old", "old")]), DAY_2, DAY_1)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(DatedTable, "replace", lambda *_, **__: 1 / 0)
+        compact(loader.silver, max_rows=1)
+    loader.load(lines(spark, [page("new")]), DAY_2, DAY_1)
+    compact(loader.silver)
+    assert bag(loader.silver.read(), "id") == {"new": 1}
+
+
 def test_keys_that_are_really_data_are_refused(spark, loader, monkeypatch):
     monkeypatch.setattr(shapes, "MAX_KEYS_PER_EXTRACT", 20)
     wide = page("a", **{f"key_{number}": 1 for number in range(10)})
