@@ -1,3 +1,5 @@
+"""Makes ``python -m snaplake`` run the command line."""
+
 from snaplake.cli import main
 
 main()

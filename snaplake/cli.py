@@ -9,13 +9,14 @@ from pyspark.sql import SparkSession
 
 from snaplake.collection import BREWERIES
 from snaplake.functions.dates import as_date
+from snaplake.operators.column_check import MissingColumnsError
 from snaplake.operators.records import records
 from snaplake.operators.snapshots import preview
 from snaplake.plans import bronze, maintenance
 from snaplake.plans.extract import Extractor
 from snaplake.plans.gold import silver_to_gold
 from snaplake.plans.refresh import Lake, Refresh
-from snaplake.plans.silver import bronze_to_silver
+from snaplake.plans.silver import CorruptLinesError, bronze_to_silver
 from snaplake.queries.catalog import all_queries
 from snaplake.sources.dated import DatedTable, bronze_table
 from snaplake.sources.http import FetchPolicy
@@ -30,10 +31,14 @@ LANDING = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command in the active Spark session, or in a new one."""
     args = _parser().parse_args(argv)
     logging.basicConfig(level=logging.WARNING)
     spark = SparkSession.builder.appName(f"snaplake {args.command}").getOrCreate()
-    args.run(spark, args)
+    try:
+        args.run(spark, args)
+    except (MissingColumnsError, CorruptLinesError) as rejection:
+        raise SystemExit(f"snaplake {args.command}: {rejection}") from rejection
 
 
 def _pull(spark: SparkSession, args: argparse.Namespace) -> None:

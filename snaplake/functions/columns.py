@@ -1,6 +1,6 @@
 """Small helpers for naming columns and doing exact arithmetic on them."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,11 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def sortable_row(names: Iterable[str], *leading: Column) -> Column:
     """A struct of the named columns that compares field by field with nulls last."""
     parts = [part for name in names for part in (F.isnull(name).alias(f"_no_{name}"), F.col(name))]

@@ -21,6 +21,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from snaplake.functions.columns import let
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -41,33 +43,23 @@ def text_fields(keys: Iterable[str]) -> StructType:
     return StructType([StructField(key, StringType()) for key in keys])
 
 
-def enveloped(text: Column, value_type: DataType) -> Column:
-    """Parse ``text`` inside the envelope; :func:`opened` takes the value out."""
-    envelope = StructType(
-        [
-            StructField("content", ArrayType(value_type)),
-            StructField("sealed", BooleanType()),
-            StructField("unparsed", StringType()),
-        ]
-    )
-    wrapped = F.concat(F.lit('{"content":['), text, F.lit('],"sealed":true}'))
-    return F.from_json(wrapped, envelope, _STRICT)
+def parsed(text: Column, value_type: DataType) -> Column:
+    """The text as ``value_type``; null unless it is exactly one such value."""
+    return let(_enveloped(text, value_type), lambda box: F.when(_is_intact(box), box.content[0]))
 
 
-def is_intact(envelope: Column) -> Column:
-    """Whether the envelope holds exactly one value of the type asked for."""
-    intact = envelope["unparsed"].isNull() & envelope["sealed"] & (F.size(envelope["content"]) == 1)
-    return F.coalesce(intact, F.lit(False))
+def page(text: Column, object_type: DataType) -> Column:
+    """The objects of a page, which is a JSON array of objects and may be empty; else null."""
 
+    def if_all_objects(objects: Column) -> Column:
+        return F.when(~F.exists(objects, lambda element: element.isNull()), objects)
 
-def opened(envelope: Column) -> Column:
-    """The value in an intact envelope, else null."""
-    return F.when(is_intact(envelope), F.get(envelope["content"], 0))
+    return let(parsed(text, ArrayType(object_type)), if_all_objects)
 
 
 def is_json(text: Column) -> Column:
     """Whether the text is one complete JSON value of any kind."""
-    return is_intact(enveloped(text, StringType()))
+    return let(_enveloped(text, StringType()), _is_intact)
 
 
 def is_blank_line(text: Column) -> Column:
@@ -136,3 +128,20 @@ def one_line(text: Column) -> Column:
     decoded = F.get(F.from_json(quoted, ArrayType(StringType())), 0)
     # A page beyond the parser's limit for one string keeps its escapes.
     return F.coalesce(F.when(text.contains("\\u"), decoded), joined)
+
+
+def _enveloped(text: Column, value_type: DataType) -> Column:
+    envelope = StructType(
+        [
+            StructField("content", ArrayType(value_type)),
+            StructField("sealed", BooleanType()),
+            StructField("unparsed", StringType()),
+        ]
+    )
+    wrapped = F.concat(F.lit('{"content":['), text, F.lit('],"sealed":true}'))
+    return F.from_json(wrapped, envelope, _STRICT)
+
+
+def _is_intact(envelope: Column) -> Column:
+    intact = envelope.unparsed.isNull() & envelope.sealed & (F.size(envelope.content) == 1)
+    return intact.eqNullSafe(True)

@@ -33,6 +33,7 @@ def composed(text: Column) -> Column:
 
 
 def digits(text: Column | str) -> Column:
+    """Only the characters 0 to 9, leading zeros included."""
     return F.regexp_replace(text, "[^0-9]+", "")
 
 

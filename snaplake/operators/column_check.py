@@ -16,6 +16,7 @@ class MissingColumnsError(ValueError):
 def require_names(
     present: Iterable[str], required: Iterable[str], problem: str = "Missing columns in input data"
 ) -> None:
+    """Raise :class:`MissingColumnsError` unless every required name is present."""
     missing = set(required).difference(present)
     if missing:
         raise MissingColumnsError(problem, missing)

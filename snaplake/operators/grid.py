@@ -134,6 +134,7 @@ def cell_contents(placed: DataFrame, direct: DataFrame, *columns: str) -> DataFr
 
 
 def chord_between(site: Column, other: Column) -> Column:
+    """The straight-line distance between the unit vectors of two sites."""
     return _length([site[axis] - other[axis] for axis in AXES])
 
 

@@ -12,7 +12,7 @@ from snaplake.collection import Collection
 from snaplake.functions import json
 from snaplake.functions.columns import ceil_div
 from snaplake.functions.text import null_if_empty
-from snaplake.operators.records import with_json, with_page
+from snaplake.operators.records import with_costly, with_page
 from snaplake.operators.skew import count_up, lookup_join
 from snaplake.sources.files import staged
 
@@ -28,7 +28,7 @@ def _body_if_ok() -> Column:
 
 def with_total(meta: DataFrame) -> DataFrame:
     """Add ``total``: null if the request failed, 0 if its answer names no integer."""
-    answers = with_json(meta, _body_if_ok(), json.text_fields(["total"]), "answer")
+    answers = with_costly(meta, "answer", json.parsed(_body_if_ok(), json.text_fields(["total"])))
     text = F.col("answer.total")
     total = F.coalesce(F.when(json.is_integer(text), text.try_cast("long")), F.lit(0))
     return answers.withColumn("total", F.when(F.col("answer").isNotNull(), total)).drop("answer")
@@ -64,7 +64,7 @@ def page_manifest(totals: DataFrame, feeds: DataFrame, collection: Collection) -
     )
 
 
-def judged(responses: DataFrame, id_field: str = "id") -> DataFrame:
+def with_contents(responses: DataFrame, id_field: str = "id") -> DataFrame:
     """Add each response's ``record_count`` and record ``ids``, both null if it failed.
 
     A request succeeds if its status is 200 and its body is a page, possibly an empty one.
@@ -161,7 +161,7 @@ def scan_skipping_failures(totals: DataFrame, responses: DataFrame) -> DataFrame
 
 def refetch_plan(totals: DataFrame, responses: DataFrame) -> DataFrame:
     """The due pages still without an answer, up to the first empty page, where the data ends."""
-    requests = judged(responses).where(F.col("page") >= 1)
+    requests = with_contents(responses).where(F.col("page") >= 1)
     requests = requests.select(*REQUEST, "status", "record_count").distinct()
     answered = F.when(F.col("record_count").isNotNull(), F.col("attempt"))
     pages = staged(
@@ -183,7 +183,7 @@ def refetch_plan(totals: DataFrame, responses: DataFrame) -> DataFrame:
 
 def completeness(totals: DataFrame, responses: DataFrame, id_field: str = "id") -> DataFrame:
     """Per extract, what a pull without retries delivers against the reported total."""
-    answers = staged(page_answers(judged(responses, id_field), "ids", retries=False))
+    answers = staged(page_answers(with_contents(responses, id_field), "ids", retries=False))
     walks = staged(walk(totals, answers))
     ids = walked_pages(walks, answers).select(*EXTRACT, F.explode("ids").alias("id"))
     delivered = ids.groupBy(*EXTRACT).agg(

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import DataType, StringType, StructType
 
 from snaplake.functions import json
 from snaplake.functions.columns import named, names_where
@@ -15,31 +15,23 @@ from snaplake.functions.columns import named, names_where
 SOURCE_KEY = "source_key"
 
 
-def with_json(df: DataFrame, text: Column, value_type: DataType, name: str) -> DataFrame:
-    """Add ``text`` parsed as ``value_type``; null unless it is exactly one such value.
+def with_costly(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row, however many later steps use it.
 
-    Exploding a one-element array keeps the optimizer from copying the parser into every later
-    filter and projection, so each text is parsed once.
+    Exploding a one-element array keeps the optimizer from copying the expression into them.
     """
-    parsed = df.withColumn(name, F.explode(F.array(json.enveloped(text, value_type))))
-    return parsed.withColumn(name, json.opened(F.col(name)))
+    return df.withColumn(name, F.explode(F.array(value)))
 
 
 def with_page(df: DataFrame, object_type: DataType, text: Column | None = None) -> DataFrame:
-    """Add the ``objects`` of ``text`` (the column ``line`` by default); null if it is no page.
-
-    A page is a JSON array of objects, possibly empty.
-    """
+    """Add the ``objects`` of ``text`` (the column ``line`` by default); null if it is no page."""
     text = F.col("line") if text is None else text
-    objects = F.col("objects")
-    only_objects = ~F.exists(objects, lambda element: element.isNull())
-    parsed = with_json(df, text, ArrayType(object_type), "objects")
-    return parsed.withColumn("objects", F.when(only_objects, objects))
+    return with_costly(df, "objects", json.page(text, object_type))
 
 
-def is_corrupt() -> Column:
-    """Whether a ``line`` that went through :func:`with_page` is neither a page nor blank."""
-    return F.col("objects").isNull() & ~json.is_blank_line(F.col("line"))
+def is_corrupt(objects: Column) -> Column:
+    """Whether the ``line`` that gave these objects is neither a page nor blank."""
+    return objects.isNull() & ~json.is_blank_line(F.col("line"))
 
 
 def records(
@@ -59,19 +51,22 @@ def records(
     or with ``keep_corrupt`` gives one row of nulls whose position is null.
     """
     extra_columns = extra_columns or {}
-    keys = [*schema.names, *extra_columns]
-    pages = with_page(lines, json.text_fields(keys))
-    explode = F.posexplode
+    objects = json.page(F.col("line"), json.text_fields([*schema.names, *extra_columns]))
     if keep_corrupt:
-        pages, explode = pages.where(is_corrupt() | (F.size("objects") > 0)), F.posexplode_outer
+        no_record = F.when(~json.is_blank_line(F.col("line")), F.array(F.lit(None)))
+        objects = F.coalesce(objects, no_record)
 
     # The cast renames by position, because keys that differ only in case cannot be selected.
     columns = json.text_fields(schema.names)
     for key, name in extra_columns.items():
         columns.add(name, StringType(), metadata={SOURCE_KEY: key})
-    carried = [name for name in lines.columns if name != "line"]
-    objects = explode(F.col("objects").cast(ArrayType(columns))).alias(position, "_record")
-    rows = pages.select(*carried, objects).select(*carried, position, "_record.*")
+    carried, record = [name for name in lines.columns if name != "line"], F.col("_record")
+    place = F.when(record.isNotNull(), F.col(position)).alias(position)
+    rows = (
+        lines.select(*carried, F.posexplode(objects).alias(position, "_record"))
+        .select(*carried, place, record.cast(columns))
+        .select(*carried, position, "_record.*")
+    )
     return conform(rows, schema, flag_bad_values=flag_bad_values)
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from snaplake.functions import json
+from snaplake.functions.columns import let
 from snaplake.operators.pagination import EXTRACT
-from snaplake.operators.records import is_corrupt, with_page
+from snaplake.operators.records import is_corrupt
 from snaplake.sources.files import staged
 
 # A snapshot gets one column per key; far beyond this, the keys are data and not a schema.
@@ -29,13 +30,18 @@ class ExtractProfile:
 
 def _key_counts(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, its distinct ``key`` values. ``records`` and ``corrupt_lines`` sum to its own."""
-    objects = F.col("objects")
-    keys = F.array_distinct(F.flatten(F.transform(objects, lambda record: F.map_keys(record))))
-    per_line = with_page(lines, json.ANY_OBJECT).select(
-        *by,
-        F.coalesce(F.array_size(objects), F.lit(0)).alias("records"),
-        is_corrupt().alias("corrupt"),
-        F.posexplode_outer(keys).alias("index", "key"),
+
+    def summary(objects: Column) -> Column:
+        key_lists = F.array_distinct(F.transform(objects, lambda record: F.map_keys(record)))
+        return F.struct(
+            F.coalesce(F.array_size(objects), F.lit(0)).alias("records"),
+            is_corrupt(objects).alias("corrupt"),
+            F.array_distinct(F.flatten(key_lists)).alias("keys"),
+        )
+
+    summaries = F.array(let(json.page(F.col("line"), json.ANY_OBJECT), summary))
+    per_line = lines.select(*by, F.inline(summaries)).select(
+        *by, "records", "corrupt", F.posexplode_outer("keys").alias("index", "key")
     )
     once_per_line = F.coalesce("index", F.lit(0)) == 0
     return per_line.groupBy(*by, "key").agg(
@@ -85,22 +91,25 @@ def _values(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     A record without keys gives one row of nulls, and ``is_first`` marks one row per record. Of
     a key that a record repeats, the last value counts.
     """
-    pages = with_page(lines, json.ANY_OBJECT, json.with_marked_strings(F.col("line")))
-    objects = pages.select(*by, F.explode("objects").alias("record"))
-    keys, entries = F.map_keys("record"), F.map_entries("record")
+    page = json.page(json.with_marked_strings(F.col("line")), json.ANY_OBJECT)
+    objects = lines.select(*by, F.explode(F.transform(page, _without_repeats)).alias("record"))
+    return objects.select(*by, F.posexplode_outer("record")).select(
+        *by,
+        (F.coalesce("pos", F.lit(0)) == 0).alias("is_first"),
+        json.unmarked(F.col("key")).alias("column_name"),
+        json.kind_of(F.col("value")).alias("kind"),
+        json.unmarked(F.col("value")).alias("text"),
+    )
+
+
+def _without_repeats(record: Column) -> Column:
+    keys = F.map_keys(record)
 
     def is_last(entry: Column, index: Column) -> Column:
         return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"])
 
-    all_distinct = F.size(F.array_distinct(keys)) == F.size(keys)
-    final = F.when(all_distinct, entries).otherwise(F.filter(entries, is_last))
-    return objects.select(*by, F.posexplode_outer(final).alias("index", "entry")).select(
-        *by,
-        (F.coalesce("index", F.lit(0)) == 0).alias("is_first"),
-        json.unmarked(F.col("entry.key")).alias("column_name"),
-        json.kind_of(F.col("entry.value")).alias("kind"),
-        json.unmarked(F.col("entry.value")).alias("text"),
-    )
+    last_values = F.map_from_entries(F.filter(F.map_entries(record), is_last))
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), record).otherwise(last_values)
 
 
 def inferred_schema(lines: DataFrame) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from snaplake.functions.dates import epoch_micros
-from snaplake.operators.pagination import EXTRACT, PAGE, REQUEST, judged
+from snaplake.operators.pagination import EXTRACT, PAGE, REQUEST, with_contents
 from snaplake.sources.files import staged
 
 HTTP_TOO_MANY_REQUESTS = 429
@@ -15,7 +15,7 @@ HTTP_TOO_MANY_REQUESTS = 429
 def request_outcomes(responses: DataFrame, *columns: str) -> DataFrame:
     """One narrow row per request, with ``failed`` and the given columns."""
     failed = F.col("record_count").isNull().alias("failed")
-    return judged(responses).select(*REQUEST, failed, *columns).distinct()
+    return with_contents(responses).select(*REQUEST, failed, *columns).distinct()
 
 
 def latency_percentile(requests: DataFrame, keys: Sequence[str], percent: int) -> DataFrame:
@@ -67,7 +67,7 @@ def pause_audit(responses: DataFrame, min_pause_us: int = 500_000) -> DataFrame:
     across = Window.partitionBy(*EXTRACT).orderBy("slice")
     pause = F.col("pause")
 
-    def pause_in(window: Window) -> Column:
+    def pause_in(window: WindowSpec) -> Column:
         return F.col("start") - F.lag("end").over(window)
 
     slices = (

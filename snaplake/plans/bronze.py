@@ -40,7 +40,7 @@ def land_pages(
     """
     meta, responses = _of_date(meta, extract_date), _of_date(responses, extract_date)
     totals = pagination.extract_totals(meta, collection.page_size)
-    attempts = pagination.judged(responses, collection.id_field).withColumns(
+    attempts = pagination.with_contents(responses, collection.id_field).withColumns(
         {"first_id": F.get("ids", 0), "last_id": F.try_element_at("ids", F.lit(-1))}
     )
     answers = staged(pagination.page_answers(attempts, "first_id", "last_id", retries=False))
@@ -70,7 +70,8 @@ def publish_complete_extracts(
     Returns each extract's ``outcome``, ``failed_page``, ``pages_landed`` and ``records_landed``.
     """
     meta, responses = _of_date(meta, extract_date), _of_date(responses, extract_date)
-    answers = staged(pagination.page_answers(pagination.judged(responses), retries=True))
+    attempts = pagination.with_contents(responses, collection.id_field)
+    answers = staged(pagination.page_answers(attempts, retries=True))
     walks = pagination.walk(pagination.extract_totals(meta, collection.page_size), answers)
     reason, last_page = F.col("stop_reason"), F.col("last_page")
     failed = reason.isin("missing", "failed")

@@ -18,6 +18,7 @@ from snaplake.sources.inputs import small_frame
 
 
 def gold_table(spark: SparkSession, root: str, collection: Collection = BREWERIES) -> DatedTable:
+    """Gold as the collection's grouping columns and their ``count``."""
     keys = [collection.schema[key] for key in collection.count_by]
     schema = StructType([*keys, StructField("count", LongType())])
     return DatedTable(spark, root, PROCESS_DATE, schema)
@@ -61,6 +62,13 @@ def silver_to_gold(
     return write_gold(counted.withColumn(PROCESS_DATE, F.lit(day)), destination, keys, [day])
 
 
+def publish_latest_counts(history: DataFrame, destination: str, keys: Sequence[str]) -> DatedTable:
+    """Count the newest snapshot of any history by ``keys``, filed under that snapshot's date."""
+    columns = [*keys, PROCESS_DATE]
+    newest = snapshots.latest(require_aggregation_columns(history, columns))
+    return write_gold(counts.count_by(newest, columns), destination, keys)
+
+
 def backfill_gold(history: DataFrame, destination: str, keys: Sequence[str]) -> DatedTable:
     """Rebuild every day's Gold from the snapshot that was newest on that day, in one pass."""
     require_aggregation_columns(history, [*keys, PROCESS_DATE])

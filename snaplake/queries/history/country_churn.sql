@@ -18,7 +18,8 @@ WITH placed AS (
 )
 SELECT process_date, country, count(*) FILTER (opens) AS opening,
        count(*) FILTER (alone AND NOT opens) AS added, count(*) FILTER (alone AND opens) AS removed,
-       count(*) FILTER (moved AND NOT opens) AS moved_in, count(*) FILTER (moved AND opens) AS moved_out,
+       count(*) FILTER (moved AND NOT opens) AS moved_in,
+       count(*) FILTER (moved AND opens) AS moved_out,
        count(*) FILTER (NOT opens) AS closing
 FROM entries
 GROUP BY ALL

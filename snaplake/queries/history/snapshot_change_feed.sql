@@ -3,7 +3,8 @@ WITH earlier AS (
     FROM chosen_rows JOIN snapshot_dates USING (process_date)
 ), compared AS (
     SELECT process_date, id,
-           CASE WHEN a.id IS NULL THEN 'added' WHEN b.id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+           CASE WHEN a.id IS NULL THEN 'added' WHEN b.id IS NULL THEN 'removed'
+                ELSE 'changed' END AS change,
            concat_ws(',',
                CASE WHEN a.address_1 IS DISTINCT FROM b.address_1 THEN 'address_1' END,
                CASE WHEN a.address_2 IS DISTINCT FROM b.address_2 THEN 'address_2' END,
@@ -17,7 +18,8 @@ WITH earlier AS (
                CASE WHEN a.phone IS DISTINCT FROM b.phone THEN 'phone' END,
                CASE WHEN a.postal_code IS DISTINCT FROM b.postal_code THEN 'postal_code' END,
                CASE WHEN a.state IS DISTINCT FROM b.state THEN 'state' END,
-               CASE WHEN a.state_province IS DISTINCT FROM b.state_province THEN 'state_province' END,
+               CASE WHEN a.state_province IS DISTINCT FROM b.state_province
+                    THEN 'state_province' END,
                CASE WHEN a.street IS DISTINCT FROM b.street THEN 'street' END,
                CASE WHEN a.website_url IS DISTINCT FROM b.website_url THEN 'website_url' END
            ) AS differing

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.collection import BREWERIES, Collection
+from snaplake.collection import BREWERIES
 from snaplake.operators import counts, lines, quality, snapshots
 from snaplake.operators.ranking import with_position
 from snaplake.operators.snapshots import PROCESS_DATE
@@ -39,7 +39,7 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the newest snapshot by type and country, and publish that as the run's Gold."""
-    source, destination = silver_layer(spark, data_dir).root, scratch_folder(spark, "gold")
+    source, destination = silver_layer(spark, data_dir).root, _new_gold(spark)
     return gold.silver_to_gold(spark, source, destination, GOLD_RUN_DATE).read()
 
 
@@ -105,32 +105,28 @@ def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_backfill_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every past day's Gold from the snapshot that was newest on that day."""
-    history, destination = silver_history(spark, data_dir), scratch_folder(spark, "gold")
+    history, destination = silver_history(spark, data_dir), _new_gold(spark)
     written = gold.backfill_gold(history, destination, GOLD_KEYS).read()
     return written.select(PROCESS_DATE, *GOLD_KEYS, "count", "snapshot_date")
 
 
 def gold_guarded_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a snapshot that was cut short out of Gold; return the verdict on each."""
-    history, destination = silver_history(spark, data_dir), scratch_folder(spark, "gold")
+    history, destination = silver_history(spark, data_dir), _new_gold(spark)
     return gold.publish_guarded(history, destination, GOLD_KEYS)
 
 
 def any_schema_latest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot store and its Gold count, applied to a table of events."""
     events = read_table(spark, data_dir, "events")
-    collection = Collection(events.schema, count_by=("event_type", "user_id"), id_field="event_id")
     days = events.withColumn(PROCESS_DATE, F.col("ts").cast("date"))
-    store = lay_out(days, scratch_folder(spark, "silver"))
-    destination = scratch_folder(spark, "gold")
-    for day in store.dates()[-1:]:
-        gold.silver_to_gold(spark, store.root, destination, day, collection)
-    return gold.gold_table(spark, destination, collection).read()
+    history, destination = lay_out(days, scratch_folder(spark, "silver")).read(), _new_gold(spark)
+    return gold.publish_latest_counts(history, destination, ["event_type", "user_id"]).read()
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current directory: every row of the newest snapshot."""
-    return silver_layer(spark, data_dir).latest()
+    return snapshots.latest(silver_layer(spark, data_dir).read())
 
 
 def snapshot_at_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,6 +193,10 @@ def _small_file_rows(history: DataFrame) -> int:
     return max(min(sizes) // 2, max(sizes) // 20) + 1
 
 
+def _new_gold(spark: SparkSession) -> str:
+    return scratch_folder(spark, "gold")
+
+
 def _new_loader(spark: SparkSession, **options) -> SilverLoader:
     return SilverLoader(silver.silver_table(spark, scratch_folder(spark, "silver")), **options)
 

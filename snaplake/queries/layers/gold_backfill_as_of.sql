@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT CAST(unnest(generate_series(min(process_date), max(process_date), INTERVAL 1 DAY)) AS DATE) AS day
+    SELECT unnest(generate_series(min(process_date), max(process_date), INTERVAL 1 DAY))::DATE
+               AS day
     FROM silver_listings
 ), sources AS (
     SELECT day, max(process_date) AS snapshot_date

@@ -3,7 +3,7 @@ WITH known AS (
     UNION ALL
     SELECT extract_date - 1, 'bronze' FROM bronze_lines
 ), days AS (
-    SELECT CAST(unnest(generate_series(min(process_date), max(process_date), INTERVAL 1 DAY)) AS DATE)
+    SELECT unnest(generate_series(min(process_date), max(process_date), INTERVAL 1 DAY))::DATE
                AS process_date
     FROM known
 )

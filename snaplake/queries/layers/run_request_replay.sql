@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT run_id, requested_at, process_date, row_count,
            CASE WHEN NOT coalesce(regexp_full_match(process_date, '\d{4}-\d{2}-\d{2}'), false)
                      OR process_date LIKE '0000%' OR TRY_CAST(process_date AS DATE) IS NULL
@@ -15,4 +15,4 @@ SELECT run_id, outcome, CASE WHEN outcome = 'written' THEN row_count ELSE 0 END
        outcome = 'written' AND row_number() OVER (
            PARTITION BY process_date, outcome ORDER BY requested_at DESC, run_id DESC
        ) = 1 AS is_live
-FROM judged
+FROM checked

@@ -6,6 +6,7 @@ WITH extracts AS (
     GROUP BY extract_date
 )
 SELECT process_date,
-       CASE WHEN row_count > 0 THEN 'kept' WHEN new_rows > 0 THEN 'added' ELSE 'rejected' END AS action,
+       CASE WHEN row_count > 0 THEN 'kept' WHEN new_rows > 0 THEN 'added'
+            ELSE 'rejected' END AS action,
        coalesce(row_count, new_rows, 0) AS row_count, coalesce(id_count, new_ids, 0) AS id_count
 FROM snapshot_dates FULL JOIN extracts USING (process_date) LEFT JOIN loadable USING (process_date)

@@ -3,7 +3,8 @@ SELECT process_date, action, row_count AS rows_before,
 FROM (
     SELECT *,
            CASE WHEN process_date >= max(process_date) OVER () - 6 THEN 'keep_recent'
-                WHEN process_date = max(process_date) OVER (PARTITION BY date_trunc('week', process_date))
+                WHEN process_date = max(process_date)
+                    OVER (PARTITION BY date_trunc('week', process_date))
                      THEN 'keep_weekly'
                 ELSE 'drop' END AS action
     FROM snapshot_dates

@@ -13,5 +13,6 @@ WITH checked AS (
 SELECT id,
        CASE WHEN valid THEN latitude ELSE middle_latitude END AS latitude,
        CASE WHEN valid THEN longitude ELSE middle_longitude END AS longitude,
-       CASE WHEN valid THEN 'source' WHEN middle_latitude IS NOT NULL THEN 'city' ELSE 'none' END AS origin
+       CASE WHEN valid THEN 'source' WHEN middle_latitude IS NOT NULL THEN 'city'
+            ELSE 'none' END AS origin
 FROM checked LEFT JOIN middles USING (country, city)

@@ -13,6 +13,7 @@ WITH names AS (
 )
 SELECT id_a, id_b,
        CAST(levenshtein(translate(name_a, wide, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'),
-                        translate(name_b, wide, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')) AS INTEGER) AS distance
+                        translate(name_b, wide, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')) AS INTEGER)
+                            AS distance
 FROM compared
 WHERE distance <= 2

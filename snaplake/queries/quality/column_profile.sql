@@ -6,7 +6,8 @@ WITH cells AS (
     ) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (process_date))))
 )
 SELECT process_date, column_name, count(*) AS row_count, count(*) - count(value) AS null_count,
-       count(*) FILTER (trim(value, ' ') = '') AS blank_count, count(DISTINCT value) AS distinct_count,
+       count(*) FILTER (trim(value, ' ') = '') AS blank_count,
+       count(DISTINCT value) AS distinct_count,
        CAST(max(length(value)) FILTER (column_name NOT IN ('latitude', 'longitude')) AS INTEGER)
            AS max_length
 FROM cells

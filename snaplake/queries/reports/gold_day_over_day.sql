@@ -8,7 +8,8 @@ WITH earlier AS (
            coalesce(b.count, 0) AS count, coalesce(a.count, 0) AS previous_count
     FROM earlier a FULL JOIN snapshot_counts b
       ON a.process_date = b.process_date
-     AND a.brewery_type IS NOT DISTINCT FROM b.brewery_type AND a.country IS NOT DISTINCT FROM b.country
+     AND a.brewery_type IS NOT DISTINCT FROM b.brewery_type
+     AND a.country IS NOT DISTINCT FROM b.country
 )
 SELECT process_date, brewery_type, country, previous_date, count, previous_count,
        count - previous_count AS delta

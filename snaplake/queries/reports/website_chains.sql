@@ -2,7 +2,8 @@ SELECT host, count(DISTINCT id) AS id_count, count(DISTINCT country) AS country_
 FROM (
     SELECT id, country,
            regexp_replace(regexp_replace(regexp_replace(
-               lower(trim(website_url, ' ')), '^https?://', ''), '(?s)[/?#:].*', ''), '^www\.', '') AS host
+               lower(trim(website_url, ' ')), '^https?://', ''), '(?s)[/?#:].*', ''), '^www\.', '')
+                   AS host
     FROM newest_rows
     WHERE id IS NOT NULL
 )

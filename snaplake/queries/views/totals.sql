@@ -10,5 +10,7 @@ FROM (
                        ELSE false END AS answered
         FROM meta_responses
     )
-    QUALIFY row_number() OVER (PARTITION BY feed_id, extract_date ORDER BY answered DESC, attempt) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY feed_id, extract_date ORDER BY answered DESC, attempt
+    ) = 1
 )

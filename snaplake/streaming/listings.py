@@ -12,7 +12,7 @@ from snaplake.functions import json
 from snaplake.functions.dates import process_date_of
 from snaplake.operators.counts import count_by
 from snaplake.operators.lines import LINE
-from snaplake.operators.records import is_corrupt, records, with_page
+from snaplake.operators.records import is_corrupt, records
 from snaplake.operators.snapshots import PROCESS_DATE, distinct_dates, flag_latest
 from snaplake.plans.gold import gold_table, in_report_order
 from snaplake.sources.dated import DatedTable
@@ -36,14 +36,14 @@ class SilverAppender:
         lines = lines.select(*LINE, "line")
         rows = records(lines, self.collection.schema)
         rows = rows.withColumn(PROCESS_DATE, process_date_of("extract_date")).drop("extract_date")
-        corrupt = with_page(lines, json.text_fields([])).where(is_corrupt())
+        corrupt = lines.where(is_corrupt(json.page(F.col("line"), json.text_fields([]))))
 
         def sink(df: DataFrame, root: str, date_column: str) -> DataStreamWriter:
             return df.writeStream.format("parquet").partitionBy(date_column).option("path", root)
 
         return {
             "silver": sink(rows, self.root, PROCESS_DATE),
-            "quarantine": sink(corrupt.drop("objects"), self.quarantine, "extract_date"),
+            "quarantine": sink(corrupt, self.quarantine, "extract_date"),
         }
 
     def read(self) -> DataFrame:

@@ -40,7 +40,7 @@ class PageLanding:
         table = page_table(responses.sparkSession, self.root)
         table.recover()
         stored = table.read(distinct_dates(responses, "extract_date"))
-        good = pagination.judged(responses).where(F.col("record_count") > 0)
+        good = pagination.with_contents(responses).where(F.col("record_count") > 0)
         late = F.col("stored").isNotNull()
         improvements = (
             good.groupBy(*PAGE)
@@ -73,7 +73,7 @@ class ExtractProgress:
 
     def writers(self, meta: DataFrame, responses: DataFrame) -> dict[str, DataStreamWriter]:
         sizings = pagination.with_total(meta).dropna(subset="total")
-        pages = pagination.judged(responses).dropna(subset="record_count")
+        pages = pagination.with_contents(responses).dropna(subset="record_count")
         arrivals = sizings.select(*EXTRACT, "attempt", "logged_at", "total").unionByName(
             pages.select(*EXTRACT, "attempt", "logged_at", "page"), allowMissingColumns=True
         )

@@ -12,6 +12,8 @@ from snaplake.sources import files
 
 
 class StreamingJob(Protocol):
+    """What the jobs of this package have in common."""
+
     def writers(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's sinks by name, still without a checkpoint or a trigger."""
 

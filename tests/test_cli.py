@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from snaplake.cli import main
@@ -36,6 +38,12 @@ def test_a_query_result_can_be_stored(spark, root, sample_dir):
     assert spark.read.parquet(f"{root}/preview").count() == 20
 
 
+def test_rejected_input_ends_the_command_with_its_reason(spark, root):
+    Path(root, "page.json").write_text('[{"id": "a"}]\n')
+    with pytest.raises(SystemExit, match="Missing columns in input data: address_1"):
+        run(f"silver --src {root} --dest {root}/silver --process-date 2025-07-01")
+
+
 def test_a_bad_date_is_refused_before_anything_runs():
     with pytest.raises(SystemExit):
         run("gold --src a --dest b --process-date ../x")

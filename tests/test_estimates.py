@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from snaplake.operators import estimates
 from snaplake.queries import estimates as queries
 from tests.builders import DAY_1, DAY_2, DAY_3, DAY_4, bag
-from tests.compare import run_sql
+from tests.compare import assert_same_table, run_sql
 
 SUNDAY = date(2025, 7, 6)
 
@@ -57,6 +57,33 @@ def test_frequent_values_among_many_rare_ones(spark):
     )
 
 
+def test_sketches_are_exact_on_a_few_awkward_rows(spark, awkward_dir):
+    weekly = """
+        SELECT country, CAST(date_trunc('week', process_date) AS DATE) AS week_start,
+               count(DISTINCT id) AS id_estimate
+        FROM silver_listings WHERE id IS NOT NULL
+        GROUP BY GROUPING SETS ((country, week_start), (country))
+    """
+    overlap = """
+        WITH ids AS (SELECT process_date, list(DISTINCT id) AS ids
+                     FROM silver_listings WHERE id IS NOT NULL GROUP BY ALL)
+        SELECT a.process_date AS date_a, b.process_date AS date_b,
+               len(list_intersect(a.ids, b.ids)) / list_unique(a.ids || b.ids) AS overlap
+        FROM ids a JOIN ids b ON a.process_date < b.process_date
+    """
+    frequent = f"""
+        SELECT column_name, value, count(*) AS row_estimate
+        FROM silver_listings UNPIVOT (value FOR column_name IN {queries.PROFILED_COLUMNS})
+        GROUP BY ALL HAVING count(*) >= 0.0075 * (SELECT count(*) FROM silver_listings)
+    """
+    for query, statement in (
+        (queries.approx_weekly_distinct_listings, weekly),
+        (queries.approx_snapshot_overlap, overlap),
+        (queries.approx_frequent_values, frequent),
+    ):
+        assert_same_table(query(spark, awkward_dir).toArrow(), run_sql(statement, awkward_dir))
+
+
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_latency_quantiles_have_the_right_rank(request, spark, tables):
     folder = request.getfixturevalue(f"{tables}_dir")

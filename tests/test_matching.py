@@ -1,13 +1,18 @@
 """Similar names and texts against brute force."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from snaplake.operators import matching
-from snaplake.plans.places import publish_places
-from snaplake.sources.inputs import small_frame
+from snaplake.operators.quality import clean_listings
+from snaplake.plans.places import publish_places, resolve_places
+from snaplake.queries.places import approx_similar_listings
+from snaplake.queries.tables import newest_listings
+from snaplake.sources.inputs import read_table, small_frame
 from tests.builders import DAY_1, bag, listings, record, table
 
 ALPHABET = "abé \U0001f37a"
@@ -33,6 +38,14 @@ def trigrams(text: str) -> set[str]:
     return {text[at : at + 3] for at in range(len(text) - 2)}
 
 
+def trigram_similarities(sets: dict[str, set]) -> dict[tuple, float]:
+    return {
+        (a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        for a, b in combinations(sets, 2)
+        if sets[a] and sets[b]
+    }
+
+
 @pytest.mark.parametrize("crowded", [matching.CROWDED_BUCKET, 0])
 def test_every_pair_within_two_edits_is_found(spark, crowded):
     rng = random.Random(0)
@@ -60,11 +73,7 @@ def test_similar_texts_are_exact_and_nearly_complete(spark):
     texts = [edited(rng, rng.choice(stems), rng.randrange(4), letters) for _ in range(400)]
     texts += ["ab", "ab", "", "abab", "baba", "x" * 3000 + "one end", "x" * 3000 + "another"]
     sets = {f"t{number:03}": trigrams(text) for number, text in enumerate(texts)}
-    similarity = {
-        (a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b])
-        for a, b in combinations(sets, 2)
-        if sets[a] and sets[b]
-    }
+    similarity = trigram_similarities(sets)
     wanted = {(*pair, value) for pair, value in similarity.items() if value >= 0.75}
     df = small_frame(spark, zip(sets, texts), "id string, text string")
     found = bag(matching.similar_texts(df))
@@ -73,6 +82,33 @@ def test_similar_texts_are_exact_and_nearly_complete(spark):
     assert len(found) >= 0.97 * len(wanted) > 300
 
 
+def test_similar_listings_on_awkward_rows(spark, awkward_dir):
+    rows = newest_listings(spark, awkward_dir).select("id", "name", "street", "city").collect()
+    sets = {
+        row.id: trigrams(" ".join(part for part in row[1:] if part is not None).lower())
+        for row in rows
+        if row.name is not None
+    }
+    similarity = trigram_similarities(dict(sorted(sets.items())))
+    wanted = {(*pair, value): 1 for pair, value in similarity.items() if value >= 0.75}
+    assert bag(approx_similar_listings(spark, awkward_dir)) == wanted
+
+
+def test_places_agree_with_verdicts_that_were_held_out(spark, sample_dir):
+    reviews = read_table(spark, sample_dir, "match_reviews").dropna()
+    held_out = F.xxhash64(F.least("left_id", "right_id"), F.greatest("left_id", "right_id")) > 0
+    snapshot = clean_listings(newest_listings(spark, sample_dir))
+    place = dict(resolve_places(snapshot, reviews.where(~held_out)).drop("cluster_size").collect())
+    outcomes = Counter(
+        (row.same_place, place[row.left_id] == place[row.right_id])
+        for row in reviews.where(held_out).collect()
+        if row.left_id in place and row.right_id in place
+    )
+    merged_rightly = outcomes[True, True]
+    assert merged_rightly >= 0.8 * (merged_rightly + outcomes[True, False]) > 0
+    assert merged_rightly >= 0.8 * (merged_rightly + outcomes[False, True])
+
+
 def test_places_merge_double_entries_and_obey_verdicts(spark, root):
     def brewery(key: str, word: str, number: int, **values) -> dict:
         place = {"street": f"{number} {word} St", "city": "Oak", "country": "Ay"}
