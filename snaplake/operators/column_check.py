@@ -4,6 +4,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
+# How the two kinds of rejection begin. Callers and log alerts match on these words.
+RAW_PROBLEM = "Missing columns in input data"
+AGGREGATION_PROBLEM = "Missing required columns for aggregation"
+
 
 class MissingColumnsError(ValueError):
     """The input lacks required columns, all of which are listed in ``missing``."""
@@ -14,7 +18,7 @@ class MissingColumnsError(ValueError):
 
 
 def require_names(
-    present: Iterable[str], required: Iterable[str], problem: str = "Missing columns in input data"
+    present: Iterable[str], required: Iterable[str], problem: str = RAW_PROBLEM
 ) -> None:
     """Raise :class:`MissingColumnsError` unless every required name is present."""
     missing = set(required).difference(present)
@@ -30,5 +34,5 @@ def require_columns(df: DataFrame, required: Iterable[str]) -> DataFrame:
 
 def require_aggregation_columns(df: DataFrame, required: Iterable[str]) -> DataFrame:
     """Pass a snapshot through if it has the grouping and date columns."""
-    require_names(df.columns, required, "Missing required columns for aggregation")
+    require_names(df.columns, required, AGGREGATION_PROBLEM)
     return df

@@ -1,4 +1,4 @@
-"""Short ways to build the tests' inputs and to look at what was written."""
+"""Short ways to build the tests' made-up inputs and to look at what was written."""
 
 import json
 from collections import Counter

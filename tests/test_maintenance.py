@@ -55,6 +55,7 @@ def test_every_country_gets_its_own_folder_and_comes_back_unchanged(spark, root)
 
 
 def test_cleaning_twice_changes_nothing(spark):
+    # Made up for the test: stray spacing, loose accents and a junk phone number.
     dirty = record(" a ", name="Cafe\u0301\u00a0 \tX\n", brewery_type="J\u030c")
     dirty |= {"phone": "+0 (1) \u0662", "latitude": 0.0, "longitude": 0.0}
     once = clean_listings(listings(spark, [dirty]))

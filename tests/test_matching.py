@@ -115,6 +115,7 @@ def test_places_merge_double_entries_and_obey_verdicts(spark, root):
         place |= {"latitude": 10.0 + number, "longitude": 20.0, "brewery_type": "micro"}
         return record(key, name=f"{word} Ales", **place) | values
 
+    # Names, addresses and the phone number are made up for the test.
     rows = [
         brewery("fox-1", "Fox", 1, website_url="fox.example", postal_code="1"),
         brewery("fox-2", "Fox", 1, name="FOX  Ales", phone="(012) 345-6789"),
