@@ -1,6 +1,8 @@
 """Housekeeping of stored snapshots: file sizes, retention and layout by location."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,17 +24,20 @@ def file_sizes(df: DataFrame, date_column: str = PROCESS_DATE) -> DataFrame:
     return placed.groupBy(date_column, "_file").agg(F.count("*").alias("rows"))
 
 
-def compact(table: DatedTable, max_rows: int = MAX_ROWS_PER_FILE) -> None:
-    """Rewrite each date as the fewest files of at most ``max_rows`` rows, unless it already is.
+def compact(
+    table: DatedTable, max_rows: int = MAX_ROWS_PER_FILE, dates: Iterable[date] | None = None
+) -> None:
+    """Rewrite all or some ``dates`` as the fewest files of at most ``max_rows`` rows each.
 
-    Rows are numbered by their file and their place in it, which needs no sort. Equal runs of
-    numbers then go to separate tasks, so a large date is written in parallel.
+    A date that is like that already is left alone. Rows are numbered by their file and their
+    place in it, which needs no sort. Equal runs of numbers then go to separate tasks, so a large
+    date is written in parallel.
     """
     table.recover()
     day = table.date_column
     fewest = ceil_div(F.sum("rows"), max_rows)
     is_due = (F.count("*") > fewest) | (F.max("rows") > max_rows)
-    folders = file_sizes(table.read(), day).groupBy(day).agg(is_due.alias("due"))
+    folders = file_sizes(table.read(dates), day).groupBy(day).agg(is_due.alias("due"))
     due = [row[day] for row in folders.where("due").collect()]
     if not due:
         return
@@ -86,7 +91,10 @@ class LocationTable:
         return f"{self.column}_key"
 
     def write(self, snapshot: DataFrame) -> None:
-        """Replace the whole table. Rebalancing splits a dominant value over several tasks."""
+        """Replace the whole table, which is incomplete meanwhile and after a failed write.
+
+        Rebalancing splits a dominant value over several tasks.
+        """
         rows = snapshot.withColumn(self.column, null_if_empty(F.col(self.column)))
         rows = rows.withColumn(self._key, folder_key(F.col(self.column)))
         writer = rows.hint("rebalance", self._key).write.partitionBy(self._key)

@@ -19,8 +19,12 @@ from snaplake.operators import pagination, traffic
 from snaplake.operators.pagination import EXTRACT, PAGE
 from snaplake.operators.snapshots import distinct_dates
 from snaplake.plans.bronze import page_table
+from snaplake.plans.maintenance import compact
 from snaplake.sources.dated import DatedTable
-from snaplake.sources.files import staged_briefly
+from snaplake.sources.files import children, staged_briefly
+
+MAX_LOG_FILES = 1000
+_ROWS_PER_LOG_FILE = 20_000_000
 
 
 @dataclass(frozen=True)
@@ -140,12 +144,19 @@ class ErrorWindows:
 
 
 def _remember(batch: DataFrame, root: str, date_column: str) -> tuple[DataFrame, list[date]]:
-    """Append a batch to a log; return the log's rows on the batch's dates, and those dates."""
+    """Append a batch to a log; return the log's rows on the batch's dates, and those dates.
+
+    Every batch adds small files, so a date that has gathered many is compacted.
+    """
     log = DatedTable(batch.sparkSession, root, date_column, batch.schema)
+    log.recover()
     batch.persist()
     try:
         log.append(batch)
         dates = distinct_dates(batch, date_column)
     finally:
         batch.unpersist()
+    cluttered = [day for day in dates if len(children(log.spark, log.folder(day))) > MAX_LOG_FILES]
+    if cluttered:
+        compact(log, _ROWS_PER_LOG_FILE, cluttered)
     return log.read(dates), dates

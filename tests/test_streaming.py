@@ -9,7 +9,19 @@ from pyspark.sql import functions as F
 from snaplake.streaming.listings import GoldUpdater, ListingRegistry, SilverAppender
 from snaplake.streaming.responses import ErrorWindows, ExtractProgress, PageLanding
 from snaplake.streaming.runner import catch_up, file_stream
-from tests.builders import DAY_1, DAY_2, DAY_3, NOON, api, bag, lines, listings, page, record
+from tests.builders import (
+    DAY_1,
+    DAY_2,
+    DAY_3,
+    NOON,
+    api,
+    bag,
+    data_files,
+    lines,
+    listings,
+    page,
+    record,
+)
 
 
 @pytest.fixture
@@ -61,6 +73,15 @@ def test_late_rows_correct_a_window_and_repeats_do_not(spark, root, deliver):
     assert bag(deliver(job, failed.union(fine), crash=True)) == {(NOON, 5, 1, True): 1}
 
 
+def test_a_cluttered_log_is_compacted_without_losing_a_request(spark, root, deliver, monkeypatch):
+    monkeypatch.setattr("snaplake.streaming.responses.MAX_LOG_FILES", 1)
+    job = ErrorWindows(spark, f"{root}/out")
+    for feed in (1, 2):
+        windows = deliver(job, api(spark, {feed: ["[]", None]})[1])
+    assert bag(windows) == {(NOON, 4, 2, True): 1}
+    assert len(data_files(f"{job.root}/_requests/day={DAY_1}")) == 1
+
+
 def test_gold_counts_no_row_twice(spark, root, deliver):
     job = GoldUpdater(spark, f"{root}/out")
     newer = listings(spark, [record("a"), record("b", country="Ay")], DAY_2)
