@@ -25,6 +25,11 @@ def as_date(value: date | str) -> date:
     raise ValueError(f"Not a date of the form yyyy-mm-dd: {value!r}")
 
 
+def date_literal(value: date | str) -> Column:
+    """A checked date as a column, passed as text because Java's dates differ before 1583."""
+    return F.lit(as_date(value).isoformat()).cast("date")
+
+
 def iso_date(text: Column) -> Column:
     """The column form of :func:`as_date`, giving null instead of an error."""
     return F.when(text.rlike(rf"\A{_ISO_DATE}\z"), text.try_cast("date"))

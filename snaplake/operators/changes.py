@@ -5,11 +5,13 @@ table contributes no more rows than there are snapshots.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaplake.functions.columns import names_where, sortable_row
+from snaplake.functions.dates import date_literal
 from snaplake.functions.text import folded
 from snaplake.operators.skew import hot_keys, pair_join
 from snaplake.operators.snapshots import (
@@ -96,7 +98,7 @@ def versions(history: DataFrame, fields: Sequence[str], key: str = "id") -> Data
 
 
 def advance_versions(
-    current: DataFrame, snapshot: DataFrame, day: Column, fields: Sequence[str], key: str = "id"
+    current: DataFrame, snapshot: DataFrame, day: date, fields: Sequence[str], key: str = "id"
 ) -> DataFrame:
     """Apply the snapshot of ``day`` to the open versions: keep, close or open each of them."""
     old = current.select(key, F.struct(*fields).alias("old"), "valid_from")
@@ -108,8 +110,8 @@ def advance_versions(
         return F.struct(row.alias("row"), *period)
 
     outcomes = F.array(
-        version(F.col("old"), F.col("valid_from"), F.when(~same, day)),
-        version(F.when(~same, F.col("new")), day, F.lit(None).cast("date")),
+        version(F.col("old"), F.col("valid_from"), F.when(~same, date_literal(day))),
+        version(F.when(~same, F.col("new")), date_literal(day), F.lit(None).cast("date")),
     )
     return (
         old.join(new, key, "full")

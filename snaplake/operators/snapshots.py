@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaplake.functions.columns import sortable_row
-from snaplake.functions.dates import as_date, week_start
+from snaplake.functions.dates import date_literal, week_start
 from snaplake.operators.ranking import least_per_group
 
 PROCESS_DATE = "process_date"
@@ -15,7 +15,7 @@ PROCESS_DATE = "process_date"
 
 def at_date(df: DataFrame, day: date | str, column: str = PROCESS_DATE) -> DataFrame:
     """The snapshot of one date; no rows if there is none."""
-    return df.where(F.col(column) == F.lit(as_date(day)))
+    return df.where(F.col(column) == date_literal(day))
 
 
 def latest_date(df: DataFrame, column: str = PROCESS_DATE) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from snaplake.collection import BREWERIES, Collection
-from snaplake.functions.dates import as_date
+from snaplake.functions.dates import as_date, date_literal
 from snaplake.operators import counts, snapshots
 from snaplake.operators.column_check import require_aggregation_columns
 from snaplake.operators.snapshots import PROCESS_DATE
@@ -59,7 +59,7 @@ def silver_to_gold(
     """
     day, keys = as_date(process_date), collection.count_by
     counted = counts.count_by(_newest_snapshot(spark, source, collection, as_of), keys)
-    return write_gold(counted.withColumn(PROCESS_DATE, F.lit(day)), destination, keys, [day])
+    return write_gold(counted.withColumn(PROCESS_DATE, date_literal(day)), destination, keys, [day])
 
 
 def publish_latest_counts(history: DataFrame, destination: str, keys: Sequence[str]) -> DatedTable:
@@ -107,6 +107,6 @@ def _newest_snapshot(
         return require_aggregation_columns(silver.read([newest]), required)
     if any(name.endswith(".parquet") for name in files.children(spark, source)):
         flat = require_aggregation_columns(spark.read.parquet(source), required)
-        limit = date.max if as_of is None else as_date(as_of)
-        return snapshots.latest(flat.where(F.col(PROCESS_DATE) <= F.lit(limit)))
+        limit = date_literal(date.max if as_of is None else as_of)
+        return snapshots.latest(flat.where(F.col(PROCESS_DATE) <= limit))
     return DatedTable(spark, source, schema=collection.schema).read([])

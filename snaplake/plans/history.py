@@ -58,7 +58,7 @@ class VersionHistory:
             return
         for day in days:
             current, snapshot = self._open.read(), at_date(snapshots, day)
-            self._store(changes.advance_versions(current, snapshot, F.lit(day), fields, key), [day])
+            self._store(changes.advance_versions(current, snapshot, day, fields, key), [day])
 
     def read(self) -> DataFrame:
         merged = self.merged_through() or date.min

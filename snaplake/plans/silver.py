@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from snaplake.collection import BREWERIES, Collection
 from snaplake.concurrency import for_each
 from snaplake.functions.columns import named
-from snaplake.functions.dates import EXTRACT_LAG, as_date, iso_date
+from snaplake.functions.dates import EXTRACT_LAG, as_date, date_literal, iso_date
 from snaplake.operators.column_check import MissingColumnsError, require_names
 from snaplake.operators.lines import LINE, unsound_lines
 from snaplake.operators.records import SOURCE_KEY, extra_column_names, records
@@ -101,7 +101,7 @@ class SilverLoader:
             position=_POSITION,
         )
         if self.stamp:
-            rows = rows.withColumn("extract_date", F.lit(day))
+            rows = rows.withColumn("extract_date", date_literal(day))
         self.silver.replace_date(rows.drop(_POSITION), day)
 
 
@@ -135,7 +135,7 @@ def bronze_to_silver(
     if bronze.dates():
         lines = bronze.read([extract_date])
     else:
-        line, day = F.col("value").alias("line"), F.lit(extract_date).alias("extract_date")
+        line, day = F.col("value").alias("line"), date_literal(extract_date).alias("extract_date")
         lines = spark.read.text(source).select(line, day)
     loader = SilverLoader(silver_table(spark, destination, collection), collection, **options)
     loader.load(lines, extract_date, process_date)

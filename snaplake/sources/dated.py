@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from snaplake.functions.dates import as_date
+from snaplake.functions.dates import as_date, date_literal
 from snaplake.sources import files
 from snaplake.sources.inputs import empty_frame
 
@@ -106,7 +106,7 @@ class DatedTable:
 
     def replace_date(self, df: DataFrame, day: date | str) -> None:
         """Make ``df`` the content of one date, even if it is empty."""
-        self.replace(df.withColumn(self.date_column, F.lit(as_date(day))), [day])
+        self.replace(df.withColumn(self.date_column, date_literal(day)), [day])
 
     def rewrite(
         self,

@@ -136,7 +136,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
                 "run_type": "manual",
                 "extract_date": rng.choice([*BRONZE_DATES, date(2020, 1, 1), None]),
                 "process_date": rng.choice(
-                    ["2025-06-01", "2024-02-29"] * 5
+                    ["2025-06-01", "2024-02-29", "0001-01-01"] * 4
                     + ["2025-02-29", "2025-6-1", "2025-06-01\n", "0000-01-01", "../x", "", None]
                 ),
             }

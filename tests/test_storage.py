@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from snaplake.operators.snapshots import at_date
 from snaplake.sources import files
 from snaplake.sources.dated import DatedTable, lay_out_lines
 from snaplake.sources.inputs import small_frame
@@ -64,6 +65,14 @@ def test_only_real_dates_reach_a_path(spark, root, day):
     assert files.children(spark, root) == []
 
 
+def test_any_real_date_keeps_its_folder_name(spark, root):
+    table, days = DatedTable(spark, root, schema=SCHEMA), ["0001-01-01", "1582-10-10", "9999-12-31"]
+    for day in days:
+        table.replace_date(numbers(spark, 1), day)
+    assert list(map(str, table.dates())) == days
+    assert [at_date(table.read(), day).count() for day in days] == [1, 1, 1]
+
+
 def test_a_rewrite_stopped_in_mid_swap_is_finished_by_recovery(spark, table, monkeypatch):
     def lose_the_folder(self, *_, **__):
         numbers(spark).write.mode("overwrite").parquet(self.folder(DAY_2))
