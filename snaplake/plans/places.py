@@ -20,14 +20,15 @@ from snaplake.sources.files import staged
 def resolve_places(listings: DataFrame, reviews: DataFrame, min_score: float = 0.5) -> DataFrame:
     """Cluster the ids of cleaned listings that stand for one place.
 
-    Listings that share a phone number, an address, a name in their city or a position are
-    candidates, and a model trained on the reviewed pairs decides on them. Where a pair has
-    been reviewed, the majority of its verdicts overrules the model.
+    Listings that share a phone number, an address, a name in their city, a web page or a
+    position are candidates, and a model trained on the reviewed pairs decides on them. Where a
+    pair has been reviewed, the majority of its verdicts overrules the model.
     """
     keys = [
         phone_key("phone"),
         match_key("street", "city"),
         match_key("name", "city"),
+        match_key("website_url"),
         match_key(*[F.round(name, 4).cast("string") for name in POSITION]),
     ]
     candidates = star_edges(listings, keys).withColumn("is_candidate", F.lit(True))
