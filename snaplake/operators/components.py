@@ -1,51 +1,48 @@
 """Connected components by random contraction.
 
-In each pass every node joins the neighbour, or itself, with the least random priority, and
-edges within the merged nodes vanish. A constant share of the nodes goes per pass whatever the
-graph's shape, so long chains take logarithmically many passes (Boegeholz, Brand and Todor,
-"In-database connected component analysis", 2020).
+In each pass every node joins the node of least random priority that it is seen to be connected
+to, and edges within the merged nodes vanish. A constant share of the nodes goes per pass
+whatever the graph's shape, so long chains take logarithmically many passes (Boegeholz, Brand
+and Todor, "In-database connected component analysis", 2020). Before a pass shuffles anything,
+each task follows the edges that it holds, which saves most of the passes.
 """
 
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaplake.operators.skew import lookup_join
-from snaplake.sources.files import staged
+from snaplake.sources.files import staged, staging
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# What contraction leaves over is finished by one task once it is this small.
-MAX_LEFTOVER_EDGES = 100_000
+_EDGES_AT_ONCE = 250_000
 
 
-def connected_components(edges: DataFrame, max_leftover: int = MAX_LEFTOVER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` label for each ``node`` of the undirected edges ``a`` - ``b``.
 
     Both sides of every join are staged tables, which lets adaptive execution split the
     partition of a node with very many edges.
     """
-    edges = staged(edges.where(F.col("a") != F.col("b")).select("a", "b"))
-    steps = []
-    while True:
-        steps.append(staged(_leaders(edges, seed=len(steps))))
-        edges = staged(_contracted(edges, steps[-1]))
-        remaining = edges.count()
-        if remaining <= max_leftover:
-            break
-    if remaining:
-        steps.append(staged(edges.coalesce(1).mapInArrow(_union_find, steps[-1].schema)))
-
-    labels = steps.pop()
-    for step in reversed(steps):
-        onward = labels.toDF("leader", "onward")
-        label = F.coalesce("onward", "leader").alias("leader")
-        labels = step.join(onward, "leader", "left").select("node", label)
-    return labels.toDF("node", "component")
+    with staging(edges.sparkSession) as stage:
+        edges = stage(edges.where(F.col("a") != F.col("b")).select("a", "b"))
+        steps = []
+        while not steps or not edges.isEmpty():
+            steps.append(stage(_leaders(edges, seed=len(steps))))
+            edges = stage(_contracted(edges, steps[-1]))
+
+        labels = steps.pop()
+        for step in reversed(steps):
+            onward = labels.toDF("leader", "onward")
+            label = F.coalesce("onward", "leader").alias("leader")
+            labels = step.join(onward, "leader", "left").select("node", label)
+        return staged(labels.toDF("node", "component"))
 
 
 def clusters(members: DataFrame, edges: DataFrame) -> DataFrame:
@@ -61,14 +58,48 @@ def clusters(members: DataFrame, edges: DataFrame) -> DataFrame:
     return lookup_join(labelled, summary, ["component"]).drop("component")
 
 
+def least_reachable(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``nodes`` - 1, the least one that the edges connect it to."""
+    least = np.arange(nodes)
+    while len(a):
+        np.minimum.at(least, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(onward := least[least], least):
+            least = onward
+        apart = least[a] != least[b]
+        a, b = least[a[apart]], least[b[apart]]
+    return least
+
+
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    first = F.when(F.xxhash64("a", F.lit(seed)) < F.xxhash64("b", F.lit(seed)), F.col("a"))
-    ends = edges.select(
-        F.explode(F.array("a", "b")).alias("node"), F.coalesce(first, "b").alias("leader")
-    )
-    return ends.groupBy("node").agg(
-        F.min_by("leader", F.xxhash64("leader", F.lit(seed))).alias("leader")
-    )
+    def priority(node: str) -> Column:
+        return F.xxhash64(node, F.lit(seed))
+
+    ranked = edges.select("a", "b", priority("a").alias("rank_a"), priority("b").alias("rank_b"))
+    seen = ranked.mapInArrow(_leaders_seen, edges.toDF("node", "leader").schema)
+    return seen.groupBy("node").agg(F.min_by("leader", priority("leader")).alias("leader"))
+
+
+def _leaders_seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= _EDGES_AT_ONCE:
+            yield _stars(pa.concat_batches(held))
+            held = []
+    if held:
+        yield _stars(pa.concat_batches(held))
+
+
+def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """Each node of the edges, with the node of least priority that they connect it to."""
+    ends = pa.concat_arrays([edges["a"], edges["b"]]).dictionary_encode()
+    codes = ends.indices.to_numpy()
+    priority = np.empty(len(ends.dictionary), np.int64)
+    priority[codes] = np.concatenate([edges["rank_a"], edges["rank_b"]])
+    order = np.argsort(priority)
+    least = least_reachable(len(order), *np.argsort(order)[codes].reshape(2, -1))
+    nodes = ends.dictionary.take(order)
+    return pa.record_batch({"node": nodes, "leader": nodes.take(least)})
 
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -79,23 +110,3 @@ def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
         .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
         .distinct()
     )
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent, node_type = {}, None
-
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for batch in batches:
-        node_type = batch.schema.field("a").type
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            low, high = sorted((root(a), root(b)))
-            parent[high] = low
-    if parent:
-        nodes = list(parent)
-        columns = [pa.array(nodes, node_type), pa.array(map(root, nodes), node_type)]
-        yield pa.RecordBatch.from_arrays(columns, ["node", "leader"])

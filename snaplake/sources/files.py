@@ -2,11 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+Stage = Callable[[DataFrame], DataFrame]
+
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -101,6 +105,19 @@ def staged_briefly(df: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """A function like :func:`staged` for the inner steps of a job, whose copies go with the block.
+
+    Within the block Spark also frees each step's shuffle files as the step ends, so the job
+    needs the disk space of its largest step and not that of all steps together.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(spark.conf.set, _FREE_SHUFFLES, spark.conf.get(_FREE_SHUFFLES))
+        spark.conf.set(_FREE_SHUFFLES, "true")
+        yield lambda df: cleanup.enter_context(staged_briefly(df))
+
+
 def _copied(df: DataFrame, folder: str) -> DataFrame:
     df.write.parquet(f"{folder}/rows")
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")

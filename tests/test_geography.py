@@ -76,11 +76,11 @@ def test_walkable_clusters(spark, apart, max_direct):
     ]
 
 
-@pytest.mark.parametrize("max_leftover", [0, 1000])
-def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark, max_leftover):
+@pytest.mark.parametrize("tasks", [1, 8])
+def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark, tasks):
     edges = [(n, n + 1) for n in range(100)] + [(200, n) for n in range(201, 300)]
     edges += [(400, 401), (401, 400), (500, 501), (501, 501)]
-    found = connected_components(small_frame(spark, edges, "a bigint, b bigint"), max_leftover)
+    found = connected_components(small_frame(spark, edges, "a bigint, b bigint").repartition(tasks))
     members = {}
     for node, component in found.collect():
         members.setdefault(component, []).append(node)
