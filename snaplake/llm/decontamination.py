@@ -44,13 +44,17 @@ def find_contamination(
     """
     texts = _tokenised(keyed_texts(docs, id_col, text_col))
     with staging(docs.sparkSession) as stage:
-        items = benchmark.select(named(item_id_col).alias("key"), named(item_text_col).alias("text"))
+        items = benchmark.select(
+            named(item_id_col).alias("key"), named(item_text_col).alias("text")
+        )
         items = _tokenised(items).where(F.size("words") > 0)
         items = stage(items.withColumn("needed", F.least(F.size("words"), F.lit(window))))
         spans = reduce(
             DataFrame.unionByName,
             (
-                _shared_spans(texts, items.where(F.col("needed").between(low, high)), low, high, stage)
+                _shared_spans(
+                    texts, items.where(F.col("needed").between(low, high)), low, high, stage
+                )
                 for low, high in _length_classes(items, window)
             ),
         )

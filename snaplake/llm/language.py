@@ -51,7 +51,9 @@ def train_language_model(
     examples the model knows no language. Raises ``ValueError`` if there are too many languages
     for the matrix to be broadcast; fewer ``hash_bits`` make room.
     """
-    examples = docs.select(named(label_col).cast("string").alias("lang"), named(text_col).alias("text"))
+    examples = docs.select(
+        named(label_col).cast("string").alias("lang"), named(text_col).alias("text")
+    )
     examples = examples.dropna()
     buckets, room = 2**hash_bits, _MAX_CELLS >> hash_bits
     texts_per_language = dict(examples.groupBy("lang").count().limit(room + 1).collect())
@@ -80,7 +82,9 @@ def train_language_model(
     return LanguageModel(languages, np.log(texts / texts.sum()), log_likelihood, max_order)
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, *, text_col: str = "text") -> DataFrame:
+def identify_language(
+    docs: DataFrame, model: LanguageModel, *, text_col: str = "text"
+) -> DataFrame:
     """Add ``lang_pred`` and its posterior probability, ``lang_score``, from the whole text.
 
     A null text, one without a letter, and any text under a model without languages get ``und``
@@ -102,7 +106,9 @@ def identify_language(docs: DataFrame, model: LanguageModel, *, text_col: str =
         return pa.StructArray.from_arrays(columns, ["lang", "score"])
 
     guess = text_udf(predict_language, "lang string, score double")(named(text_col))
-    return with_derived(docs, guess, lambda it: {"lang_pred": it["lang"], "lang_score": it["score"]})
+    return with_derived(
+        docs, guess, lambda it: {"lang_pred": it["lang"], "lang_score": it["score"]}
+    )
 
 
 def _characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -81,7 +81,8 @@ def scan_licenses(
     Null, empty and unmatched texts get empty lists. Repeated rows get the same result, and no rows
     give no rows. A template of fewer than ``shingle_words`` words raises ``ValueError``.
     """
-    if len(templates) > _MAX_TEMPLATES or sum(len(text) for _, text in templates) > _MAX_TEMPLATE_CHARS:
+    characters = sum(len(text) for _, text in templates)
+    if len(templates) > _MAX_TEMPLATES or characters > _MAX_TEMPLATE_CHARS:
         raise ValueError("Too many templates to broadcast; scan for them in several calls")
     with staging(docs.sparkSession) as stage:
         known = stage(_template_shingles(docs, templates, shingle_words))
@@ -135,7 +136,10 @@ def _template_shingles(
     return (
         _shingles(texts, shingle_words)
         .groupBy(F.col("key.number").alias("template"), F.col("key.name").alias("license"))
-        .agg(F.collect_set("shingle").alias("shingles"), F.pow(2, below_length).cast("int").alias("stride"))
+        .agg(
+            F.collect_set("shingle").alias("shingles"),
+            F.pow(2, below_length).cast("int").alias("stride"),
+        )
     )
 
 

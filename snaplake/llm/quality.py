@@ -20,7 +20,9 @@ SYMBOLS = b"#*$%&|<>"
 _STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def text_statistics(docs: DataFrame, *, repeat_window: int = 3, text_col: str = "text") -> DataFrame:
+def text_statistics(
+    docs: DataFrame, *, repeat_window: int = 3, text_col: str = "text"
+) -> DataFrame:
     """Add five counts of each whole text; all are 0 for a null or empty one.
 
     ``n_words``; ``word_chars``, the code points in words; ``n_symbols``; ``n_dup_lines``, the lines
@@ -60,8 +62,8 @@ def strip_frequent_lines(
     """Add ``clean_text``, ``n_lines_removed``, ``n_words_left`` and ``depleted``.
 
     A line is removed if more than ``max_documents`` of its host's documents have it, or more than
-    ``max_host_share`` of them and at least ``min_documents``. Case, spacing and the value of numbers
-    are ignored, and lines without a word stay. A document is depleted if less than
+    ``max_host_share`` of them and at least ``min_documents``. Case, spacing and the value of
+    numbers are ignored, and lines without a word stay. A document is depleted if less than
     ``min_share_left`` of its words are left, or none.
 
     Equal texts of a host count as one document, so repeated rows do not condemn their own lines.
@@ -79,7 +81,9 @@ def strip_frequent_lines(
         too_many = F.col("documents") > F.least(
             F.lit(max_documents), F.col("host_documents") * max_host_share
         )
-        frequent = stage(recurring.join(hosts, "host").where(too_many).select("host", "line", "documents"))
+        frequent = stage(
+            recurring.join(hosts, "host").where(too_many).select("host", "line", "documents")
+        )
 
         removed = F.col("documents").isNotNull()
         marked = lines.select(host, "*").join(frequent, ["host", "line"], "left")
@@ -118,8 +122,9 @@ def judge_quality(
 ) -> DataFrame:
     """Add the columns of both steps above, ``base_failed`` and the verdict, ``kept``.
 
-    The base rules fail a text of fewer than ``min_words``, or with over ``max_repeat_percent`` of its
-    words in repeats. A text is kept if it passes them and is not depleted, so a null one is not.
+    The base rules fail a text of fewer than ``min_words``, or with over ``max_repeat_percent`` of
+    its words in repeats. A text is kept if it passes them and is not depleted, so a null one is
+    not.
     """
     stripped = strip_frequent_lines(docs, text_col=text_col, **line_limits)
     words, repeats = F.col("n_words"), F.col("n_repeat_words")

@@ -62,7 +62,8 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return warc.with_originals(staged(records)).select(
         "page_id",
-        *(F.coalesce(f"original.{name}", name).alias(name) for name in ("payload_bytes", "payload_digest")),
+        F.coalesce("original.payload_bytes", "payload_bytes").alias("payload_bytes"),
+        F.coalesce("original.payload_digest", "payload_digest").alias("payload_digest"),
         "record_type",
         F.col("original.page_id").alias("refers_to"),
     )
@@ -107,7 +108,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learnt from the labelled documents that are not held out."""
     docs = _documents(spark, data_dir)
-    guessed = language.identify_language(docs, language.train_language_model(docs.where(~_held_out())))
+    model = language.train_language_model(docs.where(~_held_out()))
+    guessed = language.identify_language(docs, model)
     score = F.col("lang_score").alias("score")
     return guessed.select("doc_id", _held_out().alias("held_out"), "lang_pred", score)
 

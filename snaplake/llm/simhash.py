@@ -45,7 +45,9 @@ def fingerprint(text: Column, shingle_words: int = 4) -> Column:
         short = np.flatnonzero((words.counts > 0) & (words.counts < shingle_words))
         full = words.windows(shingle_words)
         starts = np.concatenate([full, words.first[short]])
-        hashes = words.hashes(starts, np.concatenate([full + shingle_words, words.first[short + 1]]))
+        hashes = words.hashes(
+            starts, np.concatenate([full + shingle_words, words.first[short + 1]])
+        )
         return pa.array(_majority(hashes, words.owner[starts], len(texts)))
 
     return text_udf(simhash, "long")(text)
@@ -79,7 +81,9 @@ def near_duplicates(
         links = _links(distinct, max_distance, key_bytes, block_size, stage)
         members = prints.select(F.struct("key", "node").alias("id"), "node")
         groups = clusters(members, links)
-        results = staged(groups.select("id.*", F.col("cluster_id.key").alias("least"), "cluster_size"))
+        results = staged(
+            groups.select("id.*", F.col("cluster_id.key").alias("least"), "cluster_size")
+        )
     return with_results(
         docs,
         key,
@@ -100,7 +104,9 @@ def drop_near_duplicates(
     texts = docs.select(named(id_col), named(text_col))
     own = unused_name(docs, "_key")
     key = row_key(id_col, text_col).alias(own)
-    marked = near_duplicates(texts.withColumn(own, key), id_col=id_col, text_col=text_col, **settings)
+    marked = near_duplicates(
+        texts.withColumn(own, key), id_col=id_col, text_col=text_col, **settings
+    )
     kept = marked.where("is_representative").select(own)
     return docs.withColumn(own, key).join(kept, own, "semi").dropDuplicates([own]).drop(own)
 
@@ -141,7 +147,9 @@ def _links(
         for tiles in whole_groups(batches, "tile", _POSTINGS_AT_ONCE):
             yield _spanning_links(tiles, max_distance)
 
-    return spread(tiled, "tile").sortWithinPartitions("tile").mapInArrow(link_tiles, "a long, b long")
+    return spread(tiled, "tile").sortWithinPartitions("tile").mapInArrow(
+        link_tiles, "a long, b long"
+    )
 
 
 def _postings(prints: DataFrame, max_distance: int, key_bytes: int) -> DataFrame:
@@ -156,7 +164,9 @@ def _postings(prints: DataFrame, max_distance: int, key_bytes: int) -> DataFrame
             )
         )
     filed = prints.select("bits", F.inline(F.array(*choices)))
-    return filed.select("bits", "positions", F.col("bits").bitwiseAND(F.col("mask")).alias("values"))
+    return filed.select(
+        "bits", "positions", F.col("bits").bitwiseAND(F.col("mask")).alias("values")
+    )
 
 
 def _spanning_links(tiles: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:

@@ -110,7 +110,9 @@ def _shared_pieces(
 
     run = F.struct("start", "suffixes", "lead", "prefix", "crowded")
     wanted = runs.join(shared, "prefix").groupBy("key").agg(F.collect_list(run).alias("runs"))
-    sources = texts.join(wanted, "key").select("key", "runs", words_of(F.col("text")).alias("words"))
+    sources = texts.join(wanted, "key").select(
+        "key", "runs", words_of(F.col("text")).alias("words")
+    )
     stretch = F.slice("words", F.col("start") + 1, F.col("suffixes") + depth - 1)
     pieces = sources.select("key", "words", F.inline("runs"))
     return stage(pieces.withColumn("text", F.array_join(stretch, " ")).drop("words"))
@@ -191,7 +193,9 @@ def _lengthen_prefixes(pieces: DataFrame, depth: int, stride: int) -> DataFrame:
         suffixes.alias("suffixes"),
         (farthest - shift).alias("lead"),
         F.xxhash64(F.slice("words", lead - shift + 1, depth - stride + 1), shift).alias("prefix"),
-        F.array_join(F.slice("words", lead - farthest + 1, suffixes + depth - 1), " ").alias("text"),
+        F.array_join(
+            F.slice("words", lead - farthest + 1, suffixes + depth - 1), " "
+        ).alias("text"),
     )
 
 
@@ -204,7 +208,9 @@ def _deep_leaves(pieces: DataFrame, depth: int) -> DataFrame:
     return spread(pieces, "prefix").sortWithinPartitions("prefix").mapInArrow(search, schema)
 
 
-def _subtree(symbols: np.ndarray, suffixes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def _subtree(
+    symbols: np.ndarray, suffixes: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The suffix tree down to ``depth`` in array form.
 
     Returned are its leaves from left to right, and for each two neighbours the depth of the

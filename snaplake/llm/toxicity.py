@@ -59,9 +59,9 @@ def train_toxicity_model(
     """Learn from the texts whose id has a label of 0 or 1 in ``labels``.
 
     The sample is bounded: of each class the ``max_texts`` ids with the least hash, and of those the
-    texts of at most ``max_chars`` characters. The scores are calibrated to the share of toxic labels
-    among all. Null labels, ids and texts are passed over, and an id with both labels is toxic.
-    Without examples of both classes, every text scores the smoothed share of toxic labels.
+    texts of at most ``max_chars`` characters. The scores are calibrated to the share of toxic
+    labels among all. Null labels, ids and texts are passed over, and an id with both labels is
+    toxic. Without examples of both classes, every text scores the smoothed share of toxic labels.
     """
     toxic = F.max(named(label_col).cast("int")).alias("toxic")
     verdicts = labels.groupBy(named(id_col).alias("id")).agg(toxic).dropna()
@@ -152,7 +152,13 @@ def _remembering(compute: Callable[[list], np.ndarray]) -> Callable[[list], np.n
 
 
 def _fit(
-    texts: pa.Array, toxic: np.ndarray, share: float, landmarks: int, decay: float, power: int, cost: float
+    texts: pa.Array,
+    toxic: np.ndarray,
+    share: float,
+    landmarks: int,
+    decay: float,
+    power: int,
+    cost: float,
 ) -> ToxicityModel:
     sentences = _Sentences(texts)
     from_toxic = toxic[sentences.owner]
@@ -161,7 +167,9 @@ def _fit(
         return ToxicityModel(SubsequenceKernel([], decay, power), np.zeros(0), -1.0, link)
 
     numbers = {}
-    word_of = np.array([numbers.setdefault(word, len(numbers)) for word in _letters(sentences.vocabulary)])
+    word_of = np.array(
+        [numbers.setdefault(word, len(numbers)) for word in _letters(sentences.vocabulary)]
+    )
     words = list(numbers)
     telling = _association(word_of[sentences.codes], sentences.word_owner, toxic)
     chosen = [words[number] for number in np.argsort(-telling, kind="stable")[:landmarks]]
@@ -182,7 +190,9 @@ def _fit(
         worst = np.full(len(toxic), -np.inf)
         np.maximum.at(worst, sentences.owner, margins)
         used = ~from_toxic | (margins == worst[sentences.owner]) | (margins > 0)
-        weights = _support_vector_machine(features, np.where(from_toxic, 1, -1) * used, cost, weights)
+        weights = _support_vector_machine(
+            features, np.where(from_toxic, 1, -1) * used, cost, weights
+        )
         margins = features @ weights.astype(np.float32)
 
     link = _logistic_regression(sentences.evidence(margins), toxic, share)
@@ -208,7 +218,9 @@ def _support_vector_machine(
     """Newton's method on the squared hinge loss. Rows of sign 0 take no part."""
     support = None
     for _ in range(20):
-        inside = np.flatnonzero((signs * (features @ weights.astype(np.float32)) < 1) & (signs != 0))
+        inside = np.flatnonzero(
+            (signs * (features @ weights.astype(np.float32)) < 1) & (signs != 0)
+        )
         if np.array_equal(inside, support):
             break
         support, rows = inside, features[inside]

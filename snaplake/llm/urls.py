@@ -124,7 +124,9 @@ def _sweep(boundaries: DataFrame, probes: DataFrame, stage: Stage) -> DataFrame:
     lasts = ranged.groupBy("range").agg(F.max("mark").alias("mark"))
     carried = lasts.select("range", F.max("mark").over(earlier).alias("mark"))
     so_far = Window.partitionBy("range").orderBy("point", "key")
-    current = F.last("mark", ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+    current = F.last("mark", ignorenulls=True).over(
+        so_far.rowsBetween(Window.unboundedPreceding, 0)
+    )
     swept = ranged.unionByName(carried, allowMissingColumns=True).select(
         "key", current["top"].alias("top")
     )

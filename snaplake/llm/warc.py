@@ -72,11 +72,13 @@ def write_archives(
     """Write a record per page into gzipped WARC files in the new folder ``path``.
 
     Of the pages with equal payloads of at least ``min_revisit_bytes``, that with the largest id
-    (then URL) is a response and the others revisit it. Blocks above ``segment_bytes`` are segmented.
-    The id goes into a ``Page-ID`` field, and unsafe characters in id and URL are percent-encoded.
+    (then URL) is a response and the others revisit it. Blocks above ``segment_bytes`` are
+    segmented. The id goes into a ``Page-ID`` field, and unsafe characters in id and URL are
+    percent-encoded.
 
-    Null HTML is an empty payload, a null URL is ``about:blank``, and a null id is left out. Repeated
-    rows give copies of one record, with one identifier. No rows give an archive without records.
+    Null HTML is an empty payload, a null URL is ``about:blank``, and a null id is left out.
+    Repeated rows give copies of one record, with one identifier. No rows give an archive without
+    records.
     """
     date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc)
     payload = F.coalesce(named(html_col).cast("binary"), F.lit(b""))
@@ -89,13 +91,17 @@ def write_archives(
         records = (
             ({"record": record}, len(record))
             for row in _rows(batches)
-            for record in _page_records(**row, date=stamp, segment_bytes=segment_bytes, chunk_bytes=chunk_bytes)
+            for record in _page_records(
+                **row, date=stamp, segment_bytes=segment_bytes, chunk_bytes=chunk_bytes
+            )
         )
         return _batched(records, _FRAMED)
 
     with staging(pages.sparkSession) as stage:
         large = rows.where(F.length("payload") >= min_revisit_bytes)
-        copies = large.groupBy(content.alias("key")).agg(F.max("page").alias("page"), F.count("*").alias("n"))
+        copies = large.groupBy(content.alias("key")).agg(
+            F.max("page").alias("page"), F.count("*").alias("n")
+        )
         originals = stage(copies.where(F.col("n") > 1).drop("n"))
         marked = with_results(rows, content, originals, lambda found: {"original": found["page"]})
         # The text writer stores a string's bytes as they are, and its separator ends each record.
@@ -107,10 +113,10 @@ def write_archives(
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the WARC files under ``path``, with segments put together again.
 
-    ``fields`` has all headers by lower-case name. ``payload`` is the decoded body of an HTTP response,
-    null for a revisit, and the block of any other record. A record with missing or conflicting
-    segments, a wrong length or digest, or broken framing has an ``error`` and no payload. Copies of
-    a segment count once; copies of an unsegmented record each give a row.
+    ``fields`` has all headers by lower-case name. ``payload`` is the decoded body of an HTTP
+    response, null for a revisit, and the block of any other record. A record with missing or
+    conflicting segments, a wrong length or digest, or broken framing has an ``error`` and no
+    payload. Copies of a segment count once; copies of an unsegmented record each give a row.
 
     A task holds one file at a time as it is stored, which Spark limits to 2 GB.
     """
@@ -126,15 +132,20 @@ def with_originals(records: DataFrame) -> DataFrame:
     """Add to each revisit the response that it refers to, as the struct ``original``.
 
     It is null for other records and where the response is absent. Select the columns that are
-    needed first, since all are carried along; ``record_id``, ``record_type`` and ``refers_to`` must stay.
+    needed first, since all are carried along; ``record_id``, ``record_type`` and ``refers_to`` must
+    stay.
     """
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     responses = records.where(F.col("record_type") == "response").dropDuplicates(["record_id"])
     originals = responses.select(F.col("record_id").alias("key"), F.struct("*").alias("record"))
     revisits = with_results(
-        records.where(is_revisit), F.col("refers_to"), originals, lambda it: {"original": it["record"]}
+        records.where(is_revisit), F.col("refers_to"), originals, lambda it: {
+            "original": it["record"]
+        }
+    )
+    return revisits.unionByName(
+        records.where(~is_revisit).drop("original"), allowMissingColumns=True
     )
-    return revisits.unionByName(records.where(~is_revisit).drop("original"), allowMissingColumns=True)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -162,7 +173,12 @@ def _record_id(*identity) -> str:
 
 
 def _page_records(
-    page: dict, payload: bytes, original: dict | None, date: str, segment_bytes: int, chunk_bytes: int
+    page: dict,
+    payload: bytes,
+    original: dict | None,
+    date: str,
+    segment_bytes: int,
+    chunk_bytes: int,
 ) -> Iterator[bytes]:
     digest = payload_digest(payload)
     record_id = _record_id(page, digest, date)
