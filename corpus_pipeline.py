@@ -57,7 +57,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The mix has as many words as its input. Null is a source, and a null text has no words.
     """
-    mixed = mixing.mix(_packed(docs), cycling_weights(docs), word_count(F.col("text")), max_epochs=3)
+    mixed = mixing.mix(
+        _packed(docs), cycling_weights(docs), word_count(F.col("text")), max_epochs=3
+    )
     return _unpacked(mixed, epoch=F.col("epoch"))
 
 
@@ -81,7 +83,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _packed(docs: DataFrame) -> DataFrame:
     """The columns that the operators read, and all but the text in ``row``, safe from clashes."""
-    return docs.select("doc_id", "text", "source", F.struct("*").withField("text", F.lit("")).alias("row"))
+    return docs.select(
+        "doc_id", "text", "source", F.struct("*").withField("text", F.lit("")).alias("row")
+    )
 
 
 def _unpacked(packed: DataFrame, **changes) -> DataFrame:
