@@ -27,14 +27,14 @@ class SubsequenceKernel:
         order = np.argsort(features)
         self._owners, self._features, self._weights = owners[order], features[order], weights[order]
 
-    def __call__(self, words: Sequence[str]) -> np.ndarray:
+    def __call__(self, words: Sequence[str], dtype: type = np.float32) -> np.ndarray:
         """A row for each word and a column for each landmark."""
-        similarities = np.zeros((len(words), self.size), np.float32)
+        similarities = np.zeros((len(words), self.size), dtype)
         ends = np.cumsum([len(word) + 2 for word in words])
         cuts = (np.flatnonzero(np.diff(ends // _LETTERS_AT_ONCE)) + 1).tolist()
         for part in map(slice, [0, *cuts], [*cuts, len(words)]):
-            similarities[part] = self._products(words[part])
-        return similarities**self.power
+            similarities[part] = self._products(words[part]) ** self.power
+        return similarities
 
     def _products(self, words: Sequence[str]) -> np.ndarray:
         owners, features, weights = _subsequences(words, self.decay)

@@ -1,17 +1,20 @@
 """Toxicity scores from a string-kernel support vector machine over sentences.
 
-The kernel between two sentences sums the subsequence kernel over their pairs of words. It is
-approximated through landmark words (Nystroem), which makes the machine linear: each distinct word
-gets one weight, and a sentence's margin is the sum of its words' weights. A text's score is a
-logistic function of the margins of all its sentences.
+The kernel between two sentences sums the subsequence kernel over their pairs of distinct words. It
+is approximated through landmark words (Nystroem), which makes the machine linear: each distinct
+word gets one weight, and a sentence's margin is the sum of its words' weights less 1, so that
+harmless words weigh nothing. A text's score is a logistic function of all its sentences' margins.
 
 Labels may be given for sentences or for longer texts. All sentences of a clean text are clean;
-of a toxic text, the machine picks those that it finds most toxic and learns from them again.
+of a toxic text, the machine picks those that it finds most toxic and learns from them again. Last,
+it is shown the insults that it has found with one character inserted or left out.
 """
 
 import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +31,17 @@ _NOT_LETTERS = re.compile(r"[\W\d_]+")
 # Four or more letters that each stand alone, in Python's and in Arrow's dialect.
 _SPELT_OUT = re.compile(r"(?<!\S)[^\W\d_](?: [^\W\d_]){3,}(?![^\W\d_])")
 _MAY_SPELL_OUT = r"(^|\s)\pL \pL \pL \pL"
+# Of a toxic text, this share of the sentences, and at least one, is taken to be toxic.
+_TOXIC_SHARE = 0.12
+_BIAS = -1.0
 _RELABELLINGS = 2
+# Words that reach this margin on their own are shown again in disguise, each this many times.
+_SURE_MARGIN = 0.5
+_DISGUISE_WEIGHT = 4
 _REMEMBERED_WORDS = 400_000
+_ROWS_AT_ONCE = 1_000
+
+MakeKernel = Callable[[Sequence[str]], SubsequenceKernel]
 
 
 @dataclass(frozen=True)
@@ -38,7 +50,6 @@ class ToxicityModel:
 
     kernel: SubsequenceKernel
     coefficients: np.ndarray
-    bias: float
     link: np.ndarray
 
 
@@ -48,10 +59,10 @@ def train_toxicity_model(
     *,
     max_texts: int = 1_000,
     max_chars: int = 10_000,
-    landmarks: int = 256,
-    decay: float = 0.7,
-    power: int = 3,
-    cost: float = 1.0,
+    landmarks: int = 320,
+    decay: float = 0.8,
+    power: int = 2,
+    cost: float = 0.3,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
@@ -59,9 +70,10 @@ def train_toxicity_model(
     """Learn from the texts whose id has a label of 0 or 1 in ``labels``.
 
     The sample is bounded: of each class the ``max_texts`` ids with the least hash, and of those the
-    texts of at most ``max_chars`` characters. The scores are calibrated to the share of toxic
-    labels among all. Null labels, ids and texts are passed over, and an id with both labels is
-    toxic. Without examples of both classes, every text scores the smoothed share of toxic labels.
+    distinct texts of at most ``max_chars`` characters. The scores are calibrated to the share of
+    toxic labels among all. Null labels, ids and texts are passed over, and an id with both labels
+    is toxic. Without examples of both classes, every text scores the smoothed share of toxic
+    labels.
     """
     toxic = F.max(named(label_col).cast("int")).alias("toxic")
     verdicts = labels.groupBy(named(id_col).alias("id")).agg(toxic).dropna()
@@ -73,11 +85,14 @@ def train_toxicity_model(
     texts = docs.select(named(id_col).alias("id"), named(text_col).alias("text"))
     chosen = texts.join(F.broadcast(clean_ids.union(toxic_ids)), "id")
     fitting = chosen.where(F.length("text") <= max_chars).groupBy("id", "toxic")
-    sample = fitting.agg(F.min("text").alias("text")).toArrow().sort_by("id")
+    distinct = fitting.agg(F.min("text").alias("text")).select("text", "toxic").distinct()
+    sample = distinct.toArrow().sort_by([("text", "ascending"), ("toxic", "ascending")])
 
     share = (totals.get(1, 0) + 0.5) / (sum(totals.values()) + 2)
     examples = sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1
-    return _fit(*examples, share, landmarks, decay, power, cost)
+    return _fit(
+        *examples, share, landmarks, partial(SubsequenceKernel, decay=decay, power=power), cost
+    )
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "text") -> DataFrame:
@@ -94,7 +109,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "te
             evidence = []
             for part in text_slices(texts):
                 sentences = _Sentences(texts[part])
-                margins = sentences.sums(weigh(sentences.vocabulary)) + model.bias
+                margins = sentences.sums(weigh(sentences.vocabulary)) + _BIAS
                 evidence.append(sentences.evidence(margins))
             yield pa.array(_sigmoid(np.vstack(evidence) @ model.link))
 
@@ -102,7 +117,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "te
 
 
 class _Sentences:
-    """Sentence ``s`` is part of text ``owner[s]`` and starts at word ``starts[s]`` of ``codes``."""
+    """Sentence ``s`` of text ``owner[s]`` has the distinct words from ``codes[starts[s]]`` on."""
 
     def __init__(self, texts: pa.Array):
         suspect = pc.match_substring_regex(texts, _MAY_SPELL_OUT).fill_null(False)
@@ -115,15 +130,24 @@ class _Sentences:
         opens[1:] = np.isin(words.data[words.ends - 1], _SENTENCE_ENDS)
         opens[np.searchsorted(words.begins, np.flatnonzero(words.data == ord("\n")))] = True
         opens[0] = True
-        self.starts = np.flatnonzero(opens[:-1])
-        self.owner, self.n_texts = words.owner[self.starts], len(texts)
-        self.word_owner = words.owner
-        self.codes, distinct = words.encoded()
-        self.vocabulary = distinct.to_pylist()
+        codes, distinct = words.encoded()
+        self.vocabulary, size = distinct.to_pylist(), max(len(distinct), 1)
+        once_each = pc.unique(pa.array(np.cumsum(opens[:-1]) * size + codes)).to_numpy()
+        sentence, self.codes = np.divmod(once_each, size)
+        self.starts = np.flatnonzero(np.diff(sentence, prepend=0))
+        self.owner, self.n_texts = words.owner[opens[:-1]], len(texts)
+        self.word_owner = self.owner[sentence - 1]
 
     def sums(self, per_distinct_word: np.ndarray) -> np.ndarray:
         return np.add.reduceat(per_distinct_word[self.codes], self.starts)
 
+    def among_top(self, values: np.ndarray, share: float) -> np.ndarray:
+        """Whether each sentence is in the ``share`` of its text that has the highest values."""
+        rank = np.empty(len(values))
+        rank[np.lexsort((-values, self.owner))] = np.arange(len(values))
+        rank -= np.searchsorted(self.owner, self.owner)
+        return rank < share * np.bincount(self.owner)[self.owner]
+
     def evidence(self, margins: np.ndarray) -> np.ndarray:
         """Per text: 1, its most toxic sentence, how many are toxic, and how dense those are."""
         suspicion = np.clip(margins + 0.5, 0, 1.5)
@@ -156,55 +180,87 @@ def _fit(
     toxic: np.ndarray,
     share: float,
     landmarks: int,
-    decay: float,
-    power: int,
+    make_kernel: MakeKernel,
     cost: float,
 ) -> ToxicityModel:
     sentences = _Sentences(texts)
     from_toxic = toxic[sentences.owner]
     if from_toxic.all() or not from_toxic.any():
         link = np.array([np.log(share / (1 - share)), 0, 0, 0])
-        return ToxicityModel(SubsequenceKernel([], decay, power), np.zeros(0), -1.0, link)
+        return ToxicityModel(make_kernel([]), np.zeros(0), link)
 
     numbers = {}
-    word_of = np.array(
-        [numbers.setdefault(word, len(numbers)) for word in _letters(sentences.vocabulary)]
-    )
-    words = list(numbers)
-    telling = _association(word_of[sentences.codes], sentences.word_owner, toxic)
-    chosen = [words[number] for number in np.argsort(-telling, kind="stable")[:landmarks]]
-    kernel = SubsequenceKernel(chosen, decay, power)
+    spellings = _letters(sentences.vocabulary)
+    word_of = np.array([numbers.setdefault(word, len(numbers)) for word in spellings])
+    words, codes = list(numbers), word_of[sentences.codes]
+    telling = _association(codes, sentences.word_owner, toxic)
+    in_clean = np.bincount(codes, ~toxic[sentences.word_owner])
+    chosen = _landmarks(words, telling, in_clean, landmarks, make_kernel)
+    kernel = make_kernel(chosen)
     whitening = _inverse_root(kernel(chosen))
-    similarities = kernel(words)
-
-    margins = np.maximum.reduceat(telling[word_of][sentences.codes], sentences.starts)
-    margins -= margins.max()
-    bounds = np.append(sentences.starts, len(sentences.codes))
-    features = np.ones((len(sentences.starts), kernel.size + 1), np.float32)
-    for at in range(0, len(features), 1000):
-        edges = bounds[at : at + 1001]
-        rows = similarities[word_of[sentences.codes[edges[0] : edges[-1]]]]
-        features[at : at + 1000, :-1] = np.add.reduceat(rows, edges[:-1] - edges[0]) @ whitening
-    weights = np.zeros(kernel.size + 1)
+    features = _sentence_features(kernel(words, np.float16), codes, sentences.starts, whitening)
+
+    margins = np.maximum.reduceat(telling[codes], sentences.starts)
+    weights = np.zeros(kernel.size)
     for _ in range(1 + _RELABELLINGS):
-        worst = np.full(len(toxic), -np.inf)
-        np.maximum.at(worst, sentences.owner, margins)
-        used = ~from_toxic | (margins == worst[sentences.owner]) | (margins > 0)
-        weights = _support_vector_machine(
-            features, np.where(from_toxic, 1, -1) * used, cost, weights
-        )
-        margins = features @ weights.astype(np.float32)
+        signs = np.where(from_toxic, sentences.among_top(margins, _TOXIC_SHARE), -1)
+        weights = _support_vector_machine(features, signs, cost, weights)
+        margins = _margins(features, weights)
+
+    def alone(some: list[str]) -> np.ndarray:
+        return (kernel(some) @ whitening).astype(np.float32)
+
+    insults = list(compress(chosen, _margins(alone(chosen), weights) > _SURE_MARGIN))
+    disguised = np.repeat(alone(_disguises(insults, set(words))), _DISGUISE_WEIGHT, axis=0)
+    signs = np.append(signs, np.ones(len(disguised), int))
+    weights = _support_vector_machine(np.vstack([features, disguised]), signs, cost, weights)
+
+    link = _logistic_regression(sentences.evidence(_margins(features, weights)), toxic, share)
+    return ToxicityModel(kernel, whitening @ weights, link)
 
-    link = _logistic_regression(sentences.evidence(margins), toxic, share)
-    return ToxicityModel(kernel, whitening @ weights[:-1], float(weights[-1]), link)
+
+def _disguises(insults: list[str], real_words: set[str]) -> list[str]:
+    """The insults with one character inserted or left out, unless that makes a real word."""
+    splits = [(word[:at], word[at:]) for word in insults for at in range(1, len(word))]
+    padded = [f"{head}_{tail}" for head, tail in splits]
+    gapped = [head + tail[1:] for head, tail in splits if len(tail) > 1 and len(head + tail) > 6]
+    return [word for word in padded + gapped if word not in real_words]
 
 
 def _association(words: np.ndarray, owner: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """How surely each word is in a greater share of the toxic texts than of the clean ones."""
-    word, text = np.divmod(np.unique(words * len(toxic) + owner), len(toxic))
-    texts, toxic_texts = np.bincount(word), np.bincount(word, toxic[text])
+    """The smoothed log odds that each word comes from a toxic text rather than a clean one."""
+    cells, repeats = np.unique(words * len(toxic) + owner, return_counts=True)
+    word, text = np.divmod(cells, len(toxic))
     expected = toxic[text].mean()
-    return (toxic_texts - texts * expected) / np.sqrt(texts + 2)
+    in_toxic = np.bincount(word, np.sqrt(repeats) * toxic[text]) / expected
+    in_clean = np.bincount(word, np.sqrt(repeats) * ~toxic[text]) / (1 - expected)
+    return np.log((in_toxic + 8) / (in_clean + 8))
+
+
+def _landmarks(
+    words: list[str], telling: np.ndarray, in_clean: np.ndarray, count: int, make_kernel: MakeKernel
+) -> list[str]:
+    """The most telling words, and as many clean words that would most be mistaken for them."""
+    suspects = np.argsort(-telling, kind="stable")[: (count + 1) // 2]
+    likeness = make_kernel([words[number] for number in suspects])(words, np.float16).max(axis=1)
+    confusion = likeness.astype(float) ** 2 * np.sqrt(in_clean)
+    confusion[suspects] = -1
+    lookalikes = np.argsort(-confusion, kind="stable")[: count // 2]
+    return [words[number] for number in np.union1d(suspects, lookalikes)]
+
+
+def _sentence_features(
+    similarities: np.ndarray, codes: np.ndarray, starts: np.ndarray, whitening: np.ndarray
+) -> np.ndarray:
+    """The Nystroem features of each sentence."""
+    bounds = np.append(starts, len(codes))
+    features = np.empty((len(starts), len(whitening)), np.float32)
+    for at in range(0, len(starts), _ROWS_AT_ONCE):
+        edges = bounds[at : at + _ROWS_AT_ONCE + 1]
+        rows = similarities[codes[edges[0] : edges[-1]]].astype(np.float32)
+        sums = np.add.reduceat(rows, edges[:-1] - edges[0])
+        features[at : at + _ROWS_AT_ONCE] = sums @ whitening.astype(np.float32)
+    return features
 
 
 def _inverse_root(gram: np.ndarray) -> np.ndarray:
@@ -212,20 +268,25 @@ def _inverse_root(gram: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt(np.maximum(values, 1e-4))
 
 
+def _margins(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return features @ weights.astype(np.float32) + _BIAS
+
+
 def _support_vector_machine(
     features: np.ndarray, signs: np.ndarray, cost: float, weights: np.ndarray
 ) -> np.ndarray:
     """Newton's method on the squared hinge loss. Rows of sign 0 take no part."""
     support = None
     for _ in range(20):
-        inside = np.flatnonzero(
-            (signs * (features @ weights.astype(np.float32)) < 1) & (signs != 0)
-        )
+        inside = np.flatnonzero((signs * _margins(features, weights) < 1) & (signs != 0))
         if np.array_equal(inside, support):
             break
-        support, rows = inside, features[inside]
-        curvature = (rows.T @ rows).astype(float) + np.eye(len(weights)) / (2 * cost)
-        weights = np.linalg.solve(curvature, signs[inside].astype(np.float32) @ rows)
+        support, curvature, pull = inside, np.eye(len(weights)) / (2 * cost), np.zeros(len(weights))
+        for some in np.array_split(inside, len(inside) // _ROWS_AT_ONCE + 1):
+            rows = features[some]
+            curvature += rows.T @ rows
+            pull += (signs[some] - _BIAS) @ rows
+        weights = np.linalg.solve(curvature, pull)
     return weights
 
 
