@@ -35,6 +35,7 @@ _MAY_SPELL_OUT = r"(^|\s)\pL \pL \pL \pL"
 _TOXIC_SHARE = 0.12
 _BIAS = -1.0
 _RELABELLINGS = 2
+_STEM_LETTERS = 6
 # Words that reach this margin on their own are shown again in disguise, each this many times.
 _SURE_MARGIN = 0.5
 _DISGUISE_WEIGHT = 4
@@ -193,7 +194,10 @@ def _fit(
     spellings = _letters(sentences.vocabulary)
     word_of = np.array([numbers.setdefault(word, len(numbers)) for word in spellings])
     words, codes = list(numbers), word_of[sentences.codes]
+    # Words that begin alike pool their evidence, which counts where each is seen only once.
+    stem_of = np.unique([word[:_STEM_LETTERS] for word in words], return_inverse=True)[1]
     telling = _association(codes, sentences.word_owner, toxic)
+    telling += _association(stem_of[codes], sentences.word_owner, toxic)[stem_of]
     in_clean = np.bincount(codes, ~toxic[sentences.word_owner])
     chosen = _landmarks(words, telling, in_clean, landmarks, make_kernel)
     kernel = make_kernel(chosen)
