@@ -2,16 +2,17 @@
 
 Spark's parsers stop after the first value and forgive whatever follows it, so a line holding
 two pages glued together would pass as its first. Here the text is parsed inside an envelope,
-which only closes properly if the text is exactly one JSON value.
+which only closes properly if the text is exactly one JSON value. The envelope's two keys are
+random, so no text can close it early or add to it unnoticed.
 """
 
-from collections.abc import Iterable
+import secrets
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DataType,
     DoubleType,
     FloatType,
@@ -33,6 +34,12 @@ _INTEGER = r"\A-?[0-9]+\z"
 _LINE_BREAK = r"[\r\n][ \t\r\n]*"
 # Group 1 is an escaped non-ASCII character, group 2 any other use of the backslash.
 _ESCAPE = r"(?=\\)(?i:(\\ud[89ab]..\\ud[c-f]..|\\u(?!00[0-7]|d[89a-f]))|(\\\\?))"
+_OPENING, _CLOSING, _NUMBER_MARK = (secrets.token_hex(12) for _ in range(3))
+# Group 1 runs from the last match over strings and integers, group 2 is a number beyond those.
+_NEXT_FRACTION = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=[ \t\r\n]*+[,\]}])"
+)
 
 # Reads an object as it is: every key, with its string or else its JSON text.
 ANY_OBJECT = MapType(StringType(), StringType())
@@ -45,7 +52,8 @@ def text_fields(keys: Iterable[str]) -> StructType:
 
 def parsed(text: Column, value_type: DataType) -> Column:
     """The text as ``value_type``; null unless it is exactly one such value."""
-    return let(_enveloped(text, value_type), lambda box: F.when(_is_intact(box), box.content[0]))
+    box = _enveloped(text, value_type)
+    return let(box, lambda opened: F.when(_is_intact(opened), opened.content[_OPENING]))
 
 
 def page(text: Column, object_type: DataType) -> Column:
@@ -87,6 +95,35 @@ def converted(text: Column, data_type: DataType) -> Column:
     return text.try_cast(data_type)
 
 
+def with_kept_numbers(text: Column, rounded_keys: Sequence[str] = ()) -> Column:
+    """JSON whose fractions survive being read as text; :func:`restored` gives back their digits.
+
+    Spark passes a fraction through a double, which respells and rounds it, so each is wrapped in
+    a marked string. A text with fractions only under ``rounded_keys`` is left as it is.
+    """
+    exempt = "".join(rf'(?<!"\Q{key}\E": ?-?[0-9]{{1,9}}[.eE])' for key in rounded_keys)
+    has_fraction = text.rlike(r"[:,\[][ \t\r\n]*+-?[0-9]++[.eE]" + exempt)
+    wrapped = F.regexp_replace(text, _NEXT_FRACTION, f'$1"{_NUMBER_MARK}$2{_NUMBER_MARK}"')
+    return F.when(has_fraction, wrapped).otherwise(text)
+
+
+def restored(value: Column) -> Column:
+    """A value's text as it was before :func:`with_kept_numbers`."""
+    bare = F.regexp_replace(value, f'"?{_NUMBER_MARK}([^"]+?){_NUMBER_MARK}"?', "$1")
+    return F.when(value.contains(_NUMBER_MARK), bare).otherwise(value)
+
+
+def without_repeats(record: Column) -> Column:
+    """An object read as ``ANY_OBJECT`` with only the last value of a key that it repeats."""
+    keys = F.map_keys(record)
+
+    def is_last(entry: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"])
+
+    last_values = F.map_from_entries(F.filter(F.map_entries(record), is_last))
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), record).otherwise(last_values)
+
+
 def with_marked_strings(text: Column) -> Column:
     """JSON in which every string starts with a space, so that "1" and 1 differ when read as text.
 
@@ -131,17 +168,12 @@ def one_line(text: Column) -> Column:
 
 
 def _enveloped(text: Column, value_type: DataType) -> Column:
-    envelope = StructType(
-        [
-            StructField("content", ArrayType(value_type)),
-            StructField("sealed", BooleanType()),
-            StructField("unparsed", StringType()),
-        ]
-    )
-    wrapped = F.concat(F.lit('{"content":['), text, F.lit('],"sealed":true}'))
-    return F.from_json(wrapped, envelope, _STRICT)
+    envelope = StructType().add("content", MapType(StringType(), value_type))
+    head, tail = f'{{"content":{{"{_OPENING}":', f',"{_CLOSING}":null}}}}'
+    wrapped = F.concat(F.lit(head), text, F.lit(tail))
+    return F.from_json(wrapped, envelope.add("unparsed", StringType()), _STRICT)
 
 
 def _is_intact(envelope: Column) -> Column:
-    intact = envelope.unparsed.isNull() & envelope.sealed & (F.size(envelope.content) == 1)
-    return intact.eqNullSafe(True)
+    sealed = F.map_keys(envelope.content) == F.lit([_OPENING, _CLOSING])
+    return (envelope.unparsed.isNull() & sealed).eqNullSafe(True)

@@ -145,7 +145,7 @@ def due_only(pages: DataFrame, totals: DataFrame) -> DataFrame:
 def with_body(pages: DataFrame, responses: DataFrame) -> DataFrame:
     """The ``body`` of each page's ``attempt``. This is the only shuffle of the bodies."""
     bodies = responses.where(F.col("status") == HTTP_OK).select(*REQUEST, "body")
-    return bodies.dropDuplicates(REQUEST).join(pages, REQUEST, "semi")
+    return bodies.join(pages, REQUEST, "semi").dropDuplicates(REQUEST)
 
 
 def with_line(pages: DataFrame, responses: DataFrame) -> DataFrame:

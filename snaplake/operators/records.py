@@ -1,12 +1,11 @@
 """From lines of JSON to pages, and from pages to typed records."""
 
 import zlib
-from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType
+from pyspark.sql.types import DataType, DoubleType, StringType, StructType
 
 from snaplake.functions import json
 from snaplake.functions.columns import named, names_where
@@ -42,46 +41,60 @@ def records(
     keep_corrupt: bool = False,
     flag_bad_values: bool = False,
     position: str = "pos",
+    other_keys: str | None = None,
 ) -> DataFrame:
     """One row per object of each ``line``: its other columns, ``position`` and the fields.
 
     Keys are case-sensitive and an absent one gives null. Values are read as text and then passed
     to :func:`conform`, so a bad one never affects its neighbours. ``extra_columns`` maps further
-    keys to the text columns that carry them. A line that is neither blank nor a page is skipped,
-    or with ``keep_corrupt`` gives one row of nulls whose position is null.
+    keys to the text columns that carry them, and ``other_keys`` names a map column for all the
+    rest. A line that is neither blank nor a page is skipped, or with ``keep_corrupt`` gives one
+    row of nulls whose position is null.
     """
     extra_columns = extra_columns or {}
-    objects = json.page(F.col("line"), json.text_fields([*schema.names, *extra_columns]))
+    keys = [*schema.names, *extra_columns]
+    doubles = [field.name for field in schema if field.dataType == DoubleType()]
+    text = json.with_kept_numbers(F.col("line"), [key for key in doubles if key.isidentifier()])
+    objects = json.page(text, json.text_fields(keys))
     if keep_corrupt:
         no_record = F.when(~json.is_blank_line(F.col("line")), F.array(F.lit(None)))
         objects = F.coalesce(objects, no_record)
 
+    carried, rest = [name for name in lines.columns if name != "line"], []
+    if other_keys:
+        lines = with_costly(lines, "_objects", json.page(text, json.ANY_OBJECT))
+        whole = json.without_repeats(F.get("_objects", F.col(position)))
+        unnamed = F.map_filter(whole, lambda key, _: ~key.isin(keys))
+        rest = [F.transform_values(unnamed, lambda _, it: json.restored(it)).alias(other_keys)]
+    rows = lines.select("*", F.posexplode(objects).alias(position, "_record"))
+
     # The cast renames by position, because keys that differ only in case cannot be selected.
-    columns = json.text_fields(schema.names)
-    for key, name in extra_columns.items():
-        columns.add(name, StringType(), metadata={SOURCE_KEY: key})
-    carried, record = [name for name in lines.columns if name != "line"], F.col("_record")
-    place = F.when(record.isNotNull(), F.col(position)).alias(position)
-    rows = (
-        lines.select(*carried, F.posexplode(objects).alias(position, "_record"))
-        .select(*carried, place, record.cast(columns))
-        .select(*carried, position, "_record.*")
-    )
+    names = [*schema.names, *extra_columns.values()]
+    sources = [None] * len(schema) + [{SOURCE_KEY: key} for key in extra_columns]
+    rows = rows.withColumn("_record", F.col("_record").cast(json.text_fields(names)))
+    values = [
+        json.restored(F.col("_record")[name]).alias(name, metadata=source)
+        for name, source in zip(names, sources)
+    ]
+    place = F.when(F.col("_record").isNotNull(), F.col(position)).alias(position)
+    rows = rows.select(*carried, place, *values, *rest)
     return conform(rows, schema, flag_bad_values=flag_bad_values)
 
 
-def extra_column_names(keys: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
+def extra_column_names(
+    keys: Iterable[str], taken: Iterable[str], came_first: Callable[[str], bool] = lambda key: True
+) -> dict[str, str]:
     """A column name for each further key.
 
     A key keeps its spelling unless it is empty or, ignoring case as Spark does, clashes with a
-    ``taken`` name or with another key. It then gets a suffix derived from that spelling.
+    ``taken`` name or with a key that ``came_first``. It then gets a suffix derived from it.
     """
-    keys = sorted(keys)
-    uses = Counter(name.lower() for name in [*keys, *taken, ""])
-    return {
-        key: key if uses[key.lower()] == 1 else f"{key}_{zlib.crc32(key.encode()):08x}"
-        for key in keys
-    }
+    used, names = {name.lower() for name in [*taken, ""]}, {}
+    for key in sorted(keys):
+        is_free = key.lower() not in used and came_first(key)
+        names[key] = key if is_free else f"{key}_{zlib.crc32(key.encode()):08x}"
+        used.add(names[key].lower())
+    return names
 
 
 def conform(df: DataFrame, schema: StructType, *, flag_bad_values: bool = False) -> DataFrame:

@@ -11,25 +11,25 @@ from pyspark.sql.types import StringType, StructType
 from snaplake.functions import json
 from snaplake.functions.columns import let
 from snaplake.operators.pagination import EXTRACT
+from snaplake.operators.ranking import top_per_group
 from snaplake.operators.records import is_corrupt
 from snaplake.sources.files import staged
 
-# A snapshot gets one column per key; far beyond this, the keys are data and not a schema.
-MAX_KEYS_PER_EXTRACT = 10_000
 KINDS = ("array", "boolean", "number", "object", "string")
 
 
 @dataclasses.dataclass
 class ExtractProfile:
-    """What one date's lines hold."""
+    """What one date's lines hold. ``keys`` may be a selection, and then ``has_more_keys``."""
 
     records: int = 0
     corrupt_lines: int = 0
     keys: set[str] = dataclasses.field(default_factory=set)
+    has_more_keys: bool = False
 
 
 def _key_counts(lines: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group, its distinct ``key`` values. ``records`` and ``corrupt_lines`` sum to its own."""
+    """Per group, how many ``lines`` have each ``key``. The null key holds the group's totals."""
 
     def summary(objects: Column) -> Column:
         key_lists = F.array_distinct(F.transform(objects, lambda record: F.map_keys(record)))
@@ -40,29 +40,37 @@ def _key_counts(lines: DataFrame, by: Sequence[str]) -> DataFrame:
         )
 
     summaries = F.array(let(json.page(F.col("line"), json.ANY_OBJECT), summary))
-    per_line = lines.select(*by, F.inline(summaries)).select(
-        *by, "records", "corrupt", F.posexplode_outer("keys").alias("index", "key")
-    )
-    once_per_line = F.coalesce("index", F.lit(0)) == 0
+    keys = F.array_prepend(F.coalesce("keys", F.array()), F.lit(None))
+    per_line = lines.select(*by, F.inline(summaries)).withColumn("key", F.explode(keys))
+    once_per_line = F.col("key").isNull()
     return per_line.groupBy(*by, "key").agg(
+        F.count("*").alias("lines"),
         F.sum(F.when(once_per_line, F.col("records")).otherwise(0)).alias("records"),
         F.count_if(once_per_line & F.col("corrupt")).alias("corrupt_lines"),
     )
 
 
-def extract_profiles(lines: DataFrame, dates: Sequence[date]) -> dict[date, ExtractProfile]:
-    """Profile the given extract dates in one pass. Only the key names leave the cluster."""
+def extract_profiles(
+    lines: DataFrame, dates: Sequence[date], declared: Sequence[str], further: int
+) -> dict[date, ExtractProfile]:
+    """Profile the given extract dates in one pass.
+
+    Of each date's keys, only the ``declared`` ones and the ``further`` commonest others leave the
+    cluster, however many it has.
+    """
     profiles = {day: ExtractProfile() for day in dates}
-    limit = MAX_KEYS_PER_EXTRACT * len(profiles)
     wanted = lines.where(F.col("extract_date").isin(list(profiles)))
-    rows = _key_counts(wanted, ["extract_date"]).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"An extract has more than {MAX_KEYS_PER_EXTRACT} distinct keys")
-    for row in rows:
+    # Each declared key is a group of its own, and so always among the first.
+    group = F.when(F.col("key").isin(list(declared)), F.col("key"))
+    counts = _key_counts(wanted, ["extract_date"]).withColumn("declared", group)
+    order_by = [F.desc("lines"), F.asc_nulls_first("key")]
+    for row in top_per_group(counts, ["extract_date", "declared"], order_by, further + 2).collect():
         profile = profiles[row.extract_date]
-        profile.records += row.records
-        profile.corrupt_lines += row.corrupt_lines
-        if row.key is not None:
+        if row.key is None:
+            profile.records, profile.corrupt_lines = row.records, row.corrupt_lines
+        elif row.position > further + 1:
+            profile.has_more_keys = True
+        else:
             profile.keys.add(row.key)
     return profiles
 
@@ -92,7 +100,7 @@ def _values(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     a key that a record repeats, the last value counts.
     """
     page = json.page(json.with_marked_strings(F.col("line")), json.ANY_OBJECT)
-    objects = lines.select(*by, F.explode(F.transform(page, _without_repeats)).alias("record"))
+    objects = lines.select(*by, F.explode(F.transform(page, json.without_repeats)).alias("record"))
     return objects.select(*by, F.posexplode_outer("record")).select(
         *by,
         (F.coalesce("pos", F.lit(0)) == 0).alias("is_first"),
@@ -102,16 +110,6 @@ def _values(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _without_repeats(record: Column) -> Column:
-    keys = F.map_keys(record)
-
-    def is_last(entry: Column, index: Column) -> Column:
-        return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"])
-
-    last_values = F.map_from_entries(F.filter(F.map_entries(record), is_last))
-    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), record).otherwise(last_values)
-
-
 def inferred_schema(lines: DataFrame) -> DataFrame:
     """Per extract date and key, the narrowest type that holds its non-empty values."""
     kind, text = F.col("kind"), F.col("text")

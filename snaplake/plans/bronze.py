@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snaplake.collection import BREWERIES, Collection
+from snaplake.functions.dates import as_date
 from snaplake.operators import pagination
 from snaplake.operators.pagination import EXTRACT
 from snaplake.operators.skew import lookup_join
@@ -33,8 +34,8 @@ def land_pages(
     """Land each feed's pages up to the first that is missing, failed or empty.
 
     Only a page's first attempt counts. With ``skip_failed`` the good pages after a gap are
-    landed too. Every date of the logs is landed unless ``extract_date`` names one. A date is
-    replaced as a whole, and left as it was if the job fails or has nothing to land for it.
+    landed too. Every date of the logs is landed unless ``extract_date`` names one. A rerun
+    replaces a feed's extract unless it breaks off with fewer pages than were landed before.
 
     Returns one row per landed line, with its ``record_count``, ``first_id`` and ``last_id``.
     """
@@ -44,13 +45,20 @@ def land_pages(
         {"first_id": F.get("ids", 0), "last_id": F.try_element_at("ids", F.lit(-1))}
     )
     answers = staged(pagination.page_answers(attempts, "first_id", "last_id", retries=False))
+    walks = pagination.walk(totals, answers)
     if skip_failed:
         landed = pagination.due_only(answers.where(F.col("record_count") > 0), totals)
     else:
-        landed = pagination.walked_pages(pagination.walk(totals, answers), answers)
+        landed = pagination.walked_pages(walks, answers)
     landed = staged(landed)
-    lines = pagination.with_line(landed, responses).select("extract_date", "line")
-    bronze_table(meta.sparkSession, destination).replace(lines)
+
+    dates = [as_date(extract_date)] if extract_date else distinct_dates(meta, "extract_date")
+    store = _page_store(meta.sparkSession, destination)
+    replaced = landed.select(*EXTRACT).distinct()
+    if not set(dates).isdisjoint(store.dates()):
+        replaced = staged(_not_set_back(walks, landed, store.read(dates)))
+        landed = staged(landed.join(replaced, EXTRACT, "semi"))
+    _replace_extracts(destination, dates, replaced, pagination.with_line(landed, responses))
     return landed.drop("attempt")
 
 
@@ -63,9 +71,7 @@ def publish_complete_extracts(
 ) -> DataFrame:
     """Land only the extracts whose every page was answered, at whichever attempt.
 
-    A feed whose pull fails keeps what was published for it earlier. Since a line of Bronze does
-    not say which feed it came from, the published pages are also kept under ``_pages``; do not
-    mix this job with :func:`land_pages` on one date.
+    A feed whose pull fails keeps what was published for it earlier.
 
     Returns each extract's ``outcome``, ``failed_page``, ``pages_landed`` and ``records_landed``.
     """
@@ -85,8 +91,9 @@ def publish_complete_extracts(
         )
     )
     pages = pagination.walked_pages(outcomes, answers)
-    published = outcomes.where(F.col("outcome") == "published").select(*EXTRACT, "outcome")
-    _replace_extracts(destination, published, pagination.with_line(pages, responses))
+    published = outcomes.where(F.col("outcome") == "published").select(*EXTRACT)
+    dates = distinct_dates(published, "extract_date")
+    _replace_extracts(destination, dates, published, pagination.with_line(pages, responses))
 
     sizes = pages.groupBy(*EXTRACT).agg(F.sum("record_count").alias("records_landed"))
     return (
@@ -96,19 +103,33 @@ def publish_complete_extracts(
     )
 
 
-def _replace_extracts(destination: str, published: DataFrame, lines: DataFrame) -> None:
+def _page_store(spark: SparkSession, destination: str) -> DatedTable:
+    """A line of Bronze does not say which feed it came from, so the pages are also kept here."""
+    return page_table(spark, f"{destination}/_pages")
+
+
+def _not_set_back(walks: DataFrame, landed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The extracts that were read to their end, or at least as far as the stored ones."""
+    gain = landed.select(*EXTRACT, F.lit(1).alias("n")).union(stored.select(*EXTRACT, F.lit(-1)))
+    gains = gain.groupBy(*EXTRACT).agg(F.sum("n").alias("gain"))
+    ended = F.col("stop_reason").isin("none", "empty")
+    return walks.join(gains, EXTRACT).where(ended | (F.col("gain") >= 0)).select(*EXTRACT)
+
+
+def _replace_extracts(
+    destination: str, dates: list[date], extracts: DataFrame, lines: DataFrame
+) -> None:
+    """Make ``lines`` the pages of these ``extracts``, leaving the dates' other feeds alone."""
     spark = lines.sparkSession
-    dates = distinct_dates(published, "extract_date")
-    store = page_table(spark, f"{destination}/_pages")
-    store.recover()
-    if set(dates).isdisjoint(store.dates()):
-        store.replace(lines)
-    else:
-        earlier = lookup_join(store.read(dates), published, EXTRACT, "left")
-        kept = earlier.where(F.col("outcome").isNull()).drop("outcome")
-        store.rewrite(kept.unionByName(lines), dates)
-    published_lines = store.read(dates).select("extract_date", "line")
-    bronze_table(spark, destination).replace(published_lines, dates)
+    store = _page_store(spark, destination)
+    if not set(dates).isdisjoint(store.dates()):
+        marked = extracts.withColumn("replaced", F.lit(True))
+        earlier = lookup_join(store.read(dates), marked, EXTRACT, "left")
+        lines = earlier.where(F.isnull("replaced")).drop("replaced").unionByName(lines)
+    store.replace(lines, dates)
+    if landed := sorted(set(dates).intersection(store.dates())):
+        all_lines = store.read(landed).select("extract_date", "line")
+        bronze_table(spark, destination).replace(all_lines, landed)
 
 
 def _of_date(log: DataFrame, extract_date: date | str | None) -> DataFrame:

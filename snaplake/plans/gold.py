@@ -1,9 +1,10 @@
 """Silver to Gold: counts, published as one ordered file per process date."""
 
+import hashlib
 from collections.abc import Iterable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -39,7 +40,7 @@ def write_gold(
 ) -> DatedTable:
     """Replace the dates that occur in ``gold``, and empty those of ``dates`` that do not."""
     table = DatedTable(gold.sparkSession, destination, PROCESS_DATE, gold.schema)
-    table.replace(in_report_order(gold, keys), dates)
+    table.replace(gold, dates, lambda rows: in_report_order(rows, keys))
     return table
 
 
@@ -75,6 +76,47 @@ def backfill_gold(history: DataFrame, destination: str, keys: Sequence[str]) ->
     return write_gold(counts.counts_for_every_day(history, keys), destination, keys)
 
 
+def restate_gold(silver: DatedTable, destination: str, keys: Sequence[str]) -> DataFrame:
+    """Bring every day's Gold in line with the snapshot that is newest on that day.
+
+    Each day records the snapshot behind it and a digest of that snapshot's file names, which
+    change with every write. Only days whose record is missing or outdated are written, so it does
+    not matter in which order snapshots came, or whether an earlier run was stopped.
+
+    Returns the groups whose count changed, with ``old_count``, ``new_count`` and ``snapshot_date``.
+    """
+    spark = silver.spark
+    origin = StructType.fromDDL("snapshot_date date, snapshot_version string")
+    schema = StructType([*counts.count_by(silver.read([]), keys).schema, *origin])
+    gold = DatedTable(spark, destination, PROCESS_DATE, schema)
+    published = set(
+        map(tuple, gold.read().select(PROCESS_DATE, *origin.names).distinct().collect())
+    )
+    stale = sorted(_daily_origins(silver) - published)
+    days = [day for day, _, _ in stale]
+    origins = F.broadcast(
+        small_frame(spark, stale, StructType([gold.read([]).schema[-1], *origin]))
+    )
+
+    def figures(old: Column, new: Column) -> DataFrame:
+        return gold.read(days).select(PROCESS_DATE, *keys, old.alias("old"), new.alias("new"))
+
+    before = files.staged(figures(F.col("count"), F.lit(0)))
+    if stale:
+        counted = counts.count_by(silver.read(day for _, day, _ in stale), [PROCESS_DATE, *keys])
+        restated = counted.withColumnRenamed(
+            PROCESS_DATE, "snapshot_date"
+        ).join(origins, "snapshot_date")
+        write_gold(restated.select(*schema.names, PROCESS_DATE), destination, keys, days)
+    return (
+        before.union(files.staged(figures(F.lit(0), F.col("count"))))
+        .groupBy(PROCESS_DATE, *keys)
+        .agg(F.sum("old").alias("old_count"), F.sum("new").alias("new_count"))
+        .where(F.col("old_count") != F.col("new_count"))
+        .join(origins.drop("snapshot_version"), PROCESS_DATE)
+    )
+
+
 def publish_guarded(history: DataFrame, destination: str, keys: Sequence[str]) -> DataFrame:
     """Publish each snapshot's Gold, from the last good snapshot if it is suspiciously small.
 
@@ -94,6 +136,17 @@ def publish_guarded(history: DataFrame, destination: str, keys: Sequence[str]) -
     return verdicts.join(sizes, PROCESS_DATE)
 
 
+def _daily_origins(silver: DatedTable) -> set[tuple[date, date, str]]:
+    """Each day from the first snapshot to the last, with its snapshot's date and version."""
+    stored, origins = snapshots.distinct_dates(silver.read()), set()
+    for snapshot, following in zip(stored, [*stored[1:], None]):
+        names = sorted(path.rpartition("/")[2] for path in silver.read([snapshot]).inputFiles())
+        version = hashlib.sha1("/".join(names).encode()).hexdigest()
+        days = (following - snapshot).days if following else 1
+        origins |= {(snapshot + timedelta(day), snapshot, version) for day in range(days)}
+    return origins
+
+
 def _newest_snapshot(
     spark: SparkSession, source: str, collection: Collection, as_of: date | str | None
 ) -> DataFrame:

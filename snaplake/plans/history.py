@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from snaplake.operators import changes
 from snaplake.operators.snapshots import PROCESS_DATE, at_date, distinct_dates
 from snaplake.sources.dated import DatedTable
 from snaplake.sources.files import staged_briefly
-from snaplake.sources.state import StateTable
+from snaplake.sources.state import FoldedTable, StateTable
 
 
 def _with_dates(schema: StructType, *names: str) -> StructType:
@@ -82,16 +83,16 @@ class CurrentListings:
     collection: Collection = BREWERIES
 
     @property
-    def _table(self) -> StateTable:
+    def _table(self) -> FoldedTable:
         schema = _with_dates(self.collection.schema, "first_seen", "last_seen")
-        return StateTable(self.spark, self.root, schema)
+        fields, key = self.collection.fields, self.collection.id_field
+        fold = partial(changes.last_known, fields=fields, key=key)
+        return FoldedTable(self.spark, self.root, schema, fold)
 
     def upsert(self, snapshots: DataFrame) -> None:
         """Merge any snapshots, in any order; merging one twice is harmless."""
         fields, day = self.collection.fields, F.col(PROCESS_DATE)
-        seen = snapshots.select(*fields, day.alias("first_seen"), day.alias("last_seen"))
-        known = self._table.read().unionByName(seen)
-        self._table.write(changes.last_known(known, fields, self.collection.id_field))
+        self._table.add(snapshots.select(*fields, day.alias("first_seen"), day.alias("last_seen")))
 
     def read(self) -> DataFrame:
         return changes.flag_active(self._table.read(), self.collection.id_field)

@@ -14,6 +14,7 @@ from snaplake.operators.snapshots import PROCESS_DATE, retention_actions
 from snaplake.sources import files
 from snaplake.sources.dated import DatedTable
 from snaplake.sources.inputs import small_frame
+from snaplake.sources.state import StateTable
 
 MAX_ROWS_PER_FILE = 1_000_000
 
@@ -51,7 +52,8 @@ def compact(
         numbered = rows.withColumns(origin).join(files.staged(offsets), [day, "_file"])
         return numbered.repartition(day, target).drop("_file", "_row", "_offset")
 
-    table.rewrite(table.read(due, all_columns=True), arrange=pack, maxRecordsPerFile=max_rows)
+    # Only rows that are read back from files have a place in them, as they are in a replacement.
+    table.replace(table.read(due, all_columns=True), due, pack, maxRecordsPerFile=max_rows)
 
 
 def apply_retention(table: DatedTable, archive: str, recent_days: int = 7) -> DataFrame:
@@ -91,23 +93,23 @@ class LocationTable:
         return f"{self.column}_key"
 
     def write(self, snapshot: DataFrame) -> None:
-        """Replace the whole table, which is incomplete meanwhile and after a failed write.
+        """Replace the whole table. Readers see the old one until the new one is complete.
 
         Rebalancing splits a dominant value over several tasks.
         """
         rows = snapshot.withColumn(self.column, null_if_empty(F.col(self.column)))
         rows = rows.withColumn(self._key, folder_key(F.col(self.column)))
-        writer = rows.hint("rebalance", self._key).write.partitionBy(self._key)
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.root)
+        self._table.write(rows.hint("rebalance", self._key))
 
     def read(self) -> DataFrame:
-        return self._scan().drop(self._key)
+        return self._table.read().drop(self._key)
 
     def read_one(self, value: str | None) -> DataFrame:
         """The rows of one value, from its folder alone."""
         key = folder_key(F.lit(value or None).cast("string"))
-        return self._scan().where(F.col(self._key) == key).drop(self._key)
+        return self._table.read().where(F.col(self._key) == key).drop(self._key)
 
-    def _scan(self) -> DataFrame:
+    @property
+    def _table(self) -> StateTable:
         schema = StructType([*self.schema, StructField(self._key, StringType())])
-        return self.spark.read.schema(schema).parquet(self.root)
+        return StateTable(self.spark, self.root, schema, partition_by=(self._key,))

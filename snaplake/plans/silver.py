@@ -1,12 +1,14 @@
 """Bronze to Silver: one typed Parquet snapshot per process date.
 
 The declared fields have the same types on every date. Further keys are carried as JSON text,
-so they cannot clash in type from one day to the next either.
+so they cannot clash in type from one day to the next either: a date's commonest ones as columns,
+and any beyond those in the map ``further_keys``.
 """
 
 import dataclasses
+import hashlib
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from typing import Literal
 
@@ -23,14 +25,17 @@ from snaplake.operators.lines import LINE, unsound_lines
 from snaplake.operators.records import SOURCE_KEY, extra_column_names, records
 from snaplake.operators.shapes import ExtractProfile, extract_profiles
 from snaplake.operators.snapshots import PROCESS_DATE, at_date, distinct_dates
+from snaplake.sources import files
 from snaplake.sources.dated import DatedTable, bronze_table
 from snaplake.sources.files import staged
 from snaplake.sources.inputs import small_frame
 
 log = logging.getLogger(__name__)
 
+FURTHER_KEYS = "further_keys"
+
 _POSITION = "_position"
-_RESERVED = (PROCESS_DATE, "extract_date", _POSITION)
+_RESERVED = (PROCESS_DATE, "extract_date", FURTHER_KEYS, _POSITION)
 
 
 class CorruptLinesError(ValueError):
@@ -43,7 +48,8 @@ class SilverLoader:
 
     A line that is neither blank nor a page becomes one row of nulls (``corrupt_lines="keep"``),
     is left out (``"skip"``) or rejects its date (``"fail"``). ``stamp`` adds the column
-    ``extract_date``, set to the process date.
+    ``extract_date``, set to the process date. Up to ``key_columns`` further keys of a date get a
+    column of their own.
     """
 
     silver: DatedTable
@@ -51,6 +57,7 @@ class SilverLoader:
     check_columns: bool = True
     corrupt_lines: Literal["keep", "skip", "fail"] = "keep"
     stamp: bool = False
+    key_columns: int = 200
 
     def load(self, lines: DataFrame, extract_date: date, process_date: date) -> None:
         """Replace one snapshot, or raise the reason for rejecting it before any write."""
@@ -64,24 +71,24 @@ class SilverLoader:
     ) -> dict[date, ValueError]:
         """Make each process date of ``runs`` from its extract date; return the rejected ones."""
         if profiles is None:
-            profiles = extract_profiles(lines, sorted(set(runs.values())))
+            profiles = self.profile(lines, sorted(set(runs.values())))
         problems = {day: self.problem_with(profiles[source]) for day, source in runs.items()}
         rejected = {day: problem for day, problem in problems.items() if problem is not None}
         for day, problem in rejected.items():
             log.warning("The extract of %s is rejected. %s", runs[day], problem)
-        accepted = [day for day in runs if day not in rejected]
-        fields = self.collection.fields
-        keys = set().union(*(profiles[runs[day]].keys for day in accepted))
-        names = extra_column_names(keys.difference(fields), [*fields, *_RESERVED])
+        accepted = sorted(runs.keys() - rejected.keys())
+        names = {day: self._column_names(profiles[runs[day]]) for day in accepted}
 
         def write(day: date) -> None:
-            extras = {key: name for key, name in names.items() if key in profiles[runs[day]].keys}
-            self._write(at_date(lines, runs[day], "extract_date"), extras, day)
+            extract = at_date(lines, runs[day], "extract_date")
+            self._write(extract, names[day], profiles[runs[day]].has_more_keys, day)
 
-        self.silver.recover()
         for_each(self.silver.spark, accepted, write)
         return rejected
 
+    def profile(self, lines: DataFrame, dates: Sequence[date]) -> dict[date, ExtractProfile]:
+        return extract_profiles(lines, dates, self.collection.fields, self.key_columns)
+
     def problem_with(self, profile: ExtractProfile) -> ValueError | None:
         """Why an extract may not become a snapshot, if there is a reason."""
         try:
@@ -92,13 +99,33 @@ class SilverLoader:
             return CorruptLinesError(f"{profile.corrupt_lines} lines are not JSON pages")
         return None
 
-    def _write(self, lines: DataFrame, extra_columns: Mapping[str, str], day: date) -> None:
+    def _column_names(self, profile: ExtractProfile) -> dict[str, str]:
+        """Of keys that differ only in case, the first that Silver ever saw keeps its spelling.
+
+        A marker file records it, so a key has one name however the dates are grouped into runs.
+        """
+        spark, folder = self.silver.spark, f"{self.silver.root}/_keys"
+        spellings = dict(name.split("-") for name in files.children(spark, folder))
+
+        def came_first(key: str) -> bool:
+            folded, exact = (hashlib.sha1(it.encode()).hexdigest() for it in (key.lower(), key))
+            if folded not in spellings:
+                files.touch(spark, f"{folder}/{folded}-{exact}")
+            return spellings.setdefault(folded, exact) == exact
+
+        fields = self.collection.fields
+        return extra_column_names(profile.keys - set(fields), [*fields, *_RESERVED], came_first)
+
+    def _write(
+        self, lines: DataFrame, extra_columns: Mapping[str, str], more_keys: bool, day: date
+    ) -> None:
         rows = records(
             lines.select("line"),
             self.collection.schema,
             extra_columns,
             keep_corrupt=self.corrupt_lines == "keep",
             position=_POSITION,
+            other_keys=FURTHER_KEYS if more_keys else None,
         )
         if self.stamp:
             rows = rows.withColumn("extract_date", date_literal(day))
@@ -146,7 +173,6 @@ def backfill(loader: SilverLoader, lines: DataFrame) -> dict[date, str]:
 
     A snapshot appears whole or not at all, so a restart simply finds fewer dates missing.
     """
-    loader.silver.recover()
     stored = distinct_dates(loader.silver.read())
     runs = scheduled_runs(distinct_dates(lines, "extract_date"))
     missing = {day: source for day, source in runs.items() if day not in stored}
@@ -156,17 +182,19 @@ def backfill(loader: SilverLoader, lines: DataFrame) -> dict[date, str]:
 
 
 def serve_requests(loader: SilverLoader, lines: DataFrame, requests: DataFrame) -> DataFrame:
-    """Serve run requests as if one by one, in order of ``requested_at`` and ``run_id``.
+    """Serve run requests in order of ``requested_at`` and ``run_id``.
 
-    Each extract is profiled once, however many runs ask for it. Of the good runs for one process
-    date only the last is written out, since it would replace the others at once.
+    Each extract is profiled once, however many runs ask for it. The runs of one process date
+    follow one another, and different dates are written side by side.
 
-    Returns each run's ``outcome``, ``rows_written`` and whether it ``is_live``.
+    Returns each run's ``outcome``, the ``rows_written`` that its snapshot was found to hold, and
+    whether it ``is_live``.
     """
+    spark = requests.sparkSession
     asked = requests.withColumn("day", iso_date(F.col(PROCESS_DATE)))
-    profiles = extract_profiles(lines, distinct_dates(asked.dropna(subset="day"), "extract_date"))
+    profiles = loader.profile(lines, distinct_dates(asked.dropna(subset="day"), "extract_date"))
     verdicts = small_frame(
-        requests.sparkSession,
+        spark,
         [
             (day, profile.records + profile.corrupt_lines, loader.problem_with(profile) is None)
             for day, profile in profiles.items()
@@ -180,16 +208,19 @@ def serve_requests(loader: SilverLoader, lines: DataFrame, requests: DataFrame)
         .otherwise("written")
     )
     runs = asked.join(F.broadcast(verdicts), "extract_date", "left").withColumn("outcome", outcome)
-    written = F.col("outcome") == "written"
-    last_run = F.max(F.struct("requested_at", "run_id", "extract_date")).alias("run")
-    live = dict(runs.where(written).groupBy("day").agg(last_run).collect())
-    loader.load_all(lines, {day: run.extract_date for day, run in live.items()}, profiles)
-    return runs.select(
-        "run_id",
-        "outcome",
-        F.when(written, F.col("row_count")).otherwise(0).alias("rows_written"),
-        F.col("run_id").isin([run.run_id for run in live.values()]).alias("is_live"),
-    )
+
+    # Every accepted run is a job of its own, so they are few enough to be listed here.
+    queues, served = {}, []
+    accepted = runs.where(F.col("outcome") == "written").orderBy("requested_at", "run_id")
+    for run in accepted.collect():
+        queues.setdefault(run.day, []).append(run)
+    while due := {day: queue.pop(0) for day, queue in queues.items() if queue}:
+        loader.load_all(lines, {day: run.extract_date for day, run in due.items()}, profiles)
+        sizes = dict(loader.silver.read(due).groupBy(PROCESS_DATE).count().collect())
+        served += [(run.run_id, sizes.get(day, 0), not queues[day]) for day, run in due.items()]
+    written = small_frame(spark, served, "run_id bigint, rows_written bigint, is_live boolean")
+    report = runs.select("run_id", "outcome").join(written, "run_id", "left")
+    return report.fillna({"rows_written": 0, "is_live": False})
 
 
 def load_with_quarantine(loader: SilverLoader, lines: DataFrame, quarantine: str) -> DatedTable:
@@ -203,7 +234,7 @@ def load_with_quarantine(loader: SilverLoader, lines: DataFrame, quarantine: str
     table = DatedTable(lines.sparkSession, quarantine, "extract_date", set_aside.schema)
     table.replace(set_aside, dates)
     # Unsound lines have no keys that the sound ones lack, so the profile can do without the join.
-    sound, profiles = lines.join(unsound, LINE, "anti"), extract_profiles(lines, dates)
+    sound, profiles = lines.join(unsound, LINE, "anti"), loader.profile(lines, dates)
     lenient = dataclasses.replace(loader, corrupt_lines="skip")
     _raise_first(lenient.load_all(sound, scheduled_runs(dates), profiles))
     return table
@@ -212,19 +243,29 @@ def load_with_quarantine(loader: SilverLoader, lines: DataFrame, quarantine: str
 def extra_column_usage(silver: DatedTable, declared: StructType) -> DataFrame:
     """Per snapshot and further key of any snapshot, how many rows have a value for it."""
     history = silver.read(all_columns=True)
-    known = {name.lower() for name in declared.names}
     extras = {f.metadata[SOURCE_KEY]: f.name for f in history.schema if SOURCE_KEY in f.metadata}
-    filled = [
-        F.struct(F.lit(key).alias("column_name"), F.count(named(name)).alias("filled_count"))
-        for key, name in extras.items()
-        if key.lower() not in known
-    ]
-    entries = F.array(*filled).cast("array<struct<column_name: string, filled_count: bigint>>")
+    entries = [F.struct(F.lit(key), named(name).alias("value")) for key, name in extras.items()]
+    entries = F.array(*entries).cast("array<struct<key: string, value: string>>")
+    if FURTHER_KEYS in history.columns:
+        entries = F.concat(entries, F.coalesce(F.map_entries(FURTHER_KEYS), F.array()))
+    values = history.select(PROCESS_DATE, F.inline(entries).alias("column_name", "value"))
+    further = values.where(~F.lower("column_name").isin([name.lower() for name in declared.names]))
+    filled = staged(
+        further.groupBy(PROCESS_DATE, "column_name").agg(F.count("value").alias("filled"))
+    )
+
+    sizes = history.groupBy(PROCESS_DATE).agg(F.count("*").alias("row_count"))
+    every_date = sizes.agg(F.collect_list(F.struct(PROCESS_DATE, "row_count"))).scalar()
+    cells = filled.select("column_name").distinct().withColumn("dates", every_date)
     return (
-        history.groupBy(PROCESS_DATE)
-        .agg(F.count("*").alias("row_count"), entries.alias("entries"))
-        .select(PROCESS_DATE, "row_count", F.inline("entries"))
-        .select(PROCESS_DATE, "column_name", "row_count", "filled_count")
+        cells.select("column_name", F.inline("dates"))
+        .join(filled, [PROCESS_DATE, "column_name"], "left")
+        .select(
+            PROCESS_DATE,
+            "column_name",
+            "row_count",
+            F.coalesce("filled", F.lit(0)).alias("filled_count"),
+        )
     )
 
 

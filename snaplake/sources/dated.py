@@ -1,11 +1,18 @@
-"""Tables stored as one folder per date: the shape of Bronze, Silver and Gold."""
+"""Tables stored as one folder per date: the shape of Bronze, Silver and Gold.
 
+Swapping a folder takes several steps, so a write first claims its dates with marker files under
+``_pending``. Until it releases them, readers take those dates from the complete copy that lies
+beside the claims, or, for a date that is written for the first time, do not see them. Wherever a
+write is stopped, a date therefore reads as it was or as it was meant to become.
+"""
+
+import dataclasses
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
@@ -15,13 +22,16 @@ from snaplake.sources.inputs import empty_frame
 
 LINE_SCHEMA = StructType([StructField("line", StringType())])
 
+_CLAIMED, _RELEASED = "claimed-", "released-"
+
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class DatedTable:
     """Files under ``<root>/<date_column>=yyyy-mm-dd/``; the date is not stored in the files.
 
     With a ``schema`` (the date column is implied), reads skip inference and a table without
-    folders reads as empty. A date must have one writer at a time.
+    folders reads as empty. With an ``ending``, files are written and found under that ending. A
+    date must have one writer at a time.
     """
 
     spark: SparkSession
@@ -29,15 +39,14 @@ class DatedTable:
     date_column: str = "process_date"
     schema: StructType | None = None
     file_format: str = "parquet"
+    ending: str | None = None
 
     def folder(self, day: date | str) -> str:
         return f"{self.root}/{self.date_column}={as_date(day)}"
 
     def dates(self) -> list[date]:
         """The dates that have a folder, oldest first. A folder may hold no rows."""
-        prefix = f"{self.date_column}="
-        names = files.children(self.spark, self.root)
-        return [as_date(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
+        return sorted(self._holders())
 
     def read(
         self, dates: Iterable[date | str] | None = None, *, all_columns: bool = False
@@ -46,19 +55,23 @@ class DatedTable:
 
         ``all_columns`` unites the columns of every file instead of trusting one schema.
         """
-        if dates is None:
-            paths = [self.root] if self.dates() else []
-        else:
-            folders = sorted({self.folder(day) for day in dates})
-            paths = [folder for folder in folders if files.exists(self.spark, folder)]
-        if not paths:
+        holders, folders = self._holders(), {}
+        for day in sorted(holders if dates is None else holders.keys() & set(map(as_date, dates))):
+            folders.setdefault(holders[day].root, []).append(holders[day].folder(day))
+        if not folders:
             return self._empty()
-        reader = self.spark.read.format(self.file_format).option("basePath", self.root)
-        if all_columns:
-            reader = reader.option("mergeSchema", True)
-        elif self.schema is not None:
-            reader = reader.schema(self._dated(self.schema))
-        return reader.load(paths)
+
+        def scan(root: str) -> DataFrame:
+            reader = self._reader().option("basePath", root)
+            if all_columns:
+                reader = reader.option("mergeSchema", True)
+            elif self.schema is not None:
+                reader = reader.schema(self._dated(self.schema))
+            # A streaming sink's commit log is honoured only when its root is read.
+            whole = dates is None and root == self.root and not self._claims()
+            return reader.load(root if whole else folders[root])
+
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(scan, folders))
 
     def latest_date(
         self, as_of: date | str | None = None, matching: Column | None = None
@@ -68,8 +81,8 @@ class DatedTable:
         Folders are tried from the newest back, so older ones are not even listed.
         """
         limit = date.max if as_of is None else as_date(as_of)
-        for day in reversed(self.dates()):
-            if day <= limit and not self._probe(day, matching).isEmpty():
+        for day, holder in sorted(self._holders().items(), reverse=True):
+            if day <= limit and not holder._probe(day, matching).isEmpty():
                 return day
         return None
 
@@ -79,17 +92,35 @@ class DatedTable:
         return self.read([] if newest is None else [newest])
 
     def append(self, df: DataFrame) -> None:
+        """Add rows. This needs the table to itself."""
+        self.recover()
         self._writer(df).mode("append").save(self.root)
 
-    def replace(self, df: DataFrame, dates: Iterable[date | str] = (), **options) -> None:
+    def replace(
+        self,
+        df: DataFrame,
+        dates: Iterable[date | str] = (),
+        arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        **options,
+    ) -> None:
         """Replace the dates that occur in ``df``, and empty those of ``dates`` that do not.
 
-        The files are staged out of sight and moved in only once every task has succeeded, so
-        a write that fails leaves the table as it was.
+        ``dates``, if given, must include all of ``df``'s. New dates are written once. Dates that
+        may exist are first written beside the table, so ``df`` may be derived from them.
+        ``arrange`` shapes the final files.
         """
-        writer = self._writer(df).options(partitionOverwriteMode="dynamic", **options)
-        with self.emptying_unwritten(dates, df.schema):
-            writer.mode("overwrite").save(self.root)
+        dates, stored, earlier = set(map(as_date, dates)), self.dates(), self._claims()
+        pending = files.OwnFolder(self.spark, f"{self.root}/_pending", "write")
+        if (stored or earlier) and not (dates and dates.isdisjoint(stored)):
+            copy = dataclasses.replace(self._copy_in(pending.path), schema=df.schema)
+            copy._overwrite(df, ())
+            df, dates = copy.read(), dates.union(copy.dates())
+        for day in dates:
+            files.touch(self.spark, f"{pending.path}/{_CLAIMED}{day}")
+        self._release(earlier, dates)
+        self._overwrite(arrange(df), dates, **options)
+        self._release([(day, pending.path) for day in dates], dates)
+        pending.remove()
 
     @contextmanager
     def emptying_unwritten(self, dates: Iterable[date | str], schema: StructType) -> Iterator[None]:
@@ -108,41 +139,69 @@ class DatedTable:
         """Make ``df`` the content of one date, even if it is empty."""
         self.replace(df.withColumn(self.date_column, date_literal(day)), [day])
 
-    def rewrite(
-        self,
-        df: DataFrame,
-        dates: Iterable[date | str] = (),
-        arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        **options,
-    ) -> None:
-        """Replace dates with rows that were derived from those same dates.
+    def recover(self) -> None:
+        """Finish the writes that were stopped, so that the folders alone tell the truth again.
 
-        Swapping a folder takes two steps, and a stop between them would lose the only copy.
-        So the rows are first written to ``_pending``, from where :meth:`recover` can finish the
-        job. A rewrite needs the table to itself, and every job that writes to such a table must
-        recover it first. ``arrange`` shapes the final files.
+        This needs the table to itself.
         """
-        pending = files.OwnFolder(self.spark, f"{self.root}/_pending", "rewrite")
-        df.write.parquet(f"{pending.path}/rows")
-        files.touch(self.spark, f"{pending.path}/ready")
-        copy = self.spark.read.schema(df.schema).parquet(f"{pending.path}/rows")
-        self.replace(arrange(copy), dates, **options)
-        files.touch(self.spark, f"{pending.path}/done")
-        pending.remove()
-
-    def recover(self) -> None:
-        """Finish a :meth:`rewrite` that was stopped after its rows were safely written."""
+        claims = self._claims()
+        for day, pending in dict(claims).items():
+            copy = self._copy_in(pending)
+            if day in copy.dates():
+                self._overwrite(copy.read([day], all_columns=self.file_format == "parquet"), [day])
+            else:
+                nothing = empty_frame(self.spark, self._dated(self.schema or LINE_SCHEMA))
+                self._overwrite(nothing, [day])
+            self._release(claims, {day})
+
+    def _claims(self) -> list[tuple[date, str]]:
+        """The dates of the writes that have not ended, each with the folder of its write."""
+        claims = []
         for name in files.children(self.spark, f"{self.root}/_pending"):
             pending = f"{self.root}/_pending/{name}"
             markers = files.children(self.spark, pending)
-            if "ready" in markers and "done" not in markers:
-                self.replace(self.spark.read.parquet(f"{pending}/rows"))
-                files.touch(self.spark, f"{pending}/done")
+            claimed = [it.removeprefix(_CLAIMED) for it in markers if it.startswith(_CLAIMED)]
+            claims += [(as_date(day), pending) for day in claimed if _RELEASED + day not in markers]
+        return claims
+
+    def _release(self, claims: Iterable[tuple[date, str]], dates: set[date]) -> None:
+        for day, pending in claims:
+            if day in dates:
+                files.touch(self.spark, f"{pending}/{_RELEASED}{day}")
+
+    def _copy_in(self, pending: str) -> "DatedTable":
+        return DatedTable(**vars(self) | {"root": f"{pending}/rows"})
+
+    def _folder_dates(self) -> list[date]:
+        prefix = f"{self.date_column}="
+        names = files.children(self.spark, self.root)
+        return [as_date(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
+
+    def _holders(self) -> dict[date, "DatedTable"]:
+        """For each date, the table that has its rows: this one, or a write's copy."""
+        holders = dict.fromkeys(self._folder_dates(), self)
+        for day, pending in self._claims():
+            holders.pop(day, None)
+            if files.exists(self.spark, (copy := self._copy_in(pending)).folder(day)):
+                holders[day] = copy
+        return holders
+
+    def _overwrite(self, df: DataFrame, dates: Iterable[date], **options) -> None:
+        writer = self._writer(df).options(partitionOverwriteMode="dynamic", **options)
+        with self.emptying_unwritten(dates, df.schema):
+            writer.mode("overwrite").save(self.root)
+        if self.ending:
+            for day in dates or self._folder_dates():
+                files.give_ending(self.spark, self.folder(day), self.ending)
 
     def _probe(self, day: date, matching: Column | None) -> DataFrame:
         if matching is not None:
             return self.read([day]).where(matching)
-        return self.spark.read.format(self.file_format).schema(StructType()).load(self.folder(day))
+        return self._reader().schema(StructType()).load(self.folder(day))
+
+    def _reader(self) -> DataFrameReader:
+        reader = self.spark.read.format(self.file_format)
+        return reader.option("pathGlobFilter", f"*{self.ending}") if self.ending else reader
 
     def _writer(self, df: DataFrame) -> DataFrameWriter:
         dated = df.where(F.col(self.date_column).isNotNull())
@@ -159,8 +218,8 @@ class DatedTable:
 
 
 def bronze_table(spark: SparkSession, root: str) -> DatedTable:
-    """Raw extracts: text files with one JSON page per line, read as the column ``line``."""
-    return DatedTable(spark, root, "extract_date", LINE_SCHEMA, "text")
+    """Raw extracts: ``.json`` files with one page per line, read as the column ``line``."""
+    return DatedTable(spark, root, "extract_date", LINE_SCHEMA, "text", ".json")
 
 
 def lay_out(df: DataFrame, root: str, date_column: str = "process_date") -> DatedTable:
@@ -175,14 +234,18 @@ def lay_out(df: DataFrame, root: str, date_column: str = "process_date") -> Date
 
 
 def lay_out_lines(lines: DataFrame, root: str) -> DatedTable:
-    """Store a table of raw lines as Bronze files.
+    """Store a table of raw lines as Bronze files."""
+    bronze = bronze_table(lines.sparkSession, root)
+    bronze.replace(lines.select("extract_date", unbroken_line()))
+    return bronze
+
+
+def unbroken_line() -> Column:
+    """The column ``line``, safe to be written as one.
 
     A line break inside a line would split it. JSON treats a tab alike, as white space between
     values and as an error within a string, so it takes the break's place.
     """
     line = F.col("line")
     broken = line.contains("\n") | line.contains("\r")
-    whole = F.when(broken, F.translate(line, "\r\n", "\t\t")).otherwise(line)
-    bronze = bronze_table(lines.sparkSession, root)
-    bronze.replace(lines.select("extract_date", whole.alias("line")))
-    return bronze
+    return F.when(broken, F.translate(line, "\r\n", "\t\t")).otherwise(line).alias("line")

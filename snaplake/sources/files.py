@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 Stage = Callable[[DataFrame], DataFrame]
@@ -25,9 +26,21 @@ def exists(spark: SparkSession, path: str) -> bool:
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
+    try:
+        found = file_system.listStatus(location) if file_system.exists(location) else []
+    except Py4JJavaError:
+        # Another job may have removed its own folder meanwhile.
+        if file_system.exists(location):
+            raise
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(status.getPath().getName() for status in found)
+
+
+def size_of(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The bytes and the number of the files under a folder."""
+    file_system, location = _locate(spark, folder)
+    summary = file_system.getContentSummary(location)
+    return summary.getLength(), summary.getFileCount()
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -42,7 +55,7 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Move a folder to a path that must not exist yet."""
+    """Move a file or folder to a path that must not exist yet."""
     file_system, origin = _locate(spark, source)
     _, destination = _locate(spark, target)
     if file_system.exists(destination):
@@ -52,6 +65,13 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def give_ending(spark: SparkSession, folder: str, ending: str) -> None:
+    """Rename the text files that Spark has written into a folder, to say what they hold."""
+    for name in children(spark, folder):
+        if name.startswith("part-") and name.endswith(".txt"):
+            move(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}{ending}")
+
+
 class OwnFolder:
     """A uniquely named folder made by this run. Nothing else is ever deleted by the library."""
 

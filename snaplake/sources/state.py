@@ -1,5 +1,6 @@
-"""A keyed table that is rewritten from its own previous content."""
+"""Keyed tables that are kept up to date from their own previous content."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from snaplake.sources.inputs import empty_frame
 
 _SLOTS = ("blue", "green")
 _MARKER = "_version-"
+_FOLDED_SIZE = "_size-"
 
 
 @dataclass(frozen=True)
@@ -23,6 +25,12 @@ class StateTable:
     spark: SparkSession
     root: str
     schema: StructType
+    partition_by: tuple[str, ...] = ()
+
+    def folder(self) -> str | None:
+        """Where the live rows are; None before the first write."""
+        slot = self._live()[1]
+        return slot and f"{self.root}/{slot}"
 
     def version(self) -> int:
         """The version of the live rows; 0 before the first write."""
@@ -30,10 +38,10 @@ class StateTable:
 
     def read(self) -> DataFrame:
         """The live rows. The frame stays readable during the next write, but not beyond."""
-        version, slot = self._live()
-        if not version:
+        folder = self.folder()
+        if folder is None:
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/{slot}")
+        return self.spark.read.schema(self.schema).parquet(folder)
 
     def write(self, df: DataFrame, version: int | None = None) -> None:
         """Make ``df`` the live rows, as ``version`` or else as the next one."""
@@ -42,7 +50,8 @@ class StateTable:
         if version <= current:
             raise ValueError(f"Version {version} is not newer than {current}")
         spare = next(f"{self.root}/{slot}" for slot in _SLOTS if slot != live)
-        df.select(*self.schema.names).write.mode("overwrite").parquet(spare)
+        writer = df.select(*self.schema.names).write.partitionBy(*self.partition_by)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(spare)
         files.touch(self.spark, f"{spare}/{_MARKER}{version}")
 
     def _live(self) -> tuple[int, str | None]:
@@ -53,3 +62,47 @@ class StateTable:
             if name.startswith(_MARKER)
         ]
         return max(written, default=(0, None))
+
+
+@dataclass(frozen=True)
+class FoldedTable:
+    """A keyed table to which a batch only adds its own rows; readers fold them into the others.
+
+    ``fold`` reduces rows to one per key. It must not mind their order, nor seeing a row twice,
+    which makes a batch that was stopped safe to repeat. The table is folded in storage once it
+    has doubled or gathered many files, so on average a batch costs what its own rows cost.
+    """
+
+    spark: SparkSession
+    root: str
+    schema: StructType
+    fold: Callable[[DataFrame], DataFrame]
+    min_bytes: int = 2**26
+    max_files: int = 10_000
+
+    def add(self, batch: DataFrame) -> None:
+        table = self._table
+        folder = table.folder()
+        if folder is None:
+            return self._store(batch)
+        self.fold(batch).select(*self.schema.names).write.mode("append").parquet(folder)
+        notes = [
+            name for name in files.children(self.spark, folder) if name.startswith(_FOLDED_SIZE)
+        ]
+        folded_bytes, folded_files = map(int, notes[0].split("-")[1:]) if notes else (0, 0)
+        size, count = files.size_of(self.spark, folder)
+        if size > max(2 * folded_bytes, self.min_bytes) or count > folded_files + self.max_files:
+            self._store(table.read())
+
+    def read(self) -> DataFrame:
+        return self.fold(self._table.read())
+
+    def _store(self, rows: DataFrame) -> None:
+        self._table.write(self.fold(rows))
+        folder = self._table.folder()
+        size, count = files.size_of(self.spark, folder)
+        files.touch(self.spark, f"{folder}/{_FOLDED_SIZE}{size}-{count}")
+
+    @property
+    def _table(self) -> StateTable:
+        return StateTable(self.spark, self.root, self.schema)

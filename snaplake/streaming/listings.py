@@ -16,7 +16,7 @@ from snaplake.operators.records import is_corrupt, records
 from snaplake.operators.snapshots import PROCESS_DATE, distinct_dates, flag_latest
 from snaplake.plans.gold import gold_table, in_report_order
 from snaplake.sources.dated import DatedTable
-from snaplake.sources.state import StateTable
+from snaplake.sources.state import FoldedTable
 
 
 @dataclass(frozen=True)
@@ -71,13 +71,13 @@ class GoldUpdater:
     def apply(self, counts: DataFrame) -> None:
         keys = self.collection.count_by
         gold = gold_table(counts.sparkSession, self.root, self.collection)
-        gold.recover()
         counts.persist()
         try:
             # Counts only grow, so the larger of the stored and the new one is the newer.
-            both = gold.read(distinct_dates(counts)).unionByName(counts)
+            dates = distinct_dates(counts)
+            both = gold.read(dates).unionByName(counts)
             merged = both.groupBy(PROCESS_DATE, *keys).agg(F.max("count").alias("count"))
-            gold.rewrite(merged, arrange=lambda rows: in_report_order(rows, keys))
+            gold.replace(merged, dates, lambda rows: in_report_order(rows, keys))
         finally:
             counts.unpersist()
 
@@ -104,14 +104,7 @@ class ListingRegistry:
             F.array("extract_date").alias("extracts"),
             F.struct(*LINE, "pos", *self.fields).alias("last"),
         )
-        extracts = F.sort_array(F.array_distinct(F.flatten(F.collect_set("extracts"))))
-        merged = (
-            self._table.read()
-            .unionByName(sightings)
-            .groupBy(self.key)
-            .agg(extracts.alias("extracts"), F.max("last").alias("last"))
-        )
-        self._table.write(merged)
+        self._table.add(sightings)
 
     def read(self) -> DataFrame:
         return self._table.read().select(
@@ -122,9 +115,15 @@ class ListingRegistry:
             *[f"last.{name}" for name in self.fields],
         )
 
+    def _fold(self, sightings: DataFrame) -> DataFrame:
+        extracts = F.sort_array(F.array_distinct(F.flatten(F.collect_set("extracts"))))
+        return sightings.groupBy(self.key).agg(
+            extracts.alias("extracts"), F.max("last").alias("last")
+        )
+
     @property
-    def _table(self) -> StateTable:
+    def _table(self) -> FoldedTable:
         place = StructType.fromDDL("extract_date date, feed_id bigint, line_no bigint, pos int")
         last = StructType([*place, *json.text_fields(self.fields)])
         schema = json.text_fields([self.key]).add("extracts", ArrayType(DateType()))
-        return StateTable(self.spark, self.root, schema.add("last", last))
+        return FoldedTable(self.spark, self.root, schema.add("last", last), self._fold)

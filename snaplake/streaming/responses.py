@@ -2,13 +2,16 @@
 
 A request may be logged twice, arbitrarily far apart. Remembering every request in Spark's
 state store would grow without end, so these jobs keep what they must remember in dated Parquet
-folders and revisit only the dates that a batch touches.
+folders. A batch only adds files, and recomputes only the windows or extracts that it touches.
 """
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial, reduce
+from itertools import starmap
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -16,12 +19,14 @@ from pyspark.sql.types import StructType
 from snaplake.collection import BREWERIES, Collection
 from snaplake.functions.columns import ceil_div
 from snaplake.operators import pagination, traffic
-from snaplake.operators.pagination import EXTRACT, PAGE
+from snaplake.operators.pagination import EXTRACT, PAGE, REQUEST
+from snaplake.operators.ranking import top_per_group
 from snaplake.operators.snapshots import distinct_dates
 from snaplake.plans.bronze import page_table
 from snaplake.plans.maintenance import compact
 from snaplake.sources.dated import DatedTable
 from snaplake.sources.files import children, staged_briefly
+from snaplake.sources.state import FoldedTable
 
 MAX_LOG_FILES = 1000
 _ROWS_PER_LOG_FILE = 20_000_000
@@ -31,7 +36,8 @@ _ROWS_PER_LOG_FILE = 20_000_000
 class PageLanding:
     """Keeps the good response with the lowest attempt of every page, by extract date.
 
-    New pages are appended. A date is rewritten only when a lower attempt turns up late.
+    Pages are only appended. One that a lower attempt has overtaken is passed over by
+    :meth:`read`, and stays in the files until :meth:`drop_overtaken` is run for its date.
     """
 
     spark: SparkSession
@@ -42,29 +48,24 @@ class PageLanding:
 
     def apply(self, responses: DataFrame) -> None:
         table = page_table(responses.sparkSession, self.root)
-        table.recover()
         stored = table.read(distinct_dates(responses, "extract_date"))
         good = pagination.with_contents(responses).where(F.col("record_count") > 0)
-        late = F.col("stored").isNotNull()
-        improvements = (
-            good.groupBy(*PAGE)
-            .agg(F.min("attempt").alias("attempt"))
-            .join(stored.select(*PAGE, F.col("attempt").alias("stored")), PAGE, "left")
-            .where(~late | (F.col("attempt") < F.col("stored")))
-        )
-        with staged_briefly(improvements) as winners:
-            outdated = dict(winners.groupBy("extract_date").agg(F.bool_or(late)).collect())
-            to_rewrite = [day for day, is_outdated in outdated.items() if is_outdated]
-            rewritten = F.col("extract_date").isin(to_rewrite)
-            lines = pagination.with_line(winners, responses)
-            if to_rewrite:
-                kept = stored.where(rewritten).join(winners, PAGE, "anti")
-                table.rewrite(kept.unionByName(lines.where(rewritten)))
-            if len(to_rewrite) < len(outdated):
-                table.append(lines.where(~rewritten))
+        best = good.groupBy(*PAGE).agg(F.min("attempt").alias("attempt"))
+        rivals = best.join(stored.select(*PAGE, F.col("attempt").alias("stored")), PAGE)
+        beaten = rivals.where(F.col("stored") <= F.col("attempt"))
+        with staged_briefly(best.join(beaten, PAGE, "anti")) as winners:
+            table.append(pagination.with_line(winners, responses))
 
-    def read(self) -> DataFrame:
-        return page_table(self.spark, self.root).read()
+    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
+        pages = page_table(self.spark, self.root).read(dates)
+        attempts = pages.groupBy(*PAGE).agg(F.array_sort(F.collect_set("attempt")).alias("all"))
+        later = F.explode(F.slice("all", 2, F.size("all"))).alias("attempt")
+        return pages.join(attempts.select(*PAGE, later), REQUEST, "anti").select(*pages.columns)
+
+    def drop_overtaken(self, dates: Iterable[date]) -> None:
+        """Rewrite the dates with one copy of each page. The stream must not run meanwhile."""
+        dates = list(dates)
+        page_table(self.spark, self.root).replace(self.read(dates), dates)
 
 
 @dataclass(frozen=True)
@@ -84,13 +85,19 @@ class ExtractProgress:
         return {"progress": arrivals.writeStream.foreachBatch(lambda batch, _: self.apply(batch))}
 
     def apply(self, arrivals: DataFrame) -> None:
-        seen, dates = _remember(arrivals, f"{self.root}/_arrivals", "extract_date")
+        with staged_briefly(arrivals) as batch:
+            self._update(_remember(batch, f"{self.root}/_arrivals", "extract_date", "feed_id"))
+
+    def _update(self, seen: DataFrame) -> None:
         due_pages = ceil_div(F.min_by("total", "attempt"), self.collection.page_size)
         totals = (
             seen.dropna(subset="total")
             .groupBy(*EXTRACT)
-            .agg(due_pages.alias("due_pages"), F.min_by("logged_at", "attempt").alias("sized_at"))
-            .where(F.col("due_pages") > 0)
+            .agg(
+                due_pages.alias("due_pages"),
+                F.min_by("logged_at", "attempt").alias("sized_at"),
+                F.min("attempt").alias("sized_by"),
+            )
         )
         pages = seen.dropna(subset="page").groupBy(*PAGE).agg(F.min("logged_at").alias("arrival"))
         arrived = (
@@ -101,19 +108,29 @@ class ExtractProgress:
         complete = F.col("arrived_pages") == F.col("due_pages")
         progress = totals.join(arrived, EXTRACT, "left").select(
             *EXTRACT,
+            "sized_by",
             "due_pages",
             F.coalesce("arrived_pages", F.lit(0)).alias("arrived_pages"),
             F.when(complete, F.greatest("sized_at", "last_arrival")).alias("completed_at"),
         )
-        self._table.replace(progress.hint("rebalance", "extract_date"), dates)
+        self._table.add(progress)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        progress = self._table.read().where(F.col("due_pages") > 0)
+        return progress.select(
+            "feed_id", "due_pages", "arrived_pages", "completed_at", "extract_date"
+        )
 
     @property
-    def _table(self) -> DatedTable:
-        ddl = "feed_id bigint, due_pages bigint, arrived_pages bigint, completed_at timestamp_ntz"
-        return DatedTable(self.spark, self.root, "extract_date", StructType.fromDDL(ddl))
+    def _table(self) -> FoldedTable:
+        """More rows can only lower the sizing attempt, add pages, or bring completion forward."""
+        schema = StructType.fromDDL(
+            "extract_date date, feed_id bigint, sized_by bigint, due_pages bigint, "
+            "arrived_pages bigint, completed_at timestamp_ntz"
+        )
+        newest = [F.asc("sized_by"), F.desc("arrived_pages"), F.asc("completed_at")]
+        fold = partial(_first, keys=EXTRACT, order_by=newest)
+        return FoldedTable(self.spark, self.root, schema, fold)
 
 
 @dataclass(frozen=True)
@@ -122,41 +139,52 @@ class ErrorWindows:
 
     spark: SparkSession
     root: str
+    minutes: int = 10
 
     def writers(self, responses: DataFrame) -> dict[str, DataStreamWriter]:
         return {"windows": responses.writeStream.foreachBatch(lambda batch, _: self.apply(batch))}
 
     def apply(self, responses: DataFrame) -> None:
         requests = traffic.request_outcomes(responses, "requested_at")
-        requests = requests.withColumn("day", F.col("requested_at").cast("date"))
-        seen, dates = _remember(requests, f"{self.root}/_requests", "day")
-        windows = traffic.error_windows(seen.distinct())
-        windows = windows.withColumn("day", F.col("window_start").cast("date"))
-        self._table.replace(windows.repartition("day"), dates)
+        slot = F.window("requested_at", f"{self.minutes} minutes")["start"]
+        requests = requests.withColumns({"slot": slot, "day": F.col("requested_at").cast("date")})
+        with staged_briefly(requests) as batch:
+            seen = _remember(batch, f"{self.root}/_requests", "day", "slot")
+            self._table.add(traffic.error_windows(seen.drop("slot").distinct(), self.minutes))
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("day")
+        return self._table.read()
 
     @property
-    def _table(self) -> DatedTable:
+    def _table(self) -> FoldedTable:
+        """A window's requests only grow, so its newest row has the most."""
         ddl = "window_start timestamp_ntz, requests bigint, failures bigint, alert boolean"
-        return DatedTable(self.spark, self.root, "day", StructType.fromDDL(ddl))
+        fold = partial(_first, keys=["window_start"], order_by=[F.desc("requests")])
+        return FoldedTable(self.spark, self.root, StructType.fromDDL(ddl), fold)
+
 
+def _first(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
+    return top_per_group(rows, keys, order_by, 1).drop("position")
 
-def _remember(batch: DataFrame, root: str, date_column: str) -> tuple[DataFrame, list[date]]:
-    """Append a batch to a log; return the log's rows on the batch's dates, and those dates.
 
-    Every batch adds small files, so a date that has gathered many is compacted.
+def _remember(batch: DataFrame, root: str, date_column: str, key: str) -> DataFrame:
+    """Append a batch to a log; return the log's rows with a date and ``key`` of the batch.
+
+    The files are sorted by the key, so Parquet's statistics skip what lies outside the batch's
+    range. Every batch adds small files, so a date that has gathered many is compacted.
     """
     log = DatedTable(batch.sparkSession, root, date_column, batch.schema)
-    log.recover()
-    batch.persist()
-    try:
-        log.append(batch)
-        dates = distinct_dates(batch, date_column)
-    finally:
-        batch.unpersist()
+    log.append(batch.sortWithinPartitions(date_column, key))
+    ranges = batch.groupBy(date_column).agg(*(end(key).cast("string") for end in (F.min, F.max)))
+    ranges = ranges.collect()
+    dates = [day for day, _, _ in ranges]
     cluttered = [day for day in dates if len(children(log.spark, log.folder(day))) > MAX_LOG_FILES]
     if cluttered:
         compact(log, _ROWS_PER_LOG_FILE, cluttered)
-    return log.read(dates), dates
+
+    def within(day: date, *ends: str) -> DataFrame:
+        low, high = (F.lit(end).cast(batch.schema[key].dataType) for end in ends)
+        return log.read([day]).where(F.col(key).between(low, high))
+
+    near = reduce(DataFrame.unionByName, starmap(within, ranges), log.read([]))
+    return near.join(batch.select(date_column, key), [date_column, key], "semi")

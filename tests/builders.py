@@ -2,6 +2,8 @@
 
 import json
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
@@ -74,6 +76,19 @@ def data_files(folder: str) -> list[Path]:
     return sorted(Path(folder).glob("part-*"))
 
 
+@contextmanager
+def unreadable(folder: str) -> Iterator[None]:
+    """Spoil the data files under a folder for a while, and check that none was replaced."""
+    saved = {path: path.read_bytes() for path in Path(folder).rglob("part-*")}
+    assert saved
+    for path, content in saved.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in saved.items():
+        assert path.read_bytes() == bytes(len(content))
+        path.write_bytes(content)
+
+
 def landed_lines(root: str, day: date = DAY_2) -> list[str]:
     files = data_files(f"{root}/extract_date={day}")
     return sorted(line for path in files for line in path.read_text("utf-8").split("\n")[:-1])

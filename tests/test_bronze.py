@@ -73,3 +73,13 @@ def test_a_feed_that_fails_on_a_rerun_keeps_its_published_extract(spark, root):
     }
     assert landed_lines(root) == PAGES[:2] + PAGES[4:]
     assert spark.read.json(root).count() == 3
+
+
+def test_a_rerun_replaces_feed_by_feed_and_never_sets_one_back(spark, root):
+    land_pages(*api(spark, {1: PAGES[:1], 2: PAGES[1:2], 3: PAGES[2:4], 4: PAGES[4:]}), root)
+    meta, responses = api(
+        spark, {1: [page("new")], 2: [page("x")], 3: [page("y"), None], 4: ["[]"]}
+    )
+    unsized = meta.withColumn("status", F.when(F.col("feed_id") == 2, 500).otherwise(200))
+    assert bag(land_pages(unsized, responses, root), "feed_id", "first_id") == {(1, "new"): 1}
+    assert landed_lines(root) == [*PAGES[1:4], page("new")]

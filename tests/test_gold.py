@@ -71,3 +71,28 @@ def test_another_layers_date_is_matched_exactly(spark, silver):
     for day, rows in ((DAY_1, 1), (DAY_2, 0)):
         other = listings(spark, [record("x")], day).withColumnRenamed("process_date", "day")
         assert snapshots.at_latest_of(silver.read(), other, "day").count() == rows
+
+
+def test_a_restatement_rewrites_only_stale_days_and_then_nothing(spark, root):
+    silver = lay_out(
+        listings(spark, [record("a")], DAY_1).union(listings(spark, [record("b")], DAY_4)),
+        f"{root}/silver",
+    )
+    published, keys = DatedTable(spark, f"{root}/gold"), ["country"]
+    assert bag(
+        gold.restate_gold(silver, published.root, keys), "old_count", "new_count"
+    ) == {(0, 1): 4}
+
+    def written() -> list:
+        return [data_files(published.folder(day)) for day in (DAY_1, DAY_2, DAY_3, DAY_4)]
+
+    before = written()
+    silver.replace_date(listings(spark, [record("c", country="Ay")] * 2), DAY_2)
+    assert bag(gold.restate_gold(silver, published.root, keys)) == {
+        (day, *change, DAY_2): 1 for day in (DAY_2, DAY_3) for change in [
+            (None, 1, 0), ("Ay", 0, 2)
+        ]
+    }
+    after = written()
+    assert [old == new for old, new in zip(before, after)] == [True, False, False, True]
+    assert gold.restate_gold(silver, published.root, keys).isEmpty() and written() == after

@@ -6,7 +6,7 @@ from snaplake.operators import changes
 from snaplake.operators.snapshots import at_date
 from snaplake.plans.history import CurrentListings, VersionHistory
 from snaplake.sources.state import StateTable
-from tests.builders import DAY_1, DAY_2, DAY_3, DAY_4, bag, listings, record
+from tests.builders import DAY_1, DAY_2, DAY_3, DAY_4, bag, listings, record, unreadable
 
 
 @pytest.fixture(scope="module")
@@ -60,3 +60,13 @@ def test_upserts_commute_and_may_repeat(spark, root, history):
     }
     table.upsert(at_date(history, DAY_4))
     assert bag(table.read(), "is_active") == {False: 2}
+
+
+def test_an_upsert_neither_reads_nor_rewrites_what_is_stored(spark, root, history):
+    table = CurrentListings(spark, root)
+    table.upsert(history)
+    with unreadable(root):
+        table.upsert(listings(spark, [record("c")], DAY_4))
+    assert bag(table.read(), "id", "is_active") == {
+        ("a", False): 1, ("b", False): 1, ("c", True): 1
+    }

@@ -18,7 +18,8 @@ def damaged_texts(count: int) -> list[str]:
     rng = random.Random(0)
     sound = ['[{"a":1,"c":{"d":[1,2]}},{"a":null,"b":"y\\n"}]', "[]", '{"a":1}', "[{},null]"]
     noise = [*"[]{},:\"\\ 0a\t'", "null", "NaN", "{}", "[]", ",null"]
-    texts = set(sound)
+    noise += ['],"x":[1', ',"x":1', '},"content":{"x":[]', "}}", '],"sealed":true} junk', "1.5"]
+    texts = {*sound, '[{"id":"a"}]],"x":[1', '[{"id":"b"}]],"sealed":true} junk'}
     while len(texts) < count:
         text = rng.choice(sound)
         for _ in range(rng.randint(1, 2)):
@@ -81,6 +82,21 @@ def test_one_line_never_loses_a_huge_page(spark):
     assert page.select(F.length(json_functions.one_line(F.col("body")))).first()[0] > 24_000_000
 
 
+def test_numbers_in_text_fields_keep_every_digit(spark):
+    tokens = ["5551234567.0", "12345678901234567890.5", "1.50", "-1E400", "0.1e-2", "[1.10,2]"]
+    decoy = '": 1.50, \\"x\\": [2.0]"'
+    text = "[" + ", ".join(f'{{"s": {decoy}, "n" : {token}, "d": 1.50}}' for token in tokens) + "]"
+    rows = records(lines(spark, [text]), StructType.fromDDL("n string, s string, d double"))
+    assert bag(rows, "n", "s", "d") == {(token, json.loads(decoy), 1.5): 1 for token in tokens}
+
+
+def test_keeping_numbers_neither_mends_nor_breaks_a_page(spark):
+    texts = [*damaged_texts(1500), "[{1.5: 2}]", '[{"a": 01.5}]', '[{"a": 1.5.5}]', '[{"a": 1.}]']
+    kept = json_functions.with_kept_numbers(F.col("line"))
+    verdicts = lines(spark, texts).select("line", json_functions.is_json(kept))
+    assert dict(verdicts.collect()) == {text: strict_loads(text) is not None for text in texts}
+
+
 def test_a_bad_value_affects_no_other_field_or_record(spark):
     schema = StructType().add("id", StringType()).add("latitude", DoubleType())
     text = '[{"id": 7, "latitude": "N/A"}, {"id": [1, true], "latitude": "-1.5"}, {"ID": "x"}]'

@@ -2,6 +2,7 @@ from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from snaplake.operators.quality import clean_listings
@@ -47,11 +48,15 @@ def test_every_country_gets_its_own_folder_and_comes_back_unchanged(spark, root)
     table = maintenance.LocationTable(spark, root, snapshot.schema)
     table.write(snapshot)
     assert bag(table.read(), "country") == dict.fromkeys(names, 1) | {None: 2}
-    assert len({folder.name.lower() for folder in Path(root).glob("*=*")}) == len(names) + 1
+    assert len({folder.name.lower() for folder in Path(root).glob("*/*=*")}) == len(names) + 1
     assert [table.read_one(name).count() for name in ("ay", "", None, "gone")] == [1, 2, 2, 0]
 
+    with pytest.raises(Exception, match="made-up failure"):
+        table.write(snapshot.where(F.assert_true(F.isnull("id"), "made-up failure").isNull()))
+    assert table.read().count() == len(names) + 2
+
     table.write(snapshot.where("country = 'Ay'"))
-    assert len(list(Path(root).glob("*=*"))) == 1
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 1
 
 
 def test_cleaning_twice_changes_nothing(spark):

@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql.types import StructType
 
 from snaplake import BREWERIES, Collection
-from snaplake.operators import shapes
 from snaplake.operators.column_check import MissingColumnsError
 from snaplake.plans import silver
 from snaplake.plans.maintenance import compact
@@ -79,11 +78,20 @@ def test_types_are_stable_and_further_keys_are_kept(spark, loader):
     assert oldest.columns == [*BREWERIES.fields, "rating", "extract_date"]
 
 
-def test_a_key_that_changes_its_case_between_runs_stays_one_column(spark, loader):
-    loader.load(lines(spark, [page("a", rating=1)]), DAY_2, DAY_1)
-    loader.load(lines(spark, [page("b", Rating=2)], DAY_3), DAY_3, DAY_2)
-    history = loader.silver.read(all_columns=True)
-    assert bag(history, "id", "rating") == {("a", "1"): 1, ("b", "2"): 1}
+def test_keys_that_differ_in_case_get_the_same_columns_daily_and_in_one_batch(spark, root):
+    raw = lines(spark, [page("a", tag=1)]).union(lines(spark, [page("b", Tag=2)], DAY_3))
+    daily, batch = (SilverLoader(silver_table(spark, f"{root}/{name}")) for name in "ab")
+    daily.load(raw, DAY_2, DAY_1)
+    daily.load(raw, DAY_3, DAY_2)
+    batch.load_all(raw, silver.scheduled_runs([DAY_2, DAY_3]))
+    assert bag(daily.silver.read(all_columns=True)) == bag(batch.silver.read(all_columns=True))
+    assert bag(daily.silver.read(all_columns=True), "id", "tag") == {("a", "1"): 1, ("b", None): 1}
+    assert bag(silver.extra_column_usage(daily.silver, BREWERIES.schema)) == {
+        (DAY_1, "tag", 1, 1): 1,
+        (DAY_1, "Tag", 1, 0): 1,
+        (DAY_2, "tag", 1, 0): 1,
+        (DAY_2, "Tag", 1, 1): 1,
+    }
 
 
 def test_declared_fields_may_have_any_name(spark, root):
@@ -96,18 +104,30 @@ def test_declared_fields_may_have_any_name(spark, root):
 def test_an_interrupted_compaction_never_undoes_a_later_load(spark, loader, monkeypatch):
     loader.load(lines(spark, [page("old", "old")]), DAY_2, DAY_1)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(DatedTable, "replace", lambda *_, **__: 1 / 0)
+        patch.setattr(DatedTable, "_release", lambda *_: 1 / 0)
         compact(loader.silver, max_rows=1)
     loader.load(lines(spark, [page("new")]), DAY_2, DAY_1)
     compact(loader.silver)
     assert bag(loader.silver.read(), "id") == {"new": 1}
 
 
-def test_keys_that_are_really_data_are_refused(spark, loader, monkeypatch):
-    monkeypatch.setattr(shapes, "MAX_KEYS_PER_EXTRACT", 20)
-    wide = page("a", **{f"key_{number}": 1 for number in range(10)})
-    with pytest.raises(ValueError, match="distinct keys"):
-        loader.load(lines(spark, [wide]), DAY_2, DAY_1)
+def test_a_wide_extract_and_its_neighbours_all_load_with_every_key(spark, loader):
+    wide = page("w", common=0.5, **{f"key_{number}": number + 0.25 for number in range(20_001)})
+    raw = lines(spark, [wide, page("v", common=1), CUT_OFF])
+    raw = raw.union(lines(spark, [page("a", key_7=7)], DAY_3))
+    narrow = SilverLoader(loader.silver, key_columns=1)
+    assert narrow.load_all(raw, silver.scheduled_runs([DAY_2, DAY_3])) == {}
+    history = loader.silver.read(all_columns=True)
+    assert bag(history, "id", "common") == {
+        ("w", "0.5"): 1, ("v", "1"): 1, ("a", None): 1, (None, None): 1
+    }
+    further = history.where("id = 'w'").first().further_keys
+    assert further == {f"key_{number}": str(number + 0.25) for number in range(20_001)}
+    usage = silver.extra_column_usage(loader.silver, BREWERIES.schema)
+    assert usage.count() == 2 * 20_002
+    assert bag(
+        usage.where("column_name = 'key_7'"), "row_count", "filled_count"
+    ) == {(3, 1): 1, (1, 1): 1}
 
 
 def test_backfill_leaves_existing_snapshots_alone(spark, loader):
@@ -121,14 +141,25 @@ def test_backfill_leaves_existing_snapshots_alone(spark, loader):
     assert bag(loader.silver.read(), "id") == {"old": 1, "b": 1}
 
 
-def test_silver_holds_exactly_the_live_runs(spark, loader):
-    raw = lines(spark, [page("a")]).union(lines(spark, [page("b")], DAY_3))
+def test_every_run_is_written_and_silver_holds_the_live_ones(spark, loader, monkeypatch):
+    written, replace_date = [], DatedTable.replace_date
+
+    def watched(snapshots, *arguments):
+        replace_date(snapshots, *arguments)
+        written.append(bag(snapshots.read(), "id"))
+
+    monkeypatch.setattr(DatedTable, "replace_date", watched)
+    raw = lines(spark, [page("a", "a")]).union(lines(spark, [page("b")], DAY_3))
     runs = [(DAY_2, "2025-07-01"), (DAY_3, "2025-07-01"), (DAY_4, "2025-07-01"), (DAY_2, "../x")]
     rows = [
         {"run_id": number, "extract_date": source, "process_date": target}
         for number, (source, target) in enumerate(runs)
     ]
     served = silver.serve_requests(loader, raw, table(spark, "run_requests", rows))
+    assert written == [{"a": 2}, {"b": 1}]
+    assert bag(served.where("outcome = 'written'")) == {
+        (0, "written", 2, False): 1, (1, "written", 1, True): 1
+    }
     assert bag(served.where("is_live"), "run_id") == {1: 1}
     assert bag(loader.silver.read(), "id", "process_date") == {("b", DAY_1): 1}
 

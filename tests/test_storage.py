@@ -1,7 +1,9 @@
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
@@ -9,7 +11,7 @@ from snaplake.operators.snapshots import at_date
 from snaplake.sources import files
 from snaplake.sources.dated import DatedTable, lay_out_lines
 from snaplake.sources.inputs import small_frame
-from snaplake.sources.state import StateTable
+from snaplake.sources.state import FoldedTable, StateTable
 from tests.builders import DAY_1, DAY_2, DAY_3, bag, data_files, landed_lines, lines
 
 SCHEMA = StructType().add("n", LongType())
@@ -73,22 +75,58 @@ def test_any_real_date_keeps_its_folder_name(spark, root):
     assert [at_date(table.read(), day).count() for day in days] == [1, 1, 1]
 
 
-def test_a_rewrite_stopped_in_mid_swap_is_finished_by_recovery(spark, table, monkeypatch):
-    def lose_the_folder(self, *_, **__):
-        numbers(spark).write.mode("overwrite").parquet(self.folder(DAY_2))
+@contextmanager
+def stopping_in_commit(monkeypatch, root: str, day):
+    """Stop a write when the date's folder holds only part of its new rows."""
+    overwrite = DatedTable._overwrite
+
+    def break_off(self, df, *arguments, **options):
+        if self.root != root:
+            return overwrite(self, df, *arguments, **options)
+        df.drop(self.date_column).limit(1).write.mode("overwrite").parquet(self.folder(day))
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(DatedTable, "replace", lose_the_folder)
-        table.rewrite(table.read([DAY_2]).withColumn("n", F.col("n") + 1))
+        patch.setattr(DatedTable, "_overwrite", break_off)
+        yield
+
+
+def test_a_replacement_stopped_in_its_commit_reads_whole_and_is_recovered(
+    spark, table, monkeypatch
+):
+    with stopping_in_commit(monkeypatch, table.root, DAY_2):
+        table.replace(table.read([DAY_2]).withColumn("n", F.col("n") + 1))
+    assert (bag(table.read(), "n"), bag(table.latest(), "n")) == ({1: 1, 3: 2}, {3: 2})
     table.recover()
-    assert bag(table.read(), "n") == {1: 1, 3: 2}
+    assert bag(spark.read.parquet(table.root), "n") == {1: 1, 3: 2}
 
     table.replace_date(numbers(spark, 9), DAY_2)
     table.recover()
     assert bag(table.read(), "n") == {1: 1, 9: 1}
 
 
+@pytest.mark.parametrize("day", [DAY_2, DAY_3])
+def test_a_later_write_supersedes_a_stopped_one(spark, table, monkeypatch, day):
+    with stopping_in_commit(monkeypatch, table.root, day):
+        table.replace_date(numbers(spark, 7, 8), day)
+    assert table.dates() == [DAY_1, DAY_2]
+    assert bag(table.latest(), "n") == ({7: 1, 8: 1} if day == DAY_2 else {2: 2})
+    table.replace_date(numbers(spark, 9), day)
+    assert bag(table.latest(), "n") == {9: 1}
+    table.recover()
+    assert bag(table.latest(), "n") == {9: 1}
+
+
+def test_a_folded_table_adds_batches_and_folds_them_once_they_pile_up(spark, root):
+    folded = FoldedTable(spark, root, SCHEMA, DataFrame.distinct, max_files=3)
+    versions = []
+    for value in (1, 2, 1, 3, 4, 2):
+        folded.add(numbers(spark, value))
+        versions.append(StateTable(spark, root, SCHEMA).version())
+    assert bag(folded.read()) == {1: 1, 2: 1, 3: 1, 4: 1}
+    assert versions[:3] == [1, 1, 1] and versions[-1] == 2
+
+
 def test_a_state_table_keeps_its_rows_through_a_failed_write(spark, root):
     state = StateTable(spark, root, SCHEMA)
     for value in (1, 2, 3):
@@ -103,6 +141,7 @@ def test_a_state_table_keeps_its_rows_through_a_failed_write(spark, root):
 def test_a_line_with_breaks_stays_one_line(spark, root):
     lay_out_lines(lines(spark, ["[\r\n{}]", "a\nb"]), root)
     assert landed_lines(root) == ["[\t\t{}]", "a\tb"]
+    assert {path.suffix for path in data_files(f"{root}/extract_date={DAY_2}")} == {".json"}
 
 
 def test_scratch_folders_lie_in_the_shared_folder(spark):

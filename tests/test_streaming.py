@@ -21,6 +21,7 @@ from tests.builders import (
     listings,
     page,
     record,
+    unreadable,
 )
 
 
@@ -49,10 +50,12 @@ def test_a_late_lower_attempt_replaces_the_landed_page(spark, root, deliver):
     _, retried = api(spark, {1: [page("retry"), page("b")]})
     deliver(job, retried.withColumn("attempt", F.lit(2).cast("long")), crash=True)
     _, late = api(spark, {1: [page("first"), None]})
-    assert bag(deliver(job, late, crash=True), "page", "attempt", "line") == {
-        (1, 1, page("first")): 1,
-        (2, 2, page("b")): 1,
-    }
+    earlier_files = set(data_files(f"{job.root}/extract_date={DAY_2}"))
+    landed = {(1, 1, page("first")): 1, (2, 2, page("b")): 1}
+    assert bag(deliver(job, late, crash=True), "page", "attempt", "line") == landed
+    assert earlier_files < set(data_files(f"{job.root}/extract_date={DAY_2}"))
+    job.drop_overtaken([DAY_2])
+    assert bag(spark.read.parquet(job.root), "page", "attempt", "line") == landed
 
 
 def test_pages_count_even_if_they_arrive_before_their_total(spark, root, deliver):
@@ -101,6 +104,26 @@ def test_an_older_record_never_overwrites_the_registry(spark, root, deliver):
     assert bag(registry) == {("a", DAY_1, DAY_3, 2, "new", None, None): 1}
 
 
+def test_a_batch_neither_reads_nor_rewrites_the_registry(spark, root):
+    job = ListingRegistry(spark, root)
+    job.apply(lines(spark, [page("a", "b")]))
+    with unreadable(root):
+        job.apply(lines(spark, [page("a")], DAY_3))
+    assert bag(job.read(), "id", "extract_count") == {("a", 2): 1, ("b", 1): 1}
+
+
+def test_a_batch_recomputes_only_its_own_windows(spark, root):
+    job = ErrorWindows(spark, root)
+    _, responses = api(spark, {1: ["[]"] * 30})
+    spaced = F.timestamp_add("minute", 10 * F.col("page").cast("int"), F.col("requested_at"))
+    responses = responses.withColumn("requested_at", spaced)
+    job.apply(responses)
+    with unreadable(f"{root}/blue"):
+        job.apply(responses.where("page = 7").withColumn("feed_id", F.lit(2).cast("long")))
+    assert bag(spark.read.parquet(f"{root}/blue"), "requests") == {1: 30, 2: 1}
+    assert bag(job.read(), "requests") == {1: 29, 2: 1}
+
+
 def test_lines_are_appended_once_and_corrupt_ones_set_aside(spark, root, deliver):
     job = SilverAppender(spark, f"{root}/out", f"{root}/quarantine")
     deliver(job, lines(spark, [page("a", "a"), " ", "made-up junk"]))
