@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaplake.functions.text import folded, host_of, null_if_empty, squeezed
-from snaplake.operators.ranking import top_per_group
+from snaplake.operators.ranking import median, top_per_group
 from snaplake.operators.skew import lookup_join, spread
 from snaplake.operators.snapshots import (
     PROCESS_DATE,
@@ -151,32 +151,36 @@ def trend_forecast(history: DataFrame, keys: Sequence[str], horizon_days: int =
     """A Theil-Sen line through each group's counts, extended ``horizon_days`` ahead.
 
     Medians make the line indifferent to a snapshot that was cut short. A group's series has
-    one point per snapshot, so its size follows the calendar and not the data.
+    one point per snapshot, so its size follows the calendar and not the data. Its slopes, one for
+    every two points, are rows that are sorted in parallel.
     """
     days = distinct_dates(history)
     newest = max(days, default=None)
     xs = F.lit([(day - newest).days for day in days]).cast("array<int>")
     age = F.datediff(PROCESS_DATE, F.lit(newest).cast("date"))
     observed = F.map_from_entries(F.collect_list(F.struct(age, "count")))
-    series = count_by(history, [PROCESS_DATE, *keys]).groupBy(*keys).agg(observed.alias("observed"))
+    group = F.struct(*keys).alias("group")
+    series = count_by(history, [PROCESS_DATE, *keys]).groupBy(group).agg(observed.alias("observed"))
 
     def point(x: Column) -> Column:
         return F.struct(x.alias("x"), F.coalesce(F.col("observed")[x], F.lit(0)).alias("y"))
 
-    def slopes_to(end: Column, index: Column) -> Column:
-        earlier = F.slice("points", 1, index)
-        return F.transform(earlier, lambda start: (end.y - start.y) / (end.x - start.x))
+    series = staged(series.select("group", F.transform(xs, point).alias("points")))
+    ends = spread(
+        series.select("*", F.posexplode("points").alias("index", "end")), "group", "index"
+    )
+    pairs = ends.withColumn("start", F.explode(F.slice("points", 1, F.col("index"))))
+    start, end = F.col("start"), F.col("end")
+    slopes = pairs.select("group", ((end.y - start.y) / (end.x - start.x)).alias("slope"), "index")
 
     ahead = F.transform("points", lambda at: at.y + F.col("slope") * (horizon_days - at.x))
     forecast = _median(F.col("ahead"))
     return (
-        spread(series, *keys)
-        .withColumn("points", F.transform(xs, point))
-        .withColumn("slopes", F.sort_array(F.flatten(F.transform("points", slopes_to))))
-        .withColumn("slope", F.coalesce(_median(F.col("slopes")), F.lit(0.0)))
+        series.join(median(slopes, ["group"], "slope", "index"), "group", "left")
+        .fillna(0.0, "slope")
         .withColumn("ahead", F.sort_array(ahead))
         .select(
-            *keys,
+            "group.*",
             "slope",
             F.when(F.abs(forecast) < 1e-9, 0.0).otherwise(forecast).alias("forecast"),
             F.date_add(F.lit(newest).cast("date"), horizon_days).alias("forecast_date"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from snaplake.functions.dates import week_start
 from snaplake.operators.pagination import REQUEST
 from snaplake.operators.ranking import top_per_group
+from snaplake.operators.skew import spread
 from snaplake.operators.snapshots import PROCESS_DATE
 from snaplake.sources.files import staged
 
@@ -15,6 +16,7 @@ from snaplake.sources.files import staged
 _SKETCH_BITS = 14
 # A frequent-items sketch of this size miscounts by less than 0.1% of the rows.
 _TRACKED_VALUES = 4000
+_DAYS_PER_BLOCK = 16
 
 
 def id_summaries(history: DataFrame, group: str = "country") -> DataFrame:
@@ -36,13 +38,20 @@ def snapshot_overlap(history: DataFrame) -> DataFrame:
     """The Jaccard ``overlap`` of the ids of every two snapshots, from one theta sketch each.
 
     Intersection and differences are estimated from the same sample of hashes, so the ratio
-    stays within 0 and 1 and is exactly 1 for equal sets.
+    stays within 0 and 1 and is exactly 1 for equal sets. Sketches travel in blocks of days, and
+    each pair of blocks is compared in a task of its own.
     """
     sketch = F.theta_sketch_agg(F.xxhash64("id"), _SKETCH_BITS)
-    sketches = staged(history.dropna(subset="id").groupBy(PROCESS_DATE).agg(sketch.alias("ids")))
-    days = sketches.agg(F.collect_list(PROCESS_DATE)).scalar()
-    later = sketches.toDF("date_b", "b").withColumn("days", days)
-    later = later.withColumn("date_a", F.explode("days")).where(F.col("date_a") < F.col("date_b"))
+    sketches = history.dropna(subset="id").groupBy(PROCESS_DATE).agg(sketch.alias("ids"))
+    block = F.floor(F.unix_date(PROCESS_DATE) / _DAYS_PER_BLOCK).alias("block")
+    blocks = staged(sketches.groupBy(block).agg(F.collect_list(F.struct("*")).alias("days")))
+    numbers = blocks.agg(F.collect_list("block")).scalar()
+    tiles = blocks.select(F.col("block").alias("later"), numbers.alias("numbers"))
+    tiles = tiles.select("later", F.explode("numbers").alias("earlier")).where("earlier <= later")
+    tiles = tiles.join(blocks.toDF("earlier", "days_a"), "earlier")
+    tiles = spread(tiles.join(blocks.toDF("later", "days_b"), "later"), "earlier", "later")
+    pairs = tiles.select("days_b", F.inline("days_a").alias("date_a", "a"))
+    pairs = pairs.select("date_a", "a", F.inline("days_b").alias("date_b", "b"))
     shared, only_a, only_b = (
         F.theta_sketch_estimate(part)
         for part in (
@@ -51,7 +60,7 @@ def snapshot_overlap(history: DataFrame) -> DataFrame:
             F.theta_difference("b", "a"),
         )
     )
-    return later.join(sketches.toDF("date_a", "a"), "date_a").select(
+    return pairs.where(F.col("date_a") < F.col("date_b")).select(
         "date_a", "date_b", (shared / (shared + only_a + only_b)).alias("overlap")
     )
 

@@ -4,7 +4,7 @@ from collections.abc import Callable
 from functools import reduce
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
@@ -19,10 +19,8 @@ from snaplake.operators.snapshots import PROCESS_DATE
 from snaplake.sources.files import staged
 
 FOLDS = 5
-# These bound the type model's size. Rarer types are not predicted, and rarer words not read.
-MAX_TYPES = 64
-MAX_VOCABULARY = 2000
-MIN_WORD_COUNT = 5
+# Words are hashed into this many features, so the type model reads every word.
+WORD_FEATURES = 2**13
 
 PAIR = ["a", "b"]
 _COMPARED_LOOSELY = ("name", "street")
@@ -45,8 +43,7 @@ def predict_types(listings: DataFrame) -> DataFrame:
             "tokens",
         )
     )
-    vocabulary = _commonest(rows, F.explode("tokens"), MAX_VOCABULARY, MIN_WORD_COUNT)
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary or [""], "tokens", "features")
+    vectorizer = HashingTF(numFeatures=WORD_FEATURES, inputCol="tokens", outputCol="features")
     return _out_of_fold(vectorizer.transform(rows), _predicted_types)
 
 
@@ -122,11 +119,13 @@ def _with_tokens(listings: DataFrame) -> DataFrame:
 
 
 def _predicted_types(training: DataFrame, held_out: DataFrame) -> DataFrame:
-    types = _commonest(training, F.col("known_type"), MAX_TYPES)
+    types = sorted(row[0] for row in training.select("known_type").dropna().distinct().collect())
     names = F.lit(types).cast("array<string>")
     if types:
         label = F.array_position(names, F.col("known_type")) - 1
-        model = NaiveBayes(smoothing=0.5).fit(training.withColumn("label", label).where(label >= 0))
+        model = NaiveBayes(smoothing=0.1).fit(
+            training.withColumn("label", label).where(label >= 0)
+        )
         belief = F.array_max(vector_to_array(F.col("probability")))
         held_out = model.transform(held_out).withColumn("confidence", belief)
     else:
@@ -189,9 +188,3 @@ def _out_of_fold(
         return predict(rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold))
 
     return reduce(DataFrame.unionByName, for_each(rows.sparkSession, range(FOLDS), one_fold))
-
-
-def _commonest(rows: DataFrame, value: Column, limit: int, min_count: int = 1) -> list[str]:
-    counts = rows.select(value.alias("value")).dropna().groupBy("value").count()
-    top = counts.where(F.col("count") >= min_count).orderBy(F.desc("count"), "value").limit(limit)
-    return [row.value for row in top.collect()]

@@ -30,13 +30,24 @@ def star_edges(listings: DataFrame, keys: Sequence[Column]) -> DataFrame:
 
     That connects the same ids as all pairs would, with one edge per id and key.
     """
-    keyed = listings.select("id", F.posexplode(F.array(*keys)).alias("kind", "key"))
-    keyed = staged(keyed.dropna().distinct())
+    keyed = _keyed(listings, keys)
     hubs = keyed.groupBy("kind", "key").agg(F.min("id").alias("a"), F.count("*").alias("ids"))
     edges = lookup_join(keyed, hubs.where(F.col("ids") > 1), ["kind", "key"])
     return edges.select("a", F.col("id").alias("b")).where(F.col("a") != F.col("b")).distinct()
 
 
+def sharing_pairs(listings: DataFrame, keys: Sequence[Column]) -> DataFrame:
+    """Every pair of ids ``a`` < ``b`` that share one of their non-null ``keys``.
+
+    Use this instead of :func:`star_edges` where each link may still be turned down.
+    """
+    keyed = _keyed(listings, keys)
+    pairs = pair_join(
+        keyed.toDF("a", "kind", "key"), keyed.toDF("b", "kind", "key"), ["kind", "key"]
+    )
+    return pairs.where(F.col("a") < F.col("b")).select("a", "b").distinct()
+
+
 def contact_clusters(history: DataFrame) -> DataFrame:
     """Cluster ids through chains of shared phone numbers and street addresses."""
     contacts = staged(
@@ -103,6 +114,11 @@ def similar_texts(texts: DataFrame, threshold: float = 0.75) -> DataFrame:
     return _id_pairs(members, links, "similarity", F.lit(1.0))
 
 
+def _keyed(listings: DataFrame, keys: Sequence[Column]) -> DataFrame:
+    keyed = listings.select("id", F.posexplode(F.array(*keys)).alias("kind", "key"))
+    return staged(keyed.dropna().distinct())
+
+
 def _bucketed_names(names: DataFrame, crowded: int) -> DataFrame:
     """Entries such that any two similar names meet in a ``bucket``, as an index and a probe.
 

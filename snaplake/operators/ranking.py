@@ -60,8 +60,21 @@ def lower_median(df: DataFrame, keys: Sequence[str], value: str, tie_break: str)
     All rows are numbered in one parallel sort, which puts each median at a known position.
     ``tie_break`` should vary within a group, so that equal values can span partitions too.
     """
+    return _at_ranks(df, keys, value, tie_break, [ceil_div(F.count("*"), 2)])
+
+
+def median(df: DataFrame, keys: Sequence[str], value: str, tie_break: str) -> DataFrame:
+    """As :func:`lower_median`, but halfway between the two middle values of an even group."""
+    ranks = [ceil_div(F.count("*"), 2), ceil_div(F.count("*") + 1, 2)]
+    return _at_ranks(
+        df, keys, value, tie_break, ranks
+    ).groupBy(*keys).agg(F.avg(value).alias(value))
+
+
+def _at_ranks(
+    df: DataFrame, keys: Sequence[str], value: str, tie_break: str, ranks: Sequence[Column]
+) -> DataFrame:
     numbered = with_position(df.select(*keys, value, tie_break), [*keys, value, tie_break])
-    middles = numbered.groupBy(*keys).agg(
-        (F.min("position") - 1 + ceil_div(F.count("*"), 2)).alias("position")
-    )
-    return numbered.join(middles.select("position"), "position", "semi").select(*keys, value)
+    positions = F.array(*[F.min("position") - 1 + rank for rank in ranks]).alias("positions")
+    wanted = numbered.groupBy(*keys).agg(positions).select(F.explode("positions").alias("position"))
+    return numbered.join(wanted, "position", "semi").select(*keys, value)

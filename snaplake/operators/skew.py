@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaplake.functions.columns import ceil_div
+from snaplake.sources.files import staged
 from snaplake.sources.inputs import small_frame
 
-# Bounds what is broadcast. A key beyond the top thousand holds under 0.1% of the rows.
+# Bounds what a lookup broadcasts. A key beyond the top thousand holds under 0.1% of the rows,
+# which an ordinary join takes in its stride.
 MAX_HOT_KEYS = 1000
 HOT_ROWS = 20_000
 HOT_PAIR_ROWS = 500
@@ -71,32 +73,37 @@ def lookup_join(
 
 
 def pair_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    hot_rows: int = HOT_PAIR_ROWS,
-    tiles: int = 16,
+    left: DataFrame, right: DataFrame, keys: Sequence[str], hot_rows: int = HOT_PAIR_ROWS
 ) -> DataFrame:
     """A many-to-many inner join whose large keys are shared out over many tasks.
 
-    A hot key's rows are dealt to ``tiles`` bands on each side, and every pair of bands is
-    joined on its own. Bands follow from a row's content, so a retried task deals alike.
+    On each side, a key's rows are dealt to bands of about ``hot_rows``, and every pair of bands is
+    joined on its own. The number of bands is estimated from a sample and kept in a table, for any
+    number of keys. Bands follow from a row's content, so a retried task deals alike.
     """
-    keys = list(keys)
-    both = left.select(*keys).unionByName(right.select(*keys))
-    hot = hot_keys(both, keys, 2 * hot_rows)
-    if hot is None:
+    keys, bands = list(keys), ["_left_band", "_right_band"]
+    share = min(1.0, _SAMPLED_PER_HOT_KEY / hot_rows)
+    sides = left.select(*keys, F.lit(0).alias("_side")).union(right.select(*keys, F.lit(1)))
+    counts = [
+        F.greatest(F.round(F.count_if(F.col("_side") == side) / share / hot_rows), F.lit(1))
+        .cast("int")
+        .alias(f"{band}s")
+        for side, band in enumerate(bands)
+    ]
+    sizes = sides.dropna().sample(share, seed=0).groupBy(*keys).agg(*counts)
+    hot = staged(sizes.where(F.greatest("_left_bands", "_right_bands") > 1))
+    if hot.isEmpty():
         return left.join(right, keys)
-    bands = ["_left_band", "_right_band"]
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        dealt = _among(side, hot, "semi").withColumn(own, F.pmod(F.hash("*"), F.lit(tiles)))
-        copies = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
-        return spread(copies, *keys, *bands)
-
-    large = tiled(left, *bands).hint("merge").join(tiled(right, *bands[::-1]), keys + bands)
-    small = _among(left, hot, "anti").join(_among(right, hot, "anti"), keys)
-    return small.unionByName(large.drop(*bands))
+        sized = side.withColumn(own, F.hash("*")).join(hot, keys, "left")
+        sized = sized.fillna(1, [f"{band}s" for band in bands])
+        dealt = sized.withColumn(own, F.pmod(own, f"{own}s"))
+        copies = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+        return spread(copies.drop("_left_bands", "_right_bands"), *keys, *bands)
+
+    tiles = tiled(left, *bands).hint("merge").join(tiled(right, *bands[::-1]), keys + bands)
+    return tiles.drop(*bands)
 
 
 def count_up(df: DataFrame, last: Column, name: str) -> DataFrame:

@@ -9,7 +9,7 @@ from snaplake.functions.text import match_key, phone_key
 from snaplake.operators import counts, learning, snapshots
 from snaplake.operators.components import clusters
 from snaplake.operators.learning import PAIR
-from snaplake.operators.matching import star_edges
+from snaplake.operators.matching import sharing_pairs
 from snaplake.operators.quality import clean_listings
 from snaplake.operators.snapshots import PROCESS_DATE
 from snaplake.plans.gold import write_gold
@@ -31,7 +31,7 @@ def resolve_places(listings: DataFrame, reviews: DataFrame, min_score: float = 0
         match_key("website_url"),
         match_key(*[F.round(name, 4).cast("string") for name in POSITION]),
     ]
-    candidates = star_edges(listings, keys).withColumn("is_candidate", F.lit(True))
+    candidates = sharing_pairs(listings, keys).withColumn("is_candidate", F.lit(True))
     pairs = candidates.join(learning.verdict_counts(reviews), PAIR, "full").fillna(0)
     pairs = learning.with_evidence(pairs, listings)
     scored = learning.with_score(pairs, learning.fit_match_model(pairs))

@@ -143,3 +143,16 @@ def test_places_merge_double_entries_and_obey_verdicts(spark, root):
         ("twin-0", 5, "Twin Ales", None, None): 1,
     }
     assert bag(gold.read()) == {("micro", "Ay", 5, DAY_1): 1}
+
+
+def test_duplicates_behind_an_unrelated_least_id_are_merged(spark):
+    # Made up for the test: a switchboard number, which is all that the three listings share.
+    shared = {"phone": "0123456789", "city": "Oak", "postal_code": "1"}
+    rows = [
+        record("a", name="Zinc Works", street="9 Far Road", phone="0123456789", city="Elm"),
+        record("b", name="Heron Valley Ales", street="12 Heron Valley Street", **shared),
+        record("c", name="Heron Valley Ale", street="12 Heron Valley St", **shared),
+    ]
+    snapshot = clean_listings(listings(spark, rows))
+    places = resolve_places(snapshot, table(spark, "match_reviews", []))
+    assert bag(places, "id", "cluster_id") == {("a", "a"): 1, ("b", "b"): 1, ("c", "b"): 1}

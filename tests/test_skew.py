@@ -51,11 +51,22 @@ def test_hot_keys_of_any_type(rows):
 
 def test_pair_join_shares_a_hot_key_among_tasks(rows):
     other = rows.toDF("key", "other")
-    joined = skew.pair_join(rows, other, ["key"], hot_rows=10, tiles=4)
+    joined = skew.pair_join(rows, other, ["key"], hot_rows=10)
     assert bag(joined) == bag(rows.join(other, "key"))
     assert len(bag(joined.select(F.spark_partition_id().alias("task"), "key").where("key = 0"))) > 4
 
 
+def test_pair_join_splits_any_number_of_hot_keys(spark):
+    many = spark.range(6 * 1200).select((F.col("id") % 1200).alias("key"), "id")
+    joined = skew.pair_join(many, many.toDF("key", "other"), ["key"], hot_rows=2)
+    placed = joined.select("key", F.spark_partition_id().alias("task"))
+    keys = placed.groupBy("key").agg(
+        F.count("*").alias("pairs"), F.count_distinct("task").alias("tasks")
+    )
+    assert bag(keys, "pairs") == {36: 1200}
+    assert keys.where("tasks > 1").count() > 1150
+
+
 def test_count_up_crosses_blocks(spark):
     last = 2 * skew.NUMBERS_PER_BLOCK + 1
     sizes = small_frame(spark, [(last,), (1,), (0,), (-1,), (None,)], "size bigint")
