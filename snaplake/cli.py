@@ -77,7 +77,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refresh Bronze, Silver and Gold for one date from the response logs."""
     logs = spark.read.parquet(args.meta), spark.read.parquet(args.responses)
     resume = {"run_id": args.run_id} if args.run_id else {}
-    refresh = Refresh(Lake(spark, args.lake), *logs, land=LANDING[args.on_failed_page], **resume)
+    lake = Lake(spark, args.lake, name=args.collection, table=args.table)
+    refresh = Refresh(lake, *logs, land=LANDING[args.on_failed_page], **resume)
     refresh.run_day(args.extract_date, args.process_date)
 
 
@@ -148,6 +149,8 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command(_refresh, "--meta", "--responses", "--lake", "--extract-date")
     refresh.add_argument("--process-date", type=as_date, help="default: the day before")
     refresh.add_argument("--run-id", help="give the same id again to resume a stopped run")
+    refresh.add_argument("--collection", help="its folder name, where several share the lake")
+    refresh.add_argument("--table", help="default: <collection>_main")
     for sub in (land, refresh):
         sub.add_argument("--on-failed-page", choices=list(LANDING), default="stop")
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from snaplake.collection import BREWERIES, Collection
 from snaplake.concurrency import started
+from snaplake.functions import json
 from snaplake.functions.dates import EXTRACT_LAG, as_date
 from snaplake.operators.column_check import MissingColumnsError
 from snaplake.operators.snapshots import distinct_dates
@@ -21,30 +22,85 @@ from snaplake.plans.bronze import land_pages
 from snaplake.plans.gold import gold_table, silver_to_gold
 from snaplake.plans.silver import SilverLoader, silver_table
 from snaplake.sources import files
-from snaplake.sources.dated import DatedTable, bronze_table
+from snaplake.sources.dated import DatedTable, bronze_table, unbroken_line
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Lake:
-    """The three layers of one collection under one root."""
+    """The three layers of one collection under one root.
+
+    A collection that has the root to itself lies in ``bronze``, ``silver`` and ``gold``. With a
+    ``name`` it can share the root with others, in ``Bronze/<name>``, ``Silver/<name>/<table>`` and
+    ``Gold/<name>/<table>``; the table is ``<name>_main`` unless given.
+    """
 
     spark: SparkSession
     root: str
     collection: Collection = BREWERIES
+    name: str | None = None
+    table: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.table is not None and self.name is None:
+            raise ValueError("A table needs the name of its collection")
+        for name in (self.name, self.table):
+            if name is not None:
+                _require_folder_name(name)
 
     @property
     def bronze(self) -> DatedTable:
-        return bronze_table(self.spark, f"{self.root}/bronze")
+        folder = f"Bronze/{self.name}" if self.name else "bronze"
+        return bronze_table(self.spark, f"{self.root}/{folder}")
 
     @property
     def silver(self) -> DatedTable:
-        return silver_table(self.spark, f"{self.root}/silver", self.collection)
+        return silver_table(self.spark, self._table_folder("Silver"), self.collection)
 
     @property
     def gold(self) -> DatedTable:
-        return gold_table(self.spark, f"{self.root}/gold", self.collection)
+        return gold_table(self.spark, self._table_folder("Gold"), self.collection)
+
+    @property
+    def runs(self) -> str:
+        """Where the refresh notes its progress."""
+        return self._table_folder("_runs")
+
+    def load_silver(self, extract_date: date, process_date: date) -> None:
+        loader = SilverLoader(self.silver, self.collection)
+        loader.load(self.bronze.read([extract_date]), extract_date, process_date)
+
+    def publish_gold(self, process_date: date) -> None:
+        silver_to_gold(self.spark, self.silver.root, self.gold.root, process_date, self.collection)
+
+    def refresh_from_lines(
+        self, lines: DataFrame, extract_date: date | str, process_date: date | str
+    ) -> None:
+        """Land one extract's pages, a ``line`` each, and carry them through Silver to Gold.
+
+        An extract that lacks a required column raises ``MissingColumnsError`` and stays in Bronze.
+        """
+        extract_date, process_date = as_date(extract_date), as_date(process_date)
+        self.bronze.replace_date(lines.select(unbroken_line()), extract_date)
+        self.load_silver(extract_date, process_date)
+        self.publish_gold(process_date)
+
+    def folders(self) -> DataFrame:
+        """Each dated ``folder`` that is not empty, with its rows or, in Bronze, its records."""
+
+        def measure(layer: str, table: DatedTable, size: Column) -> DataFrame:
+            prefix = f"{table.root.removeprefix(f'{self.root}/')}/{table.date_column}="
+            folder = F.concat(F.lit(prefix), F.col(table.date_column).cast("string"))
+            folders = table.read().groupBy(F.lit(layer).alias("layer"), folder.alias("folder"))
+            return folders.agg(F.sum(size).alias("row_count")).where(F.col("row_count") > 0)
+
+        records = F.array_size(json.page(F.col("line"), json.text_fields([])))
+        return (
+            measure("Bronze", self.bronze, records)
+            .unionByName(measure("Silver", self.silver, F.lit(1)))
+            .unionByName(measure("Gold", self.gold, F.lit(1)))
+        )
 
     def inventory(self) -> DataFrame:
         """Per layer and dated folder, the rows it holds and the records they stand for."""
@@ -60,6 +116,11 @@ class Lake:
             .unionByName(measure("gold", self.gold, F.col("count")))
         )
 
+    def _table_folder(self, layer: str) -> str:
+        if self.name is None:
+            return f"{self.root}/{layer.lower()}"
+        return f"{self.root}/{layer}/{self.name}/{self.table or f'{self.name}_main'}"
+
 
 @dataclass(frozen=True)
 class Refresh:
@@ -82,8 +143,7 @@ class Refresh:
     retry_delay_s: float = 60.0
 
     def __post_init__(self) -> None:
-        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", self.run_id):
-            raise ValueError(f"Not usable as a folder name: {self.run_id!r}")
+        _require_folder_name(self.run_id)
 
     def run_day(self, extract_date: date | str, process_date: date | str | None = None) -> None:
         """Refresh all layers for one extract; ``process_date`` defaults to the day before."""
@@ -113,16 +173,14 @@ class Refresh:
         self.land(self.meta, self.responses, lake.bronze.root, extract_date, lake.collection)
 
     def _silver(self, extract_date: date, day: date) -> None:
-        loader = SilverLoader(self.lake.silver, self.lake.collection)
-        loader.load(self.lake.bronze.read([extract_date]), extract_date, day)
+        self.lake.load_silver(extract_date, day)
 
     def _gold(self, _: date, day: date) -> None:
-        lake = self.lake
-        silver_to_gold(lake.spark, lake.silver.root, lake.gold.root, day, lake.collection)
+        self.lake.publish_gold(day)
 
     def _run(self, stage: Callable[..., None], *dates: date) -> None:
         name = "_".join(map(str, dates)) + stage.__name__
-        marker = f"{self.lake.root}/_runs/{self.run_id}/{name}"
+        marker = f"{self.lake.runs}/{self.run_id}/{name}"
         retries_left = self.retries
         while not files.exists(self.lake.spark, marker):
             try:
@@ -134,3 +192,8 @@ class Refresh:
                 retries_left -= 1
                 log.warning("Stage %s failed and will be tried again: %s", name, error)
                 time.sleep(self.retry_delay_s)
+
+
+def _require_folder_name(name: str) -> None:
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", name):
+        raise ValueError(f"Not usable as a folder name: {name!r}")

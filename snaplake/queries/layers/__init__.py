@@ -110,6 +110,15 @@ def gold_backfill_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select(PROCESS_DATE, *GOLD_KEYS, "count", "snapshot_date")
 
 
+def gold_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry late and refetched extracts through to published Gold; return what that changes."""
+    table, raw = silver_layer(spark, data_dir), raw_lines(spark, data_dir)
+    destination = _new_gold(spark)
+    gold.restate_gold(table, destination, GOLD_KEYS)
+    SilverLoader(table).load_all(raw, scheduled_runs(snapshots.distinct_dates(raw, "extract_date")))
+    return gold.restate_gold(table, destination, GOLD_KEYS)
+
+
 def gold_guarded_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a snapshot that was cut short out of Gold; return the verdict on each."""
     history, destination = silver_history(spark, data_dir), _new_gold(spark)

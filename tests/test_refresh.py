@@ -1,4 +1,5 @@
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql.types import StructType
@@ -8,7 +9,7 @@ from snaplake.operators.column_check import MissingColumnsError
 from snaplake.plans import drill
 from snaplake.plans.bronze import land_pages
 from snaplake.plans.refresh import Lake, Refresh
-from tests.builders import DAY_1, DAY_2, api, bag, data_files, page
+from tests.builders import DAY_1, DAY_2, api, bag, data_files, lines, page
 
 
 class FlakyLanding:
@@ -77,3 +78,32 @@ def test_any_collection_can_be_refreshed_and_rerun(spark, root):
 def test_a_run_id_cannot_leave_its_folder(refresh):
     with pytest.raises(ValueError):
         replace(refresh, run_id="../elsewhere")
+
+
+def test_a_feed_that_fails_on_a_rerun_stays_in_silver_and_gold(spark, root):
+    lake = Lake(spark, root)
+    Refresh(lake, *api(spark, {1: [page("a")], 2: [page("b", "c")]})).run_day(DAY_2)
+    Refresh(lake, *api(spark, {1: [page("new")], 2: [None]})).run_day(DAY_2)
+    assert bag(lake.silver.read(), "id") == {"new": 1, "b": 1, "c": 1}
+    assert bag(lake.gold.read(), "count") == {3: 1}
+
+
+def test_collections_share_a_root_without_touching_each_other(spark, root):
+    birds = Collection(StructType.fromDDL("ring bigint, kind string"), ("kind",))
+    listings, rings = Lake(spark, root, name="listings"), Lake(spark, root, birds, "birds", "seen")
+    listings.refresh_from_lines(lines(spark, [page("a", "b")]), DAY_2, DAY_1)
+    before = sorted(Path(root).glob("*/listings/**/part-*"))
+    rings.refresh_from_lines(lines(spark, ['[{"ring": 1, "kind": "owl"}]']), DAY_2, DAY_1)
+    with pytest.raises(MissingColumnsError):
+        rings.refresh_from_lines(lines(spark, [page("a", "b", "c")]), DAY_2, DAY_1)
+    assert sorted(Path(root).glob("*/listings/**/part-*")) == before
+    assert bag(listings.folders().union(rings.folders()), "folder", "row_count") == {
+        ("Bronze/listings/extract_date=2025-07-02", 2): 1,
+        ("Silver/listings/listings_main/process_date=2025-07-01", 2): 1,
+        ("Gold/listings/listings_main/process_date=2025-07-01", 1): 1,
+        ("Bronze/birds/extract_date=2025-07-02", 3): 1,
+        ("Silver/birds/seen/process_date=2025-07-01", 1): 1,
+        ("Gold/birds/seen/process_date=2025-07-01", 1): 1,
+    }
+    with pytest.raises(ValueError):
+        Lake(spark, root, name="../listings")
