@@ -71,9 +71,11 @@ def remove_repeats(
     with staging(docs.sparkSession) as stage:
         pieces = _shared_pieces(texts, min_words, prefix_words, max_group, stage)
         grouped, twins = _fit_groups(pieces, min_words, prefix_words, max_group, stage)
-        repeats = reduce(DataFrame.unionByName, twins, _deep_leaves(grouped, min_words))
+        leaves = _deep_leaves(grouped, min_words).withColumn("vote", F.lit(1))
+        votes = reduce(DataFrame.unionByName, twins, leaves).repartition("key")
+        tally = votes.groupBy("key", "start", "stop").agg(F.sum("vote").alias("votes"))
         spans = F.collect_list(F.struct("start", "stop")).alias("spans")
-        found = staged(repeats.groupBy("key").agg(spans))
+        found = staged(tally.where(F.col("votes") > 0).groupBy("key").agg(spans))
 
     slot = unused_name(docs, "_spans")
     marked = with_results(docs, row_key(id_col, text_col), found, lambda row: {slot: row["spans"]})
@@ -153,16 +155,23 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 def _fit_groups(
     pieces: DataFrame, depth: int, prefix_words: int, max_group: int, stage: Stage
 ) -> tuple[DataFrame, list[DataFrame]]:
-    """Pieces in groups that fit, and the spans of those found to have an identical twin."""
+    """Pieces in groups that fit, and votes whose sum is 1 for a piece with an identical twin.
+
+    Every crowded piece gets a vote, and those that turn out to be alone lose it again. That way
+    the many copies of a passage never have to meet in a join.
+    """
+
+    def voting(some: DataFrame, vote: int) -> DataFrame:
+        stop = F.col("start") + F.col("suffixes") + depth - 1
+        return some.select("key", "start", stop.alias("stop"), F.lit(vote).alias("vote"))
+
     fitting, twins = [pieces.where(~F.col("crowded"))], []
     crowded = pieces.where("crowded")
     stride = depth - prefix_words + 1
     while not crowded.isEmpty():
         one = F.min(F.struct("key", "start", "suffixes", "lead", "prefix")).alias("one")
         distinct = stage(crowded.groupBy("text").agg(one, F.count("*").alias("copies")))
-        repeated = crowded.join(distinct.where(F.col("copies") > 1), "text", "semi")
-        stop = F.col("start") + F.col("suffixes") + depth - 1
-        twins.append(repeated.select("key", "start", stop.alias("stop")))
+        twins += [voting(crowded, 1), voting(distinct.where("copies = 1").select("one.*"), -1)]
         if stride == 1:
             break
         stride = -(-stride // _BRANCHING)
