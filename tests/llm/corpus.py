@@ -54,7 +54,7 @@ def texts(spark: SparkSession, rows: list[tuple], tasks: int = 3) -> DataFrame:
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """Rows of id and text with the other columns of a document, some of them null."""
     full = [
-        (doc_id, text, None if n % 5 == 4 else "xx", [None, "a", "b"][n % 3], text and len(text))
+        (doc_id, text, None if n % 5 == 4 else "xx", [None, "a", "b"][n % 3], len(text or ""))
         for n, (doc_id, text) in enumerate(rows)
     ]
     return small_frame(spark, full, DOCUMENTS)

@@ -26,7 +26,7 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, data_d
         40: "12 34", 41: None, 42: texts[3], 43: texts[4].upper(), 44: f"{prose(3, 50)} {LEAK}"
     }
     texts |= {45: f"{prose(4, 200)}\n{passage}", 46: f"{passage} {prose(5, 200)}", 47: passage}
-    rows = [(n, text, "xx", "ab"[n % 2], text and len(text)) for n, text in texts.items()]
+    rows = [(n, text, "xx", "ab"[n % 2], len(text or "")) for n, text in texts.items()]
     small_frame(spark, rows, DOCUMENTS).write.parquet(f"{data_dir}/documents.parquet")
 
     mixed = corpus_pipeline.run(spark, data_dir).collect()
