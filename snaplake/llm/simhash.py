@@ -12,6 +12,7 @@ first 8 - m + k positions, and every choice of k among those is indexed.
 
 from collections.abc import Iterator
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaplake.functions.columns import ceil_div, named
-from snaplake.llm.frames import row_key, unused_name, whole_groups, with_results
+from snaplake.functions.columns import ceil_div
+from snaplake.llm.frames import keyed_texts, row_key, unused_name, whole_groups, with_results
 from snaplake.llm.words import Words, text_udf
 from snaplake.operators.components import clusters, least_reachable
 from snaplake.operators.skew import spread
@@ -33,6 +34,18 @@ _SAMPLED_PER_BLOCK = 16
 _POSTINGS_AT_ONCE = 10_000
 
 
+class Search(NamedTuple):
+    """``key_bytes`` and ``block_size`` do not change the result.
+
+    From about a billion documents on, 4 key bytes are cheaper than 3.
+    """
+
+    shingle_words: int = 4
+    max_distance: int = 4
+    key_bytes: int = 3
+    block_size: int = 512
+
+
 def fingerprint(text: Column, shingle_words: int = 4) -> Column:
     """The SimHash of a text's word shingles, with A-Z in lower case, as a signed 64-bit number.
 
@@ -54,14 +67,7 @@ def fingerprint(text: Column, shingle_words: int = 4) -> Column:
 
 
 def near_duplicates(
-    docs: DataFrame,
-    *,
-    shingle_words: int = 4,
-    max_distance: int = 4,
-    key_bytes: int = 3,
-    block_size: int = 512,
-    id_col: str = "doc_id",
-    text_col: str = "text",
+    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **settings: int
 ) -> DataFrame:
     """Add ``fingerprint``, ``component_id``, ``component_size`` and ``is_representative``.
 
@@ -70,24 +76,12 @@ def near_duplicates(
     where null is least. Null and wordless texts are linked like any other. Rows that repeat both
     id and text count as one document and get the same result. No rows give no rows.
 
-    ``key_bytes`` and ``block_size`` tune the search and do not change the result; from a billion
-    documents on, 4 key bytes are cheaper than 3.
+    ``settings`` are the fields of :class:`Search`.
     """
-    key = row_key(id_col, text_col)
-    with staging(docs.sparkSession) as stage:
-        node = fingerprint(named(text_col), shingle_words).alias("node")
-        prints = stage(docs.select(key.alias("key"), node).distinct())
-        distinct = stage(prints.select(F.col("node").alias("bits")).distinct())
-        links = _links(distinct, max_distance, key_bytes, block_size, stage)
-        members = prints.select(F.struct("key", "node").alias("id"), "node")
-        groups = clusters(members, links)
-        results = staged(
-            groups.select("id.*", F.col("cluster_id.key").alias("least"), "cluster_size")
-        )
     return with_results(
         docs,
-        key,
-        results,
+        row_key(id_col, text_col),
+        _components(keyed_texts(docs, id_col, text_col), Search(**settings)),
         lambda found: {
             "fingerprint": found["node"],
             "component_id": found["least"]["id"],
@@ -98,17 +92,25 @@ def near_duplicates(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **settings
+    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **settings: int
 ) -> DataFrame:
     """One unchanged row for each component of :func:`near_duplicates`, even if rows repeat."""
-    texts = docs.select(named(id_col), named(text_col))
     own = unused_name(docs, "_key")
-    key = row_key(id_col, text_col).alias(own)
-    marked = near_duplicates(
-        texts.withColumn(own, key), id_col=id_col, text_col=text_col, **settings
-    )
-    kept = marked.where("is_representative").select(own)
-    return docs.withColumn(own, key).join(kept, own, "semi").dropDuplicates([own]).drop(own)
+    components = _components(keyed_texts(docs, id_col, text_col), Search(**settings))
+    kept = components.where(F.col("least") == F.col("key")).select(F.col("key").alias(own))
+    keyed = docs.withColumn(own, row_key(id_col, text_col))
+    return keyed.join(kept, own, "semi").dropDuplicates([own]).drop(own)
+
+
+def _components(texts: DataFrame, search: Search) -> DataFrame:
+    """Per ``key`` its fingerprint ``node``, and its component's ``least`` key and size."""
+    with staging(texts.sparkSession) as stage:
+        node = fingerprint(F.col("text"), search.shingle_words).alias("node")
+        prints = stage(texts.select("key", node).distinct())
+        distinct = stage(prints.select(F.col("node").alias("bits")).distinct())
+        links = _links(distinct, search.max_distance, search.key_bytes, search.block_size, stage)
+        groups = clusters(prints.select(F.struct("key", "node").alias("id"), "node"), links)
+        return staged(groups.select("id.*", F.col("cluster_id.key").alias("least"), "cluster_size"))
 
 
 def _majority(hashes: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
