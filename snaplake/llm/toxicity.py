@@ -34,6 +34,8 @@ _MAY_SPELL_OUT = r"(^|\s)\pL \pL \pL \pL"
 # Of a toxic text, this share of the sentences, and at least one, is taken to be toxic.
 _TOXIC_SHARE = 0.12
 _BIAS = -1.0
+# A sentence up to this margin is no evidence, and is not learnt from as toxic again.
+_SUSPECT_MARGIN = -0.5
 _RELABELLINGS = 2
 _STEM_LETTERS = 6
 # Words that reach this margin on their own are shown again in disguise, each this many times.
@@ -151,7 +153,7 @@ class _Sentences:
 
     def evidence(self, margins: np.ndarray) -> np.ndarray:
         """Per text: 1, its most toxic sentence, how many are toxic, and how dense those are."""
-        suspicion = np.clip(margins + 0.5, 0, 1.5)
+        suspicion = np.clip(margins, _SUSPECT_MARGIN, 1) - _SUSPECT_MARGIN
         worst = np.zeros(self.n_texts)
         np.maximum.at(worst, self.owner, suspicion)
         mass = np.bincount(self.owner, suspicion, self.n_texts)
@@ -206,10 +208,12 @@ def _fit(
 
     margins = np.maximum.reduceat(telling[codes], sentences.starts)
     weights = np.zeros(kernel.size)
+    plausible = from_toxic
     for _ in range(1 + _RELABELLINGS):
-        signs = np.where(from_toxic, sentences.among_top(margins, _TOXIC_SHARE), -1)
+        signs = np.where(from_toxic, sentences.among_top(margins, _TOXIC_SHARE) & plausible, -1)
         weights = _support_vector_machine(features, signs, cost, weights)
         margins = _margins(features, weights)
+        plausible = margins > _SUSPECT_MARGIN
 
     def alone(some: list[str]) -> np.ndarray:
         return (kernel(some) @ whitening).astype(np.float32)
@@ -232,11 +236,16 @@ def _disguises(insults: list[str], real_words: set[str]) -> list[str]:
 
 
 def _association(words: np.ndarray, owner: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """The smoothed log odds that each word comes from a toxic text rather than a clean one."""
+    """The smoothed log odds that each word comes from a toxic text rather than a clean one.
+
+    Its best toxic text is left out, since one text alone cannot tell an insult from any rare word.
+    """
     cells, repeats = np.unique(words * len(toxic) + owner, return_counts=True)
     word, text = np.divmod(cells, len(toxic))
     expected = toxic[text].mean()
-    in_toxic = np.bincount(word, np.sqrt(repeats) * toxic[text]) / expected
+    votes, best = np.sqrt(repeats) * toxic[text], np.zeros(word.max() + 1)
+    np.maximum.at(best, word, votes)
+    in_toxic = (np.bincount(word, votes) - best) / expected
     in_clean = np.bincount(word, np.sqrt(repeats) * ~toxic[text]) / (1 - expected)
     return np.log((in_toxic + 8) / (in_clean + 8))
 
