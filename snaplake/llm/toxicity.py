@@ -37,10 +37,12 @@ _BIAS = -1.0
 # A sentence up to this margin is no evidence, and is not learnt from as toxic again.
 _SUSPECT_MARGIN = -0.5
 _RELABELLINGS = 2
+_KEEP_BACK_EVERY = 3
 _STEM_LETTERS = 6
 # Words that reach this margin on their own are shown again in disguise, each this many times.
 _SURE_MARGIN = 0.5
 _DISGUISE_WEIGHT = 4
+_DISGUISE_LIKENESS = 0.3
 _REMEMBERED_WORDS = 400_000
 _ROWS_AT_ONCE = 1_000
 
@@ -208,9 +210,12 @@ def _fit(
 
     margins = np.maximum.reduceat(telling[codes], sentences.starts)
     weights = np.zeros(kernel.size)
-    plausible = from_toxic
+    # The machine fits its own clean examples too well, so some are kept back to calibrate it.
+    kept_back = ~toxic & (np.cumsum(~toxic) % _KEEP_BACK_EVERY == 1)
+    clean_sign, plausible = np.where(kept_back[sentences.owner], 0, -1), from_toxic
     for _ in range(1 + _RELABELLINGS):
-        signs = np.where(from_toxic, sentences.among_top(margins, _TOXIC_SHARE) & plausible, -1)
+        picked = sentences.among_top(margins, _TOXIC_SHARE) & plausible
+        signs = np.where(from_toxic, picked, clean_sign)
         weights = _support_vector_machine(features, signs, cost, weights)
         margins = _margins(features, weights)
         plausible = margins > _SUSPECT_MARGIN
@@ -218,12 +223,16 @@ def _fit(
     def alone(some: list[str]) -> np.ndarray:
         return (kernel(some) @ whitening).astype(np.float32)
 
-    insults = list(compress(chosen, _margins(alone(chosen), weights) > _SURE_MARGIN))
+    # An insult that a harmless word resembles as much as a disguise would is not disguised.
+    margins = _margins(alone(chosen), weights)
+    resemblance = kernel(chosen)[:, margins < 0].max(axis=1, initial=0)
+    insults = list(compress(chosen, (margins > _SURE_MARGIN) & (resemblance < _DISGUISE_LIKENESS)))
     disguised = np.repeat(alone(_disguises(insults, set(words))), _DISGUISE_WEIGHT, axis=0)
     signs = np.append(signs, np.ones(len(disguised), int))
     weights = _support_vector_machine(np.vstack([features, disguised]), signs, cost, weights)
 
-    link = _logistic_regression(sentences.evidence(_margins(features, weights)), toxic, share)
+    evidence = sentences.evidence(_margins(features, weights))
+    link = _logistic_regression(evidence[toxic | kept_back], toxic[toxic | kept_back], share)
     return ToxicityModel(kernel, whitening @ weights, link)
 
 
