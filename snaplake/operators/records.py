@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, StringType, StructType
+from pyspark.sql.types import DataType, DoubleType, StructType
 
 from snaplake.functions import json
 from snaplake.functions.columns import named, names_where
