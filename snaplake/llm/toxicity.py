@@ -43,7 +43,7 @@ _STEM_LETTERS = 6
 _SURE_MARGIN = 0.5
 _DISGUISE_WEIGHT = 4
 _DISGUISE_LIKENESS = 0.3
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 600_000
 _ROWS_AT_ONCE = 1_000
 
 MakeKernel = Callable[[Sequence[str]], SubsequenceKernel]
@@ -109,7 +109,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "te
     """
 
     def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        weigh = _remembering(lambda words: model.kernel(_letters(words)) @ model.coefficients)
+        weigh_letters = _remembering(lambda words: model.kernel(words) @ model.coefficients)
+        weigh = _remembering(lambda spellings: weigh_letters(_letters(spellings)))
         for texts in batches:
             evidence = []
             for part in text_slices(texts):
@@ -173,7 +174,7 @@ def _remembering(compute: Callable[[list], np.ndarray]) -> Callable[[list], np.n
     def recall(words: list) -> np.ndarray:
         if len(known) > _REMEMBERED_WORDS:
             known.clear()
-        new = [word for word in words if word not in known]
+        new = list({word: None for word in words if word not in known})
         known.update(zip(new, compute(new).tolist()))
         return np.fromiter(map(known.__getitem__, words), float, len(words))
 
