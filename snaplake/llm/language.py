@@ -105,7 +105,7 @@ def identify_language(
         columns = [pa.array(names[best], pa.string()), pa.array(score)]
         return pa.StructArray.from_arrays(columns, ["lang", "score"])
 
-    guess = text_udf(predict_language, "lang string, score double")(named(text_col))
+    guess = text_udf(predict_language, "lang string, score double", once=True)(named(text_col))
     return with_derived(
         docs, guess, lambda it: {"lang_pred": it["lang"], "lang_score": it["score"]}
     )

@@ -81,7 +81,7 @@ def remove_repeats(
     marked = with_results(docs, row_key(id_col, text_col), found, lambda row: {slot: row["spans"]})
     return with_derived(
         marked,
-        text_udf(_cut_out, _CUT)(named(text_col), F.col(slot)),
+        text_udf(_cut_out, _CUT, once=True)(named(text_col), F.col(slot)),
         lambda cut: {
             text_col: cut["text"],
             "n_words": cut["n_words"],

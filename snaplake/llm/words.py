@@ -42,15 +42,21 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
     return map(slice, [0, *cuts.tolist()], [*cuts.tolist(), len(texts)])
 
 
-def text_udf(compute: Callable[..., pa.Array], returns: DataType | str) -> Callable[..., Column]:
-    """An Arrow UDF of a text column and any others, which ``compute`` sees slice by slice."""
+def text_udf(
+    compute: Callable[..., pa.Array], returns: DataType | str, *, once: bool = False
+) -> Callable[..., Column]:
+    """An Arrow UDF of a text column and any others, which ``compute`` sees slice by slice.
+
+    ``once`` keeps Spark from copying the call into later filters, each with workers of its own.
+    """
 
     def sliced(*columns: pa.Array) -> pa.Array:
         parts = text_slices(columns[0])
         return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
 
     sliced.__name__ = compute.__name__.lstrip("_")
-    return F.arrow_udf(sliced, returns)
+    udf = F.arrow_udf(sliced, returns)
+    return udf.asNondeterministic() if once else udf
 
 
 class Words:
