@@ -98,7 +98,8 @@ def drop_near_duplicates(
     own = unused_name(docs, "_key")
     components = _components(keyed_texts(docs, id_col, text_col), Search(**settings))
     kept = components.where(F.col("least") == F.col("key")).select(F.col("key").alias(own))
-    keyed = docs.withColumn(own, row_key(id_col, text_col))
+    # With keys of exactly one type, the join's shuffle serves the deduplication too.
+    keyed = docs.withColumn(own, row_key(id_col, text_col).cast(kept.schema[own].dataType))
     return keyed.join(kept, own, "semi").dropDuplicates([own]).drop(own)
 
 
