@@ -8,7 +8,9 @@ import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from email.utils import parsedate_to_datetime
 from http.client import HTTPException
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
@@ -19,8 +21,8 @@ from pyspark.sql.types import StructType
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Takes a URL and a timeout in seconds, gives status and body, and raises OSError on no answer.
-Transport = Callable[[str, float], tuple[int, str | None]]
+# Takes a URL and a timeout in seconds, gives an Answer's fields, and raises OSError on no answer.
+Transport = Callable[[str, float], tuple]
 
 LOG_FIELDS = (
     "attempt bigint, status int, body string, elapsed_ms int, "
@@ -30,31 +32,44 @@ _ROWS_PER_BATCH = 100
 _WORTH_RETRYING = {None, 200, 408, 425, 429}
 
 
+class Answer(NamedTuple):
+    """What a request brought, and how long the server wants to be left alone after it."""
+
+    status: int | None
+    body: str | None
+    retry_after_s: float = 0.0
+
+
 @dataclass(frozen=True)
 class FetchPolicy:
-    """How hard the API may be asked. ``requests_per_second`` is shared by all ``workers``."""
+    """How hard the API may be asked. ``requests_per_second`` is shared by all ``workers``.
+
+    A worker that is told to come back later sends nothing until then, or for ``max_pause_s``.
+    """
 
     requests_per_second: float = 2.0
     workers: int = 4
     timeout_s: float = 30.0
     attempts: int = 3
     backoff_s: float = 1.0
+    max_pause_s: float = 300.0
 
     def __post_init__(self) -> None:
         if min(self.requests_per_second, self.workers, self.timeout_s, self.attempts) <= 0:
             raise ValueError(f"Rate, workers, timeout and attempts must be positive: {self}")
 
 
-def http_get(url: str, timeout_s: float) -> tuple[int, str]:
+def http_get(url: str, timeout_s: float) -> Answer:
     """The default transport. Hosts come from a table, so other schemes are refused."""
     if not url.lower().startswith(("http://", "https://")):
         raise OSError(f"Not an HTTP address: {url}")
     try:
         request = urllib.request.Request(url, headers={"Accept": "application/json"})
         with urllib.request.urlopen(request, timeout=timeout_s) as response:
-            return response.status, response.read().decode("utf-8-sig", "replace")
+            return Answer(response.status, response.read().decode("utf-8-sig", "replace"))
     except urllib.error.HTTPError as refusal:
-        return refusal.code, refusal.read().decode("utf-8-sig", "replace")
+        pause = _seconds_to_wait(refusal.headers.get("Retry-After", ""))
+        return Answer(refusal.code, refusal.read().decode("utf-8-sig", "replace"), pause)
     except (HTTPException, ValueError) as error:
         raise OSError(f"No usable answer from {url}") from error
 
@@ -76,17 +91,20 @@ class Client:
                 return
             if status not in _WORTH_RETRYING and status < 500:
                 return
-            backoff = self._policy.backoff_s * 2 ** (attempt - 1)
-            self._next_start = max(self._next_start, time.monotonic() + backoff)
+            self._pause(self._policy.backoff_s * 2 ** (attempt - 1))
+
+    def _pause(self, seconds: float) -> None:
+        self._next_start = max(self._next_start, time.monotonic() + seconds)
 
     def _request(self, url: str) -> dict:
         time.sleep(max(0.0, self._next_start - time.monotonic()))
         requested_at, started = _now(), time.monotonic()
         self._next_start = started + self._policy.workers / self._policy.requests_per_second
         try:
-            status, body = self._transport(url, self._policy.timeout_s)
+            status, body, pause = Answer(*self._transport(url, self._policy.timeout_s))
         except OSError:
-            status, body = None, None
+            status, body, pause = Answer(None, None)
+        self._pause(min(pause, self._policy.max_pause_s))
         return {
             "status": status,
             "body": body,
@@ -121,6 +139,17 @@ def fetch(
     return requests.repartition(policy.workers, *requests.columns).mapInArrow(send, schema)
 
 
+def _seconds_to_wait(retry_after: str) -> float:
+    """The header is a number of seconds or a date. Anything else asks for no wait."""
+    if retry_after.strip().isdecimal():
+        return float(retry_after)
+    try:
+        until = parsedate_to_datetime(retry_after)
+    except (ValueError, OverflowError):
+        return 0.0
+    return max(0.0, until.replace(tzinfo=until.tzinfo or timezone.utc).timestamp() - time.time())
+
+
 def _holds(body: str | None, expected: type) -> bool:
     try:
         value = json.loads(body or "")

@@ -1,7 +1,9 @@
 import io
 import json
+import time
 import urllib.error
 import urllib.request
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,11 +48,42 @@ def test_the_default_transport_passes_its_timeout_and_reports_refusals(monkeypat
         raise urllib.error.HTTPError(request.full_url, 429, "", {}, body)
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
-    assert http_get("https://a.example", 2.5) == (429, "2.5 é")
+    assert http_get("https://a.example", 2.5) == (429, "2.5 é", 0)
     with pytest.raises(OSError, match="Not an HTTP address"):
         http_get("file:///etc/hostname", 1)
 
 
+@pytest.mark.parametrize(
+    "header, seconds",
+    [
+        (" 120", 120),
+        ("Thu, 01 Jan 1970 00:17:10 GMT", 30),
+        ("Thu Jan  1 00:17:10 1970", 30),
+        ("Thu, 01 Jan 1970 00:00:00 GMT", 0),
+        ("-5", 0),
+        ("soon", 0),
+    ],
+)
+def test_retry_after_is_read_as_seconds_or_as_a_date(monkeypatch, header, seconds):
+    def refuse(request, timeout):
+        headers = {"Retry-After": header}
+        raise urllib.error.HTTPError(request.full_url, 503, "", headers, io.BytesIO())
+
+    monkeypatch.setattr(urllib.request, "urlopen", refuse)
+    monkeypatch.setattr(time, "time", lambda: 1000.0)
+    assert http_get("https://a.example", 1).retry_after_s == seconds
+
+
+def test_a_worker_pauses_as_long_as_it_is_asked_to_within_a_limit(monkeypatch):
+    slept = []
+    monkeypatch.setattr(time, "sleep", slept.append)
+    transport = scripted((429, "", 7), (429, "", 9000), (200, "[]"))
+    client = Client(transport, replace(EAGER, attempts=2, max_pause_s=60))
+    for url in ("https://a.example/1", "https://a.example/2"):
+        list(client.attempts(url, list))
+    assert slept == pytest.approx([0, 7, 60], abs=0.5)
+
+
 def test_all_workers_together_keep_the_budget(spark):
     policy = FetchPolicy(requests_per_second=40, workers=4)
     requests = spark.range(60).withColumn("url", F.col("id").cast("string"))
