@@ -18,7 +18,7 @@ from snaplake.operators.skew import lookup_join, pair_join, spread
 from snaplake.sources.files import staged
 
 MAX_EDITS = 2
-# A bucket of names is split further while both of its sides hold more than this.
+# A bucket is split further while both of its sides hold more than this.
 CROWDED_BUCKET = 64
 
 _SEGMENTS = MAX_EDITS + 1
@@ -83,11 +83,14 @@ def similar_names(listings: DataFrame, crowded: int = CROWDED_BUCKET) -> DataFra
     return _id_pairs(members, links, "distance", F.lit(0))
 
 
-def similar_texts(texts: DataFrame, threshold: float = 0.75) -> DataFrame:
+def similar_texts(
+    texts: DataFrame, threshold: float = 0.75, crowded: int = CROWDED_BUCKET
+) -> DataFrame:
     """Pairs of ids whose ``text`` has a trigram Jaccard ``similarity`` of at least ``threshold``.
 
     Candidates come from MinHash bands and every one is verified exactly, so no wrong pair is
     returned. A pair at 0.75 is found with a chance of 98%, and equal trigram sets always are.
+    Bands that are ``crowded`` are subdivided, which saves work and does not change the result.
     """
     members = texts.select("id", "text").where(F.length("text") >= 3)
     members = staged(members.withColumn("group", _digest(F.col("text"))))
@@ -96,10 +99,12 @@ def similar_texts(texts: DataFrame, threshold: float = 0.75) -> DataFrame:
     number = F.monotonically_increasing_id().alias("number")
     groups = staged(groups.select("group", number, minhash.sketch("text").alias("sketch")))
 
-    banded = groups.select(F.explode("sketch.bands").alias("band"), "number", "sketch.bits")
+    banded = banded_texts(groups, threshold, crowded)
+    others = banded.toDF("band", "other_number", "other_bits", "other_size")
     candidates = (
-        pair_join(banded, banded.toDF("band", "other_number", "other_bits"), ["band"])
+        pair_join(banded, others, ["band"])
         .where(F.col("number") < F.col("other_number"))
+        .where(F.least("size", "other_size") / F.greatest("size", "other_size") >= threshold)
         .where(minhash.may_reach(F.col("bits"), F.col("other_bits"), threshold))
         .select("number", "other_number")
         .distinct()
@@ -114,6 +119,37 @@ def similar_texts(texts: DataFrame, threshold: float = 0.75) -> DataFrame:
     return _id_pairs(members, links, "similarity", F.lit(1.0))
 
 
+def banded_texts(sketches: DataFrame, threshold: float, crowded: int) -> DataFrame:
+    """Each ``number`` under every ``band`` of its ``sketch``, with its ``bits`` and ``size``.
+
+    Texts that merely share common words fill some bands in proportion to the whole table. Such a
+    band is split by its texts' rarest trigrams, of which similar texts always have one in common.
+    """
+    size = F.size("sketch.trigrams").alias("size")
+    banded = sketches.select(F.explode("sketch.bands").alias("band"), "number", "sketch.bits", size)
+    full = staged(banded.groupBy("band").count().where(F.col("count") > crowded).select("band"))
+    if full.isEmpty():
+        return banded
+    in_full = banded.join(full, "band", "semi")
+    rarest = _rarest_trigrams(sketches.join(in_full.select("number"), "number", "semi"), threshold)
+    split = in_full.join(rarest, "number").withColumn("band", F.xxhash64("band", "trigram"))
+    return staged(banded.join(full, "band", "anti").unionByName(split.drop("trigram")))
+
+
+def _rarest_trigrams(sketches: DataFrame, threshold: float) -> DataFrame:
+    """Of each text, one ``trigram`` more than a similar text can lack, taking the rarest first.
+
+    This is the prefix filter of Chaudhuri, Ganti and Kaushik (2006).
+    """
+    held = staged(sketches.select("number", F.explode("sketch.trigrams").alias("trigram")))
+    counted = lookup_join(held, staged(held.groupBy("trigram").count()), ["trigram"])
+    by_rarity = F.array_sort(F.collect_list(F.struct("count", "trigram"))).alias("ranked")
+    size = F.size("ranked")
+    may_lack = size - F.ceil(size * threshold - 1e-9).cast("int")
+    rarest = F.explode(F.slice("ranked.trigram", 1, may_lack + 1)).alias("trigram")
+    return counted.groupBy("number").agg(by_rarity).select("number", rarest)
+
+
 def _keyed(listings: DataFrame, keys: Sequence[Column]) -> DataFrame:
     keyed = listings.select("id", F.posexplode(F.array(*keys)).alias("kind", "key"))
     return staged(keyed.dropna().distinct())

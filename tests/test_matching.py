@@ -7,11 +7,13 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from snaplake.functions import minhash
 from snaplake.operators import matching
 from snaplake.operators.quality import clean_listings
 from snaplake.plans.places import publish_places, resolve_places
 from snaplake.queries.places import approx_similar_listings
 from snaplake.queries.tables import newest_listings
+from snaplake.sources.files import staged
 from snaplake.sources.inputs import read_table, small_frame
 from tests.builders import DAY_1, bag, listings, record, table
 
@@ -80,6 +82,22 @@ def test_similar_texts_are_exact_and_nearly_complete(spark):
     assert set(found) <= wanted and set(found.values()) == {1}
     assert all(pair in found for pair in wanted if pair[2] == 1)
     assert len(found) >= 0.97 * len(wanted) > 300
+    assert bag(matching.similar_texts(df, crowded=1)) == found
+
+
+def test_texts_that_only_share_common_words_seldom_meet(spark):
+    rng = random.Random(0)
+    common = "the old town brewing company and taproom on north main street "
+    letters = "αβγδεζηθικλμνξοπρστυφχψω"
+    rows = [(n, common + "".join(rng.choices(letters, k=25))) for n in range(3000)]
+    texts = small_frame(spark, rows, "number bigint, text string")
+    sketches = staged(texts.select("number", minhash.sketch("text").alias("sketch")))
+
+    def meetings(crowded: int) -> int:
+        sizes = matching.banded_texts(sketches, 0.75, crowded).groupBy("band").count().collect()
+        return sum(size * (size - 1) // 2 for _, size in sizes)
+
+    assert meetings(matching.CROWDED_BUCKET) < meetings(len(rows)) / 10
 
 
 def test_similar_listings_on_awkward_rows(spark, awkward_dir):
