@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,7 +25,10 @@ def started(
     """
     pool = ThreadPoolExecutor(MAX_CONCURRENT_JOBS)
     try:
-        yield [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        yield [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
     finally:
         pool.shutdown(cancel_futures=True)
 

@@ -13,6 +13,7 @@ from snaplake.operators import pagination
 from snaplake.operators.skew import lookup_join
 from snaplake.plans.bronze import publish_complete_extracts
 from snaplake.sources.dated import DatedTable
+from snaplake.sources.files import scratch_scope
 from snaplake.sources.http import LOG_FIELDS, FetchPolicy, Transport, fetch, http_get
 
 
@@ -40,6 +41,7 @@ class Extractor:
         requests = manifest.select("feed_id", "page", "url")
         self._page_log.replace_date(fetch(requests, list, self.policy, self.transport), day)
 
+    @scratch_scope()
     def refetch(self, extract_date: date | str) -> None:
         """Fetch only the pages of an earlier pull that still lack an answer, as later attempts."""
         day = as_date(extract_date)

@@ -184,7 +184,8 @@ class Refresh:
         retries_left = self.retries
         while not files.exists(self.lake.spark, marker):
             try:
-                stage(*dates)
+                with files.scratch_scope():
+                    stage(*dates)
                 files.touch(self.lake.spark, marker)
             except Exception as error:
                 if isinstance(error, ValueError) or not retries_left:

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 Stage = Callable[[DataFrame], DataFrame]
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def _locate(spark: SparkSession, path: str):
@@ -100,12 +102,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new shared folder that lasts until the application ends."""
+    """A new shared folder that lasts until its :func:`scratch_scope` or the application ends."""
     folder = OwnFolder(spark, shared_folder(spark), label)
-    folder.remove_at_exit()
+    if (scope := _scope.get()) is None:
+        folder.remove_at_exit()
+    else:
+        scope.callback(folder.remove)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders and staged copies made within the block when it ends.
+
+    This is for jobs whose outcome is what they write: a frame made in the block may not be read
+    after it.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
+
+
 def staged(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, into shared storage, and read it from there.
 

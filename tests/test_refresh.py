@@ -9,6 +9,7 @@ from snaplake.operators.column_check import MissingColumnsError
 from snaplake.plans import drill
 from snaplake.plans.bronze import land_pages
 from snaplake.plans.refresh import Lake, Refresh
+from snaplake.sources import files
 from tests.builders import DAY_1, DAY_2, api, bag, data_files, lines, page
 
 
@@ -41,6 +42,15 @@ def test_a_stage_is_retried_twice_and_then_stops_the_later_ones(refresh):
     assert bag(refresh.lake.gold.read()) == {(None, "Ay", 2, DAY_1): 1}
 
 
+def test_a_refresh_leaves_no_staged_copies_behind(refresh, tmp_path_factory, monkeypatch):
+    shared = tmp_path_factory.mktemp("shared")
+    monkeypatch.setattr(files, "shared_folder", lambda spark: str(shared))
+    refresh.run_all_days()
+    replace(refresh, run_id="again").run_day(DAY_2)
+    assert not list(shared.iterdir())
+    assert bag(refresh.lake.gold.read()) == {(None, "Ay", 2, DAY_1): 1}
+
+
 def test_a_restart_resumes_at_the_first_unfinished_stage(refresh):
     lake = refresh.lake
     with pytest.raises(drill.Stopped):
