@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from snaplake.llm import decontamination, language, mixing, simhash, substrings
 from snaplake.llm.queries import cycling_weights
 from snaplake.llm.words import word_count
-from snaplake.sources.files import staged, staging
+from snaplake.sources.files import scratch_scope, staged, staging
 from snaplake.sources.inputs import read_table
 
 MIN_LANGUAGE_SCORE = 0.65
@@ -77,7 +77,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     with staging(spark) as stage:
         for _, step in STAGES[:-1]:
-            docs = stage(step(spark, docs, sf_dir))
+            with scratch_scope():
+                docs = stage(step(spark, docs, sf_dir))
         return staged(STAGES[-1][1](spark, docs, sf_dir))
 
 
