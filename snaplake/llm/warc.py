@@ -19,18 +19,19 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from snaplake.functions.columns import named
 from snaplake.llm.frames import with_results
 from snaplake.llm.warc_format import (
-    END_OF_RECORD,
+    END_OF_MEMBER,
     MalformedRecord,
     Record,
     decoded_response,
     framed,
+    gzipped,
     http_response,
     number_in,
     payload_digest,
     records_in,
     verify_digest,
 )
-from snaplake.sources.files import staging
+from snaplake.sources.files import give_ending, staging
 
 # The profile that the WARC 1.1 standard gives to revisits of an identical payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -69,7 +70,9 @@ def write_archives(
     url_col: str = "url",
     html_col: str = "html",
 ) -> None:
-    """Write a record per page into gzipped WARC files in the new folder ``path``.
+    """Write a record per page into ``.warc.gz`` files in the new folder ``path``.
+
+    Each record is gzipped on its own, as the tools that index and replay archives expect.
 
     Of the pages with equal payloads of at least ``min_revisit_bytes``, that with the largest id
     (then URL) is a response and the others revisit it. Blocks above ``segment_bytes`` are
@@ -89,7 +92,7 @@ def write_archives(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stamp = f"{date:%Y-%m-%dT%H:%M:%SZ}"
         records = (
-            ({"record": record}, len(record))
+            ({"record": gzipped(record).removesuffix(END_OF_MEMBER)}, len(record))
             for row in _rows(batches)
             for record in _page_records(
                 **row, date=stamp, segment_bytes=segment_bytes, chunk_bytes=chunk_bytes
@@ -106,8 +109,10 @@ def write_archives(
         marked = with_results(rows, content, originals, lambda found: {"original": found["page"]})
         # The text writer stores a string's bytes as they are, and its separator ends each record.
         records = marked.mapInArrow(encode, from_arrow_schema(_FRAMED))
-        writer = records.select(F.col("record").cast("string")).write
-        writer.option("zlib.compress.level", "BEST_SPEED").text(path, "gzip", END_OF_RECORD)
+        records.select(F.col("record").cast("string")).write.text(
+            path, compression="none", lineSep=END_OF_MEMBER.decode()
+        )
+    give_ending(pages.sparkSession, path, ".warc.gz")
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -124,7 +129,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     whole = files.mapInArrow(_unsegmented, from_arrow_schema(_RECORDS))
     segments = files.mapInArrow(_segments, from_arrow_schema(_SEGMENTS))
     part = F.struct(F.map_entries("fields").alias("fields"), "block", "error")
-    by_origin = segments.groupBy("origin").agg(F.collect_list(part).alias("parts"))
+    # As a set, a group is no larger than its record, however often that has been stored.
+    by_origin = segments.groupBy("origin").agg(F.collect_set(part).alias("parts"))
     return whole.unionByName(by_origin.mapInArrow(_reassembled, from_arrow_schema(_RECORDS)))
 
 

@@ -8,8 +8,11 @@ import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
-END_OF_RECORD = "\r\n\r\n"
+END_OF_RECORD = b"\r\n\r\n"
+# A gzip member ends in its length, lowest byte first, so this ends any member of under 16 MiB.
+END_OF_MEMBER = b"\0"
 
+_MEMBER_BYTES = 2**24 - 1
 _GZIP_MAGIC = b"\x1f\x8b"
 _READ_BYTES = 2**20
 
@@ -46,6 +49,16 @@ def framed(fields: dict[str, str], block: bytes) -> bytes:
     return "\r\n".join([*lines, f"Content-Length: {len(block)}", "", ""]).encode() + block
 
 
+def gzipped(record: bytes) -> bytes:
+    """A :func:`framed` record, compressed on its own so that it can be read from its offset alone.
+
+    It ends in ``END_OF_MEMBER``, for which a record of 16 MiB or more takes several members.
+    """
+    whole = record + END_OF_RECORD
+    parts = (whole[at : at + _MEMBER_BYTES] for at in range(0, len(whole), _MEMBER_BYTES))
+    return b"".join(gzip.compress(part, zlib.Z_BEST_SPEED, mtime=0) for part in parts)
+
+
 def records_in(archive: bytes) -> Iterator[Record]:
     """The records of a file that is plain, or gzipped whole or record by record.
 

@@ -1,10 +1,11 @@
 """The pages and archives here, the damaged ones too, are made up for the tests."""
 
 import gzip
+import zlib
 from pathlib import Path
 
 from snaplake.llm import warc
-from snaplake.llm.warc_format import framed, payload_digest
+from snaplake.llm.warc_format import END_OF_MEMBER, framed, gzipped, payload_digest, records_in
 from snaplake.sources.inputs import small_frame
 from tests.llm.corpus import in_any_order, prose
 
@@ -61,6 +62,35 @@ def test_pages_survive_the_round_trip(spark, root):
     )
 
 
+def test_each_record_is_a_gzip_member_of_its_own(spark, root):
+    rows = [(n, f"http://site.example/{n}", prose(n, 40 * n)) for n in range(20)]
+    warc.write_archives(small_frame(spark, rows, PAGES), f"{root}/out", segment_bytes=2000)
+    members = []
+    for path in Path(root, "out").glob("*.warc.gz"):
+        rest = path.read_bytes()
+        while rest:
+            inflater = zlib.decompressobj(wbits=31)
+            members.append(list(records_in(inflater.decompress(rest))))
+            assert inflater.eof
+            rest = inflater.unused_data
+    assert len(members) > len(rows) and {len(records) for records in members} == {1}
+    assert sum(records[0].fields["warc-type"] == "response" for records in members) == len(rows)
+
+
+def test_a_very_long_record_ends_like_any_other():
+    record = framed({"WARC-Type": "resource"}, b"x" * 2**24)
+    assert gzipped(record).endswith(END_OF_MEMBER)
+    assert [len(found.block) for found in records_in(gzipped(record) * 2)] == [2**24] * 2
+
+
+def test_a_segmented_record_that_is_stored_many_times_is_put_together_once(spark, root):
+    html = prose(1, 500)
+    pages = small_frame(spark, [(1, "http://site.example/", html)] * 500, PAGES).repartition(4)
+    warc.write_archives(pages, f"{root}/out", segment_bytes=1000)
+    [found] = warc.read_archives(spark, f"{root}/out").collect()
+    assert (found.payload.decode(), found.error) == (html, None)
+
+
 def test_segments_are_gathered_from_any_file_and_verified(spark, tmp_path):
     a, b, c, total = CHUNKED[:20], CHUNKED[20:70], CHUNKED[70:], len(CHUNKED)
     first = [segment("<good>", 3, c, total), segment("<gap>", 1, a), segment("<short>", 1, a)]
