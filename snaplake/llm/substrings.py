@@ -72,7 +72,7 @@ def remove_repeats(
         pieces = _shared_pieces(texts, min_words, prefix_words, max_group, stage)
         grouped, twins = _fit_groups(pieces, min_words, prefix_words, max_group, stage)
         leaves = _deep_leaves(grouped, min_words).withColumn("vote", F.lit(1))
-        votes = reduce(DataFrame.unionByName, twins, leaves).repartition("key")
+        votes = reduce(DataFrame.unionByName, twins, leaves)
         tally = votes.groupBy("key", "start", "stop").agg(F.sum("vote").alias("votes"))
         spans = F.collect_list(F.struct("start", "stop")).alias("spans")
         found = staged(tally.where(F.col("votes") > 0).groupBy("key").agg(spans))
@@ -111,7 +111,8 @@ def _shared_pieces(
     shared = stage(sizes.select("prefix", (F.col("count") > max_group).alias("crowded")))
 
     run = F.struct("start", "suffixes", "lead", "prefix", "crowded")
-    wanted = runs.join(shared, "prefix").groupBy("key").agg(F.collect_list(run).alias("runs"))
+    # Repeated rows share a key and have the same runs, which each of them must get only once.
+    wanted = runs.join(shared, "prefix").groupBy("key").agg(F.collect_set(run).alias("runs"))
     sources = texts.join(wanted, "key").select(
         "key", "runs", words_of(F.col("text")).alias("words")
     )

@@ -65,3 +65,9 @@ def test_spans_are_maximal_and_the_rest_keeps_its_spacing(spark):
     found = {row.doc_id: row for row in remove_repeats(texts(spark, rows)).collect()}
     assert [found[n].text for n in range(1, 6)] == ["a\tb\nc  d", "e", f" {short}\n", short, None]
     assert [found[n].removed_spans for n in (1, 2, 3)] == [[(2, 52)], [(0, 50)], []]
+
+
+def test_a_row_that_is_repeated_thousands_of_times(spark):
+    passage = prose(1, 60)
+    rows = [(None, passage)] * 5000 + [(1, f"own {passage}"), (2, prose(2, 60))]
+    assert removal(spark, rows) == in_any_order(plain_removal(rows, 35))
