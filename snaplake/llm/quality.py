@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaplake.functions.columns import let, named
-from snaplake.llm.frames import with_derived, with_results
-from snaplake.llm.words import Words, text_udf, words_of
+from snaplake.llm.frames import unused_name, with_derived, with_results
+from snaplake.llm.words import Words, text_udf, word_count, words_of
 from snaplake.sources.files import staged, staging
 
 SYMBOLS = b"#*$%&|<>"
@@ -58,13 +58,15 @@ def strip_frequent_lines(
     min_share_left: float = 0.25,
     host_col: str = "source",
     text_col: str = "text",
+    words_col: str | None = None,
 ) -> DataFrame:
     """Add ``clean_text``, ``n_lines_removed``, ``n_words_left`` and ``depleted``.
 
     A line is removed if more than ``max_documents`` of its host's documents have it, or more than
     ``max_host_share`` of them and at least ``min_documents``. Case, spacing and the value of
     numbers are ignored, and lines without a word stay. A document is depleted if less than
-    ``min_share_left`` of its words are left, or none.
+    ``min_share_left`` of its words are left, or none. They are counted here unless ``words_col``
+    holds their number already.
 
     Equal texts of a host count as one document, so repeated rows do not condemn their own lines.
     Null is a host like any other. A null text stays null; it is depleted, as is an empty one. No
@@ -81,35 +83,31 @@ def strip_frequent_lines(
         too_many = F.col("documents") > F.least(
             F.lit(max_documents), F.col("host_documents") * max_host_share
         )
-        frequent = stage(
-            recurring.join(hosts, "host").where(too_many).select("host", "line", "documents")
-        )
+        frequent = stage(recurring.join(hosts, "host").where(too_many).select("host", "line"))
 
-        removed = F.col("documents").isNotNull()
-        marked = lines.select(host, "*").join(frequent, ["host", "line"], "left")
-        per_line = marked.select("key", "number", "words", removed.alias("removed"))
+        # Copies of a text have the same lines, which are merged before they are shuffled.
+        removed = lines.select(host, "*").join(frequent, ["host", "line"], "semi")
         results = staged(
-            per_line.repartition("key")
+            removed.select("key", "number", "words")
             .distinct()
             .groupBy("key")
-            .agg(
-                F.collect_list(F.when(F.col("removed"), F.col("number"))).alias("numbers"),
-                F.sum("words").alias("words"),
-                F.sum(F.when(F.col("removed"), 0).otherwise(F.col("words"))).alias("words_left"),
-            )
+            .agg(F.collect_list("number").alias("numbers"), F.sum("words").alias("words"))
         )
 
+    words = unused_name(docs, "_words")
+
     def columns(found: Column) -> dict[str, Column]:
         numbers = F.coalesce(found["numbers"], F.array())
-        left = F.coalesce(found["words_left"], F.lit(0))
+        left = F.col(words) - F.coalesce(found["words"], F.lit(0))
         return {
             "clean_text": _without_lines(text, numbers),
             "n_lines_removed": F.size(numbers).cast("long"),
             "n_words_left": left,
-            "depleted": (left == 0) | (left < found["words"] * min_share_left),
+            "depleted": (left == 0) | (left < F.col(words) * min_share_left),
         }
 
-    return with_results(docs, key, results, columns)
+    counted = docs.withColumn(words, named(words_col) if words_col else word_count(text))
+    return with_results(counted, key, results, columns).drop(words)
 
 
 def judge_quality(
@@ -126,12 +124,11 @@ def judge_quality(
     its words in repeats. A text is kept if it passes them and is not depleted, so a null one is
     not.
     """
-    stripped = strip_frequent_lines(docs, text_col=text_col, **line_limits)
+    counted = text_statistics(docs, text_col=text_col)
+    stripped = strip_frequent_lines(counted, text_col=text_col, words_col="n_words", **line_limits)
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
     failed = (words < min_words) | (100 * repeats > max_repeat_percent * words)
-    return text_statistics(stripped, text_col=text_col).withColumns(
-        {"base_failed": failed, "kept": ~failed & ~F.col("depleted")}
-    )
+    return stripped.withColumns({"base_failed": failed, "kept": ~failed & ~F.col("depleted")})
 
 
 def _hashed_lines(texts: DataFrame) -> DataFrame:

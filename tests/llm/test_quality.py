@@ -58,3 +58,19 @@ def test_the_verdict_needs_both_the_base_rules_and_enough_left(spark):
     found = judge_quality(small_frame(spark, rows, HOSTED)).collect()
     assert {row.doc_id for row in found if row.base_failed} == {1, 4, 5}
     assert {row.doc_id for row in found if row.kept} == {2, 3, 13, 14, 15}
+
+
+def test_words_left_are_counted_once_for_each_copy(spark):
+    rows = [(n, "a", f"menu  {n}\n{prose(n, 60)}\n\nmenu 0") for n in range(6)]
+    rows += [rows[0]] * 30 + [(7, "a", None), (8, "a", " \n")]
+    docs = small_frame(spark, rows, HOSTED)
+    for judged in (strip_frequent_lines(docs), judge_quality(docs)):
+        found = judged.select("n_lines_removed", "n_words_left").collect()
+        assert Counter(map(tuple, found)) == {(2, 60): 36, (0, 0): 2}
+
+
+def test_a_verdict_without_the_texts_does_not_carry_them_through_the_join(spark, root):
+    small_frame(spark, [(1, "a", prose(1, 60))], HOSTED).write.parquet(f"{root}/docs")
+    verdicts = judge_quality(spark.read.parquet(f"{root}/docs")).select("doc_id", "kept")
+    plan = verdicts._jdf.queryExecution().optimizedPlan().toString()
+    assert "text#" not in plan[: plan.index("Join")]
