@@ -1,7 +1,7 @@
 """Ready-made runs of the corpus operators on a folder of Parquet tables.
 
-Each applies one operator to a whole table and returns a row per document or page, with digests
-in place of texts.
+Each applies one operator to a whole table and returns rows for every document, page or vector,
+with digests in place of texts.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,10 +17,13 @@ from snaplake.llm import (
     substrings,
     toxicity,
     urls,
+    vector_codes,
+    vector_search,
     warc,
 )
 from snaplake.llm.words import word_count, words_of
 from snaplake.operators.ranking import with_position
+from snaplake.operators.skew import lookup_join
 from snaplake.sources.files import scratch_folder, staged
 from snaplake.sources.inputs import read_table, small_frame
 
@@ -145,6 +148,30 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def vector_compression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding as 4 bytes, with the squared error of it and of its whole label."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    codebooks = vector_codes.train_codebooks(vectors, parts=4, entries=256, rounds=4, scale=1024)
+    coded = vector_codes.encode_vectors(vectors, codebooks)
+    # Within a struct, a null label is equal to itself.
+    coded = staged(coded.select("vec_id", "code", "error", F.struct("label").alias("label")))
+    totals = staged(coded.groupBy("label").agg(F.sum("error").alias("label_error")))
+    return lookup_join(coded.dropna(subset="code"), totals, ["label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.digest()).alias("codebooks_sha256"),
+    )
+
+
+def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest integer inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    index = vector_search.build_index(vectors, scale=64)
+    return vector_search.top_k(index, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def cycling_weights(docs: DataFrame) -> DataFrame:
     """The weights 1, 2, 3, 1, ... for the sources in code point order, null last."""
     sources = with_position(docs.select("source").distinct(), [F.asc_nulls_last("source")])

@@ -1,3 +1,4 @@
+import hashlib
 import re
 from collections import Counter
 
@@ -9,6 +10,7 @@ from snaplake.sources.inputs import read_table
 from tests.compare import assert_same_table, run_sql
 from tests.llm.test_quality import plain_statistics
 from tests.llm.test_simhash import plain_components, plain_fingerprint
+from tests.llm.test_vector_codes import plain_codes
 
 
 @pytest.fixture(scope="module")
@@ -23,6 +25,7 @@ def docs(spark, sample_dir) -> dict:
         queries.warc_round_trip,
         queries.url_verdicts,
         queries.benchmark_decontamination,
+        queries.exact_top_k,
     ],
 )
 def test_query_matches_its_sql(spark, sample_dir, query):
@@ -48,6 +51,19 @@ def test_quality_counts_match_brute_force_and_most_documents_stay(spark, sample_
     assert sum(row.kept for row in found) > 0.98 * sum(not row.base_failed for row in found)
 
 
+def test_vector_codes_match_brute_force(spark, sample_dir):
+    rows = read_table(spark, sample_dir, "embeddings").collect()
+    books, coded = plain_codes([row[:2] for row in rows], width=64, parts=4, entries=256)
+    components = ",".join(str(x) for book in books for entry in book for x in entry)
+    digest = hashlib.sha256(components.encode()).hexdigest()
+    labels, totals = {row.vec_id: row.label for row in rows}, Counter()
+    for vec_id, _, error in coded:
+        totals[labels[vec_id]] += error
+    assert sorted(queries.vector_compression(spark, sample_dir).collect()) == [
+        (vec_id, code.hex(), error, totals[labels[vec_id]], digest) for vec_id, code, error in coded
+    ]
+
+
 def test_the_mixture_meets_its_targets(spark, sample_dir, docs):
     found = queries.source_mixture(spark, sample_dir).collect()
     taken, targets, largest = Counter(), {}, max(row.size for row in found)
