@@ -3,25 +3,45 @@
 Of the hashes of a text's k-word grams, the least in every sliding window of w is kept as a
 fingerprint (Schleimer, Wilkerson and Aiken, 2003). Two texts that share k + w - 1 words select
 the same gram within them, so joining fingerprints finds every shared span of that length. Each
-hit is then extended word by word to both sides, which also rules out hash collisions.
+hit is then extended to the spans of full length around it, and those are looked up word for word,
+which also rules out hash collisions.
+
+The corpus is split into words once. A hit meets one row of the benchmark however often either side
+repeats it, so the work is linear also on repetitive text.
 """
 
-from functools import reduce
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaplake.functions.columns import named
 from snaplake.llm.frames import keyed_texts, row_key, unused_name, with_results
-from snaplake.llm.words import ascii_lower, word_count, words_of
+from snaplake.llm.words import ascii_lower, words_of
+from snaplake.operators.skew import lookup_join
 from snaplake.sources.files import Stage, staged, staging
 
 # ASCII letters and digits, and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 # Up to this many benchmark fingerprints, of 8 bytes each, are broadcast. More are shuffled.
 _MAX_BROADCAST_FINGERPRINTS = 5_000_000
 
 
+class _Scheme(NamedTuple):
+    """Winnowing dense enough for matches of these ``lengths``, of which the first is shortest."""
+
+    lengths: list[int]
+
+    @property
+    def gram_words(self) -> int:
+        return self.lengths[0] // 2 + 1
+
+    @property
+    def width(self) -> int:
+        return self.lengths[0] - self.gram_words + 1
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -38,135 +58,167 @@ def find_contamination(
     or within the whole of a shorter item. ASCII case and punctuation are ignored. ``hit_words``
     numbers those words from 0, and ``item_ids`` lists the items found; both are sorted.
 
-    Null and wordless texts have no words, on either side. Items that share an id count once, and
-    one with a null id hits without being listed. Repeated rows get the same result. An empty
-    benchmark hits nothing, and no rows give no rows.
+    Null and wordless texts have no words, on either side. A text of any length is searched whole;
+    its task holds some 40 bytes a word. Items that share an id count once, and one with a null id
+    hits without being listed. Repeated rows get the same result, and columns with the results'
+    names are replaced. An empty benchmark hits nothing, and no rows give no rows.
     """
-    texts = _tokenised(keyed_texts(docs, id_col, text_col))
+    items = benchmark.select(named(item_id_col).alias("key"), named(item_text_col).alias("text"))
     with staging(docs.sparkSession) as stage:
-        items = benchmark.select(
-            named(item_id_col).alias("key"), named(item_text_col).alias("text")
-        )
-        items = _tokenised(items).where(F.size("words") > 0)
-        items = stage(items.withColumn("needed", F.least(F.size("words"), F.lit(window))))
-        spans = reduce(
-            DataFrame.unionByName,
-            (
-                _shared_spans(
-                    texts, items.where(F.col("needed").between(low, high)), low, high, stage
-                )
-                for low, high in _length_classes(items, window)
-            ),
+        passages, hits, matches = _search(keyed_texts(docs, id_col, text_col), items, window, stage)
+        matches = stage(matches)
+        covered = F.explode(F.sequence("start", F.col("start") + F.col("length") - 1))
+        sources = matches.select("key", "passage").distinct().join(passages, "passage")
+        facts = (
+            hits.where("is_first").select("key", "n_words")
+            .unionByName(matches.select("key", covered.alias("word")), allowMissingColumns=True)
+            .unionByName(sources.select("key", "item"), allowMissingColumns=True)
         )
-        found = spans.groupBy("key").agg(
-            F.collect_set(F.struct("start", "stop")).alias("spans"),
-            F.array_sort(F.collect_set("item")).alias("items"),
+        found = staged(
+            facts.groupBy("key").agg(
+                F.max("n_words").alias("n_words"),
+                F.sort_array(F.collect_set("word")).alias("hit_words"),
+                F.sort_array(F.collect_set("item")).alias("items"),
+            )
         )
-        covered = F.transform("spans", lambda span: F.sequence(span["start"], span["stop"] - 1))
-        hit_words = F.array_sort(F.array_distinct(F.flatten(covered))).alias("hit_words")
-        found = staged(found.select("key", "items", hit_words))
-
-    slot = unused_name(docs, "_words")
-    return with_results(
-        docs.withColumn(slot, word_count(named(text_col), _WORD)),
-        row_key(id_col, text_col),
-        found,
-        lambda row: {
-            "n_words": F.col(slot),
-            "n_hit": F.coalesce(F.array_size(row["hit_words"]), F.lit(0)).cast("long"),
-            "hit_words": F.coalesce(row["hit_words"], F.array()),
+
+    def columns(row: Column) -> dict[str, Column]:
+        hit_words = F.coalesce(row["hit_words"], F.array())
+        return {
+            "n_words": F.coalesce(row["n_words"], F.lit(0)).cast("long"),
+            "n_hit": F.size(hit_words).cast("long"),
+            "hit_words": hit_words,
             "item_ids": F.coalesce(row["items"], F.array()),
-            "contaminated": row.isNotNull(),
-        },
-    ).drop(slot)
+            "contaminated": F.size(hit_words) > 0,
+        }
+
+    return with_results(docs, row_key(id_col, text_col), found, columns)
+
+
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    *,
+    window: int = 10,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    item_text_col: str = "text",
+) -> DataFrame:
+    """The rows, unchanged, that :func:`find_contamination` would not call contaminated.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
+    items = benchmark.select(F.lit(0).alias("key"), named(item_text_col).alias("text"))
+    slot = unused_name(docs, "_key")
+    with staging(docs.sparkSession) as stage:
+        *_, matches = _search(keyed_texts(docs, id_col, text_col), items, window, stage)
+        tainted = staged(matches.select(F.col("key").alias(slot)).distinct())
+    return docs.join(tainted, row_key(id_col, text_col) == F.col(slot), "anti")
+
+
+def _search(
+    texts: DataFrame, items: DataFrame, window: int, stage: Stage
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The items' passages, the texts' fingerprint hits, and where texts hold those passages."""
+    items = stage(_tokenised(items).withColumn("length", F.least(F.size("words"), F.lit(window))))
+    schemes = _schemes(items, window)
+    starts = F.explode(F.sequence(F.lit(1), F.size("words") - F.col("length") + 1))
+    passages = items.withColumn("at", starts).select(_passage("words"), F.col("key").alias("item"))
+    passages = stage(passages.distinct())
+
+    own = _fingerprints(items, schemes).where(F.array_contains("lengths", F.col("length")))
+    known = stage(own.select("fingerprint", F.lit(True).alias("is_hit")).distinct())
+    if known.count() <= _MAX_BROADCAST_FINGERPRINTS:
+        known = F.broadcast(known)
+    # A text's first fingerprint is kept in any case, for it carries the number of words.
+    marked = _fingerprints(_tokenised(texts), schemes).join(known, "fingerprint", "left")
+    kept = marked.where(F.col("is_hit") | F.col("is_first")).drop("fingerprint")
+    hits = stage(kept.withColumn("context", F.when(F.col("is_hit"), F.col("context"))))
+
+    spans = _extended(hits.where("is_hit"))
+    return passages, hits, lookup_join(spans, passages.select("passage").distinct(), ["passage"])
 
 
 def _tokenised(texts: DataFrame) -> DataFrame:
-    """``key`` and ``words``. The generator keeps Spark from repeating the split in filters."""
-    words = words_of(ascii_lower(F.col("text")), _WORD)
-    return texts.select("key", F.explode(F.array(words)).alias("words"))
+    """``key`` and ``words``, if any. The generator keeps Spark from repeating the split."""
+    words = F.explode(F.array(words_of(F.col("text"), _WORD)))
+    return texts.select("key", words.alias("words")).where(F.size("words") > 0)
 
 
-def _length_classes(items: DataFrame, window: int) -> list[tuple[int, int]]:
-    """Ranges of match lengths that are searched together, by winnowing for the shortest.
+def _schemes(items: DataFrame, window: int) -> list[_Scheme]:
+    """Items shorter than the window need denser fingerprints.
 
-    Items shorter than the window need denser fingerprints. Each range spans a factor of two at
-    most, so even items of every length cost only a few passes.
+    One scheme serves lengths up to a factor of two apart, so there are few for any benchmark.
     """
-    lengths = sorted(row["needed"] for row in items.select("needed").distinct().collect())
-    classes = []
+    lengths = sorted(row["length"] for row in items.select("length").distinct().collect())
+    schemes = []
     for length in lengths or [window]:
-        if classes and length <= 2 * classes[-1][0]:
-            classes[-1] = classes[-1][0], length
-        else:
-            classes.append((length, length))
-    return classes
-
+        if not schemes or length > 2 * schemes[-1].lengths[0]:
+            schemes.append(_Scheme([]))
+        schemes[-1].lengths.append(length)
+    return schemes
 
-def _shared_spans(
-    texts: DataFrame, items: DataFrame, shortest: int, longest: int, stage: Stage
-) -> DataFrame:
-    """Word ranges of ``texts`` that match an ``item`` for as many words as it needs."""
-    theirs = stage(
-        _fingerprints(items, shortest, longest).select(
-            "fingerprint",
-            "needed",
-            F.col("key").alias("item"),
-            F.col("before").alias("item_before"),
-            F.col("onward").alias("item_onward"),
-        )
-    )
-    known = theirs.select("fingerprint")
-    if theirs.count() <= _MAX_BROADCAST_FINGERPRINTS:
-        known = F.broadcast(known)
-    hits = _fingerprints(texts, shortest, longest).join(known, "fingerprint", "semi")
-    extended = hits.join(theirs, "fingerprint").select(
-        "key",
-        "item",
-        "needed",
-        (F.col("position") - _agreeing("before", "item_before")).alias("start"),
-        (F.col("position") + _agreeing("onward", "item_onward")).alias("stop"),
-    )
-    return extended.where(F.col("stop") - F.col("start") >= F.col("needed")).drop("needed")
 
+def _fingerprints(texts: DataFrame, schemes: Sequence[_Scheme]) -> DataFrame:
+    """The grams that each scheme selects, and at least one for a text that is too short for it.
 
-def _fingerprints(texts: DataFrame, shortest: int, longest: int) -> DataFrame:
-    """The grams that winnowing selects so that any ``shortest`` words hold one.
-
-    Each comes with its ``position``, the words ``before`` it, nearest first, and those from it
-    ``onward``, as far as a match of ``longest`` words can reach.
+    A gram lies ``before`` words into its ``context``, which is as much as a match could cover and
+    begins at word ``offset`` of the text.
     """
-    gram_words = shortest // 2 + 1
-    width = shortest - gram_words + 1
-    words, grams, at = F.col("words"), F.col("grams"), F.col("at")
-    hashes = F.transform(
-        F.sequence(F.lit(1), F.size(words) - gram_words + 1),
-        lambda start: F.xxhash64(F.slice(words, start, gram_words)),
-    )
-    hashed = texts.where(F.size(words) >= shortest).withColumn("grams", F.explode(F.array(hashes)))
-    windows = hashed.withColumn("at", F.explode(F.sequence(F.lit(0), F.size(grams) - width)))
+    words, hashes, grams, at = map(F.col, ("words", "hashes", "grams", "at"))
+
+    def with_grams(scheme: _Scheme) -> Column:
+        def gram(first: Column, start: Column) -> Column:
+            following = [F.get(hashes, start + n) for n in range(1, scheme.gram_words)]
+            return F.xxhash64(first, *following)
+
+        return F.struct(
+            F.lit(scheme.lengths).alias("lengths"),
+            F.lit(scheme.gram_words).alias("gram_words"),
+            F.lit(scheme.width).alias("width"),
+            F.transform(hashes, gram).alias("grams"),
+        )
+
+    word_hashes = F.transform(words, lambda word: F.xxhash64(ascii_lower(word)))
+    hashed = texts.withColumn("hashes", F.explode(F.array(word_hashes)))
+    hashed = hashed.select(*texts.columns, F.inline(F.array(*map(with_grams, schemes))))
+    last_window = F.greatest(F.size(words) - F.get("lengths", 0), F.lit(0))
+    windows = hashed.withColumn("at", F.explode(F.sequence(F.lit(0), last_window)))
 
     # The leftmost minimum moves only if it has just left the window or a lesser hash has entered.
-    entering = F.get(grams, at + width - 1)
-    if width > 1:
-        staying = [F.get(grams, at + offset) for offset in range(width - 1)]
-        inner = F.least(*staying) if width > 2 else staying[0]
-        windows = windows.where((at == 0) | (F.get(grams, at - 1) <= inner) | (entering < inner))
-        least = F.least(inner, entering)
-    else:
-        least = entering
+    width, highest = F.col("width"), F.lit(2**63 - 1)
+    staying = [F.when(n < width - 1, F.get(grams, at + n)) for n in range(schemes[-1].width)]
+    inner, entering = F.least(highest, *staying), F.get(grams, at + width - 1)
+    moved = windows.where((at == 0) | (F.get(grams, at - 1) <= inner) | (entering < inner))
+
+    least, longest = F.least(inner, entering), F.array_max("lengths")
     position = (at + F.array_position(F.slice(grams, at + 1, width), least) - 1).cast("int")
-    reach = F.least(position, F.lit(longest - gram_words))
-    return windows.select(
+    before = F.least(position, longest - F.col("gram_words"))
+    return moved.select(
         *(name for name in texts.columns if name != "words"),
+        "lengths",
+        "gram_words",
+        F.size(words).alias("n_words"),
+        (at == 0).alias("is_first"),
         least.alias("fingerprint"),
-        position.alias("position"),
-        F.reverse(F.slice(words, position - reach + 1, reach)).alias("before"),
-        F.slice(words, position + 1, longest).alias("onward"),
+        before.alias("before"),
+        (position - before).alias("offset"),
+        F.slice(words, position - before + 1, before + longest).alias("context"),
+    )
+
+
+def _extended(hits: DataFrame) -> DataFrame:
+    """Each ``passage`` of a wanted ``length`` that holds a hit's gram, and its ``start``."""
+    at, length, before = F.col("at"), F.col("length"), F.col("before")
+    spans = hits.withColumn("length", F.explode("lengths"))
+    spans = spans.withColumn(
+        "at", F.explode(F.sequence(before + 1 + F.col("gram_words") - length, before + 1))
+    )
+    return spans.where(at.between(1, F.size("context") - length + 1)).select(
+        "key", (F.col("offset") + at - 1).alias("start"), "length", _passage("context")
     )
 
 
-def _agreeing(ours: str, theirs: str) -> Column:
-    """How many leading words two arrays have in common."""
-    same = F.zip_with(ours, theirs, lambda a, b: F.coalesce(a == b, F.lit(False)))
-    return F.array_position(F.array_append(same, False), False).cast("int") - 1
+def _passage(words: str) -> Column:
+    """As one text, ``length`` words from number ``at`` on, counting from 1."""
+    return ascii_lower(F.array_join(F.slice(words, "at", "length"), " ")).alias("passage")

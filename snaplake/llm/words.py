@@ -32,7 +32,9 @@ def word_count(text: Column, pattern: str = WORD) -> Column:
 
 
 def ascii_lower(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    """Lower only A to Z. On text that is all ASCII, ``lower`` does that many times faster."""
+    by_table = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(by_table)
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:

@@ -4,7 +4,7 @@ import re
 import pytest
 
 from snaplake.llm import decontamination
-from snaplake.llm.decontamination import find_contamination
+from snaplake.llm.decontamination import drop_contaminated, find_contamination
 from snaplake.sources.inputs import small_frame
 from tests.llm.corpus import ascii_lower, in_any_order, odd_texts, prose, texts
 
@@ -67,5 +67,34 @@ def test_tied_hashes_in_repetitive_text(spark, monkeypatch, broadcast_limit):
     assert search(spark, rows, items) == plain_search(rows, items, 10)
 
 
+def test_a_long_run_of_one_word_on_both_sides_takes_linear_work(spark):
+    items = [(n, "echo " * 4000) for n in range(5)]
+    [(_, *found)] = search(spark, [(1, "Echo " * 60_000)], items)
+    assert found == [60_000, 60_000, [*range(60_000)], [*range(5)], True]
+
+
+def test_the_corpus_is_split_once_for_items_of_all_lengths(spark, root, monkeypatch):
+    texts(spark, [(1, prose(1, 30))]).write.parquet(f"{root}/corpus")
+    docs, plans, write = spark.read.parquet(f"{root}/corpus"), [], type(spark.range(0)).write
+
+    def noting_plan(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write.fget(df)
+
+    monkeypatch.setattr(type(docs), "write", property(noting_plan))
+    items = small_frame(spark, [(n, prose(n, n)) for n in range(1, 12)], ITEMS)
+    noting_plan(find_contamination(docs, items))
+    assert sum(plan.count("regexp_extract_all") for plan in plans if "doc_id" in plan) == 1
+
+
+def test_dropping_keeps_exactly_the_rows_without_a_hit(spark):
+    rows, items = odd_texts(), [(1, prose(907, 12)), (2, prose(909, 12)), (3, "ONE")]
+    kept = drop_contaminated(texts(spark, rows), small_frame(spark, items, ITEMS)).collect()
+    assert in_any_order(kept) == in_any_order(
+        row for row in rows if not plain_search([row], items, 10)[0][-1]
+    )
+    assert len(kept) == len(rows) - 4
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     assert search(spark, [(1, "a b")], []) == [(1, 2, 0, [], [], False)]
