@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 from functools import partial
+from typing import get_args
 
 from pyspark.sql import SparkSession
 
@@ -18,9 +19,10 @@ from snaplake.plans.gold import silver_to_gold
 from snaplake.plans.refresh import Lake, Refresh
 from snaplake.plans.silver import CorruptLinesError, bronze_to_silver
 from snaplake.queries.catalog import all_queries
-from snaplake.sources.dated import DatedTable, bronze_table
+from snaplake.sources.dated import DatedTable
 from snaplake.sources.http import FetchPolicy
 from snaplake.sources.inputs import small_frame
+from snaplake.sources.raw import BronzeTable, UnreadableExtractError
 
 # What to do with an extract in which a page failed.
 LANDING = {
@@ -28,6 +30,9 @@ LANDING = {
     "skip": partial(bronze.land_pages, skip_failed=True),
     "withhold": bronze.publish_complete_extracts,
 }
+REJECTIONS = (
+    MissingColumnsError, CorruptLinesError, UnreadableExtractError, bronze.UnlistedLinesError
+)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -37,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"snaplake {args.command}").getOrCreate()
     try:
         args.run(spark, args)
-    except (MissingColumnsError, CorruptLinesError) as rejection:
+    except REJECTIONS as rejection:
         raise SystemExit(f"snaplake {args.command}: {rejection}") from rejection
 
 
@@ -58,7 +63,7 @@ def _pull(spark: SparkSession, args: argparse.Namespace) -> None:
 def _bronze(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land one date's logged pages in Bronze."""
     logs = spark.read.parquet(args.meta), spark.read.parquet(args.responses)
-    LANDING[args.on_failed_page](*logs, args.dest, args.extract_date)
+    LANDING[args.on_failed_page](*logs, args.dest, args.extract_date, unlisted=args.unlisted)
 
 
 def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -78,8 +83,19 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     logs = spark.read.parquet(args.meta), spark.read.parquet(args.responses)
     resume = {"run_id": args.run_id} if args.run_id else {}
     lake = Lake(spark, args.lake, name=args.collection, table=args.table)
-    refresh = Refresh(lake, *logs, land=LANDING[args.on_failed_page], **resume)
-    refresh.run_day(args.extract_date, args.process_date)
+    land = partial(LANDING[args.on_failed_page], unlisted=args.unlisted)
+    Refresh(lake, *logs, land=land, **resume).run_day(args.extract_date, args.process_date)
+
+
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compress the older extracts of Bronze in place."""
+    rewritten = bronze.archive_extracts(BronzeTable(spark, args.table), args.before)
+    print(f"{sum(rewritten.values())} files compressed")
+
+
+def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Complete a table's stopped writes, for the sake of other tools that read its folders."""
+    DatedTable(spark, args.table).recover()
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -95,7 +111,7 @@ def _retain(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print a layer's dates, its columns and the first rows of its newest date."""
-    raw = bronze_table(spark, args.table)
+    raw = BronzeTable(spark, args.table)
     table = raw if raw.dates() else DatedTable(spark, args.table)
     rows = table.latest(args.as_of)
     if table is raw:
@@ -153,6 +169,17 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--table", help="default: <collection>_main")
     for sub in (land, refresh):
         sub.add_argument("--on-failed-page", choices=list(LANDING), default="stop")
+        sub.add_argument(
+            "--unlisted",
+            choices=get_args(bronze.Unlisted),
+            default="refuse",
+            help="what to do if the date holds lines of unknown feeds",
+        )
+
+    archive = command(_archive, "--table")
+    archive.add_argument("--before", type=as_date, help="default: the newest date")
+
+    command(_recover, "--table")
 
     compact = command(_compact, "--table")
     compact.add_argument("--max-rows", type=int, default=maintenance.MAX_ROWS_PER_FILE)

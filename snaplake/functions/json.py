@@ -4,8 +4,12 @@ Spark's parsers stop after the first value and forgive whatever follows it, so a
 two pages glued together would pass as its first. Here the text is parsed inside an envelope,
 which only closes properly if the text is exactly one JSON value. The envelope's two keys are
 random, so no text can close it early or add to it unnoticed.
+
+They also pass a fraction through a double, which respells and rounds it. :func:`page` therefore
+hands such numbers to the parser as strings, in the few pages where a text field holds one.
 """
 
+import re
 import secrets
 from collections.abc import Iterable, Sequence
 
@@ -37,9 +41,11 @@ _ESCAPE = r"(?=\\)(?i:(\\ud[89ab]..\\ud[c-f]..|\\u(?!00[0-7]|d[89a-f]))|(\\\\?))
 _OPENING, _CLOSING, _NUMBER_MARK = (secrets.token_hex(12) for _ in range(3))
 # Group 1 runs from the last match over strings and integers, group 2 is a number beyond those.
 _NEXT_FRACTION = (
-    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]++(?![.eE]))*+)'
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?[0-9]++(?![.eE]))*+)'
     r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=[ \t\r\n]*+[,\]}])"
 )
+# After a key: a value that is, or may hold, a number that the parser would respell.
+_FRAGILE_VALUE = r"(?=[ \t\r\n]*+:[ \t\r\n]*+(?:[\[{]|-0|-?[0-9]++[.eE]))"
 
 # Reads an object as it is: every key, with its string or else its JSON text.
 ANY_OBJECT = MapType(StringType(), StringType())
@@ -56,13 +62,31 @@ def parsed(text: Column, value_type: DataType) -> Column:
     return let(box, lambda opened: F.when(_is_intact(opened), opened.content[_OPENING]))
 
 
-def page(text: Column, object_type: DataType) -> Column:
-    """The objects of a page, which is a JSON array of objects and may be empty; else null."""
+def page(text: Column, object_type: DataType, exact: Sequence[str] | None = None) -> Column:
+    """The objects of a page, which is a JSON array of objects and may be empty; else null.
+
+    ``object_type`` is :func:`text_fields` or ``ANY_OBJECT``. Under the keys in ``exact``, by
+    default all, numbers keep their spelling at any depth. The text is parsed once in any case.
+    """
+    if exact is None and isinstance(object_type, StructType):
+        exact = object_type.names
+
+    def objects_in(source: Column, finish=lambda objects: objects) -> Column:
+        def if_all_objects(objects: Column) -> Column:
+            return F.when(~F.exists(objects, lambda element: element.isNull()), finish(objects))
+
+        return let(parsed(source, ArrayType(object_type)), if_all_objects)
 
-    def if_all_objects(objects: Column) -> Column:
-        return F.when(~F.exists(objects, lambda element: element.isNull()), objects)
+    def carefully(is_fragile: Column) -> Column:
+        def finish(objects: Column) -> Column:
+            mended = _restored_objects(objects, object_type)
+            return F.when(is_fragile, mended).otherwise(objects)
 
-    return let(parsed(text, ArrayType(object_type)), if_all_objects)
+        return objects_in(F.when(is_fragile, with_kept_numbers(text)).otherwise(text), finish)
+
+    if exact is not None and not exact:
+        return objects_in(text)
+    return let(_has_fragile_value(text, exact), carefully)
 
 
 def is_json(text: Column) -> Column:
@@ -95,22 +119,9 @@ def converted(text: Column, data_type: DataType) -> Column:
     return text.try_cast(data_type)
 
 
-def with_kept_numbers(text: Column, rounded_keys: Sequence[str] = ()) -> Column:
-    """JSON whose fractions survive being read as text; :func:`restored` gives back their digits.
-
-    Spark passes a fraction through a double, which respells and rounds it, so each is wrapped in
-    a marked string. A text with fractions only under ``rounded_keys`` is left as it is.
-    """
-    exempt = "".join(rf'(?<!"\Q{key}\E": ?-?[0-9]{{1,9}}[.eE])' for key in rounded_keys)
-    has_fraction = text.rlike(r"[:,\[][ \t\r\n]*+-?[0-9]++[.eE]" + exempt)
-    wrapped = F.regexp_replace(text, _NEXT_FRACTION, f'$1"{_NUMBER_MARK}$2{_NUMBER_MARK}"')
-    return F.when(has_fraction, wrapped).otherwise(text)
-
-
-def restored(value: Column) -> Column:
-    """A value's text as it was before :func:`with_kept_numbers`."""
-    bare = F.regexp_replace(value, f'"?{_NUMBER_MARK}([^"]+?){_NUMBER_MARK}"?', "$1")
-    return F.when(value.contains(_NUMBER_MARK), bare).otherwise(value)
+def with_kept_numbers(text: Column) -> Column:
+    """JSON in which each number that the parser would respell is wrapped in a marked string."""
+    return F.regexp_replace(text, _NEXT_FRACTION, f'$1"{_NUMBER_MARK}$2{_NUMBER_MARK}"')
 
 
 def without_repeats(record: Column) -> Column:
@@ -167,6 +178,35 @@ def one_line(text: Column) -> Column:
     return F.coalesce(F.when(text.contains("\\u"), decoded), joined)
 
 
+def _has_fragile_value(text: Column, keys: Sequence[str] | None) -> Column:
+    """True at least if one of the keys has such a value. An escaped key may be any of them."""
+    if keys is None:
+        return text.rlike(f'"{_FRAGILE_VALUE}')
+    one_of_them = "|".join(f'(?<="{re.escape(key)}")' for key in keys)
+    escaped = text.contains("\\") & text.rlike(rf'\\[^"\\]*+"{_FRAGILE_VALUE}')
+    return text.rlike(f'"{_FRAGILE_VALUE}(?:{one_of_them})') | escaped
+
+
+def _restored_objects(objects: Column, object_type: DataType) -> Column:
+    """Objects with their values' text as it was before :func:`with_kept_numbers`."""
+
+    def restored(value: Column) -> Column:
+        bare = F.regexp_replace(value, f'"?{_NUMBER_MARK}([^"]+?){_NUMBER_MARK}"?', "$1")
+        return F.when(value.contains(_NUMBER_MARK), bare).otherwise(value)
+
+    if isinstance(object_type, MapType):
+        return F.transform(objects, lambda it: F.transform_values(it, lambda _, v: restored(v)))
+
+    # Keys that differ only in case cannot be selected, so the fields go by their position.
+    places = [f"f{number}" for number in range(len(object_type))]
+    numbered = objects.cast(ArrayType(text_fields(places)))
+    as_array = F.expr(f"it -> array({', '.join(f'it.{place}' for place in places)})")
+    as_struct = F.expr(f"it -> struct({', '.join(f'it[{n}]' for n in range(len(places)))})")
+    values = F.call_function("transform", numbered, as_array)
+    values = F.transform(values, lambda record: F.transform(record, restored))
+    return F.call_function("transform", values, as_struct).cast(ArrayType(object_type))
+
+
 def _enveloped(text: Column, value_type: DataType) -> Column:
     envelope = StructType().add("content", MapType(StringType(), value_type))
     head, tail = f'{{"content":{{"{_OPENING}":', f',"{_CLOSING}":null}}}}'

@@ -12,13 +12,14 @@ from snaplake.collection import Collection
 from snaplake.functions import json
 from snaplake.functions.columns import ceil_div
 from snaplake.functions.text import null_if_empty
-from snaplake.operators.records import with_costly, with_page
+from snaplake.operators.records import keys_in, with_costly, with_page
 from snaplake.operators.skew import count_up, lookup_join
 from snaplake.sources.files import staged
 
 EXTRACT = ["extract_date", "feed_id"]
 PAGE = [*EXTRACT, "page"]
 REQUEST = [*PAGE, "attempt"]
+CONTENT_FACTS = ["first_id", "last_id", "keys", "body_bytes"]
 HTTP_OK = 200
 
 
@@ -75,6 +76,26 @@ def with_contents(responses: DataFrame, id_field: str = "id") -> DataFrame:
     ).drop("objects")
 
 
+def with_page_facts(responses: DataFrame, id_field: str = "id") -> DataFrame:
+    """Add ``record_count``, null if the request failed, and the ``CONTENT_FACTS``, from one parse."""
+
+    def id_at(index: int) -> Column:
+        record = F.try_element_at("objects", F.lit(index))
+        return F.try_element_at(
+            F.map_values(F.map_filter(record, lambda key, _: key == id_field)), F.lit(-1)
+        )
+
+    facts = {
+        "record_count": F.array_size("objects"),
+        "first_id": id_at(1),
+        "last_id": id_at(-1),
+        "keys": keys_in(F.col("objects")),
+        "body_bytes": F.octet_length("body").cast("long"),
+    }
+    pages = with_page(responses, json.ANY_OBJECT, _body_if_ok(), exact=[id_field])
+    return pages.withColumns(facts).drop("objects")
+
+
 def page_answers(attempts: DataFrame, *columns: str, retries: bool) -> DataFrame:
     """Per requested page, the ``attempt`` that counts, its ``record_count`` and ``columns``.
 

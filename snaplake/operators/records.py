@@ -1,7 +1,6 @@
 """From lines of JSON to pages, and from pages to typed records."""
 
-import zlib
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +8,7 @@ from pyspark.sql.types import DataType, DoubleType, StructType
 
 from snaplake.functions import json
 from snaplake.functions.columns import named, names_where
-
-# Column metadata naming the JSON key that an extra column was read from.
-SOURCE_KEY = "source_key"
+from snaplake.sources.evolving import SOURCE_KEY
 
 
 def with_costly(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -22,10 +19,21 @@ def with_costly(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, F.explode(F.array(value)))
 
 
-def with_page(df: DataFrame, object_type: DataType, text: Column | None = None) -> DataFrame:
+def with_page(
+    df: DataFrame,
+    object_type: DataType,
+    text: Column | None = None,
+    exact: Sequence[str] | None = None,
+) -> DataFrame:
     """Add the ``objects`` of ``text`` (the column ``line`` by default); null if it is no page."""
     text = F.col("line") if text is None else text
-    return with_costly(df, "objects", json.page(text, object_type))
+    return with_costly(df, "objects", json.page(text, object_type, exact))
+
+
+def keys_in(objects: Column) -> Column:
+    """The distinct keys of a page that was read as ``ANY_OBJECT``."""
+    key_lists = F.array_distinct(F.transform(objects, lambda record: F.map_keys(record)))
+    return F.array_distinct(F.flatten(key_lists))
 
 
 def is_corrupt(objects: Column) -> Column:
@@ -53,50 +61,29 @@ def records(
     """
     extra_columns = extra_columns or {}
     keys = [*schema.names, *extra_columns]
-    doubles = [field.name for field in schema if field.dataType == DoubleType()]
-    text = json.with_kept_numbers(F.col("line"), [key for key in doubles if key.isidentifier()])
-    objects = json.page(text, json.text_fields(keys))
+    doubles = {field.name for field in schema if field.dataType == DoubleType()}
+    line = F.col("line")
+    objects = json.page(line, json.text_fields(keys), [key for key in keys if key not in doubles])
     if keep_corrupt:
-        no_record = F.when(~json.is_blank_line(F.col("line")), F.array(F.lit(None)))
-        objects = F.coalesce(objects, no_record)
+        objects = F.coalesce(objects, F.when(~json.is_blank_line(line), F.array(F.lit(None))))
 
     carried, rest = [name for name in lines.columns if name != "line"], []
     if other_keys:
-        lines = with_costly(lines, "_objects", json.page(text, json.ANY_OBJECT))
+        lines = with_costly(lines, "_objects", json.page(line, json.ANY_OBJECT))
         whole = json.without_repeats(F.get("_objects", F.col(position)))
-        unnamed = F.map_filter(whole, lambda key, _: ~key.isin(keys))
-        rest = [F.transform_values(unnamed, lambda _, it: json.restored(it)).alias(other_keys)]
+        rest = [F.map_filter(whole, lambda key, _: ~key.isin(keys)).alias(other_keys)]
     rows = lines.select("*", F.posexplode(objects).alias(position, "_record"))
 
     # The cast renames by position, because keys that differ only in case cannot be selected.
-    names = [*schema.names, *extra_columns.values()]
-    sources = [None] * len(schema) + [{SOURCE_KEY: key} for key in extra_columns]
-    rows = rows.withColumn("_record", F.col("_record").cast(json.text_fields(names)))
-    values = [
-        json.restored(F.col("_record")[name]).alias(name, metadata=source)
-        for name, source in zip(names, sources)
-    ]
+    columns = json.text_fields(schema.names)
+    for key, name in extra_columns.items():
+        columns.add(name, "string", metadata={SOURCE_KEY: key})
+    rows = rows.withColumn("_record", F.col("_record").cast(columns))
     place = F.when(F.col("_record").isNotNull(), F.col(position)).alias(position)
-    rows = rows.select(*carried, place, *values, *rest)
+    rows = rows.select(*carried, place, "_record.*", *rest)
     return conform(rows, schema, flag_bad_values=flag_bad_values)
 
 
-def extra_column_names(
-    keys: Iterable[str], taken: Iterable[str], came_first: Callable[[str], bool] = lambda key: True
-) -> dict[str, str]:
-    """A column name for each further key.
-
-    A key keeps its spelling unless it is empty or, ignoring case as Spark does, clashes with a
-    ``taken`` name or with a key that ``came_first``. It then gets a suffix derived from it.
-    """
-    used, names = {name.lower() for name in [*taken, ""]}, {}
-    for key in sorted(keys):
-        is_free = key.lower() not in used and came_first(key)
-        names[key] = key if is_free else f"{key}_{zlib.crc32(key.encode()):08x}"
-        used.add(names[key].lower())
-    return names
-
-
 def conform(df: DataFrame, schema: StructType, *, flag_bad_values: bool = False) -> DataFrame:
     """Bring the declared columns to their declared types, keeping the others as they are.
 

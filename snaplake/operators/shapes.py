@@ -12,7 +12,7 @@ from snaplake.functions import json
 from snaplake.functions.columns import let
 from snaplake.operators.pagination import EXTRACT
 from snaplake.operators.ranking import top_per_group
-from snaplake.operators.records import is_corrupt
+from snaplake.operators.records import is_corrupt, keys_in
 from snaplake.sources.files import staged
 
 KINDS = ("array", "boolean", "number", "object", "string")
@@ -20,65 +20,69 @@ KINDS = ("array", "boolean", "number", "object", "string")
 
 @dataclasses.dataclass
 class ExtractProfile:
-    """What one date's lines hold. ``keys`` may be a selection, and then ``has_more_keys``."""
+    """What one date's lines hold. ``keys``, commonest first, are all unless ``has_more_keys``."""
 
     records: int = 0
     corrupt_lines: int = 0
-    keys: set[str] = dataclasses.field(default_factory=set)
+    keys: list[str] = dataclasses.field(default_factory=list)
     has_more_keys: bool = False
 
 
-def _key_counts(lines: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group, how many ``lines`` have each ``key``. The null key holds the group's totals."""
+def line_summaries(lines: DataFrame, by: Sequence[str] = ("extract_date",)) -> DataFrame:
+    """Each line's ``record_count``, its distinct ``keys``, and whether it is ``corrupt``."""
 
     def summary(objects: Column) -> Column:
-        key_lists = F.array_distinct(F.transform(objects, lambda record: F.map_keys(record)))
         return F.struct(
-            F.coalesce(F.array_size(objects), F.lit(0)).alias("records"),
+            F.coalesce(F.array_size(objects), F.lit(0)).alias("record_count"),
             is_corrupt(objects).alias("corrupt"),
-            F.array_distinct(F.flatten(key_lists)).alias("keys"),
+            keys_in(objects).alias("keys"),
         )
 
-    summaries = F.array(let(json.page(F.col("line"), json.ANY_OBJECT), summary))
+    objects = json.page(F.col("line"), json.ANY_OBJECT, exact=())
+    return lines.select(*by, F.inline(F.array(let(objects, summary))))
+
+
+def _key_counts(summaries: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group, how many ``lines`` have each ``key``. The null key holds the group's totals."""
     keys = F.array_prepend(F.coalesce("keys", F.array()), F.lit(None))
-    per_line = lines.select(*by, F.inline(summaries)).withColumn("key", F.explode(keys))
     once_per_line = F.col("key").isNull()
-    return per_line.groupBy(*by, "key").agg(
+    return summaries.withColumn("key", F.explode(keys)).groupBy(*by, "key").agg(
         F.count("*").alias("lines"),
-        F.sum(F.when(once_per_line, F.col("records")).otherwise(0)).alias("records"),
+        F.sum(F.when(once_per_line, F.col("record_count")).otherwise(0)).alias("records"),
         F.count_if(once_per_line & F.col("corrupt")).alias("corrupt_lines"),
     )
 
 
 def extract_profiles(
-    lines: DataFrame, dates: Sequence[date], declared: Sequence[str], further: int
+    summaries: DataFrame, dates: Sequence[date], known: Sequence[str], further: int
 ) -> dict[date, ExtractProfile]:
-    """Profile the given extract dates in one pass.
+    """Profile the given extract dates in one pass over their :func:`line_summaries`.
 
-    Of each date's keys, only the ``declared`` ones and the ``further`` commonest others leave the
+    Of each date's keys, only the ``known`` ones and the ``further`` commonest others leave the
     cluster, however many it has.
     """
     profiles = {day: ExtractProfile() for day in dates}
-    wanted = lines.where(F.col("extract_date").isin(list(profiles)))
-    # Each declared key is a group of its own, and so always among the first.
-    group = F.when(F.col("key").isin(list(declared)), F.col("key"))
-    counts = _key_counts(wanted, ["extract_date"]).withColumn("declared", group)
+    wanted = summaries.where(F.col("extract_date").isin(list(profiles)))
+    # Each known key is a group of its own, and so always among the first.
+    group = F.when(F.col("key").isin(list(known)), F.col("key"))
+    counts = _key_counts(wanted, ["extract_date"]).withColumn("known", group)
     order_by = [F.desc("lines"), F.asc_nulls_first("key")]
-    for row in top_per_group(counts, ["extract_date", "declared"], order_by, further + 2).collect():
+    leading = top_per_group(counts, ["extract_date", "known"], order_by, further + 2).collect()
+    for row in sorted(leading, key=lambda row: (-row.lines, row.key or "")):
         profile = profiles[row.extract_date]
         if row.key is None:
             profile.records, profile.corrupt_lines = row.records, row.corrupt_lines
         elif row.position > further + 1:
             profile.has_more_keys = True
         else:
-            profile.keys.add(row.key)
+            profile.keys.append(row.key)
     return profiles
 
 
 def column_check_report(lines: DataFrame, required: Sequence[str]) -> DataFrame:
     """Per extract, the required keys that no record has and the further keys that some have."""
     extracts = (
-        _key_counts(lines, EXTRACT)
+        _key_counts(line_summaries(lines, EXTRACT), EXTRACT)
         .groupBy(*EXTRACT)
         .agg(F.sum("records").alias("record_count"), F.collect_list("key").alias("keys"))
     )
@@ -99,7 +103,7 @@ def _values(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     A record without keys gives one row of nulls, and ``is_first`` marks one row per record. Of
     a key that a record repeats, the last value counts.
     """
-    page = json.page(json.with_marked_strings(F.col("line")), json.ANY_OBJECT)
+    page = json.page(json.with_marked_strings(F.col("line")), json.ANY_OBJECT, exact=())
     objects = lines.select(*by, F.explode(F.transform(page, json.without_repeats)).alias("record"))
     return objects.select(*by, F.posexplode_outer("record")).select(
         *by,

@@ -1,19 +1,35 @@
-"""API responses to Bronze: one folder per extract date, one JSON page per line."""
+"""API responses to Bronze: one folder per extract date, one JSON page per line.
+
+Bodies are parsed once and stored once. A rerun rewrites only the files that hold the feeds which
+it replaces.
+"""
 
 from datetime import date
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snaplake.collection import BREWERIES, Collection
+from snaplake.concurrency import for_each
+from snaplake.functions import json
 from snaplake.functions.dates import as_date
 from snaplake.operators import pagination
-from snaplake.operators.pagination import EXTRACT
+from snaplake.operators.pagination import CONTENT_FACTS, EXTRACT, HTTP_OK, PAGE, REQUEST
+from snaplake.operators.records import with_page
 from snaplake.operators.skew import lookup_join
 from snaplake.operators.snapshots import at_date, distinct_dates
-from snaplake.sources.dated import DatedTable, bronze_table
+from snaplake.sources.dated import DatedTable
 from snaplake.sources.files import staged
+from snaplake.sources.raw import BronzeTable
+
+# What a landing does about a date's lines whose feed is unknown.
+Unlisted = Literal["refuse", "keep", "replace"]
+
+
+class UnlistedLinesError(ValueError):
+    """A date holds lines of unknown origin, which a landing might either double or lose."""
 
 
 def page_table(spark: SparkSession, root: str) -> DatedTable:
@@ -30,21 +46,21 @@ def land_pages(
     collection: Collection = BREWERIES,
     *,
     skip_failed: bool = False,
+    unlisted: Unlisted = "refuse",
 ) -> DataFrame:
     """Land each feed's pages up to the first that is missing, failed or empty.
 
     Only a page's first attempt counts. With ``skip_failed`` the good pages after a gap are
     landed too. Every date of the logs is landed unless ``extract_date`` names one. A rerun
     replaces a feed's extract unless it breaks off with fewer pages than were landed before.
+    A date with ``unlisted`` lines, which were stored in another way, is refused by default.
 
     Returns one row per landed line, with its ``record_count``, ``first_id`` and ``last_id``.
     """
     meta, responses = _of_date(meta, extract_date), _of_date(responses, extract_date)
     totals = pagination.extract_totals(meta, collection.page_size)
-    attempts = pagination.with_contents(responses, collection.id_field).withColumns(
-        {"first_id": F.get("ids", 0), "last_id": F.try_element_at("ids", F.lit(-1))}
-    )
-    answers = staged(pagination.page_answers(attempts, "first_id", "last_id", retries=False))
+    attempts = pagination.with_page_facts(responses, collection.id_field)
+    answers = staged(pagination.page_answers(attempts, *CONTENT_FACTS, retries=False))
     walks = pagination.walk(totals, answers)
     if skip_failed:
         landed = pagination.due_only(answers.where(F.col("record_count") > 0), totals)
@@ -53,13 +69,12 @@ def land_pages(
     landed = staged(landed)
 
     dates = [as_date(extract_date)] if extract_date else distinct_dates(meta, "extract_date")
-    store = _page_store(meta.sparkSession, destination)
-    replaced = landed.select(*EXTRACT).distinct()
-    if not set(dates).isdisjoint(store.dates()):
-        replaced = staged(_not_set_back(walks, landed, store.read(dates)))
-        landed = staged(landed.join(replaced, EXTRACT, "semi"))
-    _replace_extracts(destination, dates, replaced, pagination.with_line(landed, responses))
-    return landed.drop("attempt")
+    bronze, replaced = BronzeTable(meta.sparkSession, destination), landed.select(*EXTRACT)
+    if not set(dates).isdisjoint(bronze.dates()):
+        replaced = staged(_not_set_back(walks, landed, bronze.manifest(dates)))
+        landed = staged(lookup_join(landed, replaced, EXTRACT))
+    _replace_extracts(bronze, dates, replaced, landed, responses, unlisted)
+    return landed.select(*PAGE, "record_count", "first_id", "last_id")
 
 
 def publish_complete_extracts(
@@ -68,16 +83,19 @@ def publish_complete_extracts(
     destination: str,
     extract_date: date | str | None = None,
     collection: Collection = BREWERIES,
+    *,
+    unlisted: Unlisted = "refuse",
 ) -> DataFrame:
     """Land only the extracts whose every page was answered, at whichever attempt.
 
-    A feed whose pull fails keeps what was published for it earlier.
+    A feed whose pull fails keeps what was published for it earlier. ``unlisted`` is as in
+    :func:`land_pages`.
 
     Returns each extract's ``outcome``, ``failed_page``, ``pages_landed`` and ``records_landed``.
     """
     meta, responses = _of_date(meta, extract_date), _of_date(responses, extract_date)
-    attempts = pagination.with_contents(responses, collection.id_field)
-    answers = staged(pagination.page_answers(attempts, retries=True))
+    attempts = pagination.with_page_facts(responses, collection.id_field)
+    answers = staged(pagination.page_answers(attempts, *CONTENT_FACTS, retries=True))
     walks = pagination.walk(pagination.extract_totals(meta, collection.page_size), answers)
     reason, last_page = F.col("stop_reason"), F.col("last_page")
     failed = reason.isin("missing", "failed")
@@ -90,10 +108,11 @@ def publish_complete_extracts(
             F.when(failed, 0).otherwise(last_page).alias("last_page"),
         )
     )
-    pages = pagination.walked_pages(outcomes, answers)
+    pages = staged(pagination.walked_pages(outcomes, answers))
     published = outcomes.where(F.col("outcome") == "published").select(*EXTRACT)
     dates = distinct_dates(published, "extract_date")
-    _replace_extracts(destination, dates, published, pagination.with_line(pages, responses))
+    bronze = BronzeTable(meta.sparkSession, destination)
+    _replace_extracts(bronze, dates, published, pages, responses, unlisted)
 
     sizes = pages.groupBy(*EXTRACT).agg(F.sum("record_count").alias("records_landed"))
     return (
@@ -103,9 +122,36 @@ def publish_complete_extracts(
     )
 
 
-def _page_store(spark: SparkSession, destination: str) -> DatedTable:
-    """A line of Bronze does not say which feed it came from, so the pages are also kept here."""
-    return page_table(spark, f"{destination}/_pages")
+def archive_extracts(bronze: BronzeTable, before: date | str | None = None) -> dict[date, int]:
+    """Leave only gzip files in the dates ``before`` one, by default before the newest with lines.
+
+    Each date is committed on its own, so a restart goes on with those that are still plain, and
+    archiving again changes nothing. Returns how many files were rewritten of each date.
+    """
+    limit = (bronze.latest_date() or date.min) if before is None else as_date(before)
+    older = [day for day in bronze.dates() if day < limit]
+    return dict(zip(older, for_each(bronze.spark, older, bronze.compress)))
+
+
+def storage_report(bronze: BronzeTable, id_field: str = "id") -> DataFrame:
+    """Per date and ``compression``: lines, their uncompressed bytes, records and distinct ids."""
+    ending = F.substring_index(F.input_file_name(), ".", -1)
+    compression = F.when(ending == "json", "plain").when(ending == "gz", "gzip").otherwise(ending)
+    lines = bronze.read().withColumn("compression", compression)
+    group = ["extract_date", "compression"]
+    records = with_page(lines, json.text_fields([id_field])).select(
+        *group,
+        F.octet_length("line").alias("bytes"),
+        F.posexplode_outer(F.col("objects")[id_field]).alias("pos", "id"),
+    )
+    opens_line = F.coalesce("pos", F.lit(0)) == 0
+    per_id = records.groupBy(*group, "id").agg(
+        F.count_if(opens_line).alias("line_count"),
+        F.sum(F.when(opens_line, F.col("bytes"))).alias("text_bytes"),
+        F.count("pos").alias("record_count"),
+    )
+    totals = [F.sum(name).alias(name) for name in ("line_count", "text_bytes", "record_count")]
+    return per_id.groupBy(*group).agg(*totals, F.count("id").alias("id_count"))
 
 
 def _not_set_back(walks: DataFrame, landed: DataFrame, stored: DataFrame) -> DataFrame:
@@ -117,19 +163,34 @@ def _not_set_back(walks: DataFrame, landed: DataFrame, stored: DataFrame) -> Dat
 
 
 def _replace_extracts(
-    destination: str, dates: list[date], extracts: DataFrame, lines: DataFrame
+    bronze: BronzeTable,
+    dates: list[date],
+    extracts: DataFrame,
+    pages: DataFrame,
+    responses: DataFrame,
+    unlisted: Unlisted,
 ) -> None:
-    """Make ``lines`` the pages of these ``extracts``, leaving the dates' other feeds alone."""
-    spark = lines.sparkSession
-    store = _page_store(spark, destination)
-    if not set(dates).isdisjoint(store.dates()):
-        marked = extracts.withColumn("replaced", F.lit(True))
-        earlier = lookup_join(store.read(dates), marked, EXTRACT, "left")
-        lines = earlier.where(F.isnull("replaced")).drop("replaced").unionByName(lines)
-    store.replace(lines, dates)
-    if landed := sorted(set(dates).intersection(store.dates())):
-        all_lines = store.read(landed).select("extract_date", "line")
-        bronze_table(spark, destination).replace(all_lines, landed)
+    """Make ``pages`` the pages of these ``extracts``, leaving the dates' other feeds alone."""
+    bodies = responses.where(F.col("status") == HTTP_OK).select(*REQUEST, "body")
+    stored, leaving = sorted(set(dates).intersection(bronze.dates())), {}
+    for day in stored if unlisted != "keep" else []:
+        leaving[day] = bronze.unlisted(day)
+        if leaving[day] and unlisted != "replace":
+            raise UnlistedLinesError(
+                f"{bronze.folder(day)} holds lines of unknown feeds; say whether to keep or "
+                "replace them"
+            )
+
+    outdated = lookup_join(bronze.manifest(stored), extracts, EXTRACT) if stored else None
+    for day, names in (bronze.files_holding(outdated) if stored else {}).items():
+        # The other pages of these files are landed again. Having no attempt, they cannot be
+        # mistaken for the responses to the same requests.
+        others = staged(bronze.pages_in(day, names).join(outdated, PAGE, "anti"))
+        others = others.withColumn("attempt", F.lit(None))
+        pages = pages.unionByName(others.select(pages.columns))
+        bodies = bodies.union(others.select(*REQUEST, "line"))
+        leaving[day] = leaving.get(day, []) + names
+    bronze.land(pages, bodies, leaving)
 
 
 def _of_date(log: DataFrame, extract_date: date | str | None) -> DataFrame:

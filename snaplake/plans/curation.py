@@ -19,17 +19,18 @@ def quality_gate(history: DataFrame, destination: str) -> tuple[DatedTable, Date
     """Split every snapshot into its passing rows and the others, which keep their violations.
 
     The two tables lie under ``verdict=passed`` and ``verdict=quarantined``, so that one pass
-    writes both. Every date of ``history`` is replaced in both.
+    writes both. Every date of ``history`` is replaced in both, by one commit.
     """
     spark, dates = history.sparkSession, distinct_dates(history)
     checked = with_violations(history)
-    passed = DatedTable(spark, f"{destination}/verdict=passed", schema=history.schema)
-    quarantine = DatedTable(spark, f"{destination}/verdict=quarantined", schema=checked.schema)
+    passed, quarantine = (
+        DatedTable(spark, f"{destination}/verdict={name}", schema=schema, commit_root=destination)
+        for name, schema in (("passed", history.schema), ("quarantined", checked.schema))
+    )
     verdict = F.when(F.col("violations") == "", "passed").otherwise("quarantined")
-    writer = checked.withColumn("verdict", verdict).write.partitionBy("verdict", PROCESS_DATE)
-    with (
-        passed.emptying_unwritten(dates, checked.schema),
-        quarantine.emptying_unwritten(dates, checked.schema),
-    ):
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(destination)
+    judged = checked.withColumn("verdict", verdict).dropna(subset=PROCESS_DATE)
+    with passed.writing() as write:
+        judged.write.partitionBy("verdict", PROCESS_DATE).parquet(write.new(destination))
+        passed.supersede(write, dates, checked.schema)
+        quarantine.supersede(write, dates, checked.schema)
     return passed, quarantine

@@ -46,7 +46,7 @@ class InterruptedRefresh(Refresh):
         if extract_date != self.in_silver_of:
             return super()._silver(extract_date, day)
         loader = SilverLoader(_BreakingTable(**vars(self.lake.silver)), self.lake.collection)
-        loader.load(self.lake.bronze.read([extract_date]), extract_date, day)
+        loader.load_extract(self.lake.bronze, extract_date, day)
 
     def _gold(self, extract_date: date, day: date) -> None:
         if extract_date == self.before_gold_of:

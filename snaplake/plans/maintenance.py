@@ -43,17 +43,15 @@ def compact(
     if not due:
         return
 
-    def pack(rows: DataFrame) -> DataFrame:
-        earlier = Window.partitionBy(day).orderBy("_file")
-        first_number = F.sum("rows").over(earlier) - F.col("rows")
-        offsets = file_sizes(rows, day).select(day, "_file", first_number.alias("_offset"))
-        origin = {"_file": F.input_file_name(), "_row": F.col("_metadata.row_index")}
-        target = floor_div(F.col("_offset") + F.col("_row"), max_rows)
-        numbered = rows.withColumns(origin).join(files.staged(offsets), [day, "_file"])
-        return numbered.repartition(day, target).drop("_file", "_row", "_offset")
-
-    # Only rows that are read back from files have a place in them, as they are in a replacement.
-    table.replace(table.read(due, all_columns=True), due, pack, maxRecordsPerFile=max_rows)
+    rows = table.read_as_stored(due)
+    earlier = Window.partitionBy(day).orderBy("_file")
+    first_number = F.sum("rows").over(earlier) - F.col("rows")
+    offsets = file_sizes(rows, day).select(day, "_file", first_number.alias("_offset"))
+    origin = {"_file": F.input_file_name(), "_row": F.col("_metadata.row_index")}
+    target = floor_div(F.col("_offset") + F.col("_row"), max_rows)
+    numbered = rows.withColumns(origin).join(files.staged(offsets), [day, "_file"])
+    packed = numbered.repartition(day, target).drop("_file", "_row", "_offset")
+    table.replace(packed, due, maxRecordsPerFile=max_rows)
 
 
 def apply_retention(table: DatedTable, archive: str, recent_days: int = 7) -> DataFrame:

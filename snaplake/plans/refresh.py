@@ -22,7 +22,9 @@ from snaplake.plans.bronze import land_pages
 from snaplake.plans.gold import gold_table, silver_to_gold
 from snaplake.plans.silver import SilverLoader, silver_table
 from snaplake.sources import files
-from snaplake.sources.dated import DatedTable, bronze_table, unbroken_line
+from snaplake.sources.dated import DatedTable
+from snaplake.sources.evolving import EvolvingTable
+from snaplake.sources.raw import BronzeTable
 
 log = logging.getLogger(__name__)
 
@@ -50,12 +52,12 @@ class Lake:
                 _require_folder_name(name)
 
     @property
-    def bronze(self) -> DatedTable:
+    def bronze(self) -> BronzeTable:
         folder = f"Bronze/{self.name}" if self.name else "bronze"
-        return bronze_table(self.spark, f"{self.root}/{folder}")
+        return BronzeTable(self.spark, f"{self.root}/{folder}")
 
     @property
-    def silver(self) -> DatedTable:
+    def silver(self) -> EvolvingTable:
         return silver_table(self.spark, self._table_folder("Silver"), self.collection)
 
     @property
@@ -69,7 +71,7 @@ class Lake:
 
     def load_silver(self, extract_date: date, process_date: date) -> None:
         loader = SilverLoader(self.silver, self.collection)
-        loader.load(self.bronze.read([extract_date]), extract_date, process_date)
+        loader.load_extract(self.bronze, extract_date, process_date)
 
     def publish_gold(self, process_date: date) -> None:
         silver_to_gold(self.spark, self.silver.root, self.gold.root, process_date, self.collection)
@@ -82,7 +84,7 @@ class Lake:
         An extract that lacks a required column raises ``MissingColumnsError`` and stays in Bronze.
         """
         extract_date, process_date = as_date(extract_date), as_date(process_date)
-        self.bronze.replace_date(lines.select(unbroken_line()), extract_date)
+        self.bronze.replace_date(lines.select("line"), extract_date)
         self.load_silver(extract_date, process_date)
         self.publish_gold(process_date)
 

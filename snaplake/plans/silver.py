@@ -1,12 +1,10 @@
 """Bronze to Silver: one typed Parquet snapshot per process date.
 
-The declared fields have the same types on every date. Further keys are carried as JSON text,
-so they cannot clash in type from one day to the next either: a date's commonest ones as columns,
-and any beyond those in the map ``further_keys``.
+The declared fields have the same types on every date. All further keys are carried too, in the
+way that :mod:`snaplake.sources.evolving` describes.
 """
 
 import dataclasses
-import hashlib
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
@@ -18,24 +16,22 @@ from pyspark.sql.types import StructType
 
 from snaplake.collection import BREWERIES, Collection
 from snaplake.concurrency import for_each
-from snaplake.functions.columns import named
 from snaplake.functions.dates import EXTRACT_LAG, as_date, date_literal, iso_date
 from snaplake.operators.column_check import MissingColumnsError, require_names
 from snaplake.operators.lines import LINE, unsound_lines
-from snaplake.operators.records import SOURCE_KEY, extra_column_names, records
-from snaplake.operators.shapes import ExtractProfile, extract_profiles
-from snaplake.operators.snapshots import PROCESS_DATE, at_date, distinct_dates
-from snaplake.sources import files
-from snaplake.sources.dated import DatedTable, bronze_table
+from snaplake.operators.records import records
+from snaplake.operators.shapes import ExtractProfile, extract_profiles, line_summaries
+from snaplake.operators.snapshots import PROCESS_DATE, distinct_dates
+from snaplake.sources.dated import DatedTable
+from snaplake.sources.evolving import FURTHER_KEYS, ColumnRegistry, EvolvingTable
 from snaplake.sources.files import staged
 from snaplake.sources.inputs import small_frame
+from snaplake.sources.raw import BronzeTable, extract_at, loose_lines
 
 log = logging.getLogger(__name__)
 
-FURTHER_KEYS = "further_keys"
-
-_POSITION = "_position"
-_RESERVED = (PROCESS_DATE, "extract_date", FURTHER_KEYS, _POSITION)
+_POSITION, _TARGET = "_position", "_target_date"
+_RESERVED = (PROCESS_DATE, "extract_date", FURTHER_KEYS, _POSITION, _TARGET)
 
 
 class CorruptLinesError(ValueError):
@@ -48,8 +44,8 @@ class SilverLoader:
 
     A line that is neither blank nor a page becomes one row of nulls (``corrupt_lines="keep"``),
     is left out (``"skip"``) or rejects its date (``"fail"``). ``stamp`` adds the column
-    ``extract_date``, set to the process date. Up to ``key_columns`` further keys of a date get a
-    column of their own.
+    ``extract_date``, set to the process date. The table's first ``key_columns`` further keys are
+    stored as columns and any others in a map, which makes no difference to how they are read.
     """
 
     silver: DatedTable
@@ -63,6 +59,14 @@ class SilverLoader:
         """Replace one snapshot, or raise the reason for rejecting it before any write."""
         _raise_first(self.load_all(lines, {process_date: extract_date}))
 
+    def load_extract(self, bronze: BronzeTable, extract_date: date, process_date: date) -> None:
+        """As :meth:`load`. Where the landing has noted the keys, the lines are parsed only once."""
+        lines, profiles = bronze.read([extract_date]), None
+        if not bronze.unlisted(extract_date):
+            pages = bronze.manifest([extract_date]).withColumn("corrupt", F.lit(False))
+            profiles = self._profiles(pages, [extract_date])
+        _raise_first(self.load_all(lines, {process_date: extract_date}, profiles))
+
     def load_all(
         self,
         lines: DataFrame,
@@ -76,18 +80,17 @@ class SilverLoader:
         rejected = {day: problem for day, problem in problems.items() if problem is not None}
         for day, problem in rejected.items():
             log.warning("The extract of %s is rejected. %s", runs[day], problem)
-        accepted = sorted(runs.keys() - rejected.keys())
-        names = {day: self._column_names(profiles[runs[day]]) for day in accepted}
-
-        def write(day: date) -> None:
-            extract = at_date(lines, runs[day], "extract_date")
-            self._write(extract, names[day], profiles[runs[day]].has_more_keys, day)
+        accepted = {day: profiles[runs[day]] for day in sorted(runs.keys() - rejected.keys())}
 
-        for_each(self.silver.spark, accepted, write)
+        # Dates with the same columns are written by one job.
+        columns, batches = self._admit_keys(accepted.values()), {}
+        for day, profile in accepted.items():
+            batches.setdefault(self._layout(profile, columns), {})[day] = runs[day]
+        for_each(self.silver.spark, batches, lambda it: self._write(lines, batches[it], *it))
         return rejected
 
     def profile(self, lines: DataFrame, dates: Sequence[date]) -> dict[date, ExtractProfile]:
-        return extract_profiles(lines, dates, self.collection.fields, self.key_columns)
+        return self._profiles(line_summaries(lines), dates)
 
     def problem_with(self, profile: ExtractProfile) -> ValueError | None:
         """Why an extract may not become a snapshot, if there is a reason."""
@@ -99,42 +102,54 @@ class SilverLoader:
             return CorruptLinesError(f"{profile.corrupt_lines} lines are not JSON pages")
         return None
 
-    def _column_names(self, profile: ExtractProfile) -> dict[str, str]:
-        """Of keys that differ only in case, the first that Silver ever saw keeps its spelling.
+    @property
+    def _registry(self) -> ColumnRegistry:
+        return ColumnRegistry(self.silver.spark, self.silver.root)
 
-        A marker file records it, so a key has one name however the dates are grouped into runs.
-        """
-        spark, folder = self.silver.spark, f"{self.silver.root}/_keys"
-        spellings = dict(name.split("-") for name in files.children(spark, folder))
+    def _profiles(self, summaries: DataFrame, dates: Sequence[date]) -> dict[date, ExtractProfile]:
+        known = [*self.collection.fields, *self._registry.columns()]
+        return extract_profiles(summaries, dates, known, self.key_columns)
 
-        def came_first(key: str) -> bool:
-            folded, exact = (hashlib.sha1(it.encode()).hexdigest() for it in (key.lower(), key))
-            if folded not in spellings:
-                files.touch(spark, f"{folder}/{folded}-{exact}")
-            return spellings.setdefault(folded, exact) == exact
+    def _further_keys(self, profile: ExtractProfile) -> list[str]:
+        return [key for key in profile.keys if key not in self.collection.fields]
 
-        fields = self.collection.fields
-        return extra_column_names(profile.keys - set(fields), [*fields, *_RESERVED], came_first)
+    def _admit_keys(self, profiles: Iterable[ExtractProfile]) -> dict[str, str]:
+        """Date by date, so that a key has one name however the dates are grouped into runs."""
+        taken, columns = [*self.collection.fields, *_RESERVED], {}
+        for profile in profiles:
+            columns = self._registry.admit(self._further_keys(profile), taken, self.key_columns)
+        return columns
+
+    def _layout(self, profile: ExtractProfile, columns: Mapping[str, str]) -> tuple[tuple, bool]:
+        """The pairs of key and column that a date fills, and whether it needs the map as well."""
+        own = set(self._further_keys(profile))
+        needs_map = profile.has_more_keys or not own <= columns.keys()
+        return tuple(pair for pair in columns.items() if needs_map or pair[0] in own), needs_map
 
     def _write(
-        self, lines: DataFrame, extra_columns: Mapping[str, str], more_keys: bool, day: date
+        self, lines: DataFrame, runs: Mapping[date, date], columns: tuple, needs_map: bool
     ) -> None:
+        source = F.col("extract_date")
+        targets = [F.when(source == date_literal(runs[day]), date_literal(day)) for day in runs]
+        wanted = lines.where(source.isin([*map(date_literal, runs.values())]))
         rows = records(
-            lines.select("line"),
+            wanted.select("line", F.explode(F.array_compact(F.array(*targets))).alias(_TARGET)),
             self.collection.schema,
-            extra_columns,
+            dict(columns),
             keep_corrupt=self.corrupt_lines == "keep",
             position=_POSITION,
-            other_keys=FURTHER_KEYS if more_keys else None,
+            other_keys=FURTHER_KEYS if needs_map else None,
         )
-        if self.stamp:
-            rows = rows.withColumn("extract_date", date_literal(day))
-        self.silver.replace_date(rows.drop(_POSITION), day)
+        dated = ["extract_date"] * self.stamp + [self.silver.date_column]
+        rows = rows.withColumns(dict.fromkeys(dated, F.col(_TARGET)))
+        self.silver.replace(rows.drop(_POSITION, _TARGET), runs)
 
 
-def silver_table(spark: SparkSession, root: str, collection: Collection = BREWERIES) -> DatedTable:
+def silver_table(
+    spark: SparkSession, root: str, collection: Collection = BREWERIES
+) -> EvolvingTable:
     """Silver as its declared fields; read it with ``all_columns`` to see the further ones."""
-    return DatedTable(spark, root, PROCESS_DATE, collection.schema)
+    return EvolvingTable(spark, root, PROCESS_DATE, collection.schema)
 
 
 def scheduled_runs(extract_dates: Iterable[date]) -> dict[date, date]:
@@ -158,14 +173,11 @@ def bronze_to_silver(
     """
     process_date = as_date(process_date)
     extract_date = process_date + EXTRACT_LAG if extract_date is None else as_date(extract_date)
-    bronze = bronze_table(spark, source)
-    if bronze.dates():
-        lines = bronze.read([extract_date])
-    else:
-        line, day = F.col("value").alias("line"), date_literal(extract_date).alias("extract_date")
-        lines = spark.read.text(source).select(line, day)
     loader = SilverLoader(silver_table(spark, destination, collection), collection, **options)
-    loader.load(lines, extract_date, process_date)
+    if extract := extract_at(spark, source, extract_date):
+        loader.load_extract(*extract, process_date)
+    else:
+        loader.load(loose_lines(spark, source, extract_date), extract_date, process_date)
 
 
 def backfill(loader: SilverLoader, lines: DataFrame) -> dict[date, str]:
@@ -240,15 +252,10 @@ def load_with_quarantine(loader: SilverLoader, lines: DataFrame, quarantine: str
     return table
 
 
-def extra_column_usage(silver: DatedTable, declared: StructType) -> DataFrame:
+def extra_column_usage(silver: EvolvingTable, declared: StructType) -> DataFrame:
     """Per snapshot and further key of any snapshot, how many rows have a value for it."""
-    history = silver.read(all_columns=True)
-    extras = {f.metadata[SOURCE_KEY]: f.name for f in history.schema if SOURCE_KEY in f.metadata}
-    entries = [F.struct(F.lit(key), named(name).alias("value")) for key, name in extras.items()]
-    entries = F.array(*entries).cast("array<struct<key: string, value: string>>")
-    if FURTHER_KEYS in history.columns:
-        entries = F.concat(entries, F.coalesce(F.map_entries(FURTHER_KEYS), F.array()))
-    values = history.select(PROCESS_DATE, F.inline(entries).alias("column_name", "value"))
+    history = silver.read_key_map()
+    values = history.select(PROCESS_DATE, F.explode(FURTHER_KEYS).alias("column_name", "value"))
     further = values.where(~F.lower("column_name").isin([name.lower() for name in declared.names]))
     filled = staged(
         further.groupBy(PROCESS_DATE, "column_name").agg(F.count("value").alias("filled"))

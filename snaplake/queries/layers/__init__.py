@@ -10,6 +10,7 @@ from snaplake.operators import counts, lines, quality, snapshots
 from snaplake.operators.ranking import with_position
 from snaplake.operators.snapshots import PROCESS_DATE
 from snaplake.plans import drill, gold, maintenance, silver
+from snaplake.plans.bronze import archive_extracts, storage_report
 from snaplake.plans.refresh import Lake, Refresh
 from snaplake.plans.silver import SilverLoader, scheduled_runs
 from snaplake.queries.tables import (
@@ -25,6 +26,7 @@ from snaplake.queries.tables import (
 from snaplake.sources.dated import DatedTable, lay_out
 from snaplake.sources.files import scratch_folder, staged
 from snaplake.sources.inputs import read_table, small_frame
+from snaplake.sources.raw import lay_out_lines
 
 GOLD_RUN_DATE = date(2025, 7, 7)
 SNAPSHOT_DATE = date(2025, 7, 1)
@@ -184,6 +186,18 @@ def snapshot_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select(PROCESS_DATE, "action", "rows_before", "rows_after")
 
 
+def bronze_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress all but the newest date of a Bronze in which the even feeds arrived gzipped.
+
+    Returns what each date's compressed and plain files hold afterwards.
+    """
+    raw, is_even = raw_lines(spark, data_dir), F.col("feed_id") % 2 == 0
+    bronze = lay_out_lines(raw.where(~is_even), scratch_folder(spark, "bronze"))
+    bronze.append(raw.where(is_even), compression="gzip")
+    archive_extracts(bronze)
+    return storage_report(bronze)
+
+
 def silver_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the newest snapshot as one folder per country; return each country's size."""
     snapshot = newest_rows(spark, data_dir)

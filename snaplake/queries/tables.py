@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snaplake.collection import BREWERIES
 from snaplake.operators import snapshots
-from snaplake.sources.dated import DatedTable, lay_out, lay_out_lines
+from snaplake.sources.dated import DatedTable, lay_out
 from snaplake.sources.files import scratch_folder
 from snaplake.sources.inputs import read_table
+from snaplake.sources.raw import BronzeTable, lay_out_lines
 
 FIELDS = BREWERIES.fields
 GOLD_KEYS = BREWERIES.count_by
@@ -39,7 +40,7 @@ def newest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.one_row_per_id(newest_rows(spark, data_dir), FIELDS)
 
 
-def bronze_layer(spark: SparkSession, data_dir: str) -> DatedTable:
+def bronze_layer(spark: SparkSession, data_dir: str) -> BronzeTable:
     """The raw lines as dated folders of JSON files."""
     return lay_out_lines(raw_lines(spark, data_dir), scratch_folder(spark, "bronze"))
 

@@ -1,28 +1,25 @@
 """Tables stored as one folder per date: the shape of Bronze, Silver and Gold.
 
-Swapping a folder takes several steps, so a write first claims its dates with marker files under
-``_pending``. Until it releases them, readers take those dates from the complete copy that lies
-beside the claims, or, for a date that is written for the first time, do not see them. Wherever a
-write is stopped, a date therefore reads as it was or as it was meant to become.
+Every change goes through :mod:`snaplake.sources.commits`. Rows are written once, and wherever a
+write is stopped, all its dates read as they were or all as they were meant to become.
 """
 
 import dataclasses
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
+from contextlib import AbstractContextManager
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from snaplake.functions.dates import as_date, date_literal
-from snaplake.sources import files
+from snaplake.sources import commits, files
+from snaplake.sources.commits import Write
 from snaplake.sources.inputs import empty_frame
 
-LINE_SCHEMA = StructType([StructField("line", StringType())])
-
-_CLAIMED, _RELEASED = "claimed-", "released-"
+Dates = Iterable[date | str]
 
 
 @dataclasses.dataclass(frozen=True)
@@ -30,8 +27,8 @@ class DatedTable:
     """Files under ``<root>/<date_column>=yyyy-mm-dd/``; the date is not stored in the files.
 
     With a ``schema`` (the date column is implied), reads skip inference and a table without
-    folders reads as empty. With an ``ending``, files are written and found under that ending. A
-    date must have one writer at a time.
+    folders reads as empty. Tables that must change together name a folder above them all as their
+    ``commit_root``. A date must have one writer at a time.
     """
 
     spark: SparkSession
@@ -39,39 +36,29 @@ class DatedTable:
     date_column: str = "process_date"
     schema: StructType | None = None
     file_format: str = "parquet"
-    ending: str | None = None
+    commit_root: str | None = None
 
     def folder(self, day: date | str) -> str:
         return f"{self.root}/{self.date_column}={as_date(day)}"
 
     def dates(self) -> list[date]:
         """The dates that have a folder, oldest first. A folder may hold no rows."""
-        return sorted(self._holders())
+        return self._dates(self._unfinished())
+
+    def contents(self, day: date | str) -> dict[str, str]:
+        """The path of each name in one date's folder."""
+        return commits.contents(self.spark, self.folder(day), self._unfinished())
 
-    def read(
-        self, dates: Iterable[date | str] | None = None, *, all_columns: bool = False
-    ) -> DataFrame:
+    def read(self, dates: Dates | None = None, *, all_columns: bool = False) -> DataFrame:
         """The whole table, or only the folders of ``dates``, so that no others are listed.
 
         ``all_columns`` unites the columns of every file instead of trusting one schema.
         """
-        holders, folders = self._holders(), {}
-        for day in sorted(holders if dates is None else holders.keys() & set(map(as_date, dates))):
-            folders.setdefault(holders[day].root, []).append(holders[day].folder(day))
-        if not folders:
-            return self._empty()
+        return self.read_as_stored(dates) if all_columns else self._scan(dates, self.schema)
 
-        def scan(root: str) -> DataFrame:
-            reader = self._reader().option("basePath", root)
-            if all_columns:
-                reader = reader.option("mergeSchema", True)
-            elif self.schema is not None:
-                reader = reader.schema(self._dated(self.schema))
-            # A streaming sink's commit log is honoured only when its root is read.
-            whole = dates is None and root == self.root and not self._claims()
-            return reader.load(root if whole else folders[root])
-
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(scan, folders))
+    def read_as_stored(self, dates: Dates | None = None) -> DataFrame:
+        """The columns of every file and no others, as a job needs them that rewrites files."""
+        return self._scan(dates, None, mergeSchema=True)
 
     def latest_date(
         self, as_of: date | str | None = None, matching: Column | None = None
@@ -81,8 +68,8 @@ class DatedTable:
         Folders are tried from the newest back, so older ones are not even listed.
         """
         limit = date.max if as_of is None else as_date(as_of)
-        for day, holder in sorted(self._holders().items(), reverse=True):
-            if day <= limit and not holder._probe(day, matching).isEmpty():
+        for day in reversed(self.dates()):
+            if day <= limit and not self._probe(day, matching).isEmpty():
                 return day
         return None
 
@@ -91,121 +78,97 @@ class DatedTable:
         newest = self.latest_date(as_of)
         return self.read([] if newest is None else [newest])
 
-    def append(self, df: DataFrame) -> None:
-        """Add rows. This needs the table to itself."""
-        self.recover()
-        self._writer(df).mode("append").save(self.root)
-
-    def replace(
-        self,
-        df: DataFrame,
-        dates: Iterable[date | str] = (),
-        arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        **options,
-    ) -> None:
+    def append(self, df: DataFrame, **options) -> None:
+        """Add rows. ``options`` go to Spark's writer."""
+        with self.writing() as write:
+            self._save(df, write.new(self.root), **options)
+            for day in self._dates_under(write.new(self.root)):
+                write.swap(self.folder(day), [])
+
+    def replace(self, df: DataFrame, dates: Dates = (), **options) -> None:
         """Replace the dates that occur in ``df``, and empty those of ``dates`` that do not.
 
-        ``dates``, if given, must include all of ``df``'s. New dates are written once. Dates that
-        may exist are first written beside the table, so ``df`` may be derived from them.
-        ``arrange`` shapes the final files.
+        ``df`` may be derived from the very dates that it replaces.
         """
-        dates, stored, earlier = set(map(as_date, dates)), self.dates(), self._claims()
-        pending = files.OwnFolder(self.spark, f"{self.root}/_pending", "write")
-        if (stored or earlier) and not (dates and dates.isdisjoint(stored)):
-            copy = dataclasses.replace(self._copy_in(pending.path), schema=df.schema)
-            copy._overwrite(df, ())
-            df, dates = copy.read(), dates.union(copy.dates())
-        for day in dates:
-            files.touch(self.spark, f"{pending.path}/{_CLAIMED}{day}")
-        self._release(earlier, dates)
-        self._overwrite(arrange(df), dates, **options)
-        self._release([(day, pending.path) for day in dates], dates)
-        pending.remove()
-
-    @contextmanager
-    def emptying_unwritten(self, dates: Iterable[date | str], schema: StructType) -> Iterator[None]:
-        """After a successful write in the block, empty those of ``dates`` that it left alone.
-
-        A dynamic overwrite skips the dates for which it has no rows, which would keep stale ones.
-        """
-        before = {day: files.children(self.spark, self.folder(day)) for day in dates}
-        yield
-        for day, names in before.items():
-            if names and names == files.children(self.spark, self.folder(day)):
-                nothing = empty_frame(self.spark, schema).drop(self.date_column)
-                nothing.write.format(self.file_format).mode("overwrite").save(self.folder(day))
+        dates = list(map(as_date, dates))
+        with self.writing() as write:
+            self._save(df, write.new(self.root), **options)
+            self.supersede(write, dates, df.schema)
 
     def replace_date(self, df: DataFrame, day: date | str) -> None:
         """Make ``df`` the content of one date, even if it is empty."""
         self.replace(df.withColumn(self.date_column, date_literal(day)), [day])
 
+    def writing(self) -> AbstractContextManager[Write]:
+        return commits.writing(self.spark, self.commit_root or self.root)
+
+    def supersede(self, write: Write, dates: Iterable[date], schema: StructType) -> None:
+        """Let the dates that ``write`` has files for replace ours; empty the other ``dates``."""
+        earlier = self._unfinished()
+        stored, written = set(self._dates(earlier)), set(self._dates_under(write.new(self.root)))
+        for day in written | stored.intersection(dates):
+            folder = self.folder(day)
+            if day not in written:
+                self._save_nothing(schema, write.new(folder))
+            held = commits.contents(self.spark, folder, earlier) if day in stored else []
+            write.swap(folder, held)
+
     def recover(self) -> None:
-        """Finish the writes that were stopped, so that the folders alone tell the truth again.
+        """Complete the writes that were stopped. This needs the table to itself."""
+        commits.recover(self.spark, self.commit_root or self.root)
 
-        This needs the table to itself.
-        """
-        claims = self._claims()
-        for day, pending in dict(claims).items():
-            copy = self._copy_in(pending)
-            if day in copy.dates():
-                self._overwrite(copy.read([day], all_columns=self.file_format == "parquet"), [day])
-            else:
-                nothing = empty_frame(self.spark, self._dated(self.schema or LINE_SCHEMA))
-                self._overwrite(nothing, [day])
-            self._release(claims, {day})
-
-    def _claims(self) -> list[tuple[date, str]]:
-        """The dates of the writes that have not ended, each with the folder of its write."""
-        claims = []
-        for name in files.children(self.spark, f"{self.root}/_pending"):
-            pending = f"{self.root}/_pending/{name}"
-            markers = files.children(self.spark, pending)
-            claimed = [it.removeprefix(_CLAIMED) for it in markers if it.startswith(_CLAIMED)]
-            claims += [(as_date(day), pending) for day in claimed if _RELEASED + day not in markers]
-        return claims
-
-    def _release(self, claims: Iterable[tuple[date, str]], dates: set[date]) -> None:
-        for day, pending in claims:
-            if day in dates:
-                files.touch(self.spark, f"{pending}/{_RELEASED}{day}")
-
-    def _copy_in(self, pending: str) -> "DatedTable":
-        return DatedTable(**vars(self) | {"root": f"{pending}/rows"})
-
-    def _folder_dates(self) -> list[date]:
+    def _unfinished(self) -> list[Write]:
+        return commits.unfinished(self.spark, self.commit_root or self.root)
+
+    def _dates(self, writes: list[Write]) -> list[date]:
+        roots = [*(write.new(self.root) for write in writes), self.root]
+        return sorted({day for root in roots for day in self._dates_under(root)})
+
+    def _dates_under(self, root: str) -> list[date]:
         prefix = f"{self.date_column}="
-        names = files.children(self.spark, self.root)
+        names = files.children(self.spark, root)
         return [as_date(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
 
-    def _holders(self) -> dict[date, "DatedTable"]:
-        """For each date, the table that has its rows: this one, or a write's copy."""
-        holders = dict.fromkeys(self._folder_dates(), self)
-        for day, pending in self._claims():
-            holders.pop(day, None)
-            if files.exists(self.spark, (copy := self._copy_in(pending)).folder(day)):
-                holders[day] = copy
-        return holders
-
-    def _overwrite(self, df: DataFrame, dates: Iterable[date], **options) -> None:
-        writer = self._writer(df).options(partitionOverwriteMode="dynamic", **options)
-        with self.emptying_unwritten(dates, df.schema):
-            writer.mode("overwrite").save(self.root)
-        if self.ending:
-            for day in dates or self._folder_dates():
-                files.give_ending(self.spark, self.folder(day), self.ending)
+    def _scan(self, dates: Dates | None, schema: StructType | None, **options) -> DataFrame:
+        writes = self._unfinished()
+        days, paths_by_root = set(self._dates(writes)), {}
+        in_motion = {folder for write in writes for folder in write.folders()}
+        for day in sorted(days if dates is None else days.intersection(map(as_date, dates))):
+            folder = self.folder(day)
+            if folder not in in_motion:
+                paths_by_root.setdefault(self.root, []).append(folder)
+                continue
+            for name, path in commits.contents(self.spark, folder, writes).items():
+                if not files.is_hidden(name):
+                    above_date = path.rsplit("/", 2)[0]
+                    paths_by_root.setdefault(above_date, []).append(files.unglobbed(path))
+        if not paths_by_root:
+            return self._empty()
+        if dates is None and not writes:
+            # A streaming sink's commit log is honoured only when its root is read.
+            paths_by_root = {self.root: [self.root]}
+
+        def scan(root: str) -> DataFrame:
+            reader = self.spark.read.format(self.file_format).options(basePath=root, **options)
+            if schema is not None:
+                reader = reader.schema(self._dated(schema))
+            return reader.load(paths_by_root[root])
+
+        scans = map(scan, paths_by_root)
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
 
     def _probe(self, day: date, matching: Column | None) -> DataFrame:
         if matching is not None:
             return self.read([day]).where(matching)
-        return self._reader().schema(StructType()).load(self.folder(day))
+        return self._scan([day], StructType())
 
-    def _reader(self) -> DataFrameReader:
-        reader = self.spark.read.format(self.file_format)
-        return reader.option("pathGlobFilter", f"*{self.ending}") if self.ending else reader
-
-    def _writer(self, df: DataFrame) -> DataFrameWriter:
+    def _save(self, df: DataFrame, root: str, **options) -> None:
         dated = df.where(F.col(self.date_column).isNotNull())
-        return dated.write.format(self.file_format).partitionBy(self.date_column)
+        dated.write.options(**options).save(root, self.file_format, "append", self.date_column)
+
+    def _save_nothing(self, schema: StructType, folder: str) -> None:
+        """A file without rows, which still tells readers the columns."""
+        empty_frame(self.spark, schema).drop(self.date_column).write.save(folder, self.file_format)
 
     def _dated(self, schema: StructType) -> StructType:
         stored = [field for field in schema if field.name != self.date_column]
@@ -217,11 +180,6 @@ class DatedTable:
         return empty_frame(self.spark, self._dated(self.schema))
 
 
-def bronze_table(spark: SparkSession, root: str) -> DatedTable:
-    """Raw extracts: ``.json`` files with one page per line, read as the column ``line``."""
-    return DatedTable(spark, root, "extract_date", LINE_SCHEMA, "text", ".json")
-
-
 def lay_out(df: DataFrame, root: str, date_column: str = "process_date") -> DatedTable:
     """Store a flat table as dated Parquet folders. Rows without a date are not stored.
 
@@ -231,21 +189,3 @@ def lay_out(df: DataFrame, root: str, date_column: str = "process_date") -> Date
     table = DatedTable(df.sparkSession, root, date_column, df.schema)
     table.replace(df)
     return table
-
-
-def lay_out_lines(lines: DataFrame, root: str) -> DatedTable:
-    """Store a table of raw lines as Bronze files."""
-    bronze = bronze_table(lines.sparkSession, root)
-    bronze.replace(lines.select("extract_date", unbroken_line()))
-    return bronze
-
-
-def unbroken_line() -> Column:
-    """The column ``line``, safe to be written as one.
-
-    A line break inside a line would split it. JSON treats a tab alike, as white space between
-    values and as an error within a string, so it takes the break's place.
-    """
-    line = F.col("line")
-    broken = line.contains("\n") | line.contains("\r")
-    return F.when(broken, F.translate(line, "\r\n", "\t\t")).otherwise(line).alias("line")

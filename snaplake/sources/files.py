@@ -1,10 +1,14 @@
 """Folder operations on whichever file system Spark is configured for, and scratch space."""
 
+import re
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
+from functools import lru_cache
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +17,34 @@ Stage = Callable[[DataFrame], DataFrame]
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+# Per session, how many staging blocks are open, and the setting that the first of them found.
+_staging_lock, _open_blocks, _setting_before = threading.Lock(), Counter(), {}
+
+
+@lru_cache(maxsize=32)
+def _java_class(jvm, name: str):
+    return getattr(jvm, name)
+
+
+def _path(spark: SparkSession, path: str):
+    return _java_class(spark._jvm, "org.apache.hadoop.fs.Path")(path)
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _path(spark, path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of this name."""
+    return name.startswith(("_", "."))
+
+
+def unglobbed(path: str) -> str:
+    """A path that Spark's readers take as it stands, whatever characters it has."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
@@ -35,7 +60,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
         if file_system.exists(location):
             raise
         return []
-    return sorted(status.getPath().getName() for status in found)
+    if not len(found):
+        return []
+    # Joined in the JVM, a listing of any length takes the same few calls.
+    paths = _java_class(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    joined = _java_class(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("/./")
+    return sorted(path.rpartition("/")[2] for path in joined.split("/./"))
 
 
 def size_of(spark: SparkSession, folder: str) -> tuple[int, int]:
@@ -56,10 +86,29 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, True).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears whole or not at all."""
+    file_system, draft = _locate(spark, f"{path}.draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    move(spark, f"{path}.draft", path)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file; None if there is none."""
+    file_system, location = _locate(spark, path)
+    try:
+        with closing(file_system.open(location)) as stream:
+            return stream.readAllBytes().decode()
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getName() != "java.io.FileNotFoundException":
+            raise
+        return None
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a path that must not exist yet."""
-    file_system, origin = _locate(spark, source)
-    _, destination = _locate(spark, target)
+    (file_system, origin), destination = _locate(spark, source), _path(spark, target)
     if file_system.exists(destination):
         raise FileExistsError(target)
     file_system.mkdirs(destination.getParent())
@@ -70,8 +119,9 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 def give_ending(spark: SparkSession, folder: str, ending: str) -> None:
     """Rename the text files that Spark has written into a folder, to say what they hold."""
     for name in children(spark, folder):
-        if name.startswith("part-") and name.endswith(".txt"):
-            move(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}{ending}")
+        stem, found, compression = name.rpartition(".txt")
+        if found and name.startswith("part-"):
+            move(spark, f"{folder}/{name}", f"{folder}/{stem}{ending}{compression}")
 
 
 class OwnFolder:
@@ -149,12 +199,27 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
     Within the block Spark also frees each step's shuffle files as the step ends, so the job
     needs the disk space of its largest step and not that of all steps together.
     """
-    with ExitStack() as cleanup:
-        cleanup.callback(spark.conf.set, _FREE_SHUFFLES, spark.conf.get(_FREE_SHUFFLES))
-        spark.conf.set(_FREE_SHUFFLES, "true")
+    with _freeing_shuffles(spark), ExitStack() as cleanup:
         yield lambda df: cleanup.enter_context(staged_briefly(df))
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Blocks may overlap in several threads, so the last to end restores the session's setting."""
+    with _staging_lock:
+        _setting_before.setdefault(spark, spark.conf.get(_FREE_SHUFFLES))
+        _open_blocks[spark] += 1
+        spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _staging_lock:
+            _open_blocks[spark] -= 1
+            if not _open_blocks[spark]:
+                del _open_blocks[spark]
+                spark.conf.set(_FREE_SHUFFLES, _setting_before.pop(spark))
+
+
 def _copied(df: DataFrame, folder: str) -> DataFrame:
     df.write.parquet(f"{folder}/rows")
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")

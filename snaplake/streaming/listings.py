@@ -77,7 +77,7 @@ class GoldUpdater:
             dates = distinct_dates(counts)
             both = gold.read(dates).unionByName(counts)
             merged = both.groupBy(PROCESS_DATE, *keys).agg(F.max("count").alias("count"))
-            gold.replace(merged, dates, lambda rows: in_report_order(rows, keys))
+            gold.replace(in_report_order(merged, keys), dates)
         finally:
             counts.unpersist()
 

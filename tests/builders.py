@@ -1,16 +1,19 @@
 """Short ways to build the tests' made-up inputs and to look at what was written."""
 
+import gzip
 import json
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from snaplake import BREWERIES
+from snaplake.sources import files
 from tests.awkward import SCHEMAS
 
 DAY_1, DAY_2, DAY_3, DAY_4 = (date(2025, 7, day) for day in (1, 2, 3, 4))
@@ -90,5 +93,27 @@ def unreadable(folder: str) -> Iterator[None]:
 
 
 def landed_lines(root: str, day: date = DAY_2) -> list[str]:
-    files = data_files(f"{root}/extract_date={day}")
-    return sorted(line for path in files for line in path.read_text("utf-8").split("\n")[:-1])
+    def text_of(path: Path) -> str:
+        stored = path.read_bytes()
+        return (gzip.decompress(stored) if path.suffix == ".gz" else stored).decode()
+
+    paths = data_files(f"{root}/extract_date={day}")
+    return sorted(line for path in paths for line in text_of(path).split("\n")[:-1])
+
+
+def is_stopped_after(renames: int, job: Callable[[], object]) -> bool:
+    """Run a job as if its process ended after that many renames; tell whether it had more to do."""
+    move, budget = files.move, iter(range(renames))
+
+    def rationed(*arguments) -> None:
+        if next(budget, None) is None:
+            raise SystemExit
+        move(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(files, "move", rationed)
+        try:
+            job()
+        except SystemExit:
+            return True
+    return False

@@ -1,11 +1,30 @@
 import json
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from snaplake.operators import pagination
-from snaplake.plans.bronze import land_pages, publish_complete_extracts
-from tests.builders import DAY_2, DAY_3, api, bag, landed_lines, page, table
+from snaplake.plans.bronze import (
+    UnlistedLinesError,
+    archive_extracts,
+    land_pages,
+    publish_complete_extracts,
+)
+from snaplake.sources.raw import BronzeTable, lay_out_lines
+from tests.builders import (
+    DAY_2,
+    DAY_3,
+    api,
+    bag,
+    data_files,
+    is_stopped_after,
+    landed_lines,
+    lines,
+    page,
+    table,
+)
 
 PAGES = [page(name) for name in "abcde"]
 
@@ -83,3 +102,95 @@ def test_a_rerun_replaces_feed_by_feed_and_never_sets_one_back(spark, root):
     unsized = meta.withColumn("status", F.when(F.col("feed_id") == 2, 500).otherwise(200))
     assert bag(land_pages(unsized, responses, root), "feed_id", "first_id") == {(1, "new"): 1}
     assert landed_lines(root) == [*PAGES[1:4], page("new")]
+
+
+def bulky_feeds() -> dict[int, list[str]]:
+    """Enough for several files. All feeds begin with the same page, and feed 0 is long."""
+    feeds = {feed: [page("same"), page(str(feed), note="x" * 200_000)] for feed in range(1, 30)}
+    return feeds | {0: [page("same"), *(page(f"0-{number}") for number in range(1500))]}
+
+
+def all_pages(feeds: dict[int, list[str]]) -> list[str]:
+    return sorted(body for bodies in feeds.values() for body in bodies if body != "[]")
+
+
+def test_bodies_are_shuffled_once_stored_once_and_named_by_their_tasks(spark, root, monkeypatch):
+    plans, write = [], type(spark.range(0)).write
+
+    def noting_plan(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write.fget(df)
+
+    monkeypatch.setattr(type(spark.range(0)), "write", property(noting_plan))
+    meta, responses = api(spark, bulky_feeds())
+    # The manifest, the marker and the date's folder.
+    assert not is_stopped_after(3, partial(land_pages, meta, responses.union(responses), root))
+    assert [plan.count("Exchange") for plan in plans if "line#" in plan] == [1]
+    assert landed_lines(root) == all_pages(bulky_feeds())
+    stored = sum(path.stat().st_size for path in Path(root).rglob("*") if path.is_file())
+    assert stored < 1.05 * sum(map(len, all_pages(bulky_feeds())))
+    assert {path.suffix for path in data_files(f"{root}/extract_date={DAY_2}")} == {".json"}
+
+
+def test_a_rerun_of_one_feed_leaves_the_other_files_alone_also_once_archived(spark, root):
+    bronze, feeds = BronzeTable(spark, root), bulky_feeds()
+    land_pages(*api(spark, feeds), root)
+    for rerun in ({7: [page("new")]}, {8: ["[]"]}, {7: PAGES}):
+        before = set(bronze.data_files(DAY_2))
+        land_pages(*api(spark, rerun), root)
+        feeds |= rerun
+        assert len(before) > 1 == len(before - set(bronze.data_files(DAY_2)))
+        assert landed_lines(root) == all_pages(feeds)
+        archive_extracts(bronze, before=DAY_3)
+    listed = bronze.pages_in(DAY_2, list(bronze.data_files(DAY_2)))
+    assert bag(listed, "feed_id", "page", "line") == {
+        (feed, number, body): 1
+        for feed, bodies in feeds.items()
+        for number, body in enumerate(bodies, start=1)
+        if body != "[]"
+    }
+
+
+def test_a_rerun_stopped_at_any_point_neither_loses_nor_doubles_lines(spark, root):
+    bronze, expected = BronzeTable(spark, root), PAGES[0]
+    land_pages(*api(spark, {1: PAGES[:1], 2: PAGES[1:2]}), root)
+    for renames in range(1, 5):
+        newer = page(f"run {renames}")
+        is_stopped_after(renames, partial(land_pages, *api(spark, {1: [newer]}), root))
+        # The manifest's rename comes before the marker.
+        expected = newer if renames > 1 else expected
+        assert bag(bronze.read(), "line") == {expected: 1, PAGES[1]: 1}
+        assert bag(bronze.manifest([DAY_2]), "feed_id") == {1: 1, 2: 1}
+        bronze.recover()
+        assert landed_lines(root) == sorted([expected, PAGES[1]])
+    assert len(list(Path(bronze.folder(DAY_2)).glob("_pages-*"))) == 1
+
+
+@pytest.mark.parametrize("land", [land_pages, publish_complete_extracts])
+def test_lines_of_unknown_origin_are_never_dropped_unasked(spark, root, land):
+    lay_out_lines(lines(spark, PAGES[:2]), root)
+    logs = api(spark, {1: [None], 2: PAGES[2:3]})
+    with pytest.raises(UnlistedLinesError):
+        land(*logs, root)
+    assert landed_lines(root) == PAGES[:2]
+    land(*logs, root, unlisted="keep")
+    assert landed_lines(root) == PAGES[:3]
+    land(*logs, root, unlisted="replace")
+    assert landed_lines(root) == PAGES[2:3]
+
+
+def test_a_file_that_was_edited_by_hand_stops_a_rerun(spark, root):
+    land_pages(*api(spark, {1: PAGES[:1], 2: PAGES[1:3]}), root)
+    [file] = data_files(f"{root}/extract_date={DAY_2}")
+    file.with_name(f".{file.name}.crc").unlink()
+    file.write_text("".join(f"{body}\n" for body in PAGES[1:3]))
+    with pytest.raises(Exception, match="differs from its manifest"):
+        land_pages(*api(spark, {1: PAGES[4:]}), root)
+    assert landed_lines(root) == PAGES[1:3]
+
+
+def test_any_page_is_stored_character_for_character(spark, root):
+    every_kind = "".join(map(chr, [*range(0x250), 0x2028, 0xFEFF, 0xFFFF, 0x1F600]))
+    body = f" {json.dumps([{every_kind: every_kind}], ensure_ascii=False)} "
+    land_pages(*api(spark, {1: [body, '\t[{"#":\t1}]']}), root)
+    assert landed_lines(root) == ['\t[{"#":\t1}]', body]

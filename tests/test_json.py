@@ -7,10 +7,12 @@ from pyspark.sql.types import DoubleType, StringType, StructType
 
 from snaplake.functions import json as json_functions
 from snaplake.functions.json import ANY_OBJECT, text_fields
-from snaplake.operators import shapes
-from snaplake.operators.records import conform, extra_column_names, records, with_page
+from snaplake.operators import pagination, shapes
+from snaplake.operators.lines import extract_heads
+from snaplake.operators.records import conform, records, with_page
+from snaplake.sources.evolving import column_names
 from snaplake.sources.inputs import small_frame
-from tests.builders import bag, lines
+from tests.builders import api, bag, lines
 
 
 def damaged_texts(count: int) -> list[str]:
@@ -90,6 +92,42 @@ def test_numbers_in_text_fields_keep_every_digit(spark):
     assert bag(rows, "n", "s", "d") == {(token, json.loads(decoy), 1.5): 1 for token in tokens}
 
 
+FRAGILE = [
+    "12345678901234567890.5",
+    "12345678901234567890.6",
+    "-0",
+    "-0.0",
+    "1e2",
+    '{"latitude":1.12345678901234567890}',
+    '["x",{"latitude":-0}]',
+]
+
+
+@pytest.mark.parametrize("key", ['"id"', '"\\u0069d"\t'])
+def test_a_lone_number_keeps_its_digits_in_every_reader(spark, key):
+    pages = [f'[{{"latitude": 1.50, {key}:{value}}}]' for value in FRAGILE]
+    expected = dict.fromkeys(FRAGILE, 1)
+    raw = lines(spark, pages).withColumn("feed_id", F.col("line_no"))
+    assert bag(records(raw, StructType.fromDDL("id string, latitude double")), "id") == expected
+    assert bag(extract_heads(raw, ["id"]), "id") == expected
+    meta, responses = api(spark, {1: pages})
+    facts = pagination.with_page_facts(responses)
+    assert bag(facts, "first_id") == bag(facts, "last_id") == expected
+    audit = pagination.completeness(pagination.extract_totals(meta, 50), responses)
+    assert bag(audit, "id_count") == {len(FRAGILE): 1}
+
+
+def test_keys_of_any_spelling_keep_their_numbers(spark):
+    keys = ["a.b", "x y", "(", "\\E", 'q"', "é", "😀", "", "a/b", "\n", "#&~-"]
+    pages = [
+        json.dumps([{key: "?"}], ensure_ascii=escaped).replace('"?"', "1.50")
+        for key in keys
+        for escaped in (False, True)
+    ]
+    rows = records(lines(spark, pages).select("line"), text_fields(keys)).drop("pos").collect()
+    assert [set(row) for row in rows] == [{"1.50", None}] * len(pages)
+
+
 def test_keeping_numbers_neither_mends_nor_breaks_a_page(spark):
     texts = [*damaged_texts(1500), "[{1.5: 2}]", '[{"a": 01.5}]', '[{"a": 1.5.5}]', '[{"a": 1.}]']
     kept = json_functions.with_kept_numbers(F.col("line"))
@@ -133,6 +171,6 @@ def test_conform_converts_declared_columns_and_keeps_the_others(spark):
 
 
 def test_extra_columns_are_renamed_only_where_they_would_clash():
-    names = extra_column_names(["foundedYear", "Phone", "rating", "Rating", ""], ["phone"])
+    names = column_names(["foundedYear", "Phone", "rating", "Rating", ""], ["phone"])
     assert names["foundedYear"] == "foundedYear"
     assert len({name.lower() for name in [*names.values(), "phone", ""]}) == 7

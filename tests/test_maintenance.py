@@ -1,4 +1,5 @@
 from datetime import date, timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from snaplake.operators.quality import clean_listings
 from snaplake.plans import curation, maintenance
 from snaplake.sources.dated import DatedTable, lay_out
-from tests.builders import DAY_1, DAY_2, DAY_3, bag, data_files, listings, record
+from tests.builders import DAY_1, DAY_2, DAY_3, bag, data_files, is_stopped_after, listings, record
 
 
 def test_compaction_gives_the_fewest_files_and_keeps_every_row(spark, root):
@@ -75,3 +76,13 @@ def test_the_gate_splits_its_input_exactly_also_on_a_rerun(spark, root):
         passed, quarantine = curation.quality_gate(history, root)
         assert bag(passed.read(), "id") == {"a": 1}
         assert bag(passed.read()) + bag(quarantine.read(), *history.columns) == bag(history)
+
+
+@pytest.mark.parametrize("renames", range(4))
+def test_a_stopped_gate_changes_both_its_tables_or_neither(spark, root, renames):
+    sound = record("a", name="n", brewery_type="micro", country="Ay")
+    tables = curation.quality_gate(listings(spark, [sound, record("b")]), root)
+    rerun = listings(spark, [sound | {"id": "b"}, record("a")])
+    assert is_stopped_after(renames, partial(curation.quality_gate, rerun, root))
+    expected = [{"b": 1}, {"a": 1}] if renames else [{"a": 1}, {"b": 1}]
+    assert [bag(table.read(), "id") for table in tables] == expected

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from snaplake import Collection
 from snaplake.operators.column_check import MissingColumnsError
-from snaplake.plans import drill
+from snaplake.plans import drill, silver
 from snaplake.plans.bronze import land_pages
 from snaplake.plans.refresh import Lake, Refresh
 from snaplake.sources import files
@@ -71,7 +71,8 @@ def test_a_restart_resumes_at_the_first_unfinished_stage(refresh):
 
 
 def test_a_rejected_extract_is_not_retried_and_publishes_no_gold(spark, root):
-    rejected = Refresh(Lake(spark, root), *api(spark, {1: ['[{"id": "a"}]']}), retry_delay_s=3600)
+    # Any retry would fail at once on this delay.
+    rejected = Refresh(Lake(spark, root), *api(spark, {1: ['[{"id": "a"}]']}), retry_delay_s=-1)
     assert isinstance(rejected.run_all_days()[DAY_2], MissingColumnsError)
     assert bag(rejected.lake.inventory()) == {("bronze", DAY_2, 1, 1): 1}
 
@@ -85,6 +86,16 @@ def test_any_collection_can_be_refreshed_and_rerun(spark, root):
     assert bag(lake.gold.read()) == {("wren", 1, DAY_2): 1, (None, 1, DAY_2): 1}
 
 
+def test_the_columns_are_checked_from_what_the_landing_noted(spark, root, monkeypatch):
+    monkeypatch.delattr(silver, "line_summaries")
+    lake = Lake(spark, root)
+    Refresh(lake, *api(spark, {1: [page("a", old=1)], 2: [page("b", kept=2)]})).run_day(DAY_2)
+    Refresh(lake, *api(spark, {1: [page("a", new=3)]})).run_day(DAY_2)
+    snapshot = lake.silver.read(all_columns=True)
+    assert "old" not in snapshot.columns
+    assert bag(snapshot, "id", "kept", "new") == {("a", None, "3"): 1, ("b", "2", None): 1}
+
+
 def test_a_run_id_cannot_leave_its_folder(refresh):
     with pytest.raises(ValueError):
         replace(refresh, run_id="../elsewhere")

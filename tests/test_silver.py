@@ -4,12 +4,27 @@ import pytest
 from pyspark.sql.types import StructType
 
 from snaplake import BREWERIES, Collection
+from snaplake.concurrency import for_each
 from snaplake.operators.column_check import MissingColumnsError
 from snaplake.plans import silver
 from snaplake.plans.maintenance import compact
 from snaplake.plans.silver import CorruptLinesError, SilverLoader, bronze_to_silver, silver_table
-from snaplake.sources.dated import DatedTable, lay_out_lines
-from tests.builders import DAY_1, DAY_2, DAY_3, DAY_4, bag, data_files, lines, page, record, table
+from snaplake.sources.dated import DatedTable
+from snaplake.sources.evolving import ColumnRegistry
+from snaplake.sources.raw import lay_out_lines
+from tests.builders import (
+    DAY_1,
+    DAY_2,
+    DAY_3,
+    DAY_4,
+    bag,
+    data_files,
+    is_stopped_after,
+    lines,
+    page,
+    record,
+    table,
+)
 
 # Made up for the tests: a page that breaks off.
 CUT_OFF = page("x", "y")[:-20]
@@ -101,11 +116,9 @@ def test_declared_fields_may_have_any_name(spark, root):
     assert [tuple(row) for row in loader.silver.read().collect()] == [(7, "x", 1.0, DAY_1)]
 
 
-def test_an_interrupted_compaction_never_undoes_a_later_load(spark, loader, monkeypatch):
+def test_an_interrupted_compaction_never_undoes_a_later_load(spark, loader):
     loader.load(lines(spark, [page("old", "old")]), DAY_2, DAY_1)
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(DatedTable, "_release", lambda *_: 1 / 0)
-        compact(loader.silver, max_rows=1)
+    assert is_stopped_after(2, lambda: compact(loader.silver, max_rows=1))
     loader.load(lines(spark, [page("new")]), DAY_2, DAY_1)
     compact(loader.silver)
     assert bag(loader.silver.read(), "id") == {"new": 1}
@@ -117,11 +130,11 @@ def test_a_wide_extract_and_its_neighbours_all_load_with_every_key(spark, loader
     raw = raw.union(lines(spark, [page("a", key_7=7)], DAY_3))
     narrow = SilverLoader(loader.silver, key_columns=1)
     assert narrow.load_all(raw, silver.scheduled_runs([DAY_2, DAY_3])) == {}
-    history = loader.silver.read(all_columns=True)
-    assert bag(history, "id", "common") == {
-        ("w", "0.5"): 1, ("v", "1"): 1, ("a", None): 1, (None, None): 1
+    assert bag(loader.silver.read_keys(["common", "key_7"]), "id", "common", "key_7") == {
+        ("w", "0.5", "7.25"): 1, ("v", "1", None): 1, ("a", None, "7"): 1, (None, None, None): 1
     }
-    further = history.where("id = 'w'").first().further_keys
+    further = loader.silver.read_key_map().where("id = 'w'").first().further_keys
+    assert further.pop("common") == "0.5"
     assert further == {f"key_{number}": str(number + 0.25) for number in range(20_001)}
     usage = silver.extra_column_usage(loader.silver, BREWERIES.schema)
     assert usage.count() == 2 * 20_002
@@ -130,6 +143,46 @@ def test_a_wide_extract_and_its_neighbours_all_load_with_every_key(spark, loader
     ) == {(3, 1): 1, (1, 1): 1}
 
 
+def test_every_key_reads_alike_on_every_date_however_wide_the_extract(spark, loader):
+    many = {f"key_{number}": str(number) for number in range(250)}
+    loader.load(lines(spark, [page("a", rare="1")]), DAY_2, DAY_1)
+    wide = [page("b", **many), page("c", **many), page("d", rare="2", KEY_99="x")]
+    loader.load(lines(spark, wide), DAY_2, DAY_2)
+    loader.load(lines(spark, [page("e", key_99="3", late="4")]), DAY_2, DAY_3)
+    expected = {"a": {"rare": "1"}, "b": many, "c": many, "d": {"rare": "2", "KEY_99": "x"}}
+    expected["e"] = {"key_99": "3", "late": "4"}
+
+    def filled(values: dict) -> dict:
+        return {key: value for key, value in values.items() if value is not None}
+
+    for _ in ("as loaded", "compacted"):
+        history = loader.silver.read(all_columns=True)
+        names = {it.metadata["source_key"]: it.name for it in history.schema if it.metadata}
+        assert len(history.columns) == 17 + len(names) == 17 + 253
+        by_id = {row.id: {key: row[names[key]] for key in names} for row in history.collect()}
+        assert {name: filled(values) for name, values in by_id.items()} == expected
+        in_maps = loader.silver.read_key_map().collect()
+        assert {row.id: filled(row.further_keys) for row in in_maps} == expected
+        compact(loader.silver)
+    # Other tools find a key that has a column in that column, also where it is rare.
+    assert bag(spark.read.parquet(loader.silver.folder(DAY_2)), "rare") == {"2": 1, None: 2}
+
+
+def test_a_key_reads_alike_before_and_after_it_got_a_column(spark, loader):
+    SilverLoader(loader.silver, key_columns=0).load(lines(spark, [page("a", n=1)]), DAY_2, DAY_1)
+    loader.load(lines(spark, [page("b", n=2)]), DAY_2, DAY_2)
+    assert bag(loader.silver.read(all_columns=True), "id", "n") == {("a", "1"): 1, ("b", "2"): 1}
+    assert bag(loader.silver.read_keys(["n", "never"], [DAY_1]), "n", "never") == {("1", None): 1}
+
+
+def test_jobs_that_register_keys_side_by_side_agree_on_the_names(spark, root):
+    registry, spellings = ColumnRegistry(spark, root), ["tag", "Tag", "TAG", "tAg", "taG"]
+    answers = for_each(spark, spellings, lambda key: registry.admit([key], [], limit=4))
+    final = registry.columns()
+    assert len({name.lower() for name in final.values()}) == len(final) == 4
+    assert all(answer.items() <= final.items() for answer in answers)
+
+
 def test_backfill_leaves_existing_snapshots_alone(spark, loader):
     loader.load(lines(spark, [page("old")]), DAY_2, DAY_1)
     raw = lines(spark, [page("a")]).union(lines(spark, [page("b")], DAY_3))
@@ -142,13 +195,13 @@ def test_backfill_leaves_existing_snapshots_alone(spark, loader):
 
 
 def test_every_run_is_written_and_silver_holds_the_live_ones(spark, loader, monkeypatch):
-    written, replace_date = [], DatedTable.replace_date
+    written, replace = [], DatedTable.replace
 
     def watched(snapshots, *arguments):
-        replace_date(snapshots, *arguments)
+        replace(snapshots, *arguments)
         written.append(bag(snapshots.read(), "id"))
 
-    monkeypatch.setattr(DatedTable, "replace_date", watched)
+    monkeypatch.setattr(DatedTable, "replace", watched)
     raw = lines(spark, [page("a", "a")]).union(lines(spark, [page("b")], DAY_3))
     runs = [(DAY_2, "2025-07-01"), (DAY_3, "2025-07-01"), (DAY_4, "2025-07-01"), (DAY_2, "../x")]
     rows = [

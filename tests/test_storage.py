@@ -1,5 +1,6 @@
-from contextlib import contextmanager
 from datetime import datetime
+from functools import partial
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -9,10 +10,20 @@ from pyspark.sql.types import LongType, StructType
 
 from snaplake.operators.snapshots import at_date
 from snaplake.sources import files
-from snaplake.sources.dated import DatedTable, lay_out_lines
+from snaplake.sources.dated import DatedTable
 from snaplake.sources.inputs import small_frame
+from snaplake.sources.raw import lay_out_lines
 from snaplake.sources.state import FoldedTable, StateTable
-from tests.builders import DAY_1, DAY_2, DAY_3, bag, data_files, landed_lines, lines
+from tests.builders import (
+    DAY_1,
+    DAY_2,
+    DAY_3,
+    bag,
+    data_files,
+    is_stopped_after,
+    landed_lines,
+    lines,
+)
 
 SCHEMA = StructType().add("n", LongType())
 
@@ -75,48 +86,84 @@ def test_any_real_date_keeps_its_folder_name(spark, root):
     assert [at_date(table.read(), day).count() for day in days] == [1, 1, 1]
 
 
-@contextmanager
-def stopping_in_commit(monkeypatch, root: str, day):
-    """Stop a write when the date's folder holds only part of its new rows."""
-    overwrite = DatedTable._overwrite
+def dated_numbers(spark, *rows):
+    return small_frame(spark, rows, "n bigint, process_date date")
 
-    def break_off(self, df, *arguments, **options):
-        if self.root != root:
-            return overwrite(self, df, *arguments, **options)
-        df.drop(self.date_column).limit(1).write.mode("overwrite").parquet(self.folder(day))
-        raise KeyboardInterrupt
 
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(DatedTable, "_overwrite", break_off)
-        yield
+@pytest.mark.parametrize("before", [[], [(1, DAY_1), (2, DAY_2), (2, DAY_2)]])
+def test_a_write_stopped_at_any_point_reads_as_before_or_as_after(spark, root, before):
+    new = [(7, DAY_2), (8, DAY_2), (9, DAY_3)]
+    for renames in count():
+        table = DatedTable(spark, f"{root}/{renames}", schema=SCHEMA)
+        table.replace(dated_numbers(spark, *before))
+        was_stopped = is_stopped_after(renames, partial(table.replace, dated_numbers(spark, *new)))
+        # The first rename is that of the marker.
+        expected = bag(dated_numbers(spark, *(before[:1] + new if renames else before)))
+        assert bag(table.read()) == expected
+        assert table.latest_date() == max((day for _, day in expected), default=None)
+        table.recover()
+        assert bag(table.read()) == bag(spark.read.schema(SCHEMA).parquet(table.root)) == expected
+        if not was_stopped:
+            break
+    assert renames == (4 if before else 3)
 
 
-def test_a_replacement_stopped_in_its_commit_reads_whole_and_is_recovered(
-    spark, table, monkeypatch
-):
-    with stopping_in_commit(monkeypatch, table.root, DAY_2):
-        table.replace(table.read([DAY_2]).withColumn("n", F.col("n") + 1))
+def test_a_stopped_replacement_from_the_tables_own_rows_is_recovered(spark, table):
+    increased = table.read([DAY_2]).withColumn("n", F.col("n") + 1)
+    assert is_stopped_after(2, partial(table.replace, increased))
     assert (bag(table.read(), "n"), bag(table.latest(), "n")) == ({1: 1, 3: 2}, {3: 2})
     table.recover()
     assert bag(spark.read.parquet(table.root), "n") == {1: 1, 3: 2}
+    assert files.children(spark, f"{table.root}/_pending") == []
 
     table.replace_date(numbers(spark, 9), DAY_2)
     table.recover()
     assert bag(table.read(), "n") == {1: 1, 9: 1}
 
 
-@pytest.mark.parametrize("day", [DAY_2, DAY_3])
-def test_a_later_write_supersedes_a_stopped_one(spark, table, monkeypatch, day):
-    with stopping_in_commit(monkeypatch, table.root, day):
-        table.replace_date(numbers(spark, 7, 8), day)
-    assert table.dates() == [DAY_1, DAY_2]
-    assert bag(table.latest(), "n") == ({7: 1, 8: 1} if day == DAY_2 else {2: 2})
+@pytest.mark.parametrize("day, renames", [(DAY_2, 0), (DAY_2, 1), (DAY_2, 2), (DAY_3, 1)])
+def test_a_later_write_supersedes_a_stopped_one(spark, table, day, renames):
+    assert is_stopped_after(renames, partial(table.replace_date, numbers(spark, 7, 8), day))
+    assert bag(table.latest(), "n") == ({7: 1, 8: 1} if renames else {2: 2})
     table.replace_date(numbers(spark, 9), day)
     assert bag(table.latest(), "n") == {9: 1}
     table.recover()
     assert bag(table.latest(), "n") == {9: 1}
 
 
+def test_a_replacement_is_one_job_and_keeps_what_it_replaced(spark, table):
+    spark.sparkContext.setJobGroup(table.root, "")
+    table.replace_date(numbers(spark, 5), DAY_2)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(table.root)) == 1
+    [earlier] = Path(table.root).glob("_replaced/*")
+    assert bag(DatedTable(spark, str(earlier)).read()) == {(2, DAY_2): 2}
+
+
+def test_a_stopped_append_adds_all_its_rows_or_none(spark, table):
+    more = dated_numbers(spark, (3, DAY_1), (4, DAY_2), (5, DAY_2))
+    assert is_stopped_after(0, partial(table.append, more))
+    assert bag(table.read(), "n") == {1: 1, 2: 2}
+    assert is_stopped_after(2, partial(table.append, more))
+    assert bag(table.read(), "n") == {1: 1, 2: 2, 3: 1, 4: 1, 5: 1}
+
+
+def test_overlapping_staging_blocks_leave_the_session_as_it_was(spark):
+    before, first, second = spark.conf.getAll, files.staging(spark), files.staging(spark)
+    for block in (first, second):
+        block.__enter__()
+    for block in (first, second):
+        block.__exit__(None, None, None)
+    changed = {key: value for key, value in spark.conf.getAll.items() if before.get(key) != value}
+    assert set(changed.values()) <= {"false"}
+
+
+def test_names_of_any_kind_are_listed(spark, root):
+    names = sorted(["a, b", "50%20", "é 😀", "line\nbreak", "#?"])
+    for name in names:
+        Path(root, name).touch()
+    assert files.children(spark, root) == names
+
+
 def test_a_folded_table_adds_batches_and_folds_them_once_they_pile_up(spark, root):
     folded = FoldedTable(spark, root, SCHEMA, DataFrame.distinct, max_files=3)
     versions = []
