@@ -11,6 +11,9 @@ from snaplake.functions.columns import named
 
 Derive = Callable[[Column], dict[str, Column]]
 
+# Bounds the bitmap that a sieve broadcasts, in words of 64 bits.
+_SIEVE_WORDS = 2**21
+
 
 def row_key(id_col: str, text_col: str) -> Column:
     """What a row is recognised by. Unlike a bare id, it is equal to itself even if null."""
@@ -47,6 +50,25 @@ def with_results(df: DataFrame, key: Column, results: DataFrame, derive: Derive)
     return joined.withColumns(derive(F.col(found))).drop(own, found)
 
 
+def sieved(df: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may also be that of a row of ``keys``, and those whose cannot.
+
+    A Bloom filter of fixed size decides, so nothing of ``df`` is shuffled. Beyond some fifty
+    million keys, more and more rows are let through in vain.
+    """
+    slot, held, hashed = unused_name(df, "_slot"), unused_name(df, "_bits"), F.xxhash64(key)
+    word = F.pmod(hashed, _SIEVE_WORDS)
+    one, other = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(hashed, at).cast("int"))
+        for at in (40, 50)
+    )
+    bits = one.bitwiseOR(other)
+    bitmap = keys.groupBy(word.alias(slot)).agg(F.bit_or(bits).alias(held))
+    marked = df.withColumn(slot, word).join(F.broadcast(bitmap), slot, "left")
+    passes = F.col(held).bitwiseAND(bits).eqNullSafe(bits)
+    return marked.where(passes).drop(slot, held), marked.where(~passes).drop(slot, held)
+
+
 def whole_groups(
     batches: Iterator[pa.RecordBatch], column: str, rows: int
 ) -> Iterator[pa.RecordBatch]:

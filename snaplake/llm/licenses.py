@@ -11,58 +11,28 @@ only raises their similarity to a template, and leaves nearly all windows of a c
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaplake.functions.columns import floor_div
-from snaplake.llm.frames import keyed_texts, row_key, with_results
+from snaplake.llm.frames import keyed_texts, row_key, sieved, with_results
+from snaplake.llm.license_notices import COMMON_NOTICES
 from snaplake.llm.words import words_of
-from snaplake.sources.files import staged, staging
+from snaplake.operators.skew import spread
+from snaplake.sources.files import Stage, staged, staging
 from snaplake.sources.inputs import small_frame
 
-# Customary notices and opening words of common licences, by SPDX identifier.
-COMMON_NOTICES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    (
-        "BSD-3-Clause",
-        "Neither the name of the copyright holder nor the names of its contributors may be used to "
-        "endorse or promote products derived from this software without specific prior written "
-        "permission.",
-    ),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International"),
-    ("CC0-1.0", "CC0 1.0 Universal"),
-    ("GPL-2.0", "GNU General Public License, version 2"),
-    ("GPL-2.0", "Free Software Foundation; either version 2 of the License"),
-    ("GPL-3.0", "GNU General Public License, version 3"),
-    ("GPL-3.0", "Free Software Foundation, either version 3 of the License"),
-    ("MIT", "under the MIT License"),
-    (
-        "MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-        'software and associated documentation files (the "Software"), to deal in the Software '
-        "without restriction",
-    ),
-    ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("Unlicense", "This is free and unencumbered software released into the public domain."),
-    ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
-)
-
 _WORD = r"[\p{L}\p{N}]+"
-# Bounds the templates' shingles and bands, which are broadcast.
-_MAX_TEMPLATE_CHARS = 10_000_000
-_MAX_TEMPLATES = 10_000
+_DECISIVE = r"(?s)\[\[(.*?)\]\]"
+# Tables of shingles and of bands are broadcast up to this size, and shuffled beyond it.
+_MAX_BROADCAST_BYTES = 2**25
 # A window is this many strides long, and a template takes up more than one stride, two at most.
 _STRIDES_PER_WINDOW = 4
 
 
 def scan_licenses(
     docs: DataFrame,
-    templates: Sequence[tuple[str, str]] = COMMON_NOTICES,
+    templates: Sequence[tuple[str, str]] | DataFrame = COMMON_NOTICES,
     *,
     shingle_words: int = 3,
     min_containment: float = 0.8,
@@ -73,31 +43,37 @@ def scan_licenses(
 ) -> DataFrame:
     """Add the sorted names of the ``licenses`` in each text, and ``license_matches`` with scores.
 
-    ``templates`` are pairs of name and text; case and punctuation are ignored. One matches if a
-    window holds ``min_containment`` of its distinct shingles. An occurrence up to one and a half
-    times as long as its template always lies within one window, and the number of bands is chosen
-    so that it is missed with at most ``miss_probability``.
+    ``templates`` are any number of pairs of name and text, or a table of those two columns; case
+    and punctuation are ignored. One matches if a window holds ``min_containment`` of its distinct
+    shingles, and all of those that it marks as decisive with ``[[`` and ``]]``. An occurrence up to
+    one and a half times as long as its template always lies within one window, and the number of
+    bands is chosen so that it is missed with at most ``miss_probability``.
+
+    Where matches overlap, each shingle of the text goes to the most specific one: that with the
+    most shingles found less those missing. A match counts if it keeps a decisive shingle or half
+    of all its shingles.
 
-    Null, empty and unmatched texts get empty lists. Repeated rows get the same result, and no rows
+    Null, empty and unmatched texts get empty lists, and a text of any length is scanned whole.
+    Repeated rows get the same result, columns with the results' names are replaced, and no rows
     give no rows. A template of fewer than ``shingle_words`` words raises ``ValueError``.
     """
-    characters = sum(len(text) for _, text in templates)
-    if len(templates) > _MAX_TEMPLATES or characters > _MAX_TEMPLATE_CHARS:
-        raise ValueError("Too many templates to broadcast; scan for them in several calls")
+    if not isinstance(templates, DataFrame):
+        templates = small_frame(docs.sparkSession, templates, "name string, text string")
     with staging(docs.sparkSession) as stage:
-        known = stage(_template_shingles(docs, templates, shingle_words))
-        if known.count() < len(templates):
+        numbered = templates.toDF("name", "text").withColumn("n", F.monotonically_increasing_id())
+        templates = stage(numbered.select(F.struct("n", "name").alias("key"), "text"))
+        known = stage(_template_shingles(templates, shingle_words))
+        if known.count() < templates.count():
             raise ValueError(f"Every template needs at least {shingle_words} words")
         similarity = known.agg(F.min(_least_similarity(min_containment))).first()[0]
         bands = bands_needed(similarity or 1.0, rows_per_band, miss_probability)
 
-        texts = keyed_texts(docs, id_col, text_col)
-        windows = stage(_windows(_shingles(texts, shingle_words), known, min_containment))
+        shingles = _shingles(keyed_texts(docs, id_col, text_col), shingle_words)
+        windows = stage(_windows(shingles, known, min_containment, stage))
         distinct = windows.select("stride", "shingles").distinct()
         matches = stage(_matches(distinct, known, bands, rows_per_band, min_containment))
-        best = windows.join(matches, ["stride", "shingles"]).groupBy("key", "license").agg(
-            F.max("containment").alias("containment")
-        )
+        winners = _most_specific(windows.join(matches, ["stride", "shingles"]))
+        best = winners.groupBy("key", "license").agg(F.max("containment").alias("containment"))
         listed = F.array_sort(F.collect_list(F.struct("license", "containment")))
         found = staged(best.groupBy("key").agg(listed.alias("matches")))
 
@@ -126,18 +102,18 @@ def _shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
     )
 
 
-def _template_shingles(
-    docs: DataFrame, templates: Sequence[tuple[str, str]], shingle_words: int
-) -> DataFrame:
-    """Per template its ``license``, its distinct ``shingles`` and the ``stride`` of its windows."""
-    rows = [((number, name), text) for number, (name, text) in enumerate(templates)]
-    texts = small_frame(docs.sparkSession, rows, "key struct<number int, name string>, text string")
-    below_length = F.greatest(F.ceil(F.log2(F.count("*"))) - 1, F.lit(0)).cast("int")
+def _template_shingles(templates: DataFrame, shingle_words: int) -> DataFrame:
+    """Per template its ``license``, distinct and ``decisive`` shingles, and windows' ``stride``."""
+    phrases = F.explode(F.regexp_extract_all("text", F.lit(_DECISIVE)))
+    marked = _shingles(templates.withColumn("text", phrases), shingle_words)
+    below_length = F.greatest(F.ceil(F.log2(F.count("shingle"))) - 1, F.lit(0)).cast("int")
     return (
-        _shingles(texts, shingle_words)
-        .groupBy(F.col("key.number").alias("template"), F.col("key.name").alias("license"))
+        _shingles(templates, shingle_words)
+        .unionByName(marked.withColumnRenamed("shingle", "marked"), allowMissingColumns=True)
+        .groupBy(F.col("key.n").alias("template"), F.col("key.name").alias("license"))
         .agg(
             F.collect_set("shingle").alias("shingles"),
+            F.collect_set("marked").alias("decisive"),
             F.pow(2, below_length).cast("int").alias("stride"),
         )
     )
@@ -150,19 +126,27 @@ def _least_similarity(min_containment: float) -> Column:
     return shared / (F.col("stride") * _STRIDES_PER_WINDOW + size - shared)
 
 
-def _windows(shingles: DataFrame, known: DataFrame, min_containment: float) -> DataFrame:
+def _windows(
+    shingles: DataFrame, known: DataFrame, min_containment: float, stage: Stage
+) -> DataFrame:
     """The windows that have enough of the templates' shingles to contain one of them."""
     scales = known.groupBy("stride").agg(F.min(F.size("shingles")).alias("fewest"))
     vocabulary = known.select("stride", F.explode("shingles").alias("shingle")).distinct()
-    wanted = shingles.join(F.broadcast(vocabulary.join(scales, "stride")), "shingle")
+    vocabulary = stage(vocabulary.join(scales, "stride"))
+    size = vocabulary.agg(F.sum(F.octet_length("shingle") + 32)).first()[0] or 0
+    if size <= _MAX_BROADCAST_BYTES:
+        wanted = shingles.join(F.broadcast(vocabulary), "shingle")
+    else:
+        wanted = sieved(shingles, F.col("shingle"), vocabulary)[0].join(vocabulary, "shingle")
     last = floor_div(F.col("position"), F.col("stride"))
     covering = F.sequence(F.greatest(last - _STRIDES_PER_WINDOW + 1, F.lit(0)), last)
     return (
         wanted.withColumn("window", F.explode(covering))
         .groupBy("key", "stride", "fewest", "window")
-        .agg(F.array_sort(F.collect_set("shingle")).alias("shingles"))
+        .agg(F.collect_set(F.struct("position", "shingle")).alias("placed"))
+        .withColumn("shingles", F.sort_array(F.array_distinct("placed.shingle")))
         .where(F.size("shingles") / F.col("fewest") >= min_containment)
-        .select("key", "stride", "shingles")
+        .drop("fewest")
     )
 
 
@@ -181,15 +165,33 @@ def _band_keys(bands: int, rows_per_band: int) -> Column:
 def _matches(
     windows: DataFrame, known: DataFrame, bands: int, rows_per_band: int, min_containment: float
 ) -> DataFrame:
-    """The ``license`` and ``containment`` of each template that a window retrieves and holds."""
+    """Each template that a window retrieves and holds, with the shingles that both have."""
     band = _band_keys(bands, rows_per_band).alias("band")
-    index = known.select("template", band)
-    retrieved = windows.select("stride", "shingles", band).join(F.broadcast(index), "band")
-    candidates = retrieved.drop("band").distinct()
-    wanted = known.select("template", "license", F.col("shingles").alias("wanted"))
-    containment = F.size(F.array_intersect("wanted", "shingles")) / F.size("wanted")
+    index = spread(known, "template").select("template", band)
+    strategy = "broadcast" if known.count() * bands * 32 <= _MAX_BROADCAST_BYTES else "merge"
+    candidates = windows.select("stride", "shingles", band).join(index.hint(strategy), "band")
+    shared, wanted = F.size("shared"), F.size("wanted")
     return (
-        candidates.join(F.broadcast(wanted), "template")
-        .select("stride", "shingles", "license", containment.alias("containment"))
+        candidates.drop("band")
+        .distinct()
+        .join(known.withColumnRenamed("shingles", "wanted"), ["template", "stride"])
+        .withColumn("shared", F.array_intersect("wanted", "shingles"))
+        .withColumns({"containment": shared / wanted, "specificity": shared - (wanted - shared)})
         .where(F.col("containment") >= min_containment)
+        .where(F.size(F.array_except("decisive", "shared")) == 0)
+        .drop("wanted")
+    )
+
+
+def _most_specific(matches: DataFrame) -> DataFrame:
+    """The matches that no better ones explain away, found shingle by shingle and not by pairs."""
+    match = ["key", "template", "window", "license", "containment"]
+    own = F.filter("placed", lambda it: F.array_contains("shared", it["shingle"]))
+    claims = matches.select(*match, "specificity", "decisive", F.inline(own)).withColumn(
+        "decisive", F.array_contains("decisive", F.col("shingle"))
     )
+    strongest = F.max("specificity").over(Window.partitionBy("key", "position"))
+    won = F.col("won")
+    counts = F.bool_or(won & F.col("decisive")) | (2 * F.count_if(won) >= F.count("*"))
+    judged = claims.withColumn("won", F.col("specificity") == strongest)
+    return judged.groupBy(*match).agg(counts.alias("counts")).where("counts")

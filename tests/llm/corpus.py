@@ -2,7 +2,10 @@
 
 import random
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from snaplake.sources.inputs import small_frame
@@ -62,3 +65,29 @@ def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 def in_any_order(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=repr)
+
+
+@contextmanager
+def settings(spark: SparkSession, **values) -> Iterator[None]:
+    """Other values for some of the settings under ``spark.sql``, for a while."""
+    for name, value in values.items():
+        spark.conf.set(f"spark.sql.{name}", value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(f"spark.sql.{name}")
+
+
+@contextmanager
+def written_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The physical plans of the frames that are written within the block."""
+    plans, write = [], type(spark.range(0)).write
+
+    def noting_plan(df: DataFrame):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write.fget(df)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(spark.range(0)), "write", property(noting_plan))
+        yield plans

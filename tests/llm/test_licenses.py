@@ -3,7 +3,10 @@ import re
 
 import pytest
 
-from snaplake.llm.licenses import COMMON_NOTICES, bands_needed, scan_licenses
+from snaplake.llm import licenses
+from snaplake.llm.license_notices import COMMON_NOTICES
+from snaplake.llm.licenses import bands_needed, scan_licenses
+from snaplake.sources.inputs import small_frame
 from tests.llm.corpus import in_any_order, odd_texts, prose, texts
 
 
@@ -45,6 +48,54 @@ def test_common_notices_are_told_apart_and_scattered_words_do_not_count(spark):
     assert found == expected | {-1: [], -2: ["LicenseRef-All-Rights-Reserved", "MIT"]}
 
 
+def longest_notice(name: str) -> str:
+    return max((text for spdx, text in COMMON_NOTICES if spdx == name), key=len)
+
+
+def test_relatives_versions_and_tags_are_told_apart(spark):
+    mozilla = longest_notice("MPL-2.0")
+    cases = {
+        longest_notice("GPL-3.0").replace("GNU General", "GNU Affero General"): ["AGPL-3.0"],
+        longest_notice("GPL-3.0").replace("GNU General", "GNU Lesser General"): ["LGPL-3.0"],
+        longest_notice("GPL-3.0").replace("version 3", "version 9"): [],
+        f"{longest_notice('GPL-3.0')} {longest_notice('AGPL-3.0')}": ["AGPL-3.0", "GPL-3.0"],
+        mozilla.replace("2.0", "1.1"): ["MPL-1.1"],
+        longest_notice("BSD-3-Clause").replace("the copyright holder", "Acme"): ["BSD-3-Clause"],
+        f"{longest_notice('MIT')} {longest_notice('ISC')}": ["ISC", "MIT"],
+        "Photo: CC BY-NC-ND 4.0. Text: CC BY-NC-SA.": ["CC-BY-NC-ND-4.0", "LicenseRef-CC-BY-NC-SA"],
+        "https://creativecommons.org/licenses/by-sa/3.0/": ["CC-BY-SA-3.0"],
+        "// SPDX-License-Identifier: LGPL-2.1-or-later": ["LGPL-2.1"],
+        "SPDX-License-Identifier: MIT\n" * 3000: ["MIT"],
+    }
+    found = scan_licenses(texts(spark, list(enumerate(cases)))).collect()
+    assert {row.text: row.licenses for row in found} == cases
+
+
+def test_edited_full_notices_have_the_containment_that_brute_force_gives(spark):
+    chance, rows = random.Random(1), []
+    names = ["AGPL-3.0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "ISC", "LGPL-2.1"]
+    notices = {name: longest_notice(name) for name in names}
+    for doc_id in range(70):
+        words = re.findall(r"\[\[.*?\]\]|\S+", notices[names[doc_id % 7]])
+        for _ in range(doc_id % 6):
+            words.insert(chance.randrange(len(words)), "inserted")
+        rows.append((doc_id, f"{prose(doc_id, 9 * doc_id)} {' # '.join(words)} {prose(0, 9)}"))
+    for row in scan_licenses(texts(spark, rows), list(notices.items())).collect():
+        wanted = shingles(notices[names[row.doc_id % 7]])
+        share = len(wanted & shingles(row.text)) / len(wanted)
+        assert row.license_matches == [(names[row.doc_id % 7], share)]
+
+
+def test_any_number_of_templates_works_without_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr(licenses, "_MAX_BROADCAST_BYTES", 0)
+    templates = [(f"made-up-{n}", prose(n, 6)) for n in range(10_001)]
+    rows = [(n, f"first {templates[n][1]} last") for n in (0, 5000, 10_000)] + [(-1, None)]
+    found = scan_licenses(texts(spark, rows), small_frame(spark, templates, "a string, b string"))
+    assert {row.doc_id: row.licenses for row in found.collect()} == {
+        n: [f"made-up-{n}"] * (n >= 0) for n, _ in rows
+    }
+
+
 def test_bands_meet_the_miss_probability():
     bands = bands_needed(0.2, 2, 1e-3)
     assert (1 - 0.2**2) ** bands <= 1e-3 < (1 - 0.2**2) ** (bands - 1)
