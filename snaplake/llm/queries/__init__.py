@@ -52,23 +52,30 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page as it is read back from web archives in which equal payloads are revisits."""
+    """Each page as it is read back from web archives in which equal payloads are revisits.
+
+    ``error`` says why a page could not be read back, and is null for all that could.
+    """
     archives = f"{scratch_folder(spark, 'warc')}/archives"
     warc.write_archives(read_table(spark, data_dir, "pages"), archives, min_revisit_bytes=1000)
-    records = warc.read_archives(spark, archives).select(
+    wanted = [
         "record_id",
         "record_type",
         "refers_to",
-        F.col("page_id").cast("long"),
+        "error",
+        F.col("page_id").try_cast("long").alias("page_id"),
         F.length("payload").cast("long").alias("payload_bytes"),
         F.sha1("payload").alias("payload_digest"),
-    )
-    return warc.with_originals(staged(records)).select(
+    ]
+    records = staged(warc.read_archives(spark, archives, wanted))
+    is_orphan = (F.col("record_type") == "revisit") & F.isnull("original")
+    return warc.with_originals(records).select(
         "page_id",
         F.coalesce("original.payload_bytes", "payload_bytes").alias("payload_bytes"),
         F.coalesce("original.payload_digest", "payload_digest").alias("payload_digest"),
         "record_type",
         F.col("original.page_id").alias("refers_to"),
+        F.coalesce("error", "original.error", F.when(is_orphan, "original missing")).alias("error"),
     )
 
 

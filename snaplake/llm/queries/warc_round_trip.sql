@@ -5,5 +5,5 @@ WITH payloads AS (
 )
 SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
     CASE WHEN owner <> page_id THEN 'revisit' ELSE 'response' END AS record_type,
-    nullif(owner, page_id) AS refers_to
+    nullif(owner, page_id) AS refers_to, NULL::VARCHAR AS error
 FROM payloads

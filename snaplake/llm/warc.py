@@ -7,17 +7,19 @@ segments are shuffled; all other records are decoded where they are read.
 """
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime, timezone
+from itertools import groupby
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from snaplake.functions.columns import named
-from snaplake.llm.frames import with_results
+from snaplake.llm.frames import sieved, with_results
 from snaplake.llm.warc_format import (
     END_OF_MEMBER,
     MalformedRecord,
@@ -31,7 +33,8 @@ from snaplake.llm.warc_format import (
     records_in,
     verify_digest,
 )
-from snaplake.sources.files import give_ending, staging
+from snaplake.operators.skew import count_up, lookup_join
+from snaplake.sources.files import give_ending, staged, staging
 
 # The profile that the WARC 1.1 standard gives to revisits of an identical payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -39,9 +42,6 @@ _URL_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
 _BATCH_BYTES = 2**22
 _FIELDS = pa.map_(pa.string(), pa.string())
 _FRAMED = pa.schema({"record": pa.binary()})
-_SEGMENTS = pa.schema(
-    {"origin": pa.string(), "fields": _FIELDS, "block": pa.binary(), "error": pa.string()}
-)
 _RECORDS = pa.schema(
     {
         "record_id": pa.string(),
@@ -56,6 +56,10 @@ _RECORDS = pa.schema(
         "error": pa.string(),
     }
 )
+# A segment has the identifier of its origin, and its block in place of a payload.
+_RECORDS_AND_SEGMENTS = _RECORDS.append(pa.field("origin", pa.string()))
+_ENDINGS = (".warc", ".gz")
+_NO_CODEC = "org.apache.hadoop.io.compress.PassthroughCodec"
 
 
 def write_archives(
@@ -65,6 +69,7 @@ def write_archives(
     min_revisit_bytes: int = 1000,
     segment_bytes: int = 2**14,
     chunk_bytes: int = 2**12,
+    file_bytes: int = 2**30,
     captured_at: datetime | None = None,
     id_col: str = "page_id",
     url_col: str = "url",
@@ -72,7 +77,9 @@ def write_archives(
 ) -> None:
     """Write a record per page into ``.warc.gz`` files in the new folder ``path``.
 
-    Each record is gzipped on its own, as the tools that index and replay archives expect.
+    Each record is gzipped on its own, as the tools that index and replay archives expect. The
+    blocks in one file come to ``file_bytes`` at most. Equal payloads are found by their digests,
+    and a page that is no revisit goes to its file without being shuffled.
 
     Of the pages with equal payloads of at least ``min_revisit_bytes``, that with the largest id
     (then URL) is a response and the others revisit it. Blocks above ``segment_bytes`` are
@@ -80,8 +87,8 @@ def write_archives(
     percent-encoded.
 
     Null HTML is an empty payload, a null URL is ``about:blank``, and a null id is left out.
-    Repeated rows give copies of one record, with one identifier. No rows give an archive without
-    records.
+    Repeated rows give copies of one record, with one identifier. A page of any length is stored
+    whole, other columns play no part, and no rows give an archive without records.
     """
     date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc)
     payload = F.coalesce(named(html_col).cast("binary"), F.lit(b""))
@@ -101,37 +108,66 @@ def write_archives(
         return _batched(records, _FRAMED)
 
     with staging(pages.sparkSession) as stage:
-        large = rows.where(F.length("payload") >= min_revisit_bytes)
-        copies = large.groupBy(content.alias("key")).agg(
-            F.max("page").alias("page"), F.count("*").alias("n")
+        is_large = F.length("payload") >= min_revisit_bytes
+        large = stage(rows.where(is_large).select("page", content.alias("content")))
+        copies = large.groupBy("content").agg(
+            F.max("page").alias("original"), F.count("*").alias("n")
+        )
+        repeated = lookup_join(large, stage(copies.where(F.col("n") > 1)), ["content"])
+        revisits = stage(repeated.where(F.col("page") != F.col("original")).distinct())
+
+        # Keyed by page, the copies of a common payload do not meet in one task.
+        suspects, others = sieved(rows, F.col("page"), revisits)
+        marked = with_results(
+            suspects,
+            F.struct("page", content.alias("content")),
+            revisits.select(F.struct("page", "content").alias("key"), "original"),
+            lambda found: {"original": found["original"]},
         )
-        originals = stage(copies.where(F.col("n") > 1).drop("n"))
-        marked = with_results(rows, content, originals, lambda found: {"original": found["page"]})
+        marked = marked.unionByName(others, allowMissingColumns=True)
         # The text writer stores a string's bytes as they are, and its separator ends each record.
         records = marked.mapInArrow(encode, from_arrow_schema(_FRAMED))
-        records.select(F.col("record").cast("string")).write.text(
+        writer = records.select(F.col("record").cast("string")).write
+        writer.option("maxRecordsPerFile", max(1, file_bytes // segment_bytes)).text(
             path, compression="none", lineSep=END_OF_MEMBER.decode()
         )
     give_ending(pages.sparkSession, path, ".warc.gz")
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record of the WARC files under ``path``, with segments put together again.
+def read_archives(
+    spark: SparkSession, path: str, columns: Sequence[Column | str] = tuple(_RECORDS.names)
+) -> DataFrame:
+    """One row per record of the ``.warc`` and ``.gz`` files under ``path``, its segments joined.
 
     ``fields`` has all headers by lower-case name. ``payload`` is the decoded body of an HTTP
     response, null for a revisit, and the block of any other record. A record with missing or
-    conflicting segments, a wrong length or digest, or broken framing has an ``error`` and no
-    payload. Copies of a segment count once; copies of an unsegmented record each give a row.
+    conflicting segments, a wrong length or digest, broken framing or a damaged gzip member has an
+    ``error`` and no payload, and costs no other record. A record that is stored several times gives
+    as many rows; of a segmented one, the first segment is what counts.
 
-    A task holds one file at a time as it is stored, which Spark limits to 2 GB.
+    Files of any size are streamed and inflated once, and what they hold is kept in shared storage.
+    ``columns`` selects or derives what is wanted of each record before that. A file with another
+    ending raises ``ValueError``.
     """
-    files = spark.read.format("binaryFile").load(path).select("content")
-    whole = files.mapInArrow(_unsegmented, from_arrow_schema(_RECORDS))
-    segments = files.mapInArrow(_segments, from_arrow_schema(_SEGMENTS))
-    part = F.struct(F.map_entries("fields").alias("fields"), "block", "error")
+    lines = _lines_of_files(spark, path)
+    found = lines.mapInArrow(_parsed, from_arrow_schema(_RECORDS_AND_SEGMENTS))
+    is_whole, block = F.isnull("origin"), F.col("payload").alias("block")
+    part = F.struct(F.map_entries("fields").alias("fields"), block, "error")
+    found = staged(
+        found.select(
+            F.when(is_whole, F.struct(*columns)).alias("record"),
+            F.when(~is_whole, part).alias("part"),
+            "origin",
+            (F.col("fields")["warc-segment-number"].try_cast("long") == 1).alias("is_first"),
+        )
+    )
     # As a set, a group is no larger than its record, however often that has been stored.
-    by_origin = segments.groupBy("origin").agg(F.collect_set(part).alias("parts"))
-    return whole.unionByName(by_origin.mapInArrow(_reassembled, from_arrow_schema(_RECORDS)))
+    by_origin = found.where(~is_whole).groupBy("origin").agg(
+        F.array_sort(F.collect_set("part")).alias("parts"), F.count_if("is_first").alias("copies")
+    )
+    again = count_up(by_origin, F.col("copies") - 1, "copy").drop("copy")
+    joined = by_origin.union(again).mapInArrow(_reassembled, from_arrow_schema(_RECORDS))
+    return found.where(is_whole).select("record.*").union(joined.select(*columns))
 
 
 def with_originals(records: DataFrame) -> DataFrame:
@@ -143,11 +179,12 @@ def with_originals(records: DataFrame) -> DataFrame:
     """
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     responses = records.where(F.col("record_type") == "response").dropDuplicates(["record_id"])
-    originals = responses.select(F.col("record_id").alias("key"), F.struct("*").alias("record"))
-    revisits = with_results(
-        records.where(is_revisit), F.col("refers_to"), originals, lambda it: {
-            "original": it["record"]
-        }
+    originals = responses.select(
+        F.col("record_id").alias("refers_to"), F.struct("*").alias("original")
+    )
+    revisits = records.where(is_revisit).drop("original")
+    revisits = lookup_join(revisits, originals, ["refers_to"], "left").select(
+        *map(named, revisits.columns), "original"
     )
     return revisits.unionByName(
         records.where(~is_revisit).drop("original"), allowMissingColumns=True
@@ -216,27 +253,59 @@ def _page_records(
         yield framed(fields, block[at : at + segment_bytes])
 
 
-def _stored_records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str | None, Record]]:
-    """Each record, and the identifier of its origin if it is a segment."""
-    for file in _rows(batches):
-        for record in records_in(file["content"]):
-            fields = record.fields
-            origin = fields.get("warc-segment-origin-id") or fields.get("warc-record-id")
-            yield origin if "warc-segment-number" in fields else None, record
+def _lines_of_files(spark: SparkSession, path: str) -> DataFrame:
+    """The stored bytes of each file between its line feeds, in order and within one task.
 
+    Under a codec that changes nothing, Spark neither inflates a file nor splits it.
+    """
+    names = spark.read.text(path).inputFiles()
+    if stray := next((name for name in names if not name.endswith(_ENDINGS)), None):
+        raise ValueError(f"Not a web archive by its name: {stray}")
+
+    def lines(ending: str) -> DataFrame:
+        # The name of the codec's option differs between builds of Hadoop.
+        options = {"io.compression.codecs": _NO_CODEC}
+        options[getattr(spark._jvm, _NO_CODEC).OPT_EXTENSION] = ending
+        found = spark.read.options(**options).text(path, lineSep="\n", pathGlobFilter=f"*{ending}")
+        return found.select(
+            F.xxhash64("_metadata.file_path").alias("file"),
+            "_metadata.file_size",
+            F.lit(ending == ".gz").alias("compressed"),
+            F.col("value").cast("binary").alias("line"),
+        )
 
-def _unsegmented(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    records = (record for origin, record in _stored_records(batches) if origin is None)
-    return _batched((_decoded(record, segments=1) for record in records), _RECORDS)
+    plain, compressed = map(lines, _ENDINGS)
+    return plain.union(compressed)
 
 
-def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, bool], bytes]]:
+    """Lines joined again, each piece with its file and whether that is compressed."""
+    current, missing = None, 0
+    for batch in batches:
+        ends = pc.run_end_encode(batch["file"]).run_ends.to_pylist()
+        for start, end in zip([0, *ends], ends):
+            file, size, compressed = (column[start].as_py() for column in batch.columns[:3])
+            if file != current:
+                current, missing = file, size
+            piece = b"\n".join([*batch["line"][start:end].to_pylist(), b""])[:missing]
+            missing -= len(piece)
+            yield (file, compressed), piece
+
+
+def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def as_row(record: Record) -> tuple[dict, int]:
+        fields, block, error = record
+        origin = fields.get("warc-segment-origin-id") or fields.get("warc-record-id")
+        if origin is None or "warc-segment-number" not in fields:
+            return _decoded(record, segments=1)
+        return {"origin": origin, "fields": fields, "payload": block, "error": error}, len(block)
+
     rows = (
-        ({"origin": origin, **record._asdict()}, len(record.block))
-        for origin, record in _stored_records(batches)
-        if origin is not None
+        as_row(record)
+        for (_, compressed), pieces in groupby(_pieces(batches), key=lambda it: it[0])
+        for record in records_in((piece for _, piece in pieces), compressed)
     )
-    return _batched(rows, _SEGMENTS)
+    return _batched(rows, _RECORDS_AND_SEGMENTS)
 
 
 def _reassembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

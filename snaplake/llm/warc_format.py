@@ -5,7 +5,8 @@ import gzip
 import hashlib
 import io
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from typing import NamedTuple
 
 END_OF_RECORD = b"\r\n\r\n"
@@ -13,8 +14,10 @@ END_OF_RECORD = b"\r\n\r\n"
 END_OF_MEMBER = b"\0"
 
 _MEMBER_BYTES = 2**24 - 1
-_GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_MAGIC = b"\x1f\x8b\x08"
+_GZIP_WINDOW = 31
 _READ_BYTES = 2**20
+_INFLATE_BYTES = 2**13
 
 
 class MalformedRecord(ValueError):
@@ -59,24 +62,24 @@ def gzipped(record: bytes) -> bytes:
     return b"".join(gzip.compress(part, zlib.Z_BEST_SPEED, mtime=0) for part in parts)
 
 
-def records_in(archive: bytes) -> Iterator[Record]:
-    """The records of a file that is plain, or gzipped whole or record by record.
+def records_in(pieces: Iterable[bytes], compressed: bool) -> Iterator[Record]:
+    """The records of a file that comes in pieces: plain, or gzipped whole or record by record.
 
-    Stray lines between records are passed over. A file that breaks off ends in a record with an
-    error, and reading resumes at the next record after one without a usable length.
+    Stray lines between records are passed over. A record without a usable length, one that breaks
+    off and a damaged gzip member each give a record with an error, and reading resumes after it.
     """
-    stream = io.BytesIO(archive)
-    if archive.startswith(_GZIP_MAGIC):
-        stream = gzip.GzipFile(fileobj=stream)
-    fields = {}
-    try:
-        for line in stream:
+    stream = io.BufferedReader(_Pieces(_inflated(iter(pieces)) if compressed else iter(pieces)))
+    while True:
+        fields = {}
+        try:
+            line = stream.readline(_READ_BYTES)
+            if not line:
+                return
             if line.startswith(b"WARC/"):
                 fields = _header_fields(stream)
                 yield _with_block(fields, stream)
-                fields = {}
-    except (EOFError, gzip.BadGzipFile, zlib.error) as damage:
-        yield Record(fields, b"", f"damaged gzip stream: {damage}")
+        except _DamagedMember as damage:
+            yield Record(fields or damage.fields, b"", f"damaged gzip stream: {damage}")
 
 
 def number_in(fields: dict[str, str], name: str) -> int | None:
@@ -105,6 +108,80 @@ def verify_digest(fields: dict[str, str], payload: bytes) -> None:
             raise MalformedRecord("payload digest differs")
 
 
+class _DamagedMember(Exception):
+    """``fields`` are those of the record that the member began with, as far as they are legible."""
+
+    def __init__(self, fault: Exception, beginning: bytes):
+        super().__init__(fault)
+        inflater, legible = zlib.decompressobj(_GZIP_WINDOW), b""
+        with suppress(zlib.error):
+            for at in range(len(beginning)):
+                legible += inflater.decompress(beginning[at : at + 1])
+        head = io.BytesIO(legible)
+        self.fields = _header_fields(head) if head.readline().startswith(b"WARC/") else {}
+
+
+class _Pieces(io.RawIOBase):
+    """Pieces as a stream, which raises each damage among them in its turn and then goes on."""
+
+    def __init__(self, pieces: Iterator[bytes | _DamagedMember]):
+        self._pieces, self._current = pieces, io.BytesIO()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        while not (size := self._current.readinto(buffer)):
+            piece = next(self._pieces, None)
+            if piece is None:
+                break
+            if isinstance(piece, _DamagedMember):
+                raise piece
+            self._current = io.BytesIO(piece)
+        return size
+
+
+def _inflated(pieces: Iterator[bytes]) -> Iterator[bytes | _DamagedMember]:
+    """The content of gzip members. After a damaged one, the next is found by its first bytes.
+
+    A member's content is held back until its checksum is verified, unless it is very long.
+    """
+    held, is_searching = bytearray(), False
+
+    def has_more() -> bool:
+        piece = next(filter(None, pieces), b"")
+        held.extend(piece)
+        return bool(piece)
+
+    while held or has_more():
+        inflater, taken, content = zlib.decompressobj(_GZIP_WINDOW), 0, bytearray()
+        try:
+            while not inflater.eof:
+                if len(content) > _READ_BYTES:
+                    yield bytes(content)
+                    del content[:], held[: max(taken - _READ_BYTES, 0)]
+                    taken = min(taken, _READ_BYTES)
+                if taken == len(held) and not has_more():
+                    raise EOFError("the file ends within a member")
+                content += inflater.decompress(held[taken : taken + _INFLATE_BYTES])
+                taken = min(taken + _INFLATE_BYTES, len(held))
+        except (EOFError, zlib.error) as fault:
+            damage = _DamagedMember(fault, bytes(held[:_INFLATE_BYTES]))
+            # Neither padding with zeros nor what only looked like a member is a loss.
+            if damage.fields or (any(held) and not is_searching):
+                yield damage
+            is_searching = True
+            while (start := held.find(_GZIP_MAGIC, 1)) < 0:
+                del held[: -len(_GZIP_MAGIC)]
+                if not has_more():
+                    return
+            del held[:start]
+        else:
+            is_searching = False
+            del held[: taken - len(inflater.unused_data)]
+            yield bytes(content)
+
+
 def _header_fields(stream: io.BufferedIOBase) -> dict[str, str]:
     fields, name = {}, None
     for raw in stream:

@@ -1,13 +1,17 @@
 """The pages and archives here, the damaged ones too, are made up for the tests."""
 
 import gzip
+import random
+import re
 import zlib
 from pathlib import Path
 
-from snaplake.llm import warc
+import pytest
+
+from snaplake.llm import queries, warc
 from snaplake.llm.warc_format import END_OF_MEMBER, framed, gzipped, payload_digest, records_in
 from snaplake.sources.inputs import small_frame
-from tests.llm.corpus import in_any_order, prose
+from tests.llm.corpus import in_any_order, prose, settings, written_plans
 
 PAGES = "page_id bigint, url string, html string"
 CHUNKED = (
@@ -70,7 +74,7 @@ def test_each_record_is_a_gzip_member_of_its_own(spark, root):
         rest = path.read_bytes()
         while rest:
             inflater = zlib.decompressobj(wbits=31)
-            members.append(list(records_in(inflater.decompress(rest))))
+            members.append(list(records_in([inflater.decompress(rest)], compressed=False)))
             assert inflater.eof
             rest = inflater.unused_data
     assert len(members) > len(rows) and {len(records) for records in members} == {1}
@@ -80,15 +84,82 @@ def test_each_record_is_a_gzip_member_of_its_own(spark, root):
 def test_a_very_long_record_ends_like_any_other():
     record = framed({"WARC-Type": "resource"}, b"x" * 2**24)
     assert gzipped(record).endswith(END_OF_MEMBER)
-    assert [len(found.block) for found in records_in(gzipped(record) * 2)] == [2**24] * 2
+    found = records_in([gzipped(record) * 2], compressed=True)
+    assert [len(it.block) for it in found] == [2**24] * 2
+
+
+def test_a_repeated_page_comes_back_once_per_copy_whatever_its_size(spark, root):
+    rows = [(n, "http://site.example/", prose(n, words)) for n, words in enumerate((5, 500))] * 500
+    warc.write_archives(small_frame(spark, rows, PAGES), f"{root}/out", segment_bytes=1000)
+    found = warc.read_archives(spark, f"{root}/out", ["payload", "error"]).collect()
+    assert in_any_order(found) == in_any_order((html.encode(), None) for _, _, html in rows)
 
 
-def test_a_segmented_record_that_is_stored_many_times_is_put_together_once(spark, root):
-    html = prose(1, 500)
-    pages = small_frame(spark, [(1, "http://site.example/", html)] * 500, PAGES).repartition(4)
-    warc.write_archives(pages, f"{root}/out", segment_bytes=1000)
-    [found] = warc.read_archives(spark, f"{root}/out").collect()
-    assert (found.payload.decode(), found.error) == (html, None)
+def test_only_revisits_are_shuffled_and_files_stay_within_their_size(spark, root, monkeypatch):
+    rows = [(n, None, prose(n if n % 3 else 0, 200)) for n in range(90)]
+    sides, sieved = [], warc.sieved
+
+    def noting_sides(*arguments):
+        both = sieved(*arguments)
+        sides.extend({row.page.id for row in side.collect()} for side in both)
+        return both
+
+    monkeypatch.setattr(warc, "sieved", noting_sides)
+    with settings(spark, autoBroadcastJoinThreshold=-1), written_plans(spark) as plans:
+        warc.write_archives(small_frame(spark, rows, PAGES), f"{root}/out", file_bytes=2**16)
+    assert sides == [{*range(0, 87, 3)}, {*range(90)} - {*range(0, 87, 3)}]
+    unshuffled = re.split(r"\n +\+- (?=.*AS original)", plans[-1].partition("Union")[2])[-1]
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", unshuffled) == ["_groupingexpression"]
+    stored = [gzip.decompress(path.read_bytes()) for path in Path(root, "out").glob("part-*")]
+    assert max(text.count(b"WARC/1.1") for text in stored) == 4
+
+
+def test_any_flipped_byte_costs_one_record_at_most_however_the_file_is_cut():
+    blocks = [prose(n, 30).encode() for n in range(6)]
+    members = [gzipped(framed({"WARC-Record-ID": n}, block)) for n, block in enumerate(blocks)]
+    archive, chance = b"".join(members), random.Random(0)
+    owners = [n for n, member in enumerate(members) for _ in member]
+    for at, owner in enumerate(owners):
+        damaged, step = bytearray(archive), chance.choice([1, 7, 10_000])
+        damaged[at] ^= chance.randrange(1, 256)
+        pieces = (bytes(damaged[n : n + step]) for n in range(0, len(damaged), step))
+        found = [None if it.error else it.block for it in records_in(pieces, compressed=True)]
+        assert found in (blocks, [*blocks[:owner], None, *blocks[owner + 1 :]])
+
+
+def test_large_files_are_neither_split_nor_held_whole(spark, tmp_path):
+    blocks = [random.Random(n).randbytes(150_000) for n in range(40)]
+    plain = b"".join(framed({"WARC-Type": "resource"}, block) + b"\r\n\r\n" for block in blocks)
+    (tmp_path / "a.warc").write_bytes(plain)
+    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(plain) + bytes(100))
+    with settings(spark, **{"files.maxPartitionBytes": 100_000}):
+        found = warc.read_archives(spark, str(tmp_path), ["payload"]).collect()
+    assert sorted(row.payload for row in found) == sorted(blocks * 2)
+
+    pieces = iter(gzipped(framed({}, block)) for block in blocks)
+    assert next(records_in(pieces, compressed=True)).block == blocks[0]
+    assert len(list(pieces)) == len(blocks) - 1
+
+    (tmp_path / "c.txt").write_bytes(plain)
+    with pytest.raises(ValueError, match="c.txt"):
+        warc.read_archives(spark, str(tmp_path))
+
+
+def test_the_round_trip_reports_a_page_that_was_damaged(spark, root, monkeypatch):
+    rows, read = [(n, None, prose(n, 100)) for n in range(20)], warc.read_archives
+    small_frame(spark, rows, PAGES).coalesce(1).write.parquet(f"{root}/pages.parquet")
+
+    def after_damage(spark, folder, columns):
+        archives = Path(folder.removeprefix("file:")).glob("*.gz")
+        file = max(archives, key=lambda path: path.stat().st_size)
+        stored = file.read_bytes()
+        file.write_bytes(stored[:-6] + bytes([stored[-6] ^ 1]) + stored[-5:])
+        file.with_name(f".{file.name}.crc").unlink()
+        return read(spark, folder, columns)
+
+    monkeypatch.setattr(warc, "read_archives", after_damage)
+    found = queries.warc_round_trip(spark, root).collect()
+    assert {row.page_id: bool(row.error) for row in found} == {n: n == 19 for n in range(20)}
 
 
 def test_segments_are_gathered_from_any_file_and_verified(spark, tmp_path):
