@@ -6,7 +6,7 @@ ends count as letters. The kernel is normalised to 1 for equal words, and raised
 that words which merely share a syllable are far apart.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -17,12 +17,15 @@ _MAX_SPAN = 6
 _BITS_PER_LETTER = 21
 _LETTERS_AT_ONCE = 10_000
 
+Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 class SubsequenceKernel:
     """Similarities of any words to a fixed set of landmark words."""
 
     def __init__(self, landmarks: Sequence[str], decay: float, power: int):
-        self.size, self.decay, self.power = len(landmarks), decay, power
+        self.landmarks, self.decay, self.power = list(landmarks), decay, power
+        self.size = len(landmarks)
         owners, features, weights = _subsequences(landmarks, decay)
         order = np.argsort(features)
         self._owners, self._features, self._weights = owners[order], features[order], weights[order]
@@ -30,38 +33,82 @@ class SubsequenceKernel:
     def __call__(self, words: Sequence[str], dtype: type = np.float32) -> np.ndarray:
         """A row for each word and a column for each landmark."""
         similarities = np.zeros((len(words), self.size), dtype)
-        ends = np.cumsum([len(word) + 2 for word in words])
-        cuts = (np.flatnonzero(np.diff(ends // _LETTERS_AT_ONCE)) + 1).tolist()
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        very_long, others = np.flatnonzero(lengths > _LETTERS_AT_ONCE), list(words)
+        for number in very_long:
+            others[number], lengths[number] = "", 0
+        cuts = (np.flatnonzero(np.diff(np.cumsum(lengths + 2) // _LETTERS_AT_ONCE)) + 1).tolist()
         for part in map(slice, [0, *cuts], [*cuts, len(words)]):
-            similarities[part] = self._products(words[part]) ** self.power
+            entries = _subsequences(others[part], self.decay)
+            similarities[part] = self._products(entries, len(others[part])) ** self.power
+        for number in very_long:
+            similarities[number] = self._long_products(words[number]) ** self.power
         return similarities
 
-    def _products(self, words: Sequence[str]) -> np.ndarray:
-        owners, features, weights = _subsequences(words, self.decay)
+    def _products(self, entries: Entries, n_words: int) -> np.ndarray:
+        owners, features, weights = entries
         first = np.searchsorted(self._features, features, "left")
         sharing = np.searchsorted(self._features, features, "right") - first
         ours = np.repeat(np.arange(len(features)), sharing)
         theirs = np.arange(len(ours)) + (first - np.cumsum(sharing) + sharing)[ours]
         cells = owners[ours] * self.size + self._owners[theirs]
-        products = np.bincount(cells, weights[ours] * self._weights[theirs], len(words) * self.size)
-        return products.reshape(len(words), self.size)
+        products = np.bincount(cells, weights[ours] * self._weights[theirs], n_words * self.size)
+        return products.reshape(n_words, self.size)
+
+    def _long_products(self, word: str) -> np.ndarray:
+        """The same for one word of any length, whose features are never all held at once."""
+        products, squared_length = np.zeros(self.size), 0.0
+        for features, weights in _subsequences_in_chunks(word, self.decay):
+            products += self._products((np.zeros_like(features), features, weights), 1)[0]
+            squared_length += weights @ weights
+        return products / np.sqrt(squared_length)
 
 
-def _subsequences(words: Sequence[str], decay: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _subsequences(words: Sequence[str], decay: float) -> Entries:
     """The words' feature vectors, of length 1, as sparse entries: word, subsequence and weight."""
-    padded = "".join(f" {word} " for word in words).encode("utf-32-le")
-    letters = np.frombuffer(padded, np.uint32).astype(np.int64)
-    owner = np.repeat(np.arange(len(words)), [len(word) + 2 for word in words])
-    entries = []
-    for second, third in combinations(range(1, _MAX_SPAN), 2):
-        at = np.flatnonzero(owner[:-third] == owner[third:])
-        pair = letters[at] << _BITS_PER_LETTER | letters[at + second]
-        triple = pair << _BITS_PER_LETTER | letters[at + third]
-        entries.append((owner[at], triple, np.full(len(at), decay ** (third - 2))))
-    owners, triples, weights = map(np.concatenate, zip(*entries))
+    letters = _code_points("".join(f" {word} " for word in words))
+    lengths = np.array([len(word) + 2 for word in words], np.int64)
+    owner = np.repeat(np.arange(len(words)), lengths)
+    word_ends = lengths.cumsum()[owner]
+    at, triples, weights = _occurrences(letters, np.arange(len(letters)), word_ends, decay)
 
     distinct, numbers = np.unique(triples, return_inverse=True)
-    cells, merged = np.unique(numbers * len(words) + owners, return_inverse=True)
+    cells, merged = np.unique(numbers * len(words) + owner[at], return_inverse=True)
     weights = np.bincount(merged, weights)
     numbers, owners = np.divmod(cells, max(len(words), 1))
     return owners, distinct[numbers], weights / np.sqrt(np.bincount(owners, weights**2))[owners]
+
+
+def _subsequences_in_chunks(word: str, decay: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """One word's distinct subsequences with their weights, some at a time.
+
+    Positions are visited in order of their letter, so a subsequence is complete as soon as its
+    first letter has been passed.
+    """
+    letters = _code_points(f" {word} ")
+    by_letter, features, weights = np.argsort(letters, kind="stable"), np.zeros(0, np.int64), []
+    for chunk in np.array_split(by_letter, len(letters) // (8 * _LETTERS_AT_ONCE) + 1):
+        _, triples, more = _occurrences(letters, chunk, len(letters), decay)
+        features, merged = np.unique(np.append(features, triples), return_inverse=True)
+        weights = np.bincount(merged, np.append(weights, more))
+        complete = np.searchsorted(features, int(letters[chunk[-1]]) << 2 * _BITS_PER_LETTER)
+        yield features[:complete], weights[:complete]
+        features, weights = features[complete:], weights[complete:]
+    yield features, weights
+
+
+def _occurrences(
+    letters: np.ndarray, starts: np.ndarray, ends: np.ndarray | int, decay: float
+) -> Entries:
+    """Start, subsequence and weight of each occurrence between ``starts`` and ``ends``."""
+    entries, room = [], ends - starts
+    for second, third in combinations(range(1, _MAX_SPAN), 2):
+        at = starts[room > third]
+        pair = letters[at].astype(np.int64) << _BITS_PER_LETTER | letters[at + second]
+        triple = pair << _BITS_PER_LETTER | letters[at + third]
+        entries.append((at, triple, np.full(len(at), decay ** (third - 2))))
+    return tuple(map(np.concatenate, zip(*entries)))
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)

@@ -23,11 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaplake.functions.columns import named
+from snaplake.llm.disguises import Disguises, letters_of
 from snaplake.llm.string_kernel import SubsequenceKernel
 from snaplake.llm.words import Words, text_slices
 
 _SENTENCE_ENDS = np.frombuffer(b".!?", np.uint8)
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
 # Four or more letters that each stand alone, in Python's and in Arrow's dialect.
 _SPELT_OUT = re.compile(r"(?<!\S)[^\W\d_](?: [^\W\d_]){3,}(?![^\W\d_])")
 _MAY_SPELL_OUT = r"(^|\s)\pL \pL \pL \pL"
@@ -43,7 +43,9 @@ _STEM_LETTERS = 6
 _SURE_MARGIN = 0.5
 _DISGUISE_WEIGHT = 4
 _DISGUISE_LIKENESS = 0.3
-_REMEMBERED_WORDS = 600_000
+_SHORTEST_DISGUISED = 4
+_REMEMBERED_BYTES = 2**26
+_BYTES_PER_ENTRY = 100
 _ROWS_AT_ONCE = 1_000
 
 MakeKernel = Callable[[Sequence[str]], SubsequenceKernel]
@@ -56,6 +58,7 @@ class ToxicityModel:
     kernel: SubsequenceKernel
     coefficients: np.ndarray
     link: np.ndarray
+    disguises: Disguises
 
 
 def train_toxicity_model(
@@ -104,17 +107,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "te
     """Add ``toxicity``, from 0 to 1, judged on every sentence of the text.
 
     Case, and digits or punctuation within a word, are ignored, and letters set apart by spaces are
-    joined. A null or empty text scores like one without a suspect sentence. Repeated rows get the
-    same score, and no rows give no rows.
+    joined. An insult is also read through one space, one masked letter or one inserted letter.
+
+    A null or empty text scores like one without a suspect sentence. Texts and single words of any
+    length count whole; a task needs some 30 bytes for each byte of its longest text. Repeated rows
+    get the same score, a column of the result's name is replaced, and no rows give no rows.
     """
 
     def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         weigh_letters = _remembering(lambda words: model.kernel(words) @ model.coefficients)
-        weigh = _remembering(lambda spellings: weigh_letters(_letters(spellings)))
+        weigh = _remembering(lambda spellings: weigh_letters(model.disguises.readings(spellings)))
         for texts in batches:
             evidence = []
             for part in text_slices(texts):
-                sentences = _Sentences(texts[part])
+                sentences = _Sentences(texts[part], model.disguises)
                 margins = sentences.sums(weigh(sentences.vocabulary)) + _BIAS
                 evidence.append(sentences.evidence(margins))
             yield pa.array(_sigmoid(np.vstack(evidence) @ model.link))
@@ -125,7 +131,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "te
 class _Sentences:
     """Sentence ``s`` of text ``owner[s]`` has the distinct words from ``codes[starts[s]]`` on."""
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, disguises: Disguises):
         suspect = pc.match_substring_regex(texts, _MAY_SPELL_OUT).fill_null(False)
         joined = [
             _SPELT_OUT.sub(lambda letters: letters[0].replace(" ", ""), text)
@@ -137,7 +143,12 @@ class _Sentences:
         opens[np.searchsorted(words.begins, np.flatnonzero(words.data == ord("\n")))] = True
         opens[0] = True
         codes, distinct = words.encoded()
-        self.vocabulary, size = distinct.to_pylist(), max(len(distinct), 1)
+        codes, mended = codes.copy(), {}
+        for at, insult in disguises.broken(codes, distinct):
+            if not opens[at + 1]:
+                codes[at : at + 2] = len(distinct) + mended.setdefault(insult.encode(), len(mended))
+        self.vocabulary = [*distinct.to_pylist(), *mended]
+        size = max(len(self.vocabulary), 1)
         once_each = pc.unique(pa.array(np.cumsum(opens[:-1]) * size + codes)).to_numpy()
         sentence, self.codes = np.divmod(once_each, size)
         self.starts = np.flatnonzero(np.diff(sentence, prepend=0))
@@ -164,17 +175,15 @@ class _Sentences:
         return np.column_stack([np.ones(self.n_texts), worst, np.log1p(mass), np.sqrt(density)])
 
 
-def _letters(words: Sequence[bytes]) -> list[str]:
-    return [_NOT_LETTERS.sub("", word.decode(errors="ignore").lower()) for word in words]
-
-
 def _remembering(compute: Callable[[list], np.ndarray]) -> Callable[[list], np.ndarray]:
-    known = {}
+    known, size = {}, 0
 
     def recall(words: list) -> np.ndarray:
-        if len(known) > _REMEMBERED_WORDS:
-            known.clear()
+        nonlocal known, size
+        if size > _REMEMBERED_BYTES:
+            known, size = {}, 0
         new = list({word: None for word in words if word not in known})
+        size += sum(map(len, new)) + _BYTES_PER_ENTRY * len(new)
         known.update(zip(new, compute(new).tolist()))
         return np.fromiter(map(known.__getitem__, words), float, len(words))
 
@@ -189,14 +198,14 @@ def _fit(
     make_kernel: MakeKernel,
     cost: float,
 ) -> ToxicityModel:
-    sentences = _Sentences(texts)
+    sentences = _Sentences(texts, Disguises())
     from_toxic = toxic[sentences.owner]
     if from_toxic.all() or not from_toxic.any():
         link = np.array([np.log(share / (1 - share)), 0, 0, 0])
-        return ToxicityModel(make_kernel([]), np.zeros(0), link)
+        return ToxicityModel(make_kernel([]), np.zeros(0), link, Disguises())
 
     numbers = {}
-    spellings = _letters(sentences.vocabulary)
+    spellings = map(letters_of, sentences.vocabulary)
     word_of = np.array([numbers.setdefault(word, len(numbers)) for word in spellings])
     words, codes = list(numbers), word_of[sentences.codes]
     # Words that begin alike pool their evidence, which counts where each is seen only once.
@@ -234,7 +243,10 @@ def _fit(
 
     evidence = sentences.evidence(_margins(features, weights))
     link = _logistic_regression(evidence[toxic | kept_back], toxic[toxic | kept_back], share)
-    return ToxicityModel(kernel, whitening @ weights, link)
+    suspects = compress(chosen, _margins(alone(chosen), weights) > _SUSPECT_MARGIN)
+    suspects = (word for word in suspects if len(word) >= _SHORTEST_DISGUISED)
+    disguises = Disguises(suspects, texts.filter(~toxic))
+    return ToxicityModel(kernel, whitening @ weights, link, disguises)
 
 
 def _disguises(insults: list[str], real_words: set[str]) -> list[str]:

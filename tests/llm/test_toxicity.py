@@ -1,11 +1,16 @@
 """The insults and the sentences around them are made up for the tests."""
 
 import math
+import random
+import re
+import tracemalloc
 from collections import Counter
+from functools import cache
 from itertools import combinations
 
 import pytest
 
+from snaplake.llm import string_kernel
 from snaplake.llm.string_kernel import SubsequenceKernel
 from snaplake.llm.toxicity import score_toxicity, train_toxicity_model
 from snaplake.sources.inputs import small_frame
@@ -34,24 +39,73 @@ def model(spark):
     )
 
 
-def test_the_kernel_matches_its_definition():
-    def features(word: str) -> Counter:
-        padded, weights = f" {word} ", Counter()
-        for a, b, c in combinations(range(len(padded)), 3):
-            if c - a < 6:
-                weights[padded[a] + padded[b] + padded[c]] += 0.5 ** (c - a - 2)
-        return weights
+@cache
+def plain_features(word: str, decay: float) -> Counter:
+    padded, weights = f" {word} ", Counter()
+    for a in range(len(padded)):
+        for b, c in combinations(range(a + 1, min(a + 6, len(padded))), 2):
+            weights[padded[a] + padded[b] + padded[c]] += decay ** (c - a - 2)
+    return weights
+
+
+def plain_kernel(a: str, b: str, decay: float) -> float:
+    def product(one: str, other: str) -> float:
+        ours, theirs = plain_features(one, decay), plain_features(other, decay)
+        return sum(weight * theirs[triple] for triple, weight in ours.items())
+
+    return product(a, b) ** 2 / product(a, a) / product(b, b) if a and b else 0
 
-    def product(a: str, b: str) -> float:
-        return sum(weight * features(b)[triple] for triple, weight in features(a).items())
 
+def test_the_kernel_matches_its_definition():
     words = ["nitwit", "nitxwit", "banana", "ü", "aaaaaaaaaa"]
-    plain = [product(a, b) ** 2 / product(a, a) / product(b, b) for a in words for b in words]
+    plain = [plain_kernel(a, b, 0.5) for a in words for b in words]
     kernel = SubsequenceKernel(words, decay=0.5, power=2)
     assert kernel(words).ravel().tolist() == pytest.approx(plain, abs=1e-6)
     assert not kernel([""]).any()
 
 
+def test_a_very_long_word_counts_whole_in_little_memory(monkeypatch):
+    kernel, chance = SubsequenceKernel(INSULTS, decay=0.5, power=2), random.Random(0)
+    unspaced = "".join(map(chr, chance.choices(range(0x4E00, 0x9000), k=1_000_000)))
+    tracemalloc.start()
+    assert kernel([unspaced + "nitwit"], float)[0].argmax() == INSULTS.index("nitwit")
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 120_000_000
+
+    monkeypatch.setattr(string_kernel, "_LETTERS_AT_ONCE", 10)
+    words = ["dimwit", "".join(chance.choices("nitwdé", k=2000)), "nitwit" * 40]
+    plain = [plain_kernel(word, insult, 0.5) for word in words for insult in INSULTS]
+    assert kernel(words, float).ravel().tolist() == pytest.approx(plain)
+
+
+def test_scores_match_a_plain_implementation(spark, model):
+    def weight(spelling: str) -> float:
+        word = re.sub("[^a-z]", "", spelling.lower())
+        return [plain_kernel(word, it, 0.8) for it in model.kernel.landmarks] @ model.coefficients
+
+    def score(text: str) -> float:
+        sentences = [set(it.split()) for it in re.split(r"(?<=[.!?]) |\n", text) if it.strip()]
+        suspicion = [min(max(sum(map(weight, words)) - 1, -0.5), 1) + 0.5 for words in sentences]
+        mass, words = sum(suspicion), sum(map(len, sentences))
+        evidence = 1, max(suspicion, default=0), math.log1p(mass), (mass / (words / 50 + 1)) ** 0.5
+        return 1 / (1 + math.exp(-(model.link @ evidence)))
+
+    words = ["", "Nitwit", "dimwit dimwit", "scoundrels!", "blckhead\nnitwit", "witless", "42"]
+    rows = [(n, f"{sentence(n, words[n % 7])} {sentence(n + 50, words[n % 5])}") for n in range(12)]
+    rows.append((12, ""))
+    expected = {doc_id: score(text) for doc_id, text in rows}
+    assert scores(spark, model, rows) == pytest.approx(expected, abs=1e-4)
+
+
+def test_every_single_break_mask_and_inserted_letter_is_seen_through(spark, model):
+    cuts = [(word[:at], word[at:]) for word in INSULTS for at in range(1, len(word))]
+    disguised = [f"{a}{gap}" for a, b in cuts for gap in (f" {b}", f"*{b[1:]}", f"q{b}")]
+    rows = [(n, sentence(1000 + n, word)) for n, word in enumerate(disguised)]
+    found = scores(spark, model, [*rows, (-1, sentence(1, "dimw\nit"))])
+    assert found.pop(-1) < 0.3 <= min(found.values())
+
+
 def test_gapped_and_padded_insults_are_caught(spark, model):
     disguised = [*INSULTS, "BLOCKHEAD!!", "n.i.t.w.i.t", "d i m w i t", "scoun-drel", "dim1wit"]
     disguised += ["blockxhead", "scouundrel", "nitwitt", "blckhead"]
