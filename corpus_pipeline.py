@@ -4,6 +4,8 @@ Every stage takes the documents that the one before it kept. All but the last re
 that they were given, and a stage without input returns nothing.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,18 +16,27 @@ from snaplake.sources.files import scratch_scope, staged, staging
 from snaplake.sources.inputs import read_table
 
 MIN_LANGUAGE_SCORE = 0.65
+MIN_LANGUAGE_FIT = 0.25
+
+log = logging.getLogger(__name__)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language is uncertain, as for null texts and those without a letter.
+    """Drop documents whose language is uncertain, or that fit none of the languages.
 
-    The languages are learnt from ``lang``, so nothing is kept if it is null throughout. A document
-    without a label gets the predicted one. Repeated rows stay or go together.
+    That takes null texts, those without a letter, random letters and unknown scripts. Languages
+    are learnt from ``lang``, and a document without a label gets the predicted one. If none has a
+    label, a warning is logged, the corpus counts as one language and ``lang`` stays null. Repeated
+    rows stay or go together.
     """
-    model = language.train_language_model(docs)
+    model, label = language.train_language_model(docs), F.coalesce("row.lang", "lang_pred")
+    if not model.languages:
+        log.warning("No text has a language label; keeping those that resemble the corpus")
+        model = language.train_language_model(docs.withColumn("lang", F.lit("unlabelled")))
+        label = F.col("row.lang")
     guessed = language.identify_language(_packed(docs), model)
-    sure = guessed.where(F.col("lang_score") >= MIN_LANGUAGE_SCORE)
-    return _unpacked(sure, lang=F.coalesce("row.lang", "lang_pred"))
+    is_known = (F.col("lang_score") >= MIN_LANGUAGE_SCORE) & (F.col("lang_fit") >= MIN_LANGUAGE_FIT)
+    return _unpacked(guessed.where(is_known), lang=label)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,16 +57,19 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that share 10 words with a benchmark item. Null and empty texts stay."""
+    """Drop documents that share 10 words with a benchmark item.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     benchmark = read_table(spark, sf_dir, "benchmark")
-    found = decontamination.find_contamination(_packed(docs), benchmark, window=10)
-    return _unpacked(found.where(~F.col("contaminated")))
+    return decontamination.drop_contaminated(docs, benchmark, window=10)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row for each time that a document is taken, at most three, numbered in ``epoch``.
 
     The mix has as many words as its input. Null is a source, and a null text has no words.
+    Repeated rows each count, and are taken equally often.
     """
     mixed = mixing.mix(
         _packed(docs), cycling_weights(docs), word_count(F.col("text")), max_epochs=3

@@ -3,6 +3,10 @@
 Training counts the n-grams of all labelled texts on the executors; only the sums per language
 and hash bucket leave them. The matrix of log-probabilities is broadcast, and a batch of texts is
 scored by gathering the entries of the buckets that occur in it.
+
+A posterior only compares the known languages, and for a long text is near 1 whatever the text is.
+Whether the winner fits at all is told by the share of the text's longest grams that are usual
+in that language.
 """
 
 from collections.abc import Iterator
@@ -22,6 +26,7 @@ UNDETERMINED = "und"
 
 # Bounds the matrix that is collected and broadcast: 256 languages at 16 hash bits, or 64 MB.
 _MAX_CELLS = 2**24
+_USUAL_SHARE = 0.95
 _MULTIPLIER = np.uint32(2654435761)
 _SPACE = np.uint32(ord(" "))
 
@@ -35,6 +40,14 @@ class LanguageModel:
     log_likelihood: np.ndarray
     max_order: int
 
+    def usual_buckets(self) -> np.ndarray:
+        """Whether each bucket is among the likeliest that make up most of a language's grams."""
+        ascending = np.sort(self.log_likelihood, axis=1)
+        rare = np.exp(ascending.astype(float)).cumsum(axis=1) < 1 - _USUAL_SHARE
+        least_usual = np.take_along_axis(ascending, rare.sum(axis=1, keepdims=True), axis=1)
+        # The rarest buckets, mostly those never seen, are not usual however little was learnt.
+        return (self.log_likelihood >= least_usual) & (self.log_likelihood > ascending[:, :1])
+
 
 def train_language_model(
     docs: DataFrame,
@@ -85,29 +98,37 @@ def train_language_model(
 def identify_language(
     docs: DataFrame, model: LanguageModel, *, text_col: str = "text"
 ) -> DataFrame:
-    """Add ``lang_pred`` and its posterior probability, ``lang_score``, from the whole text.
+    """Add ``lang_pred``, its posterior ``lang_score`` and ``lang_fit``, from the whole text.
+
+    The fit lies between 0 and 1: about 0.85 for ordinary text, and near 0 for random letters and
+    for scripts that the model has not met.
 
     A null text, one without a letter, and any text under a model without languages get ``und``
-    and score 0. A tie goes to the language that sorts first. Repeated rows get the same result,
-    and no rows give no rows.
+    and zeros. A tie goes to the language that sorts first. A text may have any length; its task
+    needs some 50 bytes a character. Repeated rows get the same result, columns with the results'
+    names are replaced, and no rows give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model.log_likelihood)
+    shared = docs.sparkSession.sparkContext.broadcast((model.log_likelihood, model.usual_buckets()))
     names = np.array([*model.languages, UNDETERMINED])
     log_prior, max_order = model.log_prior, model.max_order
 
     def predict_language(texts: pa.Array) -> pa.Array:
-        best, score = np.full(len(texts), -1), np.zeros(len(texts))
+        best, score, fit = np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts))
         if len(log_prior) and len(texts):
-            characters, begins, has_letter = _characters(texts)
-            joint = log_prior + _log_likelihoods(characters, begins, shared.value, max_order)
+            (matrix, usual), (characters, begins, has_letter) = shared.value, _characters(texts)
+            orders = list(_grams(characters, begins, max_order, matrix.shape[1].bit_length() - 1))
+            joint = log_prior + _log_likelihoods(orders, begins, matrix)
             best = np.where(has_letter, joint.argmax(axis=1), -1)
             score = has_letter / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        columns = [pa.array(names[best], pa.string()), pa.array(score)]
-        return pa.StructArray.from_arrays(columns, ["lang", "score"])
+            fit = has_letter * _usual_share(*orders[-1], begins, usual, best)
+        columns = [pa.array(names[best], pa.string()), pa.array(score), pa.array(fit)]
+        return pa.StructArray.from_arrays(columns, ["pred", "score", "fit"])
 
-    guess = text_udf(predict_language, "lang string, score double", once=True)(named(text_col))
+    guess = text_udf(predict_language, "pred string, score double, fit double", once=True)
     return with_derived(
-        docs, guess, lambda it: {"lang_pred": it["lang"], "lang_score": it["score"]}
+        docs,
+        guess(named(text_col)),
+        lambda it: {f"lang_{name}": it[name] for name in ("pred", "score", "fit")},
     )
 
 
@@ -147,15 +168,23 @@ def _grams(
 
 
 def _log_likelihoods(
-    characters: np.ndarray, begins: np.ndarray, matrix: np.ndarray, max_order: int
+    orders: list[tuple[np.ndarray, np.ndarray]], begins: np.ndarray, matrix: np.ndarray
 ) -> np.ndarray:
     """The product of the texts' sparse gram counts with the matrix: a row per text."""
     totals = np.zeros((len(begins) - 1, len(matrix)))
-    hash_bits = matrix.shape[1].bit_length() - 1
-    for grams, whole in _grams(characters, begins, max_order, hash_bits):
+    for grams, whole in orders:
         straddling = np.flatnonzero(~whole)
         for language, row in enumerate(matrix):
             entries = row.take(grams)
             entries[straddling] = 0
             totals[:, language] += np.add.reduceat(entries, begins[:-1])
     return totals
+
+
+def _usual_share(
+    grams: np.ndarray, whole: np.ndarray, begins: np.ndarray, usual: np.ndarray, best: np.ndarray
+) -> np.ndarray:
+    """Per text, the share of its grams that are usual in its ``best`` language."""
+    is_usual = usual.take(np.repeat(best * usual.shape[1], np.diff(begins)) + grams) & whole
+    hits, total = (np.add.reduceat(it, begins[:-1], dtype=np.int64) for it in (is_usual, whole))
+    return hits / np.maximum(total, 1)

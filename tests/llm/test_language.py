@@ -1,3 +1,9 @@
+import math
+import random
+import re
+import string
+from collections import Counter
+
 import pytest
 
 from snaplake.llm.language import identify_language, train_language_model
@@ -44,6 +50,51 @@ def test_texts_without_a_letter_are_undetermined_whatever_their_neighbours(spark
     assert found == guesses(spark, model, rows[::-1], tasks=8)
 
 
+def plain_buckets(text: str) -> list[int]:
+    spaced, buckets = re.sub(r"[^a-z\x80-\U0010ffff]+", " ", f" {text.lower()} "), []
+    for order in (1, 2, 3):
+        for at in range(len(spaced) - order + 1):
+            hashed = 0
+            for character in spaced[at : at + order]:
+                hashed = (hashed + ord(character)) * 2654435761 % 2**32
+                hashed ^= hashed >> 15
+            buckets.append(hashed >> 16)
+    return buckets
+
+
+def test_predictions_and_scores_equal_a_plain_naive_bayes(spark):
+    parts = {"aa": "ka ta na mi".split(), "bb": "ka ta na mé ka".split(), "cc": "ta na mi".split()}
+    sizes = [("aa", 5), ("aa", 5), ("bb", 10), ("cc", 10)] * 5
+    examples = [(lang, prose(n, words, parts[lang])) for n, (lang, words) in enumerate(sizes)]
+    counts = {lang: Counter() for lang in parts}
+    for lang, text in examples:
+        counts[lang].update(plain_buckets(text))
+
+    def joint(lang: str, text: str) -> float:
+        total, prior = counts[lang].total() + 0.1 * 2**16, 0.5 if lang == "aa" else 0.25
+        return prior * math.prod((counts[lang][it] + 0.1) / total for it in plain_buckets(text))
+
+    rows = [(n, f"{prose(n, 1 + n % 2, parts['bb'] + parts['cc']).title()}, 7?") for n in range(60)]
+    found = guesses(spark, train_language_model(small_frame(spark, examples, LABELLED)), rows)
+    for doc_id, text in rows:
+        odds = {lang: joint(lang, text) for lang in parts}
+        best = max(odds, key=odds.get)
+        assert found[doc_id] == (best, pytest.approx(odds[best] / sum(odds.values()), abs=1e-4))
+    assert sum(score < 0.9 for _, score in found.values()) > 5
+
+
+def junk(seed: int, letters: str = string.ascii_lowercase) -> str:
+    chance = random.Random(seed)
+    return " ".join("".join(chance.choices(letters, k=chance.randint(2, 9))) for _ in range(60))
+
+
+def test_junk_and_unseen_scripts_do_not_fit_however_sure_the_posterior(spark, model):
+    rows = [(n, prose(200 + n, 60, SYLLABLES[model.languages[n % 3]])) for n in range(30)]
+    rows += [(100 + n, junk(n, [string.ascii_lowercase, "αβγδεζηθ"][n % 2])) for n in range(30)]
+    for row in identify_language(texts(spark, rows), model).collect():
+        assert row.lang_fit > 0.7 if row.doc_id < 100 else row.lang_fit < 0.1
+
+
 def test_ties_no_examples_and_too_many_languages(spark):
     twins = small_frame(spark, [("zz", "same text"), ("yy", "same text")], LABELLED)
     assert guesses(spark, train_language_model(twins), [(1, "text")]) == {1: ("yy", 0.5)}

@@ -7,6 +7,7 @@ import corpus_pipeline
 from snaplake.sources.inputs import small_frame
 from tests.llm.corpus import DOCUMENTS, documents, in_any_order, odd_texts, prose
 from tests.llm.test_any_rows import CLASHING, with_clashes
+from tests.llm.test_language import junk
 
 LEAK = prose(1, 15)
 
@@ -40,6 +41,16 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, data_d
     assert words["b"] == pytest.approx(6800 / 3, abs=100)
 
 
+@pytest.mark.parametrize("label, junk_label", [("xx", None), ("xx", "xx"), (None, None)])
+def test_the_language_stage_drops_junk_and_keeps_clean_texts(spark, data_dir, label, junk_label):
+    rows = [(n, prose(n, 5 + n), label, "a", 0) for n in range(200)]
+    rows += [(-n, junk(n), junk_label, "a", 0) for n in range(1, 21)]
+    rows += [(-n, junk(n, "абвгдежзиклмнопрстуф"), junk_label, "a", 0) for n in range(21, 26)]
+    docs = small_frame(spark, rows, DOCUMENTS)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, data_dir)
+    assert in_any_order(kept.collect()) == in_any_order(rows[:200])
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_on_no_rows_odd_rows_and_clashing_columns(spark, data_dir, name, stage):
     docs = documents(spark, odd_texts())
@@ -54,9 +65,17 @@ def test_a_stage_on_no_rows_odd_rows_and_clashing_columns(spark, data_dir, name,
     assert in_any_order(crowded.select(plain.columns).collect()) == in_any_order(kept)
     gone = {doc_id for doc_id, _ in odd_texts()} - {row.doc_id for row in kept}
     expected = {
-        "language_id": {900, 901, 902, 905},
+        # Texts without a letter, and the three that are not in the corpus's made-up language.
+        "language_id": {900, 901, 902, 905} | {903, 904, 911},
         "near_dedup": {900, 901, 902},
         "substring_dedup": {907, 911},
         "decontamination": set(),
     }
-    assert gone == expected.get(name, gone)
+    if name == "mixing":
+        # The two small sources are taken three times, which leaves less than once for the third.
+        given, taken = Counter(map(tuple, docs.collect())), Counter(row[:5] for row in kept)
+        assert all(taken[row] == 3 * given[row] for row in given if row[3] is not None)
+        assert all(taken[row] <= given[row] for row in given if row[3] is None)
+        assert 906 not in gone
+    else:
+        assert gone == expected[name]
