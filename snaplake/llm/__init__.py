@@ -3,6 +3,9 @@
 They take a DataFrame of any shape and return it with their result columns added; a column that
 already has a result's name is replaced, and all others pass through. A row is recognised by its
 id together with its text, so null and repeated ids do no harm.
+
+Texts are always processed whole. Their length is limited only by a task's memory, of which an
+operator needs some dozens of bytes for each byte of the longest text.
 """
 
 import sys

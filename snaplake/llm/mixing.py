@@ -72,7 +72,10 @@ def plan_mixture(
 
 
 def mix(docs: DataFrame, weights: DataFrame, size: Column, **settings) -> DataFrame:
-    """Each row as often as :func:`plan_mixture` takes it, with its ``epoch`` counted from 1."""
+    """Each row as often as :func:`plan_mixture` takes it, with its ``epoch`` counted from 1.
+
+    Repeated rows each count, and are taken equally often. A row of any size is taken whole.
+    """
     taken = plan_mixture(docs, weights, size, **settings).where(F.col("copies") > 0)
     return taken.withColumn("epoch", F.explode(F.sequence(F.lit(1), "copies")))
 

@@ -6,7 +6,7 @@ import pytest
 from snaplake.llm import decontamination
 from snaplake.llm.decontamination import drop_contaminated, find_contamination
 from snaplake.sources.inputs import small_frame
-from tests.llm.corpus import ascii_lower, in_any_order, odd_texts, prose, texts
+from tests.llm.corpus import ascii_lower, in_any_order, odd_texts, prose, texts, written_plans
 
 ITEMS = "item_id bigint, text string"
 
@@ -73,17 +73,11 @@ def test_a_long_run_of_one_word_on_both_sides_takes_linear_work(spark):
     assert found == [60_000, 60_000, [*range(60_000)], [*range(5)], True]
 
 
-def test_the_corpus_is_split_once_for_items_of_all_lengths(spark, root, monkeypatch):
+def test_the_corpus_is_split_once_for_items_of_all_lengths(spark, root):
     texts(spark, [(1, prose(1, 30))]).write.parquet(f"{root}/corpus")
-    docs, plans, write = spark.read.parquet(f"{root}/corpus"), [], type(spark.range(0)).write
-
-    def noting_plan(df):
-        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
-        return write.fget(df)
-
-    monkeypatch.setattr(type(docs), "write", property(noting_plan))
     items = small_frame(spark, [(n, prose(n, n)) for n in range(1, 12)], ITEMS)
-    noting_plan(find_contamination(docs, items))
+    with written_plans(spark) as plans:
+        find_contamination(spark.read.parquet(f"{root}/corpus"), items).write.json(f"{root}/out")
     assert sum(plan.count("regexp_extract_all") for plan in plans if "doc_id" in plan) == 1
 
 

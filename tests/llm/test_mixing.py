@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from snaplake.llm.mixing import mix, plan_mixture
 from snaplake.sources.inputs import small_frame
-from tests.llm.corpus import in_any_order
+from tests.llm.corpus import in_any_order, settings
 
 ROWS = "doc_id bigint, source string, tokens bigint"
 WEIGHTS = "source string, weight double"
@@ -31,10 +31,10 @@ def plain_targets(sizes: dict, weights: dict, epochs: float) -> dict:
     return targets
 
 
-def plan(spark, rows, weights, tasks=3, **settings):
+def plan(spark, rows, weights, tasks=3, **options):
     docs = small_frame(spark, rows, ROWS).repartition(tasks)
     weighted = small_frame(spark, weights.items(), WEIGHTS)
-    return plan_mixture(docs, weighted, F.col("tokens"), **settings).collect()
+    return plan_mixture(docs, weighted, F.col("tokens"), **options).collect()
 
 
 def test_targets_fill_like_water_and_are_met(spark):
@@ -60,6 +60,13 @@ def test_the_sample_follows_the_seed_and_not_the_partitioning(spark):
     assert first != in_any_order(plan(spark, rows, weights, seed=1))
 
 
+def test_the_plan_is_the_same_without_broadcasts(spark):
+    weights, rows = {"big": 2, "mid": 1, None: 1}, sized_rows()
+    with settings(spark, autoBroadcastJoinThreshold=-1):
+        shuffled = plan(spark, rows, weights)
+    assert in_any_order(shuffled) == in_any_order(plan(spark, rows, weights))
+
+
 def test_a_budget_beyond_the_caps_takes_every_source_in_full(spark):
     docs = small_frame(spark, [(1, "a", 5), (2, None, 1)], ROWS)
     weights = small_frame(spark, [("a", 1), (None, 1), (None, None)], WEIGHTS)

@@ -1,3 +1,5 @@
+import random
+import re
 from collections import Counter
 
 from snaplake.llm.quality import judge_quality, strip_frequent_lines, text_statistics
@@ -60,6 +62,38 @@ def test_the_verdict_needs_both_the_base_rules_and_enough_left(spark):
     assert {row.doc_id for row in found if row.kept} == {2, 3, 13, 14, 15}
 
 
+def test_lines_removed_and_verdicts_match_brute_force(spark):
+    chance, rows = random.Random(0), []
+    stock = [prose(1000 + n, 3 + 9 * n) for n in range(12)]
+    for doc_id in range(240):
+        lines = chance.choices(stock, [1 / (n + 1) ** 1.5 for n in range(12)], k=doc_id % 5)
+        lines = [chance.choice([it, it.upper(), f" {it} "]) + f" {doc_id}" for it in lines]
+        lines += [prose(doc_id, chance.choice([0, 5, 20, 80])), ""]
+        rows.append((doc_id, chance.choice(["big"] * 12 + ["small", None]), "\n".join(lines)))
+    rows += rows[:9] + [(n, "big", text) for n, text in odd_texts()]
+
+    def normalised(text: str | None) -> list[str]:
+        lines = [" ".join(split(line)).lower() for line in (text or "").split("\n")]
+        return [re.sub("[0-9]+", "0", line) for line in lines if line]
+
+    distinct = {(host, text) for _, host, text in rows if split(text)}
+    sizes = Counter(host for host, _ in distinct)
+    having = Counter((host, line) for host, text in distinct for line in set(normalised(text)))
+
+    def verdict(host: str | None, text: str | None) -> tuple:
+        limit = min(20, max(4, 0.2 * sizes[host]))
+        removed = [line for line in normalised(text) if having[host, line] > limit]
+        words, *_, repeated = plain_statistics(text)
+        left = words - len(split(" ".join(removed)))
+        return len(removed), left, words >= 50 and 2 * repeated <= words <= 4 * left
+
+    found = judge_quality(small_frame(spark, rows, HOSTED)).collect()
+    assert in_any_order(
+        (row.doc_id, row.n_lines_removed, row.n_words_left, row.kept) for row in found
+    ) == in_any_order((doc_id, *verdict(host, text)) for doc_id, host, text in rows)
+    assert sum(row.depleted and not row.base_failed for row in found) > 10
+
+
 def test_words_left_are_counted_once_for_each_copy(spark):
     rows = [(n, "a", f"menu  {n}\n{prose(n, 60)}\n\nmenu 0") for n in range(6)]
     rows += [rows[0]] * 30 + [(7, "a", None), (8, "a", " \n")]

@@ -1,9 +1,11 @@
 import random
 import re
 
+import pytest
+
 from snaplake.llm.urls import judge_urls
 from snaplake.sources.inputs import small_frame
-from tests.llm.corpus import ascii_lower, in_any_order
+from tests.llm.corpus import ascii_lower, in_any_order, settings
 
 RULES = "verdict string, host string, path string"
 # All addresses are made up for the tests.
@@ -37,7 +39,8 @@ def plain_verdict(url: str | None, rules: list[tuple]) -> tuple:
     return url, host, path, *max(fitting, default=(0, 0, None, "allow"))[2:]
 
 
-def test_nested_rules_match_brute_force_across_many_ranges(spark):
+@pytest.mark.parametrize("broadcast_limit", ["10MB", -1])
+def test_nested_rules_match_brute_force_across_many_ranges(spark, broadcast_limit):
     chance = random.Random(0)
 
     def host() -> str:
@@ -50,12 +53,10 @@ def test_nested_rules_match_brute_force_across_many_ranges(spark):
     rules = [(chance.choice(["allow", "block"]), host(), path(5)) for _ in range(150)]
     rules += [("block", "b.com", ""), ("allow", "b.com", "")]
     urls = [f"https://{host()}{path(7)}?q=/" for _ in range(1500)] + ODD_URLS * 2
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    uncoalesced = {"adaptive.coalescePartitions.enabled": False}
+    with settings(spark, autoBroadcastJoinThreshold=broadcast_limit, **uncoalesced):
         pages = small_frame(spark, zip(urls), "url string")
         found = judge_urls(pages, small_frame(spark, rules, RULES)).collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert in_any_order(found) == in_any_order(plain_verdict(url, rules) for url in urls)
 
 
