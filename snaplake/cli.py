@@ -20,7 +20,7 @@ from snaplake.plans.refresh import Lake, Refresh
 from snaplake.plans.silver import CorruptLinesError, bronze_to_silver
 from snaplake.queries.catalog import all_queries
 from snaplake.sources.dated import DatedTable
-from snaplake.sources.http import FetchPolicy
+from snaplake.sources.http import FetchPolicy, HttpSession
 from snaplake.sources.inputs import small_frame
 from snaplake.sources.raw import BronzeTable, UnreadableExtractError
 
@@ -53,7 +53,7 @@ def _pull(spark: SparkSession, args: argparse.Namespace) -> None:
         feeds = spark.read.parquet(args.feeds)
     else:
         feeds = small_frame(spark, enumerate(args.base_url), "feed_id bigint, base_url string")
-    extractor = Extractor(feeds, args.logs, policy=policy)
+    extractor = Extractor(feeds, args.logs, policy=policy, transport=HttpSession(dict(args.header)))
     if args.missing_only:
         extractor.refetch(args.extract_date)
     else:
@@ -130,6 +130,11 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show()
 
 
+def _header(text: str) -> tuple[str, str]:
+    name, value = text.split(":", 1)
+    return name.strip(), value.strip()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="snaplake")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -146,6 +151,9 @@ def _parser() -> argparse.ArgumentParser:
     feeds.add_argument("--feeds", help="a Parquet table of feed_id and base_url")
     feeds.add_argument("--base-url", action="append", help="one feed's host; may be repeated")
     pull.add_argument("--missing-only", action="store_true", help="complete an earlier pull")
+    pull.add_argument(
+        "--header", type=_header, action="append", default=[], help="'Name: value', for every feed"
+    )
     policy = FetchPolicy()
     pull.add_argument("--rate", type=float, default=policy.requests_per_second, help="per second")
     pull.add_argument("--workers", type=int, default=policy.workers)

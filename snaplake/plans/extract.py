@@ -14,7 +14,7 @@ from snaplake.operators.skew import lookup_join
 from snaplake.plans.bronze import publish_complete_extracts
 from snaplake.sources.dated import DatedTable
 from snaplake.sources.files import scratch_scope
-from snaplake.sources.http import LOG_FIELDS, FetchPolicy, Transport, fetch, http_get
+from snaplake.sources.http import LOG_FIELDS, FetchPolicy, Transport, fetch
 
 
 @dataclass(frozen=True)
@@ -22,14 +22,15 @@ class Extractor:
     """Fetches the ``feeds`` (``feed_id``, ``base_url``) and logs every answer under ``log_root``.
 
     The API may answer differently each time it is asked, so all later steps read these logs.
-    A task that is lost fetches its share again, and only one of its attempts is committed.
+    A task that is lost fetches its share again, and only one of its attempts is committed. For an
+    API that wants headers, pass an ``HttpSession`` with them as the ``transport``.
     """
 
     feeds: DataFrame
     log_root: str
     collection: Collection = BREWERIES
     policy: FetchPolicy = FetchPolicy()
-    transport: Transport = http_get
+    transport: Transport | None = None
 
     def pull(self, extract_date: date | str) -> None:
         """Size every feed and fetch all its pages, replacing the date's logs."""

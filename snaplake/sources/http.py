@@ -1,16 +1,19 @@
 """Fetching URLs from the executors, under one request budget."""
 
+import gzip
 import json
 import sys
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+import zlib
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from email.utils import parsedate_to_datetime
-from http.client import HTTPException
+from http.client import HTTPConnection, HTTPException, HTTPResponse, HTTPSConnection
 from typing import NamedTuple
+from urllib.parse import SplitResult, urljoin, urlsplit
 
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
@@ -30,6 +33,10 @@ LOG_FIELDS = (
 )
 _ROWS_PER_BATCH = 100
 _WORTH_RETRYING = {None, 200, 408, 425, 429}
+_REDIRECTS = {301, 302, 303, 307, 308}
+_MAX_REDIRECTS = 10
+_MAX_OPEN_CONNECTIONS = 32
+_CONNECTIONS = {"http": HTTPConnection, "https": HTTPSConnection}
 
 
 class Answer(NamedTuple):
@@ -59,12 +66,14 @@ class FetchPolicy:
             raise ValueError(f"Rate, workers, timeout and attempts must be positive: {self}")
 
 
-def http_get(url: str, timeout_s: float) -> Answer:
-    """The default transport. Hosts come from a table, so other schemes are refused."""
+def http_get(url: str, timeout_s: float, headers: Mapping[str, str] | None = None) -> Answer:
+    """A request on a connection of its own. Hosts come from a table, so only HTTP is allowed."""
     if not url.lower().startswith(("http://", "https://")):
         raise OSError(f"Not an HTTP address: {url}")
     try:
         request = urllib.request.Request(url, headers={"Accept": "application/json"})
+        for name, value in (headers or {}).items():
+            request.add_unredirected_header(name, value)
         with urllib.request.urlopen(request, timeout=timeout_s) as response:
             return Answer(response.status, response.read().decode("utf-8-sig", "replace"))
     except urllib.error.HTTPError as refusal:
@@ -74,6 +83,61 @@ def http_get(url: str, timeout_s: float) -> Answer:
         raise OSError(f"No usable answer from {url}") from error
 
 
+class HttpSession:
+    """The default transport, which keeps its connections open and asks for compressed answers.
+
+    ``headers`` go with every request, but do not follow a redirect to another host. Each task
+    works on a copy of the session, and so has connections of its own.
+    """
+
+    def __init__(self, headers: Mapping[str, str] | None = None):
+        self._headers = {name.title(): value for name, value in (headers or {}).items()}
+        self._idle: dict[tuple[str, str], HTTPConnection] = {}
+
+    def __reduce__(self):
+        return HttpSession, (self._headers,)
+
+    def __call__(self, url: str, timeout_s: float) -> Answer:
+        try:
+            asked = address = urlsplit(url)
+            for _ in range(_MAX_REDIRECTS):
+                headers = self._headers if address[:2] == asked[:2] else {}
+                if address.scheme not in _CONNECTIONS or _needs_proxy(address):
+                    return http_get(address.geturl(), timeout_s, headers)
+                response, body = self._exchange(address, timeout_s, headers)
+                if response.status not in _REDIRECTS or "Location" not in response.headers:
+                    break
+                address = urlsplit(urljoin(address.geturl(), response.headers["Location"]))
+            if response.headers.get("Content-Encoding", "").lower() == "gzip":
+                body = gzip.decompress(body)
+        except (HTTPException, ValueError, EOFError, zlib.error) as error:
+            raise OSError(f"No usable answer from {url}") from error
+        pause = _seconds_to_wait(response.headers.get("Retry-After", ""))
+        return Answer(response.status, body.decode("utf-8-sig", "replace"), pause)
+
+    def _exchange(
+        self, address: SplitResult, timeout_s: float, headers: Mapping[str, str]
+    ) -> tuple[HTTPResponse, bytes]:
+        reused = self._idle.pop(address[:2], None)
+        connection = reused or _CONNECTIONS[address.scheme](address.netloc, timeout=timeout_s)
+        target = SplitResult("", "", address.path or "/", address.query, "").geturl()
+        wanted = {"Accept": "application/json", "Accept-Encoding": "gzip", "User-Agent": "snaplake"}
+        try:
+            connection.request("GET", target, headers=wanted | headers)
+            response = connection.getresponse()
+            body = response.read()
+        except Exception as error:
+            connection.close()
+            # A server may close an idle connection at any time, which is no failed attempt.
+            if reused and isinstance(error, ConnectionError):
+                return self._exchange(address, timeout_s, headers)
+            raise
+        self._idle[address[:2]] = connection
+        if len(self._idle) > _MAX_OPEN_CONNECTIONS:
+            self._idle.pop(next(iter(self._idle))).close()
+        return response, body
+
+
 class Client:
     """One worker's share of the budget: it starts a request every ``workers / rate`` seconds."""
 
@@ -115,13 +179,15 @@ class Client:
 
 
 def fetch(
-    requests: DataFrame, expected: type, policy: FetchPolicy, transport: Transport = http_get
+    requests: DataFrame, expected: type, policy: FetchPolicy, transport: Transport | None = None
 ) -> DataFrame:
     """One log row per attempt at each ``url``, beside the request's other columns.
 
-    Requests are dealt out by all their columns, so a large feed is shared by all workers.
-    Evaluating the result sends the requests: write it once and work from the copy.
+    Requests are dealt out by all their columns, so a large feed is shared by all workers, and each
+    worker takes its share host by host. Evaluating the result sends the requests: write it once
+    and work from the copy.
     """
+    transport = transport or HttpSession()
     schema = StructType([*requests.drop("url").schema, *StructType.fromDDL(LOG_FIELDS)])
     arrow_schema = to_arrow_schema(schema)
 
@@ -136,7 +202,13 @@ def fetch(
                 ]
                 yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return requests.repartition(policy.workers, *requests.columns).mapInArrow(send, schema)
+    shares = requests.repartition(policy.workers, *requests.columns)
+    return shares.sortWithinPartitions("url").mapInArrow(send, schema)
+
+
+def _needs_proxy(address: SplitResult) -> bool:
+    is_configured = address.scheme in urllib.request.getproxies()
+    return is_configured and not urllib.request.proxy_bypass(address.netloc)
 
 
 def _seconds_to_wait(retry_after: str) -> float:

@@ -1,16 +1,18 @@
+import gzip
 import io
 import json
 import time
 import urllib.error
 import urllib.request
 from dataclasses import replace
+from http.client import HTTPConnection
 
 import pytest
 from pyspark.sql import functions as F
 
 from snaplake.functions.dates import epoch_micros
 from snaplake.plans.extract import Extractor
-from snaplake.sources.http import Client, FetchPolicy, fetch, http_get
+from snaplake.sources.http import Client, FetchPolicy, HttpSession, fetch, http_get
 from tests.builders import DAY_2, bag, landed_lines, table
 
 EAGER = FetchPolicy(requests_per_second=1000, workers=2, backoff_s=0)
@@ -74,6 +76,68 @@ def test_retry_after_is_read_as_seconds_or_as_a_date(monkeypatch, header, second
     assert http_get("https://a.example", 1).retry_after_s == seconds
 
 
+class Wire:
+    """Stands in for the sockets of all connections, with answers that are made up for the tests."""
+
+    def __init__(self):
+        self.answers, self.hosts, self.requests = [], [], []
+
+    def will_answer(self, status: int, body: bytes = b"", header: str = "Server: none") -> None:
+        head = f"HTTP/1.1 {status} X\r\n{header}\r\nContent-Length: {len(body)}\r\n\r\n"
+        self.answers.append(head.encode() + body)
+
+    def sendall(self, request: bytes) -> None:
+        self.requests.append(request.decode())
+
+    def makefile(self, mode: str) -> io.BytesIO:
+        return io.BytesIO(self.answers.pop(0))
+
+    def close(self) -> None:
+        pass
+
+
+@pytest.fixture
+def wire(monkeypatch) -> Wire:
+    made_up = Wire()
+
+    def connect(connection: HTTPConnection) -> None:
+        made_up.hosts.append(connection.host)
+        connection.sock = made_up
+
+    monkeypatch.setattr(HTTPConnection, "connect", connect)
+    monkeypatch.setattr(urllib.request, "getproxies", dict)
+    return made_up
+
+
+def test_a_session_keeps_its_connection_and_renews_one_that_was_closed(wire):
+    wire.will_answer(200, gzip.compress("[é]".encode()), "Content-Encoding: gzip")
+    wire.will_answer(429, header="Retry-After: 3")
+    wire.answers.append(b"")
+    wire.will_answer(200, b"[]")
+    session = HttpSession()
+    answers = [session(f"http://a.example/v1?page={number}", 1) for number in (1, 2, 3)]
+    assert answers == [(200, "[é]", 0), (429, "", 3), (200, "[]", 0)]
+    assert wire.hosts == ["a.example"] * 2
+    assert [request.split()[1] for request in wire.requests] == [f"/v1?page={n}" for n in "1233"]
+
+
+def test_headers_follow_a_redirect_only_within_their_host(wire):
+    wire.will_answer(301, header="Location: /moved")
+    wire.will_answer(302, header="Location: http://b.example/")
+    wire.will_answer(200, b"[]")
+    # The token is made up for the test.
+    assert HttpSession({"authorization": "Bearer made-up"})("http://a.example", 1).body == "[]"
+    assert ["Bearer made-up" in request for request in wire.requests] == [True, True, False]
+    assert wire.hosts == ["a.example", "b.example"]
+
+
+@pytest.mark.parametrize("header", ["Location: file:///etc/hostname", "Content-Encoding: gzip"])
+def test_a_bad_redirect_or_body_is_no_answer(wire, header):
+    wire.will_answer(302, gzip.compress(b"[]")[:-9], header)
+    with pytest.raises(OSError):
+        HttpSession()("http://a.example", 1)
+
+
 def test_a_worker_pauses_as_long_as_it_is_asked_to_within_a_limit(monkeypatch):
     slept = []
     monkeypatch.setattr(time, "sleep", slept.append)
