@@ -70,7 +70,11 @@ def jaccard(a: Column | str, b: Column | str) -> Column:
     return F.try_divide(shared, F.array_size(a) + F.array_size(b) - shared)
 
 
+def trigrams(text: Column) -> Column:
+    """A text's distinct runs of three characters."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
+
+
 def trigram_similarity(a: Column, b: Column) -> Column:
-    """The :func:`jaccard` share of two texts' runs of three characters."""
-    runs = F.lit("(?s)(?=(...)).")
-    return jaccard(*[F.array_distinct(F.regexp_extract_all(text, runs, 1)) for text in (a, b)])
+    """The :func:`jaccard` share of two texts' :func:`trigrams`."""
+    return jaccard(trigrams(a), trigrams(b))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
@@ -23,10 +24,20 @@ FOLDS = 5
 WORD_FEATURES = 2**13
 
 PAIR = ["a", "b"]
-_COMPARED_LOOSELY = ("name", "street")
-_COMPARED_EXACTLY = ("street", "city", "postal_code", "phone", "host")
+COMPARED_LOOSELY = ("name", "street")
+COMPARED_EXACTLY = ("street", "city", "postal_code", "phone", "host")
 _HALVING_DISTANCES_KM = (0.1, 5.0)
-_EVIDENCE_SIZE = len(_COMPARED_LOOSELY + _COMPARED_EXACTLY + _HALVING_DISTANCES_KM)
+_EVIDENCE_SIZE = len(COMPARED_LOOSELY + COMPARED_EXACTLY + _HALVING_DISTANCES_KM)
+
+
+class MatchWeights(NamedTuple):
+    """What the match model adds to the log odds for each kind of full agreement."""
+
+    intercept: float
+    loose: dict[str, float]
+    exact: dict[str, float]
+    # By the distance in km at which nearness counts half.
+    near: dict[float, float]
 
 
 def predict_types(listings: DataFrame) -> DataFrame:
@@ -70,7 +81,7 @@ def with_evidence(pairs: DataFrame, history: DataFrame) -> DataFrame:
     Each entry runs from -1 (the listings disagree) through 0 (unknown) to 1 (they agree).
     """
     pairs = staged(pairs)
-    profiles = staged(_profiles(history, pairs.select(F.explode(F.array(*PAIR)).alias("id"))))
+    profiles = staged(profiles_of(history, pairs.select(F.explode(F.array(*PAIR)).alias("id"))))
     described = lookup_join(pairs, profiles.toDF("a", "left"), ["a"])
     described = lookup_join(described, profiles.toDF("b", "right"), ["b"])
     evidence = [F.coalesce(2 * share.cast("double") - 1, F.lit(0.0)) for share in _agreements()]
@@ -96,6 +107,12 @@ def fit_match_model(reviewed: DataFrame) -> GeneralizedLinearRegressionModel:
     return learner.fit(_with_features(examples.union(prior)))
 
 
+def weights_of(model: GeneralizedLinearRegressionModel) -> MatchWeights:
+    weights = map(float, model.coefficients)
+    kinds = COMPARED_LOOSELY, COMPARED_EXACTLY, _HALVING_DISTANCES_KM
+    return MatchWeights(model.intercept, *(dict(zip(names, weights)) for names in kinds))
+
+
 def with_score(pairs: DataFrame, model: GeneralizedLinearRegressionModel) -> DataFrame:
     """Add the chance that a pair with ``evidence`` is one place, as ``score``."""
     scored = model.transform(_with_features(pairs))
@@ -138,7 +155,7 @@ def _predicted_types(training: DataFrame, held_out: DataFrame) -> DataFrame:
     )
 
 
-def _profiles(history: DataFrame, ids: DataFrame) -> DataFrame:
+def profiles_of(history: DataFrame, ids: DataFrame) -> DataFrame:
     """What the match model compares, from the least row of each id's newest snapshot."""
     plain = ["name", "street", "city", "postal_code"]
     columns = [*plain, "phone", "website_url", *POSITION]
@@ -160,8 +177,8 @@ def _agreements() -> list[Column]:
     left, right = F.col("left"), F.col("right")
     km = great_circle_km(left.latitude, left.longitude, right.latitude, right.longitude)
     return [
-        *[text.trigram_similarity(left[name], right[name]) for name in _COMPARED_LOOSELY],
-        *[left[name] == right[name] for name in _COMPARED_EXACTLY],
+        *[text.trigram_similarity(left[name], right[name]) for name in COMPARED_LOOSELY],
+        *[left[name] == right[name] for name in COMPARED_EXACTLY],
         *[F.pow(0.5, km / halving_km) for halving_km in _HALVING_DISTANCES_KM],
     ]
 

@@ -30,22 +30,16 @@ def star_edges(listings: DataFrame, keys: Sequence[Column]) -> DataFrame:
 
     That connects the same ids as all pairs would, with one edge per id and key.
     """
-    keyed = _keyed(listings, keys)
+    keyed = ids_by_key(listings, keys)
     hubs = keyed.groupBy("kind", "key").agg(F.min("id").alias("a"), F.count("*").alias("ids"))
     edges = lookup_join(keyed, hubs.where(F.col("ids") > 1), ["kind", "key"])
     return edges.select("a", F.col("id").alias("b")).where(F.col("a") != F.col("b")).distinct()
 
 
-def sharing_pairs(listings: DataFrame, keys: Sequence[Column]) -> DataFrame:
-    """Every pair of ids ``a`` < ``b`` that share one of their non-null ``keys``.
-
-    Use this instead of :func:`star_edges` where each link may still be turned down.
-    """
-    keyed = _keyed(listings, keys)
-    pairs = pair_join(
-        keyed.toDF("a", "kind", "key"), keyed.toDF("b", "kind", "key"), ["kind", "key"]
-    )
-    return pairs.where(F.col("a") < F.col("b")).select("a", "b").distinct()
+def ids_by_key(listings: DataFrame, keys: Sequence[Column]) -> DataFrame:
+    """Each ``id`` under every non-null ``key``, whose number in ``keys`` is its ``kind``."""
+    keyed = listings.select("id", F.posexplode(F.array(*keys)).alias("kind", "key"))
+    return staged(keyed.dropna().distinct())
 
 
 def contact_clusters(history: DataFrame) -> DataFrame:
@@ -136,23 +130,24 @@ def banded_texts(sketches: DataFrame, threshold: float, crowded: int) -> DataFra
     return staged(banded.join(full, "band", "anti").unionByName(split.drop("trigram")))
 
 
+def trigrams_by_rarity(held: DataFrame, text_key: Sequence[str]) -> DataFrame:
+    """From a row per text and ``trigram``, each text's trigrams ``ranked``, the rarest first."""
+    held = staged(held.select(*text_key, "trigram"))
+    counted = lookup_join(held, staged(held.groupBy("trigram").count()), ["trigram"])
+    by_rarity = F.array_sort(F.collect_list(F.struct("count", "trigram")))
+    return counted.groupBy(*text_key).agg(by_rarity["trigram"].alias("ranked"))
+
+
 def _rarest_trigrams(sketches: DataFrame, threshold: float) -> DataFrame:
     """Of each text, one ``trigram`` more than a similar text can lack, taking the rarest first.
 
     This is the prefix filter of Chaudhuri, Ganti and Kaushik (2006).
     """
-    held = staged(sketches.select("number", F.explode("sketch.trigrams").alias("trigram")))
-    counted = lookup_join(held, staged(held.groupBy("trigram").count()), ["trigram"])
-    by_rarity = F.array_sort(F.collect_list(F.struct("count", "trigram"))).alias("ranked")
+    held = sketches.select("number", F.explode("sketch.trigrams").alias("trigram"))
     size = F.size("ranked")
     may_lack = size - F.ceil(size * threshold - 1e-9).cast("int")
-    rarest = F.explode(F.slice("ranked.trigram", 1, may_lack + 1)).alias("trigram")
-    return counted.groupBy("number").agg(by_rarity).select("number", rarest)
-
-
-def _keyed(listings: DataFrame, keys: Sequence[Column]) -> DataFrame:
-    keyed = listings.select("id", F.posexplode(F.array(*keys)).alias("kind", "key"))
-    return staged(keyed.dropna().distinct())
+    rarest = F.explode(F.slice("ranked", 1, may_lack + 1)).alias("trigram")
+    return trigrams_by_rarity(held, ["number"]).select("number", rarest)
 
 
 def _bucketed_names(names: DataFrame, crowded: int) -> DataFrame:

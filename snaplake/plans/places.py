@@ -7,15 +7,18 @@ from snaplake.collection import BREWERIES
 from snaplake.functions.geo import POSITION
 from snaplake.functions.text import match_key, phone_key
 from snaplake.operators import counts, learning, snapshots
+from snaplake.operators.blocking import plausible_pairs
 from snaplake.operators.components import clusters
 from snaplake.operators.learning import PAIR
-from snaplake.operators.matching import sharing_pairs
 from snaplake.operators.quality import clean_listings
+from snaplake.operators.skew import lookup_join
 from snaplake.operators.snapshots import PROCESS_DATE
 from snaplake.plans.gold import write_gold
 from snaplake.sources.dated import DatedTable
 from snaplake.sources.files import staged
 
+_MATCHED_ON = ("name", "street", "city", "postal_code", "phone", "website_url", *POSITION)
+
 
 def resolve_places(listings: DataFrame, reviews: DataFrame, min_score: float = 0.5) -> DataFrame:
     """Cluster the ids of cleaned listings that stand for one place.
@@ -23,6 +26,9 @@ def resolve_places(listings: DataFrame, reviews: DataFrame, min_score: float = 0
     Listings that share a phone number, an address, a name in their city, a web page or a
     position are candidates, and a model trained on the reviewed pairs decides on them. Where a
     pair has been reviewed, the majority of its verdicts overrules the model.
+
+    Copies of one entry are judged once, and candidates that cannot reach ``min_score`` are never
+    formed, so neither many copies nor a large chain make the work quadratic.
     """
     keys = [
         phone_key("phone"),
@@ -31,13 +37,19 @@ def resolve_places(listings: DataFrame, reviews: DataFrame, min_score: float = 0
         match_key("website_url"),
         match_key(*[F.round(name, 4).cast("string") for name in POSITION]),
     ]
-    candidates = sharing_pairs(listings, keys).withColumn("is_candidate", F.lit(True))
-    pairs = candidates.join(learning.verdict_counts(reviews), PAIR, "full").fillna(0)
-    pairs = learning.with_evidence(pairs, listings)
-    scored = learning.with_score(pairs, learning.fit_match_model(pairs))
+    verdicts = staged(learning.verdict_counts(reviews))
+    model = learning.fit_match_model(learning.with_evidence(verdicts, listings))
+    copies = _further_copies(listings, verdicts)
+    candidates = plausible_pairs(listings.join(copies, "id", "anti"), keys, model, min_score)
+    pairs = candidates.withColumn("is_candidate", F.lit(True)).join(verdicts, PAIR, "full")
+    scored = learning.with_score(learning.with_evidence(pairs.fillna(0), listings), model)
     yes, no = F.col("yes"), F.col("no")
     likely = F.col("is_candidate") & (F.col("score") >= min_score)
-    edges = scored.where((yes > no) | ((yes == no) & likely))
+    edges = staged(scored.where((yes > no) | ((yes == no) & likely)).select(*PAIR))
+
+    # Whatever the first copy is linked to, every further copy would be linked to as well.
+    linked = edges.select(F.explode(F.array(*PAIR)).alias("first")).distinct()
+    edges = edges.union(lookup_join(copies, linked, ["first"]).select("first", "id"))
     return clusters(listings.select("id", F.col("id").alias("node")), edges)
 
 
@@ -72,3 +84,16 @@ def publish_places(
     keys = BREWERIES.count_by
     gold = counts.count_by(places.read(dates), [*keys, PROCESS_DATE])
     return places, write_gold(gold, gold_destination, keys, dates)
+
+
+def _further_copies(listings: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Each ``id`` that the ``first`` and the last of its equal entries can stand for.
+
+    Those two show whether the entry matches itself. A reviewed listing stands only for itself.
+    """
+    reviewed = verdicts.select(F.explode(F.array(*PAIR)).alias("id")).distinct()
+    entry = F.unhex(F.sha2(F.to_json(F.struct(*_MATCHED_ON)), 256)).alias("entry")
+    entries = staged(listings.select("id", entry).join(reviewed, "id", "anti"))
+    ends = entries.groupBy("entry").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    repeated = lookup_join(entries, ends.where(F.col("first") < F.col("last")), ["entry"])
+    return staged(repeated.where(~F.col("id").isin(F.col("first"), F.col("last"))))
