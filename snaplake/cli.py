@@ -29,6 +29,7 @@ LANDING = {
     "stop": bronze.land_pages,
     "skip": partial(bronze.land_pages, skip_failed=True),
     "withhold": bronze.publish_complete_extracts,
+    "repair": bronze.repair_extracts,
 }
 REJECTIONS = (
     MissingColumnsError, CorruptLinesError, UnreadableExtractError, bronze.UnlistedLinesError
@@ -98,6 +99,11 @@ def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
     DatedTable(spark, args.table).recover()
 
 
+def _rollback(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Undo the last replacement of one Silver or Gold date."""
+    maintenance.roll_back(DatedTable(spark, args.table), args.process_date)
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite each snapshot as the fewest files that the row limit allows."""
     maintenance.compact(DatedTable(spark, args.table), args.max_rows)
@@ -189,6 +195,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_recover, "--table")
 
+    command(_rollback, "--table", "--process-date")
+
     compact = command(_compact, "--table")
     compact.add_argument("--max-rows", type=int, default=maintenance.MAX_ROWS_PER_FILE)
 

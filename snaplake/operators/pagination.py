@@ -65,15 +65,14 @@ def page_manifest(totals: DataFrame, feeds: DataFrame, collection: Collection) -
     )
 
 
-def with_contents(responses: DataFrame, id_field: str = "id") -> DataFrame:
-    """Add each response's ``record_count`` and record ``ids``, both null if it failed.
+def with_contents(responses: DataFrame, id_field: str | None = None) -> DataFrame:
+    """Add each response's ``record_count`` and, given their field, its ``ids``; null if it failed.
 
     A request succeeds if its status is 200 and its body is a page, possibly an empty one.
     """
-    pages = with_page(responses, json.text_fields([id_field]), _body_if_ok())
-    return pages.withColumns(
-        {"record_count": F.array_size("objects"), "ids": F.col("objects")[id_field]}
-    ).drop("objects")
+    pages = with_page(responses, json.text_fields([id_field] if id_field else []), _body_if_ok())
+    ids = {"ids": F.col("objects")[id_field]} if id_field else {}
+    return pages.withColumns({"record_count": F.array_size("objects"), **ids}).drop("objects")
 
 
 def with_page_facts(responses: DataFrame, id_field: str = "id") -> DataFrame:

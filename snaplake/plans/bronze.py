@@ -94,21 +94,7 @@ def publish_complete_extracts(
     Returns each extract's ``outcome``, ``failed_page``, ``pages_landed`` and ``records_landed``.
     """
     meta, responses = _of_date(meta, extract_date), _of_date(responses, extract_date)
-    attempts = pagination.with_page_facts(responses, collection.id_field)
-    answers = staged(pagination.page_answers(attempts, *CONTENT_FACTS, retries=True))
-    walks = pagination.walk(pagination.extract_totals(meta, collection.page_size), answers)
-    reason, last_page = F.col("stop_reason"), F.col("last_page")
-    failed = reason.isin("missing", "failed")
-    outcome = F.when(reason == "no_total", "no_total").when(failed, "failed").otherwise("published")
-    outcomes = staged(
-        walks.select(
-            *EXTRACT,
-            outcome.alias("outcome"),
-            F.when(failed, last_page + 1).alias("failed_page"),
-            F.when(failed, 0).otherwise(last_page).alias("last_page"),
-        )
-    )
-    pages = staged(pagination.walked_pages(outcomes, answers))
+    outcomes, pages = _complete_extracts(meta, responses, collection)
     published = outcomes.where(F.col("outcome") == "published").select(*EXTRACT)
     dates = distinct_dates(published, "extract_date")
     bronze = BronzeTable(meta.sparkSession, destination)
@@ -122,6 +108,31 @@ def publish_complete_extracts(
     )
 
 
+def repair_extracts(
+    meta: DataFrame,
+    responses: DataFrame,
+    destination: str,
+    extract_date: date | str | None = None,
+    collection: Collection = BREWERIES,
+    *,
+    unlisted: Unlisted = "refuse",
+) -> DataFrame:
+    """Land again only the extracts that were cut short and that later attempts have completed.
+
+    All other feeds stay as they are, and so do the files that hold nothing else. Repairing again
+    changes nothing. Returns each repaired extract with the number of ``pages_gained``.
+    """
+    meta, responses = _of_date(meta, extract_date), _of_date(responses, extract_date)
+    bronze = BronzeTable(meta.sparkSession, destination)
+    _, pages = _complete_extracts(meta, responses, collection)
+    gains = _pages_gained(pages, bronze.manifest(distinct_dates(pages, "extract_date")))
+    repaired = staged(gains.where(F.col("pages_gained") > 0))
+    pages = staged(lookup_join(pages, repaired.select(*EXTRACT), EXTRACT))
+    dates = distinct_dates(repaired, "extract_date")
+    _replace_extracts(bronze, dates, repaired.select(*EXTRACT), pages, responses, unlisted)
+    return repaired
+
+
 def archive_extracts(bronze: BronzeTable, before: date | str | None = None) -> dict[date, int]:
     """Leave only gzip files in the dates ``before`` one, by default before the newest with lines.
 
@@ -154,12 +165,37 @@ def storage_report(bronze: BronzeTable, id_field: str = "id") -> DataFrame:
     return per_id.groupBy(*group).agg(*totals, F.count("id").alias("id_count"))
 
 
+def _complete_extracts(
+    meta: DataFrame, responses: DataFrame, collection: Collection
+) -> tuple[DataFrame, DataFrame]:
+    """Each extract's outcome if all attempts count, and the pages of those that are complete."""
+    attempts = pagination.with_page_facts(responses, collection.id_field)
+    answers = staged(pagination.page_answers(attempts, *CONTENT_FACTS, retries=True))
+    walks = pagination.walk(pagination.extract_totals(meta, collection.page_size), answers)
+    reason, last_page = F.col("stop_reason"), F.col("last_page")
+    failed = reason.isin("missing", "failed")
+    outcome = F.when(reason == "no_total", "no_total").when(failed, "failed").otherwise("published")
+    outcomes = staged(
+        walks.select(
+            *EXTRACT,
+            outcome.alias("outcome"),
+            F.when(failed, last_page + 1).alias("failed_page"),
+            F.when(failed, 0).otherwise(last_page).alias("last_page"),
+        )
+    )
+    return outcomes, staged(pagination.walked_pages(outcomes, answers))
+
+
+def _pages_gained(pages: DataFrame, stored: DataFrame) -> DataFrame:
+    signed = pages.select(*EXTRACT, F.lit(1).alias("n")).union(stored.select(*EXTRACT, F.lit(-1)))
+    return signed.groupBy(*EXTRACT).agg(F.sum("n").alias("pages_gained"))
+
+
 def _not_set_back(walks: DataFrame, landed: DataFrame, stored: DataFrame) -> DataFrame:
     """The extracts that were read to their end, or at least as far as the stored ones."""
-    gain = landed.select(*EXTRACT, F.lit(1).alias("n")).union(stored.select(*EXTRACT, F.lit(-1)))
-    gains = gain.groupBy(*EXTRACT).agg(F.sum("n").alias("gain"))
     ended = F.col("stop_reason").isin("none", "empty")
-    return walks.join(gains, EXTRACT).where(ended | (F.col("gain") >= 0)).select(*EXTRACT)
+    compared = walks.join(_pages_gained(landed, stored), EXTRACT)
+    return compared.where(ended | (F.col("pages_gained") >= 0)).select(*EXTRACT)
 
 
 def _replace_extracts(

@@ -3,12 +3,13 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from snaplake.functions.columns import ceil_div, floor_div
+from snaplake.functions.columns import ceil_div, floor_div, named
 from snaplake.functions.text import folder_key, null_if_empty
 from snaplake.operators.snapshots import PROCESS_DATE, retention_actions
 from snaplake.sources import files
@@ -73,6 +74,35 @@ def apply_retention(table: DatedTable, archive: str, recent_days: int = 7) -> Da
     return small_frame(table.spark, decided, plan.schema)
 
 
+def rerun_differences(table: DatedTable) -> DataFrame:
+    """For each replaced date, how many rows its last rerun kept, removed and added.
+
+    Rows are compared whole, and repeats count. Dates without an earlier version are not read.
+    """
+    day = table.date_column
+    earlier = {it: version for it in table.dates() if (version := table.earlier_version(it))}
+    new = table.read(earlier)
+    old = reduce(DataFrame.union, (earlier[it].read([it]) for it in earlier), table.read([]))
+    both = old.withColumn("_is_old", F.lit(True)).union(new.withColumn("_is_old", F.lit(False)))
+    copies = both.groupBy(*map(named, new.columns)).agg(
+        F.count_if("_is_old").alias("_old"), F.count_if(~F.col("_is_old")).alias("_new")
+    )
+    kept = F.sum(F.least("_old", "_new"))
+    return copies.groupBy(day).agg(
+        kept.alias("rows_kept"),
+        (F.sum("_old") - kept).alias("rows_removed"),
+        (F.sum("_new") - kept).alias("rows_added"),
+    )
+
+
+def roll_back(table: DatedTable, day: date | str) -> None:
+    """Undo the last replacement of a Silver or Gold date. Rolling back again undoes that."""
+    earlier = table.earlier_version(day)
+    if earlier is None:
+        raise FileNotFoundError(f"No earlier version of {table.folder(day)} is kept")
+    table.replace(earlier.read_as_stored([day]), [day])
+
+
 @dataclass(frozen=True)
 class LocationTable:
     """One snapshot stored as a folder per value of ``column``.

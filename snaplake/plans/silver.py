@@ -19,6 +19,7 @@ from snaplake.concurrency import for_each
 from snaplake.functions.dates import EXTRACT_LAG, as_date, date_literal, iso_date
 from snaplake.operators.column_check import MissingColumnsError, require_names
 from snaplake.operators.lines import LINE, unsound_lines
+from snaplake.operators.ranking import top_per_group
 from snaplake.operators.records import records
 from snaplake.operators.shapes import ExtractProfile, extract_profiles, line_summaries
 from snaplake.operators.snapshots import PROCESS_DATE, distinct_dates
@@ -276,6 +277,17 @@ def extra_column_usage(silver: EvolvingTable, declared: StructType) -> DataFrame
     )
 
 
+def latest_attributes(silver: EvolvingTable, id_field: str = "id") -> DataFrame:
+    """Per id and further key, as ``attribute``, its newest ``value`` and that snapshot's date.
+
+    Null ids and values do not count. Of a snapshot's differing values the least is taken.
+    """
+    entries = F.explode(FURTHER_KEYS).alias("attribute", "value")
+    values = silver.read_key_map().select(id_field, entries, PROCESS_DATE).dropna()
+    newest_first = [F.desc(PROCESS_DATE), F.asc("value")]
+    return top_per_group(values, [id_field, "attribute"], newest_first, 1).drop("position")
+
+
 def _raise_first(rejected: Mapping[date, ValueError]) -> None:
     if rejected:
         raise rejected[min(rejected)]

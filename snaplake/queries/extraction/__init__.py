@@ -1,14 +1,18 @@
 """Pulling paginated collections, and auditing how the pulls went."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snaplake.collection import BREWERIES
+from snaplake.functions.json import text_fields
 from snaplake.operators import pagination, traffic
-from snaplake.operators.records import records
+from snaplake.operators.records import records, with_page
+from snaplake.operators.skew import lookup_join
 from snaplake.plans import bronze
 from snaplake.queries.tables import page_responses, response_logs
-from snaplake.sources.files import scratch_folder
+from snaplake.sources.files import scratch_folder, staged
 from snaplake.sources.inputs import read_table
+from snaplake.sources.raw import BronzeTable
 
 
 def api_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +26,20 @@ def api_to_bronze_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return _feed_first(bronze.publish_complete_extracts(*logs, destination))
 
 
+def bronze_feed_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land first attempts, then repair the feeds that retries complete; a row per stored line."""
+    logs, destination = response_logs(spark, data_dir), scratch_folder(spark, "bronze")
+    bronze.land_pages(*logs, destination)
+    repaired = bronze.repair_extracts(*logs, destination)
+    lines = with_page(BronzeTable(spark, destination).pages(), text_fields(["id"])).select(
+        *pagination.PAGE,
+        F.size("objects").alias("record_count"),
+        F.get("objects", 0)["id"].alias("first_id"),
+    )
+    marked = lookup_join(staged(lines), repaired, pagination.EXTRACT, "left")
+    return marked.withColumn("is_repaired", F.isnotnull("pages_gained")).drop("pages_gained")
+
+
 def page_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page requests that each extract's reported total calls for."""
     feeds = read_table(spark, data_dir, "feeds")

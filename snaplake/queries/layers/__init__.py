@@ -80,6 +80,13 @@ def snapshot_correction_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def snapshot_rerun_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all waiting extracts, and show how each snapshot that they replace has changed."""
+    table, raw = silver_layer(spark, data_dir), raw_lines(spark, data_dir)
+    SilverLoader(table).load_all(raw, scheduled_runs(snapshots.distinct_dates(raw, "extract_date")))
+    return maintenance.rerun_differences(table)
+
+
 def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the gaps in Silver from Bronze, leaving existing snapshots alone."""
     table = silver_layer(spark, data_dir)
@@ -105,6 +112,14 @@ def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.extra_column_usage(loader.silver, BREWERIES.schema)
 
 
+def listing_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest value of every further key of every listing, read back from Silver."""
+    loader = _new_loader(spark, check_columns=False, corrupt_lines="skip")
+    raw = raw_lines(spark, data_dir)
+    loader.load_all(raw, scheduled_runs(snapshots.distinct_dates(raw, "extract_date")))
+    return silver.latest_attributes(loader.silver)
+
+
 def gold_backfill_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every past day's Gold from the snapshot that was newest on that day."""
     history, destination = silver_history(spark, data_dir), _new_gold(spark)

@@ -78,6 +78,16 @@ class DatedTable:
         newest = self.latest_date(as_of)
         return self.read([] if newest is None else [newest])
 
+    def earlier_version(self, day: date | str) -> "DatedTable | None":
+        """A table of the files that the last replacement took out of a date, if they are kept."""
+        above, folder = self.commit_root or self.root, self.folder(day)
+        commits.complete(self.spark, above, [folder])
+        for name in reversed(files.children(self.spark, f"{above}/{commits.REPLACED}")):
+            write = Write(self.spark, above, name, {})
+            if files.exists(self.spark, write.old(folder)):
+                return dataclasses.replace(self, root=write.old(self.root), commit_root=None)
+        return None
+
     def append(self, df: DataFrame, **options) -> None:
         """Add rows. ``options`` go to Spark's writer."""
         with self.writing() as write:

@@ -113,6 +113,18 @@ class BronzeTable(DatedTable):
             for day in {day for day, _, _ in wanted}
         }
 
+    def pages(self, dates: Dates | None = None) -> DataFrame:
+        """Every listed ``line`` with its row of the manifest, of all dates or only of some."""
+        frames = [self.manifest([]).withColumn("line", F.lit(None).cast("string"))]
+        for day in self.dates() if dates is None else map(as_date, dates):
+            if listed := self.data_files(day).keys() - self.unlisted(day):
+                frames.append(self.pages_in(day, sorted(listed)))
+        return reduce(DataFrame.unionByName, frames)
+
+    def earlier_version(self, day: date | str) -> None:
+        """Bronze is replaced file by file, so what left a date is no version of it."""
+        return None
+
     def pages_in(self, day: date, names: Sequence[str]) -> DataFrame:
         """The manifest's rows for some listed files of a date, each with its ``line``.
 

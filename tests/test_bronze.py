@@ -11,6 +11,7 @@ from snaplake.plans.bronze import (
     archive_extracts,
     land_pages,
     publish_complete_extracts,
+    repair_extracts,
 )
 from snaplake.sources.raw import BronzeTable, lay_out_lines
 from tests.builders import (
@@ -104,6 +105,16 @@ def test_a_rerun_replaces_feed_by_feed_and_never_sets_one_back(spark, root):
     assert landed_lines(root) == [*PAGES[1:4], page("new")]
 
 
+def test_a_repair_lands_only_what_gains_pages_and_then_nothing(spark, root):
+    land_pages(*api(spark, {1: [PAGES[0], None], 2: PAGES[2:3], 3: [None]}), root)
+    retried = api(spark, {1: PAGES[:2], 2: [page("other")], 3: [page("partial"), None]})
+    assert bag(repair_extracts(*retried, root), "feed_id", "pages_gained") == {(1, 1): 1}
+    assert landed_lines(root) == PAGES[:3]
+    repaired = BronzeTable(spark, root).contents(DAY_2)
+    assert repair_extracts(*retried, root).isEmpty()
+    assert BronzeTable(spark, root).contents(DAY_2) == repaired
+
+
 def bulky_feeds() -> dict[int, list[str]]:
     """Enough for several files. All feeds begin with the same page, and feed 0 is long."""
     feeds = {feed: [page("same"), page(str(feed), note="x" * 200_000)] for feed in range(1, 30)}

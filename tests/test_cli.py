@@ -15,10 +15,14 @@ def test_the_three_stages_equal_a_refresh(spark, root, capsys):
         log.write.parquet(f"{root}/{name}")
     logs = f"--meta {root}/meta --responses {root}/pages --extract-date 2025-07-02"
     run(f"bronze {logs} --dest {root}/bronze")
+    run(f"archive --table {root}/bronze --before 2025-07-03")
     run(f"silver --src {root}/bronze --dest {root}/silver --process-date 2025-07-01")
     run(f"compact --table {root}/silver")
     run(f"retain --table {root}/silver --archive {root}/archive")
     run(f"gold --src {root}/silver --dest {root}/gold --process-date 2025-07-01")
+    run(f"gold --src {root}/silver --dest {root}/gold --process-date 2025-07-01 --as-of 2025-01-01")
+    run(f"recover --table {root}/gold")
+    run(f"rollback --table {root}/gold --process-date 2025-07-01")
     run(f"refresh {logs} --lake {root}/lake --on-failed-page withhold")
     for gold in ("gold", "lake/gold"):
         assert bag(spark.read.parquet(f"{root}/{gold}")) == {(None, "Ay", 2, DAY_1): 1}

@@ -42,6 +42,20 @@ def test_retention_archives_what_it_drops_and_is_stable(spark, root):
     assert data_files(table.folder(days[-1])) == newest_files
 
 
+def test_a_rerun_can_be_compared_with_what_it_replaced_and_undone(spark, root):
+    table = lay_out(listings(spark, [record("x")]), root)
+    first, second = (listings(spark, [*map(record, ids)]) for ids in ("aab", "accc"))
+    for version in (first, second):
+        table.replace(version)
+    table.replace_date(first, DAY_2)
+    assert bag(maintenance.rerun_differences(table)) == {(DAY_1, 1, 2, 3): 1}
+    for version in (first, second):
+        maintenance.roll_back(table, DAY_1)
+        assert bag(table.read([DAY_1])) == bag(version)
+    with pytest.raises(FileNotFoundError):
+        maintenance.roll_back(table, DAY_2)
+
+
 def test_every_country_gets_its_own_folder_and_comes_back_unchanged(spark, root):
     names = ["Ay", "ay", " Ay", "a/b", "007", "Île", "I\u0302le", "x" * 400]
     names.append("__HIVE_DEFAULT_PARTITION__")
