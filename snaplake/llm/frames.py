@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaplake.functions.columns import named
+from snaplake.operators.skew import lookup_join
 
 Derive = Callable[[Column], dict[str, Column]]
 
@@ -38,15 +39,22 @@ def with_derived(df: DataFrame, value: Column, derive: Derive) -> DataFrame:
     return df.withColumn(slot, value).withColumns(derive(F.col(slot))).drop(slot)
 
 
-def with_results(df: DataFrame, key: Column, results: DataFrame, derive: Derive) -> DataFrame:
+def with_results(
+    df: DataFrame, key: Column, results: DataFrame, derive: Derive, *, skewed: bool = False
+) -> DataFrame:
     """Add the columns that ``derive`` makes of each row's result: a struct, or null if none.
 
     ``results`` has one row per ``key``. The key is computed ahead of the join, so a text that
-    is not selected afterwards is not shuffled.
+    is not selected afterwards is not shuffled. If keys may be ``skewed``, the rows of the hot ones
+    are not shuffled either.
     """
     own, found = unused_name(df, "_key"), unused_name(df, "_result")
     packed = results.select(F.col("key").alias(own), F.struct("*").alias(found))
-    joined = df.withColumn(own, key).join(packed, own, "left")
+    keyed = df.withColumn(own, key)
+    if skewed:
+        joined = lookup_join(keyed, packed, [own], "left")
+    else:
+        joined = keyed.join(packed, own, "left")
     return joined.withColumns(derive(F.col(found))).drop(own, found)
 
 

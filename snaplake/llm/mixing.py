@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from snaplake.functions.columns import named
 from snaplake.llm.frames import unused_name, with_results
+from snaplake.operators.skew import MAX_HOT_KEYS
 from snaplake.sources.files import staged, staging
 
 # A source's documents are dealt into this many lots, which the sample takes in order. It bounds
@@ -57,17 +58,18 @@ def plan_mixture(
         sources = stage(sizes.join(offered, "key", "left").fillna(0.0, "weight"))
         plan = staged(_repetitions(lots, _water_fill(sources, budget_share, max_epochs)))
 
-    slot = unused_name(docs, "_size")
+    slot, are_few = unused_name(docs, "_size"), plan.count() <= MAX_HOT_KEYS
     return with_results(
         docs.withColumn(slot, size),
         key,
-        plan,
+        F.broadcast(plan) if are_few else plan,
         lambda source: {
             "size": F.col(slot),
             "source_size": source["source_size"],
             "target": source["target"],
             "copies": source["epochs"] + (lot <= source["last_lot"]).cast("long"),
         },
+        skewed=not are_few,
     ).drop(slot)
 
 

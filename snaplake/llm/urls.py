@@ -56,6 +56,7 @@ def judge_urls(
             "rule": found["top"]["rule"],
             "verdict": F.coalesce(found["top"]["verdict"], F.lit(default)),
         },
+        skewed=True,
     )
 
 

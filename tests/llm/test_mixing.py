@@ -67,6 +67,17 @@ def test_the_plan_is_the_same_without_broadcasts(spark):
     assert in_any_order(shuffled) == in_any_order(plan(spark, rows, weights))
 
 
+def test_a_hot_source_among_very_many_stays_spread_over_its_tasks(spark):
+    number = F.col("doc_id")
+    source = F.when(number % 3 > 0, (number % 2000).cast("string"))
+    docs = spark.range(0, 150_000, 1, 6).toDF("doc_id").withColumn("source", source)
+    weights = docs.select("source", F.lit(1).alias("weight"))
+    with settings(spark, autoBroadcastJoinThreshold=-1):
+        planned = plan_mixture(docs, weights, F.lit(1)).withColumn("task", F.spark_partition_id())
+        shares = planned.where("source IS NULL").groupBy("task").sum("copies").collect()
+    assert len(shares) == 6 and sum(copies for _, copies in shares) == 50_000
+
+
 def test_a_budget_beyond_the_caps_takes_every_source_in_full(spark):
     docs = small_frame(spark, [(1, "a", 5), (2, None, 1)], ROWS)
     weights = small_frame(spark, [("a", 1), (None, 1), (None, None)], WEIGHTS)

@@ -64,7 +64,7 @@ def test_the_verdict_needs_both_the_base_rules_and_enough_left(spark):
 
 def test_lines_removed_and_verdicts_match_brute_force(spark):
     chance, rows = random.Random(0), []
-    stock = [prose(1000 + n, 3 + 9 * n) for n in range(12)]
+    stock = [prose(1000 + n, 50 - 4 * n) for n in range(12)]
     for doc_id in range(240):
         lines = chance.choices(stock, [1 / (n + 1) ** 1.5 for n in range(12)], k=doc_id % 5)
         lines = [chance.choice([it, it.upper(), f" {it} "]) + f" {doc_id}" for it in lines]

@@ -74,3 +74,11 @@ def test_incomplete_rules_and_the_default(spark):
     assert {
         row.verdict for row in judge_urls(pages, small_frame(spark, [], RULES)).collect()
     } == {"allow"}
+
+
+def test_pages_of_one_address_stay_spread_over_their_tasks(spark):
+    pages = spark.range(0, 60_000, 1, 6).selectExpr("IF(id = 7, 'http://a.org/', NULL) AS url")
+    with settings(spark, autoBroadcastJoinThreshold=-1):
+        judged = judge_urls(pages, small_frame(spark, [("block", "org", "/")], RULES))
+        tasks = judged.selectExpr("verdict", "spark_partition_id()").distinct().collect()
+    assert sorted(verdict for verdict, _ in tasks) == ["allow"] * 6 + ["block"]
