@@ -34,7 +34,7 @@ from snaplake.llm.frames import (
     with_results,
 )
 from snaplake.llm.words import Words, text_slices, text_udf, words_of
-from snaplake.operators.skew import spread
+from snaplake.operators.skew import lookup_join, spread
 from snaplake.sources.files import Stage, staged, staging
 
 # A crowded group's pieces are split into at most this many shorter ones at a time.
@@ -112,7 +112,8 @@ def _shared_pieces(
 
     run = F.struct("start", "suffixes", "lead", "prefix", "crowded")
     # Repeated rows share a key and have the same runs, which each of them must get only once.
-    wanted = runs.join(shared, "prefix").groupBy("key").agg(F.collect_set(run).alias("runs"))
+    recurring = lookup_join(runs, shared, ["prefix"])
+    wanted = recurring.groupBy("key").agg(F.collect_set(run).alias("runs"))
     sources = texts.join(wanted, "key").select(
         "key", "runs", words_of(F.col("text")).alias("words")
     )
