@@ -83,31 +83,38 @@ class Search:
         wanted = np.flatnonzero(np.frombuffer(file.lesser_copies, "<i4") <= self._k)
         ids = np.frombuffer(file.ids, "<i8")
         exact = np.frombuffer(file.vectors, f"<i{file.item_bytes}").reshape(-1, width)
-        middles, radii = (box[wanted] for box in _boxes(file, len(ids), width))
+        boxes = _boxes(file, len(ids), width)[wanted]
         step = max(1, _BOUNDS_AT_ONCE // max(len(wanted), _READS_AT_ONCE * width))
         for start in range(0, len(self._queries), step):
             some = np.arange(start, min(start + step, len(self._queries)))
-            queries, rows, bounds = self._candidates(some, ids[wanted], middles, radii)
+            queries, rows, bounds = self._candidates(some, ids[wanted], boxes)
             self._read_until_certain(queries, wanted[rows], bounds, ids, exact)
 
     def _candidates(
-        self, some: np.ndarray, ids: np.ndarray, middles: np.ndarray, radii: np.ndarray
+        self, some: np.ndarray, ids: np.ndarray, boxes: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The pairs of query and row that the cells cannot rule out, with their highest score."""
-        queries = self._queries[some].astype(np.float32)
-        estimates, slack = queries @ middles.T, np.abs(queries) @ radii.T
-        if self._own_ids is not None:
-            estimates[self._own_ids[some, None] == ids] = -np.inf
         assured = self.scores[some, -1]
         if len(ids) >= self._k and (assured == NO_SCORE).any():
-            lowest = np.partition(estimates - slack, -self._k, axis=1)[:, -self._k]
-            assured = np.maximum(assured, lowest)
-        highest = np.add(estimates, slack, out=slack)
-        queries, rows = np.nonzero(highest >= assured.astype(np.float32)[:, None])
+            lowest = self._bounds(some, ids, boxes, side=-1)
+            assured = np.maximum(assured, np.partition(lowest, -self._k, axis=1)[:, -self._k])
+        highest = self._bounds(some, ids, boxes, side=1)
+        possible = np.flatnonzero(highest >= assured.astype(np.float32)[:, None])
+        queries, rows = np.divmod(possible, len(ids))
         bounds = np.floor(highest[queries, rows]).clip(max=-NO_SCORE).astype(np.int64)
         order = np.lexsort((-bounds, queries))
         return some[queries[order]], rows[order], bounds[order]
 
+    def _bounds(self, some: np.ndarray, ids: np.ndarray, boxes: np.ndarray, side: int):
+        """For each query and row, the highest score that the cells allow or the lowest."""
+        queries = self._queries[some].astype(np.float32)
+        bounds = np.hstack([queries, side * np.abs(queries)]) @ boxes.T
+        if self._own_ids is not None:
+            starts, ends = (ids.searchsorted(self._own_ids[some], it) for it in ("left", "right"))
+            for query in np.flatnonzero(starts < ends):
+                bounds[query, starts[query] : ends[query]] = -np.inf
+        return bounds
+
     def _read_until_certain(
         self,
         queries: np.ndarray,
@@ -142,12 +149,12 @@ class Search:
         self.ids[queries] = np.take_along_axis(ids, best, axis=1)
 
 
-def _boxes(file: ApproximationFile, rows: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The middle and the radius of each vector's cell in each dimension."""
+def _boxes(file: ApproximationFile, rows: int, width: int) -> np.ndarray:
+    """For each vector the middles of its cells, and then their radii."""
     bits = np.unpackbits(np.frombuffer(file.cells, np.uint8), count=rows * width * file.bits)
     cells = np.packbits(bits.reshape(rows, width, file.bits), axis=2)[..., 0] >> 8 - file.bits
     low, high = np.frombuffer(file.limits, "<i4").reshape(2, width, -1).astype(float)
     middles, radii = (low + high) / 2, (high - low) / 2
     # Bounds are summed in single precision, so a cell is widened by more than that can lose.
     radii += (np.abs(middles) + radii) * (width + 8) * np.finfo(np.float32).eps
-    return tuple(table.astype(np.float32)[np.arange(width), cells] for table in (middles, radii))
+    return np.hstack([it.astype(np.float32)[np.arange(width), cells] for it in (middles, radii)])

@@ -20,10 +20,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from snaplake.llm.approximation_file import NO_SCORE, ApproximationFile, Search, approximated
 from snaplake.llm.vectors import common_width, integer_matrix, usable_vectors
 from snaplake.operators.ranking import MAX_TOP, top_per_group
-from snaplake.operators.skew import spread
 from snaplake.sources.files import staged
 
 _COMPONENTS_PER_FILE = 2**19
+_MAX_TASKS = 2**17
 _FILES = pa.schema(
     {
         "turn": pa.int64(),
@@ -128,13 +128,16 @@ def top_k(
         columns = [*askers.columns, best.ids[found], best.scores[found]]
         return pa.table(columns, ["serial", "query_id", "vec_id", "score"])
 
-    def tiled(side: DataFrame, own: str, number: Column, other: str, others: int):
-        every_other = F.explode(F.sequence(F.lit(0), F.lit(others - 1)))
-        copies = side.withColumn(own, number.cast("int")).withColumn(other, every_other)
-        return spread(copies, "block", "shard").groupBy("block", "shard")
+    def tiled(side: DataFrame, first: Column, copies: int, step: int):
+        """The tiles, numbered ``block * shards + shard``, are dealt to the tasks in turn."""
+        tiles = F.sequence(first, first + (copies - 1) * step, F.lit(step))
+        tasks = min(blocks * shards, _MAX_TASKS)
+        copied = side.withColumn("tile", F.explode(tiles))
+        copied = copied.withColumn("task", (F.col("tile") % tasks).cast("int"))
+        return copied.repartitionById(tasks, F.col("task")).groupBy("task", "tile")
 
-    query_tiles = tiled(asked, "block", F.pmod(F.xxhash64("serial"), blocks), "shard", shards)
-    file_tiles = tiled(index.files, "shard", F.col("turn") % shards, "block", blocks)
+    query_tiles = tiled(asked, F.pmod(F.xxhash64("serial"), blocks) * shards, shards, step=1)
+    file_tiles = tiled(index.files, F.col("turn") % shards, blocks, step=shards)
     leaders = query_tiles.cogroup(file_tiles).applyInArrow(
         search, "serial long, query_id long, vec_id long, score long"
     )
