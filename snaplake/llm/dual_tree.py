@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-_LEAF_POINTS = 32
+_LEAF_POINTS = 64
 # Bounds are floating-point numbers, so a pair is pruned only by more than their rounding error.
 _SAFETY = 1 + 1e-9
 
@@ -122,10 +122,15 @@ class NearestEntries:
         order, level = np.lexsort((entries, leaves)), tree.levels[-1]
         distinct, firsts = np.unique(leaves[order], return_index=True)
         lengths = squared_lengths(self._entries)
+        # No inner product exceeds the greatest squared length, and narrower integers are faster.
+        greatest = max(lengths.max(), squared_lengths(tree.points).max())
+        fits = np.int32 if greatest < 2**30 else np.int64
+        points, columns = tree.points.astype(fits), self._entries.T.astype(fits, order="C")
         for leaf, rivals in zip(distinct, np.split(entries[order], firsts[1:])):
             rows = slice(level.starts[leaf], level.starts[leaf] + level.counts[leaf])
             # A point's own length is the same for all entries, and so is left out.
-            distances = lengths[rivals] - 2 * (tree.points[rows] @ self._entries[rivals].T)
+            products = np.einsum("pd,de->pe", points[rows], columns.take(rivals, axis=1))
+            distances = lengths[rivals] - 2 * products
             nearest[rows] = rivals[distances.argmin(axis=1)]
 
 
