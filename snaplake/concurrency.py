@@ -1,8 +1,7 @@
 """Submitting independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -15,27 +14,19 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_JOBS = 5
 
 
-@contextmanager
-def started(
+def for_each(
     spark: SparkSession, items: Iterable[Item], job: Callable[[Item], Result]
-) -> Iterator[list[Future[Result]]]:
-    """Start ``job`` for each item, a few at a time, so that one's tail overlaps another's start.
+) -> list[Result]:
+    """Run ``job`` for each item, a few at a time and started in order, and return the results.
 
-    On leaving the block, jobs that are running are awaited and those still queued are dropped.
+    If one fails, jobs that are running are awaited and those still queued are dropped.
     """
     pool = ThreadPoolExecutor(MAX_CONCURRENT_JOBS)
     try:
-        yield [
+        jobs = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
             for item in items
         ]
+        return [running.result() for running in jobs]
     finally:
         pool.shutdown(cancel_futures=True)
-
-
-def for_each(
-    spark: SparkSession, items: Iterable[Item], job: Callable[[Item], Result]
-) -> list[Result]:
-    """Run ``job`` for each item as in :func:`started`, and return the results in order."""
-    with started(spark, items, job) as jobs:
-        return [running.result() for running in jobs]

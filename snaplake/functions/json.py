@@ -12,6 +12,7 @@ hands such numbers to the parser as strings, in the few pages where a text field
 import re
 import secrets
 from collections.abc import Iterable, Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,8 +45,8 @@ _NEXT_FRACTION = (
     r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?[0-9]++(?![.eE]))*+)'
     r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=[ \t\r\n]*+[,\]}])"
 )
-# After a key: a value that is, or may hold, a number that the parser would respell.
-_FRAGILE_VALUE = r"(?=[ \t\r\n]*+:[ \t\r\n]*+(?:[\[{]|-0|-?[0-9]++[.eE]))"
+# A colon before a value that is, or may hold, a number that the parser would respell.
+_BEFORE_FRAGILE_VALUE = r':(?! ?["n])(?=[ \t\r\n]*+(?:[\[{]|-0|-?[0-9]++[.eE]))'
 
 # Reads an object as it is: every key, with its string or else its JSON text.
 ANY_OBJECT = MapType(StringType(), StringType())
@@ -89,6 +90,12 @@ def page(text: Column, object_type: DataType, exact: Sequence[str] | None = None
     return let(_has_fragile_value(text, exact), carefully)
 
 
+@lru_cache(maxsize=64)
+def page_in(column: str, object_type: DataType, exact: tuple[str, ...] | None = None) -> Column:
+    """The :func:`page` in a column. It is kept, since building it takes hundreds of JVM calls."""
+    return page(F.col(column), object_type, exact)
+
+
 def is_json(text: Column) -> Column:
     """Whether the text is one complete JSON value of any kind."""
     return let(_enveloped(text, StringType()), _is_intact)
@@ -179,12 +186,16 @@ def one_line(text: Column) -> Column:
 
 
 def _has_fragile_value(text: Column, keys: Sequence[str] | None) -> Column:
-    """True at least if one of the keys has such a value. An escaped key may be any of them."""
+    """True at least if one of the keys has such a value.
+
+    A key that is written with an escape, or set apart from its colon, may be any of them.
+    """
     if keys is None:
-        return text.rlike(f'"{_FRAGILE_VALUE}')
-    one_of_them = "|".join(f'(?<="{re.escape(key)}")' for key in keys)
-    escaped = text.contains("\\") & text.rlike(rf'\\[^"\\]*+"{_FRAGILE_VALUE}')
-    return text.rlike(f'"{_FRAGILE_VALUE}(?:{one_of_them})') | escaped
+        return text.rlike(_BEFORE_FRAGILE_VALUE)
+    after_escape = max(map(len, keys)) + len("u0000")
+    signs = [f'(?<="{re.escape(key)}":)' for key in keys]
+    signs += ['(?<!":)', rf'(?<=\\.[^"]{{0,{2 * after_escape}}}":)']
+    return text.rlike(f"{_BEFORE_FRAGILE_VALUE}(?:{'|'.join(signs)})")
 
 
 def _restored_objects(objects: Column, object_type: DataType) -> Column:

@@ -91,7 +91,7 @@ def with_page_facts(responses: DataFrame, id_field: str = "id") -> DataFrame:
         "keys": keys_in(F.col("objects")),
         "body_bytes": F.octet_length("body").cast("long"),
     }
-    pages = with_page(responses, json.ANY_OBJECT, _body_if_ok(), exact=[id_field])
+    pages = with_page(responses, json.ANY_OBJECT, _body_if_ok(), exact=(id_field,))
     return pages.withColumns(facts).drop("objects")
 
 

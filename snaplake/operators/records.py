@@ -1,6 +1,6 @@
 """From lines of JSON to pages, and from pages to typed records."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +23,11 @@ def with_page(
     df: DataFrame,
     object_type: DataType,
     text: Column | None = None,
-    exact: Sequence[str] | None = None,
+    exact: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """Add the ``objects`` of ``text`` (the column ``line`` by default); null if it is no page."""
-    text = F.col("line") if text is None else text
-    return with_costly(df, "objects", json.page(text, object_type, exact))
+    texts = df.withColumn("_text", F.col("line") if text is None else text)
+    return with_costly(texts, "objects", json.page_in("_text", object_type, exact)).drop("_text")
 
 
 def keys_in(objects: Column) -> Column:
@@ -62,14 +62,14 @@ def records(
     extra_columns = extra_columns or {}
     keys = [*schema.names, *extra_columns]
     doubles = {field.name for field in schema if field.dataType == DoubleType()}
-    line = F.col("line")
-    objects = json.page(line, json.text_fields(keys), [key for key in keys if key not in doubles])
+    line, exact = F.col("line"), tuple(key for key in keys if key not in doubles)
+    objects = json.page_in("line", json.text_fields(keys), exact)
     if keep_corrupt:
         objects = F.coalesce(objects, F.when(~json.is_blank_line(line), F.array(F.lit(None))))
 
     carried, rest = [name for name in lines.columns if name != "line"], []
     if other_keys:
-        lines = with_costly(lines, "_objects", json.page(line, json.ANY_OBJECT))
+        lines = with_costly(lines, "_objects", json.page_in("line", json.ANY_OBJECT))
         whole = json.without_repeats(F.get("_objects", F.col(position)))
         rest = [F.map_filter(whole, lambda key, _: ~key.isin(keys)).alias(other_keys)]
     rows = lines.select("*", F.posexplode(objects).alias(position, "_record"))

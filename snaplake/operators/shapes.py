@@ -38,7 +38,7 @@ def line_summaries(lines: DataFrame, by: Sequence[str] = ("extract_date",)) -> D
             keys_in(objects).alias("keys"),
         )
 
-    objects = json.page(F.col("line"), json.ANY_OBJECT, exact=())
+    objects = json.page_in("line", json.ANY_OBJECT, exact=())
     return lines.select(*by, F.inline(F.array(let(objects, summary))))
 
 

@@ -97,6 +97,7 @@ def rerun_differences(table: DatedTable) -> DataFrame:
 
 def roll_back(table: DatedTable, day: date | str) -> None:
     """Undo the last replacement of a Silver or Gold date. Rolling back again undoes that."""
+    table.settle(day)
     earlier = table.earlier_version(day)
     if earlier is None:
         raise FileNotFoundError(f"No earlier version of {table.folder(day)} is kept")

@@ -5,15 +5,15 @@ import re
 import time
 import uuid
 from collections.abc import Callable
+from concurrent.futures import Future
 from dataclasses import dataclass, field
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake.collection import BREWERIES, Collection
-from snaplake.concurrency import started
+from snaplake.concurrency import for_each
 from snaplake.functions import json
 from snaplake.functions.dates import EXTRACT_LAG, as_date
 from snaplake.operators.column_check import MissingColumnsError
@@ -21,7 +21,7 @@ from snaplake.operators.snapshots import distinct_dates
 from snaplake.plans.bronze import land_pages
 from snaplake.plans.gold import gold_table, silver_to_gold
 from snaplake.plans.silver import SilverLoader, silver_table
-from snaplake.sources import files
+from snaplake.sources import commits, files
 from snaplake.sources.dated import DatedTable
 from snaplake.sources.evolving import EvolvingTable
 from snaplake.sources.raw import BronzeTable
@@ -29,6 +29,10 @@ from snaplake.sources.raw import BronzeTable
 log = logging.getLogger(__name__)
 
 
+class _Abandoned(BaseException):
+    """An earlier day has failed, which no retry of this one can mend."""
+
+
 @dataclass(frozen=True)
 class Lake:
     """The three layers of one collection under one root.
@@ -158,16 +162,31 @@ class Refresh:
     def run_all_days(self) -> dict[date, MissingColumnsError]:
         """Refresh every extract date of the logs, oldest first; return the rejected ones.
 
-        Landing one date does not depend on another, so later dates are landed in the meantime.
+        Several days are landed and transformed side by side. A snapshot is committed only when the
+        days before it have ended, so each Gold counts what it would in a run of one day at a time.
         """
         days, rejected = distinct_dates(self.meta, "extract_date"), {}
-        with started(self.lake.spark, days, partial(self._run, self._bronze)) as landings:
-            for extract_date, landing in zip(days, landings):
-                landing.result()
-                try:
-                    self.run_day(extract_date)
-                except MissingColumnsError as problem:
-                    rejected[extract_date] = problem
+        # Whether all days before each have ended well.
+        turns = [Future() for _ in range(len(days) + 1)]
+        turns[0].set_result(True)
+
+        def run(number: int) -> None:
+            def await_turn() -> None:
+                if not turns[number].result():
+                    raise _Abandoned
+
+            has_ended = False
+            try:
+                self._run(self._bronze, days[number])
+                with commits.held_back(await_turn):
+                    self.run_day(days[number])
+                has_ended = True
+            except MissingColumnsError as problem:
+                rejected[days[number]], has_ended = problem, True
+            finally:
+                turns[number + 1].set_result(has_ended and turns[number].result())
+
+        for_each(self.lake.spark, range(len(days)), run)
         return rejected
 
     def _bronze(self, extract_date: date) -> None:

@@ -81,7 +81,6 @@ class DatedTable:
     def earlier_version(self, day: date | str) -> "DatedTable | None":
         """A table of the files that the last replacement took out of a date, if they are kept."""
         above, folder = self.commit_root or self.root, self.folder(day)
-        commits.complete(self.spark, above, [folder])
         for name in reversed(files.children(self.spark, f"{above}/{commits.REPLACED}")):
             write = Write(self.spark, above, name, {})
             if files.exists(self.spark, write.old(folder)):
@@ -127,6 +126,10 @@ class DatedTable:
         """Complete the writes that were stopped. This needs the table to itself."""
         commits.recover(self.spark, self.commit_root or self.root)
 
+    def settle(self, day: date | str) -> None:
+        """As :meth:`recover`, but for one date, and needing only that date to itself."""
+        commits.complete(self.spark, self.commit_root or self.root, [self.folder(day)])
+
     def _unfinished(self) -> list[Write]:
         return commits.unfinished(self.spark, self.commit_root or self.root)
 
@@ -174,7 +177,8 @@ class DatedTable:
 
     def _save(self, df: DataFrame, root: str, **options) -> None:
         dated = df.where(F.col(self.date_column).isNotNull())
-        dated.write.options(**options).save(root, self.file_format, "append", self.date_column)
+        writer = dated.write.options(**files.UNMARKED, **options)
+        writer.save(root, self.file_format, "append", self.date_column)
 
     def _save_nothing(self, schema: StructType, folder: str) -> None:
         """A file without rows, which still tells readers the columns."""

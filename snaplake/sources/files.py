@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 Stage = Callable[[DataFrame], DataFrame]
 
+# Options for a write whose success is told in another way than by a marker file of Spark's.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 # Per session, how many staging blocks are open, and the setting that the first of them found.
@@ -97,11 +100,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small file; None if there is none."""
     file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
     try:
         with closing(file_system.open(location)) as stream:
             return stream.readAllBytes().decode()
-    except Py4JJavaError as error:
-        if error.java_exception.getClass().getName() != "java.io.FileNotFoundException":
+    except Py4JJavaError:
+        if file_system.exists(location):
             raise
         return None
 
@@ -221,5 +226,5 @@ def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 def _copied(df: DataFrame, folder: str) -> DataFrame:
-    df.write.parquet(f"{folder}/rows")
+    df.write.options(**UNMARKED).parquet(f"{folder}/rows")
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")

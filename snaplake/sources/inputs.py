@@ -16,7 +16,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows that the optimizer knows to be empty."""
-    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
 
 
 def small_frame(

@@ -12,16 +12,17 @@ import re
 import uuid
 from collections.abc import Iterable, Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from snaplake.concurrency import for_each
 from snaplake.functions import json
 from snaplake.functions.columns import floor_div
 from snaplake.functions.dates import as_date, date_literal
-from snaplake.sources import commits, files
+from snaplake.sources import files
 from snaplake.sources.commits import Write
 from snaplake.sources.dated import DatedTable, Dates
 from snaplake.sources.inputs import small_frame
@@ -89,8 +90,7 @@ class BronzeTable(DatedTable):
 
     def manifest(self, dates: Dates) -> DataFrame:
         """A row per listed line: its date, ``PAGE_FACTS``, ``landing`` and ``file_no``."""
-        stored = f"{PAGE_FACTS}, file_no int"
-        frames = [small_frame(self.spark, [], f"{stored}, landing string, extract_date date")]
+        stored, frames = f"{PAGE_FACTS}, file_no int", []
         for day in dates:
             paths, numbers = self.contents(day), {}
             for landing, file_no in map(_origin, paths):
@@ -103,6 +103,8 @@ class BronzeTable(DatedTable):
                 for landing, live in numbers.items()
                 if f"{_MANIFEST}{landing}" in paths
             ]
+        if not frames:
+            return small_frame(self.spark, [], f"{stored}, landing string, extract_date date")
         return reduce(DataFrame.unionByName, frames)
 
     def files_holding(self, pages: DataFrame) -> dict[date, list[str]]:
@@ -175,9 +177,12 @@ class BronzeTable(DatedTable):
             .withColumn("line", json.one_line(F.col("body")))
         )
         with self.writing() as write:
-            self._save_listed(lines, write, landing)
             manifests = write.new(f"{self.root}/_manifests")
-            listed.write.parquet(manifests, partitionBy="extract_date")
+            saves = (
+                partial(self._save_listed, lines, write, landing),
+                partial(listed.write.parquet, manifests, partitionBy="extract_date"),
+            )
+            for_each(self.spark, saves, lambda save: save())
             for day in sizes:
                 target = f"{write.new(self.folder(day))}/{_MANIFEST}{landing}/rows"
                 files.move(self.spark, f"{manifests}/extract_date={day}", target)
@@ -189,7 +194,7 @@ class BronzeTable(DatedTable):
 
         A listed file keeps its number and the order of its lines, so its manifest stays true.
         """
-        commits.complete(self.spark, self.commit_root or self.root, [self.folder(day)])
+        self.settle(day)
         day, unlisted, by_landing = as_date(day), set(self.unlisted(day)), {}
         due = [name for name in self.data_files(day) if not name.endswith(".gz")]
         for name in due:
@@ -232,7 +237,7 @@ class BronzeTable(DatedTable):
         """Write partition ``file_no`` of ``lines`` as the file of that number."""
         in_place = F.spark_partition_id() == F.col("file_no")
         line = F.when(in_place, F.col("line")).otherwise(F.raise_error("A page left its partition"))
-        options |= _VERBATIM | {"mapreduce.output.basename": f"part-{landing}"}
+        options |= _VERBATIM | files.UNMARKED | {"mapreduce.output.basename": f"part-{landing}"}
         writer = lines.select("extract_date", line.alias("line")).write.options(**options)
         writer.partitionBy("extract_date").csv(write.new(self.root), mode="append")
 

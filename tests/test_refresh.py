@@ -1,3 +1,4 @@
+import time
 from dataclasses import replace
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from snaplake.plans import drill, silver
 from snaplake.plans.bronze import land_pages
 from snaplake.plans.refresh import Lake, Refresh
 from snaplake.sources import files
-from tests.builders import DAY_1, DAY_2, api, bag, data_files, lines, page
+from tests.builders import DAY_1, DAY_2, DAY_3, DAY_4, api, bag, data_files, lines, page
 
 
 class FlakyLanding:
@@ -96,6 +97,34 @@ def test_the_columns_are_checked_from_what_the_landing_noted(spark, root, monkey
     assert bag(snapshot, "id", "kept", "new") == {("a", None, "3"): 1, ("b", "2", None): 1}
 
 
+@pytest.mark.parametrize("first_day_fails", [False, True])
+def test_days_are_prepared_side_by_side_but_take_effect_in_order(spark, root, first_day_fails):
+    bodies = {DAY_2: page("a"), DAY_3: '[{"id": "rejected"}]', DAY_4: page("a", "b", "c")}
+    daily = [api(spark, {1: [body]}, day) for day, body in bodies.items()]
+    logs = [a.union(b).union(c) for a, b, c in zip(*daily)]
+    lake = Lake(spark, root)
+
+    def slow_at_first(meta, responses, destination, day, collection):
+        for _ in range(600):
+            if day != DAY_2 or list(Path(lake.silver.root).glob("_pending/*/new/*=*/part-*")):
+                break
+            time.sleep(0.1)
+        else:
+            pytest.fail("The last day was not prepared ahead")
+        if day == DAY_2 and first_day_fails:
+            raise OSError("made-up outage")
+        return land_pages(meta, responses, destination, day, collection)
+
+    refresh = Refresh(lake, *logs, land=slow_at_first, retries=0)
+    if first_day_fails:
+        with pytest.raises(OSError, match="made-up outage"):
+            refresh.run_all_days()
+        assert lake.silver.dates() == lake.gold.dates() == []
+    else:
+        assert list(refresh.run_all_days()) == [DAY_3]
+        assert bag(lake.gold.read(), "process_date", "count") == {(DAY_1, 1): 1, (DAY_3, 3): 1}
+
+
 def test_a_run_id_cannot_leave_its_folder(refresh):
     with pytest.raises(ValueError):
         replace(refresh, run_id="../elsewhere")
