@@ -14,6 +14,9 @@ import numpy as np
 # Occurrences that span more letters weigh next to nothing, and leaving them out keeps the cost
 # of a word in proportion to its length.
 _MAX_SPAN = 6
+# How far the second and the third letter of an occurrence lie from the first.
+_PATTERNS = list(combinations(range(1, _MAX_SPAN), 2))
+_SKIP_BITS = (_MAX_SPAN - 3).bit_length()
 _BITS_PER_LETTER = 21
 _LETTERS_AT_ONCE = 10_000
 
@@ -26,7 +29,9 @@ class SubsequenceKernel:
     def __init__(self, landmarks: Sequence[str], decay: float, power: int):
         self.landmarks, self.decay, self.power = list(landmarks), decay, power
         self.size = len(landmarks)
-        owners, features, weights = _subsequences(landmarks, decay)
+        entries = [_subsequences([word], decay)[1:] for word in ["", *landmarks]]
+        features, weights = map(np.concatenate, zip(*entries))
+        owners = np.repeat(np.arange(-1, self.size), [len(own) for own, _ in entries])
         order = np.argsort(features)
         self._owners, self._features, self._weights = owners[order], features[order], weights[order]
 
@@ -47,13 +52,15 @@ class SubsequenceKernel:
 
     def _products(self, entries: Entries, n_words: int) -> np.ndarray:
         owners, features, weights = entries
-        first = np.searchsorted(self._features, features, "left")
-        sharing = np.searchsorted(self._features, features, "right") - first
-        ours = np.repeat(np.arange(len(features)), sharing)
-        theirs = np.arange(len(ours)) + (first - np.cumsum(sharing) + sharing)[ours]
-        cells = owners[ours] * self.size + self._owners[theirs]
-        products = np.bincount(cells, weights[ours] * self._weights[theirs], n_words * self.size)
-        return products.reshape(n_words, self.size)
+        heads = _run_starts(features)
+        repeats = np.diff(heads, append=len(features))
+        first, end = (self._features.searchsorted(features[heads], it) for it in ("left", "right"))
+        first, sharing = first.repeat(repeats), (end - first).repeat(repeats)
+        theirs = (first - np.cumsum(sharing) + sharing).repeat(sharing)
+        theirs += np.arange(len(theirs))
+        cells = (owners * self.size).repeat(sharing) + self._owners.take(theirs)
+        terms = weights.repeat(sharing) * self._weights.take(theirs)
+        return np.bincount(cells, terms, n_words * self.size).reshape(n_words, self.size)
 
     def _long_products(self, word: str) -> np.ndarray:
         """The same for one word of any length, whose features are never all held at once."""
@@ -65,18 +72,33 @@ class SubsequenceKernel:
 
 
 def _subsequences(words: Sequence[str], decay: float) -> Entries:
-    """The words' feature vectors, of length 1, as sparse entries: word, subsequence and weight."""
-    letters = _code_points("".join(f" {word} " for word in words))
-    lengths = np.array([len(word) + 2 for word in words], np.int64)
-    owner = np.repeat(np.arange(len(words)), lengths)
-    word_ends = lengths.cumsum()[owner]
-    at, triples, weights = _occurrences(letters, np.arange(len(letters)), word_ends, decay)
+    """A few words' feature vectors, of length 1, as entries of word, subsequence and weight.
 
-    distinct, numbers = np.unique(triples, return_inverse=True)
-    cells, merged = np.unique(numbers * len(words) + owner[at], return_inverse=True)
-    weights = np.bincount(merged, weights)
-    numbers, owners = np.divmod(cells, max(len(words), 1))
-    return owners, distinct[numbers], weights / np.sqrt(np.bincount(owners, weights**2))[owners]
+    With their letters renumbered, an occurrence's subsequence, word and skipped letters fit one
+    integer, so that a plain sort brings those together that are to be summed.
+    """
+    text = _code_points("".join(f" {word} " for word in words))
+    alphabet, letters = np.unique(text.astype(np.int64), return_inverse=True)
+    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2
+    owner = np.repeat(np.arange(len(words)), lengths)
+    bits, word_bits = len(alphabet).bit_length(), len(words).bit_length()
+
+    codes = []
+    for second, third in _PATTERNS:
+        count = max(len(letters) - third, 0)
+        triple = (letters[:count] << bits | letters[second:][:count]) << bits | letters[third:]
+        code = (triple << word_bits | owner[third:]) << _SKIP_BITS | third - 2
+        codes.append(code[owner[:count] == owner[third:]])
+    codes = np.sort(np.concatenate(codes))
+    heads = _run_starts(codes >> _SKIP_BITS)
+    weights = np.add.reduceat((decay ** np.arange(_MAX_SPAN))[codes & 2**_SKIP_BITS - 1], heads)
+    cells = codes[heads] >> _SKIP_BITS
+    owners, triples = cells & 2**word_bits - 1, cells >> word_bits
+
+    firsts = _run_starts(triples)
+    features = _packed(*(alphabet[triples[firsts] >> n * bits & 2**bits - 1] for n in (2, 1, 0)))
+    features = features.repeat(np.diff(firsts, append=len(triples)))
+    return owners, features, weights / np.sqrt(np.bincount(owners, weights**2))[owners]
 
 
 def _subsequences_in_chunks(word: str, decay: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -88,26 +110,25 @@ def _subsequences_in_chunks(word: str, decay: float) -> Iterator[tuple[np.ndarra
     letters = _code_points(f" {word} ")
     by_letter, features, weights = np.argsort(letters, kind="stable"), np.zeros(0, np.int64), []
     for chunk in np.array_split(by_letter, len(letters) // (8 * _LETTERS_AT_ONCE) + 1):
-        _, triples, more = _occurrences(letters, chunk, len(letters), decay)
-        features, merged = np.unique(np.append(features, triples), return_inverse=True)
-        weights = np.bincount(merged, np.append(weights, more))
+        features, weights = [features], [weights]
+        for second, third in _PATTERNS:
+            at = chunk[chunk + third < len(letters)]
+            features.append(_packed(letters[at], letters[at + second], letters[at + third]))
+            weights.append(np.full(len(at), decay ** (third - 2)))
+        features, merged = np.unique(np.concatenate(features), return_inverse=True)
+        weights = np.bincount(merged, np.concatenate(weights))
         complete = np.searchsorted(features, int(letters[chunk[-1]]) << 2 * _BITS_PER_LETTER)
         yield features[:complete], weights[:complete]
         features, weights = features[complete:], weights[complete:]
     yield features, weights
 
 
-def _occurrences(
-    letters: np.ndarray, starts: np.ndarray, ends: np.ndarray | int, decay: float
-) -> Entries:
-    """Start, subsequence and weight of each occurrence between ``starts`` and ``ends``."""
-    entries, room = [], ends - starts
-    for second, third in combinations(range(1, _MAX_SPAN), 2):
-        at = starts[room > third]
-        pair = letters[at].astype(np.int64) << _BITS_PER_LETTER | letters[at + second]
-        triple = pair << _BITS_PER_LETTER | letters[at + third]
-        entries.append((at, triple, np.full(len(at), decay ** (third - 2))))
-    return tuple(map(np.concatenate, zip(*entries)))
+def _packed(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
+    return (first.astype(np.int64) << _BITS_PER_LETTER | second) << _BITS_PER_LETTER | third
+
+
+def _run_starts(ordered: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)])
 
 
 def _code_points(text: str) -> np.ndarray:

@@ -147,7 +147,7 @@ class _Sentences:
         for at, insult in disguises.broken(codes, distinct):
             if not opens[at + 1]:
                 codes[at : at + 2] = len(distinct) + mended.setdefault(insult.encode(), len(mended))
-        self.vocabulary = [*distinct.to_pylist(), *mended]
+        self.vocabulary = [*distinct.to_numpy(zero_copy_only=False).tolist(), *mended]
         size = max(len(self.vocabulary), 1)
         once_each = pc.unique(pa.array(np.cumsum(opens[:-1]) * size + codes)).to_numpy()
         sentence, self.codes = np.divmod(once_each, size)
