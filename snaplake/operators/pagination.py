@@ -76,7 +76,7 @@ def with_contents(responses: DataFrame, id_field: str | None = None) -> DataFram
 
 
 def with_page_facts(responses: DataFrame, id_field: str = "id") -> DataFrame:
-    """Add ``record_count``, null if the request failed, and the ``CONTENT_FACTS``, from one parse."""
+    """Add ``record_count``, null if the request failed, and ``CONTENT_FACTS``, by one parse."""
 
     def id_at(index: int) -> Column:
         record = F.try_element_at("objects", F.lit(index))

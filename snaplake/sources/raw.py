@@ -237,7 +237,8 @@ class BronzeTable(DatedTable):
         """Write partition ``file_no`` of ``lines`` as the file of that number."""
         in_place = F.spark_partition_id() == F.col("file_no")
         line = F.when(in_place, F.col("line")).otherwise(F.raise_error("A page left its partition"))
-        options |= _VERBATIM | files.UNMARKED | {"mapreduce.output.basename": f"part-{landing}"}
+        options |= {"mapreduce.output.basename": f"part-{landing}", "maxRecordsPerFile": 0}
+        options |= _VERBATIM | files.UNMARKED
         writer = lines.select("extract_date", line.alias("line")).write.options(**options)
         writer.partitionBy("extract_date").csv(write.new(self.root), mode="append")
 
