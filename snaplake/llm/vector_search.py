@@ -2,27 +2,30 @@
 
 Every vector is indexed where it is read, without a shuffle. For a search, the files are dealt to
 shards and the queries to blocks, both of bounded size, and each block meets each shard in one task.
-That task passes on only each query's k best, which are merged across the shards.
+That task passes on only each query's k best, which are merged across the shards. Blocks go a few
+at a time, so the disks never hold more than that many copies of the index.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from snaplake.llm.approximation_file import NO_SCORE, ApproximationFile, Search, approximated
 from snaplake.llm.vectors import common_width, integer_matrix, usable_vectors
 from snaplake.operators.ranking import MAX_TOP, top_per_group
-from snaplake.sources.files import staged
+from snaplake.sources.files import staged, staging
 
 _COMPONENTS_PER_FILE = 2**19
+_BLOCKS_AT_ONCE = 4
 _MAX_TASKS = 2**17
 _FILES = pa.schema(
     {
@@ -106,17 +109,32 @@ def top_k(
     """
     if not 1 <= k <= MAX_TOP:
         raise ValueError(f"k must lie between 1 and {MAX_TOP}, not {k}")
-    width, scale = index.width, index.scale
     asked = _identified(queries, id_col, vector_col).withColumns(
-        {"vector": F.slice("vector", 1, width), "serial": F.monotonically_increasing_id()}
+        {"vector": F.slice("vector", 1, index.width), "serial": F.monotonically_increasing_id()}
     )
-    asked = staged(asked)
-    files, indexed = index.files.agg(F.count("*"), F.sum("rows")).first()
-    blocks = math.ceil(asked.count() * max(width, k) / block_components) or 1
-    # A small search is still cut finely enough to keep all cores busy.
-    cores = asked.sparkSession.sparkContext.defaultParallelism
-    for_all_cores = min(files, math.ceil(cores / blocks))
-    shards = max(math.ceil((indexed or 1) * width / shard_components), for_all_cores)
+    with staging(queries.sparkSession) as stage:
+        asked = stage(asked)
+        files, indexed = index.files.agg(F.count("*"), F.sum("rows")).first()
+        blocks = math.ceil(asked.count() * max(index.width, k) / block_components) or 1
+        # A small search is still cut finely enough to keep all cores busy.
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        for_all_cores = min(files, math.ceil(cores / min(blocks, _BLOCKS_AT_ONCE)))
+        shards = max(math.ceil((indexed or 1) * index.width / shard_components), for_all_cores)
+
+        found = []
+        for first in range(0, blocks, _BLOCKS_AT_ONCE):
+            now = min(_BLOCKS_AT_ONCE, blocks - first)
+            some = asked.withColumn("block", F.pmod(F.xxhash64("serial"), blocks) - first)
+            some = some.where(F.col("block").between(0, now - 1))
+            found.append(staged(_ranked(index, some, now, shards, k, skip_own_id)))
+    return reduce(DataFrame.union, found)
+
+
+def _ranked(
+    index: VectorIndex, asked: DataFrame, blocks: int, shards: int, k: int, skip_own_id: bool
+) -> DataFrame:
+    """The results of queries that each have one of so many blocks as their ``block``."""
+    width, scale, tasks = index.width, index.scale, min(blocks * shards, _MAX_TASKS)
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         own_ids = block["id"].to_numpy() if skip_own_id else None
@@ -128,15 +146,14 @@ def top_k(
         columns = [*askers.columns, best.ids[found], best.scores[found]]
         return pa.table(columns, ["serial", "query_id", "vec_id", "score"])
 
-    def tiled(side: DataFrame, first: Column, copies: int, step: int):
+    def tiled(side: DataFrame, first: Column, copies: int, step: int) -> GroupedData:
         """The tiles, numbered ``block * shards + shard``, are dealt to the tasks in turn."""
         tiles = F.sequence(first, first + (copies - 1) * step, F.lit(step))
-        tasks = min(blocks * shards, _MAX_TASKS)
         copied = side.withColumn("tile", F.explode(tiles))
         copied = copied.withColumn("task", (F.col("tile") % tasks).cast("int"))
         return copied.repartitionById(tasks, F.col("task")).groupBy("task", "tile")
 
-    query_tiles = tiled(asked, F.pmod(F.xxhash64("serial"), blocks) * shards, shards, step=1)
+    query_tiles = tiled(asked, F.col("block") * shards, shards, step=1)
     file_tiles = tiled(index.files, F.col("turn") % shards, blocks, step=shards)
     leaders = query_tiles.cogroup(file_tiles).applyInArrow(
         search, "serial long, query_id long, vec_id long, score long"

@@ -53,7 +53,7 @@ def test_the_search_matches_brute_force_in_tiles_of_any_size(spark, k, skip_own_
     rows = odd_vectors(300, 8)
     queries = [*rows[:12], *rows[300:], (7000, [0.25] * 12)]
     index = build_index(with_clashes(embeddings(spark, rows)))
-    sizes = {"block_components": components, "shard_components": components}
+    sizes = {"block_components": 2 * components, "shard_components": components}
     found = top_k(
         index, with_clashes(embeddings(spark, queries)), k=k, skip_own_id=skip_own_id, **sizes
     )
