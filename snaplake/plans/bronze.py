@@ -68,9 +68,8 @@ def land_pages(
         landed = pagination.walked_pages(walks, answers)
     landed = staged(landed)
 
-    dates = [as_date(extract_date)] if extract_date else distinct_dates(meta, "extract_date")
     bronze, replaced = BronzeTable(meta.sparkSession, destination), landed.select(*EXTRACT)
-    if not set(dates).isdisjoint(bronze.dates()):
+    if dates := _stored_dates(bronze, meta):
         replaced = staged(_not_set_back(walks, landed, bronze.manifest(dates)))
         landed = staged(lookup_join(landed, replaced, EXTRACT))
     _replace_extracts(bronze, dates, replaced, landed, responses, unlisted)
@@ -96,8 +95,8 @@ def publish_complete_extracts(
     meta, responses = _of_date(meta, extract_date), _of_date(responses, extract_date)
     outcomes, pages = _complete_extracts(meta, responses, collection)
     published = outcomes.where(F.col("outcome") == "published").select(*EXTRACT)
-    dates = distinct_dates(published, "extract_date")
     bronze = BronzeTable(meta.sparkSession, destination)
+    dates = _stored_dates(bronze, published)
     _replace_extracts(bronze, dates, published, pages, responses, unlisted)
 
     sizes = pages.groupBy(*EXTRACT).agg(F.sum("record_count").alias("records_landed"))
@@ -125,10 +124,10 @@ def repair_extracts(
     meta, responses = _of_date(meta, extract_date), _of_date(responses, extract_date)
     bronze = BronzeTable(meta.sparkSession, destination)
     _, pages = _complete_extracts(meta, responses, collection)
-    gains = _pages_gained(pages, bronze.manifest(distinct_dates(pages, "extract_date")))
+    gains = _pages_gained(pages, bronze.manifest(_stored_dates(bronze, pages)))
     repaired = staged(gains.where(F.col("pages_gained") > 0))
     pages = staged(lookup_join(pages, repaired.select(*EXTRACT), EXTRACT))
-    dates = distinct_dates(repaired, "extract_date")
+    dates = _stored_dates(bronze, repaired)
     _replace_extracts(bronze, dates, repaired.select(*EXTRACT), pages, responses, unlisted)
     return repaired
 
@@ -186,6 +185,12 @@ def _complete_extracts(
     return outcomes, staged(pagination.walked_pages(outcomes, answers))
 
 
+def _stored_dates(bronze: BronzeTable, rows: DataFrame) -> list[date]:
+    """The extract dates of ``rows`` that Bronze already has."""
+    stored = set(bronze.dates())
+    return sorted(stored and stored.intersection(distinct_dates(rows, "extract_date")))
+
+
 def _pages_gained(pages: DataFrame, stored: DataFrame) -> DataFrame:
     signed = pages.select(*EXTRACT, F.lit(1).alias("n")).union(stored.select(*EXTRACT, F.lit(-1)))
     return signed.groupBy(*EXTRACT).agg(F.sum("n").alias("pages_gained"))
@@ -200,15 +205,15 @@ def _not_set_back(walks: DataFrame, landed: DataFrame, stored: DataFrame) -> Dat
 
 def _replace_extracts(
     bronze: BronzeTable,
-    dates: list[date],
+    stored: list[date],
     extracts: DataFrame,
     pages: DataFrame,
     responses: DataFrame,
     unlisted: Unlisted,
 ) -> None:
-    """Make ``pages`` the pages of these ``extracts``, leaving the dates' other feeds alone."""
+    """Make ``pages`` the pages of these ``extracts``, leaving ``stored`` dates' other feeds."""
     bodies = responses.where(F.col("status") == HTTP_OK).select(*REQUEST, "body")
-    stored, leaving = sorted(set(dates).intersection(bronze.dates())), {}
+    leaving = {}
     for day in stored if unlisted != "keep" else []:
         leaving[day] = bronze.unlisted(day)
         if leaving[day] and unlisted != "replace":
