@@ -6,6 +6,8 @@ and the URLs' keys are sorted together and swept; the rule on top of the stack o
 is the longest that fits. A URL is keyed under its host and under the domains above it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ def judge_urls(
     address = F.struct(ascii_lower(host).alias("host"), path.alias("path"))
 
     with staging(pages.sparkSession) as stage:
-        boundaries = stage(_boundaries(rules))
+        boundaries = stage(_boundaries(rules, stage))
         depths = [row["labels"] for row in boundaries.select("labels").distinct().collect()]
         probes = _probes(pages.select(address.alias("key")).distinct(), depths)
         fits = _sweep(boundaries.drop("labels"), stage(probes), stage)
@@ -69,11 +71,12 @@ def _point(reversed_labels: Column, path: Column) -> Column:
     return F.concat(domain, F.lit(_END_OF_HOST), path.cast("binary"))
 
 
-def _boundaries(rules: DataFrame) -> DataFrame:
+def _boundaries(rules: DataFrame, stage: Stage) -> DataFrame:
     """Each ``point`` at which the stack of open rules changes, with its ``top`` from there on.
 
     A running count of pushes and pops gives the stack's height. What a pop uncovers is the rule
-    that was last pushed at the new height.
+    that was last pushed at the new height. The stack is empty between two hosts, so all rules are
+    swept together, and those of one host may fill any number of tasks.
     """
     host, path = F.col("host"), F.col("path")
     given = rules.select(
@@ -91,14 +94,12 @@ def _boundaries(rules: DataFrame) -> DataFrame:
         F.struct(start.alias("point"), F.lit(1).alias("step")),
         F.struct(F.concat(start, F.lit(_AFTER_ALL)).alias("point"), F.lit(-1).alias("step")),
     )
-    events = distinct.select("host", rule.alias("rule"), F.inline(ends))
-    height = F.sum("step").over(Window.partitionBy("host").orderBy("point"))
-    pushed = F.last(F.when(F.col("step") == 1, F.col("rule")), ignorenulls=True)
-    return events.withColumn("height", height).select(
-        "point",
-        F.size(_reversed_labels(host)).alias("labels"),
-        pushed.over(Window.partitionBy("host", "height").orderBy("point")).alias("top"),
-    )
+    labels = F.size(_reversed_labels(host))
+    events = distinct.select(labels.alias("labels"), rule.alias("rule"), F.inline(ends))
+    events = _running(events.withColumn("height", F.col("step")), F.sum, "height", ["point"], stage)
+    push = F.when(F.col("step") == 1, F.struct("height", "point", "rule"))
+    events = _running(events.withColumn("push", push), F.max, "push", ["height", "point"], stage)
+    return events.select("point", "labels", F.col("push.rule").alias("top"))
 
 
 def _probes(addresses: DataFrame, depths: list[int]) -> DataFrame:
@@ -111,24 +112,30 @@ def _probes(addresses: DataFrame, depths: list[int]) -> DataFrame:
 
 
 def _sweep(boundaries: DataFrame, probes: DataFrame, stage: Stage) -> DataFrame:
-    """The ``top`` rule at each probe that lies in an interval.
-
-    The sorted points are cut into ranges of like size, however many fall under one domain. Each
-    range is swept on its own, starting from the last boundary of the ranges before it.
-    """
+    """The ``top`` rule at each probe that lies in an interval: that of the last boundary so far."""
     marks = boundaries.select("point", F.struct("point", "top").alias("mark"))
     points = marks.unionByName(probes, allowMissingColumns=True)
-    ranged = points.repartitionByRange("point", "key").withColumn("range", F.spark_partition_id())
-    ranged = stage(ranged)
+    swept = _running(points, F.max, "mark", ["point", "key"], stage)
+    return swept.select("key", "mark.top").dropna()
+
 
+def _running(
+    rows: DataFrame, total: Callable[[str], Column], value: str, order: list[str], stage: Stage
+) -> DataFrame:
+    """Replace ``value`` by its ``total``, a sum or a maximum, over all rows so far in ``order``.
+
+    The sorted rows are cut into ranges of like size, however many fall under one domain. Each
+    range is stored as a file and swept by a task, which starts from the total of those before it.
+    """
+    ranged = stage(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
     earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    lasts = ranged.groupBy("range").agg(F.max("mark").alias("mark"))
-    carried = lasts.select("range", F.max("mark").over(earlier).alias("mark"))
-    so_far = Window.partitionBy("range").orderBy("point", "key")
-    current = F.last("mark", ignorenulls=True).over(
-        so_far.rowsBetween(Window.unboundedPreceding, 0)
-    )
-    swept = ranged.unionByName(carried, allowMissingColumns=True).select(
-        "key", current["top"].alias("top")
+    totals = ranged.groupBy("range").agg(total(value).alias(value))
+    carried = totals.select("range", total(value).over(earlier).alias(value))
+    so_far = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        ranged.unionByName(carried, allowMissingColumns=True)
+        .repartitionById(len(ranged.inputFiles()) or 1, F.col("range"))
+        .withColumn(value, total(value).over(so_far))
+        .dropna(subset=order[0])
+        .drop("range")
     )
-    return swept.dropna()

@@ -2,8 +2,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from snaplake.llm.urls import judge_urls
+from snaplake.sources import files
 from snaplake.sources.inputs import small_frame
 from tests.llm.corpus import ascii_lower, in_any_order, settings
 
@@ -82,3 +84,23 @@ def test_pages_of_one_address_stay_spread_over_their_tasks(spark):
         judged = judge_urls(pages, small_frame(spark, [("block", "org", "/")], RULES))
         tasks = judged.selectExpr("verdict", "spark_partition_id()").distinct().collect()
     assert sorted(verdict for verdict, _ in tasks) == ["allow"] * 6 + ["block"]
+
+
+def test_the_nested_rules_of_one_host_are_swept_by_many_tasks(spark, monkeypatch):
+    shares, copied = [], files._copied
+
+    def noting_largest_task(df, folder):
+        copy = copied(df, folder)
+        sizes = [size for _, size in copy.groupBy(F.col("_metadata.file_name")).count().collect()]
+        if sum(sizes) >= len(rules):
+            shares.append(max(sizes) / sum(sizes))
+        return copy
+
+    monkeypatch.setattr(files, "_copied", noting_largest_task)
+    rules = [("block" if n % 2 else "allow", "a.org", f"/{n:b}") for n in range(1, 9000, 3)]
+    urls = [f"http://a.org/{n:b}" for n in range(0, 20_000, 67)]
+    with settings(spark, **{"adaptive.coalescePartitions.enabled": False}):
+        pages = small_frame(spark, zip(urls), "url string")
+        found = judge_urls(pages, small_frame(spark, rules, RULES)).collect()
+    assert in_any_order(found) == in_any_order(plain_verdict(url, rules) for url in urls)
+    assert max(shares) < 0.3
