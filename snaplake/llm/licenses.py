@@ -24,6 +24,9 @@ from snaplake.sources.inputs import small_frame
 
 _WORD = r"[\p{L}\p{N}]+"
 _DECISIVE = r"(?s)\[\[(.*?)\]\]"
+_FIRST_TO_LAST_DECISIVE = r"(?s)\[\[(.*)\]\]"
+# How much longer than in its template that stretch may be in a text.
+_MAX_STRETCH = 1.5
 # Tables of shingles and of bands are broadcast up to this size, and shuffled beyond it.
 _MAX_BROADCAST_BYTES = 2**25
 # A window is this many strides long, and a template takes up more than one stride, two at most.
@@ -45,9 +48,11 @@ def scan_licenses(
 
     ``templates`` are any number of pairs of name and text, or a table of those two columns; case
     and punctuation are ignored. One matches if a window holds ``min_containment`` of its distinct
-    shingles, and all of those that it marks as decisive with ``[[`` and ``]]``. An occurrence up to
-    one and a half times as long as its template always lies within one window, and the number of
-    bands is chosen so that it is missed with at most ``miss_probability``.
+    shingles, and all of those that it marks as decisive with ``[[`` and ``]]``. These must follow
+    the first of them within one and a half times the template's distance, so that the name in one
+    notice and the version in another make no third licence. An occurrence up to one and a half
+    times as long as its template always lies within one window, and the number of bands is chosen
+    so that it is missed with at most ``miss_probability``.
 
     Where matches overlap, each shingle of the text goes to the most specific one: that with the
     most shingles found less those missing. A match counts if it keeps a decisive shingle or half
@@ -72,7 +77,8 @@ def scan_licenses(
         windows = stage(_windows(shingles, known, min_containment, stage))
         distinct = windows.select("stride", "shingles").distinct()
         matches = stage(_matches(distinct, known, bands, rows_per_band, min_containment))
-        winners = _most_specific(windows.join(matches, ["stride", "shingles"]))
+        placed = windows.join(matches, ["stride", "shingles"])
+        winners = _most_specific(placed.where(_decisive_lie_together()))
         best = winners.groupBy("key", "license").agg(F.max("containment").alias("containment"))
         listed = F.array_sort(F.collect_list(F.struct("license", "containment")))
         found = staged(best.groupBy("key").agg(listed.alias("matches")))
@@ -103,14 +109,23 @@ def _shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _template_shingles(templates: DataFrame, shingle_words: int) -> DataFrame:
-    """Per template its ``license``, distinct and ``decisive`` shingles, and windows' ``stride``."""
+    """Per template its ``license``, distinct and ``decisive`` shingles, and windows' ``stride``.
+
+    ``lead`` has the first decisive shingle, and how far behind it the others may lie in a text.
+    """
+    stretch = words_of(F.regexp_extract(F.lower("text"), _FIRST_TO_LAST_DECISIVE, 1), _WORD)
+    lead = F.struct(
+        F.array_join(F.slice(stretch, 1, shingle_words), " ").alias("shingle"),
+        (F.ceil(F.size(stretch) * _MAX_STRETCH) - shingle_words).alias("reach"),
+    )
+    templates = templates.withColumn("key", F.col("key").withField("lead", lead))
     phrases = F.explode(F.regexp_extract_all("text", F.lit(_DECISIVE)))
     marked = _shingles(templates.withColumn("text", phrases), shingle_words)
     below_length = F.greatest(F.ceil(F.log2(F.count("shingle"))) - 1, F.lit(0)).cast("int")
     return (
         _shingles(templates, shingle_words)
         .unionByName(marked.withColumnRenamed("shingle", "marked"), allowMissingColumns=True)
-        .groupBy(F.col("key.n").alias("template"), F.col("key.name").alias("license"))
+        .groupBy(F.col("key.n").alias("template"), F.col("key.name").alias("license"), "key.lead")
         .agg(
             F.collect_set("shingle").alias("shingles"),
             F.collect_set("marked").alias("decisive"),
@@ -183,6 +198,18 @@ def _matches(
     )
 
 
+def _decisive_lie_together() -> Column:
+    """Whether all ``decisive`` shingles closely follow some occurrence of the ``lead``."""
+
+    def leads_all(first: Column) -> Column:
+        start, end = first["position"], first["position"] + F.col("lead.reach")
+        near = F.filter("placed", lambda it: it["position"].between(start, end))
+        missing = F.array_except("decisive", near["shingle"])
+        return (first["shingle"] == F.col("lead.shingle")) & (F.size(missing) == 0)
+
+    return (F.size("decisive") == 0) | F.exists("placed", leads_all)
+
+
 def _most_specific(matches: DataFrame) -> DataFrame:
     """The matches that no better ones explain away, found shingle by shingle and not by pairs."""
     match = ["key", "template", "window", "license", "containment"]

@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import permutations
 
 import pytest
 
@@ -71,6 +72,15 @@ def test_relatives_versions_and_tags_are_told_apart(spark):
     assert {row.text: row.licenses for row in found} == cases
 
 
+@pytest.mark.parametrize("ending", [r"later version\.", r"with this \w+\.", r"version [\d.]+\]\]"])
+def test_two_notices_side_by_side_name_no_third_licence(spark, ending):
+    family = [it for it in COMMON_NOTICES if "GPL" in it[0] and re.search(f"{ending}$", it[1])]
+    cases = {f"{a[1]} {b[1]}": sorted([a[0], b[0]]) for a, b in permutations(family, 2)}
+    assert len(cases) == 30
+    found = scan_licenses(texts(spark, list(enumerate(cases)))).collect()
+    assert {row.text: row.licenses for row in found} == cases
+
+
 def test_edited_full_notices_have_the_containment_that_brute_force_gives(spark):
     chance, rows = random.Random(1), []
     names = ["AGPL-3.0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "ISC", "LGPL-2.1"]
