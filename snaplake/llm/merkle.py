@@ -24,7 +24,7 @@ from snaplake.functions.columns import named
 from snaplake.llm.frames import unused_name, with_derived, with_results
 from snaplake.operators.ranking import top_per_group, with_position
 from snaplake.operators.skew import lookup_join
-from snaplake.sources.files import Stage, staged, staging
+from snaplake.sources.files import Stage, scratch_scope, staged, staging
 
 # From the leaf upwards, each level's sibling, empty if there is none, and on which side it stands.
 _WITNESS = pa.list_(pa.struct({"sibling": pa.binary(), "is_left": pa.bool_()}))
@@ -48,50 +48,33 @@ def build_manifest(
     Null ids and the null group come first. Rows that share an id are ordered by leaf, and repeated
     rows are each a leaf. Other columns play no part, whatever their names. No rows give no rows.
     """
-    if block_bits < 1:
-        raise ValueError(f"block_bits must be positive, not {block_bits}")
-    with staging(rows.sparkSession) as stage:
-        identity = named(id_col).alias("id"), named(group_col).alias("group")
-        leaves = stage(rows.select(*identity, F.unhex(leaf_digest(columns)).alias("digest")))
-        leaves = with_position(leaves, ["group", "id", "digest"])
-        leaves = leaves.withColumn("name", _encoded(F.col("group")))
-        # A group's tree goes by the position of its first leaf, which also orders the subroots.
-        trees = stage(leaves.groupBy("name").agg(F.min("position").alias("tree")))
-        nodes = lookup_join(leaves, trees, ["name"]).select(
-            "id", "group", "digest", "tree", (F.col("position") - F.col("tree")).alias("index")
-        )
+    return _manifest_of(_leaves(rows, columns, id_col, group_col), block_bits)
 
-        def is_root(top: DataFrame) -> DataFrame:
-            nothing = F.array().cast(from_arrow_type(_WITNESS)).alias("witness")
-            return top.select("tree", "index", nothing, F.col("digest").alias("root"))
 
-        def under_root(subroots: DataFrame) -> DataFrame:
-            ordered = with_position(subroots, ["tree"]).select(
-                F.col("tree").alias("subtree"),
-                "digest",
-                F.lit(0).alias("tree"),
-                (F.col("position") - 1).alias("index"),
-            )
-            return _witnessed(ordered, trees.count(), block_bits, stage, is_root).select(
-                F.col("subtree").alias("tree"),
-                F.lit(0).alias("index"),
-                "witness",
-                F.col("digest").alias("subroot"),
-                "root",
-            )
+def extend_manifest(
+    manifest: DataFrame,
+    rows: DataFrame,
+    columns: Sequence[str],
+    *,
+    trusted_root: str | None = None,
+    id_col: str = "doc_id",
+    group_col: str = "lang",
+    block_bits: int = 10,
+) -> DataFrame:
+    """The manifest that :func:`build_manifest` would give for the listed rows and these together.
 
-        manifest = _witnessed(nodes, leaves.count(), block_bits, stage, under_root)
-        return staged(
-            manifest.select(
-                "id",
-                "group",
-                F.col("index").alias("position"),
-                _as_text(F.col("digest")).alias("leaf"),
-                _as_text(F.col("subroot")).alias("subroot"),
-                _as_text(F.col("root")).alias("root"),
-                "witness",
-            )
-        )
+    Only the new ``rows`` are read and hashed; the others are known by their leaves. New rows may
+    have any id and group, and one that is listed already becomes a second leaf.
+
+    Given a ``trusted_root``, the listed leaves must give that root, or ``ValueError`` is raised.
+    The new root then vouches for no leaf that was changed, added or lost since.
+    """
+    listed = manifest.select("id", "group", F.unhex("leaf").alias("digest"))
+    if trusted_root is not None:
+        with scratch_scope():
+            if _manifest_of(listed, block_bits).select("root").first() != (trusted_root,):
+                raise ValueError(f"The manifest's leaves do not give the root {trusted_root}")
+    return _manifest_of(listed.union(_leaves(rows, columns, id_col, group_col)), block_bits)
 
 
 def verify_rows(
@@ -197,6 +180,56 @@ class Accumulator:
         self._open.append(right)
 
 
+def _leaves(rows: DataFrame, columns: Sequence[str], id_col: str, group_col: str) -> DataFrame:
+    identity = named(id_col).alias("id"), named(group_col).alias("group")
+    return rows.select(*identity, F.unhex(leaf_digest(columns)).alias("digest"))
+
+
+def _manifest_of(leaves: DataFrame, block_bits: int) -> DataFrame:
+    if block_bits < 1:
+        raise ValueError(f"block_bits must be positive, not {block_bits}")
+    with staging(leaves.sparkSession) as stage:
+        leaves = with_position(stage(leaves), ["group", "id", "digest"])
+        leaves = leaves.withColumn("name", _encoded(F.col("group")))
+        # A group's tree goes by the position of its first leaf, which also orders the subroots.
+        trees = stage(leaves.groupBy("name").agg(F.min("position").alias("tree")))
+        nodes = lookup_join(leaves, trees, ["name"]).select(
+            "id", "group", "digest", "tree", (F.col("position") - F.col("tree")).alias("index")
+        )
+
+        def is_root(top: DataFrame) -> DataFrame:
+            nothing = F.array().cast(from_arrow_type(_WITNESS)).alias("witness")
+            return top.select("tree", "index", nothing, F.col("digest").alias("root"))
+
+        def under_root(subroots: DataFrame) -> DataFrame:
+            ordered = with_position(subroots, ["tree"]).select(
+                F.col("tree").alias("subtree"),
+                "digest",
+                F.lit(0).alias("tree"),
+                (F.col("position") - 1).alias("index"),
+            )
+            return _witnessed(ordered, trees.count(), block_bits, stage, is_root).select(
+                F.col("subtree").alias("tree"),
+                F.lit(0).alias("index"),
+                "witness",
+                F.col("digest").alias("subroot"),
+                "root",
+            )
+
+        manifest = _witnessed(nodes, leaves.count(), block_bits, stage, under_root)
+        return staged(
+            manifest.select(
+                "id",
+                "group",
+                F.col("index").alias("position"),
+                _as_text(F.col("digest")).alias("leaf"),
+                _as_text(F.col("subroot")).alias("subroot"),
+                _as_text(F.col("root")).alias("root"),
+                "witness",
+            )
+        )
+
+
 def _witnessed(
     nodes: DataFrame,
     most_nodes: int,

@@ -94,6 +94,25 @@ def test_changed_unlisted_and_forged_rows_are_not_verified(spark):
     assert verdicts.where("verified").isEmpty()
 
 
+def test_a_stored_manifest_is_extended_without_the_rows_that_it_lists(spark, root):
+    old = documents(spark, [*odd_texts(), *((n, f"text {n}") for n in range(0, 22, 2))])
+    rows = [(n, "new", lang, None, n) for n in (None, 3, 99) for lang in (None, "en", "zz")]
+    new = small_frame(spark, rows, DOCUMENTS).union(old.where("doc_id = 4"))
+    merkle.build_manifest(old, COLUMNS).write.parquet(f"{root}/manifest")
+    stored = spark.read.parquet(f"{root}/manifest")
+    grown = merkle.extend_manifest(stored, new, COLUMNS, trusted_root=stored.first().root)
+    assert listed(grown) == in_any_order(plain_manifest(old.union(new).toArrow().to_pylist()))
+
+
+@pytest.mark.parametrize("kept", ["id != 3", "false"])
+def test_a_manifest_that_lost_leaves_is_not_extended_under_its_root(spark, kept):
+    docs = documents(spark, [(n, f"text {n}") for n in range(5)])
+    manifest = merkle.build_manifest(docs, COLUMNS)
+    root = manifest.first().root
+    with pytest.raises(ValueError, match="do not give the root"):
+        merkle.extend_manifest(manifest.where(kept), docs, COLUMNS, trusted_root=root)
+
+
 def test_no_rows_and_clashing_columns(spark):
     def verified(docs):
         return merkle.verify_rows(docs, merkle.build_manifest(docs, COLUMNS), COLUMNS)
