@@ -6,18 +6,20 @@ shuffled, and equal vectors, however many, burden no single task.
 """
 
 import hashlib
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake.functions.columns import named
 from snaplake.llm.dual_tree import Assignment, NearestEntries, squared_lengths
 from snaplake.llm.frames import with_derived
 from snaplake.llm.vectors import common_width, integer_matrix, is_usable, usable_vectors
+from snaplake.sources import files
 
 # A code has one byte a part. This also bounds what is collected and broadcast, to as many vectors.
 MAX_ENTRIES = 256
@@ -43,6 +45,24 @@ class Codebooks:
         """The integer vector that each row of entry indexes stands for."""
         return self.entries[np.arange(len(self.entries)), codes].reshape(len(codes), self.width)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new JSON file, without which stored codes could not be decoded later."""
+        shape, components = self.entries.shape, self.entries.ravel().tolist()
+        stored = {"scale": self.scale, "shape": shape, "sha256": self.digest()}
+        files.write_text(spark, path, json.dumps(stored | {"components": components}))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Codebooks":
+        """Read what :meth:`save` wrote. Components that have changed since raise ``ValueError``."""
+        if (text := files.read_text(spark, path)) is None:
+            raise FileNotFoundError(path)
+        stored = json.loads(text)
+        entries = np.array(stored["components"], np.int64).reshape(stored["shape"])
+        codebooks = cls(entries, stored["scale"])
+        if codebooks.digest() != stored["sha256"]:
+            raise ValueError(f"The codebooks in {path} differ from their digest")
+        return codebooks
+
 
 def train_codebooks(
     rows: DataFrame,

@@ -15,7 +15,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -44,12 +44,22 @@ _FILES = pa.schema(
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``files`` has an approximation file per row, and can be stored like any other table."""
+    """``files`` has an approximation file per row. Each has cells of its own, and stands alone."""
 
     files: DataFrame
     width: int
     scale: float
 
+    def save(self, path: str) -> None:
+        """Write a new Parquet table, whose schema also tells the width and the scale."""
+        settings = {"width": self.width, "scale": self.scale}
+        self.files.withMetadata("vectors", settings).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "VectorIndex":
+        files = spark.read.parquet(path)
+        return cls(files, **files.schema["vectors"].metadata)
+
 
 def build_index(
     rows: DataFrame,
@@ -67,24 +77,28 @@ def build_index(
     out. Shorter vectors are filled up with zeros, and repeated rows are each indexed. Other columns
     play no part, and no rows give an empty index.
     """
-    if not 1 <= bits <= 8:
-        raise ValueError(f"bits must lie between 1 and 8, not {bits}")
     vectors = _identified(rows, id_col, vector_col)
     width = common_width(vectors)
-    file_rows = max(1, _COMPONENTS_PER_FILE // width)
+    return VectorIndex(_files_of(vectors, width, scale, bits), width, scale)
 
-    def approximate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turns = count(TaskContext.get().partitionId())
-        for batch in batches:
-            for start in range(0, len(batch), file_rows):
-                some = batch.slice(start, file_rows)
-                matrix = integer_matrix(some["vector"], width, scale)
-                file = approximated(some["id"].to_numpy(), matrix, bits)
-                row = {"turn": next(turns), "rows": len(some), **file._asdict()}
-                yield pa.RecordBatch.from_pylist([row], _FILES)
 
-    files = vectors.mapInArrow(approximate, from_arrow_schema(_FILES))
-    return VectorIndex(staged(files), width, scale)
+def extend_index(
+    index: VectorIndex,
+    rows: DataFrame,
+    *,
+    bits: int = 5,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+) -> VectorIndex:
+    """The index with files for further ``rows``, which are treated as in :func:`build_index`.
+
+    No earlier file changes, and searches stay exact however unlike the new vectors are. One that is
+    longer than the index's ``width`` is an error, unless the index is empty.
+    """
+    vectors = _identified(rows, id_col, vector_col)
+    width = common_width(vectors) if index.files.isEmpty() else index.width
+    files = index.files.union(_files_of(vectors, width, index.scale, bits))
+    return VectorIndex(files, width, index.scale)
 
 
 def top_k(
@@ -130,6 +144,24 @@ def top_k(
     return reduce(DataFrame.union, found)
 
 
+def _files_of(vectors: DataFrame, width: int, scale: float, bits: int) -> DataFrame:
+    if not 1 <= bits <= 8:
+        raise ValueError(f"bits must lie between 1 and 8, not {bits}")
+    file_rows = max(1, _COMPONENTS_PER_FILE // width)
+
+    def approximate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turns = count(TaskContext.get().partitionId())
+        for batch in batches:
+            for start in range(0, len(batch), file_rows):
+                some = batch.slice(start, file_rows)
+                matrix = integer_matrix(some["vector"], width, scale)
+                file = approximated(some["id"].to_numpy(), matrix, bits)
+                row = {"turn": next(turns), "rows": len(some), **file._asdict()}
+                yield pa.RecordBatch.from_pylist([row], _FILES)
+
+    return staged(vectors.mapInArrow(approximate, from_arrow_schema(_FILES)))
+
+
 def _ranked(
     index: VectorIndex, asked: DataFrame, blocks: int, shards: int, k: int, skip_own_id: bool
 ) -> DataFrame:

@@ -1,8 +1,10 @@
+from pathlib import Path
+
 import numpy as np
 import pytest
 
 from snaplake.llm.dual_tree import NearestEntries
-from snaplake.llm.vector_codes import decode_vectors, encode_vectors, train_codebooks
+from snaplake.llm.vector_codes import Codebooks, decode_vectors, encode_vectors, train_codebooks
 from tests.llm.corpus import in_any_order
 from tests.llm.embeddings import embeddings, odd_vectors, plain_integers, with_clashes
 
@@ -81,6 +83,19 @@ def test_without_usable_vectors_there_are_no_codes(spark, rows):
     assert [tuple(row) for row in coded.collect()] == [(*row, None, None, None) for row in rows]
 
 
+@pytest.mark.parametrize("rows", [[], odd_vectors(30, 4)])
+def test_codebooks_are_read_back_as_saved_or_not_at_all(spark, root, rows):
+    codebooks = train_codebooks(embeddings(spark, rows), parts=2, rounds=1, scale=0.1 * 3)
+    codebooks.save(spark, f"{root}/codebooks.json")
+    loaded = Codebooks.load(spark, f"{root}/codebooks.json")
+    assert np.array_equal(loaded.entries, codebooks.entries) and loaded.scale == codebooks.scale
+
+    stored = Path(root, "codebooks.json").read_text()
+    Path(root, "edited.json").write_text(stored.replace(codebooks.digest(), "0" * 64))
+    with pytest.raises(ValueError, match="differ from their digest"):
+        Codebooks.load(spark, f"{root}/edited.json")
+
+
 def test_a_vector_that_would_overflow_is_refused(spark):
     with pytest.raises(OverflowError, match="too long for 64-bit"):
         train_codebooks(embeddings(spark, [(1, [1e30] * 4)]))

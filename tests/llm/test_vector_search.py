@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from snaplake.llm.approximation_file import NO_SCORE, Search, approximated
-from snaplake.llm.vector_search import build_index, top_k
+from snaplake.llm.vector_search import VectorIndex, build_index, extend_index, top_k
 from tests.llm.corpus import in_any_order
 from tests.llm.embeddings import embeddings, odd_vectors, plain_integers, with_clashes
 
@@ -60,6 +60,16 @@ def test_the_search_matches_brute_force_in_tiles_of_any_size(spark, k, skip_own_
     assert in_any_order(found.collect()) == plain_search(rows, queries, k, skip_own_id)
 
 
+@pytest.mark.parametrize("stored_rows", [0, 60])
+def test_a_stored_index_stays_exact_when_unlike_vectors_are_added(spark, root, stored_rows):
+    rows = [*odd_vectors(100, 8), (8000, [-900.0] * 8), (8001, [900.0] * 3)]
+    build_index(embeddings(spark, rows[:stored_rows])).save(f"{root}/index")
+    stored = VectorIndex.load(spark, f"{root}/index")
+    extend_index(stored, embeddings(spark, rows[stored_rows:]), bits=2).save(f"{root}/grown")
+    found = top_k(VectorIndex.load(spark, f"{root}/grown"), embeddings(spark, rows[::5]), k=7)
+    assert in_any_order(found.collect()) == plain_search(rows, rows[::5], 7, skip_own_id=True)
+
+
 def test_no_queries_no_index_and_no_other_row_give_nothing(spark):
     one, none = embeddings(spark, [(1, [0.5])]), embeddings(spark, [])
     for rows, queries in ((one, none), (none, one), (one, one)):
