@@ -19,6 +19,7 @@ from snaplake.plans.gold import silver_to_gold
 from snaplake.plans.refresh import Lake, Refresh
 from snaplake.plans.silver import CorruptLinesError, bronze_to_silver
 from snaplake.queries.catalog import all_queries
+from snaplake.sources.commits import ConflictError
 from snaplake.sources.dated import DatedTable
 from snaplake.sources.http import FetchPolicy, HttpSession
 from snaplake.sources.inputs import small_frame
@@ -32,7 +33,11 @@ LANDING = {
     "repair": bronze.repair_extracts,
 }
 REJECTIONS = (
-    MissingColumnsError, CorruptLinesError, UnreadableExtractError, bronze.UnlistedLinesError
+    MissingColumnsError,
+    CorruptLinesError,
+    UnreadableExtractError,
+    bronze.UnlistedLinesError,
+    ConflictError,
 )
 
 

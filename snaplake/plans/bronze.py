@@ -20,7 +20,7 @@ from snaplake.operators.pagination import CONTENT_FACTS, EXTRACT, HTTP_OK, PAGE,
 from snaplake.operators.records import with_page
 from snaplake.operators.skew import lookup_join
 from snaplake.operators.snapshots import at_date, distinct_dates
-from snaplake.sources.dated import DatedTable
+from snaplake.sources.dated import DatedTable, Listing
 from snaplake.sources.files import staged
 from snaplake.sources.raw import BronzeTable
 
@@ -185,10 +185,11 @@ def _complete_extracts(
     return outcomes, staged(pagination.walked_pages(outcomes, answers))
 
 
-def _stored_dates(bronze: BronzeTable, rows: DataFrame) -> list[date]:
-    """The extract dates of ``rows`` that Bronze already has."""
-    stored = set(bronze.dates())
-    return sorted(stored and stored.intersection(distinct_dates(rows, "extract_date")))
+def _stored_dates(bronze: BronzeTable, rows: DataFrame) -> Listing:
+    """The extract dates of ``rows`` that Bronze already has, with what they hold."""
+    if not (stored := set(bronze.dates())):
+        return {}
+    return bronze.listing(sorted(stored.intersection(distinct_dates(rows, "extract_date"))))
 
 
 def _pages_gained(pages: DataFrame, stored: DataFrame) -> DataFrame:
@@ -205,7 +206,7 @@ def _not_set_back(walks: DataFrame, landed: DataFrame, stored: DataFrame) -> Dat
 
 def _replace_extracts(
     bronze: BronzeTable,
-    stored: list[date],
+    stored: Listing,
     extracts: DataFrame,
     pages: DataFrame,
     responses: DataFrame,
@@ -231,7 +232,7 @@ def _replace_extracts(
         pages = pages.unionByName(others.select(pages.columns))
         bodies = bodies.union(others.select(*REQUEST, "line"))
         leaving[day] = leaving.get(day, []) + names
-    bronze.land(pages, bodies, leaving)
+    bronze.land(pages, bodies, leaving, based_on=stored)
 
 
 def _of_date(log: DataFrame, extract_date: date | str | None) -> DataFrame:

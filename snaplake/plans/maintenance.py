@@ -34,8 +34,12 @@ def compact(
     A date that is like that already is left alone. Rows are numbered by their file and their
     place in it, which needs no sort. Equal runs of numbers then go to separate tasks, so a large
     date is written in parallel.
+
+    Other jobs may go on writing. If one changes a date that is being compacted, it is the
+    compaction that fails, and no row is lost.
     """
-    table.recover()
+    dates = None if dates is None else list(dates)
+    table.settle(*(table.dates() if dates is None else dates))
     day = table.date_column
     fewest = ceil_div(F.sum("rows"), max_rows)
     is_due = (F.count("*") > fewest) | (F.max("rows") > max_rows)
@@ -44,6 +48,7 @@ def compact(
     if not due:
         return
 
+    seen = table.listing(due)
     rows = table.read_as_stored(due)
     earlier = Window.partitionBy(day).orderBy("_file")
     first_number = F.sum("rows").over(earlier) - F.col("rows")
@@ -52,7 +57,7 @@ def compact(
     target = floor_div(F.col("_offset") + F.col("_row"), max_rows)
     numbered = rows.withColumns(origin).join(files.staged(offsets), [day, "_file"])
     packed = numbered.repartition(day, target).drop("_file", "_row", "_offset")
-    table.replace(packed, due, maxRecordsPerFile=max_rows)
+    table.replace(packed, due, based_on=seen, maxRecordsPerFile=max_rows)
 
 
 def apply_retention(table: DatedTable, archive: str, recent_days: int = 7) -> DataFrame:
@@ -98,10 +103,10 @@ def rerun_differences(table: DatedTable) -> DataFrame:
 def roll_back(table: DatedTable, day: date | str) -> None:
     """Undo the last replacement of a Silver or Gold date. Rolling back again undoes that."""
     table.settle(day)
-    earlier = table.earlier_version(day)
+    seen, earlier = table.listing([day]), table.earlier_version(day)
     if earlier is None:
         raise FileNotFoundError(f"No earlier version of {table.folder(day)} is kept")
-    table.replace(earlier.read_as_stored([day]), [day])
+    table.replace(earlier.read_as_stored([day]), [day], based_on=seen)
 
 
 @dataclass(frozen=True)

@@ -20,6 +20,8 @@ from snaplake.sources.commits import Write
 from snaplake.sources.inputs import empty_frame
 
 Dates = Iterable[date | str]
+# The names in some dates' folders, by which a later write can tell whether they have changed.
+Listing = dict[date, set[str]]
 
 
 @dataclasses.dataclass(frozen=True)
@@ -28,7 +30,7 @@ class DatedTable:
 
     With a ``schema`` (the date column is implied), reads skip inference and a table without
     folders reads as empty. Tables that must change together name a folder above them all as their
-    ``commit_root``. A date must have one writer at a time.
+    ``commit_root``.
     """
 
     spark: SparkSession
@@ -49,6 +51,14 @@ class DatedTable:
         """The path of each name in one date's folder."""
         return commits.contents(self.spark, self.folder(day), self._unfinished())
 
+    def listing(self, dates: Dates) -> Listing:
+        """What these dates hold now. Take it before reading the rows that a write is based on."""
+        writes = self._unfinished()
+        return {
+            day: set(commits.contents(self.spark, self.folder(day), writes))
+            for day in map(as_date, dates)
+        }
+
     def read(self, dates: Dates | None = None, *, all_columns: bool = False) -> DataFrame:
         """The whole table, or only the folders of ``dates``, so that no others are listed.
 
@@ -82,7 +92,7 @@ class DatedTable:
         """A table of the files that the last replacement took out of a date, if they are kept."""
         above, folder = self.commit_root or self.root, self.folder(day)
         for name in reversed(files.children(self.spark, f"{above}/{commits.REPLACED}")):
-            write = Write(self.spark, above, name, {})
+            write = Write(self.spark, above, name, {}, version=name)
             if files.exists(self.spark, write.old(folder)):
                 return dataclasses.replace(self, root=write.old(self.root), commit_root=None)
         return None
@@ -94,15 +104,20 @@ class DatedTable:
             for day in self._dates_under(write.new(self.root)):
                 write.swap(self.folder(day), [])
 
-    def replace(self, df: DataFrame, dates: Dates = (), **options) -> None:
+    def replace(
+        self, df: DataFrame, dates: Dates = (), *, based_on: Listing | None = None, **options
+    ) -> None:
         """Replace the dates that occur in ``df``, and empty those of ``dates`` that do not.
 
-        ``df`` may be derived from the very dates that it replaces.
+        ``df`` may be derived from the very dates that it replaces. Pass their :meth:`listing` as
+        ``based_on``, and a write to them in the meantime gives ``ConflictError`` and is not undone.
         """
         dates = list(map(as_date, dates))
         with self.writing() as write:
             self._save(df, write.new(self.root), **options)
             self.supersede(write, dates, df.schema)
+            for day, names in (based_on or {}).items():
+                write.rely_on(self.folder(day), names)
 
     def replace_date(self, df: DataFrame, day: date | str) -> None:
         """Make ``df`` the content of one date, even if it is empty."""
@@ -113,22 +128,20 @@ class DatedTable:
 
     def supersede(self, write: Write, dates: Iterable[date], schema: StructType) -> None:
         """Let the dates that ``write`` has files for replace ours; empty the other ``dates``."""
-        earlier = self._unfinished()
-        stored, written = set(self._dates(earlier)), set(self._dates_under(write.new(self.root)))
-        for day in written | stored.intersection(dates):
-            folder = self.folder(day)
+        written = set(self._dates_under(write.new(self.root)))
+        unfilled = set(dates) - written
+        for day in written | (unfilled and unfilled.intersection(self.dates())):
             if day not in written:
-                self._save_nothing(schema, write.new(folder))
-            held = commits.contents(self.spark, folder, earlier) if day in stored else []
-            write.swap(folder, held)
+                self._save_nothing(schema, write.new(self.folder(day)))
+            write.take_over(self.folder(day))
 
     def recover(self) -> None:
         """Complete the writes that were stopped. This needs the table to itself."""
         commits.recover(self.spark, self.commit_root or self.root)
 
-    def settle(self, day: date | str) -> None:
-        """As :meth:`recover`, but for one date, and needing only that date to itself."""
-        commits.complete(self.spark, self.commit_root or self.root, [self.folder(day)])
+    def settle(self, *dates: date | str) -> None:
+        """As :meth:`recover`, but for some dates, and while other writes may be running."""
+        commits.settle(self.spark, self.commit_root or self.root, list(map(self.folder, dates)))
 
     def _unfinished(self) -> list[Write]:
         return commits.unfinished(self.spark, self.commit_root or self.root)

@@ -24,7 +24,7 @@ from snaplake.functions.columns import floor_div
 from snaplake.functions.dates import as_date, date_literal
 from snaplake.sources import files
 from snaplake.sources.commits import Write
-from snaplake.sources.dated import DatedTable, Dates
+from snaplake.sources.dated import DatedTable, Dates, Listing
 from snaplake.sources.inputs import small_frame
 
 LINE_SCHEMA = StructType([StructField("line", StringType())])
@@ -145,12 +145,19 @@ class BronzeTable(DatedTable):
         return both.where(agrees.isNull()).drop("place", "line_no")
 
     def land(
-        self, pages: DataFrame, bodies: DataFrame, replaced: dict[date, Sequence[str]]
+        self,
+        pages: DataFrame,
+        bodies: DataFrame,
+        replaced: dict[date, Sequence[str]],
+        based_on: Listing,
     ) -> None:
         """Store ``pages`` (date, ``attempt`` and ``PAGE_FACTS``) in place of ``replaced`` files.
 
         ``bodies`` has the ``body`` of each page's attempt at least once, and may have others. They
         are shuffled once and written once, by tasks that give the files their final names.
+
+        Raises ``ConflictError`` if a date holds anything but what ``based_on`` says, since the
+        same feeds may have been landed there in the meantime.
         """
         sizes = dict(pages.groupBy("extract_date").agg(F.sum("body_bytes")).collect())
         largest, landing = max(sizes.values(), default=1), uuid.uuid4().hex
@@ -188,6 +195,7 @@ class BronzeTable(DatedTable):
                 files.move(self.spark, f"{manifests}/extract_date={day}", target)
             for day in sizes.keys() | replaced.keys():
                 write.swap(self.folder(day), self._with_spent_manifests(day, replaced.get(day, [])))
+                write.rely_on(self.folder(day), based_on.get(day, []))
 
     def compress(self, day: date | str) -> int:
         """Rewrite with gzip the files of a date that are not so yet; return their number.
@@ -195,6 +203,7 @@ class BronzeTable(DatedTable):
         A listed file keeps its number and the order of its lines, so its manifest stays true.
         """
         self.settle(day)
+        seen = self.contents(day)
         day, unlisted, by_landing = as_date(day), set(self.unlisted(day)), {}
         due = [name for name in self.data_files(day) if not name.endswith(".gz")]
         for name in due:
@@ -212,6 +221,7 @@ class BronzeTable(DatedTable):
                 lines = lines.sortWithinPartitions("extract_date", "place")
                 self._save_listed(lines, write, landing, compression="gzip")
             write.swap(self.folder(day), due)
+            write.rely_on(self.folder(day), seen)
         return len(due)
 
     def _placed_lines(self, day: date, names: Iterable[str]) -> DataFrame:
