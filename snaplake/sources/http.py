@@ -2,10 +2,12 @@
 
 import gzip
 import json
+import logging
 import sys
 import time
 import urllib.error
 import urllib.request
+import uuid
 import zlib
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
@@ -16,11 +18,16 @@ from typing import NamedTuple
 from urllib.parse import SplitResult, urljoin, urlsplit
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from snaplake.sources.files import scratch_folder
+
+log = logging.getLogger(__name__)
+
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -32,6 +39,7 @@ LOG_FIELDS = (
     "requested_at timestamp_ntz, logged_at timestamp_ntz"
 )
 _ROWS_PER_BATCH = 100
+_LOOK_EVERY_S = 0.25
 _WORTH_RETRYING = {None, 200, 408, 425, 429}
 _REDIRECTS = {301, 302, 303, 307, 308}
 _MAX_REDIRECTS = 10
@@ -51,7 +59,8 @@ class Answer(NamedTuple):
 class FetchPolicy:
     """How hard the API may be asked. ``requests_per_second`` is shared by all ``workers``.
 
-    A worker that is told to come back later sends nothing until then, or for ``max_pause_s``.
+    A worker that is told to come back later sends nothing until then, or for ``max_pause_s``,
+    and the others send nothing to that host.
     """
 
     requests_per_second: float = 2.0
@@ -138,12 +147,67 @@ class HttpSession:
         return response, body
 
 
+class PauseBoard:
+    """A shared folder through which workers tell each other which hosts want to be left alone.
+
+    A notice is an empty file named for its host and its end, so one listing reads them all, and a
+    worker has one notice up at a time. A worker that cannot reach the folder with Arrow's file
+    systems says so once, and goes by the answers that it gets itself.
+    """
+
+    def __init__(self, folder: str):
+        self._folder, self._opened, self._own_notice = folder, None, None
+        self._ends: dict[str, float] = {}
+        self._next_look, self._has_warned = 0.0, False
+
+    def post(self, url: str, seconds: float) -> None:
+        name = f"{_host_key(url)}-{time.time() + seconds:.3f}-{uuid.uuid4().hex}"
+
+        def put_up(file_system: FileSystem, path: str) -> None:
+            file_system.open_output_stream(f"{path}/{name}").close()
+            earlier, self._own_notice = self._own_notice, f"{path}/{name}"
+            if earlier:
+                file_system.delete_file(earlier)
+
+        self._if_reachable(put_up)
+
+    def seconds_left(self, url: str) -> float:
+        """How long the URL's host still wants to rest, as of a moment ago."""
+
+        def look(file_system: FileSystem, path: str) -> None:
+            notices = file_system.get_file_info(FileSelector(path))
+            names = [notice.base_name.split("-") for notice in notices]
+            self._ends = dict(sorted((host, float(end)) for host, end, _ in names))
+
+        if time.monotonic() >= self._next_look:
+            self._if_reachable(look)
+            self._next_look = time.monotonic() + _LOOK_EVERY_S
+        return max(0.0, self._ends.get(_host_key(url), 0.0) - time.time())
+
+    def _if_reachable(self, action: Callable[[FileSystem, str], None]) -> None:
+        try:
+            self._opened = self._opened or FileSystem.from_uri(self._folder)
+            action(*self._opened)
+        except (OSError, ValueError) as error:
+            if not self._has_warned:
+                log.warning("Pauses cannot be shared through %s: %s", self._folder, error)
+            self._has_warned = True
+
+
 class Client:
     """One worker's share of the budget: it starts a request every ``workers / rate`` seconds."""
 
-    def __init__(self, transport: Transport, policy: FetchPolicy, worker: int = 0):
-        self._transport, self._policy = transport, policy
-        self._next_start = time.monotonic() + worker / policy.requests_per_second
+    def __init__(
+        self,
+        transport: Transport,
+        policy: FetchPolicy,
+        worker: int = 0,
+        board: PauseBoard | None = None,
+    ):
+        self._transport, self._policy, self._board = transport, policy, board
+        # Workers start one after the other, also when a pause ends.
+        self._delay = worker / policy.requests_per_second
+        self._next_start = time.monotonic() + self._delay
 
     def attempts(self, url: str, expected: type) -> Iterator[dict]:
         """Ask until the body is the ``expected`` dict, or list of dicts, logging every attempt."""
@@ -162,13 +226,18 @@ class Client:
 
     def _request(self, url: str) -> dict:
         time.sleep(max(0.0, self._next_start - time.monotonic()))
+        while self._board and (seconds := self._board.seconds_left(url)):
+            time.sleep(seconds + self._delay)
         requested_at, started = _now(), time.monotonic()
         self._next_start = started + self._policy.workers / self._policy.requests_per_second
         try:
             status, body, pause = Answer(*self._transport(url, self._policy.timeout_s))
         except OSError:
             status, body, pause = Answer(None, None)
-        self._pause(min(pause, self._policy.max_pause_s))
+        pause = min(pause, self._policy.max_pause_s)
+        self._pause(pause)
+        if pause and self._board:
+            self._board.post(url, pause)
         return {
             "status": status,
             "body": body,
@@ -189,10 +258,11 @@ def fetch(
     """
     transport = transport or HttpSession()
     schema = StructType([*requests.drop("url").schema, *StructType.fromDDL(LOG_FIELDS)])
-    arrow_schema = to_arrow_schema(schema)
+    arrow_schema, pauses = to_arrow_schema(schema), scratch_folder(requests.sparkSession, "pauses")
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        client = Client(transport, policy, TaskContext.get().partitionId() % policy.workers)
+        worker = TaskContext.get().partitionId() % policy.workers
+        client = Client(transport, policy, worker, PauseBoard(pauses))
         for batch in batches:
             for start in range(0, batch.num_rows, _ROWS_PER_BATCH):
                 rows = [
@@ -206,6 +276,12 @@ def fetch(
     return shares.sortWithinPartitions("url").mapInArrow(send, schema)
 
 
+def _host_key(url: str) -> str:
+    """A file name for the URL's host and port, which gives away no credentials in it."""
+    host = url.partition("://")[2].partition("/")[0].rpartition("@")[2]
+    return f"{zlib.crc32(host.lower().encode()):08x}"
+
+
 def _needs_proxy(address: SplitResult) -> bool:
     is_configured = address.scheme in urllib.request.getproxies()
     return is_configured and not urllib.request.proxy_bypass(address.netloc)

@@ -1,6 +1,7 @@
 import gzip
 import io
 import json
+import os
 import time
 import urllib.error
 import urllib.request
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from snaplake.functions.dates import epoch_micros
 from snaplake.plans.extract import Extractor
-from snaplake.sources.http import Client, FetchPolicy, HttpSession, fetch, http_get
+from snaplake.sources.http import Client, FetchPolicy, HttpSession, PauseBoard, fetch, http_get
 from tests.builders import DAY_2, bag, landed_lines, table
 
 EAGER = FetchPolicy(requests_per_second=1000, workers=2, backoff_s=0)
@@ -148,6 +149,36 @@ def test_a_worker_pauses_as_long_as_it_is_asked_to_within_a_limit(monkeypatch):
     assert slept == pytest.approx([0, 7, 60], abs=0.5)
 
 
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_a_board_tells_a_hosts_longest_pause_and_holds_a_notice_per_worker(root, scheme):
+    first, second, reader = (PauseBoard(scheme + root) for _ in range(3))
+    first.post("https://b.example/1", 0.001)
+    first.post("https://a.example/1", 90)
+    second.post("https://A.example/2", 30)
+    assert reader.seconds_left("https://a.example/3") == pytest.approx(90, abs=5)
+    assert reader.seconds_left("https://b.example/1") == 0
+    assert len(os.listdir(root)) == 2
+
+
+def test_a_board_out_of_reach_stops_no_request(caplog):
+    transport = scripted((429, "", 0.01), (200, "[]"))
+    client = Client(transport, EAGER, board=PauseBoard("unknown://folder"))
+    assert [row["status"] for row in client.attempts("https://a.example", list)] == [429, 200]
+    assert caplog.text.count("Pauses cannot be shared") == 1
+
+
+def test_one_refusal_pauses_all_workers(spark):
+    def made_up_api(url, timeout_s):
+        return (429, "", 2.5) if url.endswith("/040") else (200, "[]")
+
+    requests = spark.range(120).withColumn("url", F.format_string("http://a.example/%03d", "id"))
+    policy = FetchPolicy(requests_per_second=30, workers=3, attempts=1, backoff_s=0)
+    log = fetch(requests, list, policy, made_up_api).collect()
+    [refusal] = [row for row in log if row.status == 429]
+    since = [(row.requested_at - refusal.logged_at).total_seconds() for row in log]
+    assert len(log) == 120 and not [seconds for seconds in since if 0.8 < seconds < 2.2]
+
+
 def test_all_workers_together_keep_the_budget(spark):
     policy = FetchPolicy(requests_per_second=40, workers=4)
     requests = spark.range(60).withColumn("url", F.col("id").cast("string"))
