@@ -116,7 +116,7 @@ def repair_extracts(
     *,
     unlisted: Unlisted = "refuse",
 ) -> DataFrame:
-    """Land again only the extracts that were cut short and that later attempts have completed.
+    """Land again only the extracts that were cut short or lost a file, and are whole in the logs.
 
     All other feeds stay as they are, and so do the files that hold nothing else. Repairing again
     changes nothing. Returns each repaired extract with the number of ``pages_gained``.
@@ -232,6 +232,8 @@ def _replace_extracts(
         pages = pages.unionByName(others.select(pages.columns))
         bodies = bodies.union(others.select(*REQUEST, "line"))
         leaving[day] = leaving.get(day, []) + names
+    for day, names in (bronze.lost_files_of(extracts, list(stored)) if stored else {}).items():
+        leaving[day] = leaving.get(day, []) + names
     bronze.land(pages, bodies, leaving, based_on=stored)
 
 

@@ -1,15 +1,20 @@
 """Bronze: dated folders of JSON files, compressed or not, with one page per line.
 
 A line does not say where it came from, so a landing also leaves a manifest in the date's folder,
-``_pages-<landing>``, with a row per page. Its files are named ``part-<landing>-<file_no>-...`` and
-hold their pages in order of feed and page, so the manifest tells which line is whose. Files that
-got into a folder in any other way are unlisted; they are read like the others.
+``_pages-<landing>-<number of files>``, with a row per page. Its files are named
+``part-<landing>-<file_no>-...`` and hold their pages in order of feed and page, so the manifest
+tells which line is whose. Files that got into a folder in any other way are unlisted; they are read
+like the others.
+
+A listed file that a rerun replaces leaves a mark, ``_retired-<its name>``. One that is gone without
+a mark is lost, as the folder's names alone show, and its date is not read until it is repaired.
 """
 
 import dataclasses
 import math
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import partial, reduce
@@ -37,7 +42,7 @@ PAGE_FACTS = (
 # The endings of the compressions that Spark reads.
 _DATA_FILE = re.compile(r".*\.json(\.(gz|bz2|deflate|lz4|snappy|zst))?", re.DOTALL)
 _LISTED_FILE = r"^part-([0-9a-f]{32})-([0-9]+)-"
-_MANIFEST = "_pages-"
+_MANIFEST, _RETIRED = "_pages-", "_retired-"
 _REQUEST = ["extract_date", "feed_id", "page", "attempt"]
 _FILE = ["extract_date", "landing", "file_no"]
 # This many successive pages of a feed stay together, so a large feed is spread over many files.
@@ -56,7 +61,7 @@ _VERBATIM = {
 
 
 class UnreadableExtractError(ValueError):
-    """An extract's folder holds something that reading it would pass over."""
+    """An extract's folder holds something that reading it would pass over, or has lost a file."""
 
 
 @dataclasses.dataclass(frozen=True)
@@ -68,40 +73,46 @@ class BronzeTable(DatedTable):
     file_format: str = "text"
     file_bytes: int = 2**27
 
-    def data_files(self, day: date | str) -> dict[str, str]:
+    def data_files(self, day: date | str, *, allow_lost: bool = False) -> dict[str, str]:
         """The path of each data file of a date, by name.
 
-        Raises ``UnreadableExtractError`` if there is anything else in sight, or if another
-        program's write into the folder has not ended.
+        Raises ``UnreadableExtractError`` if there is anything else in sight, if another program's
+        write into the folder has not ended, or if a listed file is lost.
         """
         paths = self.contents(day)
+        if not allow_lost and _incomplete_landings(paths):
+            raise UnreadableExtractError(
+                f"{self.folder(day)} has lost files that were landed; land their feeds again"
+            )
         return {name: paths[name] for name in _data_names(self.folder(day), paths)}
 
     def unlisted(self, day: date | str) -> list[str]:
         """The names of a date's data files that no manifest accounts for."""
         names = self.contents(day)
-        found = _data_names(self.folder(day), names)
-        return [name for name in found if f"{_MANIFEST}{_origin(name)[0]}" not in names]
+        found, manifests = _data_names(self.folder(day), names), _manifests(names)
+        return [name for name in found if _origin(name)[0] not in manifests]
 
     def read(self, dates: Dates | None = None, *, all_columns: bool = False) -> DataFrame:
         """The lines of all :meth:`data_files`, of the whole table or only of ``dates``."""
         dates = self.dates() if dates is None else list(dates)
         return super().read([day for day in dates if self.data_files(day)])
 
-    def manifest(self, dates: Dates) -> DataFrame:
-        """A row per listed line: its date, ``PAGE_FACTS``, ``landing`` and ``file_no``."""
+    def manifest(self, dates: Dates, *, lost: bool = False) -> DataFrame:
+        """A row per listed line: its date, ``PAGE_FACTS``, ``landing`` and ``file_no``.
+
+        With ``lost``, these are the lines of the lost files instead.
+        """
         stored, frames = f"{PAGE_FACTS}, file_no int", []
         for day in dates:
-            paths, numbers = self.contents(day), {}
-            for landing, file_no in map(_origin, paths):
-                numbers.setdefault(landing, []).append(file_no)
+            paths, file_no = self.contents(day), F.col("file_no")
+            numbers = _incomplete_landings(paths) if lost else _file_numbers(paths)
             frames += [
                 self.spark.read.schema(stored)
-                .parquet(f"{paths[_MANIFEST + landing]}/rows")
-                .where(F.col("file_no").isin(live))
+                .parquet(f"{paths[name]}/rows")
+                .where(file_no.isin(list(numbers[landing])) != lost)
                 .withColumns({"landing": F.lit(landing), "extract_date": date_literal(day)})
-                for landing, live in numbers.items()
-                if f"{_MANIFEST}{landing}" in paths
+                for landing, name in _manifests(paths).items()
+                if landing in numbers
             ]
         if not frames:
             return small_frame(self.spark, [], f"{stored}, landing string, extract_date date")
@@ -110,10 +121,23 @@ class BronzeTable(DatedTable):
     def files_holding(self, pages: DataFrame) -> dict[date, list[str]]:
         """By date, the names of the files that hold these rows of the manifest."""
         wanted = set(map(tuple, pages.select(*_FILE).distinct().collect()))
-        return {
-            day: [name for name in self.data_files(day) if (day, *_origin(name)) in wanted]
-            for day in {day for day, _, _ in wanted}
-        }
+        held = {day: self.contents(day) for day in {day for day, _, _ in wanted}}
+        return {day: [it for it in held[day] if (day, *_origin(it)) in wanted] for day in held}
+
+    def lost_files_of(self, extracts: DataFrame, dates: Sequence[date]) -> dict[date, list[str]]:
+        """By date, names for the lost files that are not missed once these ``extracts`` are landed.
+
+        An extract lies within one landing, so one that another landing holds has come back already.
+        """
+        extract = ["extract_date", "feed_id"]
+        lost = self.manifest(dates, lost=True).select(*_FILE, "feed_id").distinct()
+        holders = self.manifest(dates).select(*extract, F.col("landing").alias("holder")).distinct()
+        others = lost.join(extracts, extract, "anti").join(holders, extract, "left")
+        missed = others.where(F.coalesce("holder", "landing") == F.col("landing")).select(*_FILE)
+        names = defaultdict(list)
+        for day, landing, file_no in lost.select(*_FILE).subtract(missed).collect():
+            names[day].append(f"part-{landing}-{file_no}-lost")
+        return names
 
     def pages(self, dates: Dates | None = None) -> DataFrame:
         """Every listed ``line`` with its row of the manifest, of all dates or only of some."""
@@ -191,10 +215,11 @@ class BronzeTable(DatedTable):
             )
             for_each(self.spark, saves, lambda save: save())
             for day in sizes:
-                target = f"{write.new(self.folder(day))}/{_MANIFEST}{landing}/rows"
-                files.move(self.spark, f"{manifests}/extract_date={day}", target)
+                landed = write.new(self.folder(day))
+                name = f"{_MANIFEST}{landing}-{len(files.children(self.spark, landed))}"
+                files.move(self.spark, f"{manifests}/extract_date={day}", f"{landed}/{name}/rows")
             for day in sizes.keys() | replaced.keys():
-                write.swap(self.folder(day), self._with_spent_manifests(day, replaced.get(day, [])))
+                self._retire(write, day, replaced.get(day, []))
                 write.rely_on(self.folder(day), based_on.get(day, []))
 
     def compress(self, day: date | str) -> int:
@@ -226,7 +251,7 @@ class BronzeTable(DatedTable):
 
     def _placed_lines(self, day: date, names: Iterable[str]) -> DataFrame:
         """Each ``line`` of some files, with its file and a ``place`` that orders it in there."""
-        paths, name = self.data_files(day), F.col("_metadata.file_name")
+        paths, name = self.data_files(day, allow_lost=True), F.col("_metadata.file_name")
         place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
         folder_date = F.regexp_extract("_metadata.file_path", r"=([0-9-]+)/[^/]*$", 1)
         return self.spark.read.text([files.unglobbed(paths[it]) for it in names]).select(
@@ -237,11 +262,18 @@ class BronzeTable(DatedTable):
             F.col("value").alias("line"),
         )
 
-    def _with_spent_manifests(self, day: date, leaving: Sequence[str]) -> list[str]:
-        """Files that leave a date, and the manifests that are left without any file."""
-        names = self.contents(day) if leaving else {}
-        needed = {f"{_MANIFEST}{_origin(name)[0]}" for name in names.keys() - set(leaving)}
-        return [*leaving, *(it for it in names if it.startswith(_MANIFEST) and it not in needed)]
+    def _retire(self, write: Write, day: date, leaving: Sequence[str]) -> None:
+        """Take files out of a date. Their marks stay until the last file of their landing goes."""
+        folder, names = self.folder(day), set(self.contents(day) if leaving else [])
+        marked = [name.removeprefix(_RETIRED) for name in names if name.startswith(_RETIRED)]
+        gone, going = _file_numbers([*marked, *leaving]), names.intersection(leaving)
+        for landing, manifest in _manifests(names).items():
+            if len(gone[landing]) == _files_landed(manifest):
+                going |= {manifest, *(_RETIRED + it for it in marked if _origin(it)[0] == landing)}
+                continue
+            for name in (it for it in leaving if _origin(it)[0] == landing):
+                files.touch(self.spark, f"{write.new(folder)}/{_RETIRED}{name}")
+        write.swap(folder, going)
 
     def _save_listed(self, lines: DataFrame, write: Write, landing: str, **options) -> None:
         """Write partition ``file_no`` of ``lines`` as the file of that number."""
@@ -299,6 +331,33 @@ def _origin(name: str) -> tuple[str | None, int | None]:
     return (found[1], int(found[2])) if found else (None, None)
 
 
+def _file_numbers(names: Iterable[str]) -> dict[str, set[int]]:
+    """By landing, the numbers of its files among these names."""
+    numbers = defaultdict(set)
+    for landing, file_no in map(_origin, names):
+        numbers[landing].add(file_no)
+    return numbers
+
+
+def _manifests(names: Iterable[str]) -> dict[str, str]:
+    """By landing, the name of its manifest."""
+    return {name.split("-")[1]: name for name in names if name.startswith(_MANIFEST)}
+
+
+def _files_landed(manifest: str) -> int:
+    return int(manifest.rpartition("-")[2])
+
+
+def _incomplete_landings(names: Iterable[str]) -> dict[str, set[int]]:
+    """The landings that have lost files, each with the numbers of those that it has not lost."""
+    known = _file_numbers(name.removeprefix(_RETIRED) for name in names)
+    return {
+        landing: known[landing]
+        for landing, manifest in _manifests(names).items()
+        if len(known[landing]) < _files_landed(manifest)
+    }
+
+
 def _unbroken_line() -> Column:
     """The column ``line``, safe to be written as one.
 

@@ -13,7 +13,8 @@ from snaplake.plans.bronze import (
     publish_complete_extracts,
     repair_extracts,
 )
-from snaplake.sources.raw import BronzeTable, lay_out_lines
+from snaplake.plans.silver import bronze_to_silver
+from snaplake.sources.raw import BronzeTable, UnreadableExtractError, lay_out_lines
 from tests.builders import (
     DAY_2,
     DAY_3,
@@ -200,6 +201,27 @@ def test_a_file_that_was_edited_by_hand_stops_a_rerun(spark, root):
     assert landed_lines(root) == PAGES[1:3]
 
 
+@pytest.mark.parametrize("files_lost", [slice(2), slice(None)])
+def test_a_date_that_lost_files_is_refused_until_all_their_feeds_are_back(spark, root, files_lost):
+    bronze, feeds = BronzeTable(spark, f"{root}/bronze"), bulky_feeds()
+    land_pages(*api(spark, feeds), bronze.root)
+    for file in data_files(bronze.folder(DAY_2))[files_lost]:
+        file.unlink()
+    with pytest.raises(UnreadableExtractError, match="has lost files"):
+        bronze_to_silver(spark, bronze.folder(DAY_2), f"{root}/silver", DAY_2)
+    lost = bag(bronze.manifest([DAY_2], lost=True), "feed_id", "page")
+    missed = [feeds[feed][number - 1] for feed, number in lost]
+    assert sorted(landed_lines(bronze.root) + missed) == all_pages(feeds)
+
+    last = max(feed for feed, _ in lost)
+    repair_extracts(*api(spark, feeds | {last: [None]}), bronze.root)
+    with pytest.raises(UnreadableExtractError, match="has lost files"):
+        bronze.read()
+    assert bag(repair_extracts(*api(spark, feeds), bronze.root), "feed_id") == {last: 1}
+    assert sorted(bag(bronze.read(), "line").elements()) == all_pages(feeds)
+    assert bronze.manifest([DAY_2], lost=True).isEmpty()
+
+
 def test_any_page_is_stored_character_for_character(spark, root):
     every_kind = "".join(map(chr, [*range(0x250), 0x2028, 0xFEFF, 0xFFFF, 0x1F600]))
     body = f" {json.dumps([{every_kind: every_kind}], ensure_ascii=False)} "
