@@ -22,6 +22,8 @@ from snaplake.sources.files import staged
 FOLDS = 5
 # Words are hashed into this many features, so the type model reads every word.
 WORD_FEATURES = 2**13
+# Bounds the names that are collected, and a model's matrix to 256 MB.
+MAX_TYPES = 2**12
 
 PAIR = ["a", "b"]
 COMPARED_LOOSELY = ("name", "street")
@@ -44,7 +46,8 @@ def predict_types(listings: DataFrame) -> DataFrame:
     """Each listing's ``known_type`` beside the type that naive Bayes predicts for it.
 
     The model reads the words of the name, and which contact details are missing. Listings are
-    dealt to folds by id, and each fold is predicted from the others.
+    dealt to folds by id, and each fold is predicted from the others. More than ``MAX_TYPES``
+    different types, a sign of free text in that column, raise ``ValueError``.
     """
     rows = staged(
         _with_tokens(listings).select(
@@ -136,7 +139,10 @@ def _with_tokens(listings: DataFrame) -> DataFrame:
 
 
 def _predicted_types(training: DataFrame, held_out: DataFrame) -> DataFrame:
-    types = sorted(row[0] for row in training.select("known_type").dropna().distinct().collect())
+    known = training.select("known_type").dropna().distinct()
+    types = [row[0] for row in known.orderBy("known_type").take(MAX_TYPES + 1)]
+    if len(types) > MAX_TYPES:
+        raise ValueError(f"There are more than {MAX_TYPES} different types to learn")
     names = F.lit(types).cast("array<string>")
     if types:
         label = F.array_position(names, F.col("known_type")) - 1

@@ -19,7 +19,7 @@ from snaplake.concurrency import for_each
 from snaplake.functions.dates import EXTRACT_LAG, as_date, date_literal, iso_date
 from snaplake.operators.column_check import MissingColumnsError, require_names
 from snaplake.operators.lines import LINE, unsound_lines
-from snaplake.operators.ranking import top_per_group
+from snaplake.operators.ranking import top_per_group, with_position
 from snaplake.operators.records import records
 from snaplake.operators.shapes import ExtractProfile, extract_profiles, line_summaries
 from snaplake.operators.snapshots import PROCESS_DATE, distinct_dates
@@ -198,7 +198,8 @@ def serve_requests(loader: SilverLoader, lines: DataFrame, requests: DataFrame)
     """Serve run requests in order of ``requested_at`` and ``run_id``.
 
     Each extract is profiled once, however many runs ask for it. The runs of one process date
-    follow one another, and different dates are written side by side.
+    follow one another, and different dates are written side by side. The queue stays in Spark,
+    which hands out one run per date at a time.
 
     Returns each run's ``outcome``, the ``rows_written`` that its snapshot was found to hold, and
     whether it ``is_live``.
@@ -222,17 +223,26 @@ def serve_requests(loader: SilverLoader, lines: DataFrame, requests: DataFrame)
     )
     runs = asked.join(F.broadcast(verdicts), "extract_date", "left").withColumn("outcome", outcome)
 
-    # Every accepted run is a job of its own, so they are few enough to be listed here.
-    queues, served = {}, []
-    accepted = runs.where(F.col("outcome") == "written").orderBy("requested_at", "run_id")
-    for run in accepted.collect():
-        queues.setdefault(run.day, []).append(run)
-    while due := {day: queue.pop(0) for day, queue in queues.items() if queue}:
-        loader.load_all(lines, {day: run.extract_date for day, run in due.items()}, profiles)
-        sizes = dict(loader.silver.read(due).groupBy(PROCESS_DATE).count().collect())
-        served += [(run.run_id, sizes.get(day, 0), not queues[day]) for day, run in due.items()]
-    written = small_frame(spark, served, "run_id bigint, rows_written bigint, is_live boolean")
-    report = runs.select("run_id", "outcome").join(written, "run_id", "left")
+    accepted = runs.where(F.col("outcome") == "written")
+    queue = with_position(accepted, ["day", "requested_at", "run_id"])
+    ends = queue.groupBy("day").agg(F.min("position"), F.max("position")).collect()
+    sizes = {}
+    for turn in range(max((last - first + 1 for _, first, last in ends), default=0)):
+        is_due = F.col("position").isin([at + turn for _, at, last in ends if at + turn <= last])
+        due = dict(queue.where(is_due).select("day", "extract_date").collect())
+        loader.load_all(lines, due, profiles)
+        counts = loader.silver.read(due).groupBy(PROCESS_DATE).count().collect()
+        sizes |= {(day, due[day]): count for day, count in counts}
+
+    written = small_frame(
+        spark,
+        [(*dates, count) for dates, count in sizes.items()],
+        "day date, extract_date date, rows_written bigint",
+    )
+    is_live = F.col("position").isin([last for _, _, last in ends]).alias("is_live")
+    served = queue.join(written, ["day", "extract_date"], "left")
+    served = served.select("run_id", "rows_written", is_live)
+    report = runs.select("run_id", "outcome").join(served, "run_id", "left")
     return report.fillna({"rows_written": 0, "is_live": False})
 
 
