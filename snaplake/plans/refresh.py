@@ -95,17 +95,17 @@ class Lake:
     def folders(self) -> DataFrame:
         """Each dated ``folder`` that is not empty, with its rows or, in Bronze, its records."""
 
-        def measure(layer: str, table: DatedTable, size: Column) -> DataFrame:
+        def named(layer: str, table: DatedTable, sizes: DataFrame) -> DataFrame:
             prefix = f"{table.root.removeprefix(f'{self.root}/')}/{table.date_column}="
             folder = F.concat(F.lit(prefix), F.col(table.date_column).cast("string"))
-            folders = table.read().groupBy(F.lit(layer).alias("layer"), folder.alias("folder"))
-            return folders.agg(F.sum(size).alias("row_count")).where(F.col("row_count") > 0)
+            return sizes.select(F.lit(layer).alias("layer"), folder.alias("folder"), "row_count")
 
-        records = F.array_size(json.page(F.col("line"), json.text_fields([])))
+        records = F.sum(F.array_size(json.page(F.col("line"), json.text_fields([]))))
+        extracts = self.bronze.read().groupBy("extract_date").agg(records.alias("row_count"))
         return (
-            measure("Bronze", self.bronze, records)
-            .unionByName(measure("Silver", self.silver, F.lit(1)))
-            .unionByName(measure("Gold", self.gold, F.lit(1)))
+            named("Bronze", self.bronze, extracts.where(F.col("row_count") > 0))
+            .unionByName(named("Silver", self.silver, self.silver.row_counts()))
+            .unionByName(named("Gold", self.gold, self.gold.row_counts()))
         )
 
     def inventory(self) -> DataFrame:

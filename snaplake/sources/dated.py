@@ -22,6 +22,11 @@ from snaplake.sources.inputs import empty_frame
 Dates = Iterable[date | str]
 # The names in some dates' folders, by which a later write can tell whether they have changed.
 Listing = dict[date, set[str]]
+# Only Spark's newer Parquet reader can answer a count from the files' footers.
+_COUNT_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
 
 
 @dataclasses.dataclass(frozen=True)
@@ -70,6 +75,12 @@ class DatedTable:
         """The columns of every file and no others, as a job needs them that rewrites files."""
         return self._scan(dates, None, mergeSchema=True)
 
+    def row_counts(self) -> DataFrame:
+        """Each date that holds rows, with its ``row_count``. Of Parquet, only footers are read."""
+        table = dataclasses.replace(self, spark=_session_with(self.spark, _COUNT_FROM_FOOTERS))
+        counts = table.read().groupBy(self.date_column).agg(F.count("*").alias("row_count"))
+        return counts.where(F.col("row_count") > 0)
+
     def latest_date(
         self, as_of: date | str | None = None, matching: Column | None = None
     ) -> date | None:
@@ -79,7 +90,7 @@ class DatedTable:
         """
         limit = date.max if as_of is None else as_date(as_of)
         for day in reversed(self.dates()):
-            if day <= limit and not self._probe(day, matching).isEmpty():
+            if day <= limit and self._probe(day, matching):
                 return day
         return None
 
@@ -183,10 +194,14 @@ class DatedTable:
         scans = map(scan, paths_by_root)
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
 
-    def _probe(self, day: date, matching: Column | None) -> DataFrame:
+    def _probe(self, day: date, matching: Column | None) -> bool:
+        """Whether a date holds such a row. As a rule, the first Parquet footer settles it."""
         if matching is not None:
-            return self.read([day]).where(matching)
-        return self._scan([day], StructType())
+            return not self.read([day]).where(matching).isEmpty()
+        rows = self._scan([day], StructType())
+        if self.file_format != "parquet":
+            return not rows.isEmpty()
+        return any(files.has_parquet_rows(self.spark, uri) for uri in rows.inputFiles())
 
     def _save(self, df: DataFrame, root: str, **options) -> None:
         dated = df.where(F.col(self.date_column).isNotNull())
@@ -216,3 +231,11 @@ def lay_out(df: DataFrame, root: str, date_column: str = "process_date") -> Date
     table = DatedTable(df.sparkSession, root, date_column, df.schema)
     table.replace(df)
     return table
+
+
+def _session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session like ``spark`` but for some settings, which jobs in other threads must not see."""
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | settings).items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session

@@ -78,6 +78,18 @@ def size_of(spark: SparkSession, folder: str) -> tuple[int, int]:
     return summary.getLength(), summary.getFileCount()
 
 
+def has_parquet_rows(spark: SparkSession, uri: str) -> bool:
+    """Whether one of a frame's ``inputFiles`` holds any row, as its Parquet footer tells."""
+    jvm, package = spark._jvm, "org.apache.parquet.hadoop"
+    location = _path(spark, _java_class(jvm, "java.net.URI")(uri))
+    settings = spark._jsc.hadoopConfiguration()
+    file = _java_class(jvm, f"{package}.util.HadoopInputFile").fromPath(location, settings)
+    if is_hidden(location.getName()) or not file.getLength():
+        return False
+    with closing(_java_class(jvm, f"{package}.ParquetFileReader").open(file)) as reader:
+        return reader.getRecordCount() > 0
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)

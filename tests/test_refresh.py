@@ -157,3 +157,22 @@ def test_collections_share_a_root_without_touching_each_other(spark, root):
     }
     with pytest.raises(ValueError):
         Lake(spark, root, name="../listings")
+
+
+def test_folders_are_sized_from_footers_and_odd_rows_count(spark, root, capsys):
+    lake = Lake(spark, root, name="listings")
+    assert not bag(lake.folders())
+    # Made-up lines: repeated and null ids, and lines that are empty, blank or corrupt.
+    lake.refresh_from_lines(lines(spark, [page("a", "a", None), "[]", " ", "{oops"]), DAY_2, DAY_1)
+    lake.bronze.replace_date(lines(spark, ["[]", "{oops"]).select("line"), DAY_3)
+    lake.silver.replace(lake.silver.read([]), [DAY_1, DAY_2])
+    lake.load_silver(DAY_2, DAY_2)
+    settings = spark.conf.getAll
+    assert bag(lake.folders(), "folder", "row_count") == {
+        ("Bronze/listings/extract_date=2025-07-02", 3): 1,
+        ("Silver/listings/listings_main/process_date=2025-07-02", 4): 1,
+        ("Gold/listings/listings_main/process_date=2025-07-01", 1): 1,
+    }
+    lake.folders().explain("formatted")
+    assert capsys.readouterr().out.count("PushedAggregation: [COUNT(*)]") == 2
+    assert spark.conf.getAll == settings

@@ -21,6 +21,7 @@ from tests.builders import (
     bag,
     data_files,
     is_stopped_after,
+    jobs_started,
     landed_lines,
     lines,
 )
@@ -63,6 +64,23 @@ def test_latest_can_be_limited_to_a_date(table):
     assert table.latest("2025-06-30").columns == ["n", "process_date"]
 
 
+def test_the_latest_date_is_found_without_a_job(spark, root):
+    table = DatedTable(spark, f"{root}/a b%20c", schema=SCHEMA)
+    table.replace(dated_numbers(spark, (None, DAY_1), (2, DAY_2)))
+    table.replace_date(numbers(spark), DAY_2)
+    for day in (DAY_1, DAY_2):
+        Path(table.folder(day), "0-no-bytes.parquet").touch()
+    with jobs_started(spark) as jobs:
+        assert table.latest_date() == DAY_1
+    assert not jobs
+
+
+def test_row_counts_take_in_every_file_and_null_rows_but_no_empty_date(spark, table):
+    table.append(dated_numbers(spark, (None, DAY_2), (2, DAY_2)))
+    table.replace(dated_numbers(spark), [DAY_1])
+    assert bag(table.row_counts()) == {(DAY_2, 4): 1}
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     with pytest.raises(Exception, match="made-up failure"):
         table.replace_date(failing(numbers(spark, 7, 8)), DAY_2)
@@ -101,6 +119,7 @@ def test_a_write_stopped_at_any_point_reads_as_before_or_as_after(spark, root, b
         expected = bag(dated_numbers(spark, *(before[:1] + new if renames else before)))
         assert bag(table.read()) == expected
         assert table.latest_date() == max((day for _, day in expected), default=None)
+        assert bag(table.row_counts()) == bag(table.read().groupBy("process_date").count())
         table.recover()
         assert bag(table.read()) == bag(spark.read.schema(SCHEMA).parquet(table.root)) == expected
         if not was_stopped:
