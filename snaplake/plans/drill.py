@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from snaplake.operators.snapshots import distinct_dates
 from snaplake.plans.refresh import Refresh
 from snaplake.plans.silver import SilverLoader
+from snaplake.sources import commits
 from snaplake.sources.dated import DatedTable
 
 _STOP_MESSAGE = "Stopped by the restart drill"
@@ -43,6 +44,9 @@ class InterruptedRefresh(Refresh):
     before_gold_of: date | None = None
 
     def _silver(self, extract_date: date, day: date) -> None:
+        if self.in_silver_of is not None and extract_date > self.in_silver_of:
+            # A snapshot prepared ahead would be lost with the stop, and made again after it.
+            commits.wait_for_turn()
         if extract_date != self.in_silver_of:
             return super()._silver(extract_date, day)
         loader = SilverLoader(_BreakingTable(**vars(self.lake.silver)), self.lake.collection)
@@ -60,5 +64,5 @@ def run_with_stops(refresh: Refresh) -> None:
     first, last = min(days, default=None), max(days, default=None)
     for stop in ({"in_silver_of": first}, {"before_gold_of": last}):
         with suppress(Stopped):
-            InterruptedRefresh(**vars(refresh), **stop).run_all_days()
-    refresh.run_all_days()
+            InterruptedRefresh(**vars(refresh), **stop).run_all_days(days)
+    refresh.run_all_days(days)

@@ -4,7 +4,7 @@ import logging
 import re
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import Future
 from dataclasses import dataclass, field
 from datetime import date
@@ -17,7 +17,7 @@ from snaplake.concurrency import for_each
 from snaplake.functions import json
 from snaplake.functions.dates import EXTRACT_LAG, as_date
 from snaplake.operators.column_check import MissingColumnsError
-from snaplake.operators.snapshots import distinct_dates
+from snaplake.operators.snapshots import PROCESS_DATE, distinct_dates
 from snaplake.plans.bronze import land_pages
 from snaplake.plans.gold import gold_table, silver_to_gold
 from snaplake.plans.silver import SilverLoader, silver_table
@@ -116,9 +116,15 @@ class Lake:
             sizes = F.count("*").alias("row_count"), F.sum(records_per_row).alias("record_count")
             return table.read().groupBy(*keys).agg(*sizes)
 
+        snapshots = self.silver.row_counts().select(
+            F.lit("silver").alias("layer"),
+            F.col(PROCESS_DATE).alias("folder_date"),
+            "row_count",
+            F.col("row_count").alias("record_count"),
+        )
         return (
             measure("bronze", self.bronze, F.json_array_length("line"))
-            .unionByName(measure("silver", self.silver, F.lit(1)))
+            .unionByName(snapshots)
             .unionByName(measure("gold", self.gold, F.col("count")))
         )
 
@@ -159,13 +165,16 @@ class Refresh:
         self._run(self._silver, extract_date, day)
         self._run(self._gold, extract_date, day)
 
-    def run_all_days(self) -> dict[date, MissingColumnsError]:
+    def run_all_days(self, days: Iterable[date] | None = None) -> dict[date, MissingColumnsError]:
         """Refresh every extract date of the logs, oldest first; return the rejected ones.
 
         Several days are landed and transformed side by side. A snapshot is committed only when the
         days before it have ended, so each Gold counts what it would in a run of one day at a time.
+
+        A caller who has the logs' dates already can pass them as ``days``, which spares a scan.
         """
-        days, rejected = distinct_dates(self.meta, "extract_date"), {}
+        days = distinct_dates(self.meta, "extract_date") if days is None else sorted(set(days))
+        rejected = {}
         # Whether all days before each have ended well.
         turns = [Future() for _ in range(len(days) + 1)]
         turns[0].set_result(True)

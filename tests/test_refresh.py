@@ -1,4 +1,5 @@
 import time
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from snaplake.plans import drill, silver
 from snaplake.plans.bronze import land_pages
 from snaplake.plans.refresh import Lake, Refresh
 from snaplake.sources import files
+from snaplake.sources.inputs import small_frame
 from tests.builders import DAY_1, DAY_2, DAY_3, DAY_4, api, bag, data_files, lines, page
 
 
@@ -71,6 +73,42 @@ def test_a_restart_resumes_at_the_first_unfinished_stage(refresh):
     assert data_files(lake.gold.folder(DAY_1)) == gold_files != []
 
 
+@pytest.mark.parametrize("first_is_rejected", [False, True])
+def test_a_drill_repeats_only_the_write_that_it_broke_off(
+    spark, root, monkeypatch, first_is_rejected
+):
+    bodies = {DAY_2: page("a", "b"), DAY_3: page("a", "a", None)}
+    if first_is_rejected:
+        bodies[DAY_2] = '[{"id": "a"}, {"id": "b"}]'
+    logs = [a.union(b) for a, b in zip(*(api(spark, {1: [it]}, day) for day, it in bodies.items()))]
+    lake, loads, load = Lake(spark, root), [], silver.SilverLoader.load_extract
+
+    def counted(loader, bronze, extract_date, day):
+        loads.append(extract_date)
+        load(loader, bronze, extract_date, day)
+
+    monkeypatch.setattr(silver.SilverLoader, "load_extract", counted)
+    # The drill has the dates of the logs, so none of its runs may look for them again.
+    monkeypatch.delattr("snaplake.plans.refresh.distinct_dates")
+    drill.run_with_stops(Refresh(lake, *logs, retries=0))
+    assert Counter(loads) == {DAY_2: 3 if first_is_rejected else 2, DAY_3: 1}
+    expected = [("bronze", DAY_2, 1, 2), ("bronze", DAY_3, 1, 3)]
+    expected += [("silver", DAY_2, 3, 3), ("gold", DAY_2, 1, 3)]
+    if not first_is_rejected:
+        expected += [("silver", DAY_1, 2, 2), ("gold", DAY_1, 1, 2)]
+    assert bag(lake.inventory()) == Counter(expected)
+
+
+def test_the_inventory_counts_silver_from_footers(spark, root, capsys):
+    lake = Lake(spark, root)
+    ids = small_frame(spark, [("a",), ("a",), (None,)], "id string")
+    for day, rows in ((DAY_1, ids), (DAY_2, ids), (DAY_2, ids.limit(0))):
+        lake.silver.replace_date(rows, day)
+    assert bag(lake.inventory()) == {("silver", DAY_1, 3, 3): 1}
+    lake.inventory().explain("formatted")
+    assert "PushedAggregation: [COUNT(*)]" in capsys.readouterr().out
+
+
 def test_a_rejected_extract_is_not_retried_and_publishes_no_gold(spark, root):
     # Any retry would fail at once on this delay.
     rejected = Refresh(Lake(spark, root), *api(spark, {1: ['[{"id": "a"}]']}), retry_delay_s=-1)
