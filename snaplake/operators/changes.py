@@ -185,35 +185,46 @@ def type_transitions(history: DataFrame) -> DataFrame:
 
 
 def churn(history: DataFrame, group: str = "country", key: str = "id") -> DataFrame:
-    """Each group's opening and closing number of ids, and the moves that lead between them."""
-    rows = history.where(F.col(key).isNotNull()).select(PROCESS_DATE, key, group)
-    is_previous = F.col("is_previous")
-    ids = (
-        compared_with_previous(rows, history)
-        .groupBy(PROCESS_DATE, key)
-        .agg(
-            F.bool_or(is_previous).alias("was"),
-            F.bool_or(~is_previous).alias("is"),
-            F.min(F.when(is_previous, F.col(group))).alias("old"),
-            F.min(F.when(~is_previous, F.col(group))).alias("new"),
-        )
-    )
-    was, is_now, opens = F.col("was"), F.col("is"), F.col("opens")
-    entries = ids.withColumn("opens", F.explode(F.lit([True, False]))).where(
-        F.when(opens, was).otherwise(is_now)
-    )
-    moved = was & is_now & ~F.col("old").eqNullSafe(F.col("new"))
-    measures = {
-        "opening": opens,
-        "added": ~was,
-        "removed": ~is_now,
-        "moved_in": moved & ~opens,
-        "moved_out": moved & opens,
-        "closing": ~opens,
+    """Each group's opening and closing number of ids, and the moves that lead between them.
+
+    Ids are shuffled once. Only the tallies of each snapshot and group take part in two comparisons.
+    """
+    # Unlike a plain shuffle by id, the set merges a hot id's repeats before they are sent.
+    placed = (
+        history.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.collect_set(F.struct(PROCESS_DATE, group)).alias("sightings"))
+        .select(key, F.inline("sightings"))
+        .groupBy(key, PROCESS_DATE)
+        .agg(F.min(group).alias(group))
+    )
+    by_id = Window.partitionBy(key).orderBy(PROCESS_DATE)
+    was_there = F.lag(PROCESS_DATE).over(by_id).eqNullSafe(F.col("previous_date"))
+    stays = F.lead(PROCESS_DATE).over(by_id).eqNullSafe(F.col("next_date"))
+    events = {
+        "added": ~was_there,
+        "removed": ~stays,
+        "moved_in": was_there & ~F.lag(group).over(by_id).eqNullSafe(F.col(group)),
+        "moved_out": stays & ~F.lead(group).over(by_id).eqNullSafe(F.col(group)),
     }
-    return entries.groupBy(
-        PROCESS_DATE, F.when(opens, F.col("old")).otherwise(F.col("new")).alias(group)
-    ).agg(*[F.count_if(holds).alias(name) for name, holds in measures.items()])
+    tallies = (
+        with_calendar(placed, history)
+        .withColumns(events)
+        .groupBy(PROCESS_DATE, group)
+        .agg(F.count("*").alias("id_count"), *[F.count_if(name).alias(name) for name in events])
+    )
+
+    def total(tally: str, is_previous: bool) -> Column:
+        return F.sum(F.when(F.col("is_previous") == is_previous, F.col(tally)).otherwise(0))
+
+    return compared_with_previous(tallies, history).groupBy(PROCESS_DATE, group).agg(
+        total("id_count", is_previous=True).alias("opening"),
+        total("added", is_previous=False).alias("added"),
+        total("removed", is_previous=True).alias("removed"),
+        total("moved_in", is_previous=False).alias("moved_in"),
+        total("moved_out", is_previous=True).alias("moved_out"),
+        total("id_count", is_previous=False).alias("closing"),
+    )
 
 
 def relistings(history: DataFrame, fields: Sequence[str]) -> DataFrame:

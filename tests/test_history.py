@@ -70,3 +70,31 @@ def test_an_upsert_neither_reads_nor_rewrites_what_is_stored(spark, root, histor
     assert bag(table.read(), "id", "is_active") == {
         ("a", False): 1, ("b", False): 1, ("c", True): 1
     }
+
+
+def test_churn_takes_repeated_ids_null_groups_and_gaps(spark):
+    countries = {
+        DAY_1: [("a", "Bee"), ("a", "Ay"), ("a", None), ("b", None), ("gap", "Ay"), ("gap", "Ay")],
+        DAY_2: [("a", "Bee"), ("b", "Ay"), (None, "Cee")],
+        DAY_3: [("a", "Bee"), ("b", None), ("gap", "ay")],
+        DAY_4: [(None, "Ay")],
+        None: [("a", "Undated")],
+    }
+    rows = [
+        record(listing_id, country=country) | {"process_date": day}
+        for day, snapshot in countries.items()
+        for listing_id, country in snapshot
+    ]
+    # Opening, added, removed, moved in, moved out and closing.
+    assert bag(changes.churn(listings(spark, rows))) == {
+        (DAY_2, "Ay", 2, 0, 1, 1, 1, 1): 1,
+        (DAY_2, "Bee", 0, 0, 0, 1, 0, 1): 1,
+        (DAY_2, None, 1, 0, 0, 0, 1, 0): 1,
+        (DAY_3, "Ay", 1, 0, 0, 0, 1, 0): 1,
+        (DAY_3, "ay", 0, 1, 0, 0, 0, 1): 1,
+        (DAY_3, "Bee", 1, 0, 0, 0, 0, 1): 1,
+        (DAY_3, None, 0, 0, 0, 1, 0, 1): 1,
+        (DAY_4, "ay", 1, 0, 1, 0, 0, 0): 1,
+        (DAY_4, "Bee", 1, 0, 1, 0, 0, 0): 1,
+        (DAY_4, None, 1, 0, 1, 0, 0, 0): 1,
+    }

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from snaplake import BREWERIES
-from snaplake.operators import counts, records, snapshots
+from snaplake.operators import changes, counts, records, snapshots
 from snaplake.queries import extraction, raw
 from snaplake.queries.tables import raw_lines, silver_layer
 
@@ -45,6 +45,13 @@ def test_a_hot_id_is_trimmed_before_the_shuffle(silver, plan_of):
     assert re.search(r"row_number\(\), 1, Partial", plan)
 
 
+def test_churn_shuffles_ids_once_and_merges_their_repeats_first(silver, plan_of):
+    plan = plan_of(changes.churn(silver.read()))
+    with_ids = re.findall(r"\) Exchange\nInput .*\bid#.*\nArguments: (.*)", plan)
+    assert len(with_ids) == 1 and re.match(r"hashpartitioning\(id#\d+, \d+\)", with_ids[0])
+    assert "partial_collect_set" in plan
+
+
 @pytest.mark.parametrize("keep_corrupt", [False, True])
 def test_lines_are_parsed_once_without_a_shuffle(spark, sample_dir, plan_of, keep_corrupt):
     lines = raw_lines(spark, sample_dir)
